@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def digest(*names: str) -> Column:
     """The SHA-256 of the named columns: 32 bytes to shuffle in place of whole workout notes.
 
-    Every value follows its length, and a null has length -1, so different rows never hash the same bytes.
+    Values are separated by the byte FF and a null is the byte FE. UTF-8 uses neither, so different rows never hash the
+    same bytes. The outer ``coalesce`` tells Spark that there is no null to filter out, or joins would hash twice.
     """
-    texts = [f"CAST(`{name}` AS STRING)" for name in names]
-    framed = ", ".join(f"CAST(coalesce(octet_length({text}), -1) AS STRING), {text}" for text in texts)
-    return F.expr(f"unhex(sha2(concat_ws('|', {framed}), 256))")
+    values = ", ".join(f"coalesce(CAST(`{name}` AS STRING), CAST(X'FE' AS STRING))" for name in names)
+    return F.expr(f"coalesce(unhex(sha2(concat_ws(CAST(X'FF' AS STRING), {values}), 256)), X'')")

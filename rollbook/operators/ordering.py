@@ -23,16 +23,16 @@ BLOCK_ROWS = 20_000
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from ``start`` as column ``name``. The result is materialized."""
     ranged = _in_ranges(rows, order)
-    shift = _range_offsets(ranged, start, size=F.count("*"), origin=F.min("_place"))
+    shift, _ = _range_offsets(ranged, start, size=F.count("*"), origin=F.min("_place"))
     return ranged.withColumn(name, F.col("_place") + shift).drop("_range", "_place")
 
 
-def running_offsets(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all earlier rows as column ``name``."""
+def running_offsets(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> tuple[DataFrame, int]:
+    """Add the sum of ``amount`` over all earlier rows as column ``name``. Also returns the sum over all rows."""
     ranged = _in_ranges(rows, order)
-    before_range = _range_offsets(ranged, 0, size=F.sum(amount), origin=F.lit(0))
-    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.withColumn(name, before_range + F.sum(amount).over(so_far) - F.col(amount)).drop("_range", "_place")
+    before_range, total = _range_offsets(ranged, 0, size=F.sum(amount), origin=F.lit(0))
+    within_range = F.sum(amount).over(Window.partitionBy("_range").orderBy("_place")) - F.col(amount)
+    return ranged.withColumn(name, before_range + within_range).drop("_range", "_place"), total
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -71,8 +71,8 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
 
 
-def _range_offsets(ranged: DataFrame, start: int, size: Column, origin: Column) -> Column:
-    """For each row, ``start`` plus the sizes of the ranges before its own, less the ``origin`` of its own."""
+def _range_offsets(ranged: DataFrame, start: int, size: Column, origin: Column) -> tuple[Column, int]:
+    """Lay the ranges end to end from ``start``: where each row's range begins, less its ``origin``, and where all end."""
     summaries = sorted(ranged.groupBy("_range").agg(size, origin).collect())
     offsets = [0] * (summaries[-1][0] + 1 if summaries else 1)
     for index, range_size, range_origin in summaries:
@@ -80,4 +80,4 @@ def _range_offsets(ranged: DataFrame, start: int, size: Column, origin: Column)
         start += range_size
     if start > 2**63:
         raise OverflowError("The numbers would not fit 64 bits.")
-    return F.get(constant(offsets, "ARRAY<BIGINT>"), "_range")
+    return F.get(constant(offsets, "ARRAY<BIGINT>"), "_range"), start

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.parsing import is_integer_text, parse_date, parse_integer
-from rollbook.operators.frames import union_all
+from rollbook.functions.parsing import is_integer_text, parse_date
 from rollbook.operators.joins import lookup
 from rollbook.scratch import materialize
 
@@ -32,20 +31,17 @@ def malformed_cells(rows: DataFrame, integers: Sequence[str], dates: Sequence[st
     return failing_cells(rows, {name: (F.col(name) != "") & wrong for name, wrong in wrong_form.items()})
 
 
-def unknown_id_cells(rows: DataFrame, keep: Sequence[str], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The cells whose integer text names no ``id`` of their column's parent table, with that ``missing_id``.
+def faulty_cells(
+    rows: DataFrame, keep: Sequence[str], names: Sequence[str], find_faults: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The cells of the named columns that ``find_faults`` objects to, each with its row's ``keep`` columns.
 
-    Only the different texts are parsed and looked up; the few unknown ones are then joined back to their rows.
+    ``find_faults`` sees every different ``column_name`` and ``raw_value`` once and returns the faulty ones. Parsing
+    and lookups are thus paid per text rather than per row, and only the few faults are joined back.
     """
     cell = ["column_name", "raw_value"]
-    cells = rows.unpivot(list(keep), list(parents), *cell)
-    known = union_all(
-        parent.select(F.lit(name).alias("column_name"), F.col("id").alias("missing_id"))
-        for name, parent in parents.items()
-    )
-    spellings = cells.select(*cell).distinct().withColumn("missing_id", parse_integer("raw_value"))
-    unknown = materialize(spellings.join(known, ["column_name", "missing_id"], "anti")).where("missing_id IS NOT NULL")
-    return lookup(cells, unknown, cell, "inner")
+    cells = rows.unpivot(list(keep), list(names), *cell)
+    return lookup(cells, materialize(find_faults(cells.select(*cell).distinct())), cell, "inner")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

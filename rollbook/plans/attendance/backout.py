@@ -11,8 +11,8 @@ from rollbook.operators.joins import lookup
 from rollbook.plans.attendance.load import MANIFEST, MANIFEST_COLUMNS
 from rollbook.plans.attendance.records import CELLS, raw_cells
 from rollbook.plans.outcome import Outcome
-from rollbook.plans.references import note_used_ids, reference_counts
-from rollbook.schema import Tables, references_to
+from rollbook.plans.references import reference_counts
+from rollbook.schema import PRIMARY_KEYS, Tables, references_to
 from rollbook.scratch import materialize
 from rollbook.sources.store import Change, Store, Target, for_run
 from rollbook.sources.text_files import write_named_files
@@ -60,23 +60,20 @@ def backout_change(store: Target, entries: DataFrame) -> Change:
 
     Raises ``StillReferenced`` rather than leave rows that were added later pointing at nothing.
     """
-    spans = entries.groupBy("table_name").agg(F.min("row_id"), F.max("row_id")).collect()
-    if not spans:
+    lowest_ids = dict(entries.groupBy("table_name").min("row_id").collect())
+    if not lowest_ids:
         return Change()
-    parents = {table: (lowest, highest) for table, lowest, highest in spans if MANIFEST_COLUMNS[table] == "id"}
     deleted = {
         table: entries.where(F.col("table_name") == table).selectExpr(f"row_id AS {column}")
         for table, column in MANIFEST_COLUMNS.items()
     }
-    change = Change(
-        delete={**deleted, MANIFEST: entries.select("file_id").distinct()},
-        notes=note_used_ids(store, {table: highest for table, (_, highest) in parents.items()}),
-    )
+    change = Change(delete={**deleted, MANIFEST: entries.select("file_id").distinct()})
     after = change.applied_to(store.tables)
     # The lower bound reaches the Parquet scans, which then skip everything stored before these imports.
     referenced = union_all(
         reference_counts(after, references_to(table, after)).where(F.col("id") >= lowest)
-        for table, (lowest, _) in parents.items()
+        for table, lowest in lowest_ids.items()
+        if table in PRIMARY_KEYS
     )
     orphan = referenced.join(entries.selectExpr("table_name AS target", "row_id AS id"), ["target", "id"]).first()
     if orphan:

@@ -9,11 +9,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.parsing import parse_date
+from rollbook.functions.parsing import parse_date, parse_integer
 from rollbook.functions.text import stripped
 from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
-from rollbook.operators.validation import earliest, first_failing_cell, malformed_cells, repeated_keys, unknown_id_cells
+from rollbook.operators.validation import earliest, faulty_cells, first_failing_cell, repeated_keys
 from rollbook.plans.attendance.records import (
     ID_CELLS,
     LISTING_CELLS,
@@ -59,23 +59,26 @@ def repeated_listing_records(cells: DataFrame) -> DataFrame:
     return lookup(cells, materialize(repeated_listings(cells)), LISTING_KEY, "inner")
 
 
-def unknown_ids(rows: DataFrame, tables: Tables) -> DataFrame:
-    """The id cells that name no stored org, location, series or user."""
-    return unknown_id_cells(rows, RECORD_KEY, {name: entity_rows(tables, entity) for name, entity in ID_CELLS.items()})
-
-
-def bad_values(rows: DataFrame) -> DataFrame:
-    """The id and date cells of the wrong form."""
-    return malformed_cells(rows, integers=list(ID_CELLS), dates=["start_date"])
+def cell_faults(cells: DataFrame, tables: Tables) -> DataFrame:
+    """The faults that show in one cell: no value, an id that names nothing, or an id or date of the wrong form."""
+    known = union_all(
+        entity_rows(tables, entity).selectExpr(f"'{name}' AS column_name", "id", "true AS is_known")
+        for name, entity in ID_CELLS.items()
+    )
+    is_date = F.col("column_name") == "start_date"
+    is_malformed = F.when(is_date, parse_date("raw_value").isNull()).otherwise(F.isnull("id"))
+    failed_check = (
+        F.when(F.col("column_name").isin(*REQUIRED_CELLS) & is_missing("raw_value"), "required")
+        .when(F.expr("id IS NOT NULL AND is_known IS NULL"), "unknown_id")
+        .when((F.col("raw_value") != "") & is_malformed, "bad_value")
+    )
 
+    def find_faults(texts: DataFrame) -> DataFrame:
+        parsed = texts.withColumn("id", F.when(~is_date, parse_integer("raw_value")))
+        judged = parsed.join(known, ["column_name", "id"], "left").withColumn("failed_check", failed_check)
+        return judged.where("failed_check IS NOT NULL").drop("id", "is_known")
 
-def cell_faults(cells: DataFrame, unknown: DataFrame) -> DataFrame:
-    """The faults that show in a record taken alone, given its ``unknown`` ids."""
-    found = {"required": missing_values(cells), "unknown_id": unknown, "bad_value": bad_values(cells)}
-    return union_all(
-        rows.selectExpr(*RECORD_KEY, f"'{check}' AS failed_check", "column_name", "raw_value")
-        for check, rows in found.items()
-    )
+    return faulty_cells(cells, RECORD_KEY, [*ID_CELLS, "start_date"], find_faults)
 
 
 @dataclass(frozen=True)
@@ -125,25 +128,16 @@ class Inspection:
         )
 
 
-def inspect_uploads(uploads: DataFrame, tables: Tables, ids_as_typed: DataFrame | None = None) -> Inspection:
-    """Run all checks on all files at once.
-
-    If some of the uploads' ids were filled in from a trusted source, ``ids_as_typed`` gives the records as they were
-    before, and only the ids in those are looked up.
-    """
+def inspect_uploads(uploads: DataFrame, tables: Tables) -> Inspection:
+    """Run all checks on all files at once."""
     cells, records = raw_cells(uploads), event_records(uploads)
-
-    def find_record_faults() -> DataFrame:
-        unknown = unknown_ids(cells if ids_as_typed is None else raw_cells(ids_as_typed), tables)
-        return materialize(cell_faults(cells, unknown))
-
-    events, duplicates, record_faults = run_together(
+    events, duplicates, in_cells = run_together(
         uploads.sparkSession,
         lambda: materialize(group_events(records)),
         lambda: materialize(_duplicate_faults(cells, records)),
-        find_record_faults,
+        lambda: materialize(cell_faults(cells, tables)),
     )
-    return Inspection(records, events, union_all([duplicates, _leader_faults(events), record_faults]))
+    return Inspection(records, events, union_all([duplicates, _leader_faults(events), in_cells]))
 
 
 def _duplicate_faults(cells: DataFrame, records: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,11 @@ def onboard(user_uploads: DataFrame, attendance_uploads: DataFrame, target: Stor
     replacements = materialize(lookup(by_email, owners.join(new_ids, "id", "left"), "user_id", "inner"))
     filled_in = _overwrite(attendance_uploads, replacements.selectExpr(*RECORD_KEY, "CAST(id AS STRING) AS user_id"))
 
-    imported = commit_files(inspect_uploads(materialize(filled_in), before, ids_as_typed=attendance_uploads), store)
+    # The checks run against the users as they were, so the new ids filled in here must not count as unknown.
+    inspection = inspect_uploads(materialize(filled_in), before)
+    excused = replacements.selectExpr(*RECORD_KEY, "'unknown_id' AS failed_check", "'user_id' AS column_name")
+    faults = materialize(inspection.faults.join(excused, excused.columns, "anti"))
+    imported = commit_files(replace(inspection, faults=faults), store)
     replaced = replacements.groupBy("file_id").agg(
         F.expr("count(*) AS replaced_count"), F.expr("count(DISTINCT new_user_id) AS new_user_count")
     )

@@ -32,6 +32,7 @@ def import_new_attendance(uploads: DataFrame, target: Store, *, commit: bool = F
         offered.event_instances.join(matches.where("action = 'new'").selectExpr("event AS id"), "id", "semi"),
         added,
         added.selectExpr("file_id", "id AS attendance_id", "explode(types) AS attendance_type_id"),
+        offered.reserved_ids,
     )
     store.commit(load.change())
     summary = matches.join(added.groupBy("event").count(), "event", "left").selectExpr(

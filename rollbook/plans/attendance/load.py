@@ -13,7 +13,7 @@ from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import running_offsets
 from rollbook.plans.attendance.records import as_stored
-from rollbook.plans.references import highest_ids
+from rollbook.plans.references import highest_ids, used_id_notes
 from rollbook.schema import CO_LEADER, CO_LEADER_TYPE, LEADER, LEADER_TYPE
 from rollbook.scratch import materialize
 from rollbook.session import run_together
@@ -27,14 +27,15 @@ MANIFEST_COLUMNS = {"attendance_type_links": "attendance_id", "attendance": "id"
 
 @dataclass(frozen=True)
 class Load:
-    """New rows for the three tables. Each row also says which file it comes from."""
+    """New rows for the three tables, each with the file it comes from, and the highest ids set aside for them."""
 
     event_instances: DataFrame
     attendance: DataFrame
     attendance_type_links: DataFrame
+    reserved_ids: Mapping[str, int]
 
     def by_table(self) -> Mapping[str, DataFrame]:
-        return vars(self)
+        return {table: getattr(self, table) for table in MANIFEST_COLUMNS}
 
     def manifest(self) -> DataFrame:
         """The ids that a backout has to delete."""
@@ -45,7 +46,7 @@ class Load:
 
     def change(self) -> Change:
         """The rows and their manifest as one commit. Nothing that is stored already is written again."""
-        return Change(append={**self.by_table(), MANIFEST: self.manifest()})
+        return Change(append={**self.by_table(), MANIFEST: self.manifest()}, notes=used_id_notes(self.reserved_ids))
 
 
 def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
@@ -55,7 +56,7 @@ def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
     own place in that range and an event that of its first record. So ids rise in reading order and do not depend on
     partitioning, yet only one row per file has to be sorted.
     """
-    highest, id_ranges = run_together(
+    highest, (id_ranges, id_count) = run_together(
         store.spark, lambda: highest_ids(store, "event_instances", "attendance"), lambda: _id_ranges(events)
     )
     placed = lookup(events, id_ranges, "file_id").withColumn(
@@ -92,13 +93,13 @@ def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
         )
     )
     links = attendance.where("attendance_type_id IS NOT NULL").withColumnRenamed("id", "attendance_id")
-    return Load(instances, attendance, links)
+    return Load(instances, attendance, links, {entity: top + id_count for entity, top in highest.items()})
 
 
-def _id_ranges(events: DataFrame) -> DataFrame:
-    """For each file, the ``id_shift`` that moves its record numbers into its own range, the first starting at 1."""
+def _id_ranges(events: DataFrame) -> tuple[DataFrame, int]:
+    """For each file, the ``id_shift`` that moves its record numbers into its own range, and the length of all ranges."""
     files = events.groupBy("file_id").agg(
         F.expr("min(first_row_idx) AS lowest"), F.expr("max(last_row_idx) - min(first_row_idx) + 1 AS span")
     )
-    reserved = running_offsets(files, ["file_id"], "span", "reserved")
-    return reserved.selectExpr("file_id", "reserved + 1 - lowest AS id_shift")
+    reserved, total = running_offsets(files, ["file_id"], "span", "reserved")
+    return reserved.selectExpr("file_id", "reserved + 1 - lowest AS id_shift"), total

@@ -11,7 +11,7 @@ from rollbook.functions.text import abbreviated, null_if_empty, or_default, stri
 from rollbook.operators.frames import with_text_columns
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import number_within
-from rollbook.plans.attendance.checks import inspect_uploads, missing_values, repeated_listing_records, unknown_ids
+from rollbook.plans.attendance.checks import cell_faults, inspect_uploads, missing_values, repeated_listing_records
 from rollbook.plans.attendance.records import (
     CELLS,
     EVENT_CELLS,
@@ -75,13 +75,13 @@ def events_with_many_leaders(uploads: DataFrame) -> DataFrame:
 
 def missing_foreign_keys(uploads: DataFrame, tables: Tables) -> DataFrame:
     """The org, location, series and user ids of each file that the database lacks."""
-    return _count_ids(unknown_ids(raw_cells(uploads), tables), "missing_id")
+    return _count_ids(cell_faults(raw_cells(uploads), tables).where("failed_check = 'unknown_id'"), "missing_id")
 
 
 def referenced_ids(uploads: DataFrame) -> DataFrame:
     """The different org, location, series and user ids that each file refers to, whether or not they exist."""
     cells = raw_cells(uploads).unpivot(list(RECORD_KEY), list(ID_CELLS), "column_name", "raw_value")
-    return _count_ids(cells.withColumn("id", parse_integer("raw_value")), "id").where("id IS NOT NULL")
+    return _count_ids(cells, "id").where("id IS NOT NULL")
 
 
 def split_events(uploads: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def import_coverage(uploads: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _count_ids(cells: DataFrame, id_column: str) -> DataFrame:
-    return cells.groupBy("file_id", "column_name", id_column).agg(
+    return cells.groupBy("file_id", "column_name", parse_integer("raw_value").alias(id_column)).agg(
         F.expr("count(*) AS record_count"), F.expr("min(row_idx) AS first_row_idx")
     )
 

@@ -11,8 +11,7 @@ from rollbook.functions.text import is_empty
 from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
 from rollbook.operators.validation import malformed_cells
-from rollbook.plans.attendance.checks import bad_values
-from rollbook.plans.attendance.records import raw_cells
+from rollbook.plans.attendance.records import ID_CELLS, raw_cells
 from rollbook.plans.leaders import with_leader_flags
 from rollbook.plans.references import reference_counts
 from rollbook.schema import RECORD_KEY, REFERENCES, Tables, entity_rows
@@ -28,7 +27,7 @@ def chat_users_without_nickname(users: DataFrame, slack_users: DataFrame) -> Dat
 def type_violations(attendance_uploads: DataFrame, user_uploads: DataFrame) -> DataFrame:
     """The uploaded ids and dates that cannot be stored as numbers and dates."""
     found = {
-        "post_rows": bad_values(raw_cells(attendance_uploads)),
+        "post_rows": malformed_cells(raw_cells(attendance_uploads), integers=list(ID_CELLS), dates=["start_date"]),
         "user_rows": malformed_cells(user_uploads, integers=["home_region_id"]),
     }
     return union_all(

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import cycle
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +23,7 @@ from rollbook.scratch import materialize
 from rollbook.sources.store import Change, Store, for_run
 
 HELD_BY_CYCLES = "orgs_held_by_cycles"
+TURNS_IN_SEQUENCE = 100_000
 
 _ENTITY = ["kind", "id"]
 
@@ -61,18 +67,18 @@ def merge_orgs_through_chains(requests: DataFrame, target: Store, *, commit: boo
     return Outcome(summary, store.tables, {"held_by_cycles": store.tables[HELD_BY_CYCLES]})
 
 
-def replay_requests(requests: DataFrame, tables: Tables) -> DataFrame:
+def replay_requests(requests: DataFrame, tables: Tables, turns_in_sequence: int = TURNS_IN_SEQUENCE) -> DataFrame:
     """Tell which resolved requests would succeed if they were run one at a time, in the order they were made.
 
-    A request fails exactly if an earlier, successful one has deleted one of its entities. Rather than take the
-    requests in turn, each pass settles all those that wait for nothing, and whole chains of those that wait for just
-    one other. Only requests that wait for several need a further pass.
+    A request fails exactly if an earlier, successful one has deleted one of its entities. A parallel pass settles all
+    requests that wait for nothing, and whole chains of those that wait for just one other. Requests that wait for
+    several could take a pass each, so every second pass plays the earliest ``turns_in_sequence`` open turns out.
     """
     claims = _claims(requests, tables)
-    deletions = [claims.limit(0)]
-    undecided = claims
+    passes = cycle([_certain_to_apply, partial(_applied_in_earliest_turns, turns=turns_in_sequence)])
+    deletions, undecided = [claims.limit(0)], claims
     while not undecided.isEmpty():
-        applied = materialize(_certain_to_apply(undecided))
+        applied = materialize(next(passes)(undecided))
         deletions.append(undecided.where("deletes").join(applied, "turn", "semi"))
         decided = applied.union(_blocked(undecided, deletions[-1]).select("turn"))
         undecided = materialize(undecided.join(decided, "turn", "anti"))
@@ -120,6 +126,28 @@ def _certain_to_apply(undecided: DataFrame) -> DataFrame:
     return unthreatened.union(alternate.select("node"))
 
 
+def _applied_in_earliest_turns(undecided: DataFrame, turns: int) -> DataFrame:
+    """The earliest open turns wait only for each other, so one task can take a bounded number of them in order."""
+
+    def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gone = set()
+        for batch in batches:
+            applied = []
+            for turn, kind, needed, deleted in batch.itertuples(index=False):
+                if gone.isdisjoint((kind, entity_id) for entity_id in needed):
+                    gone.update((kind, entity_id) for entity_id in deleted)
+                    applied.append(turn)
+            yield pd.DataFrame({"turn": applied}, dtype="int64")
+
+    first_turn = undecided.agg(F.min("turn")).first()[0]
+    earliest = (
+        undecided.where(F.col("turn") < first_turn + turns)
+        .groupBy("turn", "kind")
+        .agg(F.expr("collect_list(id) AS needed"), F.expr("collect_list(id) FILTER (WHERE deletes) AS deleted"))
+    )
+    return earliest.repartition(1).sortWithinPartitions("turn").mapInPandas(play, "turn BIGINT")
+
+
 def _blocked(claims: DataFrame, deletions: DataFrame) -> DataFrame:
     """The claims on an entity that an earlier request, the ``deleter``, has deleted."""
     gone = deletions.selectExpr(*_ENTITY, "turn AS deleted_at", "request_id AS deleter")

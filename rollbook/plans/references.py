@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,6 @@ from rollbook.operators.frames import union_all
 from rollbook.schema import Reference, Tables, entity_rows, references_to
 from rollbook.sources.store import Target
 
-# The note in which jobs that delete rows keep the highest id of each entity, so that no id is handed out twice.
-USED_IDS = "highest_used_ids"
-
 
 def referring_rows(tables: Tables, references: Iterable[Reference]) -> DataFrame:
     """One ``reference``, ``target`` and ``id`` for each non-null value in the referring columns."""
@@ -39,11 +36,14 @@ def highest_ids(store: Target, *entities: str) -> dict[str, int]:
         for entity in entities
         for ids in (entity_rows(tables, entity), *(ref.ids(tables) for ref in references_to(entity, tables)))
     )
-    stored, used = dict(taken.groupBy("entity").max("id").collect()), store.notes.get(USED_IDS, {})
-    return {entity: max(0, stored.get(entity, 0), used.get(entity, 0)) for entity in entities}
+    stored = dict(taken.groupBy("entity").max("id").collect())
+    return {entity: max(stored.get(entity, 0), highest_noted_id(store, entity)) for entity in entities}
+
+
+def used_id_notes(highest: Mapping[str, int]) -> dict[str, int]:
+    """Notes that keep each entity's ids up to ``highest`` from being handed out again after their rows are deleted."""
+    return {f"highest_id:{entity}": top for entity, top in highest.items()}
 
 
-def note_used_ids(store: Target, highest: dict[str, int]) -> dict[str, dict[str, int]]:
-    """The notes to commit along with deleting rows whose ids reach up to ``highest``."""
-    used = store.notes.get(USED_IDS, {})
-    return {USED_IDS: used | {entity: max(top, used.get(entity, 0)) for entity, top in highest.items()}}
+def highest_noted_id(store: Target, entity: str) -> int:
+    return store.notes.get(f"highest_id:{entity}", 0)

@@ -121,22 +121,21 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 class Store:
-    """The latest commit of a store folder, and the means to add the next. One job writes to a store at a time."""
+    """A store folder as of its latest commit, or of an earlier ``version``. One job writes to a store at a time."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         folder = SharedPath(spark, root)
         self.spark = spark
         self.root = str(folder)
-        entries = folder.names()
-        history = (folder / "_commits").names() if "_commits" in entries else []
-        commits = [name for name in history if name.endswith(".json")]
-        if commits:
-            record = json.loads((folder / f"_commits/{commits[-1]}").read_text())
+        if version is None:
+            commits = [name for name in (folder / "_commits").names() if name.endswith(".json")]
+            version = int(commits[-1].removesuffix(".json")) if commits else 0
+        if version:
+            record = json.loads(self._commit_file(version).read_text())
         else:
-            loose = [name for name in entries if name.endswith(".parquet")]
-            listed = {name.removesuffix(".parquet"): {"folders": [name]} for name in loose}
-            record = {"version": 0, "notes": {}, "tables": listed}
-        self.version: int = record["version"]
+            loose = [name for name in folder.names() if name.endswith(".parquet")]
+            record = {"notes": {}, "tables": {name.removesuffix(".parquet"): {"folders": [name]} for name in loose}}
+        self.version = version
         self.notes: dict[str, Any] = record["notes"]
         self.tables = Snapshot(spark, {name: self._locate(entry) for name, entry in record["tables"].items()})
 
@@ -169,14 +168,17 @@ class Store:
             name: {"folders": [folder.removeprefix(f"{self.root}/") for folder in folders], "schema": schema}
             for name, (folders, schema) in files.items()
         }
-        record = json.dumps({"version": version, "notes": notes, "tables": listed}, indent=1)
+        record = json.dumps({"notes": notes, "tables": listed}, indent=1)
         try:
-            SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json").create_text(record)
+            self._commit_file(version).create_text(record)
         except FileExistsError as taken:
             raise ConcurrentCommit(f"{self.root} has changed since version {self.version} was read") from taken
         self.version, self.notes, self.tables = version, notes, Snapshot(self.spark, files)
         log.info("Committed version %d of %s: %s", version, self.root, ", ".join(staged))
 
+    def _commit_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
+
     def _locate(self, entry: Mapping[str, Any]) -> TableFiles:
         """A store lists its own folders relative to its root, so that it can be moved, and others by full URI."""
         folders = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in entry["folders"]]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.functions.parsing import utc_date
 from rollbook.operators.frames import union_all
 from rollbook.plans.attendance.backout import backout_change, manifest_entries
-from rollbook.plans.attendance.checks import CHECKS, cell_faults, inspect_uploads, lacks_a_value, unknown_ids
+from rollbook.plans.attendance.checks import CHECKS, cell_faults, inspect_uploads, lacks_a_value
 from rollbook.plans.attendance.load import MANIFEST, plan_load
 from rollbook.plans.attendance.records import CELLS, LISTING_CELLS, as_stored, raw_cells
 from rollbook.schema import CO_LEADER, LEADER, RECORD_KEY
@@ -53,13 +53,12 @@ def route_records(uploads: DataFrame, store: Store, interval: str | None = None)
     """Check each record on its own. Sound ones go, typed, to a clean table; the others go unchanged to a quarantine."""
 
     def plan(batch: DataFrame) -> Change:
-        cells = raw_cells(batch)
         gravest_first = F.struct(
             F.array_position(F.lit(list(CHECKS)), F.col("failed_check")),
             F.array_position(F.lit(list(CELLS)), F.col("column_name")),
         )
         reasons = materialize(
-            cell_faults(cells, unknown_ids(cells, store.tables))
+            cell_faults(raw_cells(batch), store.tables)
             .groupBy(*RECORD_KEY)
             .agg(F.min_by(F.struct("failed_check", "column_name"), gravest_first).alias("reason"))
             .select(*RECORD_KEY, "reason.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +57,17 @@ def commit_batches(
     return _start(rows.writeStream.outputMode(output_mode).foreachBatch(commit), store, name, interval)
 
 
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until a job's streams have ended. If one fails, the others are stopped and its error is raised."""
+    running = [started] if isinstance(started, StreamingQuery) else list(started)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def _start(writer: DataStreamWriter, store: Store, name: str, interval: str | None) -> StreamingQuery:
     """With an ``interval`` such as ``"5 minutes"`` the stream keeps running; without, it stops once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
