@@ -13,7 +13,8 @@ from rollbook.scratch import materialize
 
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
-_LANES, _LANE_BYTES = 4, 7
+# A digest is summed in lanes narrow enough that a trillion rows cannot overflow 64 bits.
+_LANES, _LANE_BITS = 8, 24
 
 
 def count_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -50,14 +51,11 @@ def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
 def copied_groups(rows: DataFrame, group: str, content: Sequence[str]) -> DataFrame:
     """Each ``group`` that holds the same rows, equally often, as a lower one; ``original`` is the lowest such.
 
-    A group's fingerprint is the exact sum of its rows' SHA-256 digests, 224 bits of them. Sums ignore order and
-    combine before the shuffle, so no group is ever gathered or sorted.
+    A group's fingerprint is the sum of its rows' digests, 192 bits of each. Sums ignore order and combine before the
+    shuffle, so no group is ever gathered or sorted.
     """
-    lanes = [
-        f"CAST(conv(hex(substring(_digest, {lane * _LANE_BYTES + 1}, {_LANE_BYTES})), 16, 10) AS DECIMAL(28))"
-        for lane in range(_LANES)
-    ]
-    fingerprint = F.concat_ws(":", F.count("*"), *[F.expr(f"sum({lane})") for lane in lanes])
+    sums = [F.expr(f"sum(shiftright(xxhash64({lane}, _digest), {64 - _LANE_BITS}))") for lane in range(_LANES)]
+    fingerprint = F.concat_ws(":", F.count("*"), *sums)
     digests = rows.select(group, digest(*content).alias("_digest"))
     groups = materialize(digests.groupBy(group).agg(fingerprint.alias("_fingerprint")))
     originals = groups.groupBy("_fingerprint").agg(F.min(group).alias("original"))

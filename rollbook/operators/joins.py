@@ -12,7 +12,7 @@ from rollbook.operators.frames import constant
 from rollbook.scratch import materialize
 
 # Hot keys are found in a sample of about this many input bytes. The sample decides where rows go, never which stay.
-_SAMPLE_BYTES = 16 << 20
+_SAMPLE_BYTES = 2 << 20
 _SMALLEST_SAMPLE = 1e-5
 # Keys beyond this many hold under 0.1% of the rows each, which Spark's adaptive skew join handles.
 _MOST_SALTED_KEYS = 1_000
@@ -20,18 +20,26 @@ _MOST_SALTED_KEYS = 1_000
 TILE_ROWS = 1_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", row_count: str | None = None
+) -> DataFrame:
     """Join many rows to a table with few rows per key, as ``left``, ``inner``, ``semi`` or ``anti``.
 
-    While a side is within the session's broadcast limit this is a plain join, which Spark broadcasts. Beyond it,
-    the rows of each hot key are salted over several partitions, and the table's rows for that key go to all of them.
+    While a side is within the session's broadcast limit this is a plain join, which Spark broadcasts. A table that
+    might be beyond it is materialized to learn its true size. If it is too large, the rows of each hot key are salted
+    over several partitions, and the table's rows for that key go to all of them.
+
+    Hot keys are found by sampling the rows, unless ``row_count`` names a column of the table that has counted them.
     The rows keep their column order; the table's other columns follow.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    fan_outs = _hot_key_fan_outs(rows, keys) if _needs_shuffle(rows, table) else {}
+    fan_outs: dict[int, int] = {}
+    if not rows.isStreaming and _exceeds_broadcast_limit(table) and _exceeds_broadcast_limit(rows):
+        table = materialize(table.select(*keys) if how in ("semi", "anti") and not row_count else table)
+        if _exceeds_broadcast_limit(table):
+            fan_outs = _fan_outs(table.select(*keys, row_count) if row_count else _sampled_keys(rows, keys))
     if fan_outs:
-        typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-        fan_out = _fan_out(F.xxhash64(*typed_keys), fan_outs)
+        fan_out = _fan_out(_key_hash(keys), fan_outs)
         # The salt is the input partition: it also spreads rows that are exact copies, and a retry repeats it.
         salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), fan_out))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
@@ -97,11 +105,8 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _needs_shuffle(rows: DataFrame, table: DataFrame) -> bool:
-    if rows.isStreaming:
-        return False
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _input_bytes(table) > limit and _input_bytes(rows) > limit
+def _exceeds_broadcast_limit(rows: DataFrame) -> bool:
+    return _input_bytes(rows) > rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -110,12 +115,22 @@ def _input_bytes(rows: DataFrame) -> int:
     return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
-def _hot_key_fan_outs(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each key that fills over half a partition, the number of partitions to spread it over."""
+def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, max(_SMALLEST_SAMPLE, _SAMPLE_BYTES / max(1, _input_bytes(rows))))
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MOST_SALTED_KEYS + 1))
-    rows_per_partition = commonest.pop(None, 0) / _shuffle_partitions(rows.sparkSession)
+    return rows.select(*keys, F.lit(1)).sample(fraction, seed=0)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Keys are hashed as text so that the two sides agree even if one keeps a key in a narrower type."""
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+
+
+def _fan_outs(counted_keys: DataFrame) -> dict[int, int]:
+    """For the hash of each key whose count fills over half a partition, the number of partitions to spread it over."""
+    *keys, _ = counted_keys.columns
+    totals = counted_keys.toDF(*keys, "_rows").rollup(_key_hash(keys)).agg(F.sum("_rows").alias("_rows"))
+    commonest = dict(totals.orderBy(F.desc("_rows")).take(_MOST_SALTED_KEYS + 1))
+    rows_per_partition = commonest.pop(None, 0) / _shuffle_partitions(totals.sparkSession)
     piece = max(1.0, rows_per_partition / 2)
     return {key: math.ceil(count / piece) for key, count in commonest.items() if count > piece}
 

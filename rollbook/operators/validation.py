@@ -44,14 +44,20 @@ def faulty_cells(
     return lookup(cells, materialize(find_faults(cells.select(*cell).distinct())), cell, "inner")
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """The keys held by several rows, with ``record_count`` and the ``first_`` and ``last_`` ``position``."""
-    groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("record_count"),
-        F.min(position).alias(f"first_{position}"),
-        F.max(position).alias(f"last_{position}"),
-    )
-    return groups.where("record_count > 1")
+def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The rows whose non-null key another row holds too, with that key's ``record_count`` and ``first_<position>``."""
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("record_count"), F.min(position).alias(f"first_{position}"))
+    return lookup(rows, groups.where("record_count > 1"), keys, "inner", row_count="record_count")
+
+
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key repeats, and hardly any others, materialized so that exact checks can run on just these.
+
+    Only an eight-byte hash of each key is shuffled to find them. A collision lets a row in but never keeps one out.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"))
+    return materialize(lookup(hashed, repeated, "_hash", "inner", row_count="count").drop("_hash", "count"))
 
 
 def earliest(name: str, ranking: Sequence[str]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.compare import copied_groups
 from rollbook.operators.frames import constant, union_all
 from rollbook.operators.joins import lookup
+from rollbook.operators.ordering import number_within
 from rollbook.plans.attendance.load import MANIFEST, MANIFEST_COLUMNS
 from rollbook.plans.attendance.records import CELLS, raw_cells
 from rollbook.plans.outcome import Outcome
@@ -133,8 +134,9 @@ def write_backout_scripts(entries: DataFrame, folder: str, target_name: str) ->
         "file_id",
         F.stack(F.lit(2), F.lit(0), opening, F.lit(len(MANIFEST_COLUMNS) + 1), closing).alias("step", "line"),
     )
-    lines = union_all([statements, comments]).withColumn("name", F.format_string("backout_%d", "file_id"))
-    write_named_files(lines, folder, ["step", "place"], ".sql", lines_per_part=_STATEMENTS_PER_PART)
+    lines = number_within(materialize(union_all([statements, comments])), ["file_id"], ["step", "place"], "line_no")
+    named = lines.selectExpr("*", "'backout_' || file_id AS name", f"line_no DIV {_STATEMENTS_PER_PART} AS part")
+    write_named_files(named, folder, ["line_no"], ".sql")
 
 
 def read_backout_scripts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,13 @@ from rollbook.functions.parsing import parse_date, parse_integer
 from rollbook.functions.text import stripped
 from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
-from rollbook.operators.validation import earliest, faulty_cells, first_failing_cell, repeated_keys
+from rollbook.operators.validation import (
+    earliest,
+    faulty_cells,
+    first_failing_cell,
+    possible_repeats,
+    rows_with_repeated_key,
+)
 from rollbook.plans.attendance.records import (
     ID_CELLS,
     LISTING_CELLS,
@@ -31,7 +37,7 @@ from rollbook.session import run_together
 CHECKS = ("required", "duplicate", "leader", "unknown_id", "bad_value")
 LOADED = "loaded"
 
-LISTING_KEY = ("file_id", *LISTING_CELLS)
+_LISTING_KEY = ("file_id", *LISTING_CELLS)
 
 
 def is_missing(name: str) -> Column:
@@ -49,14 +55,35 @@ def missing_values(rows: DataFrame) -> DataFrame:
     return first_failing_cell(rows, {name: is_missing(name) for name in REQUIRED_CELLS})
 
 
-def repeated_listings(cells: DataFrame) -> DataFrame:
-    """The people whom a file lists several times under the same raw org, location, series, date and name."""
-    return repeated_keys(cells, LISTING_KEY, "row_idx")
+def repeated_listings(uploads: DataFrame) -> DataFrame:
+    """The records in which a file lists one person several times under the same raw place, date and name."""
+    cells = raw_cells(uploads).select("row_idx", *_LISTING_KEY)
+    return rows_with_repeated_key(possible_repeats(cells, _LISTING_KEY), _LISTING_KEY, "row_idx")
+
+
+def duplicate_faults(records: DataFrame) -> DataFrame:
+    """The records of a repeated listing, and those of one person in one event, whose names may differ in padding."""
+    visit = [name for name in _LISTING_KEY if name != "name"]
+    suspects = possible_repeats(records.select("row_idx", "typed_name", "event_key", *visit), visit)
+    both_ways = suspects.withColumn("alike_in", F.expr("explode(array('name ' || typed_name, hex(event_key)))"))
+    return (
+        rows_with_repeated_key(both_ways, [*visit, "alike_in"], "row_idx")
+        .groupBy(*RECORD_KEY, F.col("user_id").alias("raw_value"))
+        .agg(F.max("record_count").alias("occurrences"))
+        .selectExpr("*", "'duplicate' AS failed_check", "'user_id' AS column_name")
+    )
 
 
-def repeated_listing_records(cells: DataFrame) -> DataFrame:
-    """Every record of a repeated listing, with that listing's ``first_row_idx`` and ``record_count``."""
-    return lookup(cells, materialize(repeated_listings(cells)), LISTING_KEY, "inner")
+def leader_faults(events: DataFrame) -> DataFrame:
+    """The first record of each event that has no leader or several."""
+    return events.where("q_count <> 1").selectExpr(
+        "file_id",
+        "first_row_idx AS row_idx",
+        "'leader' AS failed_check",
+        "'post_type' AS column_name",
+        f"'{LEADER}' AS raw_value",
+        "q_count AS occurrences",
+    )
 
 
 def cell_faults(cells: DataFrame, tables: Tables) -> DataFrame:
@@ -86,7 +113,7 @@ class Inspection:
     """Uploaded records, the events they form and every fault in them.
 
     A fault points at a record by ``file_id`` and ``row_idx`` and names its ``failed_check``, ``column_name`` and
-    ``raw_value``. A fault of several records also has their ``last_row_idx`` and the value's ``occurrences``.
+    ``raw_value``. If that value comes too often or not at all, ``occurrences`` says how often.
     """
 
     records: DataFrame
@@ -97,9 +124,10 @@ class Inspection:
         """The ``verdict`` of each file that fails a check."""
         return self.faults.groupBy("file_id").agg(earliest("failed_check", CHECKS).alias("verdict"))
 
-    def loadable(self, rows: DataFrame) -> DataFrame:
-        """Those of the records or events whose file passes every check."""
-        return lookup(rows, self.faults.select("file_id").distinct(), "file_id", "anti")
+    def loadable(self) -> tuple[DataFrame, DataFrame]:
+        """The events and the records of the files that pass every check."""
+        rejected = self.faults.select("file_id").distinct()
+        return lookup(self.events, rejected, "file_id", "anti"), lookup(self.records, rejected, "file_id", "anti")
 
     def violations(self) -> DataFrame:
         """What the uploader has to correct: every fault under each rejected file's first failed check."""
@@ -130,34 +158,11 @@ class Inspection:
 
 def inspect_uploads(uploads: DataFrame, tables: Tables) -> Inspection:
     """Run all checks on all files at once."""
-    cells, records = raw_cells(uploads), event_records(uploads)
+    records = event_records(uploads)
     events, duplicates, in_cells = run_together(
         uploads.sparkSession,
         lambda: materialize(group_events(records)),
-        lambda: materialize(_duplicate_faults(cells, records)),
-        lambda: materialize(cell_faults(cells, tables)),
-    )
-    return Inspection(records, events, union_all([duplicates, _leader_faults(events), in_cells]))
-
-
-def _duplicate_faults(cells: DataFrame, records: DataFrame) -> DataFrame:
-    """Names that differ only in padding make different listings but one event, so both keys are checked."""
-    twice_in_event = repeated_keys(records, ["file_id", "event_key", "user_id"], "row_idx")
-    repeats = union_all([repeated_listings(cells), twice_in_event])
-    return _group_faults(repeats, "duplicate", "user_id", "user_id", "record_count").distinct()
-
-
-def _leader_faults(events: DataFrame) -> DataFrame:
-    return _group_faults(events.where("q_count <> 1"), "leader", "post_type", f"'{LEADER}'", "q_count")
-
-
-def _group_faults(groups: DataFrame, check: str, column_name: str, value: str, occurrences: str) -> DataFrame:
-    return groups.selectExpr(
-        "file_id",
-        "first_row_idx AS row_idx",
-        f"'{check}' AS failed_check",
-        f"'{column_name}' AS column_name",
-        f"{value} AS raw_value",
-        "last_row_idx",
-        f"{occurrences} AS occurrences",
+        lambda: duplicate_faults(records),
+        lambda: materialize(cell_faults(raw_cells(uploads), tables)),
     )
+    return Inspection(records, events, materialize(union_all([leader_faults(events), duplicates, in_cells])))

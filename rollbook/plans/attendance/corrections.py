@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import parse_integer
 from rollbook.operators.joins import lookup
-from rollbook.plans.attendance.checks import LISTING_KEY, inspect_uploads, repeated_listings
+from rollbook.plans.attendance.checks import inspect_uploads, repeated_listings
 from rollbook.plans.attendance.imports import commit_files
 from rollbook.plans.attendance.records import raw_cells
 from rollbook.plans.merges.requests import accept, check_requests
@@ -71,12 +71,16 @@ def remap_after_merges(uploads: DataFrame, requests: DataFrame, target: Store, *
     )
     store.commit(Change(replace={REMAPPED: _overwrite(uploads, corrections)}))
 
-    remapped = raw_cells(store.tables[REMAPPED])
-    flags = corrections.selectExpr(*RECORD_KEY, "org_id IS NOT NULL AS org_changed", "user_id IS NOT NULL AS user_changed")
-    summary = lookup(remapped.join(flags, list(RECORD_KEY)), repeated_listings(remapped), LISTING_KEY).selectExpr(
-        *RECORD_KEY, "org_id", "user_id", "org_changed", "user_changed", "record_count IS NOT NULL AS now_duplicate"
+    remapped = store.tables[REMAPPED]
+    flags = corrections.selectExpr(*RECORD_KEY, "isnotnull(org_id) AS org_changed", "isnotnull(user_id) AS user_changed")
+    summary = (
+        raw_cells(remapped)
+        .select(*RECORD_KEY, "org_id", "user_id")
+        .join(flags, list(RECORD_KEY))
+        .join(repeated_listings(remapped).selectExpr(*RECORD_KEY, "true AS now_duplicate"), list(RECORD_KEY), "left")
+        .fillna(False)
     )
-    return Outcome(summary, store.tables, {"remapped_records": store.tables[REMAPPED]})
+    return Outcome(summary, store.tables, {"remapped_records": remapped})
 
 
 def _overwrite(uploads: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -8,12 +8,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
 from rollbook.operators.validation import earliest
-from rollbook.plans.attendance.checks import CHECKS, LOADED, Inspection, inspect_uploads, repeated_listing_records
+from rollbook.plans.attendance.checks import CHECKS, LOADED, Inspection, inspect_uploads
 from rollbook.plans.attendance.load import MANIFEST, Load, plan_load
-from rollbook.plans.attendance.records import raw_cells
 from rollbook.plans.outcome import Outcome
 from rollbook.schema import RECORD_KEY
 from rollbook.scratch import materialize
@@ -34,7 +32,7 @@ def import_files(uploads: DataFrame, target: Store, *, commit: bool = False) ->
 
 def commit_files(inspection: Inspection, store: Target) -> Outcome:
     """The second half of ``import_files``, for jobs that inspect the uploads in their own way."""
-    load = plan_load(inspection.loadable(inspection.events), inspection.records, store)
+    load = plan_load(*inspection.loadable(), store)
     store.commit(load.change() | Change(replace={SUMMARY: inspection.summary(), VIOLATIONS: inspection.violations()}))
     reports = {"violations": store.tables[VIOLATIONS], "manifest": load.manifest(), **load.by_table()}
     return Outcome(store.tables[SUMMARY], store.tables, reports)
@@ -48,16 +46,14 @@ def import_sound_events(uploads: DataFrame, target: Store, *, commit: bool = Fal
     store = for_run(target, commit)
     inspection = inspect_uploads(uploads, store.tables)
     event_keys = inspection.records.select(*RECORD_KEY, "event_key")
-
-    # A repeated listing can span several events, and it spoils all of them.
-    repeats = repeated_listing_records(raw_cells(uploads)).selectExpr(*RECORD_KEY, "'duplicate' AS failed_check")
-    faults = union_all([inspection.faults, repeats]).join(event_keys, list(RECORD_KEY))
+    faults = inspection.faults.join(event_keys, list(RECORD_KEY))
     faulty_events = materialize(faults.groupBy("event_key").agg(earliest("failed_check", CHECKS).alias("verdict")))
     events = inspection.events.join(faulty_events, "event_key", "left").fillna({"verdict": LOADED})
 
-    load = plan_load(events.where(F.col("verdict") == LOADED), inspection.records, store)
-    set_aside = lookup(event_keys, faulty_events, "event_key", "inner").drop("event_key")
+    set_aside = materialize(lookup(event_keys, faulty_events, "event_key", "inner").drop("event_key"))
     quarantined = uploads.drop("verdict").join(set_aside, list(RECORD_KEY))
+    sound_records = inspection.records.join(set_aside, list(RECORD_KEY), "anti")
+    load = plan_load(events.where(F.col("verdict") == LOADED), sound_records, store)
     store.commit(load.change() | Change(append={QUARANTINE: quarantined}))
     summary = events.select("file_id", "first_row_idx", "record_count", "verdict")
     return Outcome(summary, store.tables, {"quarantine": quarantined, "manifest": load.manifest()})
@@ -82,11 +78,11 @@ def pending_loads(uploads: DataFrame, store: Store, batches: int) -> Iterator[Lo
         imported = store.tables[MANIFEST].select("file_id").distinct()
         uploads = materialize(lookup(uploads, imported, "file_id", "anti"))
     inspection = inspect_uploads(uploads, store.tables)
-    events = inspection.loadable(inspection.events)
+    events, records = inspection.loadable()
     starts = _batch_starts(events, batches)
     for first, following in pairwise([*starts, None]):
         in_batch = f"file_id >= {first}" if following is None else f"file_id >= {first} AND file_id < {following}"
-        yield plan_load(events.where(in_batch), inspection.records.where(in_batch), store)
+        yield plan_load(events.where(in_batch), records.where(in_batch), store)
 
 
 def _batch_starts(events: DataFrame, batches: int) -> list[int]:

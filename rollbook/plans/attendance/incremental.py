@@ -24,7 +24,7 @@ def import_new_attendance(uploads: DataFrame, target: Store, *, commit: bool = F
     """
     store = for_run(target, commit)
     inspection = inspect_uploads(uploads, store.tables)
-    offered = plan_load(inspection.loadable(inspection.events), inspection.records, store)
+    offered = plan_load(*inspection.loadable(), store)
     matches = materialize(_match_workouts(offered.event_instances, store.tables["event_instances"]))
     added = materialize(_added_attendees(offered.attendance, matches, store.tables["attendance"]))
 

@@ -50,7 +50,7 @@ class Load:
 
 
 def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
-    """One instance per event, one attendance row per record of those events, one link per leader or co-leader.
+    """One instance per event, one attendance row per record, one link per leader or co-leader.
 
     Each file reserves a range of ids as long as its run of record numbers, in ``file_id`` order. A record takes its
     own place in that range and an event that of its first record. So ids rise in reading order and do not depend on
@@ -78,7 +78,8 @@ def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
         "backblast",
         "record_count AS pax_count",
     )
-    attendees = lookup(records, placed.select("event_key", "first_row_idx", "id", "id_shift"), "event_key", "inner")
+    event_ids = placed.select("event_key", "first_row_idx", "id", "id_shift", "record_count")
+    attendees = lookup(records, event_ids, "event_key", "inner", row_count="record_count")
     attendance = materialize(
         attendees.withColumn("user_id", parse_integer("user_id")).selectExpr(
             "file_id",

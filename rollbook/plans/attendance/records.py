@@ -33,7 +33,11 @@ def raw_cells(uploads: DataFrame) -> DataFrame:
 
 def event_records(uploads: DataFrame) -> DataFrame:
     """The records with name and description cleaned, and an ``event_key`` that is equal exactly within an event."""
-    cleaned = {"name": or_default(stripped("name"), DEFAULT_EVENT_NAME), "description": stripped("description")}
+    cleaned = {
+        "name": or_default(stripped("name"), DEFAULT_EVENT_NAME),
+        "description": stripped("description"),
+        "typed_name": F.col("name"),
+    }
     return _with_event_key(raw_cells(uploads).withColumns(cleaned))
 
 

@@ -11,7 +11,7 @@ from rollbook.functions.text import abbreviated, null_if_empty, or_default, stri
 from rollbook.operators.frames import with_text_columns
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import number_within
-from rollbook.plans.attendance.checks import cell_faults, inspect_uploads, missing_values, repeated_listing_records
+from rollbook.plans.attendance.checks import cell_faults, inspect_uploads, missing_values, repeated_listings
 from rollbook.plans.attendance.records import (
     CELLS,
     EVENT_CELLS,
@@ -43,11 +43,11 @@ def duplicate_attendance(uploads: DataFrame) -> DataFrame:
     """The people listed more than once for a workout in one file, with all their record numbers.
 
     The list is put together from ranges of record numbers, so no task holds more of a group than the finished text.
-    ``checks.repeated_listing_records`` gives the same findings as one row per record.
+    ``checks.repeated_listings`` gives the same findings as one row per record.
     """
     listing = ["file_id", "first_row_idx", *LISTING_CELLS, "record_count"]
     return (
-        repeated_listing_records(raw_cells(uploads))
+        repeated_listings(uploads)
         .groupBy(*listing, F.expr(f"row_idx DIV {_ROWS_PER_LIST_PIECE} AS piece"))
         .agg(F.array_join(F.sort_array(F.collect_list("row_idx")), ",").alias("rows"))
         .groupBy(*listing)
@@ -66,10 +66,9 @@ def events_with_many_leaders(uploads: DataFrame) -> DataFrame:
     records = event_records(uploads)
     crowded = materialize(group_events(records).where("q_count > 1").select("event_key", "first_row_idx", "q_count"))
     shown = ["q_count", "user_id", *_WORKOUT_PLACE, "name"]
-    leaders = lookup(records.where(F.col("post_type") == LEADER), crowded, "event_key", "inner")
-    numbered = number_within(
-        leaders.select(*RECORD_KEY, "first_row_idx", *shown), ["file_id", "first_row_idx"], ["row_idx"], "q_number"
-    )
+    leaders = lookup(records.where(F.col("post_type") == LEADER), crowded, "event_key", "inner", "q_count")
+    listed = materialize(leaders.select(*RECORD_KEY, "first_row_idx", *shown))
+    numbered = number_within(listed, ["file_id", "first_row_idx"], ["row_idx"], "q_number")
     return numbered.select(*RECORD_KEY, "first_row_idx", "q_number", *shown)
 
 
@@ -127,18 +126,18 @@ def column_profile(uploads: DataFrame) -> DataFrame:
 
 def event_preview(uploads: DataFrame, tables: Tables) -> DataFrame:
     """The events that an import would create, with head counts and shortened texts."""
-    inspection = inspect_uploads(uploads, tables)
+    events, _ = inspect_uploads(uploads, tables).loadable()
     shortened = {name: null_if_empty(abbreviated(name, PREVIEW_TEXT_LENGTH)) for name in ("description", "backblast")}
-    return _for_display(inspection.loadable(inspection.events)).withColumns(shortened)
+    return _for_display(events).withColumns(shortened)
 
 
 def import_coverage(uploads: DataFrame, tables: Tables) -> DataFrame:
     """What the loadable files hold for each org and month, next to the number of instances stored for it."""
-    inspection = inspect_uploads(uploads, tables)
+    events, records = inspect_uploads(uploads, tables).loadable()
     key = ["org_id", "month"]
     month = F.trunc("start_date", "month").alias("month")
     workouts = (
-        as_stored(inspection.loadable(inspection.events))
+        as_stored(events)
         .groupBy("org_id", month)
         .agg(
             F.expr("count(DISTINCT file_id) AS file_count"),
@@ -148,7 +147,7 @@ def import_coverage(uploads: DataFrame, tables: Tables) -> DataFrame:
         )
     )
     people = (
-        as_stored(inspection.loadable(inspection.records))
+        as_stored(records)
         .groupBy("org_id", month, "user_id")
         .agg(F.bool_or(F.col("post_type") == LEADER).alias("has_led"))
         .groupBy(*key)

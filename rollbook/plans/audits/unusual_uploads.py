@@ -23,17 +23,17 @@ SIGNS = {
 
 def rate_files(uploads: DataFrame, tables: Tables) -> DataFrame:
     """One row per loadable file: the ``unusual_share`` of its events, the first of them and the ``signs`` they show."""
-    inspection = inspect_uploads(uploads, tables)
+    events, records = inspect_uploads(uploads, tables).loadable()
     instances = tables["event_instances"]
     hosts = instances.selectExpr("id AS event_instance_id", "org_id")
     events, regulars = materialize_all(
-        as_stored(inspection.loadable(inspection.events)).select(
+        as_stored(events).select(
             "file_id", "first_row_idx", "org_id", "location_id", "series_id", "start_date", "record_count"
         ),
         lookup(tables["attendance"], hosts, "event_instance_id", "inner").select("org_id", "user_id").distinct(),
     )
     familiarity = (
-        as_stored(inspection.loadable(inspection.records))
+        as_stored(records)
         .select("file_id", "org_id", "user_id")
         .distinct()
         .join(regulars.withColumn("is_familiar", F.lit(True)), ["org_id", "user_id"], "left")

@@ -9,7 +9,7 @@ from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
 from rollbook.operators.rewrite import affected_rows, survivor_rows
 from rollbook.plans.leaders import with_leader_flags
-from rollbook.plans.references import reference_counts
+from rollbook.plans.references import referring_rows
 from rollbook.schema import Tables, entity_rows, of_kind, references_to
 
 _VISIT = ("new_id", "event_instance_id")
@@ -17,8 +17,8 @@ _VISIT = ("new_id", "event_instance_id")
 
 def references_to_old_ids(tables: Tables, entity: str, pairs: DataFrame) -> DataFrame:
     """For each old id and each column that holds it, the number of such rows."""
-    counts = reference_counts(tables, references_to(entity, tables)).withColumnRenamed("id", "old_id")
-    return counts.join(pairs, "old_id").select("request_id", "old_id", "reference", "row_count")
+    holders = affected_rows(referring_rows(tables, references_to(entity, tables)), "id", pairs)
+    return holders.groupBy("request_id", F.col("id").alias("old_id"), "reference").agg(F.count("*").alias("row_count"))
 
 
 def chat_accounts(tables: Tables, pairs: DataFrame) -> DataFrame:

@@ -26,18 +26,16 @@ def read_csv_records(
     that case-sensitive header, or under the one that ``header_names`` gives for it; it is null if the file or the
     record lacks it. ``header`` and ``cells`` hold all of the file's own columns. Records end in LF or CRLF.
     """
-    records = _records(spark.read.text(path, lineSep="\n")).select(
-        "path", "row_idx", split_record("record").alias("cells")
-    )
+    lines = _numbered_lines(spark.read.text(path, lineSep="\n"))
     places = {name: _last_place("cells", (header_names or {}).get(name, name)) for name in columns}
-    headers = (
-        records.where("row_idx = 0")
+    headers = materialize(
+        _records(lines.where("row_idx = 0"))
         .withColumn("file_name", F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))))
         .withColumns({"file_id": _file_id("file_name"), "header": F.col("cells"), **places})
         .drop("row_idx", "cells")
     )
     named_cells = [f"get(cells, {name}) AS {name}" for name in columns]
-    bound = lookup(records.where("row_idx > 0"), headers, "path")
+    bound = lookup(_records(lines.where("row_idx > 0")), headers, "path")
     return bound.selectExpr("file_id", "row_idx", *named_cells, "file_name", "header", "cells")
 
 
@@ -73,11 +71,19 @@ def _last_place(header: str, name: str) -> Column:
     return (F.size(header) - from_end).cast("int")
 
 
-def _records(text: DataFrame) -> DataFrame:
-    """Join lines into whole records, numbered per file from 0."""
+def _records(lines: DataFrame) -> DataFrame:
+    """The ``cells`` of each record. Only the records that span several lines are shuffled to be put together."""
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
+    pieced = lines.where("is_piece").groupBy("path", "row_idx").agg(F.array_join(in_order, "\n").alias("line"))
+    whole = lines.where("NOT is_piece").select(*pieced.columns).union(pieced)
+    return whole.select("path", "row_idx", split_record("line").alias("cells"))
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """Each line that is part of a record, with that record's ``row_idx``; a file's header has 0."""
     lines = materialize(_lines_within_splits(text))
-    placed = (
-        lines.join(_split_starts(lines), ["path", "split"])
+    return (
+        lines.join(materialize(_split_starts(lines)), ["path", "split"])
         .withColumn("state", F.expr("IF(starts_open, if_open, if_closed)"))
         .where("state.was_open OR NOT blank")
         .selectExpr(
@@ -89,12 +95,6 @@ def _records(text: DataFrame) -> DataFrame:
             r"IF(NOT state.is_open AND endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
         )
     )
-    pieced = (
-        placed.where("is_piece")
-        .groupBy("path", "row_idx")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n"))
-    )
-    return placed.where("NOT is_piece").selectExpr("path", "row_idx", "line AS record").union(pieced)
 
 
 def _lines_within_splits(text: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv import join_record
-from rollbook.operators.joins import spread
-from rollbook.operators.ordering import number_within
+from rollbook.operators.frames import union_all
+from rollbook.operators.joins import lookup, spread
+from rollbook.scratch import materialize
 from rollbook.sources.paths import SharedPath
 
-# A longer file continues in ``<name>.part00001<extension>`` and so on. Each part fits a spreadsheet, and one task.
-LINES_PER_PART = 1_000_000
+# A longer CSV file continues in further parts, so that each fits one task, and a spreadsheet.
+RECORDS_PER_PART = 1_000_000
 
 # Without these, Spark's CSV writer trims cells and escapes quotes with a backslash.
 _SPREADSHEET_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,41 +30,38 @@ def write_csv_folder(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_SPREADSHEET_CSV).csv(folder)
 
 
-def write_named_csv_files(records: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def write_named_csv_files(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
     """Write ``<name>.csv`` for each ``name``: its ``header`` array, then its ``cells`` arrays in ``row_idx`` order."""
-    lines = records.select("name", "row_idx", "header", join_record("cells").alias("line"))
-    write_named_files(lines, folder, ["row_idx"], ".csv", "\r\n", join_record("header"), lines_per_part)
-
-
-def write_named_files(
-    lines: DataFrame,
-    folder: str,
-    order: Sequence[str],
-    extension: str,
-    line_end: str = "\n",
-    heading: Column | None = None,
-    lines_per_part: int = LINES_PER_PART,
-) -> None:
-    """Write each ``name``'s ``line`` values in ``order`` to a file of that name in the new ``folder``.
-
-    Spark's own writers cannot choose file names, so the tasks write these themselves. A ``heading`` starts each part.
+    starts = materialize(records.groupBy("name").agg(F.min("row_idx").alias("first_row_idx")))
+    parted = lookup(records, starts, "name").withColumn("part", F.expr(f"(row_idx - first_row_idx) DIV {records_per_part}"))
+    headers = parted.selectExpr("name", "part", "header AS cells").distinct()
+    # A header has no ``row_idx``, and so sorts before the records of its part.
+    lines = union_all([parted.select(*headers.columns, "row_idx"), headers]).withColumn("line", join_record("cells"))
+    write_named_files(lines, folder, ["row_idx"], ".csv", line_end="\r\n")
+
+
+def write_named_files(lines: DataFrame, folder: str, order: Sequence[str], extension: str, line_end: str = "\n") -> None:
+    """Write the ``line`` values of each ``name`` and ``part``, in ``order``, to a file in the new ``folder``.
+
+    Part 0 is ``<name><extension>``, part 1 ``<name>.part00001<extension>`` and so on. Spark's own writers cannot
+    choose file names, so the tasks write these files themselves.
     """
     target = SharedPath(lines.sparkSession, folder)
     if target.exists():
         raise FileExistsError(str(target))
     target.make_folder()
-    part = F.expr(f"(_line - 1) DIV {lines_per_part}")
-    file_name = F.concat("name", F.when(part > 0, F.format_string(".part%05d", part)).otherwise(""), F.lit(extension))
-    text = F.concat_ws(line_end, F.when(F.col("_line") - 1 == part * lines_per_part, heading), "line", F.lit(""))
-    numbered = number_within(lines, ["name"], order, "_line").select(file_name.alias("file"), "_line", text.alias("text"))
-    ordered = spread(numbered, "file").sortWithinPartitions("file", "_line")
+    part = F.expr("IF(part > 0, format_string('.part%05d', part), '')")
+    texts = lines.select(
+        F.concat("name", part, F.lit(extension)).alias("file"), *order, F.concat("line", F.lit(line_end)).alias("text")
+    )
+    ordered = spread(texts, "file").sortWithinPartitions("file", *order)
     ordered.mapInArrow(_file_writer(target.uri), "file STRING").write.format("noop").mode("append").save()
 
 
-def line_number(file_name: str, line_in_part: str, lines_per_part: int = LINES_PER_PART) -> Column:
-    """For reading such files back: a line's number over all parts of its file."""
-    part = F.regexp_substr(file_name, F.lit(r"(?<=\.part)[0-9]+(?=\.[a-z]+\z)")).cast("bigint")
-    return F.coalesce(part, F.lit(0)) * lines_per_part + F.col(line_in_part)
+def part_number(file_name: str) -> Column:
+    """For reading such files back: which part a file is."""
+    digits = F.regexp_substr(file_name, F.lit(r"(?<=\.part)[0-9]+(?=\.[a-z]+\z)"))
+    return F.coalesce(digits.cast("bigint"), F.lit(0))
 
 
 def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -35,8 +35,7 @@ def import_continuously(uploads: DataFrame, store: Store, interval: str | None =
     def load(batch: DataFrame, files: DataFrame) -> Change:
         if RECEIVED in store.tables:
             batch = batch.unionByName(materialize(store.tables.rows_holding(RECEIVED, files)))
-        inspection = inspect_uploads(batch, store.tables)
-        return plan_load(inspection.loadable(inspection.events), inspection.records, store).change()
+        return plan_load(*inspect_uploads(batch, store.tables).loadable(), store).change()
 
     def unload(files: DataFrame) -> Change:
         return backout_change(store, manifest_entries(store.tables, files)) if MANIFEST in store.tables else Change()

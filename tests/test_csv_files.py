@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from rollbook.sources.csv_files import read_csv_records, read_uploads
-from rollbook.sources.text_files import line_number, write_csv_folder, write_named_csv_files
+from rollbook.sources.text_files import part_number, write_csv_folder, write_named_csv_files
 from tests.builders import frame, rows
 
 AWKWARD = ["a", "007", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "\0", "\N{FIRE}", chr(0xFFFF), "#"]
@@ -81,10 +81,10 @@ def test_missing_and_empty_uploads(spark, tmp_path):
 
 def test_named_files_read_back_in_order_and_long_ones_continue_in_parts(spark, tmp_path):
     header, records = ["a", "b,", "c"], awkward_records(Random(1), 25)
-    lines = [("long", 10 * n, header, record) for n, record in enumerate(records)] + [("short", 1, ["x", "y"], [None, "1"])]
+    lines = [("long", 95 + n, header, record) for n, record in enumerate(records)] + [("short", 1, ["x", "y"], [None, "1"])]
     schema = "name STRING, row_idx BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>"
 
-    write_named_csv_files(frame(spark, schema, lines[::-1]), str(tmp_path / "out put"), lines_per_part=10)
+    write_named_csv_files(frame(spark, schema, lines[::-1]), str(tmp_path / "out put"), records_per_part=10)
 
     assert {path.name: parsed(path.read_bytes()) for path in (tmp_path / "out put").iterdir()} == {
         "long.csv": [header, *records[:10]],
@@ -93,7 +93,7 @@ def test_named_files_read_back_in_order_and_long_ones_continue_in_parts(spark, t
         "short.csv": [["x", "y"], ["", "1"]],
     }
     read_back = read_csv_records(spark, str(tmp_path / "out put" / "long*"), [])
-    assert rows(read_back.select(line_number("file_name", "row_idx", 10), "cells")) == list(enumerate(records, 1))
+    assert [cells for *_, cells in rows(read_back.select(part_number("file_name"), "row_idx", "cells"))] == records
     with pytest.raises(FileExistsError):
         write_named_csv_files(frame(spark, schema, lines), str(tmp_path / "out put"))
 
