@@ -14,18 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.operators.frames import conform, constant_rows
-from rollbook.plans.attendance import backout, corrections, imports, incremental, records
+from rollbook.plans.attendance import backout, corrections, imports, incremental
 from rollbook.plans.attendance.load import MANIFEST
 from rollbook.plans.audits import repairs
 from rollbook.plans.catalog import QUERIES
 from rollbook.plans.matching import clusters
 from rollbook.plans.merges import chains, folding, jobs
+from rollbook.plans.merges.requests import read_requests
 from rollbook.plans.outcome import Outcome
-from rollbook.plans.users import checks as user_checks
 from rollbook.plans.users import imports as user_imports
 from rollbook.schema import INPUT_TABLES
 from rollbook.session import build_session
-from rollbook.sources.csv_files import read_uploads
 from rollbook.sources.database import Database, extract_snapshot, publish_store
 from rollbook.sources.store import Change, Store, open_store
 from rollbook.streaming import attendance as attendance_streams
@@ -63,10 +62,10 @@ STREAMS = {
     "import-users": (upsert_continuously, "user_rows"),
     "merge-orgs": (merge_orgs_continuously, "merge_requests"),
 }
-_CSV_COLUMNS = {
-    "post_rows": records.CELLS,
-    "user_rows": tuple(dict.fromkeys(user_checks.CELLS + user_imports.ACCOUNT_CELLS)),
-    "merge_requests": ("request_id", "kind", "old_ref", "new_ref", "requested_at"),
+_CSV_READERS = {
+    "post_rows": imports.read_files,
+    "user_rows": user_imports.read_user_files,
+    "merge_requests": read_requests,
 }
 
 Handler = Callable[[SparkSession, Namespace], None]
@@ -87,15 +86,21 @@ def _parser() -> ArgumentParser:
     reading.add_argument(
         "--header", action="append", default=[], metavar="COLUMN=TEXT", help="the header a column has in the CSV files"
     )
-    showing.add_argument("--reports", metavar="FOLDER", help="write the whole result and all reports to this new folder")
+    showing.add_argument(
+        "--reports", metavar="FOLDER", help="write the whole result and all reports to this new folder"
+    )
     changing.add_argument("--commit", action="store_true", help="keep the changes")
     connecting.add_argument("--url", required=True, help="the JDBC URL of the database")
-    connecting.add_argument("--properties", type=Path, metavar="FILE", help="JSON connection properties, such as the user")
+    connecting.add_argument(
+        "--properties", type=Path, metavar="FILE", help="JSON connection properties, such as the user"
+    )
 
     parser = ArgumentParser(prog="rollbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, handler: Handler, *parents: ArgumentParser, described_by: Callable | None = None) -> ArgumentParser:
+    def add(
+        name: str, handler: Handler, *parents: ArgumentParser, described_by: Callable | None = None
+    ) -> ArgumentParser:
         description = (described_by or handler).__doc__
         command = commands.add_parser(name, parents=parents, help=description.splitlines()[0], description=description)
         command.add_argument("--target", required=True, metavar="FOLDER", help="the store")
@@ -119,8 +124,11 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--input", required=True, metavar="FOLDER", help="where Parquet files arrive")
     stream.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
     add("branch", _branch).add_argument("--source", required=True, metavar="FOLDER")
+    add("compact", _compact).add_argument("tables", nargs="+", metavar="TABLE")
     add("extract", _extract, connecting)
-    add("publish", _publish, connecting).add_argument("--finally", dest="closing", action="append", default=[], metavar="SQL")
+    add("publish", _publish, connecting).add_argument(
+        "--finally", dest="closing", action="append", default=[], metavar="SQL"
+    )
     return parser
 
 
@@ -184,6 +192,12 @@ def _branch(spark: SparkSession, options: Namespace) -> None:
     open_store(spark, options.source).branch(options.target)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Write tables that many commits have appended to as one folder again."""
+    store = open_store(spark, options.target)
+    store.commit(Change(replace={name: store.tables[name] for name in options.tables}))
+
+
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Copy the stored tables from a database into the store, all as of one moment."""
     extract_snapshot(_database(spark, options), Store(spark, options.target))
@@ -201,9 +215,10 @@ def _database(spark: SparkSession, options: Namespace) -> Database:
 def _read_input(spark: SparkSession, table: str, path: str, options: Namespace) -> DataFrame:
     if options.format == "parquet":
         return spark.read.parquet(path)
-    header_names = dict(renaming.split("=", 1) for renaming in options.header)
-    rows = read_uploads(spark, path, _CSV_COLUMNS[table], header_names, allow_empty_files=table != "user_rows")
-    return conform(rows, StructType.fromDDL(INPUT_TABLES[table])) if table == "merge_requests" else rows
+    rows = _CSV_READERS[table](spark, path, dict(renaming.split("=", 1) for renaming in options.header))
+    if "file_name" in rows.columns:
+        rows.where("row_idx = 1").select("file_id", "file_name").orderBy("file_id").show(truncate=False)
+    return rows
 
 
 def _present(outcome: Outcome, options: Namespace) -> None:

@@ -91,6 +91,11 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], row_id: str, tile_rows: i
     return joined.where(f"{ids[0]} < {ids[1]}")
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For the result of one join that goes into a ``lookup``, whose sampling would otherwise run that join again."""
+    return materialize(rows) if _exceeds_broadcast_limit(rows) else rows
+
+
 def suffixed(rows: DataFrame, suffix: str, except_for: Sequence[str] = ()) -> DataFrame:
     """One side of a self-join, with a suffix on its column names."""
     return rows.withColumnsRenamed({name: name + suffix for name in rows.columns if name not in except_for})

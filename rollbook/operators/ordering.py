@@ -68,11 +68,12 @@ def previous_values(
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows into ranges and write them, because Spark draws other range bounds on every evaluation."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    placed = ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    return materialize(placed)
 
 
 def _range_offsets(ranged: DataFrame, start: int, size: Column, origin: Column) -> tuple[Column, int]:
-    """Lay the ranges end to end from ``start``: where each row's range begins, less its ``origin``, and where all end."""
+    """Lay the ranges end to end from ``start``: where a row's range begins, less its ``origin``, and where all end."""
     summaries = sorted(ranged.groupBy("_range").agg(size, origin).collect())
     offsets = [0] * (summaries[-1][0] + 1 if summaries else 1)
     for index, range_size, range_origin in summaries:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, materialize_if_large
 
 KEEP, UPDATE, DELETE = "keep", "update", "delete"
 
@@ -55,7 +55,8 @@ def repoint_unless_held(
     """
     keys = ["new_id", *match_on]
     held = survivor_rows(rows if among is None else rows.where(among), column, pairs).select(*keys).distinct()
-    changes = lookup(affected_rows(rows, column, pairs), held.withColumn("action", F.lit(DELETE)), keys)
+    affected = materialize_if_large(affected_rows(rows, column, pairs))
+    changes = lookup(affected, held.withColumn("action", F.lit(DELETE)), keys)
     return with_kept_rows(changes.fillna({"action": UPDATE}), rows, column, pairs)
 
 

@@ -78,7 +78,7 @@ def sharing_word_sequences(rows: DataFrame, group: str, threshold: float) -> Dat
 
 
 def _row_pairs(rows: DataFrame, matches: DataFrame, group: str) -> DataFrame:
-    """Turn matching texts into matching rows, with ``id_a < id_b``. Other columns of the two rows come in either order."""
+    """Turn matching texts into matching rows, with ``id_a < id_b``. Other columns come in either order."""
     one_side = lookup(suffixed(rows, "_a", [group]), matches, [group, "text_a"], "inner")
     return (
         tiled_join(one_side, suffixed(rows, "_b", [group]), [group, "text_b"], ("id_a", "id_b"))

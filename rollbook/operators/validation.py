@@ -27,7 +27,8 @@ def failing_cells(rows: DataFrame, fails: Mapping[str, Column]) -> DataFrame:
 
 def malformed_cells(rows: DataFrame, integers: Sequence[str], dates: Sequence[str] = ()) -> DataFrame:
     """The non-empty cells that cannot be stored as the number or date their column calls for."""
-    wrong_form = {name: ~is_integer_text(name) for name in integers} | {name: parse_date(name).isNull() for name in dates}
+    wrong_form = {name: ~is_integer_text(name) for name in integers}
+    wrong_form |= {name: parse_date(name).isNull() for name in dates}
     return failing_cells(rows, {name: (F.col(name) != "") & wrong for name, wrong in wrong_form.items()})
 
 

@@ -57,7 +57,7 @@ def manifest_entries(tables: Tables, files: DataFrame) -> DataFrame:
 
 
 def backout_change(store: Target, entries: DataFrame) -> Change:
-    """The deletion of the given manifest entries and their rows, children first.
+    """The deletion of the entries' type links, attendance and instances, and of the entries themselves.
 
     Raises ``StillReferenced`` rather than leave rows that were added later pointing at nothing.
     """
@@ -123,7 +123,9 @@ def write_backout_scripts(entries: DataFrame, folder: str, target_name: str) ->
         .agg(F.array_join(F.sort_array(F.collect_set("row_id")), ",").alias("ids"))
         .select("file_id", "step", "place", statement.alias("line"))
     )
-    opening = F.format_string("-- Undoes the import of attendance file %d\n-- Target: %s", "file_id", F.lit(target_name))
+    opening = F.format_string(
+        "-- Undoes the import of attendance file %d\n-- Target: %s", "file_id", F.lit(target_name)
+    )
     closing = F.format_string(
         "-- Type links: %d\n-- Attendance rows: %d\n-- Event instances: %d",
         "links_deleted",

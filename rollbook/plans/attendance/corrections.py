@@ -72,7 +72,9 @@ def remap_after_merges(uploads: DataFrame, requests: DataFrame, target: Store, *
     store.commit(Change(replace={REMAPPED: _overwrite(uploads, corrections)}))
 
     remapped = store.tables[REMAPPED]
-    flags = corrections.selectExpr(*RECORD_KEY, "isnotnull(org_id) AS org_changed", "isnotnull(user_id) AS user_changed")
+    flags = corrections.selectExpr(
+        *RECORD_KEY, "isnotnull(org_id) AS org_changed", "isnotnull(user_id) AS user_changed"
+    )
     summary = (
         raw_cells(remapped)
         .select(*RECORD_KEY, "org_id", "user_id")
@@ -87,4 +89,5 @@ def _overwrite(uploads: DataFrame, corrections: DataFrame) -> DataFrame:
     """The uploads with the non-null cells of ``corrections`` in place of their own."""
     corrected = {name: f"_corrected_{name}" for name in corrections.columns if name not in RECORD_KEY}
     joined = uploads.join(corrections.withColumnsRenamed(corrected), list(RECORD_KEY), "left")
-    return joined.withColumns({name: F.coalesce(new, name) for name, new in corrected.items()}).drop(*corrected.values())
+    cells = {name: F.coalesce(correction, name) for name, correction in corrected.items()}
+    return joined.withColumns(cells).drop(*corrected.values())

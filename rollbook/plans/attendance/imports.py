@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
 from rollbook.operators.validation import earliest
 from rollbook.plans.attendance.checks import CHECKS, LOADED, Inspection, inspect_uploads
 from rollbook.plans.attendance.load import MANIFEST, Load, plan_load
+from rollbook.plans.attendance.records import CELLS
 from rollbook.plans.outcome import Outcome
 from rollbook.schema import RECORD_KEY
 from rollbook.scratch import materialize
-from rollbook.sources.store import Change, Store, for_run
+from rollbook.sources.csv_files import read_uploads
+from rollbook.sources.store import Change, Store, Target, for_run
 
 # The reports of the latest import, and the records set aside so far, as tables of the store.
 SUMMARY, VIOLATIONS, QUARANTINE = "attendance_import_summary", "attendance_import_violations", "attendance_quarantine"
 
 
+def read_files(spark: SparkSession, path: str, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Headed CSV files as uploads for these jobs. A file without records adds nothing and is no error."""
+    return read_uploads(spark, path, CELLS, header_names)
+
+
 def import_files(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Load every file that passes all checks, whole, and report why the others fail.
 

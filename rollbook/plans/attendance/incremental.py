@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.keys import digest
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.plans.attendance.checks import inspect_uploads
 from rollbook.plans.attendance.load import Load, plan_load
 from rollbook.plans.attendance.records import EVENT_CELLS
@@ -51,7 +51,7 @@ def _match_workouts(offered: DataFrame, stored: DataFrame) -> DataFrame:
     Offered ids lie above the stored ones and rise in reading order, so that is the lowest id with equal cells.
     """
     identity = digest(*EVENT_CELLS).alias("identity")
-    events = offered.select("file_id", "first_row_idx", F.col("id").alias("event"), identity)
+    events = materialize_if_large(offered.select("file_id", "first_row_idx", F.col("id").alias("event"), identity))
     lowest = (
         events.selectExpr("identity", "event AS id", "false AS is_stored")
         .union(stored.select(identity, "id", F.lit(True)))
@@ -59,11 +59,13 @@ def _match_workouts(offered: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("event_instance_id"), F.bool_or("is_stored").alias("is_stored"))
     )
     action = "CASE WHEN is_stored THEN 'stored' WHEN event = event_instance_id THEN 'new' ELSE 'repeat' END AS action"
-    return lookup(events, lowest, "identity").selectExpr("file_id", "first_row_idx", "event", "event_instance_id", action)
+    return lookup(events, lowest, "identity").selectExpr(
+        "file_id", "first_row_idx", "event", "event_instance_id", action
+    )
 
 
 def _added_attendees(offered: DataFrame, matches: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each person's first offered row at an instance they have not attended, with the ``types`` its event gives them."""
+    """Each person's first offered row at an instance they have not attended, with their ``types`` in that event."""
     person = ["event_instance_id", "user_id"]
     rows = lookup(
         offered.withColumnRenamed("event_instance_id", "event"), matches.select("event", "event_instance_id"), "event"

@@ -59,7 +59,7 @@ def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
     highest, (id_ranges, id_count) = run_together(
         store.spark, lambda: highest_ids(store, "event_instances", "attendance"), lambda: _id_ranges(events)
     )
-    placed = lookup(events, id_ranges, "file_id").withColumn(
+    placed = lookup(events, id_ranges, "file_id", row_count="span").withColumn(
         "id", F.expr(f"{highest['event_instances']} + (id_shift + first_row_idx)")
     )
     instances = as_stored(placed).selectExpr(
@@ -98,9 +98,9 @@ def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
 
 
 def _id_ranges(events: DataFrame) -> tuple[DataFrame, int]:
-    """For each file, the ``id_shift`` that moves its record numbers into its own range, and the length of all ranges."""
+    """The ``id_shift`` that moves each file's record numbers into its own range, and the length of all ranges."""
     files = events.groupBy("file_id").agg(
         F.expr("min(first_row_idx) AS lowest"), F.expr("max(last_row_idx) - min(first_row_idx) + 1 AS span")
     )
     reserved, total = running_offsets(files, ["file_id"], "span", "reserved")
-    return reserved.selectExpr("file_id", "reserved + 1 - lowest AS id_shift"), total
+    return reserved.selectExpr("file_id", "span", "reserved + 1 - lowest AS id_shift"), total

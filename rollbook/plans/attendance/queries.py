@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.attendance import backout, corrections, imports, incremental, reports
+from rollbook.plans.attendance.checks import inspect_uploads
 from rollbook.plans.attendance.load import MANIFEST, MANIFEST_COLUMNS
 from rollbook.plans.audits.totals import org_totals, table_sizes
 from rollbook.schema import RECORD_KEY
@@ -63,6 +64,12 @@ def import_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.import_coverage(tables["post_rows"], tables)
 
 
+def attendance_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """What has to be corrected first in each rejected attendance file, record by record."""
+    tables = open_tables(spark, folder)
+    return inspect_uploads(tables["post_rows"], tables).violations()
+
+
 def import_attendance_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """The workouts that an import would create."""
     tables = open_tables(spark, folder)
@@ -135,6 +142,12 @@ def remap_uploads_after_merges(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.remap_after_merges(uploads, requests, store, commit=True).summary
 
 
+def backout_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the sound attendance files; gives the record of the ids that each created."""
+    store = working_copy(spark, folder)
+    return imports.import_files(store.tables["post_rows"], store, commit=True).tables[MANIFEST]
+
+
 def backout_import(spark: SparkSession, folder: str) -> DataFrame:
     """Import the sound attendance files and back all of them out; gives each table's size along the way."""
     store = working_copy(spark, folder)

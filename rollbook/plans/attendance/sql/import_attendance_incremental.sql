@@ -13,7 +13,8 @@ stored AS (
 added AS (
     SELECT min(instance_id) AS instance_id
     FROM offered JOIN loaded_posts p USING (instance_id) LEFT JOIN stored USING (workout)
-    WHERE NOT EXISTS (FROM attendance a WHERE a.event_instance_id = stored_id AND a.user_id = p.user_no AND NOT is_planned)
+    WHERE NOT EXISTS (FROM attendance a WHERE a.event_instance_id = stored_id AND a.user_id = p.user_no
+        AND NOT is_planned)
     GROUP BY workout, user_no
 )
 SELECT file_id, first_row_idx,

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import null_if_empty
-from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.frames import constant_rows, union_all
+from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.operators.rewrite import replace_ids
 from rollbook.plans.attendance.records import EVENT_CELLS, event_records
 from rollbook.schema import REFERENCES, Tables
@@ -42,8 +42,12 @@ def import_scope(uploads: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.count("*").alias("record_count"), *[_sketch(value).alias(name) for name, value in counted.items()])
     )
+    scopes = files.withColumn("scope", F.expr("explode(array(CAST(file_id AS STRING), 'all'))"))
+    no_files = constant_rows(
+        uploads.sparkSession, [{"scope": "all", "record_count": 0}], "scope STRING, record_count BIGINT"
+    )
     return (
-        files.withColumn("scope", F.expr("explode(array(CAST(file_id AS STRING), 'all'))"))
+        union_all([scopes, no_files])
         .groupBy("scope")
         .agg(F.sum("record_count").alias("record_count"), *[_merged_estimate(name).alias(name) for name in counted])
     )
@@ -58,7 +62,7 @@ def merged_org_reach(tables: Tables, org_pairs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("attendance_count"), _sketch(F.col("user_id")).alias("users"))
     )
     return (
-        replace_ids(stored_orgs, "org_id", org_pairs)
+        replace_ids(materialize_if_large(stored_orgs), "org_id", org_pairs)
         .groupBy("org_id")
         .agg(F.sum("attendance_count").alias("attendance_count"), _merged_estimate("users").alias("user_estimate"))
     )

@@ -55,7 +55,11 @@ def leader_audit(tables: Tables) -> DataFrame:
         .groupBy("event_instance_id", "user_id")
         .agg(F.bool_or("is_q").alias("is_q"), F.bool_or("is_coq").alias("is_coq"))
         .groupBy("event_instance_id")
-        .agg(F.count("*").alias("attendee_count"), F.count_if("is_q").alias("q_count"), F.count_if("is_coq").alias("coq_count"))
+        .agg(
+            F.count("*").alias("attendee_count"),
+            F.count_if("is_q").alias("q_count"),
+            F.count_if("is_coq").alias("coq_count"),
+        )
         .where("q_count <> 1")
     )
     instances = tables["event_instances"].selectExpr("id AS event_instance_id", "org_id", "start_date")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import folded, is_empty, stripped
 from rollbook.operators.frames import conform, union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.operators.rewrite import id_after
 from rollbook.plans.merges.fates import attendance_fates
 from rollbook.plans.merges.requests import accepted_pairs
@@ -27,7 +27,10 @@ def recount_attendees(requests: DataFrame, target: Store, *, commit: bool = Fals
     counts = (
         fates.where("NOT is_planned")
         .groupBy("event_instance_id")
-        .agg(F.count_distinct("user_id").alias("count_before_merge"), F.count_distinct(id_after("user_id")).alias("new_count"))
+        .agg(
+            F.count_distinct("user_id").alias("count_before_merge"),
+            F.count_distinct(id_after("user_id")).alias("new_count"),
+        )
     )
     stale = materialize(
         instances.selectExpr("id AS event_instance_id", "pax_count AS stored_count")
@@ -70,17 +73,15 @@ def link_chat_accounts(target: Store, *, commit: bool = False) -> Outcome:
     marked = lookup(accounts, users.selectExpr("id AS user_id", "true AS _has_user"), "user_id")
     needs_user = F.expr("_has_user IS NULL AND is_bot IS NOT TRUE")
 
-    def owners(email: Column, name: str) -> DataFrame:
-        found = F.expr(f"struct(count(*) AS users, min(id) AS id) AS {name}")
-        return users.where(folded("email").isNotNull()).groupBy(email).agg(found)
-
-    matched = lookup(marked.where(needs_user), owners(F.col("email"), "_exact"), "email")
-    matched = lookup(matched.withColumn("_folded", folded("email")), owners(folded("email").alias("_folded"), "_loose"), "_folded")
+    addresses = users.select("id", "email", folded("email").alias("_folded")).where("_folded IS NOT NULL")
+    matched = marked.where(needs_user).withColumns({"_folded": folded("email"), "_stored_user_id": F.col("user_id")})
+    for key, name in (("email", "_exact"), ("_folded", "_loose")):
+        owners = addresses.groupBy(key).agg(F.expr(f"struct(count(*) AS users, min(id) AS id) AS {name}"))
+        matched = lookup(materialize_if_large(matched), owners, key)
     linked = materialize(
-        matched.withColumn("_match", F.coalesce("_exact", "_loose")).withColumns(
-            {"match_count": F.expr("coalesce(_match.users, 0)"), "user_id": F.expr("IF(_match.users = 1, _match.id, NULL)")}
-            | {"_stored_user_id": F.col("user_id")}
-        )
+        matched.withColumn("_match", F.coalesce("_exact", "_loose"))
+        .withColumn("match_count", F.expr("coalesce(_match.users, 0)"))
+        .withColumn("user_id", F.expr("IF(match_count = 1, _match.id, NULL)"))
     )
     relinked = linked.withColumn("user_id", F.coalesce("user_id", "_stored_user_id"))
     parts = [conform(rows, accounts.schema) for rows in (marked.where(~needs_user), relinked)]

@@ -8,7 +8,8 @@ FROM (
     UNION ALL SELECT 'slack_users.user_id', 'users', user_id FROM slack_users
     UNION ALL SELECT 'user_grants.user_id', 'users', user_id FROM user_grants
     UNION ALL SELECT 'attendance.event_instance_id', 'event_instances', event_instance_id FROM attendance
-    UNION ALL SELECT 'event_type_links.owner_id', 'event_instances', owner_id FROM event_type_links WHERE kind = 'instance'
+    UNION ALL SELECT 'event_type_links.owner_id', 'event_instances', owner_id
+    FROM event_type_links WHERE kind = 'instance'
     UNION ALL SELECT 'attendance_type_links.attendance_id', 'attendance', attendance_id FROM attendance_type_links
     UNION ALL SELECT 'event_instances.location_id', 'location', location_id FROM event_instances
     UNION ALL SELECT 'event_instances.series_id', 'series', series_id FROM event_instances

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.plans.attendance.checks import inspect_uploads
 from rollbook.plans.attendance.records import as_stored
 from rollbook.schema import Tables
@@ -17,7 +17,7 @@ SIGNS = {
     "foreign_series": "series_instances >= 2 AND in_series IS NULL",
     "strangers": "org_attendees >= 15 AND attendees >= 15 AND familiar_attendees < 0.05 * attendees",
     "crowd": "instances >= 3 AND record_count >= 30 AND record_count > 3 * largest_pax_count",
-    "distant_date": "instances >= 30 AND greatest(datediff(first_day, start_date), datediff(start_date, last_day)) > 730",
+    "distant_date": "instances >= 30 AND start_date NOT BETWEEN first_day - 730 AND last_day + 730",
 }
 
 
@@ -55,7 +55,7 @@ def rate_files(uploads: DataFrame, tables: Tables) -> DataFrame:
         ("file_id", "org_id"): familiarity,
     }
     for keys, facts in history.items():
-        events = lookup(events, facts, keys)
+        events = lookup(materialize_if_large(events), facts, keys)
 
     is_unusual = " OR ".join(f"({holds})" for holds in SIGNS.values())
     shown = ", ".join(f"IF(bool_or({holds}), '{sign}', NULL)" for sign, holds in SIGNS.items())

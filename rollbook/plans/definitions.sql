@@ -50,7 +50,8 @@ upload_events AS (
             ELSE 6 END AS check_no
     FROM (
         SELECT *,
-            count(*) OVER (PARTITION BY file_id, org_id, location_id, series_id, start_date, name, user_id) AS times_listed
+            count(*) OVER (PARTITION BY file_id, org_id, location_id, series_id, start_date, name, user_id)
+                AS times_listed
         FROM posts
     )
     GROUP BY ALL
@@ -59,7 +60,8 @@ check_names (check_no, verdict) AS (
     VALUES (1, 'required'), (2, 'duplicate'), (3, 'leader'), (4, 'unknown_id'), (5, 'bad_value'), (6, 'loaded')
 ),
 file_verdicts AS (
-    SELECT file_id, arg_min(verdict, check_no) AS verdict FROM upload_events JOIN check_names USING (check_no) GROUP BY 1
+    SELECT file_id, arg_min(verdict, check_no) AS verdict
+    FROM upload_events JOIN check_names USING (check_no) GROUP BY 1
 ),
 loaded_files AS (
     SELECT file_id,
@@ -72,7 +74,8 @@ taken_instance_ids AS (
     SELECT id FROM event_instances UNION SELECT event_instance_id FROM attendance
     UNION SELECT owner_id FROM event_type_links WHERE kind = 'instance' UNION SELECT 0
 ),
-taken_attendance_ids AS (SELECT id FROM attendance UNION SELECT attendance_id FROM attendance_type_links UNION SELECT 0),
+taken_attendance_ids AS (SELECT id FROM attendance UNION SELECT attendance_id
+FROM attendance_type_links UNION SELECT 0),
 loaded_events AS (
     SELECT *, (SELECT max(id) FROM taken_instance_ids) + id_shift + first_row_idx AS instance_id
     FROM upload_events JOIN loaded_files USING (file_id)
@@ -94,7 +97,8 @@ user_records AS (
             ELSE 4 END AS check_no,
         row_number() OVER (ORDER BY file_id, row_idx) AS turn
     FROM (
-        SELECT file_id, row_idx, coalesce(COLUMNS(* EXCLUDE (file_id, row_idx, uploaded_at, id)), '') AS '\0' FROM user_rows
+        SELECT file_id, row_idx, coalesce(COLUMNS(* EXCLUDE (file_id, row_idx, uploaded_at, id)), '') AS '\0'
+        FROM user_rows
     )
 ),
 loaded_user_records AS (SELECT * FROM user_records QUALIFY min(check_no) OVER (PARTITION BY file_id) = 4),
@@ -207,7 +211,8 @@ type_link_fates AS (
             WHEN EXISTS (
                 FROM event_type_links s LEFT JOIN type_pairs earlier ON s.event_type_id = earlier.old_id
                 WHERE s.kind = l.kind AND s.owner_id = l.owner_id
-                    AND (s.event_type_id = p.new_id OR (earlier.new_id = p.new_id AND earlier.request_id < p.request_id))
+                    AND (s.event_type_id = p.new_id OR (earlier.new_id = p.new_id
+                        AND earlier.request_id < p.request_id))
             ) THEN 'delete'
             ELSE 'update' END AS action
     FROM event_type_links l LEFT JOIN type_pairs p ON l.event_type_id = p.old_id

@@ -44,7 +44,8 @@ def merge_user_clusters(target: Store, *, commit: bool = False) -> Outcome:
     tables = store.tables
     members = _cluster_members(tables["users"], tables["slack_users"])
     others = elect_survivors(members, "cluster_id", tables["attendance"].select("user_id"))
-    outcome = merge_pairs(CLUSTER_MERGE, Judgement.of_pairs(others.selectExpr("id AS old_id", "survivor.id AS new_id")), store)
+    judgement = Judgement.of_pairs(others.selectExpr("id AS old_id", "survivor.id AS new_id"))
+    outcome = merge_pairs(CLUSTER_MERGE, judgement, store)
     return replace(outcome, summary=outcome.summary.withColumnRenamed("request_id", "new_id").drop("verdict"))
 
 
@@ -54,7 +55,9 @@ def _cluster_members(users: DataFrame, slack_users: DataFrame) -> DataFrame:
     accounts = lookup(slack_users, users.selectExpr("id AS user_id"), "user_id", "semi")
     of_accounts = F.stack(F.lit(2), F.lit(True), folded("email"), F.lit(False), null_if_empty("slack_id"))
     held = materialize(
-        users.select("id", F.lit(True), folded("email")).union(accounts.select("user_id", of_accounts)).toDF("a", *shared)
+        users.select("id", F.lit(True), folded("email"))
+        .union(accounts.select("user_id", of_accounts))
+        .toDF("a", *shared)
     ).dropna()
     lowest = held.groupBy(*shared).agg(F.min("a").alias("b"), F.max("a").alias("highest")).where("b < highest")
     return connected_components(lookup(held, lowest, shared, "inner")).toDF("id", "cluster_id")

@@ -13,5 +13,6 @@ pairs AS (
     GROUP BY ALL
 )
 SELECT org_a, org_b, shared_locations, coalesce(len(list_intersect(a.people, b.people)), 0) AS shared_users,
-    IF(shared_users = 0, 0, shared_users / len(list_distinct(list_concat(a.people, b.people))))::DOUBLE AS overlap, same_name
+    IF(shared_users = 0, 0, shared_users / len(list_distinct(list_concat(a.people, b.people))))::DOUBLE AS overlap,
+        same_name
 FROM pairs LEFT JOIN crowds a ON a.org_id = org_a LEFT JOIN crowds b ON b.org_id = org_b

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT user_id AS old_id, first_value(user_id) OVER (PARTITION BY cluster_id ORDER BY visits DESC, user_id) AS new_id
+    SELECT user_id AS old_id, first_value(user_id) OVER (PARTITION BY cluster_id ORDER BY visits DESC, user_id)
+        AS new_id
     FROM (SELECT *, (SELECT count(*) FROM attendance a WHERE a.user_id = c.user_id) AS visits FROM user_clusters c)
     QUALIFY old_id <> new_id
 ),

@@ -33,7 +33,9 @@ def score_look_alikes(users: DataFrame, requests: DataFrame, model_folder: str)
     profiles = _profiles(users)
     named = members(check_requests(requests, {"users": users}, "user")).select("request_id", "id")
     named_look_alikes = materialize(lookup(named, profiles.select("id", *_BLOCK), "id", "inner"))
-    confirmed = pairs_within(named_look_alikes, ["request_id", *_BLOCK], "id").selectExpr("id_a", "id_b", "true AS label")
+    confirmed = pairs_within(named_look_alikes, ["request_id", *_BLOCK], "id").selectExpr(
+        "id_a", "id_b", "true AS label"
+    )
     pairs = materialize(
         _described_pairs(profiles)
         .join(confirmed.distinct(), ["id_a", "id_b"], "left")
@@ -91,4 +93,9 @@ def _described_pairs(profiles: DataFrame) -> DataFrame:
         features[f"{name}_similarity"] = edit_similarity(f"{name}_a", f"{name}_b")
         features[f"{name}_equal"] = agree(name)
         features[f"{name}_missing"] = agree(name).isNull().cast("double")
-    return pairs_within(profiles, _BLOCK, "id").withColumns(features).select("id_a", "id_b", *FEATURES).fillna(0.0, FEATURES)
+    return (
+        pairs_within(profiles, _BLOCK, "id")
+        .withColumns(features)
+        .select("id_a", "id_b", *FEATURES)
+        .fillna(0.0, FEATURES)
+    )

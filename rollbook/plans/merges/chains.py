@@ -83,7 +83,11 @@ def replay_requests(requests: DataFrame, tables: Tables, turns_in_sequence: int
         decided = applied.union(_blocked(undecided, deletions[-1]).select("turn"))
         undecided = materialize(undecided.join(decided, "turn", "anti"))
 
-    blockers = _blocked(claims, union_all(deletions)).groupBy("turn").agg(F.min_by("deleter", "deleted_at").alias("blocked_by"))
+    blockers = (
+        _blocked(claims, union_all(deletions))
+        .groupBy("turn")
+        .agg(F.min_by("deleter", "deleted_at").alias("blocked_by"))
+    )
     one_per_request = claims.where("NOT is_old")
     return one_per_request.join(blockers, "turn", "left").selectExpr(
         "request_id", "kind", "blocked_by IS NULL AS applied", "blocked_by"
@@ -97,7 +101,9 @@ def _claims(requests: DataFrame, tables: Tables) -> DataFrame:
     memberships = [ref for ref in references_to("orgs", tables) if ref.table in ("users", "user_grants")]
     kept_orgs = referring_rows(tables, memberships).selectExpr("'org' AS kind", "id", "true AS is_kept").distinct()
     claims = lookup(members(in_order), kept_orgs, _ENTITY)
-    return materialize(claims.selectExpr("turn", "request_id", *_ENTITY, "is_old", "is_old AND is_kept IS NULL AS deletes"))
+    return materialize(
+        claims.selectExpr("turn", "request_id", *_ENTITY, "is_old", "is_old AND is_kept IS NULL AS deletes")
+    )
 
 
 def _certain_to_apply(undecided: DataFrame) -> DataFrame:
@@ -110,14 +116,9 @@ def _certain_to_apply(undecided: DataFrame) -> DataFrame:
     threats = materialize(
         lookup(undecided, deleters, _ENTITY)
         .withColumn("threat", F.expr("IF(first < turn, first, NULL)"))
+        .withColumn("is_alone", F.expr("threat IS NULL OR deleters = 1 OR (deleters = 2 AND last >= turn)"))
         .groupBy("turn")
-        .agg(
-            F.min("threat").alias("threat"),
-            F.expr(
-                "min(threat) = max(threat) AND bool_and(threat IS NULL OR deleters = 1 OR (deleters = 2 AND last >= turn))"
-                " AS is_only_threat"
-            ),
-        )
+        .agg(F.min("threat").alias("threat"), F.expr("min(threat) = max(threat) AND every(is_alone) AS is_only_threat"))
     )
     unthreatened = threats.where("threat IS NULL").select("turn")
     # Along a chain of single threats, success and failure alternate.

@@ -12,7 +12,7 @@ from rollbook.operators.frames import constant, constant_rows, union_all
 from rollbook.operators.joins import lookup
 from rollbook.operators.rewrite import UPDATE, changed, remove, settle
 from rollbook.plans.merges import rules
-from rollbook.plans.merges.fates import attendance_fates, grant_fates
+from rollbook.plans.merges.fates import attendance_fates, grant_fates, type_link_fates
 from rollbook.plans.merges.previews import references_to_old_ids
 from rollbook.plans.merges.requests import ACCEPTED, ENTITIES, accepted_pairs, members, verdicts
 from rollbook.plans.references import reference_counts
@@ -23,7 +23,9 @@ from rollbook.session import run_together
 def merge_impact(requests: DataFrame, tables: Tables) -> DataFrame:
     """For each resolved request, taken alone, the stored rows that point at its old entities and at its survivor."""
     references = {kind: references_to(entity, tables) for kind, entity in ENTITIES.items()}
-    names = constant({kind: [ref.name for ref in own] for kind, own in references.items()}, "MAP<STRING, ARRAY<STRING>>")
+    names = constant(
+        {kind: [ref.name for ref in own] for kind, own in references.items()}, "MAP<STRING, ARRAY<STRING>>"
+    )
     named = members(verdicts(requests, tables, *ENTITIES)).select(
         "request_id", "verdict", "id", "is_old", F.explode(names[F.col("kind")]).alias("reference")
     )
@@ -37,7 +39,9 @@ def merge_impact(requests: DataFrame, tables: Tables) -> DataFrame:
 
 def residual_references(requests: DataFrame, tables: Tables) -> DataFrame:
     """For each referring column, the rows that hold old ids and survivors' ids before and after its kind of merge."""
-    per_kind = [partial(_residual_references, rule, requests, tables) for rule in (rules.USERS, rules.ORGS, rules.EVENT_TYPES)]
+    per_kind = [
+        partial(_residual_references, rule, requests, tables) for rule in (rules.USERS, rules.ORGS, rules.EVENT_TYPES)
+    ]
     return union_all(run_together(requests.sparkSession, *per_kind))
 
 
@@ -55,10 +59,14 @@ def user_merge_diff(tables: Tables, pairs: DataFrame) -> DataFrame:
     ]
 
     def differences(table: str, column: str, fates: DataFrame) -> DataFrame:
-        versions = changed(fates).selectExpr("*", f"stack(2, 'removed', {column}, 'added', new_id) AS (change, _holder)")
+        versions = changed(fates).selectExpr(
+            "*", f"stack(2, 'removed', {column}, 'added', new_id) AS (change, _holder)"
+        )
         present = versions.where(f"change = 'removed' OR action = '{UPDATE}'").withColumn(column, F.col("_holder"))
         whole_row = F.to_json(F.struct(*tables[table].columns), {"ignoreNullFields": "false"})
-        return present.select(F.lit(table).alias("table_name"), F.col(column).alias("user_id"), "change", whole_row.alias("row"))
+        return present.select(
+            F.lit(table).alias("table_name"), F.col(column).alias("user_id"), "change", whole_row.alias("row")
+        )
 
     return union_all(differences(*rewrite) for rewrite in rewrites)
 
@@ -84,6 +92,13 @@ def org_merge_diff(tables: Tables, pairs: DataFrame) -> DataFrame:
     return union_all([*moves, deletions])
 
 
+def type_merge_diff(tables: Tables, pairs: DataFrame) -> DataFrame:
+    """Each link that the event type merges would make rarer or commoner, with how often it occurs before and after."""
+    changes = changed(type_link_fates(tables["event_type_links"], pairs))
+    link = ["kind", "owner_id", "event_type_id"]
+    return count_before_and_after(changes.select(*link), settle(changes, "event_type_id").select(*link))
+
+
 def unique_key_violations(tables: Tables, pairs: DataFrame) -> DataFrame:
     """The attendance, role and position keys that several rows would hold after the user merges.
 
@@ -91,7 +106,9 @@ def unique_key_violations(tables: Tables, pairs: DataFrame) -> DataFrame:
     that declares these keys unique would refuse such a merge.
     """
     attendance, grants = tables["attendance"], tables["user_grants"]
-    after = _unique_keys(settle(attendance_fates(attendance, pairs), "user_id"), settle(grant_fates(grants, pairs), "user_id"))
+    after = _unique_keys(
+        settle(attendance_fates(attendance, pairs), "user_id"), settle(grant_fates(grants, pairs), "user_id")
+    )
     return count_before_and_after(_unique_keys(attendance, grants), after).where("rows_after > 1")
 
 
@@ -99,7 +116,9 @@ def _unique_keys(attendance: DataFrame, grants: DataFrame) -> DataFrame:
     visits = attendance.selectExpr(
         "'attendance' AS key_name", "user_id", "event_instance_id AS scope_id", "CAST(is_planned AS STRING) AS detail"
     )
-    posts = grants.where("kind IN ('role', 'position')").selectExpr("kind", "user_id", "org_id", "CAST(ref_id AS STRING)")
+    posts = grants.where("kind IN ('role', 'position')").selectExpr(
+        "kind", "user_id", "org_id", "CAST(ref_id AS STRING)"
+    )
     return visits.union(posts).dropna()
 
 
@@ -108,7 +127,8 @@ def _residual_references(rule: rules.MergeRule, requests: DataFrame, tables: Tab
     references = references_to(ENTITIES[rule.kind], tables)
     states = {False: tables, True: rules.tables_after_moves(rule, tables, pairs)}
     counts = union_all(
-        reference_counts(state, references).withColumn("is_after", F.lit(is_after)) for is_after, state in states.items()
+        reference_counts(state, references).withColumn("is_after", F.lit(is_after))
+        for is_after, state in states.items()
     )
     involved = pairs.selectExpr("stack(2, old_id, true, new_id, false) AS (id, is_old)").distinct()
     labels = constant_rows(requests.sparkSession, [{"reference": ref.name} for ref in references], "reference STRING")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.operators.rewrite import DELETE, UPDATE, affected_rows, repoint_unless_held, survivor_rows, with_kept_rows
 
 DELETE_PLANNED, DELETE_UNPLANNED = "delete_planned", "delete_unplanned"
@@ -23,7 +23,8 @@ def attendance_fates(attendance: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy(*visit)
         .agg(F.expr(f"IF(bool_or(is_planned), '{DELETE_PLANNED}', '{DELETE_UNPLANNED}') AS action"))
     )
-    changes = lookup(affected_rows(attendance, "user_id", pairs), collisions, visit).fillna({"action": UPDATE})
+    affected = materialize_if_large(affected_rows(attendance, "user_id", pairs))
+    changes = lookup(affected, collisions, visit).fillna({"action": UPDATE})
     return with_kept_rows(changes, attendance, "user_id", pairs)
 
 
@@ -39,7 +40,7 @@ def type_link_fates(links: DataFrame, pairs: DataFrame) -> DataFrame:
     move, and none do if the owner has a stored link to the survivor.
     """
     link = ["kind", "owner_id", "new_id"]
-    affected = affected_rows(links, "event_type_id", pairs)
+    affected = materialize_if_large(affected_rows(links, "event_type_id", pairs))
     movers = (
         union_all([affected, survivor_rows(links, "event_type_id", pairs)])
         .groupBy(*link)

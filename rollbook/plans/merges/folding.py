@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.keys import digest
 from rollbook.operators.frames import conform
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.operators.rewrite import gather_links, replace_ids
 from rollbook.plans.attendance.records import EVENT_CELLS
 from rollbook.plans.leaders import with_leader_flags
@@ -25,9 +25,8 @@ def merge_attendance_losslessly(requests: DataFrame, target: Store, *, commit: b
     """
     store = for_run(target, commit)
     tables = store.tables
-    accounts = (
-        accepted_pairs(requests, tables, "user").selectExpr("explode(array(old_id, new_id)) AS user_id", "new_id").distinct()
-    )
+    pairs = accepted_pairs(requests, tables, "user")
+    accounts = pairs.selectExpr("explode(array(old_id, new_id)) AS user_id", "new_id").distinct()
     gathered = lookup(tables["attendance"], accounts, "user_id", "inner").withColumns(
         {"is_preferred": F.expr("user_id = new_id"), "user_id": F.col("new_id")}
     )
@@ -37,7 +36,9 @@ def merge_attendance_losslessly(requests: DataFrame, target: Store, *, commit: b
     summary = (
         with_leader_flags(folded, tables["attendance_type_links"])
         .groupBy(F.col("kept_id").alias("id"), "user_id", "event_instance_id", "is_planned")
-        .agg(F.expr("count(*) - 1 AS rows_deleted"), F.expr("bool_or(is_q) AS is_q"), F.expr("bool_or(is_coq) AS is_coq"))
+        .agg(
+            F.expr("count(*) - 1 AS rows_deleted"), F.expr("bool_or(is_q) AS is_q"), F.expr("bool_or(is_coq) AS is_coq")
+        )
     )
     return Outcome(summary, store.tables)
 
@@ -52,7 +53,7 @@ def merge_duplicate_instances(requests: DataFrame, target: Store, *, commit: boo
     tables, instances = store.tables, store.tables["event_instances"]
     copies = _equal_instances(replace_ids(instances, "org_id", accepted_pairs(requests, tables, "org")))
 
-    moved = lookup(tables["attendance"], copies.withColumnRenamed("id", "event_instance_id"), "event_instance_id", "inner")
+    moved = lookup(tables["attendance"], copies.toDF("event_instance_id", "kept_id"), "event_instance_id", "inner")
     folded = _choose_keepers(
         moved.withColumns({"event_instance_id": F.col("kept_id"), "is_preferred": F.lit(False)}).drop("kept_id")
     )
@@ -64,13 +65,17 @@ def merge_duplicate_instances(requests: DataFrame, target: Store, *, commit: boo
     groups = copies.groupBy(F.col("kept_id").alias("survivor_id")).agg(F.expr("count(*) - 1 AS instances_deleted"))
     summary = materialize(groups.join(head_counts, "survivor_id", "left").fillna(0))
 
-    outcomes = copies.join(summary.selectExpr("survivor_id AS id", "pax_count AS recount"), "id", "left")
-    remaining = instances.join(outcomes, "id", "left").where("kept_id IS NULL OR kept_id = id")
+    recounts = summary.selectExpr("survivor_id AS id", "pax_count AS recount")
+    remaining = (
+        instances.join(copies.where("id <> kept_id"), "id", "anti")
+        .join(recounts, "id", "left")
+        .withColumn("pax_count", F.coalesce("recount", "pax_count"))
+    )
     type_links = gather_links(
         tables["event_type_links"], "owner_id", copies.withColumn("kind", F.lit("instance")), ["event_type_id"]
     )
     rewritten = {
-        "event_instances": conform(remaining.withColumn("pax_count", F.coalesce("recount", "pax_count")), instances.schema),
+        "event_instances": conform(remaining, instances.schema),
         "event_type_links": type_links,
         **_folded_attendance_tables(tables, folded),
     }
@@ -88,7 +93,7 @@ def _equal_instances(instances: DataFrame) -> DataFrame:
 def _choose_keepers(attendance: DataFrame) -> DataFrame:
     """Add ``kept_id``: of the rows equal in user, workout and flag, the lowest preferred id, or else the lowest."""
     equal_in = ["user_id", "event_instance_id", "_flag"]
-    rows = attendance.withColumn("_flag", F.expr("coalesce(CAST(is_planned AS INT), -1)"))
+    rows = materialize_if_large(attendance).withColumn("_flag", F.expr("coalesce(CAST(is_planned AS INT), -1)"))
     keepers = rows.groupBy(*equal_in).agg(F.expr("coalesce(min(id) FILTER (WHERE is_preferred), min(id)) AS kept_id"))
     return materialize(lookup(rows, keepers, equal_in).drop("_flag", "is_preferred"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.operators.rewrite import affected_rows, survivor_rows
 from rollbook.plans.leaders import with_leader_flags
 from rollbook.plans.references import referring_rows
@@ -24,7 +24,7 @@ def references_to_old_ids(tables: Tables, entity: str, pairs: DataFrame) -> Data
 def chat_accounts(tables: Tables, pairs: DataFrame) -> DataFrame:
     """The chat accounts that the user merges would delete, with their workspaces."""
     workspaces = entity_rows(tables, "slack_space").selectExpr("team_id AS slack_team_id", "name AS workspace_name")
-    accounts = affected_rows(tables["slack_users"], "user_id", pairs)
+    accounts = materialize_if_large(affected_rows(tables["slack_users"], "user_id", pairs))
     return lookup(accounts, workspaces, "slack_team_id").select("request_id", "user_id", "user_name", "workspace_name")
 
 
@@ -33,9 +33,14 @@ def grants(tables: Tables, pairs: DataFrame) -> DataFrame:
     stored = tables["user_grants"].select("user_id", "kind", "ref_id", "org_id", "name")
     old = affected_rows(stored, "user_id", pairs).selectExpr("*", "'old' AS side")
     new = survivor_rows(of_kind(stored, "role"), "user_id", pairs).selectExpr("*", "new_id AS user_id", "'new' AS side")
-    described = lookup(union_all([old, new]), tables["users"].selectExpr("id AS user_id", "nickname"), "user_id")
-    described = lookup(described, tables["orgs"].selectExpr("id AS org_id", "name AS org_name", "org_type"), "org_id")
-    described = lookup(described, tables["lookups"].selectExpr("kind", "id AS ref_id", "name AS title"), ["kind", "ref_id"])
+    names = {
+        ("user_id",): tables["users"].selectExpr("id AS user_id", "nickname"),
+        ("org_id",): tables["orgs"].selectExpr("id AS org_id", "name AS org_name", "org_type"),
+        ("kind", "ref_id"): tables["lookups"].selectExpr("kind", "id AS ref_id", "name AS title"),
+    }
+    described = union_all([old, new])
+    for keys, table in names.items():
+        described = lookup(materialize_if_large(described), table, keys)
     grant_name = "IF(kind = 'api_key', name, title) AS grant_name"
     return described.selectExpr("new_id", "side", "user_id", "nickname", "kind", grant_name, "org_name", "org_type")
 
@@ -85,7 +90,7 @@ def attendance_losses(tables: Tables, pairs: DataFrame) -> DataFrame:
         )
         .where("only_planned IS NOT NULL")
     )
-    deleted = lookup(affected_rows(attendance, "user_id", pairs), survivors, _VISIT, "inner")
+    deleted = lookup(materialize_if_large(affected_rows(attendance, "user_id", pairs)), survivors, _VISIT, "inner")
     return (
         with_leader_flags(deleted, links)
         .selectExpr(

@@ -114,6 +114,11 @@ def merge_orgs_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return effects.org_merge_diff(*_tables_and_pairs(spark, folder, "org"))
 
 
+def merge_event_types_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every link that the event type merges would remove or add."""
+    return effects.type_merge_diff(*_tables_and_pairs(spark, folder, "event_type"))
+
+
 def deletion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each kind of merge, rehearsed alone: its entities before and after, and the old ones that would stay."""
     store = open_store(spark, folder)
@@ -218,7 +223,12 @@ def _commit(job: Callable[..., Outcome], spark: SparkSession, folder: str) -> Da
 
 
 def _rewrite_table(
-    spark: SparkSession, folder: str, kind: str, table: str, column: str, decide: Callable[[DataFrame, DataFrame], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    table: str,
+    column: str,
+    decide: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     store = working_copy(spark, folder)
     rows, pairs = store.tables[table], requests.accepted_pairs(store.tables["merge_requests"], store.tables, kind)

@@ -7,17 +7,20 @@ chains and cycles, so accepted requests give the same result together as one aft
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions.parsing import parse_digits, parse_integer
 from rollbook.functions.text import is_empty
-from rollbook.operators.frames import union_all
+from rollbook.operators.frames import conform, union_all
 from rollbook.operators.joins import lookup
-from rollbook.schema import Tables, entity_rows, of_kind
+from rollbook.schema import INPUT_TABLES, Tables, entity_rows, of_kind
 from rollbook.scratch import materialize
+from rollbook.sources.csv_files import read_uploads
 
 # The kinds of request, and the entity that each merges.
 ENTITIES = {"user": "users", "org": "orgs", "event_type": "event_type"}
@@ -40,6 +43,15 @@ class Judgement:
         return Judgement(numbered.selectExpr("request_id", f"'{ACCEPTED}' AS verdict").distinct(), numbered)
 
 
+def read_requests(spark: SparkSession, path: str, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Merge requests from headed CSV files. Each must have a ``request_id`` of its own."""
+    declared = StructType.fromDDL(INPUT_TABLES["merge_requests"])
+    requests = conform(read_uploads(spark, path, declared.names, header_names).replace("", None), declared)
+    if not requests.selectExpr("count(DISTINCT request_id) = count(*)").first()[0]:
+        raise ValueError(f"Some requests at {path} lack a request_id or share one")
+    return requests
+
+
 def judge(requests: DataFrame, tables: Tables, kind: str) -> Judgement:
     """Judge all requests of one kind against the stored tables."""
     checked = materialize(check_requests(requests, tables, kind))
@@ -103,7 +115,9 @@ def with_verdicts(checked: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def listed_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The users whose email is in each user request's list of old emails, whether or not the request is sound."""
-    listed = of_kind(requests, "user").select("request_id", F.explode(F.array_distinct(_listed_emails())).alias("email"))
+    listed = of_kind(requests, "user").select(
+        "request_id", F.explode(F.array_distinct(_listed_emails())).alias("email")
+    )
     return lookup(listed.where("email <> ''"), users.selectExpr("email", "id AS user_id", "nickname"), "email", "inner")
 
 
@@ -157,7 +171,9 @@ def _check_ids(requests: DataFrame, entities: DataFrame, kind: str) -> DataFrame
     existence = {"unknown_old": "old_exists IS NULL", "unknown_new": "new_exists IS NULL"}
     sameness = {"same_id": "old_id = new_id"}
     problems = form | (existence | sameness if kind == "org" else sameness | existence)
-    return typed.select(*_REQUEST, F.array("old_id").alias("old_ids"), "new_id", _first_that_holds(problems).alias("problem"))
+    return typed.select(
+        *_REQUEST, F.array("old_id").alias("old_ids"), "new_id", _first_that_holds(problems).alias("problem")
+    )
 
 
 def _first_that_holds(conditions: dict[str, str]) -> Column:

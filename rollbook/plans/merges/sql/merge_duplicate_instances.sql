@@ -2,7 +2,8 @@ WITH copies AS (
     SELECT id, min(id) OVER alike AS survivor_id, count(*) OVER alike - 1 AS instances_deleted
     FROM event_instances LEFT JOIN org_pairs ON org_id = old_id
     WINDOW alike AS (
-        PARTITION BY coalesce(new_id, org_id), location_id, series_id, start_date, start_time, name, description, backblast
+        PARTITION BY coalesce(new_id, org_id), location_id, series_id, start_date, start_time, name, description,
+            backblast
     )
     QUALIFY instances_deleted > 0
 )

@@ -1,4 +1,5 @@
-SELECT final_id AS org_id, count(*) AS orgs_absorbed, max(hops) AS longest_chain, sum(instances)::BIGINT AS instances_moved,
+SELECT final_id AS org_id, count(*) AS orgs_absorbed, max(hops) AS longest_chain,
+    sum(instances)::BIGINT AS instances_moved,
     sum(series)::BIGINT AS series_moved,
     sum(instances)::BIGINT + (SELECT count(*) FROM event_instances e WHERE e.org_id = final_id) AS instances_after
 FROM (

@@ -8,7 +8,8 @@ WITH changes (request_id, what) AS (
 )
 SELECT * EXCLUDE (kind)
 FROM request_verdicts LEFT JOIN (
-    SELECT request_id, count(*) FILTER (what = 'user') AS users_deleted, count(*) FILTER (what = 'chat') AS slack_deleted,
+    SELECT request_id, count(*) FILTER (what = 'user') AS users_deleted,
+        count(*) FILTER (what = 'chat') AS slack_deleted,
         count(*) FILTER (what = 'delete role') AS roles_deleted, count(*) FILTER (what = 'update role') AS roles_moved,
         count(*) FILTER (what = 'update position') AS positions_moved,
         count(*) FILTER (what = 'update api_key') AS api_keys_moved,

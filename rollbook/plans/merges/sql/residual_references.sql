@@ -13,6 +13,7 @@ survivors AS (SELECT DISTINCT reference, new_id AS id FROM accepted_pairs JOIN m
 SELECT reference, kind,
     (SELECT count(*) FROM merge_column_values v NATURAL JOIN olds WHERE v.reference = c.reference) AS old_before,
     (SELECT count(*) FROM merged v NATURAL JOIN olds WHERE v.reference = c.reference) AS old_after,
-    (SELECT count(*) FROM merge_column_values v NATURAL JOIN survivors WHERE v.reference = c.reference) AS survivor_before,
+    (SELECT count(*) FROM merge_column_values v NATURAL JOIN survivors
+    WHERE v.reference = c.reference) AS survivor_before,
     (SELECT count(*) FROM merged v NATURAL JOIN survivors WHERE v.reference = c.reference) AS survivor_after
 FROM merge_columns c

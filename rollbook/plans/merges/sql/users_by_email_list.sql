@@ -1 +1,2 @@
-SELECT DISTINCT request_id, email, id AS user_id, nickname FROM listed_emails JOIN users ON email = piece WHERE piece <> ''
+SELECT DISTINCT request_id, email, id AS user_id, nickname
+FROM listed_emails JOIN users ON email = piece WHERE piece <> ''

@@ -35,7 +35,11 @@ def with_failed_check(uploads: DataFrame, orgs: DataFrame) -> DataFrame:
         .when(F.isnull("_region_id"), "bad_region")
         .when(F.isnull("_is_region"), "unknown_region")
     )
-    return lookup(records, regions, "_region_id").withColumn("failed_check", failed_check).drop("_region_id", "_is_region")
+    return (
+        lookup(records, regions, "_region_id")
+        .withColumn("failed_check", failed_check)
+        .drop("_region_id", "_is_region")
+    )
 
 
 def first_invalid_rows(uploads: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import with_text_columns
@@ -10,10 +12,11 @@ from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import number_rows
 from rollbook.plans.outcome import Outcome
 from rollbook.plans.references import highest_ids
-from rollbook.plans.users.checks import LOADED, inspect_uploads
+from rollbook.plans.users.checks import CELLS, LOADED, inspect_uploads
 from rollbook.plans.users.exports import write_files_with_ids
 from rollbook.plans.users.upsert import assign_ids, latest_values, upserted_users
 from rollbook.schema import RECORD_KEY
+from rollbook.sources.csv_files import read_uploads
 from rollbook.sources.store import Change, Store, Target, for_run
 
 # The report of the latest import as a table of the store, and the export folder for files with their new ids.
@@ -23,6 +26,11 @@ ACCOUNT_CELLS = ("email", "slack_id", "slack_team_id")
 _ACCOUNT_FLAGS = ("is_admin", "is_owner", "is_bot")
 
 
+def read_user_files(spark: SparkSession, path: str, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Headed CSV files as uploads for these jobs. A missing file, or one without records, is an error."""
+    return read_uploads(spark, path, list(dict.fromkeys(CELLS + ACCOUNT_CELLS)), header_names, allow_empty_files=False)
+
+
 def import_user_files(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Upsert every file that passes all checks, in ``file_id`` order. The summary has each record's verdict and id.
 

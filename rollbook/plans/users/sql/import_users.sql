@@ -1,4 +1,5 @@
-SELECT file_id, row_idx, 'loaded' AS verdict, IF(stored_id IS NULL AND turn = first_turn, 'inserted', 'updated') AS action,
+SELECT file_id, row_idx, 'loaded' AS verdict, IF(stored_id IS NULL
+    AND turn = first_turn, 'inserted', 'updated') AS action,
     stored_id, user_id
 FROM loaded_user_records JOIN uploaded_users USING (email)
 UNION ALL

@@ -35,7 +35,7 @@ def latest_values(records: DataFrame) -> DataFrame:
 
 
 def stored_by_email(users: DataFrame, *columns: str) -> DataFrame:
-    """For each email, the given columns of the user it stands for, as ``stored_<column>``: the one with the lowest id."""
+    """For each email, the given columns of its user with the lowest id, as ``stored_<column>``."""
     lowest = [F.min_by(name, "id").alias(f"stored_{name}") for name in columns]
     return users.where("email <> ''").groupBy("email").agg(*lowest)
 
@@ -51,6 +51,7 @@ def assign_ids(latest: DataFrame, store: Target) -> DataFrame:
 def upserted_users(users: DataFrame, accounts: DataFrame) -> DataFrame:
     """The users table after applying ``accounts``, the result of ``assign_ids``."""
     updates = accounts.where("stored_id IS NOT NULL").select("id", F.struct(*VALUES).alias("_offered"))
-    updated = users.join(updates, "id", "left").withColumns({name: F.coalesce(f"_offered.{name}", name) for name in VALUES})
-    inserted = accounts.where("stored_id IS NULL").select("id", "email", *VALUES, F.lit(NEW_USER_STATUS).alias("status"))
+    overwritten = {name: F.coalesce(f"_offered.{name}", name) for name in VALUES}
+    updated = users.join(updates, "id", "left").withColumns(overwritten)
+    inserted = accounts.where("stored_id IS NULL").selectExpr("id", "email", *VALUES, f"'{NEW_USER_STATUS}' AS status")
     return conform(updated, users.schema).union(conform(inserted, users.schema))

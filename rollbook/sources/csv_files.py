@@ -98,7 +98,7 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
 
 
 def _lines_within_splits(text: DataFrame) -> DataFrame:
-    """Each line with its state if its split starts outside a quoted cell, ``if_closed``, and inside one, ``if_open``."""
+    """Each line's state if its split starts outside a quoted cell, ``if_closed``, and inside one, ``if_open``."""
     in_split = Window.partitionBy("path", "split").orderBy("place")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lines = text.selectExpr(

@@ -33,14 +33,17 @@ def write_csv_folder(rows: DataFrame, folder: str) -> None:
 def write_named_csv_files(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
     """Write ``<name>.csv`` for each ``name``: its ``header`` array, then its ``cells`` arrays in ``row_idx`` order."""
     starts = materialize(records.groupBy("name").agg(F.min("row_idx").alias("first_row_idx")))
-    parted = lookup(records, starts, "name").withColumn("part", F.expr(f"(row_idx - first_row_idx) DIV {records_per_part}"))
+    part = F.expr(f"(row_idx - first_row_idx) DIV {records_per_part}")
+    parted = lookup(records, starts, "name").withColumn("part", part)
     headers = parted.selectExpr("name", "part", "header AS cells").distinct()
     # A header has no ``row_idx``, and so sorts before the records of its part.
     lines = union_all([parted.select(*headers.columns, "row_idx"), headers]).withColumn("line", join_record("cells"))
     write_named_files(lines, folder, ["row_idx"], ".csv", line_end="\r\n")
 
 
-def write_named_files(lines: DataFrame, folder: str, order: Sequence[str], extension: str, line_end: str = "\n") -> None:
+def write_named_files(
+    lines: DataFrame, folder: str, order: Sequence[str], extension: str, line_end: str = "\n"
+) -> None:
     """Write the ``line`` values of each ``name`` and ``part``, in ``order``, to a file in the new ``folder``.
 
     Part 0 is ``<name><extension>``, part 1 ``<name>.part00001<extension>`` and so on. Spark's own writers cannot

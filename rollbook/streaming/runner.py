@@ -69,7 +69,7 @@ def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
 
 
 def _start(writer: DataStreamWriter, store: Store, name: str, interval: str | None) -> StreamingQuery:
-    """With an ``interval`` such as ``"5 minutes"`` the stream keeps running; without, it stops once it has caught up."""
+    """With an ``interval`` such as ``"5 minutes"`` the stream keeps running; without, it stops when caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_on_disk(store.spark):
         return writer.option("checkpointLocation", f"{store.root}/_progress/{name}").trigger(**trigger).start()

@@ -22,6 +22,7 @@ def upsert_continuously(uploads: DataFrame, store: Store, interval: str | None =
     gaps but overwrites nothing newer.
     """
     judged = with_failed_check(uploads, store.tables["orgs"])
+    valid, invalid = judged.where("failed_check IS NULL"), judged.where("failed_check IS NOT NULL")
 
     def plan(latest: DataFrame) -> Change:
         accounts = assign_ids(latest, store)
@@ -31,8 +32,8 @@ def upsert_continuously(uploads: DataFrame, store: Store, interval: str | None =
         return Change(replace={"users": upserted_users(store.tables["users"], accounts), UPLOADED_EMAILS: emails})
 
     return [
-        commit_batches(latest_values(judged.where("failed_check IS NULL")), store, "user_import", plan, "update", interval),
-        append_to_folder(judged.where("failed_check IS NOT NULL"), store, QUARANTINE, interval),
+        commit_batches(latest_values(valid), store, "user_import", plan, "update", interval),
+        append_to_folder(invalid, store, QUARANTINE, interval),
     ]
 
 

@@ -42,7 +42,9 @@ CLUB = {
 def _arrow_table(columns: str, rows: list) -> pa.Table:
     """Rows are dicts, or tuples of the leading columns; the columns left out are null."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, columns: str, rows: list) -> DataFrame:

@@ -76,7 +76,10 @@ def _stored_tables(draw: Random) -> dict[str, list]:
         ),
         "event_type_links": _with_repeats(
             draw,
-            [(draw.randint(1, _INSTANCES + 5), pick(["series", "instance"]), draw.randint(1, _TYPES + 1)) for _ in range(700)],
+            [
+                (draw.randint(1, _INSTANCES + 5), pick(["series", "instance"]), draw.randint(1, _TYPES + 1))
+                for _ in range(700)
+            ],
         ),
         "slack_users": _with_repeats(
             draw,
@@ -150,7 +153,9 @@ def _user_rows(draw: Random) -> list[dict]:
             "first_name": pick(["Ada", 'B,"o"\r\n', "", None]),
             "last_name": pick(["Bo", " ", "", "", None]),
             "email": pick([_email(_USERS + 1), _email(draw.randint(_USERS - 10, _USERS + 10)), _loose_email(draw)]),
-            "home_region_id": _spelled(draw, draw.randint(1, 3)) if draw.random() < 0.93 else pick([*_BAD_IDS, "9", "9"]),
+            "home_region_id": _spelled(draw, draw.randint(1, 3)) if draw.random() < 0.93 else pick(
+                [*_BAD_IDS, "9", "9"]
+            ),
             "id": pick(["77", None]),
             "slack_id": pick(["U1", " ", "", None]),
             "slack_team_id": pick(["T1", "T1", "", None]),

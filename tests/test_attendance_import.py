@@ -9,6 +9,7 @@ from rollbook.sources.store import Change, Store
 from tests.builders import CLUB, contents, emails, files_in, person, post, requests, rows, upload
 
 JUNE_1 = date(2024, 6, 1)
+BOTH_RECORDS = [(1, "user_id", "1"), (2, "user_id", "1")]
 # Each file with its verdict and the (record, column, value) of each violation reported for it.
 CASES = {
     "blank names are one event": ([post(1, "Q", name=""), post(2, "Co-Q", name=" ")], "loaded", []),
@@ -18,8 +19,8 @@ CASES = {
         "required",
         [(1, "org_id", " #N/A"), (2, "user_id", " "), (3, "start_date", "")],
     ),
-    "one name twice in a day": ([post(1, "Q"), post(1, "Q", start_time="1800")], "duplicate", [(1, "user_id", "1")]),
-    "twice under a padded name": ([post(1, "Q", name="A"), post(1, name="A ")], "duplicate", [(1, "user_id", "1")]),
+    "one name twice in a day": ([post(1, "Q"), post(1, "Q", start_time="1800")], "duplicate", BOTH_RECORDS),
+    "twice under a padded name": ([post(1, "Q", name="A"), post(1, name="A ")], "duplicate", BOTH_RECORDS),
     "nobody leads": ([post(1, "Co-Q"), post(2, "q")], "leader", [(1, "post_type", "Q")]),
     "two lead": ([post(1, "Q"), post(2, "Q")], "leader", [(1, "post_type", "Q")]),
     "ids of another kind": (
@@ -35,7 +36,11 @@ CASES = {
 }
 UPLOADS = [record for file_id, (records, *_) in enumerate(CASES.values(), 1) for record in upload(file_id, *records)]
 # These name an instance and an attendance row that do not exist.
-DANGLING = {"attendance": [(5, 20, 1, False)], "attendance_type_links": [(50, 2)], "event_type_links": [(30, "instance", 1)]}
+DANGLING = {
+    "attendance": [(5, 20, 1, False)],
+    "attendance_type_links": [(50, 2)],
+    "event_type_links": [(30, "instance", 1)],
+}
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +50,12 @@ def imported(spark, make_store):
     return Store(spark, store.root)
 
 
-@pytest.mark.parametrize(("file_id", "case"), enumerate(CASES, 1))
+@pytest.mark.parametrize(("file_id", "case"), list(enumerate(CASES, 1)))
 def test_verdicts_and_violations(imported, file_id, case):
     _, verdict, violations = CASES[case]
-    summary, reported = (imported.tables[name].where(f"file_id = {file_id}") for name in (imports.SUMMARY, imports.VIOLATIONS))
+    summary, reported = (
+        imported.tables[name].where(f"file_id = {file_id}") for name in (imports.SUMMARY, imports.VIOLATIONS)
+    )
     assert summary.first().verdict == verdict
     assert rows(reported, "row_idx", "column_name", "raw_value") == violations
 
@@ -133,7 +140,9 @@ def test_onboarding_fills_in_emails_but_does_not_accept_a_guessed_new_id(make_st
     store = make_store(
         **CLUB,
         user_rows=upload(1, person(emails(7))),
-        post_rows=upload(1, post(emails(7), "Q"), post(emails(2))) + upload(2, post(7, "Q")) + upload(3, post(emails(8), "Q")),
+        post_rows=upload(1, post(emails(7), "Q"), post(emails(2))) + upload(2, post(7, "Q")) + upload(
+            3, post(emails(8), "Q")
+        ),
     )
     outcome = corrections.onboard(store.tables["user_rows"], store.tables["post_rows"], store, commit=True)
     assert rows(outcome.summary) == [(1, "loaded", 2, 2, 1), (2, "unknown_id", 1, 0, 0), (3, "bad_value", 1, 0, 0)]
@@ -143,8 +152,12 @@ def test_onboarding_fills_in_emails_but_does_not_accept_a_guessed_new_id(make_st
 
 def test_remapping_keeps_every_record(make_store):
     asked = requests("user", (emails(2), emails(1))) + requests("org", (8, 7), first_id=2)
-    store = make_store(**CLUB, merge_requests=asked, post_rows=upload(1, post(1), post(" 02", org_id="8"), post(8, org_id=None)))
-    outcome = corrections.remap_after_merges(store.tables["post_rows"], store.tables["merge_requests"], store, commit=True)
+    store = make_store(
+        **CLUB, merge_requests=asked, post_rows=upload(1, post(1), post(" 02", org_id="8"), post(8, org_id=None))
+    )
+    outcome = corrections.remap_after_merges(
+        store.tables["post_rows"], store.tables["merge_requests"], store, commit=True
+    )
     assert rows(outcome.summary) == [(1, 2, "7", "1", True, True, True)]
     remapped = rows(store.tables[corrections.REMAPPED], "row_idx", "org_id", "user_id")
     assert remapped == [(1, "7", "1"), (2, "7", "1"), (3, None, "8")]

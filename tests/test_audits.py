@@ -14,7 +14,10 @@ def near(true_count):
 
 
 def test_import_scope_is_close_to_exact_counts(spark, make_store):
-    large = [post(n, org_id=str(n % 900), location_id=[None, "", "3", "03"][n % 4], name=f"{n % 9_000} ") for n in range(36_000)]
+    large = [
+        post(n, org_id=str(n % 900), location_id=[None, "", "3", "03"][n % 4], name=f"{n % 9_000} ")
+        for n in range(36_000)
+    ]
     small = [post("", name=""), post(1, name=" "), post(1, name="Imported Event"), post("x", name="a", backblast="b")]
     store = make_store(post_rows=upload(1, *large) + upload(2, *small) + upload(3, *small) + upload(4, {}))
     assert rows(queries.approx_import_scope(spark, store.root)) == [
@@ -41,7 +44,9 @@ def test_someone_who_attended_both_merged_orgs_counts_once(spark, make_store):
 def test_quantiles_stand_within_half_a_percent_of_their_rank(spark, make_store):
     counts = {1: Random(0).sample(range(100_000), 30_000), 2: [5], 3: [3, 1, 2, 2]}
     instances = [(org, count) for org, own in counts.items() for count in own] + [(None, 1), (3, None), (4, None)]
-    store = make_store(event_instances=[{"id": n, "org_id": org, "pax_count": count} for n, (org, count) in enumerate(instances)])
+    store = make_store(
+        event_instances=[{"id": n, "org_id": org, "pax_count": count} for n, (org, count) in enumerate(instances)]
+    )
     found = rows(queries.approx_head_count_quantiles(spark, store.root))
     assert [row[:2] for row in found] == [(org, len(own)) for org, own in counts.items()]
     for org, size, *quantiles in found:
@@ -53,9 +58,14 @@ def test_quantiles_stand_within_half_a_percent_of_their_rank(spark, make_store):
 def test_catch_all_ids_stand_out_among_many_rare_ones(spark, make_store):
     users = [1] * 20_000 + [2] * 1_000 + [3] * 499 + list(range(10, 78_511))
     Random(0).shuffle(users)
-    store = make_store(attendance=[(n, 1, user) for n, user in enumerate(users)], event_instances=[(1, 7, None), (2, None, None)])
+    store = make_store(
+        attendance=[(n, 1, user) for n, user in enumerate(users)], event_instances=[(1, 7, None), (2, None, None)]
+    )
     assert rows(queries.approx_catch_all_ids(spark, store.root)) == [
-        *[("attendance.user_id", user, approx(count, abs=500), 100_000) for user, count in Counter(users).most_common(2)],
+        *[
+            ("attendance.user_id", user, approx(count, abs=500), 100_000)
+            for user, count in Counter(users).most_common(2)
+        ],
         ("event_instances.org_id", 7, 1, 1),
     ]
 
@@ -65,7 +75,10 @@ def test_a_valid_but_wrong_id_is_flagged_and_a_new_org_is_not(spark, make_store)
         return [post(user, "Q" if user == users[0] else "", **cells) for user in users]
 
     regulars, neighbours = range(1, 21), range(21, 41)
-    history = [(n, *host, True, False, date(2024, 1, 1), None, None, None, None, 20) for n, host in enumerate([(7, 3, 4), (8, 5, 6)] * 30)]
+    history = [
+        (n, *host, True, False, date(2024, 1, 1), None, None, None, None, 20)
+        for n, host in enumerate([(7, 3, 4), (8, 5, 6)] * 30)
+    ]
     files = {
         "": workout(regulars, series_id="4"),
         "foreign_location,foreign_series,strangers": workout(regulars, series_id="4", org_id="8"),
@@ -88,7 +101,11 @@ def test_a_valid_but_wrong_id_is_flagged_and_a_new_org_is_not(spark, make_store)
 
 def test_repairs_change_their_one_column_and_nothing_else(make_store):
     chat = [(1, "U1", " Zed "), (1, "U2", "Zed"), (1, "U3", "Abe"), (2, "U4", "Abe")]
-    chat += [(None, "U5", None, f" {emails(1).upper()}"), (99, "U6", None, "nobody"), (None, "U7", None, emails(1), None, None, True)]
+    chat += [
+        (None, "U5", None, f" {emails(1).upper()}"),
+        (99, "U6", None, "nobody"),
+        (None, "U7", None, emails(1), None, None, True),
+    ]
     store = make_store(
         users=[(1, "", "Ada", None, emails(1)), (2, " ", "Bo")],
         slack_users=chat,

@@ -59,7 +59,9 @@ def test_a_backout_that_would_orphan_later_rows_is_refused(spark, store):
 
 
 def test_of_files_with_the_same_records_only_the_first_stays(store):
-    assert rows(backout.back_out_resubmissions(store.tables["post_rows"], store, commit=True).summary) == [(2, 1, 1, 3, 2)]
+    assert rows(
+        backout.back_out_resubmissions(store.tables["post_rows"], store, commit=True).summary
+    ) == [(2, 1, 1, 3, 2)]
     assert rows(store.tables["event_instances"], "id") == [(1,), (2,), (8,)]
 
 

@@ -38,7 +38,8 @@ def long_chain_asked_twice():
 
 
 @pytest.mark.parametrize(
-    ("make_requests", "turns_in_sequence"), [(tangled, 1), (tangled, 40), (one_long_chain, 1), (long_chain_asked_twice, 500)]
+    ("make_requests", "turns_in_sequence"),
+    [(tangled, 1), (tangled, 40), (one_long_chain, 1), (long_chain_asked_twice, 500)],
 )
 def test_replay_equals_running_the_requests_in_turn(make_store, make_requests, turns_in_sequence):
     asked = list(make_requests())
@@ -49,7 +50,10 @@ def test_replay_equals_running_the_requests_in_turn(make_store, make_requests, t
         orgs=[(n,) for n in range(400)],
         lookups=[(n, "event_type") for n in range(400)],
         merge_requests=[
-            *[(n, kind, typed[kind](*old), typed[kind](new), NOON + timedelta(day)) for day, n, kind, old, new in asked],
+            *[
+                (n, kind, typed[kind](*old), typed[kind](new), NOON + timedelta(day))
+                for day, n, kind, old, new in asked
+            ],
             *requests("org", (5, 5), (5, 999), ("", 5), first_id=-9),
         ],
     ).tables

@@ -81,7 +81,9 @@ def test_missing_and_empty_uploads(spark, tmp_path):
 
 def test_named_files_read_back_in_order_and_long_ones_continue_in_parts(spark, tmp_path):
     header, records = ["a", "b,", "c"], awkward_records(Random(1), 25)
-    lines = [("long", 95 + n, header, record) for n, record in enumerate(records)] + [("short", 1, ["x", "y"], [None, "1"])]
+    lines = [
+        ("long", 95 + n, header, record) for n, record in enumerate(records)
+    ] + [("short", 1, ["x", "y"], [None, "1"])]
     schema = "name STRING, row_idx BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>"
 
     write_named_csv_files(frame(spark, schema, lines[::-1]), str(tmp_path / "out put"), records_per_part=10)
@@ -99,6 +101,8 @@ def test_named_files_read_back_in_order_and_long_ones_continue_in_parts(spark, t
 
 
 def test_a_csv_folder_keeps_padding_quotes_and_backslashes(spark, tmp_path):
-    write_csv_folder(frame(spark, "a STRING, b STRING", [(' say "hi" \\', "x\r\ny")]).coalesce(1), str(tmp_path / "out"))
+    write_csv_folder(
+        frame(spark, "a STRING, b STRING", [(' say "hi" \\', "x\r\ny")]).coalesce(1), str(tmp_path / "out")
+    )
     (part,) = (tmp_path / "out").glob("*.csv")
     assert parsed(part.read_bytes()) == [["a", "b"], [' say "hi" \\', "x\r\ny"]]

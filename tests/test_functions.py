@@ -59,6 +59,15 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 
 
 def test_digest_tells_apart_rows_that_concatenate_alike(spark):
-    alike = [("ab", ""), ("a", "b"), ("", "ab"), ("ab", None), (None, "ab"), ("a\xff", "b"), ("a", "\xffb"), ("\xfe", "ab")]
+    alike = [
+        ("ab", ""),
+        ("a", "b"),
+        ("", "ab"),
+        ("ab", None),
+        (None, "ab"),
+        ("a\xff", "b"),
+        ("a", "\xffb"),
+        ("\xfe", "ab"),
+    ]
     keys = frame(spark, "a STRING, b STRING", alike + alike).select(digest("a", "b"))
     assert keys.distinct().count() == len(alike)

@@ -101,7 +101,9 @@ def test_a_stopped_merge_is_finished_and_verdicts_never_change(stopped, merged):
 
 def test_a_reference_that_appears_between_the_commits_keeps_the_old_users(spark, stopped):
     stopped.commit(Change(append={"user_grants": frame(spark, "user_id BIGINT, kind STRING", [(3, "api_key")])}))
-    assert rows(run(jobs.merge_users, stopped).summary, "request_id", "verdict", "users_deleted")[0] == (1, "moved_only", 0)
+    assert rows(
+        run(jobs.merge_users, stopped).summary, "request_id", "verdict", "users_deleted"
+    )[0] == (1, "moved_only", 0)
     assert rows(stopped.tables["user_merge_leftover_references"]) == [(1, 3, "user_grants.user_id", 1)]
     assert stopped.tables["users"].count() == 6
 
@@ -122,7 +124,14 @@ def test_moving_the_members_too_lets_the_org_go(make_store):
 
 
 def test_event_type_requests_act_in_order_and_spare_other_lookups_with_the_same_id(make_store):
-    links = [(1, "series", 2), (1, "series", 3), (1, "series", 3), (1, "instance", 2), (2, "instance", 1), (2, "instance", 3)]
+    links = [
+        (1, "series", 2),
+        (1, "series", 3),
+        (1, "series", 3),
+        (1, "instance", 2),
+        (2, "instance", 1),
+        (2, "instance", 3),
+    ]
     store = make_store(
         lookups=[(1, "event_type"), (2, "event_type"), (3, "event_type"), (3, "location")],
         merge_requests=requests("event_type", (3, 1), (2, 1)),
@@ -144,7 +153,9 @@ def test_duplicate_workouts_hand_their_attendance_and_links_to_the_first(make_st
     store = make_store(
         **CLUB,
         merge_requests=requests("org", (8, 7)),
-        event_instances=[{"id": 1, "org_id": 7, **day}, {"id": 2, "org_id": 8, **day}, {"id": 3, "org_id": 7, "name": "", **day}],
+        event_instances=[
+            {"id": 1, "org_id": 7, **day}, {"id": 2, "org_id": 8, **day}, {"id": 3, "org_id": 7, "name": "", **day}
+        ],
         attendance=[(1, 2, 1, False), (2, 1, 1, False), (3, 2, 2, False), (4, 2, 2, None), (5, 3, 1, False)],
         attendance_type_links=[(1, 2), (2, 2), (2, 3), (5, 2), (5, 2)],
         event_type_links=[(1, "instance", 5), (2, "instance", 5), (2, "instance", 6), (2, "series", 5)],

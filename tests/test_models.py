@@ -24,7 +24,16 @@ def families(make_store):
         members = [(name, f"{name}{n}.{family}@club.example") for n, name in enumerate([names[0][:-1], *names])]
         refs.append((members[0][1], members[1][1]))
         for name, email in draw.sample(members, 4):
-            users.append((len(users), None, draw.choice([name, name, None]), draw.choice([f"F{family}", f" f{family}"]), email, 1))
+            users.append(
+                (
+                    len(users),
+                    None,
+                    draw.choice([name, name, None]),
+                    draw.choice([f"F{family}", f" f{family}"]),
+                    email,
+                    1,
+                )
+            )
     users += [(900, None, "a", " ", None, 1), (901, None, "a", "", None, 1), (902, None, "a", "F0", None, None)]
     return make_store(users=users, merge_requests=requests("user", *refs)).tables
 
@@ -51,7 +60,9 @@ def test_look_alikes_get_a_score_even_with_nothing_to_learn_from(spark, make_sto
 
 
 def test_suggestions_beat_the_commonest_type_on_held_out_workouts(spark, data_dir, tmp_path):
-    instances, links = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("event_instances", "event_type_links"))
+    instances, links = (
+        spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("event_instances", "event_type_links")
+    )
     suggested = type_suggestions.suggest_types(instances, links, str(tmp_path / "model"))
 
     held_out = rows(suggested.where("held_out AND label IS NOT NULL"), "label", "suggested_type_id")
@@ -65,7 +76,9 @@ def test_only_a_single_common_type_makes_a_label(spark, make_store):
     notes = {1: "hill run", 2: "hill run", 3: "42", 4: "\xa0", 5: "run", 6: None}
     links = [(1, "instance", 30), (1, "instance", 30), (1, "instance", 99), (3, "series", 30), (77, "instance", 99)]
     links += [(2, "instance", type_id) for type_id in range(30, 38)] + [(5, "instance", 31)]
-    store = make_store(event_instances=[{"id": n, "backblast": text} for n, text in notes.items()], event_type_links=links)
+    store = make_store(
+        event_instances=[{"id": n, "backblast": text} for n, text in notes.items()], event_type_links=links
+    )
     assert rows(queries.suggest_event_types(spark, store.root)) == [
         (1, 30, False, 30),
         (2, None, False, 30),

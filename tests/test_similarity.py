@@ -14,7 +14,9 @@ from tests.builders import frame, rows
 def edits(left, right):
     if not left or not right:
         return len(left + right)
-    return min(edits(left[1:], right) + 1, edits(left, right[1:]) + 1, edits(left[1:], right[1:]) + (left[0] != right[0]))
+    return min(
+        edits(left[1:], right) + 1, edits(left, right[1:]) + 1, edits(left[1:], right[1:]) + (left[0] != right[0])
+    )
 
 
 def respelled(draw, symbols, alphabet, changes):

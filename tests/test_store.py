@@ -73,7 +73,9 @@ def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
 
 
 def test_a_partitioned_table_can_be_appended_to(spark, tmp_path):
-    frame(spark, "id BIGINT, org_type STRING", [(1, "ao")]).write.partitionBy("org_type").parquet(f"{tmp_path}/orgs.parquet")
+    frame(spark, "id BIGINT, org_type STRING", [(1, "ao")]).write.partitionBy("org_type").parquet(
+        f"{tmp_path}/orgs.parquet"
+    )
     store = Store(spark, str(tmp_path))
     store.commit(Change(append={"orgs": frame(spark, "id BIGINT, org_type STRING", [(2, "region")])}))
     assert rows(store.tables["orgs"]) == [(1, "ao"), (2, "region")]

@@ -26,11 +26,15 @@ def deliver(spark, make_store, tmp_path):
 
 
 def test_late_records_complete_extend_or_spoil_a_file(deliver):
-    first = upload(1, post(1, "Q")) + upload(2, post(1, "Q")) + upload(3, post(2), first_row_idx=2) + upload(4, post(1, "Q"))
+    first = upload(1, post(1, "Q")) + upload(2, post(1, "Q")) + upload(3, post(2), first_row_idx=2) + upload(
+        4, post(1, "Q")
+    )
     tables = deliver(attendance.import_continuously, "post_rows", first).tables
     assert rows(loaded_file_totals(tables), "file_id") == [(1,), (2,), (4,)]
 
-    late = upload(1, post(2, "Co-Q"), first_row_idx=2) + upload(2, post(2, "Q"), first_row_idx=2) + upload(3, post(1, "Q"))
+    late = upload(1, post(2, "Co-Q"), first_row_idx=2) + upload(2, post(2, "Q"), first_row_idx=2) + upload(
+        3, post(1, "Q")
+    )
     tables = deliver(attendance.import_continuously, "post_rows", late).tables
     assert rows(loaded_file_totals(tables)) == [(1, 1, 2, 2, 2), (3, 1, 2, 1, 2), (4, 1, 1, 1, 1)]
     assert rows(tables["event_instances"], "id") == [(1,), (2,), (3,), (6,), (7,), (9,)]
@@ -67,7 +71,10 @@ def test_late_records_count_on_their_own_utc_day(deliver):
     next_year = post(1, "Q", uploaded_at=NOON + timedelta(days=365))
     deliver(attendance.keep_daily_figures, "post_rows", upload(1, post(1, "Q")) + upload(2, next_year))
     store = deliver(attendance.keep_daily_figures, "post_rows", upload(1, post("#N/A", "Co-Q"), first_row_idx=2))
-    assert rows(store.tables[attendance.DAILY_FIGURES]) == [(date(2025, 3, 1), 2, 1, 1, 1, 1), (date(2026, 3, 1), 1, 1, 1, 0, 0)]
+    assert rows(store.tables[attendance.DAILY_FIGURES]) == [
+        (date(2025, 3, 1), 2, 1, 1, 1, 1),
+        (date(2026, 3, 1), 1, 1, 1, 0, 0),
+    ]
 
 
 def test_an_older_user_record_fills_gaps_but_overwrites_nothing_and_ids_stay(spark, deliver):
@@ -85,7 +92,9 @@ def test_a_later_request_takes_a_move_back(deliver):
     tables = deliver(org_merges.merge_orgs_continuously, "merge_requests", requests("org", (8, 7), (1, 2))).tables
     assert rows(org_merges.current_instances(tables), "id", "org_id") == [(1, 7), (2, 7), (3, 2)]
 
-    tables = deliver(org_merges.merge_orgs_continuously, "merge_requests", requests("org", (7, 8), (1, 99), first_id=3)).tables
+    tables = deliver(
+        org_merges.merge_orgs_continuously, "merge_requests", requests("org", (7, 8), (1, 99), first_id=3)
+    ).tables
     assert rows(org_merges.current_instances(tables), "id", "org_id") == [(1, 7), (2, 8), (3, 2)]
     verdicts = rows(tables[org_merges.VERDICTS], "request_id", "verdict")
     assert verdicts == [(1, "conflict"), (2, "accepted"), (3, "conflict"), (4, "unknown_new")]

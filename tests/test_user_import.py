@@ -41,7 +41,8 @@ def test_cells_overwrite_one_by_one_and_new_ids_follow_the_reading_order(importe
 
 
 def test_each_rejected_file_is_told_why(imported):
-    assert rows(imported.tables[imports.VIOLATIONS], "file_id", "failed_check", "row_idx", "column_name", "raw_value") == [
+    violations = imported.tables[imports.VIOLATIONS]
+    assert rows(violations, "file_id", "failed_check", "row_idx", "column_name", "raw_value") == [
         (3, "required", 2, "email", None),
         (4, "bad_region", 1, "home_region_id", "1.0"),
         (5, "unknown_region", 2, "home_region_id", "7"),
@@ -51,11 +52,15 @@ def test_each_rejected_file_is_told_why(imported):
 def test_only_loaded_files_are_written_back(imported):
     folder = Path(urlparse(imported.export_folder(imports.FILES_WITH_IDS)).path)
     assert sorted(path.name for path in folder.iterdir()) == ["1_output.csv", "2_output.csv"]
-    assert [line.split(",")[-1] for line in (folder / "1_output.csv").read_text().splitlines()] == ["id", "41", "1", "42"]
+    assert [
+        line.split(",")[-1] for line in (folder / "1_output.csv").read_text().splitlines()
+    ] == ["id", "41", "1", "42"]
 
 
 def test_importing_again_changes_nothing(imported):
-    assert contents(imports.import_user_files(imported.tables["user_rows"], imported).tables) == contents(imported.tables)
+    assert contents(
+        imports.import_user_files(imported.tables["user_rows"], imported).tables
+    ) == contents(imported.tables)
 
 
 CELL = st.sampled_from([None, "", " ", "a", "b"])
@@ -76,7 +81,12 @@ def test_the_aggregate_equals_applying_records_one_by_one(spark, drawn):
 
 def test_new_users_and_their_chat_accounts_appear_together(make_store):
     chat = {"slack_id": "U1", "slack_team_id": "T1"}
-    asking = [person(emails(9), nickname="", **chat), person(emails(9), **chat), person(emails(1), **chat), person(emails(8))]
+    asking = [
+        person(emails(9), nickname="", **chat),
+        person(emails(9), **chat),
+        person(emails(1), **chat),
+        person(emails(8)),
+    ]
     store = make_store(**CLUB, user_rows=upload(1, *asking))
     imports.create_accounts(store.tables["user_rows"], store, commit=True)
     assert store.version == 1
