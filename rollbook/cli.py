@@ -1,4 +1,4 @@
-"""The command line. Jobs that change tables are dry runs unless ``--commit`` is given."""
+"""Import, merge and audit the tables of a store. Jobs that change tables are dry runs unless --commit is given."""
 
 from __future__ import annotations
 
@@ -22,9 +22,11 @@ from rollbook.plans.matching import clusters
 from rollbook.plans.merges import chains, folding, jobs
 from rollbook.plans.merges.requests import read_requests
 from rollbook.plans.outcome import Outcome
+from rollbook.plans.users import history
 from rollbook.plans.users import imports as user_imports
-from rollbook.schema import INPUT_TABLES
+from rollbook.schema import INPUT_TABLES, Tables
 from rollbook.session import build_session
+from rollbook.sources.csv_files import file_id_of
 from rollbook.sources.database import Database, extract_snapshot, publish_store
 from rollbook.sources.store import Change, Store, open_store
 from rollbook.streaming import attendance as attendance_streams
@@ -32,13 +34,14 @@ from rollbook.streaming.org_merges import merge_orgs_continuously
 from rollbook.streaming.runner import await_all, read_arrivals
 from rollbook.streaming.users import upsert_continuously
 
-# Each job with the input table it takes, if any.
+# Each job and each stream with the input table it takes, if any.
 JOBS = {
     "import-attendance": (imports.import_files, "post_rows"),
     "import-sound-events": (imports.import_sound_events, "post_rows"),
     "import-new-attendance": (incremental.import_new_attendance, "post_rows"),
     "back-out-resubmissions": (backout.back_out_resubmissions, "post_rows"),
     "import-users": (user_imports.import_user_files, "user_rows"),
+    "record-user-history": (history.record_history, "user_rows"),
     "create-accounts": (user_imports.create_accounts, "user_rows"),
     "merge-users": (jobs.merge_users, "merge_requests"),
     "merge-orgs": (jobs.merge_orgs, "merge_requests"),
@@ -53,7 +56,6 @@ JOBS = {
     "backfill-nicknames": (repairs.backfill_nicknames, None),
     "link-chat-accounts": (repairs.link_chat_accounts, None),
 }
-SINGLE_MERGES = {"user": jobs.merge_users, "org": jobs.merge_orgs, "event_type": jobs.merge_event_types}
 STREAMS = {
     "import-attendance": (attendance_streams.import_continuously, "post_rows"),
     "route-records": (attendance_streams.route_records, "post_rows"),
@@ -62,14 +64,13 @@ STREAMS = {
     "import-users": (upsert_continuously, "user_rows"),
     "merge-orgs": (merge_orgs_continuously, "merge_requests"),
 }
+_MERGES = {"user": jobs.merge_users, "org": jobs.merge_orgs, "event_type": jobs.merge_event_types}
 _CSV_READERS = {
     "post_rows": imports.read_files,
     "user_rows": user_imports.read_user_files,
     "merge_requests": read_requests,
 }
 
-Handler = Callable[[SparkSession, Namespace], None]
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
@@ -80,61 +81,80 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _parser() -> ArgumentParser:
-    reading, showing, changing, connecting = (ArgumentParser(add_help=False) for _ in range(4))
-    reading.add_argument("--input", required=True, help="a file, folder or glob")
-    reading.add_argument("--format", choices=["csv", "parquet"], default="csv")
-    reading.add_argument(
-        "--header", action="append", default=[], metavar="COLUMN=TEXT", help="the header a column has in the CSV files"
-    )
-    showing.add_argument(
-        "--reports", metavar="FOLDER", help="write the whole result and all reports to this new folder"
-    )
-    changing.add_argument("--commit", action="store_true", help="keep the changes")
-    connecting.add_argument("--url", required=True, help="the JDBC URL of the database")
-    connecting.add_argument(
-        "--properties", type=Path, metavar="FILE", help="JSON connection properties, such as the user"
-    )
-
     parser = ArgumentParser(prog="rollbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(
-        name: str, handler: Handler, *parents: ArgumentParser, described_by: Callable | None = None
-    ) -> ArgumentParser:
-        description = (described_by or handler).__doc__
-        command = commands.add_parser(name, parents=parents, help=description.splitlines()[0], description=description)
-        command.add_argument("--target", required=True, metavar="FOLDER", help="the store")
+    def add(name: str, handler: Callable, *option_groups: Callable, description: str = "") -> ArgumentParser:
+        description = description or handler.__doc__
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(handler=handler)
+        command.add_argument("--target", required=True, metavar="FOLDER", help="the store")
+        for add_options in option_groups:
+            add_options(command)
         return command
 
     for name, (job, table) in JOBS.items():
-        add(name, partial(_run_job, job, table), *([reading] if table else []), showing, changing, described_by=job)
-    add("import-in-batches", _import_in_batches, reading).add_argument("--batches", type=int, default=10)
-    add("onboard", _onboard, reading, showing, changing).add_argument("--users", required=True, help="the user files")
-    add("back-out", _back_out, showing, changing).add_argument("file_ids", type=int, nargs="+", metavar="FILE_ID")
-    add("backout-scripts", _write_backout_scripts).add_argument("--output", required=True, metavar="FOLDER")
-    merge = add("merge", _merge_one, showing, changing)
-    merge.add_argument("kind", choices=SINGLE_MERGES)
-    merge.add_argument("--old", required=True, help="the old id, or for users a comma-separated list of emails")
-    merge.add_argument("--new", required=True, help="the survivor's id, or for users its email")
-    add("receive", _receive, reading).add_argument("table", choices=INPUT_TABLES)
-    add("query", _query, showing).add_argument("name", choices=sorted(QUERIES), metavar="NAME")
-    stream = add("stream", _stream)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--input", required=True, metavar="FOLDER", help="where Parquet files arrive")
-    stream.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
-    add("branch", _branch).add_argument("--source", required=True, metavar="FOLDER")
-    add("compact", _compact).add_argument("tables", nargs="+", metavar="TABLE")
-    add("extract", _extract, connecting)
-    add("publish", _publish, connecting).add_argument(
-        "--finally", dest="closing", action="append", default=[], metavar="SQL"
-    )
+        command = add(name, partial(_run_listed_job, job, table), _job_options, description=job.__doc__)
+        if table:
+            _input_options(command)
+        if job is jobs.merge_users:
+            command.add_argument("--unique-keys", nargs="+", choices=["attendance", "role", "position"])
+
+    command = add("import-in-batches", _import_in_batches, _input_options)
+    command.add_argument("--batches", type=int, default=10)
+    command = add("onboard", _onboard, _input_options, _job_options)
+    command.add_argument("--users", required=True, help="the user files")
+    command = add("back-out", _back_out, _job_options)
+    command.add_argument("files", nargs="+", metavar="FILE", help="an imported file's name or id")
+    command = add("backout-scripts", _write_backout_scripts)
+    command.add_argument("--output", required=True, metavar="FOLDER")
+    command = add("merge", _merge_one, _job_options)
+    command.add_argument("kind", choices=_MERGES)
+    command.add_argument("--old", required=True, help="the old id, or for users a comma-separated list of emails")
+    command.add_argument("--new", required=True, help="the survivor's id, or for users its email")
+    command = add("receive", _receive, _input_options)
+    command.add_argument("table", choices=INPUT_TABLES)
+    command = add("query", _query, _report_options)
+    command.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    command = add("stream", _stream)
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--input", required=True, metavar="FOLDER", help="where Parquet files arrive")
+    command.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
+    command = add("branch", _branch)
+    command.add_argument("--source", required=True, metavar="FOLDER")
+    command = add("compact", _compact)
+    command.add_argument("tables", nargs="+", metavar="TABLE")
+    add("extract", _extract, _database_options)
+    command = add("publish", _publish, _database_options)
+    command.add_argument("--finally", dest="closing", action="append", default=[], metavar="SQL")
     return parser
 
 
-def _run_job(job: Callable[..., Outcome], table: str | None, spark: SparkSession, options: Namespace) -> None:
-    inputs = [_read_input(spark, table, options.input, options)] if table else []
-    _present(job(*inputs, open_store(spark, options.target), commit=options.commit), options)
+def _input_options(command: ArgumentParser) -> None:
+    command.add_argument("--input", required=True, help="a file, folder or glob")
+    command.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    command.add_argument("--header", action="append", default=[], metavar="COLUMN=TEXT", help="a column's CSV header")
+
+
+def _report_options(command: ArgumentParser) -> None:
+    command.add_argument("--reports", metavar="FOLDER", help="write the whole result and all reports to this folder")
+
+
+def _job_options(command: ArgumentParser) -> None:
+    command.add_argument("--commit", action="store_true", help="keep the changes")
+    command.add_argument("--diff", action="store_true", help="also report the rows inserted, updated and deleted")
+    _report_options(command)
+
+
+def _database_options(command: ArgumentParser) -> None:
+    command.add_argument("--url", required=True, help="the JDBC URL of the database")
+    command.add_argument("--properties", type=Path, metavar="FILE", help="JSON connection properties, such as the user")
+
+
+def _run_listed_job(job: Callable[..., Outcome], table: str | None, spark: SparkSession, options: Namespace) -> None:
+    if getattr(options, "unique_keys", None):
+        job = partial(job, unique_keys=options.unique_keys)
+    _run_job(job, [_read_input(spark, table, options.input, options)] if table else [], spark, options)
 
 
 def _import_in_batches(spark: SparkSession, options: Namespace) -> None:
@@ -146,14 +166,14 @@ def _import_in_batches(spark: SparkSession, options: Namespace) -> None:
 def _onboard(spark: SparkSession, options: Namespace) -> None:
     """Import users, then attendance files that may name people by email."""
     users = _read_input(spark, "user_rows", options.users, options)
-    attendance = _read_input(spark, "post_rows", options.input, options)
-    _present(corrections.onboard(users, attendance, open_store(spark, options.target), commit=options.commit), options)
+    _run_job(corrections.onboard, [users, _read_input(spark, "post_rows", options.input, options)], spark, options)
 
 
 def _back_out(spark: SparkSession, options: Namespace) -> None:
     """Undo the imports of the given attendance files."""
-    files = constant_rows(spark, [{"file_id": file_id} for file_id in options.file_ids], "file_id BIGINT")
-    _present(backout.back_out_files(files, open_store(spark, options.target), commit=options.commit), options)
+    names = [{"name": f"{file}.csv" if file.isdigit() else Path(file).name} for file in options.files]
+    files = constant_rows(spark, names, "name STRING").select(file_id_of("name").alias("file_id"))
+    _run_job(backout.back_out_files, [files], spark, options)
 
 
 def _write_backout_scripts(spark: SparkSession, options: Namespace) -> None:
@@ -163,10 +183,9 @@ def _write_backout_scripts(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge_one(spark: SparkSession, options: Namespace) -> None:
-    """Merge one user list, org or event type into its survivor, without a file of requests."""
+    """Merge one list of users, one org or one event type into its survivor, without a file of requests."""
     request = {"request_id": time.time_ns(), "kind": options.kind, "old_ref": options.old, "new_ref": options.new}
-    requests = constant_rows(spark, [request], INPUT_TABLES["merge_requests"])
-    _present(SINGLE_MERGES[options.kind](requests, open_store(spark, options.target), commit=options.commit), options)
+    _run_job(_MERGES[options.kind], [constant_rows(spark, [request], INPUT_TABLES["merge_requests"])], spark, options)
 
 
 def _receive(spark: SparkSession, options: Namespace) -> None:
@@ -178,7 +197,7 @@ def _receive(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named report, or try a job out on a working copy. The store is only read."""
-    _present(Outcome(QUERIES[options.name](spark, options.target), tables={}), options)
+    _present({options.name: QUERIES[options.name](spark, options.target)}, {}, options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -221,13 +240,24 @@ def _read_input(spark: SparkSession, table: str, path: str, options: Namespace)
     return rows
 
 
-def _present(outcome: Outcome, options: Namespace) -> None:
-    """Show the first rows of the summary and of any violations, and write everything if asked to."""
-    outcome.summary.show(truncate=40)
-    if "violations" in outcome.reports:
-        outcome.reports["violations"].show(truncate=40)
+def _run_job(job: Callable[..., Outcome], inputs: Sequence[DataFrame], spark: SparkSession, options: Namespace) -> None:
+    store = open_store(spark, options.target)
+    before = store.tables
+    outcome = job(*inputs, store, commit=options.commit)
+    shown = {"summary": outcome.summary}
+    shown |= {name: rows for name, rows in outcome.reports.items() if name.endswith(("violations", "verdicts"))}
+    if options.diff:
+        shown |= {f"changes_to_{name}": rows for name, rows in outcome.differences(before).items()}
+    _present(shown, outcome.reports, options)
+    if not options.commit:
+        print("Dry run: nothing was changed. Add --commit to keep the changes.")
+
+
+def _present(shown: Tables, others: Tables, options: Namespace) -> None:
+    """Print the first rows of some results, and write all results in full if asked to."""
+    for name, rows in shown.items():
+        print(name)
+        rows.show(truncate=60)
     if options.reports:
-        for name, rows in {"summary": outcome.summary, **outcome.reports}.items():
+        for name, rows in {**others, **shown}.items():
             rows.write.parquet(f"{options.reports}/{name}")
-    if not getattr(options, "commit", True):
-        print("Dry run: nothing was changed. Add --commit to keep the changes.")

@@ -10,6 +10,7 @@ from rollbook.operators.frames import constant_rows, union_all
 from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.operators.rewrite import replace_ids
 from rollbook.plans.attendance.records import EVENT_CELLS, event_records
+from rollbook.plans.references import referring_rows
 from rollbook.schema import REFERENCES, Tables
 
 # HyperLogLog sketches of 2^14 registers have a standard error of 0.8%, and stay tiny for small sets.
@@ -25,8 +26,10 @@ CATCH_ALL_COLUMNS = (
     "event_type_links.event_type_id",
 )
 CATCH_ALL_SHARE = 0.0075
-# With this many counters a frequent-items sketch miscounts by under 0.1% of all rows.
-_TRACKED_IDS = 5_000
+# A frequent-items sketch of this size miscounts by under 0.1% of its rows, and reports every id with more than that.
+_TRACKED_IDS, _REPORTED_IDS = 5_000, 1_000
+# The sketches of all input partitions are merged in this many tasks per column, and their reports then added up.
+_SKETCH_GROUPS = 256
 
 
 def import_scope(uploads: DataFrame) -> DataFrame:
@@ -81,13 +84,17 @@ def head_count_quantiles(instances: DataFrame) -> DataFrame:
 
 def catch_all_ids(tables: Tables) -> DataFrame:
     """The ids that hold so many references that they are probably placeholders, such as a shared guest account."""
-    commonest = f"approx_top_k(id, {int(1 / CATCH_ALL_SHARE) + 1}, {_TRACKED_IDS}) AS commonest"
-    sketches = union_all(
-        reference.ids(tables).selectExpr(f"'{reference.name}' AS reference", commonest, "count(*) AS total_rows")
-        for reference in REFERENCES
-        if reference.name in CATCH_ALL_COLUMNS
+    columns = [reference for reference in REFERENCES if reference.name in CATCH_ALL_COLUMNS]
+    frequent = (
+        referring_rows(tables, columns)
+        .withColumn("sketch_group", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)))
+        .groupBy("reference", "sketch_group")
+        .agg(F.expr(f"approx_top_k(id, {_REPORTED_IDS}, {_TRACKED_IDS}) AS commonest"), F.count("*").alias("rows"))
+        .withColumn("total_rows", F.expr("sum(rows) OVER (PARTITION BY reference)"))
+        .selectExpr("reference", "total_rows", "inline(commonest) AS (id, estimate)")
+        .groupBy("reference", "id")
+        .agg(F.sum("estimate").alias("row_estimate"), F.max("total_rows").alias("total_rows"))
     )
-    frequent = sketches.selectExpr("reference", "inline(commonest) AS (id, row_estimate)", "total_rows")
     return frequent.where(F.col("row_estimate") >= CATCH_ALL_SHARE * F.col("total_rows"))
 
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from rollbook.schema import Tables
+from rollbook.operators.compare import row_changes
+from rollbook.schema import PRIMARY_KEYS, STORED_TABLES, Tables
 
 
 @dataclass(frozen=True)
@@ -16,3 +17,11 @@ class Outcome:
     summary: DataFrame
     tables: Tables
     reports: Tables = field(default_factory=dict)
+
+    def differences(self, before: Tables) -> dict[str, DataFrame]:
+        """For each stored table that the job touched, the rows it inserts, updates and deletes."""
+        return {
+            name: row_changes(before[name], self.tables[name], PRIMARY_KEYS.get(name, ()))
+            for name in STORED_TABLES
+            if name in before and not before[name].sameSemantics(self.tables[name])
+        }

@@ -31,7 +31,7 @@ def read_csv_records(
     headers = materialize(
         _records(lines.where("row_idx = 0"))
         .withColumn("file_name", F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))))
-        .withColumns({"file_id": _file_id("file_name"), "header": F.col("cells"), **places})
+        .withColumns({"file_id": file_id_of("file_name"), "header": F.col("cells"), **places})
         .drop("row_idx", "cells")
     )
     named_cells = [f"get(cells, {name}) AS {name}" for name in columns]
@@ -59,7 +59,7 @@ def read_uploads(
     return uploads
 
 
-def _file_id(file_name: str) -> Column:
+def file_id_of(file_name: str) -> Column:
     """The number in a name such as ``42.csv``; for any other name a non-negative hash of it."""
     number = F.regexp_extract(file_name, r"\A(0|-?[1-9][0-9]*)\.csv\z", 1).try_cast("bigint")
     return F.coalesce(number, F.shiftrightunsigned(F.xxhash64(file_name), 1))

@@ -22,13 +22,15 @@ def test_attendance_is_rehearsed_committed_and_backed_out(spark, root, run, tmp_
     upload, untouched = tmp_path / "12.csv", files_in(root)
     upload.write_text('user_id,org_id,location_id,start_date,backblast,post_type\n1,7,3,2024-06-01,"Run,\nrest",Q\n')
 
-    run("import-attendance", "--input", upload, "--reports", tmp_path / "reports")
+    run("import-attendance", "--input", upload, "--diff", "--reports", tmp_path / "reports")
     assert "Dry run" in capsys.readouterr().out and files_in(root) == untouched
     assert rows(spark.read.parquet(str(tmp_path / "reports/summary")), "file_id", "verdict") == [(12, "loaded")]
+    changes = {path.name: spark.read.parquet(str(path)) for path in tmp_path.glob("reports/changes_to_*")}
+    assert len(changes) == 3 and rows(changes["changes_to_attendance"], "change", "new.user_id") == [("inserted", 1)]
 
     run("import-attendance", "--input", upload, "--commit")
     assert rows(Store(spark, root).tables["event_instances"], "name", "backblast") == [("Imported Event", "Run,\nrest")]
-    run("back-out", 12, "--commit")
+    run("back-out", upload, 99, "--commit")
     assert Store(spark, root).tables["event_instances"].isEmpty()
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from rollbook.plans.merges import folding, jobs, rules
 from rollbook.plans.merges.requests import judge, verdicts
+from rollbook.plans.references import highest_ids
 from rollbook.sources.store import Change, Store
 from tests.builders import CLUB, contents, emails, files_in, frame, requests, rows
 
@@ -84,6 +85,20 @@ def test_a_dry_run_shows_the_same_tables_and_writes_nothing(make_store, merged):
     assert files_in(store.root) == untouched
 
 
+def test_a_merge_that_would_repeat_a_declared_unique_key_commits_nothing(make_store):
+    store = make_store(**USER_MERGE)
+    with pytest.raises(jobs.UniqueKeyViolation, match="role"):
+        jobs.merge_users(store.tables["merge_requests"], store, commit=True, unique_keys=["role"])
+    assert store.version == 0
+
+
+def test_the_id_of_a_deleted_user_is_not_handed_out_again(make_store):
+    store = make_store(**CLUB, merge_requests=requests("user", (emails(6), emails(1))))
+    jobs.merge_users(store.tables["merge_requests"], store, commit=True, unique_keys=["attendance"])
+    assert store.tables["users"].count() == 5
+    assert highest_ids(store, "users") == {"users": 6}
+
+
 @pytest.fixture
 def stopped(spark, make_store):
     store = make_store(**USER_MERGE)
