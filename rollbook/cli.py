@@ -64,7 +64,6 @@ STREAMS = {
     "import-users": (upsert_continuously, "user_rows"),
     "merge-orgs": (merge_orgs_continuously, "merge_requests"),
 }
-_MERGES = {"user": jobs.merge_users, "org": jobs.merge_orgs, "event_type": jobs.merge_event_types}
 _CSV_READERS = {
     "post_rows": imports.read_files,
     "user_rows": user_imports.read_user_files,
@@ -109,7 +108,7 @@ def _parser() -> ArgumentParser:
     command = add("backout-scripts", _write_backout_scripts)
     command.add_argument("--output", required=True, metavar="FOLDER")
     command = add("merge", _merge_one, _job_options)
-    command.add_argument("kind", choices=_MERGES)
+    command.add_argument("kind", choices=jobs.JOB_BY_KIND)
     command.add_argument("--old", required=True, help="the old id, or for users a comma-separated list of emails")
     command.add_argument("--new", required=True, help="the survivor's id, or for users its email")
     command = add("receive", _receive, _input_options)
@@ -185,7 +184,8 @@ def _write_backout_scripts(spark: SparkSession, options: Namespace) -> None:
 def _merge_one(spark: SparkSession, options: Namespace) -> None:
     """Merge one list of users, one org or one event type into its survivor, without a file of requests."""
     request = {"request_id": time.time_ns(), "kind": options.kind, "old_ref": options.old, "new_ref": options.new}
-    _run_job(_MERGES[options.kind], [constant_rows(spark, [request], INPUT_TABLES["merge_requests"])], spark, options)
+    requests = constant_rows(spark, [request], INPUT_TABLES["merge_requests"])
+    _run_job(jobs.JOB_BY_KIND[options.kind], [requests], spark, options)
 
 
 def _receive(spark: SparkSession, options: Namespace) -> None:

@@ -34,9 +34,9 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     fan_outs: dict[int, int] = {}
-    if not rows.isStreaming and _exceeds_broadcast_limit(table) and _exceeds_broadcast_limit(rows):
+    if _has_large_input(rows) and not _fits_broadcast(table):
         table = materialize(table.select(*keys) if how in ("semi", "anti") and not row_count else table)
-        if _exceeds_broadcast_limit(table):
+        if not _fits_broadcast(table):
             fan_outs = _fan_outs(table.select(*keys, row_count) if row_count else _sampled_keys(rows, keys))
     if fan_outs:
         fan_out = _fan_out(_key_hash(keys), fan_outs)
@@ -93,7 +93,7 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], row_id: str, tile_rows: i
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """For the result of one join that goes into a ``lookup``, whose sampling would otherwise run that join again."""
-    return materialize(rows) if _exceeds_broadcast_limit(rows) else rows
+    return materialize(rows) if _has_large_input(rows) else rows
 
 
 def suffixed(rows: DataFrame, suffix: str, except_for: Sequence[str] = ()) -> DataFrame:
@@ -110,8 +110,18 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _exceeds_broadcast_limit(rows: DataFrame) -> bool:
-    return _input_bytes(rows) > rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_limit(table.sparkSession)
+
+
+def _has_large_input(rows: DataFrame) -> bool:
+    """A stream's batches are bounded by its trigger, so a stream never counts as large."""
+    return not rows.isStreaming and _input_bytes(rows) > _broadcast_limit(rows.sparkSession)
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -12,8 +12,7 @@ from rollbook.operators.ordering import number_within
 from rollbook.plans.attendance.load import MANIFEST, MANIFEST_COLUMNS
 from rollbook.plans.attendance.records import CELLS, raw_cells
 from rollbook.plans.outcome import Outcome
-from rollbook.plans.references import reference_counts
-from rollbook.schema import PRIMARY_KEYS, Tables, references_to
+from rollbook.schema import Reference, Tables, references_to
 from rollbook.scratch import materialize
 from rollbook.sources.store import Change, Store, Target, for_run
 from rollbook.sources.text_files import write_named_files
@@ -68,18 +67,14 @@ def backout_change(store: Target, entries: DataFrame) -> Change:
         table: entries.where(F.col("table_name") == table).selectExpr(f"row_id AS {column}")
         for table, column in MANIFEST_COLUMNS.items()
     }
-    change = Change(delete={**deleted, MANIFEST: entries.select("file_id").distinct()})
-    after = change.applied_to(store.tables)
-    # The lower bound reaches the Parquet scans, which then skip everything stored before these imports.
-    referenced = union_all(
-        reference_counts(after, references_to(table, after)).where(F.col("id") >= lowest)
+    orphaned = union_all(
+        _orphaned_ids(store.tables, reference, deleted, lowest)
         for table, lowest in lowest_ids.items()
-        if table in PRIMARY_KEYS
+        for reference in references_to(table, store.tables)
     )
-    orphan = referenced.join(entries.selectExpr("table_name AS target", "row_id AS id"), ["target", "id"]).first()
-    if orphan:
-        raise StillReferenced(f"{orphan.reference} still names id {orphan.id} of {orphan.target}; nothing was deleted")
-    return change
+    if example := orphaned.agg(F.min(F.struct("reference", "id"))).first()[0]:
+        raise StillReferenced(f"{example.reference} still holds the id {example.id}; nothing was deleted")
+    return Change(delete={**deleted, MANIFEST: entries.select("file_id").distinct()})
 
 
 def count_entries(entries: DataFrame) -> DataFrame:
@@ -163,3 +158,12 @@ def read_backout_scripts(spark: SparkSession, folder: str) -> DataFrame:
             F.expr("max(array_max(ids)) AS max_id"),
         )
     )
+
+
+def _orphaned_ids(tables: Tables, reference: Reference, deleted: Tables, lowest_id: int) -> DataFrame:
+    """The deleted ids that remaining rows refer to. ``lowest_id`` lets the scan skip what was stored before them."""
+    rows = tables[reference.table].where(F.col(reference.column) >= lowest_id)
+    if reference.table in deleted:
+        rows = rows.join(deleted[reference.table], MANIFEST_COLUMNS[reference.table], "anti")
+    orphaned = reference.ids({reference.table: rows}).distinct().join(deleted[reference.target], "id", "semi")
+    return orphaned.withColumn("reference", F.lit(reference.name))

@@ -14,7 +14,7 @@ from rollbook.plans.audits.totals import org_totals, table_sizes
 from rollbook.schema import RECORD_KEY
 from rollbook.sources.store import Change, Store, open_tables, working_copy
 
-_RESUMABLE_BATCHES = 2
+_RESUMABLE_BATCHES = 3
 
 
 def required_field_errors(spark: SparkSession, folder: str) -> DataFrame:

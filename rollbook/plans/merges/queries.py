@@ -6,6 +6,7 @@ Whatever they write goes to the shared folder; the given folder is only read.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from rollbook.plans.merges import chains, effects, fates, folding, jobs, preview
 from rollbook.plans.outcome import Outcome
 from rollbook.schema import Tables
 from rollbook.scratch import fresh_folder, materialize
+from rollbook.session import run_together
 from rollbook.sources.store import Change, Store, open_store, open_tables, working_copy
 
 
@@ -122,10 +124,10 @@ def merge_event_types_dry_run(spark: SparkSession, folder: str) -> DataFrame:
 def deletion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each kind of merge, rehearsed alone: its entities before and after, and the old ones that would stay."""
     store = open_store(spark, folder)
-    merges = {"user": jobs.merge_users, "org": jobs.merge_orgs, "event_type": jobs.merge_event_types}
+    rehearsals = [partial(job, store.tables["merge_requests"], store) for job in jobs.JOB_BY_KIND.values()]
     return union_all(
-        job(store.tables["merge_requests"], store).reports["entity_counts"].select(F.lit(kind).alias("kind"), "*")
-        for kind, job in merges.items()
+        outcome.reports["entity_counts"].select(F.lit(kind).alias("kind"), "*")
+        for kind, outcome in zip(jobs.JOB_BY_KIND, run_together(spark, *rehearsals), strict=True)
     )
 
 

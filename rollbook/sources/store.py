@@ -99,10 +99,15 @@ class Snapshot(Mapping[str, DataFrame]):
     def folders_holding(self, name: str, values: DataFrame) -> dict[str, DataFrame]:
         """Those of a table's folders in which one of the single column ``values`` occurs, each with all its rows."""
         (column,) = values.columns
+        lowest, highest = values.agg(F.min(column), F.max(column)).first()
+        if lowest is None:
+            return {}
         reader = self.spark.read.schema(self[name].schema)
         parts = {folder: reader.parquet(folder) for folder in self.files[name].folders}
         located = union_all(rows.select(column, F.lit(folder).alias("_folder")) for folder, rows in parts.items())
-        found = lookup(located, values, column, "semi").agg(F.collect_set("_folder")).first()[0]
+        # The bounds reach the Parquet scans, which skip most of the older folders by their statistics.
+        in_range = located.where(F.col(column).between(lowest, highest))
+        found = lookup(in_range, values, column, "semi").agg(F.collect_set("_folder")).first()[0]
         return {folder: parts[folder] for folder in sorted(found)}
 
     def rows_holding(self, name: str, values: DataFrame) -> DataFrame:

@@ -12,8 +12,12 @@ from rollbook.schema import INPUT_TABLES
 from rollbook.scratch import materialize, scratch_scope
 from rollbook.sources.store import Change, Store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -77,12 +81,15 @@ def _start(writer: DataStreamWriter, store: Store, name: str, interval: str | No
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No record is too late, so state is never dropped; unless the session says otherwise, keep it off the heap."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    """No record is too late, so state is never dropped; unless the session says otherwise, keep it off the heap.
+
+    A stream copies the session's settings when it starts, so they are put back right afterwards.
+    """
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for name in unset:
+            spark.conf.unset(name)
