@@ -69,15 +69,15 @@ def tiled_join(
         )
         .where("_across * _down > 1")
     )
-    tile = [*keys, "_across", "_down"]
+    tile, tasks = [*keys, "_across", "_down"], _task_count(sides)
 
     def place(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        return (
+        copies = (
             lookup(rows, stripes, keys)
             .withColumn(own, F.expr(f"pmod(xxhash64({row_id}), coalesce({own}, 1))"))
             .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
-            .repartition(_shuffle_partitions(rows.sparkSession), *tile)
         )
+        return copies.repartition(tasks, *tile)
 
     # Spark's size estimate overlooks the copies that tiling makes, so it must not choose a broadcast here.
     right_tiles = place(right, ids[1], "_down", "_across").hint("merge")
@@ -103,7 +103,13 @@ def suffixed(rows: DataFrame, suffix: str, except_for: Sequence[str] = ()) -> Da
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition few but costly rows over all tasks; left alone, Spark would gather them by their small size."""
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(_task_count(rows), *keys)
+
+
+def _task_count(rows: DataFrame) -> int:
+    """One task per core or per megabyte of input, whichever is more, within the session's shuffle partitions."""
+    spark = rows.sparkSession
+    return min(_shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, _input_bytes(rows) >> 20))
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -42,7 +42,7 @@ def back_out_files(files: DataFrame, target: Store, *, commit: bool = False) ->
 
 def back_out_resubmissions(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Among imported files that hold the same records, in any order, keep the first and back out the others."""
-    imported = lookup(raw_cells(uploads), target.tables[MANIFEST].select("file_id").distinct(), "file_id", "semi")
+    imported = lookup(raw_cells(uploads), _manifest(target.tables).select("file_id").distinct(), "file_id", "semi")
     copies = copied_groups(imported, "file_id", CELLS).withColumnRenamed("original", "original_file_id")
     outcome = back_out_files(copies, target, commit=commit)
     return Outcome(copies.join(outcome.summary, "file_id"), outcome.tables)
@@ -50,9 +50,7 @@ def back_out_resubmissions(uploads: DataFrame, target: Store, *, commit: bool =
 
 def manifest_entries(tables: Tables, files: DataFrame) -> DataFrame:
     """The recorded ids of the given files."""
-    if MANIFEST not in tables:
-        raise LookupError("No attendance import has been committed to this store.")
-    return materialize(lookup(tables[MANIFEST], files.select("file_id").distinct(), "file_id", "semi"))
+    return materialize(lookup(_manifest(tables), files.select("file_id").distinct(), "file_id", "semi"))
 
 
 def backout_change(store: Target, entries: DataFrame) -> Change:
@@ -160,6 +158,12 @@ def read_backout_scripts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _manifest(tables: Tables) -> DataFrame:
+    if MANIFEST not in tables:
+        raise LookupError("No attendance import has been committed to this store.")
+    return tables[MANIFEST]
+
+
 def _orphaned_ids(tables: Tables, reference: Reference, deleted: Tables, lowest_id: int) -> DataFrame:
     """The deleted ids that remaining rows refer to. ``lowest_id`` lets the scan skip what was stored before them."""
     rows = tables[reference.table].where(F.col(reference.column) >= lowest_id)

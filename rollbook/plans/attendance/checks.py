@@ -65,9 +65,8 @@ def duplicate_faults(records: DataFrame) -> DataFrame:
     """The records of a repeated listing, and those of one person in one event, whose names may differ in padding."""
     visit = [name for name in _LISTING_KEY if name != "name"]
     suspects = possible_repeats(records.select("row_idx", "typed_name", "event_key", *visit), visit)
-    both_ways = suspects.withColumn("alike_in", F.expr("explode(array('name ' || typed_name, hex(event_key)))"))
     return (
-        rows_with_repeated_key(both_ways, [*visit, "alike_in"], "row_idx")
+        union_all(rows_with_repeated_key(suspects, [*visit, rest], "row_idx") for rest in ("typed_name", "event_key"))
         .groupBy(*RECORD_KEY, F.col("user_id").alias("raw_value"))
         .agg(F.max("record_count").alias("occurrences"))
         .selectExpr("*", "'duplicate' AS failed_check", "'user_id' AS column_name")
@@ -89,7 +88,7 @@ def leader_faults(events: DataFrame) -> DataFrame:
 def cell_faults(cells: DataFrame, tables: Tables) -> DataFrame:
     """The faults that show in one cell: no value, an id that names nothing, or an id or date of the wrong form."""
     known = union_all(
-        entity_rows(tables, entity).selectExpr(f"'{name}' AS column_name", "id", "true AS is_known")
+        entity_rows(tables, entity).selectExpr(f"'{name}' AS column_name", "id AS key", "true AS is_known")
         for name, entity in ID_CELLS.items()
     )
     is_date = F.col("column_name") == "start_date"
@@ -102,8 +101,10 @@ def cell_faults(cells: DataFrame, tables: Tables) -> DataFrame:
 
     def find_faults(texts: DataFrame) -> DataFrame:
         parsed = texts.withColumn("id", F.when(~is_date, parse_integer("raw_value")))
-        judged = parsed.join(known, ["column_name", "id"], "left").withColumn("failed_check", failed_check)
-        return judged.where("failed_check IS NOT NULL").drop("id", "is_known")
+        # Texts that are no id would all meet in one task as null keys, so they join under their hash instead.
+        keyed = parsed.withColumn("key", F.coalesce("id", F.xxhash64("raw_value")))
+        judged = keyed.join(known, ["column_name", "key"], "left").withColumn("failed_check", failed_check)
+        return judged.where("failed_check IS NOT NULL").select("column_name", "raw_value", "failed_check")
 
     return faulty_cells(cells, RECORD_KEY, [*ID_CELLS, "start_date"], find_faults)
 

@@ -32,7 +32,10 @@ def raw_cells(uploads: DataFrame) -> DataFrame:
 
 
 def event_records(uploads: DataFrame) -> DataFrame:
-    """The records with name and description cleaned, and an ``event_key`` that is equal exactly within an event."""
+    """The records with name and description cleaned, and an ``event_key`` that is equal exactly within an event.
+
+    ``typed_name`` keeps the name as it was in the file.
+    """
     cleaned = {
         "name": or_default(stripped("name"), DEFAULT_EVENT_NAME),
         "description": stripped("description"),

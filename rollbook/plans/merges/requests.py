@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.parsing import parse_digits, parse_integer
 from rollbook.functions.text import is_empty
-from rollbook.operators.frames import conform, union_all
+from rollbook.operators.frames import conform, union_all, with_text_columns
 from rollbook.operators.joins import lookup
 from rollbook.schema import INPUT_TABLES, Tables, entity_rows, of_kind
 from rollbook.scratch import materialize
@@ -25,13 +25,14 @@ from rollbook.sources.csv_files import read_uploads
 # The kinds of request, and the entity that each merges.
 ENTITIES = {"user": "users", "org": "orgs", "event_type": "event_type"}
 ACCEPTED, CONFLICT = "accepted", "conflict"
+REFS = ("old_ref", "new_ref")
 
 _REQUEST = ("request_id", "kind", "requested_at")
 
 
 @dataclass(frozen=True)
 class Judgement:
-    """The checked requests of one kind, each with its ``verdict``, and the pairs of the accepted ones."""
+    """The requests of one kind, each with its refs and its ``verdict``, and the pairs of the accepted ones."""
 
     verdicts: DataFrame
     pairs: DataFrame
@@ -40,7 +41,8 @@ class Judgement:
     def of_pairs(pairs: DataFrame) -> Judgement:
         """Treat ``old_id``, ``new_id`` pairs found by a job as one accepted request per survivor."""
         numbered = materialize(pairs.selectExpr("new_id AS request_id", "old_id", "new_id"))
-        return Judgement(numbered.selectExpr("request_id", f"'{ACCEPTED}' AS verdict").distinct(), numbered)
+        accepted = numbered.selectExpr("request_id", f"'{ACCEPTED}' AS verdict").distinct()
+        return Judgement(with_text_columns(accepted, REFS), numbered)
 
 
 def read_requests(spark: SparkSession, path: str, header_names: Mapping[str, str] | None = None) -> DataFrame:
@@ -56,7 +58,8 @@ def judge(requests: DataFrame, tables: Tables, kind: str) -> Judgement:
     """Judge all requests of one kind against the stored tables."""
     checked = materialize(check_requests(requests, tables, kind))
     pairs = materialize(accept(checked).drop("kind"))
-    return Judgement(with_verdicts(checked, pairs), pairs)
+    decided = with_verdicts(checked, pairs).select("request_id", "verdict")
+    return Judgement(decided.join(of_kind(requests, kind).select("request_id", *REFS), "request_id"), pairs)
 
 
 def accepted_pairs(requests: DataFrame, tables: Tables, kind: str) -> DataFrame:

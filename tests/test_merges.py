@@ -5,6 +5,7 @@ import pytest
 from rollbook.plans.merges import folding, jobs, rules
 from rollbook.plans.merges.requests import judge, verdicts
 from rollbook.plans.references import highest_ids
+from rollbook.schema import INPUT_TABLES
 from rollbook.sources.store import Change, Store
 from tests.builders import CLUB, contents, emails, files_in, frame, requests, rows
 
@@ -64,7 +65,7 @@ def test_requests_are_refused_for_their_first_problem(make_store):
 
 def test_a_user_merge_resolves_collisions_with_the_survivor_only(merged):
     tables = merged.tables
-    assert rows(tables["user_merge_log"])[0] == (1, "merged", 2, 1, 1, 3, 1, 1, 1, 1, 2, 2)
+    assert rows(tables["user_merge_log"])[0] == (1, emails(2, 3), emails(1), "merged", 2, 1, 1, 3, 1, 1, 1, 1, 2, 2)
     assert rows(tables["users"], "id") == [(1,), (4,), (5,), (6,)]
     assert rows(tables["slack_users"], "slack_id") == [("U0",), ("U1",)]
     assert rows(tables["user_grants"], "user_id") == [(1,)] * 8
@@ -85,6 +86,16 @@ def test_a_dry_run_shows_the_same_tables_and_writes_nothing(make_store, merged):
     assert files_in(store.root) == untouched
 
 
+def test_new_requests_are_judged_next_to_logged_ones_but_may_not_reuse_their_ids(spark, merged):
+    def ask(first_id):
+        asked = USER_MERGE["merge_requests"][:1] + requests("user", (emails(5), emails(6)), first_id=first_id)
+        return jobs.merge_users(frame(spark, INPUT_TABLES["merge_requests"], asked), merged).summary
+
+    assert rows(ask(first_id=3), "request_id", "verdict", "users_deleted") == [(1, "merged", 2), (3, "merged", 1)]
+    with pytest.raises(ValueError, match="Request 2"):
+        ask(first_id=2)
+
+
 def test_a_merge_that_would_repeat_a_declared_unique_key_commits_nothing(make_store):
     store = make_store(**USER_MERGE)
     with pytest.raises(jobs.UniqueKeyViolation, match="role"):
@@ -108,8 +119,10 @@ def stopped(spark, make_store):
 
 def test_a_stopped_merge_is_finished_and_verdicts_never_change(stopped, merged):
     assert stopped.tables["users"].count() == 6
+    unbroken = merged.tables["user_merge_log"]
     for _ in range(2):
-        assert rows(run(jobs.merge_users, stopped).summary) == rows(merged.tables["user_merge_log"])
+        assert rows(run(jobs.merge_users, stopped).summary) == rows(unbroken.drop("old_ref", "new_ref"))
+        assert rows(stopped.tables["user_merge_log"]) == rows(unbroken)
         assert stopped.version == 2
     assert contents(stopped.tables) == contents(merged.tables)
 
