@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.scratch import materialize
 
 
@@ -53,9 +53,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
         roots = follow_pointers(hooks).select("node", "root")
         passes.append(roots)
-        links = _distinct_links(_relabel(_relabel(links, "a", roots), "b", roots))
+        links = _distinct_links(_relabel(materialize_if_large(_relabel(links, "a", roots)), "b", roots))
 
-    labels = links.selectExpr("b AS node", "a AS root")
+    # Going back from the last pass, each root takes the label that the later passes gave it.
+    labels = passes.pop() if passes else links.toDF("node", "root")
     for roots in reversed(passes):
         labels = materialize(_relabel(roots, "root", labels).unionByName(labels))
     lowest = labels.selectExpr("root AS node", "root").distinct()

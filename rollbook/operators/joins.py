@@ -92,7 +92,7 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], row_id: str, tile_rows: i
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """For the result of one join that goes into a ``lookup``, whose sampling would otherwise run that join again."""
+    """For a join's result that is read again, as by the sampling in ``lookup``. Small ones are cheaper to redo."""
     return materialize(rows) if _has_large_input(rows) else rows
 
 

@@ -23,12 +23,9 @@ from rollbook.session import run_together
 def merge_impact(requests: DataFrame, tables: Tables) -> DataFrame:
     """For each resolved request, taken alone, the stored rows that point at its old entities and at its survivor."""
     references = {kind: references_to(entity, tables) for kind, entity in ENTITIES.items()}
-    names = constant(
-        {kind: [ref.name for ref in own] for kind, own in references.items()}, "MAP<STRING, ARRAY<STRING>>"
-    )
-    named = members(verdicts(requests, tables, *ENTITIES)).select(
-        "request_id", "verdict", "id", "is_old", F.explode(names[F.col("kind")]).alias("reference")
-    )
+    names = {kind: [reference.name for reference in own] for kind, own in references.items()}
+    own_names = constant(names, "MAP<STRING, ARRAY<STRING>>")[F.col("kind")]
+    named = members(verdicts(requests, tables, *ENTITIES)).withColumn("reference", F.explode(own_names))
     counts = reference_counts(tables, [reference for own in references.values() for reference in own])
     return (
         lookup(named, counts, ["reference", "id"])
@@ -39,10 +36,9 @@ def merge_impact(requests: DataFrame, tables: Tables) -> DataFrame:
 
 def residual_references(requests: DataFrame, tables: Tables) -> DataFrame:
     """For each referring column, the rows that hold old ids and survivors' ids before and after its kind of merge."""
-    per_kind = [
-        partial(_residual_references, rule, requests, tables) for rule in (rules.USERS, rules.ORGS, rules.EVENT_TYPES)
-    ]
-    return union_all(run_together(requests.sparkSession, *per_kind))
+    merges = (rules.USERS, rules.ORGS, rules.EVENT_TYPES)
+    per_merge = [partial(_residual_references, rule, requests, tables) for rule in merges]
+    return union_all(run_together(requests.sparkSession, *per_merge))
 
 
 def user_merge_diff(tables: Tables, pairs: DataFrame) -> DataFrame:
@@ -59,13 +55,13 @@ def user_merge_diff(tables: Tables, pairs: DataFrame) -> DataFrame:
     ]
 
     def differences(table: str, column: str, fates: DataFrame) -> DataFrame:
-        versions = changed(fates).selectExpr(
-            "*", f"stack(2, 'removed', {column}, 'added', new_id) AS (change, _holder)"
-        )
-        present = versions.where(f"change = 'removed' OR action = '{UPDATE}'").withColumn(column, F.col("_holder"))
         whole_row = F.to_json(F.struct(*tables[table].columns), {"ignoreNullFields": "false"})
-        return present.select(
-            F.lit(table).alias("table_name"), F.col(column).alias("user_id"), "change", whole_row.alias("row")
+        return (
+            changed(fates)
+            .selectExpr("*", f"stack(2, 'removed', {column}, 'added', new_id) AS (change, _holder)")
+            .where(f"change = 'removed' OR action = '{UPDATE}'")
+            .withColumn(column, F.col("_holder"))
+            .select(F.lit(table).alias("table_name"), F.col(column).alias("user_id"), "change", whole_row.alias("row"))
         )
 
     return union_all(differences(*rewrite) for rewrite in rewrites)

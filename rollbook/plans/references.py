@@ -1,14 +1,16 @@
-"""Questions about the references between stored tables, shared by imports, merges and audits."""
+"""Which ids the stored rows hold or refer to, and which are therefore free. Shared by imports, merges and audits."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
+from rollbook.operators.ordering import number_rows
 from rollbook.schema import Reference, Tables, entity_rows, references_to
+from rollbook.session import run_together
 from rollbook.sources.store import Target
 
 
@@ -40,6 +42,14 @@ def highest_ids(store: Target, *entities: str) -> dict[str, int]:
     return {entity: max(stored.get(entity, 0), highest_noted_id(store, entity)) for entity in entities}
 
 
+def with_new_ids(rows: DataFrame, order: Sequence[Column | str], store: Target, entity: str) -> DataFrame:
+    """Give the rows consecutive, unused ids of an entity as column ``id``. The result is materialized."""
+    numbered, highest = run_together(
+        store.spark, lambda: number_rows(rows, order, "id"), lambda: highest_ids(store, entity)[entity]
+    )
+    return numbered.withColumn("id", F.col("id") + highest)
+
+
 def used_id_notes(highest: Mapping[str, int]) -> dict[str, int]:
     """Notes that keep each entity's ids up to ``highest`` from being handed out again after their rows are deleted."""
     return {f"highest_id:{entity}": top for entity, top in highest.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.operators.ordering import number_within
 from rollbook.schema import RECORD_KEY, Tables, entity_rows
 from rollbook.session import run_together
@@ -32,7 +32,7 @@ def write_files_with_ids(records: DataFrame, folder: str) -> None:
     else:
         columns = [column for column in records.columns if column not in _NOT_EXPORTED]
         name, header, cells = F.col("file_id").cast("string"), F.lit(columns), F.array(*columns)
-    files = records.select(
+    files = materialize_if_large(records).select(
         F.concat(name, F.lit(OUTPUT_SUFFIX)).alias("name"),
         "row_idx",
         F.array_append(header, "id").alias("header"),

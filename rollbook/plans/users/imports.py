@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import with_text_columns
 from rollbook.operators.joins import lookup
-from rollbook.operators.ordering import number_rows
 from rollbook.plans.outcome import Outcome
-from rollbook.plans.references import highest_ids
+from rollbook.plans.references import with_new_ids
 from rollbook.plans.users.checks import CELLS, LOADED, inspect_uploads
 from rollbook.plans.users.exports import write_files_with_ids
 from rollbook.plans.users.upsert import assign_ids, latest_values, upserted_users
@@ -78,7 +77,7 @@ def create_accounts(uploads: DataFrame, target: Store, *, commit: bool = False)
     asking = with_text_columns(uploads, ["nickname", *ACCOUNT_CELLS]).where(complete)
     people = asking.groupBy("email").agg(F.expr("min(struct(file_id, row_idx, nickname)) AS first_record"))
     unknown = people.join(store.tables["users"].select("email").distinct(), "email", "anti")
-    numbered = number_rows(unknown, ["first_record"], "id", start=highest_ids(store, "users")["users"] + 1)
+    numbered = with_new_ids(unknown, ["first_record"], store, "users")
     new_users = numbered.selectExpr("id", "nullif(first_record.nickname, '') AS nickname", "email")
 
     owners = new_users.selectExpr("email", "id AS user_id", "nickname AS user_name")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import parse_integer
 from rollbook.operators.frames import conform
-from rollbook.operators.ordering import number_rows
-from rollbook.plans.references import highest_ids
+from rollbook.plans.references import with_new_ids
 from rollbook.schema import RECORD_KEY
 from rollbook.sources.store import Target
 
@@ -44,8 +43,7 @@ def assign_ids(latest: DataFrame, store: Target) -> DataFrame:
     """Add each email's ``stored_id``, if any, and its ``id``. New users are numbered in order of first appearance."""
     matched = latest.join(stored_by_email(store.tables["users"], "id"), "email", "left")
     new_ones_first = [F.isnotnull("stored_id"), "first_record"]
-    numbered = number_rows(matched, new_ones_first, "id", start=highest_ids(store, "users")["users"] + 1)
-    return numbered.withColumn("id", F.coalesce("stored_id", "id"))
+    return with_new_ids(matched, new_ones_first, store, "users").withColumn("id", F.coalesce("stored_id", "id"))
 
 
 def upserted_users(users: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def _lines_within_splits(text: DataFrame) -> DataFrame:
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
-        "value AS line",
+        "IF(is_valid_utf8(value), value, raise_error(_metadata.file_path || ' is not UTF-8')) AS line",
         r"value IN ('', '\r') AS blank",
     ).withColumns({"from_closed": leaves_cell_open("line", False), "from_open": leaves_cell_open("line", True)})
 

@@ -63,9 +63,12 @@ def test_a_very_long_cell_comes_back_whole(spark, tmp_path):
     assert rows(records, "file_name", "notes", "file_id >= 0") == [("north + south 100%.csv", notes, True)]
 
 
-def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
-    (tmp_path / "1.csv").write_bytes(b'a\n"open\nmore\n')
-    with pytest.raises(Exception, match="never closed"):
+@pytest.mark.parametrize(
+    ("content", "complaint"), [(b'a\n"open\nmore\n', "never closed"), ("a\nMöbius\n".encode("cp1252"), "not UTF-8")]
+)
+def test_a_file_that_cannot_be_read_faithfully_is_an_error(spark, tmp_path, content, complaint):
+    (tmp_path / "1.csv").write_bytes(content)
+    with pytest.raises(Exception, match=complaint):
         read_uploads(spark, str(tmp_path), ["a"])
 
 
