@@ -14,6 +14,7 @@ from rollbook.plans.attendance.records import CELLS, raw_cells
 from rollbook.plans.outcome import Outcome
 from rollbook.schema import Reference, Tables, references_to
 from rollbook.scratch import materialize
+from rollbook.session import run_together
 from rollbook.sources.store import Change, Store, Target, for_run
 from rollbook.sources.text_files import write_named_files
 
@@ -70,9 +71,14 @@ def backout_change(store: Target, entries: DataFrame) -> Change:
         for table, lowest in lowest_ids.items()
         for reference in references_to(table, store.tables)
     )
-    if example := orphaned.agg(F.min(F.struct("reference", "id"))).first()[0]:
+    example, files = run_together(
+        store.spark,
+        lambda: orphaned.agg(F.min(F.struct("reference", "id"))).first()[0],
+        lambda: materialize(entries.select("file_id").distinct()),
+    )
+    if example:
         raise StillReferenced(f"{example.reference} still holds the id {example.id}; nothing was deleted")
-    return Change(delete={**deleted, MANIFEST: entries.select("file_id").distinct()})
+    return Change(delete={**deleted, MANIFEST: files})
 
 
 def count_entries(entries: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ _LISTING_KEY = ("file_id", *LISTING_CELLS)
 
 def is_missing(name: str) -> Column:
     """Whether a cell lacks a value: it is null, blank or a spreadsheet's failed lookup."""
-    return F.isnull(name) | stripped(name).isin("", NOT_AVAILABLE)
+    # Nearly every cell starts with a digit, which one comparison shows far more cheaply than stripping it.
+    starts_with_digit = F.expr(f"{name} >= '0' AND {name} < ':'")
+    return F.isnull(name) | (~starts_with_digit & stripped(name).isin("", NOT_AVAILABLE))
 
 
 def lacks_a_value() -> Column:
@@ -138,17 +140,24 @@ class Inspection:
     def summary(self) -> DataFrame:
         """Each file's verdict and number of records, and for a loadable file the scope of what it adds."""
         day = parse_date("start_date")
+        # Distinct counts multiply their input, so a file's events are first reduced to its few places.
+        places = self.events.groupBy("file_id", "org_id", "location_id").agg(
+            F.count("*").alias("events"),
+            *[F.sum(name).alias(name) for name in ("record_count", "q_count", "coq_count")],
+            F.min(day).alias("oldest"),
+            F.max(day).alias("newest"),
+        )
         figures = {
-            "event_count": F.count("*"),
+            "event_count": F.sum("events"),
             "attendance_count": F.sum("record_count"),
             "q_count": F.sum("q_count"),
             "coq_count": F.sum("coq_count"),
             "org_count": F.count_distinct("org_id"),
             "location_count": F.count_distinct("location_id"),
-            "oldest_date": F.min(day),
-            "newest_date": F.max(day),
+            "oldest_date": F.min("oldest"),
+            "newest_date": F.max("newest"),
         }
-        files = self.events.groupBy("file_id").agg(*[figure.alias(name) for name, figure in figures.items()])
+        files = places.groupBy("file_id").agg(*[figure.alias(name) for name, figure in figures.items()])
         return files.join(self.rejections(), "file_id", "left").selectExpr(
             "file_id",
             f"coalesce(verdict, '{LOADED}') AS verdict",
