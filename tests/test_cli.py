@@ -5,7 +5,7 @@ import pytest
 
 from rollbook.cli import main
 from rollbook.sources.store import Store
-from tests.builders import CLUB, emails, files_in, rows
+from tests.builders import CLUB, emails, files_in, requests, rows, write_table
 
 
 @pytest.fixture
@@ -68,3 +68,26 @@ def test_received_uploads_can_be_reported_on(run, tmp_path, capsys):
     run("receive", "post_rows", "--input", tmp_path)
     run("query", "missing_foreign_keys")
     assert "4242" in capsys.readouterr().out
+
+
+def test_a_staging_branch_takes_a_batched_import_and_leaves_its_source_alone(spark, root, tmp_path):
+    staging, untouched = str(tmp_path / "staging"), files_in(root)
+    (tmp_path / "5.csv").write_text("org_id,location_id,start_date,user_id,post_type\n7,3,2024-06-01,1,Q\n")
+    for arguments in (
+        ["branch", "--source", root],
+        ["import-in-batches", "--input", str(tmp_path / "5.csv")],
+        ["compact", "attendance"],
+        ["backout-scripts", "--output", str(tmp_path / "scripts")],
+    ):
+        main([*arguments, "--target", staging], spark)
+
+    tables = Store(spark, staging).tables
+    assert (tables["attendance"].count(), len(tables.files["attendance"].folders)) == (1, 1)
+    assert "DELETE FROM attendance WHERE id IN (1);" in (tmp_path / "scripts/backout_5.sql").read_text()
+    assert files_in(root) == untouched
+
+
+def test_a_stream_stops_once_it_has_caught_up(spark, root, run, tmp_path):
+    write_table(tmp_path / "1.parquet", "merge_requests", requests("org", (8, 7)))
+    run("stream", "merge-orgs", "--input", tmp_path)
+    assert rows(Store(spark, root).tables["org_request_verdicts"], "verdict") == [("accepted",)]
