@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import constant
-from rollbook.scratch import materialize
+from rollbook.scratch import is_materialized, materialize
+from rollbook.session import shuffle_partitions
 
 # Hot keys are found in a sample of about this many input bytes. The sample decides where rows go, never which stay.
 _SAMPLE_BYTES = 2 << 20
@@ -35,7 +36,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     fan_outs: dict[int, int] = {}
     if _has_large_input(rows) and not _fits_broadcast(table):
-        table = materialize(table.select(*keys) if how in ("semi", "anti") and not row_count else table)
+        if not is_materialized(table):
+            table = materialize(table.select(*keys) if how in ("semi", "anti") and not row_count else table)
         if not _fits_broadcast(table):
             fan_outs = _fan_outs(table.select(*keys, row_count) if row_count else _sampled_keys(rows, keys))
     if fan_outs:
@@ -109,11 +111,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def _task_count(rows: DataFrame) -> int:
     """One task per core or per megabyte of input, whichever is more, within the session's shuffle partitions."""
     spark = rows.sparkSession
-    return min(_shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, _input_bytes(rows) >> 20))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, _input_bytes(rows) >> 20))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -151,7 +149,7 @@ def _fan_outs(counted_keys: DataFrame) -> dict[int, int]:
     *keys, _ = counted_keys.columns
     totals = counted_keys.toDF(*keys, "_rows").rollup(_key_hash(keys)).agg(F.sum("_rows").alias("_rows"))
     commonest = dict(totals.orderBy(F.desc("_rows")).take(_MOST_SALTED_KEYS + 1))
-    rows_per_partition = commonest.pop(None, 0) / _shuffle_partitions(totals.sparkSession)
+    rows_per_partition = commonest.pop(None, 0) / shuffle_partitions(totals.sparkSession)
     piece = max(1.0, rows_per_partition / 2)
     return {key: math.ceil(count / piece) for key, count in commonest.items() if count > piece}
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +15,13 @@ from rollbook.session import run_together
 from rollbook.sources.paths import SharedPath
 
 _open_scope: ContextVar[list[SharedPath] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, which every executor reaches too."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -34,22 +29,25 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/rollbook/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written result, in their own session unless ``spark`` is given.
 
     Besides cutting the lineage, this tells the planner the true size of the result and lets later steps read only
-    the columns they need. The files go when the enclosing ``scratch_scope`` ends, or else with the application.
+    the columns they need. The files go on ``release``, when the enclosing ``scratch_scope`` ends, or else with the
+    application.
     """
     spark = spark or rows.sparkSession
     folder = fresh_folder(spark, "work")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     made = SharedPath(spark, folder)
     scope = _open_scope.get()
     if scope is None:
         made.delete_on_exit()
     else:
         scope.append(made)
-    return spark.read.schema(rows.schema).parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    _folders[written] = made
+    return written
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -57,6 +55,25 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *[partial(materialize, frame) for frame in frames])
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether this very frame came from ``materialize``."""
+    return rows in _folders
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if frame in _folders:
+            _folders.pop(frame).delete()
+
+
+def distill(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove everything that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what ``materialize`` wrote inside the block when it ends, so that long-running jobs do not pile it up."""

@@ -47,11 +47,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode("utf-8"))
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file under another name and rename it, so that readers see all of it or nothing."""
         draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.tmp")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
