@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.byte_bpe import encode_texts
+from rollbook.llm.context_tree import ContextTreeModel
+from rollbook.llm.decontamination import find_contamination
+from rollbook.llm.jaccard import near_duplicate_groups
 from rollbook.llm.language import identify_languages, train_language_model
+from rollbook.llm.licenses import scan_licenses
+from rollbook.llm.neighbours import nearest_neighbours
+from rollbook.llm.scoring import score_documents
 from rollbook.llm.sharding import assign_shards, write_shards
 from rollbook.llm.token_counts import count_tokens
 from rollbook.llm.token_files import read_token_files, tokenize, write_token_files
+from rollbook.llm.word_model import WordModel
 from rollbook.scratch import fresh_folder
 
 CONTEXT_TOKENS = 512
@@ -45,6 +52,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents link whose three-word shingles agree to nine tenths."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), words=3, threshold=0.9)
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to shards, and give each one's place there and its shard if one were added."""
     written = write_shards(read_table(spark, sf_dir, "documents"), fresh_folder(spark, "shards"), SHARDS)
@@ -66,6 +78,48 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document declares, with the place and containment of its first notice."""
+    scanned = scan_licenses(read_table(spark, sf_dir, "documents"))
+    first = F.expr("array_min(transform(matches, m -> struct(m.start, m.stop, m.license, m.containment)))")
+    return scanned.withColumn("first", first).selectExpr(
+        "doc_id",
+        "CAST(size(licenses) AS BIGINT) AS n_licenses",
+        "array_join(licenses, ',') AS licenses",
+        "first.license AS first_license",
+        "first.containment AS containment",
+        "first.start AS start_word",
+        "first.stop AS stop_word",
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a word unigram model and a context tree, both without a held-out fifth."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", _in_fold(1, folds=5))
+    training = docs.where("NOT held_out")
+    models = WordModel(training), ContextTreeModel(training, by_words=True)
+    return score_documents(docs, *models, keep=["doc_id", "held_out"])
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "CAST(size(item_ids) AS BIGINT) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS ARRAY<STRING>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """A null ``doc_id`` is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
