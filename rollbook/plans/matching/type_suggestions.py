@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import WHITE_SPACE
 from rollbook.plans.matching.holdout import is_held_out
 from rollbook.scratch import materialize
-from rollbook.session import run_together
 
 # Only this many of the most used event types are suggested.
 CLASS_COUNT = 8
-# The model knows this many of the commonest words at most. Rare ones, mostly names, would only add noise.
-VOCABULARY_SIZE, RARE_BELOW = 20_000, 5
+# Every word counts, in one of this many hashed buckets. Most stay empty, so each is smoothed only a little.
+WORD_BUCKETS, SMOOTHING = 1 << 16, 0.1
 
 
 def suggest_types(instances: DataFrame, type_links: DataFrame, model_folder: str) -> DataFrame:
@@ -52,29 +51,17 @@ def suggest_with_saved_model(instances: DataFrame, model_folder: str) -> DataFra
 
 def train_model(labelled: DataFrame, fallback: int | None) -> PipelineModel:
     """Naive Bayes over word counts, which trains in one pass; with nothing to learn from, ``fallback``."""
-    examples = _with_words(labelled)
-    types, vocabulary = run_together(
-        labelled.sparkSession,
-        lambda: labelled.selectExpr("sort_array(collect_set(label))").first()[0],
-        lambda: _vocabulary(examples),
-    )
-    if not vocabulary:
+    types = labelled.selectExpr("sort_array(collect_set(label))").first()[0]
+    if not types:
         return PipelineModel([_suggest("NULL" if fallback is None else str(fallback))])
     type_list = f"array({', '.join(f'{type_id}L' for type_id in types)})"
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
-        NaiveBayes(labelCol="class_number"),
+        HashingTF(numFeatures=WORD_BUCKETS, inputCol="words", outputCol="features"),
+        NaiveBayes(labelCol="class_number", smoothing=SMOOTHING),
         _suggest(f"{type_list}[CAST(prediction AS INT)]"),
     ]
     class_number = F.expr(f"array_position({type_list}, label) - 1")
-    return Pipeline(stages=stages).fit(examples.withColumn("class_number", class_number))
-
-
-def _vocabulary(examples: DataFrame) -> list[str]:
-    """Chosen here because Spark's own vectorizer breaks ties differently from run to run."""
-    counts = examples.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    return [word for word, count in commonest if count >= min(RARE_BELOW, commonest[0][1])]
+    return Pipeline(stages=stages).fit(_with_words(labelled).withColumn("class_number", class_number))
 
 
 def _suggest(type_id: str) -> SQLTransformer:
