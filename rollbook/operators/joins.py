@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import constant
-from rollbook.scratch import is_materialized, materialize
+from rollbook.scratch import materialize
 from rollbook.session import shuffle_partitions
 
 # Hot keys are found in a sample of about this many input bytes. The sample decides where rows go, never which stay.
@@ -19,6 +19,12 @@ _SMALLEST_SAMPLE = 1e-5
 _MOST_SALTED_KEYS = 1_000
 # A task that pairs the rows of a large group takes about this many from each side.
 TILE_ROWS = 1_000
+# A stream cannot be sampled ahead, so all its keys are spread over this many partitions.
+_STREAM_FAN_OUT = 32
+
+# The fan-outs of the latest samples, by the plan that gave their keys and the number of partitions.
+_sampled_fan_outs: dict[tuple[int, int], dict[int, int]] = {}
+_SAMPLES_KEPT = 256
 
 
 def lookup(
@@ -26,33 +32,41 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table with few rows per key, as ``left``, ``inner``, ``semi`` or ``anti``.
 
-    While a side is within the session's broadcast limit this is a plain join, which Spark broadcasts. A table that
-    might be beyond it is materialized to learn its true size. If it is too large, the rows of each hot key are salted
-    over several partitions, and the table's rows for that key go to all of them.
+    While a side is within the session's broadcast limit this is a plain join, which Spark broadcasts. A computed table
+    that might be beyond it is materialized to learn its true size. If it is too large, the rows of each hot key are
+    salted over several partitions, and the table's rows for that key go to all of them.
 
-    Hot keys are found by sampling the rows, unless ``row_count`` names a column of the table that has counted them.
-    The rows keep their column order; the table's other columns follow.
+    Hot keys are found by sampling the rows, once per table and key, unless ``row_count`` names a column of the table
+    that has counted them. The rows keep their column order; the table's other columns follow.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    fan_outs: dict[int, int] = {}
-    if _has_large_input(rows) and not _fits_broadcast(table):
-        if not is_materialized(table):
-            table = materialize(table.select(*keys) if how in ("semi", "anti") and not row_count else table)
-        if not _fits_broadcast(table):
-            fan_outs = _fan_outs(table.select(*keys, row_count) if row_count else _sampled_keys(rows, keys))
-    if fan_outs:
-        fan_out = _fan_out(_key_hash(keys), fan_outs)
+    if how in ("semi", "anti"):
+        table = table.select(*keys, *filter(None, [row_count]))
+    table, is_shuffled = _sized(rows, table)
+    fan_out = None
+    if is_shuffled and rows.isStreaming:
+        fan_out = F.lit(min(_STREAM_FAN_OUT, shuffle_partitions(rows.sparkSession)))
+    elif is_shuffled:
+        fan_out = _fan_out(keys, _fan_outs(table.select(*keys, row_count)) if row_count else _sample(rows, keys))
+    if fan_out is None:
+        joined = rows.join(table, keys, how)
+    else:
         # The salt is the input partition: it also spreads rows that are exact copies, and a retry repeats it.
         salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), fan_out))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
         joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-    else:
-        joined = rows.join(table, keys, how)
     if rows.columns[: len(keys)] == keys:
         return joined
     return joined.selectExpr(*[f"`{name}`" for name in dict.fromkeys(rows.columns + joined.columns)])
 
 
+def reusable_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for a result that is read several times: a shuffle is done once and kept, a broadcast just redone."""
+    table, is_shuffled = _sized(rows, table)
+    joined = lookup(rows, table, on, how)
+    return materialize(joined) if is_shuffled else joined
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], ids: tuple[str, str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -124,8 +138,24 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def _has_large_input(rows: DataFrame) -> bool:
-    """A stream's batches are bounded by its trigger, so a stream never counts as large."""
-    return not rows.isStreaming and _input_bytes(rows) > _broadcast_limit(rows.sparkSession)
+    return rows.isStreaming or _input_bytes(rows) > _broadcast_limit(rows.sparkSession)
+
+
+def _sized(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table in a form whose size is known, if that matters, and whether joining it to the rows takes a shuffle."""
+    if not _has_large_input(rows) or _fits_broadcast(table):
+        return table, False
+    if not _is_projection(table):
+        table = materialize(table)
+    return table, not _fits_broadcast(table)
+
+
+def _is_projection(table: DataFrame) -> bool:
+    """Whether it has one row for each row of some files, so that writing it again would tell nothing new."""
+    plan = table._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -134,9 +164,15 @@ def _input_bytes(rows: DataFrame) -> int:
     return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
-def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    fraction = min(1.0, max(_SMALLEST_SAMPLE, _SAMPLE_BYTES / max(1, _input_bytes(rows))))
-    return rows.select(*keys, F.lit(1)).sample(fraction, seed=0)
+def _sample(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    counted = rows.select(*keys, F.lit(1))
+    origin = counted._jdf.queryExecution().optimizedPlan().semanticHash(), shuffle_partitions(rows.sparkSession)
+    if (fan_outs := _sampled_fan_outs.get(origin)) is None:
+        if len(_sampled_fan_outs) >= _SAMPLES_KEPT:
+            _sampled_fan_outs.clear()
+        fraction = min(1.0, max(_SMALLEST_SAMPLE, _SAMPLE_BYTES / max(1, _input_bytes(rows))))
+        fan_outs = _sampled_fan_outs[origin] = _fan_outs(counted.sample(fraction, seed=0))
+    return fan_outs
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -154,7 +190,10 @@ def _fan_outs(counted_keys: DataFrame) -> dict[int, int]:
     return {key: math.ceil(count / piece) for key, count in commonest.items() if count > piece}
 
 
-def _fan_out(key_hash: Column, fan_outs: dict[int, int]) -> Column:
+def _fan_out(keys: Sequence[str], fan_outs: dict[int, int]) -> Column | None:
+    if not fan_outs:
+        return None
+    key_hash = _key_hash(keys)
     by_hash = F.map_from_arrays(
         constant(list(fan_outs), "ARRAY<BIGINT>"), constant(list(fan_outs.values()), "ARRAY<INT>")
     )

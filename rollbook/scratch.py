@@ -55,11 +55,6 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *[partial(materialize, frame) for frame in frames])
 
 
-def is_materialized(rows: DataFrame) -> bool:
-    """Whether this very frame came from ``materialize``."""
-    return rows in _folders
-
-
 def release(*frames: DataFrame) -> None:
     """Remove the files behind results of ``materialize`` that nothing will read again. Other frames are left alone."""
     for frame in frames:
