@@ -1,7 +1,7 @@
 """Finding the pairs of similar texts within a group without comparing all pairs.
 
 Both joins take rows with ``id``, ``text`` and a group column. They compare each different text once, however many
-rows hold it, and only with texts that share a key with it. Larger groups get more selective keys.
+rows hold it, and only with texts that share a key with it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from rollbook.functions.keys import digest
 from rollbook.functions.text import words
 from rollbook.operators.frames import constant, union_all
 from rollbook.operators.joins import lookup, pairs_within, spread, suffixed, tiled_join
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, materialize_all
 
 MAX_EDITS = 2
 # Texts are cut into few pieces, which needs few keys, unless their group has more different texts than this.
@@ -26,8 +26,7 @@ _FEW_PIECES, _MANY_PIECES = 3, 6
 WORDS_PER_SEQUENCE = 3
 # The chance of missing a pair whose similarity is exactly at the threshold. It falls quickly above the threshold.
 _MISS_CHANCE = 1e-4
-# Unrelated texts are taken to share about this much when the keys are sized; it affects only speed.
-_BACKGROUND_SIMILARITY = 0.125
+_HASHES_PER_BAND = 6
 
 
 def within_two_edits(rows: DataFrame, group: str, large_group: int = LARGE_GROUP) -> DataFrame:
@@ -41,10 +40,12 @@ def within_two_edits(rows: DataFrame, group: str, large_group: int = LARGE_GROUP
     cut = spread(lookup(texts, pieces, group), group, "text")
 
     growths = [pair for pair in product(range(-1, 3), repeat=2) if sum(pair) >= 0 and sum(map(abs, pair)) <= MAX_EDITS]
-    shorter = _intact_piece_keys(cut, group, [(0, 0)]).withColumnRenamed("text", "text_a")
-    longer = _intact_piece_keys(cut, group, growths).withColumnRenamed("text", "text_b")
+    shorter, longer = materialize_all(
+        _intact_piece_keys(cut, group, [(0, 0)]).withColumnRenamed("text", "text_a"),
+        _intact_piece_keys(cut, group, growths).withColumnRenamed("text", "text_b"),
+    )
     near = (
-        lookup(longer, shorter.hint("merge"), [group, "key"], "inner")
+        tiled_join(longer, shorter, [group, "key"], ("text_b", "text_a"))
         .where("length(text_a) < length(text_b) OR text_a < text_b")
         .select(group, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
         .where("distance > 0")
@@ -61,8 +62,7 @@ def sharing_word_sequences(rows: DataFrame, group: str, threshold: float) -> Dat
     Jaccard similarity. Texts with the same sequences are always paired. Every text must have three words or more.
     """
     texts = materialize(rows.groupBy(group, "text").agg(F.min("id").alias("id"), F.count("*").alias("count")))
-    largest_group = texts.groupBy(group).count().agg(F.max("count")).first()[0] or 1
-    bands = materialize(_band_keys(spread(texts, "id"), group, *_band_shape(largest_group, threshold)))
+    bands = materialize(_band_keys(spread(texts, "id"), group, threshold))
     candidates = materialize(pairs_within(bands, [group, "band"], "id").select(group, "id_a", "id_b").distinct())
 
     whole_texts = texts.select("id", "text")
@@ -112,14 +112,10 @@ def _intact_piece_keys(texts: DataFrame, group: str, growths: list[tuple[int, in
     )
 
 
-def _band_shape(largest_group: int, threshold: float) -> tuple[int, int]:
-    """Hashes per band, enough that a text meets about one stranger per band, and the bands that recall then needs."""
-    hashes = min(10, max(3, math.ceil(math.log(largest_group, 1 / _BACKGROUND_SIMILARITY))))
-    return hashes, 1 if threshold >= 1 else math.ceil(math.log(_MISS_CHANCE, 1 - threshold**hashes))
-
-
-def _band_keys(texts: DataFrame, group: str, hashes: int, bands: int) -> DataFrame:
-    minima = [[f"min(xxhash64({band}, {seed}, sequence))" for seed in range(hashes)] for band in range(bands)]
+def _band_keys(texts: DataFrame, group: str, threshold: float) -> DataFrame:
+    """The number of bands follows from the threshold alone, so whether a pair is found never depends on other rows."""
+    bands = 1 if threshold >= 1 else math.ceil(math.log(_MISS_CHANCE, 1 - threshold**_HASHES_PER_BAND))
+    minima = [[f"min(xxhash64({band}, {seed}, sequence))" for seed in range(_HASHES_PER_BAND)] for band in range(bands)]
     keys = ", ".join(f"xxhash64({', '.join(band)})" for band in minima)
     return (
         texts.select("id", group, words("text").alias("words"))
