@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import cycle
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.graph import follow_pointers
-from rollbook.operators.joins import lookup
+from rollbook.operators.graph import connected_components, follow_pointers
+from rollbook.operators.joins import lookup, spread
 from rollbook.operators.ordering import number_rows
 from rollbook.plans.merges import rules
 from rollbook.plans.merges.requests import ENTITIES, check_requests, members
@@ -72,13 +71,17 @@ def replay_requests(requests: DataFrame, tables: Tables, turns_in_sequence: int
 
     A request fails exactly if an earlier, successful one has deleted one of its entities. A parallel pass settles all
     requests that wait for nothing, and whole chains of those that wait for just one other. Requests that wait for
-    several could take a pass each, so every second pass plays the earliest ``turns_in_sequence`` open turns out.
+    several could take a pass each, so every second pass plays them out in order: each group that shares entities on
+    its own, side by side with the others, and of a large group only its earliest ``turns_in_sequence`` turns.
     """
     claims = _claims(requests, tables)
-    passes = cycle([_certain_to_apply, partial(_applied_in_earliest_turns, turns=turns_in_sequence)])
     deletions, undecided = [claims.limit(0)], claims
-    while not undecided.isEmpty():
-        applied = materialize(next(passes)(undecided))
+    for done in count():
+        if undecided.isEmpty():
+            break
+        if done == 1:
+            undecided = _with_groups(undecided)
+        applied = materialize(_played_out(undecided, turns_in_sequence) if done % 2 else _certain_to_apply(undecided))
         deletions.append(undecided.where("deletes").join(applied, "turn", "semi"))
         decided = applied.union(_blocked(undecided, deletions[-1]).select("turn"))
         undecided = materialize(undecided.join(decided, "turn", "anti"))
@@ -127,26 +130,37 @@ def _certain_to_apply(undecided: DataFrame) -> DataFrame:
     return unthreatened.union(alternate.select("node"))
 
 
-def _applied_in_earliest_turns(undecided: DataFrame, turns: int) -> DataFrame:
-    """The earliest open turns wait only for each other, so one task can take a bounded number of them in order."""
+def _with_groups(undecided: DataFrame) -> DataFrame:
+    """Add each claim's ``group``. Requests of different groups share no entity, and so cannot affect each other."""
+    firsts = undecided.groupBy(*_ENTITY).agg(F.min("turn").alias("a"), F.count("*").alias("claims"))
+    links = lookup(undecided, firsts, _ENTITY, row_count="claims").selectExpr("a", "turn AS b")
+    grouped = undecided.join(connected_components(links).toDF("turn", "group"), "turn", "left")
+    return materialize(grouped.withColumn("group", F.coalesce("group", "turn")))
+
+
+def _played_out(undecided: DataFrame, turns: int) -> DataFrame:
+    """A group's earliest open turns wait only for each other, so a task can take a bounded number of them in order."""
 
     def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gone = set()
+        current, gone = None, set()
         for batch in batches:
             applied = []
-            for turn, kind, needed, deleted in batch.itertuples(index=False):
-                if gone.isdisjoint((kind, entity_id) for entity_id in needed):
-                    gone.update((kind, entity_id) for entity_id in deleted)
+            for group, turn, needed, deleted in batch.itertuples(index=False):
+                if group != current:
+                    current, gone = group, set()
+                if gone.isdisjoint(needed):
+                    gone.update(deleted)
                     applied.append(turn)
             yield pd.DataFrame({"turn": applied}, dtype="int64")
 
-    first_turn = undecided.agg(F.min("turn")).first()[0]
+    groups = undecided.groupBy("group").agg(F.min("turn").alias("first"), F.expr("count_if(NOT is_old) AS requests"))
     earliest = (
-        undecided.where(F.col("turn") < first_turn + turns)
-        .groupBy("turn", "kind")
+        lookup(undecided, groups, "group", row_count="requests")
+        .where(f"requests <= {turns} OR turn < first + {turns}")
+        .groupBy("group", "turn")
         .agg(F.expr("collect_list(id) AS needed"), F.expr("collect_list(id) FILTER (WHERE deletes) AS deleted"))
     )
-    return earliest.repartition(1).sortWithinPartitions("turn").mapInPandas(play, "turn BIGINT")
+    return spread(earliest, "group").sortWithinPartitions("group", "turn").mapInPandas(play, "turn BIGINT")
 
 
 def _blocked(claims: DataFrame, deletions: DataFrame) -> DataFrame:
