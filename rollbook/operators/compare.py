@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.keys import digest
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, reusable_lookup
 from rollbook.scratch import materialize
 
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 # A digest is summed in lanes narrow enough that a trillion rows cannot overflow 64 bits.
 _LANES, _LANE_BITS = 8, 24
+_COPIES_PER_BLOCK = 10_000
 
 
 def count_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -39,13 +40,21 @@ def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
         differing = old.join(new, list(key), "full").where("old IS DISTINCT FROM new")
         return differing.selectExpr(f"{change} AS change", "old", "new", "1L AS copies")
     differing = count_before_and_after(old.toDF("row"), new.toDF("row")).where("rows_before <> rows_after")
-    steps = "IF(rows_after < rows_before, sequence(0, rows_after), sequence(1, rows_after - rows_before))"
-    return differing.withColumn("step", F.explode(F.expr(steps))).selectExpr(
-        f"IF(step = 0, '{DELETED}', '{INSERTED}') AS change",
-        "IF(step = 0, row, NULL) AS old",
-        "IF(step = 0, NULL, row) AS new",
-        "IF(step = 0, rows_before, 1) AS copies",
+    rarer = "rows_after < rows_before"
+    steps = differing.selectExpr(
+        f"stack(2, '{DELETED}', row, NULL, rows_before, IF({rarer}, 1L, 0L), "
+        f"'{INSERTED}', NULL, row, 1L, IF({rarer}, rows_after, rows_after - rows_before)) "
+        "AS (change, old, new, copies, times)"
     )
+    return _repeated(steps, "times")
+
+
+def without_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows less one equal row for each of the ``copies``. Nulls are equal, and only matching rows are shuffled."""
+    hashed, hashes = (frame.withColumn("_hash", F.xxhash64(*rows.columns)) for frame in (rows, copies))
+    marked = reusable_lookup(hashed, hashes.selectExpr("_hash", "true AS _matches").distinct(), "_hash")
+    matching, others = (marked.where(test).drop("_hash", "_matches") for test in ("_matches", "_matches IS NULL"))
+    return others.union(matching.exceptAll(copies))
 
 
 def copied_groups(rows: DataFrame, group: str, content: Sequence[str]) -> DataFrame:
@@ -60,3 +69,11 @@ def copied_groups(rows: DataFrame, group: str, content: Sequence[str]) -> DataFr
     groups = materialize(digests.groupBy(group).agg(fingerprint.alias("_fingerprint")))
     originals = groups.groupBy("_fingerprint").agg(F.min(group).alias("original"))
     return lookup(groups, originals, "_fingerprint").where(f"{group} <> original").drop("_fingerprint")
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as that column says. Blocks of copies are dealt out first, so no task makes all of them."""
+    block = F.explode(F.expr(f"sequence(0, ({times} - 1) DIV {_COPIES_PER_BLOCK})"))
+    blocks = rows.where(f"{times} > 0").withColumn("_block", block).hint("rebalance")
+    copy = F.explode(F.expr(f"sequence(1, least({_COPIES_PER_BLOCK}, {times} - _block * {_COPIES_PER_BLOCK}))"))
+    return blocks.withColumn("_copy", copy).drop(times, "_block", "_copy")
