@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 import time
@@ -14,19 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.operators.frames import conform, constant_rows
-from rollbook.plans.attendance import backout, corrections, imports, incremental
-from rollbook.plans.attendance.load import MANIFEST
-from rollbook.plans.audits import repairs
+from rollbook.plans.attendance import backout, corrections, imports, incremental, ledger, scripts
+from rollbook.plans.audits import orphans, repairs
 from rollbook.plans.catalog import QUERIES
 from rollbook.plans.matching import clusters
-from rollbook.plans.merges import chains, folding, jobs
+from rollbook.plans.merges import chains, folding, jobs, undo
 from rollbook.plans.merges.requests import read_requests
 from rollbook.plans.outcome import Outcome
 from rollbook.plans.users import history
 from rollbook.plans.users import imports as user_imports
 from rollbook.schema import INPUT_TABLES, Tables
 from rollbook.session import build_session
-from rollbook.sources.csv_files import file_id_of
+from rollbook.sources.csv_files import Upload
 from rollbook.sources.database import Database, extract_snapshot, publish_store
 from rollbook.sources.store import Change, Store, open_store
 from rollbook.streaming import attendance as attendance_streams
@@ -55,6 +55,7 @@ JOBS = {
     "merge-user-clusters": (clusters.merge_user_clusters, None),
     "backfill-nicknames": (repairs.backfill_nicknames, None),
     "link-chat-accounts": (repairs.link_chat_accounts, None),
+    "repair-orphans": (orphans.repair_orphan_references, None),
 }
 STREAMS = {
     "import-attendance": (attendance_streams.import_continuously, "post_rows"),
@@ -67,7 +68,7 @@ STREAMS = {
 _CSV_READERS = {
     "post_rows": imports.read_files,
     "user_rows": user_imports.read_user_files,
-    "merge_requests": read_requests,
+    "merge_requests": lambda *arguments: Upload(read_requests(*arguments), None),
 }
 
 
@@ -102,9 +103,14 @@ def _parser() -> ArgumentParser:
     command = add("import-in-batches", _import_in_batches, _input_options)
     command.add_argument("--batches", type=int, default=10)
     command = add("onboard", _onboard, _input_options, _job_options)
-    command.add_argument("--users", required=True, help="the user files")
+    command.add_argument("--users", required=True, action="append", help="the user files")
     command = add("back-out", _back_out, _job_options)
-    command.add_argument("files", nargs="+", metavar="FILE", help="an imported file's name or id")
+    chosen = command.add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--file", nargs="+", help="an imported file's path, or its name if only one import has it")
+    chosen.add_argument("--id", nargs="+", type=int, help="an import's id, as list-imports shows it")
+    add("list-imports", _list_imports, _report_options)
+    command = add("undo-user-merges", _undo_user_merges, _job_options)
+    command.add_argument("requests", nargs="+", type=int, metavar="REQUEST_ID")
     command = add("backout-scripts", _write_backout_scripts)
     command.add_argument("--output", required=True, metavar="FOLDER")
     command = add("merge", _merge_one, _job_options)
@@ -130,7 +136,7 @@ def _parser() -> ArgumentParser:
 
 
 def _input_options(command: ArgumentParser) -> None:
-    command.add_argument("--input", required=True, help="a file, folder or glob")
+    command.add_argument("--input", required=True, action="append", help="a file, folder or glob; may be repeated")
     command.add_argument("--format", choices=["csv", "parquet"], default="csv")
     command.add_argument("--header", action="append", default=[], metavar="COLUMN=TEXT", help="a column's CSV header")
 
@@ -153,32 +159,52 @@ def _database_options(command: ArgumentParser) -> None:
 def _run_listed_job(job: Callable[..., Outcome], table: str | None, spark: SparkSession, options: Namespace) -> None:
     if getattr(options, "unique_keys", None):
         job = partial(job, unique_keys=options.unique_keys)
-    _run_job(job, [_read_input(spark, table, options.input, options)] if table else [], spark, options)
+    if not table:
+        return _run_job(job, [], spark, options)
+    records, sources = _read_input(spark, table, options.input, options)
+    if "sources" in inspect.signature(job).parameters:
+        job = partial(job, sources=sources)
+    _run_job(job, [records], spark, options, {} if sources is None else {"files": sources})
 
 
 def _import_in_batches(spark: SparkSession, options: Namespace) -> None:
     """Commit attendance files over several commits. Start it again to finish a run that stopped."""
-    uploads = _read_input(spark, "post_rows", options.input, options)
-    imports.import_in_batches(uploads, open_store(spark, options.target), options.batches)
+    uploads, sources = _read_input(spark, "post_rows", options.input, options)
+    imports.import_in_batches(uploads, open_store(spark, options.target), options.batches, sources)
 
 
 def _onboard(spark: SparkSession, options: Namespace) -> None:
     """Import users, then attendance files that may name people by email."""
-    users = _read_input(spark, "user_rows", options.users, options)
-    _run_job(corrections.onboard, [users, _read_input(spark, "post_rows", options.input, options)], spark, options)
+    users, _ = _read_input(spark, "user_rows", options.users, options)
+    uploads, sources = _read_input(spark, "post_rows", options.input, options)
+    _run_job(partial(corrections.onboard, sources=sources), [users, uploads], spark, options)
 
 
 def _back_out(spark: SparkSession, options: Namespace) -> None:
-    """Undo the imports of the given attendance files."""
-    names = [{"name": f"{file}.csv" if file.isdigit() else Path(file).name} for file in options.files]
-    files = constant_rows(spark, names, "name STRING").select(file_id_of("name").alias("file_id"))
-    _run_job(backout.back_out_files, [files], spark, options)
+    """Undo the given attendance imports."""
+    if options.file:
+        runs = ledger.runs_named(open_store(spark, options.target).tables, options.file)
+    else:
+        runs = constant_rows(spark, [{"import_id": number} for number in options.id], "import_id BIGINT")
+    _run_job(backout.back_out_runs, [runs], spark, options)
+
+
+def _list_imports(spark: SparkSession, options: Namespace) -> None:
+    """Show the ledger of attendance imports."""
+    report = backout.run_report(open_store(spark, options.target).tables)
+    _present({"imports": report.orderBy("import_id")}, {}, options)
+
+
+def _undo_user_merges(spark: SparkSession, options: Namespace) -> None:
+    """Take back the user merges with the given request ids."""
+    requests = constant_rows(spark, [{"request_id": number} for number in options.requests], "request_id BIGINT")
+    _run_job(undo.undo_user_merges, [requests], spark, options)
 
 
 def _write_backout_scripts(spark: SparkSession, options: Namespace) -> None:
-    """Write an SQL script for each imported attendance file that deletes what it added."""
-    store = open_store(spark, options.target)
-    backout.write_backout_scripts(store.tables[MANIFEST], options.output, store.root)
+    """Write an SQL script for each attendance import that stands, which deletes what it added."""
+    tables = open_store(spark, options.target).tables
+    scripts.write_backout_scripts(ledger.live_runs(tables), tables[ledger.MANIFEST], options.output)
 
 
 def _merge_one(spark: SparkSession, options: Namespace) -> None:
@@ -190,7 +216,7 @@ def _merge_one(spark: SparkSession, options: Namespace) -> None:
 
 def _receive(spark: SparkSession, options: Namespace) -> None:
     """Keep uploads or merge requests as a table of the store, for queries to report on."""
-    rows = _read_input(spark, options.table, options.input, options)
+    rows, _ = _read_input(spark, options.table, options.input, options)
     declared = StructType.fromDDL(INPUT_TABLES[options.table])
     open_store(spark, options.target).commit(Change(replace={options.table: conform(rows, declared)}))
 
@@ -231,20 +257,23 @@ def _database(spark: SparkSession, options: Namespace) -> Database:
     return Database(spark, options.url, json.loads(options.properties.read_text()) if options.properties else {})
 
 
-def _read_input(spark: SparkSession, table: str, path: str, options: Namespace) -> DataFrame:
+def _read_input(spark: SparkSession, table: str, paths: Sequence[str], options: Namespace) -> Upload:
     if options.format == "parquet":
-        return spark.read.parquet(path)
-    rows = _CSV_READERS[table](spark, path, dict(renaming.split("=", 1) for renaming in options.header))
-    if "file_name" in rows.columns:
-        rows.where("row_idx = 1").select("file_id", "file_name").orderBy("file_id").show(truncate=False)
-    return rows
+        return Upload(spark.read.parquet(*paths), None)
+    return _CSV_READERS[table](spark, paths, dict(renaming.split("=", 1) for renaming in options.header))
 
 
-def _run_job(job: Callable[..., Outcome], inputs: Sequence[DataFrame], spark: SparkSession, options: Namespace) -> None:
+def _run_job(
+    job: Callable[..., Outcome],
+    inputs: Sequence[DataFrame],
+    spark: SparkSession,
+    options: Namespace,
+    also_shown: Tables | None = None,
+) -> None:
     store = open_store(spark, options.target)
     before = store.tables
     outcome = job(*inputs, store, commit=options.commit)
-    shown = {"summary": outcome.summary}
+    shown = {**(also_shown or {}), "summary": outcome.summary}
     shown |= {name: rows for name, rows in outcome.reports.items() if name.endswith(("violations", "verdicts"))}
     if options.diff:
         shown |= {f"changes_to_{name}": rows for name, rows in outcome.differences(before).items()}

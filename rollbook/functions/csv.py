@@ -1,39 +1,22 @@
-"""The CSV dialect of spreadsheet exports: commas, cells quoted where needed, quotes doubled, no escape character.
-
-These are plain column expressions because Spark's own CSV routines alter some cells: they rewrite quoted line breaks
-and treat U+FFFF as the end of a record.
-"""
+"""The CSV dialect of spreadsheet exports: commas, cells quoted where needed, quotes doubled, no escape character."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quote opens a cell only as the cell's first character; anywhere else it is ordinary text.
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_ENDS_IN_OPEN_CELL = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
-_CELL = rf'\G,(?:"({_INSIDE_QUOTES})")?([^,]*+)'
-
-
-def leaves_cell_open(line: str, starts_in_cell: bool) -> Column:
-    """Whether a quoted cell is still open at the end of a line, given whether one was open at its start."""
-    text = F.concat(F.lit('"'), line) if starts_in_cell else F.col(line)
-    return F.when(F.contains(line, F.lit('"')), text.rlike(_ENDS_IN_OPEN_CELL)).otherwise(starts_in_cell)
 
+def join_record(cells: Column | str) -> Column:
+    """One record from an array of cells. Nulls are written as empty cells.
 
-def split_record(record: str) -> Column:
-    """The cells of one record, without their quoting."""
-    text = F.concat(F.lit(","), record)
-    quoted, bare = (F.regexp_extract_all(text, F.lit(_CELL), group) for group in (1, 2))
-    unquoted = F.zip_with(quoted, bare, lambda inner, rest: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest))
-    return F.when(F.contains(record, F.lit('"')), unquoted).otherwise(F.split(record, ","))
-
+    This is a plain column expression because Spark's own CSV routines rewrite quoted line breaks.
+    """
 
-def join_record(cells: Column | str) -> Column:
-    """One record from an array of cells. Nulls are written as empty cells."""
+    def needs_quotes(text: Column) -> Column:
+        return text.contains('"') | text.contains(",") | text.contains("\n") | text.contains("\r")
 
     def quoted_if_needed(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+        return F.when(needs_quotes(cell), quoted).otherwise(cell)
 
     return F.array_join(F.transform(cells, quoted_if_needed), ",", "")

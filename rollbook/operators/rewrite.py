@@ -8,12 +8,14 @@ also an ``old_id``. The operators return the table's *fates*: every stored row w
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup, materialize_if_large
+from rollbook.operators.joins import lookup, reusable_lookup
+from rollbook.scratch import materialize
 
 KEEP, UPDATE, DELETE = "keep", "update", "delete"
 
@@ -28,22 +30,41 @@ def survivor_rows(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
     return lookup(rows.withColumnRenamed(column, "new_id"), pairs.select("new_id").distinct(), "new_id", "semi")
 
 
-def with_kept_rows(changes: DataFrame, rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
-    """Complete the decided fates of the affected rows with all the other rows."""
-    kept = lookup(rows, pairs.selectExpr(f"old_id AS {column}"), column, "anti")
-    return union_all([kept.withColumn("action", F.lit(KEEP)), changes])
+class Parties(NamedTuple):
+    """A table's rows by their part in the merges. The ``survivors`` rows, by ``new_id``, are also among the kept."""
+
+    affected: DataFrame
+    survivors: DataFrame
+    kept: DataFrame
+
+    @staticmethod
+    def of(rows: DataFrame, column: str, pairs: DataFrame) -> Parties:
+        """All three from one join."""
+        survivors = pairs.selectExpr(f"new_id AS {column}", "true AS _survives").distinct()
+        marked = reusable_lookup(rows, union_all([pairs.withColumnRenamed("old_id", column), survivors]), column)
+        added = [name for name in marked.columns if name not in rows.columns]
+        return Parties(
+            marked.where("new_id IS NOT NULL").drop("_survives"),
+            marked.where("_survives").drop(*added).withColumnRenamed(column, "new_id"),
+            marked.where("new_id IS NULL").drop(*added),
+        )
+
+    def fates(self, changes: DataFrame) -> DataFrame:
+        """Complete the decided fates of the affected rows, which are worked out only once, with all the other rows."""
+        return union_all([self.kept.withColumn("action", F.lit(KEEP)), materialize(changes)])
 
 
 def repoint(rows: DataFrame, column: str, pairs: DataFrame, only: Column | None = None) -> DataFrame:
     """Fates in which every row that holds an old id, and meets ``only`` if given, moves to the survivor."""
     old_id = F.col(column) if only is None else F.when(only, F.col(column))
-    paired = lookup(rows.withColumn("old_id", old_id), pairs, "old_id").drop("old_id")
+    paired = reusable_lookup(rows.withColumn("old_id", old_id), pairs, "old_id").drop("old_id")
     return paired.withColumn("action", F.when(F.isnull("new_id"), KEEP).otherwise(UPDATE))
 
 
 def remove(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
     """Fates in which every row that holds an old id is deleted."""
-    return with_kept_rows(affected_rows(rows, column, pairs).withColumn("action", F.lit(DELETE)), rows, column, pairs)
+    paired = reusable_lookup(rows, pairs.withColumnRenamed("old_id", column), column)
+    return paired.withColumn("action", F.when(F.isnull("new_id"), KEEP).otherwise(DELETE))
 
 
 def repoint_unless_held(
@@ -53,11 +74,10 @@ def repoint_unless_held(
 
     Only the survivor's rows that meet ``among`` count. Nulls never match, and old ids do not collide with each other.
     """
-    keys = ["new_id", *match_on]
-    held = survivor_rows(rows if among is None else rows.where(among), column, pairs).select(*keys).distinct()
-    affected = materialize_if_large(affected_rows(rows, column, pairs))
-    changes = lookup(affected, held.withColumn("action", F.lit(DELETE)), keys)
-    return with_kept_rows(changes.fillna({"action": UPDATE}), rows, column, pairs)
+    keys, parties = ["new_id", *match_on], Parties.of(rows, column, pairs)
+    held = (parties.survivors if among is None else parties.survivors.where(among)).select(*keys).distinct()
+    changes = lookup(parties.affected, held.withColumn("action", F.lit(DELETE)), keys)
+    return parties.fates(changes.fillna({"action": UPDATE}))
 
 
 def id_after(column: str) -> Column:

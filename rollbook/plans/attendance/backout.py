@@ -1,105 +1,123 @@
-"""Undoing attendance imports from the ids they recorded, in the store or through SQL scripts."""
+"""Undoing attendance imports in the store, from the ids that they recorded."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.compare import copied_groups
-from rollbook.operators.frames import constant, union_all
+from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
-from rollbook.operators.ordering import number_within
-from rollbook.plans.attendance.load import MANIFEST, MANIFEST_COLUMNS
-from rollbook.plans.attendance.records import CELLS, raw_cells
+from rollbook.plans.attendance.ledger import (
+    BACKOUTS,
+    MANIFEST,
+    MANIFEST_COLUMNS,
+    live_runs,
+    numbered_runs,
+    runs_of_files,
+    with_sources,
+)
+from rollbook.plans.attendance.records import CELLS, fingerprints, raw_cells
 from rollbook.plans.outcome import Outcome
 from rollbook.schema import Reference, Tables, references_to
 from rollbook.scratch import materialize
-from rollbook.session import run_together
-from rollbook.sources.store import Change, Store, Target, for_run
-from rollbook.sources.text_files import write_named_files
-
-IDS_PER_STATEMENT = 1_000
-_STATEMENTS_PER_PART = 10_000
-_STATEMENT = r"\ADELETE FROM (\w+) WHERE (\w+) IN \(([0-9,]+)\);\z"
+from rollbook.sources.store import Change, Deletion, Store, Target, for_run
 
 
 class StillReferenced(RuntimeError):
     """Rows that would stay refer to rows that a backout would delete."""
 
 
-def back_out_files(files: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
-    """Delete what the imports of the given ``file_id`` values added, and nothing else.
+def back_out_runs(runs: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
+    """Delete what the runs with the given ``import_id`` values added, and nothing else.
 
-    The summary counts each file's recorded ids. Its manifest rows go in the same commit, so a second backout finds
+    The summary counts each run's recorded ids. The same commit marks it in the ledger, so a second backout finds
     nothing to do.
     """
     store = for_run(target, commit)
-    entries = manifest_entries(store.tables, files)
-    change = backout_change(store, entries)
+    change, summary = plan_backout(store, runs)
     if change.table_names:
         store.commit(change)
-    return Outcome(count_entries(entries), store.tables)
-
+    return Outcome(summary, store.tables)
 
-def back_out_resubmissions(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
-    """Among imported files that hold the same records, in any order, keep the first and back out the others."""
-    imported = lookup(raw_cells(uploads), _manifest(target.tables).select("file_id").distinct(), "file_id", "semi")
-    copies = copied_groups(imported, "file_id", CELLS).withColumnRenamed("original", "original_file_id")
-    outcome = back_out_files(copies, target, commit=commit)
-    return Outcome(copies.join(outcome.summary, "file_id"), outcome.tables)
 
-
-def manifest_entries(tables: Tables, files: DataFrame) -> DataFrame:
-    """The recorded ids of the given files."""
-    return materialize(lookup(_manifest(tables), files.select("file_id").distinct(), "file_id", "semi"))
+def back_out_files(files: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
+    """``back_out_runs`` for the given ``file_id`` values. One that several runs have is refused."""
+    return back_out_runs(runs_of_files(target.tables, files), target, commit=commit)
+
+
+def back_out_resubmissions(
+    uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
+) -> Outcome:
+    """Among the runs of these files that hold the same records, in any order, keep the first and undo the others."""
+    files = with_sources(fingerprints(uploads), sources).select("file_id", "source_path", "fingerprint")
+    runs = materialize(live_runs(target.tables).drop("file_id").join(files, ["source_path", "fingerprint"]))
+    imported = lookup(raw_cells(uploads), runs.select("file_id", "import_id"), "file_id", "inner")
+    copies = copied_groups(imported, "import_id", CELLS)
+    outcome = back_out_runs(copies, target, commit=commit)
+    summary = (
+        copies.join(runs.select("import_id", "file_id"), "import_id")
+        .join(runs.selectExpr("import_id AS original", "file_id AS original_file_id"), "original")
+        .join(outcome.summary.drop("file_id"), "import_id")
+    )
+    return Outcome(summary.drop("original"), outcome.tables)
 
 
-def backout_change(store: Target, entries: DataFrame) -> Change:
-    """The deletion of the entries' type links, attendance and instances, and of the entries themselves.
+def plan_backout(store: Target, runs: DataFrame) -> tuple[Change, DataFrame]:
+    """The deletion of the live ones of the runs' type links, attendance and instances, and each run's counts.
 
-    Raises ``StillReferenced`` rather than leave rows that were added later pointing at nothing.
+    The change raises ``StillReferenced`` rather than leave rows that were added later pointing at nothing.
     """
-    lowest_ids = dict(entries.groupBy("table_name").min("row_id").collect())
-    if not lowest_ids:
-        return Change()
-    deleted = {
-        table: entries.where(F.col("table_name") == table).selectExpr(f"row_id AS {column}")
+    tables = store.tables
+    chosen = materialize(live_runs(tables).join(runs.select("import_id"), "import_id", "semi"))
+    # A run's attendance ids begin at its own id. These bounds let every scan skip what lies outside them.
+    ranges = [f"struct(min({first}), max({first} + id_count - 1))" for first in ("import_id", "first_instance_id")]
+    attendance_ids, instance_ids = chosen.selectExpr(*ranges).first()
+    in_range = tables[MANIFEST].where(F.col("import_id").between(*attendance_ids))
+    entries = materialize(lookup(in_range, chosen, "import_id", "semi", row_count="id_count"))
+    counts = entries.groupBy("import_id").agg(
+        F.expr("count_if(table_name = 'event_instances') AS instances_deleted"),
+        F.expr("count_if(table_name = 'attendance') AS attendance_deleted"),
+        F.expr("count_if(table_name = 'attendance_type_links') AS links_deleted"),
+    )
+    summary = chosen.select("import_id", "file_id", "source_name").join(counts, "import_id", "left").fillna(0)
+    if attendance_ids[0] is None:
+        return Change(), summary
+
+    deletions = {
+        table: Deletion(
+            entries.where(F.col("table_name") == table).selectExpr(f"row_id AS {column}"),
+            *(instance_ids if table == "event_instances" else attendance_ids),
+        )
         for table, column in MANIFEST_COLUMNS.items()
     }
-    orphaned = union_all(
-        _orphaned_ids(store.tables, reference, deleted, lowest)
-        for table, lowest in lowest_ids.items()
-        for reference in references_to(table, store.tables)
-    )
-    example, files = run_together(
-        store.spark,
-        lambda: orphaned.agg(F.min(F.struct("reference", "id"))).first()[0],
-        lambda: materialize(entries.select("file_id").distinct()),
-    )
-    if example:
-        raise StillReferenced(f"{example.reference} still holds the id {example.id}; nothing was deleted")
-    return Change(delete={**deleted, MANIFEST: files})
 
+    def refuse_orphans() -> None:
+        references = [reference for table in deletions for reference in references_to(table, tables)]
+        orphaned = union_all(_orphaned_ids(tables, reference, deletions) for reference in references)
+        if example := orphaned.agg(F.min(F.struct("reference", "id"))).first()[0]:
+            raise StillReferenced(f"{example.reference} still holds the id {example.id}; nothing was deleted")
 
-def count_entries(entries: DataFrame) -> DataFrame:
-    """The number of recorded ids per file and table."""
-    return entries.groupBy("file_id").agg(
-        F.expr("count_if(table_name = 'event_instances') AS instances_deleted"),
-        F.expr("count_if(table_name = 'attendance') AS attendance_deleted"),
-        F.expr("count_if(table_name = 'attendance_type_links') AS links_deleted"),
+    marks = summary.select(
+        "import_id",
+        F.lit(datetime.now(timezone.utc)).alias("backed_out_at"),
+        F.expr("instances_deleted + attendance_deleted + links_deleted AS rows_deleted"),
     )
+    return Change(delete=deletions, append={BACKOUTS: marks}, checks=[refuse_orphans]), summary
 
 
-def loaded_file_totals(tables: Tables) -> DataFrame:
-    """For each imported file, how many of its rows the three tables hold now, and its largest head count."""
+def rows_left(tables: Tables, *by: str) -> DataFrame:
+    """How many recorded rows the three tables hold now, and the largest head count, by columns of the manifest."""
     found = union_all(
         tables[MANIFEST]
         .where(F.col("table_name") == table)
         .join(tables[table].withColumnRenamed(column, "row_id"), "row_id")
-        .select("file_id", "table_name", *(["pax_count"] if table == "event_instances" else []))
+        .select(*by, "table_name", *(["pax_count"] if table == "event_instances" else []))
         for table, column in MANIFEST_COLUMNS.items()
     )
-    return found.groupBy("file_id").agg(
+    return found.groupBy(*by).agg(
         F.expr("count_if(table_name = 'event_instances') AS instance_count"),
         F.expr("count_if(table_name = 'attendance') AS attendance_count"),
         F.expr("count_if(table_name = 'attendance_type_links') AS link_count"),
@@ -107,73 +125,19 @@ def loaded_file_totals(tables: Tables) -> DataFrame:
     )
 
 
-def with_step(rows: DataFrame) -> DataFrame:
-    """Add the ``step`` at which a backout deletes from each row's ``table_name``."""
-    return rows.withColumn("step", F.array_position(F.lit(list(MANIFEST_COLUMNS)), F.col("table_name")))
-
-
-def write_backout_scripts(entries: DataFrame, folder: str, target_name: str) -> None:
-    """Write ``backout_<file_id>.sql`` for each file, for a database that the import has been published to."""
-    key_column = F.element_at(constant(MANIFEST_COLUMNS, "MAP<STRING, STRING>"), F.col("table_name"))
-    statement = F.format_string("DELETE FROM %s WHERE %s IN (%s);", "table_name", key_column, "ids")
-    statements = (
-        with_step(entries)
-        .groupBy("file_id", "step", "table_name", F.expr(f"row_id DIV {IDS_PER_STATEMENT} AS place"))
-        .agg(F.array_join(F.sort_array(F.collect_set("row_id")), ",").alias("ids"))
-        .select("file_id", "step", "place", statement.alias("line"))
-    )
-    opening = F.format_string(
-        "-- Undoes the import of attendance file %d\n-- Target: %s", "file_id", F.lit(target_name)
-    )
-    closing = F.format_string(
-        "-- Type links: %d\n-- Attendance rows: %d\n-- Event instances: %d",
-        "links_deleted",
-        "attendance_deleted",
-        "instances_deleted",
-    )
-    comments = count_entries(entries).select(
-        "file_id",
-        F.stack(F.lit(2), F.lit(0), opening, F.lit(len(MANIFEST_COLUMNS) + 1), closing).alias("step", "line"),
-    )
-    lines = number_within(materialize(union_all([statements, comments])), ["file_id"], ["step", "place"], "line_no")
-    named = lines.selectExpr("*", "'backout_' || file_id AS name", f"line_no DIV {_STATEMENTS_PER_PART} AS part")
-    write_named_files(named, folder, ["line_no"], ".sql")
-
-
-def read_backout_scripts(spark: SparkSession, folder: str) -> DataFrame:
-    """What the scripts in a folder would delete: the number and range of the ids listed per file and step."""
-    ids = F.split(F.regexp_extract("value", _STATEMENT, 3), ",").cast("array<bigint>")
-    statements = (
-        spark.read.text(folder)
-        .where("startswith(value, 'DELETE')")
-        .select(
-            F.regexp_extract("_metadata.file_name", r"\Abackout_(-?[0-9]+)", 1).cast("bigint").alias("file_id"),
-            F.regexp_extract("value", _STATEMENT, 1).alias("table_name"),
-            F.regexp_extract("value", _STATEMENT, 2).alias("key_column"),
-            ids.alias("ids"),
-        )
-    )
-    return (
-        with_step(statements)
-        .groupBy("file_id", "step", "table_name", "key_column")
-        .agg(
-            F.expr("sum(size(ids)) AS id_count"),
-            F.expr("min(array_min(ids)) AS min_id"),
-            F.expr("max(array_max(ids)) AS max_id"),
-        )
-    )
-
-
-def _manifest(tables: Tables) -> DataFrame:
-    if MANIFEST not in tables:
-        raise LookupError("No attendance import has been committed to this store.")
-    return tables[MANIFEST]
+def run_report(tables: Tables) -> DataFrame:
+    """Every run in the ledger, and how many of its rows the three tables hold now."""
+    names = {"instance_count": "instances_left", "attendance_count": "attendance_left", "link_count": "links_left"}
+    runs = numbered_runs(tables).join(rows_left(tables, "import_id"), "import_id", "left")
+    left = [f"coalesce({count}, 0) AS {name}" for count, name in names.items()]
+    return runs.selectExpr("import_id", "source_name", "run_no", "imported_at", "status", "rows_deleted", *left)
 
 
-def _orphaned_ids(tables: Tables, reference: Reference, deleted: Tables, lowest_id: int) -> DataFrame:
-    """The deleted ids that remaining rows refer to. ``lowest_id`` lets the scan skip what was stored before them."""
-    rows = tables[reference.table].where(F.col(reference.column) >= lowest_id)
-    if reference.table in deleted:
-        rows = rows.join(deleted[reference.table], MANIFEST_COLUMNS[reference.table], "anti")
-    orphaned = reference.ids({reference.table: rows}).distinct().join(deleted[reference.target], "id", "semi")
+def _orphaned_ids(tables: Tables, reference: Reference, deletions: dict[str, Deletion]) -> DataFrame:
+    """The deleted ids that remaining rows refer to."""
+    gone = deletions[reference.target]
+    rows = tables[reference.table].where(F.col(reference.column).between(gone.lowest, gone.highest))
+    if reference.table in deletions:
+        rows = rows.join(deletions[reference.table].values, MANIFEST_COLUMNS[reference.table], "anti")
+    orphaned = reference.ids({reference.table: rows}).distinct().join(gone.values, "id", "semi")
     return orphaned.withColumn("reference", F.lit(reference.name))

@@ -24,6 +24,7 @@ from rollbook.plans.attendance.records import (
     ID_CELLS,
     LISTING_CELLS,
     NOT_AVAILABLE,
+    OPTIONAL_TEXTS,
     REQUIRED_CELLS,
     event_records,
     group_events,
@@ -113,7 +114,7 @@ def cell_faults(cells: DataFrame, tables: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inspection:
-    """Uploaded records, the events they form and every fault in them.
+    """Uploaded records without their notes, the events they form and every fault in them.
 
     A fault points at a record by ``file_id`` and ``row_idx`` and names its ``failed_check``, ``column_name`` and
     ``raw_value``. If that value comes too often or not at all, ``occurrences`` says how often.
@@ -168,11 +169,12 @@ class Inspection:
 
 def inspect_uploads(uploads: DataFrame, tables: Tables) -> Inspection:
     """Run all checks on all files at once."""
-    records = event_records(uploads)
-    events, duplicates, in_cells = run_together(
-        uploads.sparkSession,
-        lambda: materialize(group_events(records)),
-        lambda: duplicate_faults(records),
-        lambda: materialize(cell_faults(raw_cells(uploads), tables)),
-    )
-    return Inspection(records, events, materialize(union_all([leader_faults(events), duplicates, in_cells])))
+    spark, whole = uploads.sparkSession, event_records(uploads)
+
+    def check_records() -> tuple[DataFrame, list[DataFrame]]:
+        # The notes are hashed once, here. All later steps read the records without them.
+        records = materialize(whole.drop("name", *OPTIONAL_TEXTS))
+        return records, run_together(spark, lambda: duplicate_faults(records), lambda: cell_faults(records, tables))
+
+    events, (records, faults) = run_together(spark, lambda: materialize(group_events(whole)), check_records)
+    return Inspection(records, events, materialize(union_all([leader_faults(events), *faults])))

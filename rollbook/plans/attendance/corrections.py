@@ -22,7 +22,14 @@ from rollbook.sources.store import Change, Store, for_run
 REMAPPED = "remapped_post_rows"
 
 
-def onboard(user_uploads: DataFrame, attendance_uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
+def onboard(
+    user_uploads: DataFrame,
+    attendance_uploads: DataFrame,
+    target: Store,
+    *,
+    commit: bool = False,
+    sources: DataFrame | None = None,
+) -> Outcome:
     """Import users, then attendance files that may name people by email, new users included.
 
     Ids that a file gave as numbers must name users stored beforehand: nobody could have known a new user's id.
@@ -42,7 +49,7 @@ def onboard(user_uploads: DataFrame, attendance_uploads: DataFrame, target: Stor
     inspection = inspect_uploads(materialize(filled_in), before)
     excused = replacements.selectExpr(*RECORD_KEY, "'unknown_id' AS failed_check", "'user_id' AS column_name")
     faults = materialize(inspection.faults.join(excused, excused.columns, "anti"))
-    imported = commit_files(replace(inspection, faults=faults), store)
+    imported = commit_files(replace(inspection, faults=faults), store, sources)
     replaced = replacements.groupBy("file_id").agg(
         F.expr("count(*) AS replaced_count"), F.expr("count(DISTINCT new_user_id) AS new_user_count")
     )

@@ -1,51 +1,85 @@
-"""Attendance import jobs. Each is a dry run unless ``commit`` is set."""
+"""Attendance import jobs. Each is a dry run unless ``commit`` is set.
+
+They take the uploaded records and, for the ledger, the ``sources`` that ``read_files`` gives along with them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
 from rollbook.operators.validation import earliest
 from rollbook.plans.attendance.checks import CHECKS, LOADED, Inspection, inspect_uploads
-from rollbook.plans.attendance.load import MANIFEST, Load, plan_load
-from rollbook.plans.attendance.records import CELLS
+from rollbook.plans.attendance.ledger import RUNS, live_runs, with_sources
+from rollbook.plans.attendance.load import Load, plan_load
+from rollbook.plans.attendance.records import CELLS, fingerprints
+from rollbook.plans.attendance.scripts import write_backout_scripts
 from rollbook.plans.outcome import Outcome
 from rollbook.schema import RECORD_KEY
 from rollbook.scratch import materialize
-from rollbook.sources.csv_files import read_uploads
+from rollbook.sources.csv_files import Upload, read_uploads
 from rollbook.sources.store import Change, Store, Target, for_run
 
 # The reports of the latest import, and the records set aside so far, as tables of the store.
 SUMMARY, VIOLATIONS, QUARANTINE = "attendance_import_summary", "attendance_import_violations", "attendance_quarantine"
+# The export folder for the scripts that undo a commit's runs.
+SCRIPTS = "backout_scripts"
 
 
-def read_files(spark: SparkSession, path: str, header_names: Mapping[str, str] | None = None) -> DataFrame:
+def read_files(
+    spark: SparkSession, paths: str | Sequence[str], header_names: Mapping[str, str] | None = None
+) -> Upload:
     """Headed CSV files as uploads for these jobs. A file without records adds nothing and is no error."""
-    return read_uploads(spark, path, CELLS, header_names)
-
+    return read_uploads(spark, paths, CELLS, header_names)
 
-def import_files(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
-    """Load every file that passes all checks, whole, and report why the others fail.
 
-    The rows, the manifest for backing them out and the reports form one commit. Nothing is compared with stored
-    workouts, so importing a file again adds it again. The summary has one row per file.
-    """
-    return commit_files(inspect_uploads(uploads, target.tables), for_run(target, commit))
+def import_folders(paths: str | Sequence[str], target: Store, *, commit: bool = False) -> Outcome:
+    """``import_files`` for all CSV files at or below the paths, whatever their names."""
+    records, sources = read_files(target.spark, paths)
+    return import_files(records, target, commit=commit, sources=sources)
 
 
-def commit_files(inspection: Inspection, store: Target) -> Outcome:
-    """The second half of ``import_files``, for jobs that inspect the uploads in their own way."""
-    load = plan_load(*inspection.loadable(), store)
-    store.commit(load.change() | Change(replace={SUMMARY: inspection.summary(), VIOLATIONS: inspection.violations()}))
-    reports = {"violations": store.tables[VIOLATIONS], "manifest": load.manifest(), **load.by_table()}
-    return Outcome(store.tables[SUMMARY], store.tables, reports)
+def import_files(
+    uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
+) -> Outcome:
+    """Load every file that passes all checks, whole, and report why the others fail.
 
+    The rows, the ledger entries for backing them out and the reports form one commit. Nothing is compared with stored
+    workouts, so importing a file again adds it again. The summary has one row per file.
 
-def import_sound_events(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
+    With ``sources``, the reports name each file, those without records included, and after the commit each loaded
+    file's backout script is written to ``target.export_folder(SCRIPTS)``.
+    """
+    outcome = commit_files(inspect_uploads(uploads, target.tables), for_run(target, commit), sources)
+    if commit and sources is not None:
+        write_backout_scripts(outcome.reports["runs"], outcome.reports["manifest"], target.export_folder(SCRIPTS))
+    return outcome
+
+
+def commit_files(inspection: Inspection, store: Target, sources: DataFrame | None = None) -> Outcome:
+    """The commit of ``import_files``, for jobs that inspect the uploads in their own way."""
+    summary, violations, empty_files = inspection.summary(), inspection.violations(), None
+    if sources is not None:
+        names = sources.select("file_id", "source_name")
+        empty_files = materialize(names.join(inspection.events.select("file_id").distinct(), "file_id", "anti"))
+        zeros = {name: F.lit(0).cast("bigint") for name in summary.columns if name.endswith("_count")}
+        nothing_loaded = empty_files.select("file_id").withColumns({"verdict": F.lit(LOADED), **zeros})
+        summary = names.join(union_all([summary, nothing_loaded]), "file_id")
+        violations = lookup(violations, names, "file_id")
+    load = plan_load(*inspection.loadable(), store, sources, empty_files)
+    store.commit(load.change() | Change(replace={SUMMARY: summary, VIOLATIONS: violations}))
+    reports = {"violations": store.tables[VIOLATIONS], "runs": load.runs, "manifest": load.manifest()}
+    return Outcome(store.tables[SUMMARY], store.tables, {**reports, **load.by_table()})
+
+
+def import_sound_events(
+    uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
+) -> Outcome:
     """Judge each event on its own: load the sound ones, and quarantine the records of the others, unchanged.
 
     The summary has one row per event.
@@ -60,36 +94,37 @@ def import_sound_events(uploads: DataFrame, target: Store, *, commit: bool = Fal
     set_aside = materialize(lookup(event_keys, faulty_events, "event_key", "inner").drop("event_key"))
     quarantined = uploads.drop("verdict").join(set_aside, list(RECORD_KEY))
     sound_records = inspection.records.join(set_aside, list(RECORD_KEY), "anti")
-    load = plan_load(events.where(F.col("verdict") == LOADED), sound_records, store)
+    load = plan_load(events.where(F.col("verdict") == LOADED), sound_records, store, sources)
     store.commit(load.change() | Change(append={QUARANTINE: quarantined}))
     summary = events.select("file_id", "first_row_idx", "record_count", "verdict")
-    return Outcome(summary, store.tables, {"quarantine": quarantined, "manifest": load.manifest()})
+    return Outcome(summary, store.tables, {"quarantine": quarantined, "runs": load.runs, "manifest": load.manifest()})
 
 
-def import_in_batches(uploads: DataFrame, target: Store, batches: int) -> None:
+def import_in_batches(uploads: DataFrame, target: Store, batches: int, sources: DataFrame | None = None) -> None:
     """Load the loadable files over several commits, so that a stopped run loses one batch at most.
 
-    Files that the target's manifest lists are skipped. Starting the job again therefore finishes it, and starting a
-    finished job changes nothing.
+    A file is skipped if a live run has both its path and its content. Starting the job again therefore finishes it,
+    starting a finished job changes nothing, and a new file under a known name is loaded.
     """
-    for load in pending_loads(uploads, target, batches):
+    for load in pending_loads(uploads, target, batches, sources):
         target.commit(load.change())
 
 
-def pending_loads(uploads: DataFrame, store: Store, batches: int) -> Iterator[Load]:
-    """The loadable files that are not in the manifest yet, in up to ``batches`` ranges of about equally many events.
+def pending_loads(uploads: DataFrame, store: Store, batches: int, sources: DataFrame | None = None) -> Iterator[Load]:
+    """The loadable files that are not in the ledger yet, in up to ``batches`` ranges of about equally many events.
 
     Each load takes its ids from the store as it is then, so commit one before asking for the next.
     """
-    if MANIFEST in store.tables:
-        imported = store.tables[MANIFEST].select("file_id").distinct()
-        uploads = materialize(lookup(uploads, imported, "file_id", "anti"))
+    if RUNS in store.tables:
+        files = with_sources(fingerprints(uploads), sources)
+        imported = materialize(files.join(live_runs(store.tables), ["source_path", "fingerprint"], "semi"))
+        uploads = lookup(uploads, imported, "file_id", "anti")
     inspection = inspect_uploads(uploads, store.tables)
     events, records = inspection.loadable()
     starts = _batch_starts(events, batches)
     for first, following in pairwise([*starts, None]):
         in_batch = f"file_id >= {first}" if following is None else f"file_id >= {first} AND file_id < {following}"
-        yield plan_load(events.where(in_batch), records.where(in_batch), store)
+        yield plan_load(events.where(in_batch), records.where(in_batch), store, sources)
 
 
 def _batch_starts(events: DataFrame, batches: int) -> list[int]:

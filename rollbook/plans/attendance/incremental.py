@@ -16,7 +16,9 @@ from rollbook.scratch import materialize
 from rollbook.sources.store import Store, for_run
 
 
-def import_new_attendance(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
+def import_new_attendance(
+    uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
+) -> Outcome:
     """Load the workouts and attendees of loadable files that are neither stored nor in an earlier event.
 
     The summary has one row per event: whether its workout is ``new``, ``stored`` or a ``repeat`` of an earlier event,
@@ -24,14 +26,15 @@ def import_new_attendance(uploads: DataFrame, target: Store, *, commit: bool = F
     """
     store = for_run(target, commit)
     inspection = inspect_uploads(uploads, store.tables)
-    offered = plan_load(*inspection.loadable(), store)
+    offered = plan_load(*inspection.loadable(), store, sources)
     matches = materialize(_match_workouts(offered.event_instances, store.tables["event_instances"]))
     added = materialize(_added_attendees(offered.attendance, matches, store.tables["attendance"]))
 
     load = Load(
+        offered.runs,
         offered.event_instances.join(matches.where("action = 'new'").selectExpr("event AS id"), "id", "semi"),
         added,
-        added.selectExpr("file_id", "id AS attendance_id", "explode(types) AS attendance_type_id"),
+        added.selectExpr("import_id", "file_id", "id AS attendance_id", "explode(types) AS attendance_type_id"),
         offered.reserved_ids,
     )
     store.commit(load.change())
@@ -42,7 +45,8 @@ def import_new_attendance(uploads: DataFrame, target: Store, *, commit: bool = F
         "IF(action = 'stored', event_instance_id, NULL) AS stored_id",
         "coalesce(count, 0) AS attendees_added",
     )
-    return Outcome(summary, store.tables, {"violations": inspection.violations(), "manifest": load.manifest()})
+    reports = {"violations": inspection.violations(), "runs": load.runs, "manifest": load.manifest()}
+    return Outcome(summary, store.tables, reports)
 
 
 def _match_workouts(offered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -76,6 +80,6 @@ def _added_attendees(offered: DataFrame, matches: DataFrame, stored: DataFrame)
     ]
     firsts = rows.groupBy(*person, "is_planned").agg(
         F.expr(f"array_compact(array({', '.join(in_first_event)})) AS types"),
-        *[F.min(name).alias(name) for name in ("id", "event", "file_id")],
+        *[F.min(name).alias(name) for name in ("id", "event", "import_id", "file_id")],
     )
     return firsts.join(stored.where("NOT is_planned").select(*person).distinct(), person, "anti")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from rollbook.functions.parsing import parse_integer
 from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import running_offsets
+from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS, with_sources
 from rollbook.plans.attendance.records import as_stored
 from rollbook.plans.references import highest_ids, used_id_notes
 from rollbook.schema import CO_LEADER, CO_LEADER_TYPE, LEADER, LEADER_TYPE
@@ -19,16 +21,12 @@ from rollbook.scratch import materialize
 from rollbook.session import run_together
 from rollbook.sources.store import Change, Target
 
-# The table that records, per imported file, the ids it created: ``file_id``, ``table_name`` and ``row_id``.
-MANIFEST = "import_manifest"
-# The loaded tables, children first, and the column of each that the manifest records.
-MANIFEST_COLUMNS = {"attendance_type_links": "attendance_id", "attendance": "id", "event_instances": "id"}
-
 
 @dataclass(frozen=True)
 class Load:
-    """New rows for the three tables, each with the file it comes from, and the highest ids set aside for them."""
+    """New rows for the three tables, each with its run, those runs' ledger rows, and the highest ids set aside."""
 
+    runs: DataFrame
     event_instances: DataFrame
     attendance: DataFrame
     attendance_type_links: DataFrame
@@ -40,29 +38,55 @@ class Load:
     def manifest(self) -> DataFrame:
         """The ids that a backout has to delete."""
         return union_all(
-            rows.selectExpr("file_id", f"'{table}' AS table_name", f"{MANIFEST_COLUMNS[table]} AS row_id")
+            rows.selectExpr("import_id", "file_id", f"'{table}' AS table_name", f"{MANIFEST_COLUMNS[table]} AS row_id")
             for table, rows in self.by_table().items()
         )
 
     def change(self) -> Change:
-        """The rows and their manifest as one commit. Nothing that is stored already is written again."""
-        return Change(append={**self.by_table(), MANIFEST: self.manifest()}, notes=used_id_notes(self.reserved_ids))
+        """The rows and their ledger entries as one commit. Nothing that is stored already is written again."""
+        rows = {**self.by_table(), RUNS: self.runs, MANIFEST: self.manifest()}
+        return Change(append=rows, notes=used_id_notes(self.reserved_ids))
 
 
-def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
-    """One instance per event, one attendance row per record, one link per leader or co-leader.
+def plan_load(
+    events: DataFrame,
+    records: DataFrame,
+    store: Target,
+    sources: DataFrame | None = None,
+    empty_files: DataFrame | None = None,
+    highest: Mapping[str, int] | None = None,
+) -> Load:
+    """One run per file, one instance per event, one attendance row per record, one link per leader or co-leader.
 
     Each file reserves a range of ids as long as its run of record numbers, in ``file_id`` order. A record takes its
     own place in that range and an event that of its first record. So ids rise in reading order and do not depend on
-    partitioning, yet only one row per file has to be sorted.
+    partitioning, yet only one row per file has to be sorted. No range is reserved twice, so the first attendance id of
+    a range also serves as the id of its run.
+
+    ``empty_files`` become runs too. A caller that knows the ``highest`` ids taken spares the search for them.
     """
     highest, (id_ranges, id_count) = run_together(
-        store.spark, lambda: highest_ids(store, "event_instances", "attendance"), lambda: _id_ranges(events)
+        store.spark,
+        lambda: highest or highest_ids(store, "event_instances", "attendance"),
+        lambda: _id_ranges(records, empty_files),
+    )
+    id_ranges = id_ranges.withColumn("import_id", F.col("reserved") + highest["attendance"] + 1)
+    runs = with_sources(id_ranges, sources).select(
+        "import_id",
+        "file_id",
+        "source_name",
+        "source_path",
+        "fingerprint",
+        F.lit(datetime.now(timezone.utc)).alias("imported_at"),
+        F.lit(store.root).alias("target"),
+        (F.col("reserved") + highest["event_instances"] + 1).alias("first_instance_id"),
+        F.col("span").alias("id_count"),
     )
     placed = lookup(events, id_ranges, "file_id", row_count="span").withColumn(
         "id", F.expr(f"{highest['event_instances']} + (id_shift + first_row_idx)")
     )
     instances = as_stored(placed).selectExpr(
+        "import_id",
         "file_id",
         "first_row_idx",
         "id",
@@ -78,10 +102,11 @@ def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
         "backblast",
         "record_count AS pax_count",
     )
-    event_ids = placed.select("event_key", "first_row_idx", "id", "id_shift", "record_count")
+    event_ids = placed.select("event_key", "import_id", "first_row_idx", "id", "id_shift", "record_count")
     attendees = lookup(records, event_ids, "event_key", "inner", row_count="record_count")
     attendance = materialize(
         attendees.withColumn("user_id", parse_integer("user_id")).selectExpr(
+            "import_id",
             "file_id",
             "row_idx",
             "first_row_idx",
@@ -94,13 +119,17 @@ def plan_load(events: DataFrame, records: DataFrame, store: Target) -> Load:
         )
     )
     links = attendance.where("attendance_type_id IS NOT NULL").withColumnRenamed("id", "attendance_id")
-    return Load(instances, attendance, links, {entity: top + id_count for entity, top in highest.items()})
+    return Load(runs, instances, attendance, links, {entity: top + id_count for entity, top in highest.items()})
 
 
-def _id_ranges(events: DataFrame) -> tuple[DataFrame, int]:
+def _id_ranges(records: DataFrame, empty_files: DataFrame | None) -> tuple[DataFrame, int]:
     """The ``id_shift`` that moves each file's record numbers into its own range, and the length of all ranges."""
-    files = events.groupBy("file_id").agg(
-        F.expr("min(first_row_idx) AS lowest"), F.expr("max(last_row_idx) - min(first_row_idx) + 1 AS span")
+    files = records.groupBy("file_id").agg(
+        F.expr("min(row_idx) AS lowest"),
+        F.expr("max(row_idx) - min(row_idx) + 1 AS span"),
+        F.expr("bit_xor(record_hash) AS fingerprint"),
     )
+    if empty_files is not None:
+        files = files.union(empty_files.selectExpr("file_id", "1L", "1L", "0L"))
     reserved, total = running_offsets(files, ["file_id"], "span", "reserved")
-    return reserved.selectExpr("file_id", "span", "reserved + 1 - lowest AS id_shift"), total
+    return reserved.withColumn("id_shift", F.expr("reserved + 1 - lowest")), total

@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.attendance import backout, corrections, imports, incremental, reports
+from rollbook.plans.attendance import backout, corrections, imports, incremental, reports, scripts
 from rollbook.plans.attendance.checks import inspect_uploads
-from rollbook.plans.attendance.load import MANIFEST, MANIFEST_COLUMNS
+from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS
 from rollbook.plans.audits.totals import org_totals, table_sizes
 from rollbook.schema import RECORD_KEY
 from rollbook.sources.store import Change, Store, open_tables, working_copy
@@ -85,7 +85,8 @@ def import_attendance(spark: SparkSession, folder: str) -> DataFrame:
 def load_event_instances(spark: SparkSession, folder: str) -> DataFrame:
     """Import the sound attendance files; gives the event instances they add."""
     store = working_copy(spark, folder)
-    return imports.import_files(store.tables["post_rows"], store, commit=True).reports["event_instances"]
+    added = imports.import_files(store.tables["post_rows"], store, commit=True).reports["event_instances"]
+    return added.drop("import_id")
 
 
 def load_attendance(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +154,9 @@ def backout_import(spark: SparkSession, folder: str) -> DataFrame:
     store = working_copy(spark, folder)
     stored = store.tables
     imported = imports.import_files(stored["post_rows"], store, commit=True).tables
-    restored = backout.back_out_files(imported[MANIFEST], store, commit=True).tables
+    restored = backout.back_out_runs(imported[RUNS], store, commit=True).tables
     sizes = table_sizes(MANIFEST_COLUMNS, rows_stored=stored, rows_after_import=imported, rows_left=restored)
-    return backout.with_step(sizes).selectExpr(
+    return scripts.with_step(sizes).selectExpr(
         "table_name",
         "step",
         "rows_stored",
@@ -170,13 +171,14 @@ def backout_resubmitted_files(spark: SparkSession, folder: str) -> DataFrame:
     store = working_copy(spark, folder)
     uploads = store.tables["post_rows"]
     imports.import_files(uploads, store, commit=True)
-    return backout.back_out_resubmissions(uploads, store, commit=True).summary
+    return backout.back_out_resubmissions(uploads, store, commit=True).summary.drop("import_id", "source_name")
 
 
 def export_backout_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """Import the sound attendance files and write an SQL backout script for each; gives what the scripts delete."""
     store = working_copy(spark, folder)
     imports.import_files(store.tables["post_rows"], store, commit=True)
-    scripts = store.export_folder("backout_scripts")
-    backout.write_backout_scripts(store.tables[MANIFEST], scripts, store.root)
-    return backout.read_backout_scripts(spark, scripts)
+    runs, written = store.tables[RUNS], store.export_folder(imports.SCRIPTS)
+    scripts.write_backout_scripts(runs, store.tables[MANIFEST], written)
+    listed = scripts.read_backout_scripts(spark, written)
+    return runs.select("import_id", "file_id").join(listed, "import_id").drop("import_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.keys import digest
@@ -15,6 +15,7 @@ from rollbook.schema import CO_LEADER, LEADER, RECORD_KEY
 EVENT_CELLS = ("org_id", "location_id", "series_id", "start_date", "start_time", "name", "description", "backblast")
 CELLS = (*EVENT_CELLS, "user_id", "post_type")
 REQUIRED_CELLS = ("org_id", "location_id", "start_date", "user_id")
+OPTIONAL_TEXTS = ("start_time", "description", "backblast")
 # Records equal in these raw cells list one person twice, even if their times or notes differ.
 LISTING_CELLS = ("org_id", "location_id", "series_id", "start_date", "name", "user_id")
 # The entity that each id cell names.
@@ -34,12 +35,13 @@ def raw_cells(uploads: DataFrame) -> DataFrame:
 def event_records(uploads: DataFrame) -> DataFrame:
     """The records with name and description cleaned, and an ``event_key`` that is equal exactly within an event.
 
-    ``typed_name`` keeps the name as it was in the file.
+    ``typed_name`` keeps the name as it was in the file, and ``record_hash`` goes into the file's fingerprint.
     """
     cleaned = {
         "name": or_default(stripped("name"), DEFAULT_EVENT_NAME),
         "description": stripped("description"),
         "typed_name": F.col("name"),
+        "record_hash": _record_hash(),
     }
     return _with_event_key(raw_cells(uploads).withColumns(cleaned))
 
@@ -60,12 +62,21 @@ def group_events(records: DataFrame) -> DataFrame:
     return _with_event_key(events)
 
 
+def fingerprints(uploads: DataFrame) -> DataFrame:
+    """For each ``file_id``, a ``fingerprint`` of its records that depends neither on that id nor on partitioning."""
+    return raw_cells(uploads).groupBy("file_id").agg(F.bit_xor(_record_hash()).alias("fingerprint"))
+
+
 def as_stored(rows: DataFrame) -> DataFrame:
     """Records or events with their cells in stored form: ids and date parsed, empty optional texts null."""
     ids = {name: parse_integer(name) for name in ID_CELLS if name in rows.columns}
-    optional = {name: null_if_empty(name) for name in ("start_time", "description", "backblast")}
+    optional = {name: null_if_empty(name) for name in OPTIONAL_TEXTS if name in rows.columns}
     return rows.withColumns({**ids, "start_date": parse_date("start_date"), **optional})
 
 
+def _record_hash() -> Column:
+    return F.xxhash64("row_idx", *CELLS)
+
+
 def _with_event_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_key", digest("file_id", *EVENT_CELLS))

@@ -16,6 +16,9 @@ from rollbook.plans.leaders import with_leader_flags
 from rollbook.plans.references import reference_counts
 from rollbook.schema import RECORD_KEY, REFERENCES, Tables, entity_rows
 
+# Only a series should name an org, but an audit looks at every lookup that does.
+AUDITED_REFERENCES = [replace(ref, kind=None) if ref.table == "lookups" else ref for ref in REFERENCES]
+
 
 def chat_users_without_nickname(users: DataFrame, slack_users: DataFrame) -> DataFrame:
     """The email of each user without a nickname, once per chat account. A nickname of spaces counts as one."""
@@ -38,13 +41,11 @@ def type_violations(attendance_uploads: DataFrame, user_uploads: DataFrame) -> D
 
 def orphan_references(tables: Tables) -> DataFrame:
     """Each id that stored rows refer to although no such row exists, with the number of those rows."""
-    # Only a series should name an org, but an audit looks at every lookup that does.
-    references = [replace(ref, kind=None) if ref.table == "lookups" else ref for ref in REFERENCES]
     existing = union_all(
         entity_rows(tables, target).selectExpr(f"'{target}' AS target", "id")
-        for target in sorted({reference.target for reference in references})
+        for target in sorted({reference.target for reference in AUDITED_REFERENCES})
     )
-    orphans = reference_counts(tables, references).join(existing, ["target", "id"], "anti")
+    orphans = reference_counts(tables, AUDITED_REFERENCES).join(existing, ["target", "id"], "anti")
     return orphans.selectExpr("reference", "target", "id AS missing_id", "row_count")
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.audits import estimates, integrity, repairs, unusual_uploads
+from rollbook.plans.audits import estimates, integrity, orphans, repairs, unusual_uploads
 from rollbook.plans.merges.requests import accepted_pairs
 from rollbook.sources.store import open_tables, working_copy
 
@@ -29,6 +29,11 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.orphan_references(open_tables(spark, folder))
 
 
+def repair_orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Clear or delete whatever refers to a row that does not exist; gives what happened to each table."""
+    return orphans.repair_orphan_references(working_copy(spark, folder), commit=True).summary
+
+
 def stored_leader_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored workouts with no leader or with several."""
     return integrity.leader_audit(open_tables(spark, folder))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup, materialize_if_large
-from rollbook.operators.rewrite import DELETE, UPDATE, affected_rows, repoint_unless_held, survivor_rows, with_kept_rows
+from rollbook.operators.joins import lookup
+from rollbook.operators.rewrite import DELETE, UPDATE, Parties, repoint_unless_held
 
 DELETE_PLANNED, DELETE_UNPLANNED = "delete_planned", "delete_unplanned"
 
@@ -17,15 +17,13 @@ def attendance_fates(attendance: DataFrame, pairs: DataFrame) -> DataFrame:
 
     The old row's own flag does not matter, and a survivor's row whose flag is unknown never collides.
     """
-    visit = ["new_id", "event_instance_id"]
+    visit, parties = ["new_id", "event_instance_id"], Parties.of(attendance, "user_id", pairs)
     collisions = (
-        survivor_rows(attendance.where("is_planned IS NOT NULL"), "user_id", pairs)
+        parties.survivors.where("is_planned IS NOT NULL")
         .groupBy(*visit)
         .agg(F.expr(f"IF(bool_or(is_planned), '{DELETE_PLANNED}', '{DELETE_UNPLANNED}') AS action"))
     )
-    affected = materialize_if_large(affected_rows(attendance, "user_id", pairs))
-    changes = lookup(affected, collisions, visit).fillna({"action": UPDATE})
-    return with_kept_rows(changes, attendance, "user_id", pairs)
+    return parties.fates(lookup(parties.affected, collisions, visit).fillna({"action": UPDATE}))
 
 
 def grant_fates(grants: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -39,14 +37,12 @@ def type_link_fates(links: DataFrame, pairs: DataFrame) -> DataFrame:
     Requests act in ``request_id`` order, so of an owner's old types that share a survivor only the first one's links
     move, and none do if the owner has a stored link to the survivor.
     """
-    link = ["kind", "owner_id", "new_id"]
-    affected = materialize_if_large(affected_rows(links, "event_type_id", pairs))
+    link, parties = ["kind", "owner_id", "new_id"], Parties.of(links, "event_type_id", pairs)
     movers = (
-        union_all([affected, survivor_rows(links, "event_type_id", pairs)])
+        union_all([parties.affected, parties.survivors])
         .groupBy(*link)
         .agg(F.expr("IF(count(request_id) = count(*), min(request_id), NULL) AS moving_request"))
         .where("moving_request IS NOT NULL")
     )
     action = F.expr(f"IF(request_id = moving_request, '{UPDATE}', '{DELETE}')")
-    changes = lookup(affected, movers, link).withColumn("action", action).drop("moving_request")
-    return with_kept_rows(changes, links, "event_type_id", pairs)
+    return parties.fates(lookup(parties.affected, movers, link).withColumn("action", action).drop("moving_request"))

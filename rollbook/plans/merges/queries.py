@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.rewrite import changed, id_after, settle, with_kept_rows
+from rollbook.operators.rewrite import id_after, settle
 from rollbook.plans.audits.totals import user_totals
-from rollbook.plans.merges import chains, effects, fates, folding, jobs, previews, requests, rules
+from rollbook.plans.merges import chains, effects, fates, folding, jobs, previews, requests, rules, undo
 from rollbook.plans.outcome import Outcome
 from rollbook.schema import Tables
-from rollbook.scratch import fresh_folder, materialize
+from rollbook.scratch import fresh_folder
 from rollbook.session import run_together
 from rollbook.sources.store import Change, Store, open_store, open_tables, working_copy
 
@@ -202,6 +202,15 @@ def merge_users_resume(spark: SparkSession, folder: str) -> DataFrame:
     return user_totals(tables, tables[f"{rules.USERS.name}_pairs"])
 
 
+def undo_user_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge duplicate users and take back the merges that lost real attendance; gives what came back per request."""
+    store = working_copy(spark, folder)
+    merged = jobs.merge_users(store.tables["merge_requests"], store, commit=True).summary.where("verdict = 'merged'")
+    undone = undo.undo_user_merges(undo.requests_that_lost_attendance(store.tables), store, commit=True).summary
+    flagged = undone.select("request_id", F.lit(True).alias("undone"), *undone.columns[1:])
+    return merged.select("request_id").join(flagged, "request_id", "left").fillna(False).fillna(0)
+
+
 def resolve_merge_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Each old entity's final survivor when chains of requests are followed, or that it is caught in a cycle."""
     tables = open_tables(spark, folder)
@@ -234,6 +243,6 @@ def _rewrite_table(
 ) -> DataFrame:
     store = working_copy(spark, folder)
     rows, pairs = store.tables[table], requests.accepted_pairs(store.tables["merge_requests"], store.tables, kind)
-    decided = with_kept_rows(materialize(changed(decide(rows, pairs))), rows, column, pairs)
+    decided = decide(rows, pairs)
     store.commit(Change(replace={table: settle(decided, column)}))
     return decided

@@ -7,7 +7,7 @@ chains and cycles, so accepted requests give the same result together as one aft
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,12 +45,14 @@ class Judgement:
         return Judgement(with_text_columns(accepted, REFS), numbered)
 
 
-def read_requests(spark: SparkSession, path: str, header_names: Mapping[str, str] | None = None) -> DataFrame:
+def read_requests(
+    spark: SparkSession, paths: str | Sequence[str], header_names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Merge requests from headed CSV files. Each must have a ``request_id`` of its own."""
     declared = StructType.fromDDL(INPUT_TABLES["merge_requests"])
-    requests = conform(read_uploads(spark, path, declared.names, header_names).replace("", None), declared)
+    requests = conform(read_uploads(spark, paths, declared.names, header_names).records.replace("", None), declared)
     if not requests.selectExpr("count(DISTINCT request_id) = count(*)").first()[0]:
-        raise ValueError(f"Some requests at {path} lack a request_id or share one")
+        raise ValueError(f"Some requests at {paths} lack a request_id or share one")
     return requests
 
 

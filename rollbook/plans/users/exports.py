@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup, materialize_if_large
-from rollbook.operators.ordering import number_within
+from rollbook.operators.joins import lookup
 from rollbook.schema import RECORD_KEY, Tables, entity_rows
 from rollbook.session import run_together
-from rollbook.sources.csv_files import read_csv_records
-from rollbook.sources.text_files import part_number, write_csv_folder, write_named_csv_files
+from rollbook.sources.csv_files import list_files, read_csv_records
+from rollbook.sources.text_files import write_csv_folder, write_named_csv_files
 
 OUTPUT_SUFFIX = "_output"
 _NOT_EXPORTED = (*RECORD_KEY, "uploaded_at", "id")
@@ -32,7 +31,7 @@ def write_files_with_ids(records: DataFrame, folder: str) -> None:
     else:
         columns = [column for column in records.columns if column not in _NOT_EXPORTED]
         name, header, cells = F.col("file_id").cast("string"), F.lit(columns), F.array(*columns)
-    files = materialize_if_large(records).select(
+    files = records.select(
         F.concat(name, F.lit(OUTPUT_SUFFIX)).alias("name"),
         "row_idx",
         F.array_append(header, "id").alias("header"),
@@ -43,15 +42,12 @@ def write_files_with_ids(records: DataFrame, folder: str) -> None:
 
 def read_files_with_ids(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """Read such files back: the ``upload`` each is named after, ``record_no``, the given columns and ``id``."""
-    records = read_csv_records(spark, folder, [*columns, "id"]).select(
+    return read_csv_records(spark, list_files(spark, folder), [*columns, "id"]).select(
         F.regexp_extract("file_name", rf"\A(.*){OUTPUT_SUFFIX}", 1).alias("upload"),
-        part_number("file_name").alias("part"),
-        "row_idx",
+        F.col("row_idx").alias("record_no"),
         *columns,
         F.col("id").cast("bigint"),
     )
-    numbered = number_within(records, ["upload"], ["part", "row_idx"], "record_no")
-    return numbered.select("upload", "record_no", *columns, "id")
 
 
 def write_id_directory(tables: Tables, folder: str) -> DataFrame:

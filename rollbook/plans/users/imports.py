@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from rollbook.operators.frames import with_text_columns
 from rollbook.operators.joins import lookup
 from rollbook.plans.outcome import Outcome
-from rollbook.plans.references import with_new_ids
+from rollbook.plans.references import highest_ids, with_new_ids
 from rollbook.plans.users.checks import CELLS, LOADED, inspect_uploads
 from rollbook.plans.users.exports import write_files_with_ids
 from rollbook.plans.users.upsert import assign_ids, latest_values, upserted_users
 from rollbook.schema import RECORD_KEY
-from rollbook.sources.csv_files import read_uploads
+from rollbook.session import run_together
+from rollbook.sources.csv_files import Upload, read_uploads
 from rollbook.sources.store import Change, Store, Target, for_run
 
 # The report of the latest import as a table of the store, and the export folder for files with their new ids.
@@ -25,9 +26,14 @@ ACCOUNT_CELLS = ("email", "slack_id", "slack_team_id")
 _ACCOUNT_FLAGS = ("is_admin", "is_owner", "is_bot")
 
 
-def read_user_files(spark: SparkSession, path: str, header_names: Mapping[str, str] | None = None) -> DataFrame:
+def read_user_files(
+    spark: SparkSession, paths: str | Sequence[str], header_names: Mapping[str, str] | None = None
+) -> Upload:
     """Headed CSV files as uploads for these jobs. A missing file, or one without records, is an error."""
-    return read_uploads(spark, path, list(dict.fromkeys(CELLS + ACCOUNT_CELLS)), header_names, allow_empty_files=False)
+    upload = read_uploads(spark, paths, list(dict.fromkeys(CELLS + ACCOUNT_CELLS)), header_names, whole_records=True)
+    if empty := upload.sources.join(upload.records.where("row_idx = 1"), "file_id", "anti").first():
+        raise ValueError(f"{empty.source_name} holds no records")
+    return upload
 
 
 def import_user_files(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
@@ -43,9 +49,11 @@ def import_user_files(uploads: DataFrame, target: Store, *, commit: bool = False
 
 def commit_user_files(uploads: DataFrame, store: Target) -> Outcome:
     """``import_user_files`` without the exported files."""
-    inspection = inspect_uploads(uploads, store.tables["orgs"])
+    inspection, highest = run_together(
+        store.spark, lambda: inspect_uploads(uploads, store.tables["orgs"]), lambda: highest_ids(store, "users")
+    )
     loadable = inspection.loadable()
-    accounts = assign_ids(latest_values(loadable), store)
+    accounts = assign_ids(latest_values(loadable), store.tables["users"], highest["users"])
     users = upserted_users(store.tables["users"], accounts)
     store.commit(Change(replace={"users": users, VIOLATIONS: inspection.violations()}))
 

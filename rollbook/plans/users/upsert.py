@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import parse_integer
 from rollbook.operators.frames import conform
-from rollbook.plans.references import with_new_ids
+from rollbook.operators.ordering import number_rows
 from rollbook.schema import RECORD_KEY
-from rollbook.sources.store import Target
 
 # The columns that an upload may overwrite; ``id`` and ``status`` of a stored user never change.
 VALUES = ("nickname", "first_name", "last_name", "home_region_id")
@@ -39,11 +38,11 @@ def stored_by_email(users: DataFrame, *columns: str) -> DataFrame:
     return users.where("email <> ''").groupBy("email").agg(*lowest)
 
 
-def assign_ids(latest: DataFrame, store: Target) -> DataFrame:
+def assign_ids(latest: DataFrame, users: DataFrame, highest_id: int) -> DataFrame:
     """Add each email's ``stored_id``, if any, and its ``id``. New users are numbered in order of first appearance."""
-    matched = latest.join(stored_by_email(store.tables["users"], "id"), "email", "left")
+    matched = latest.join(stored_by_email(users, "id"), "email", "left")
     new_ones_first = [F.isnotnull("stored_id"), "first_record"]
-    return with_new_ids(matched, new_ones_first, store, "users").withColumn("id", F.coalesce("stored_id", "id"))
+    return number_rows(matched, new_ones_first, "id", highest_id + 1).withColumn("id", F.coalesce("stored_id", "id"))
 
 
 def upserted_users(users: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -1,154 +1,214 @@
-"""Reading folders of headed UTF-8 CSV files, each bound by its own header, into numbered text records.
+"""Reading headed UTF-8 CSV files, each bound by its own header, into numbered text records.
 
-Spark's CSV source applies one header to every file, and gives a whole file to one task as soon as cells may hold line
-breaks. Here files are read as lines, which split anywhere. A split cannot know whether it begins inside a quoted cell,
-so it counts its records for both cases, and a pass over one summary row per split picks the case that holds.
+Spark's CSV source applies one header to every file, hides files whose names begin with an underscore, and gives a whole
+file to one task as soon as cells may hold line breaks. Here files are cut into byte ranges, and a task parses the
+records that begin in its ranges with Python's ``csv`` module; no text is shuffled. A range cannot know whether it
+begins inside a quoted cell, so those of long files first count their records for both cases.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import csv
+import io
+import posixpath
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain, islice
+from typing import NamedTuple
+from urllib.parse import quote
+
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from rollbook.functions.csv import leaves_cell_open, split_record
-from rollbook.operators.joins import lookup
 from rollbook.scratch import materialize
+from rollbook.shipping import ship_library
+from rollbook.sources.paths import SharedPath, arrow_location
+
+RANGE_BYTES = 4 << 20
+_TASK_BYTES = 128 << 20
+# A longer cell is an error. It is nearly always a stray quote, which would swallow the rest of its file.
+LONGEST_CELL = 1 << 26
+
+# What writers and file managers leave next to the real files.
+_MARKERS = re.compile(r"_SUCCESS|\.DS_Store|\..*\.(crc|tmp)")
+_NUMBERED = re.compile(r"(0|-?[1-9][0-9]{0,18})\.csv")
+# Read after a range's last line, this comes back as a record of its own unless a quoted cell is still open.
+_PROBE = "probe"
+
+
+class CsvFile(NamedTuple):
+    """``name`` is the path below the folder that holds all that was asked for, and ``uri`` the full one."""
+
+    file_id: int
+    name: str
+    uri: str
+    size: int
+
+
+class Upload(NamedTuple):
+    """Records by ``file_id`` and ``row_idx``, and the ``source_name`` and ``source_path`` of each ``file_id``."""
+
+    records: DataFrame
+    sources: DataFrame | None
+
+
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[CsvFile]:
+    """All files at or below the given files, folders or globs.
+
+    If all have different names such as ``42.csv``, that number is the ``file_id``. Otherwise ids follow path order.
+    """
+    found, folders = {}, []
+    for path in [paths] if isinstance(paths, str) else paths:
+        for root in SharedPath(spark, path).matches():
+            system, location = arrow_location(root.uri)
+            entry = system.get_file_info(location)
+            folders.append(posixpath.dirname(location) if entry.is_file else location)
+            for file in [entry] if entry.is_file else system.get_file_info(FileSelector(location, recursive=True)):
+                if file.is_file and not _MARKERS.fullmatch(file.base_name):
+                    found[file.path] = root.uri + quote(file.path.removeprefix(location)), file.size
+    base = posixpath.commonpath(folders)
+    files = [CsvFile(n, path.removeprefix(base).lstrip("/"), *found[path]) for n, path in enumerate(sorted(found), 1)]
+    numbered = [file._replace(file_id=int(match[1])) for file in files if (match := _NUMBERED.fullmatch(file.name))]
+    return numbered if len(numbered) == len(files) and all(abs(file.file_id) < 2**63 for file in numbered) else files
 
 
 def read_csv_records(
-    spark: SparkSession, path: str, columns: Sequence[str], header_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    files: Sequence[CsvFile],
+    columns: Sequence[str],
+    header_names: Mapping[str, str] | None = None,
+    whole_records: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """One row per record of the CSV file, folder or glob at ``path``.
+    """One row per record of the files, with its ``file_id`` and ``file_name``.
 
     ``row_idx`` counts a file's records from 1, skipping blank lines. Each of ``columns`` is the unchanged cell under
     that case-sensitive header, or under the one that ``header_names`` gives for it; it is null if the file or the
-    record lacks it. ``header`` and ``cells`` hold all of the file's own columns. Records end in LF or CRLF.
+    record lacks it. With ``whole_records``, ``header`` and ``cells`` hold all of the file's own columns. Records end
+    in LF, CRLF or CR.
     """
-    lines = _numbered_lines(spark.read.text(path, lineSep="\n"))
-    places = {name: _last_place("cells", (header_names or {}).get(name, name)) for name in columns}
-    headers = materialize(
-        _records(lines.where("row_idx = 0"))
-        .withColumn("file_name", F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))))
-        .withColumns({"file_id": file_id_of("file_name"), "header": F.col("cells"), **places})
-        .drop("row_idx", "cells")
-    )
-    named_cells = [f"get(cells, {name}) AS {name}" for name in columns]
-    bound = lookup(_records(lines.where("row_idx > 0")), headers, "path")
-    return bound.selectExpr("file_id", "row_idx", *named_cells, "file_name", "header", "cells")
+    ranges = [
+        {**file._asdict(), "start": start, "stop": start + range_bytes, "starts_open": False, "records_before": 0}
+        for file in files
+        for start in range(0, file.size, range_bytes)
+    ]
+    _settle_starts(spark, ranges)
+    fields = ["file_id BIGINT", "row_idx BIGINT", *[f"`{name}` STRING" for name in columns], "file_name STRING"]
+    fields += ["header ARRAY<STRING>", "cells ARRAY<STRING>"] if whole_records else []
+    headings = {name: (header_names or {}).get(name, name) for name in columns}
+    return _map_ranges(spark, ranges, partial(_parse, headings, whole_records), ", ".join(fields))
 
 
 def read_uploads(
     spark: SparkSession,
-    path: str,
+    paths: str | Sequence[str],
     columns: Sequence[str],
     header_names: Mapping[str, str] | None = None,
-    allow_empty_files: bool = True,
+    whole_records: bool = False,
+) -> Upload:
+    """CSV files ready for an import, parsed once. ``sources`` lists every file, also one without records."""
+    files = list_files(spark, paths)
+    if not files:
+        raise FileNotFoundError(f"There is no file to import at {paths}")
+    file_ids, names, uris, _ = zip(*files)
+    sources = spark.createDataFrame(pa.table({"file_id": file_ids, "source_name": names, "source_path": uris}))
+    return Upload(materialize(read_csv_records(spark, files, columns, header_names, whole_records)), sources)
+
+
+def _map_ranges(
+    spark: SparkSession, ranges: Sequence[dict], compute: Callable[[dict], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """CSV records ready for an import: parsed once, from files that exist and can be told apart by name."""
-    file_count = len(spark.read.text(path).inputFiles())
-    if file_count == 0:
-        raise FileNotFoundError(f"There is no file to import at {path}")
-    uploads = materialize(read_csv_records(spark, path, columns, header_names))
-    with_records, different = uploads.where("row_idx = 1").agg(F.count("*"), F.count_distinct("file_id")).first()
-    if different < with_records:
-        raise ValueError(f"Files at {path} share a name; import them separately")
-    if with_records < file_count and not allow_empty_files:
-        raise ValueError(f"{file_count - with_records} of the {file_count} files at {path} hold no records")
-    return uploads
-
-
-def file_id_of(file_name: str) -> Column:
-    """The number in a name such as ``42.csv``; for any other name a non-negative hash of it."""
-    number = F.regexp_extract(file_name, r"\A(0|-?[1-9][0-9]*)\.csv\z", 1).try_cast("bigint")
-    return F.coalesce(number, F.shiftrightunsigned(F.xxhash64(file_name), 1))
-
-
-def _last_place(header: str, name: str) -> Column:
-    """The zero-based place of the last header cell equal to ``name``; null if there is none."""
-    from_end = F.nullif(F.array_position(F.reverse(header), name), F.lit(0))
-    return (F.size(header) - from_end).cast("int")
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """The ``cells`` of each record. Only the records that span several lines are shuffled to be put together."""
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
-    pieced = lines.where("is_piece").groupBy("path", "row_idx").agg(F.array_join(in_order, "\n").alias("line"))
-    whole = lines.where("NOT is_piece").select(*pieced.columns).union(pieced)
-    return whole.select("path", "row_idx", split_record("line").alias("cells"))
-
-
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Each line that is part of a record, with that record's ``row_idx``; a file's header has 0."""
-    lines = materialize(_lines_within_splits(text))
-    return (
-        lines.join(materialize(_split_starts(lines)), ["path", "split"])
-        .withColumn("state", F.expr("IF(starts_open, if_open, if_closed)"))
-        .where("state.was_open OR NOT blank")
-        .selectExpr(
-            "path",
-            "records_before + state.records - IF(state.is_open, 0, 1) AS row_idx",
-            "state.was_open OR state.is_open AS is_piece",
-            "split",
-            "place",
-            r"IF(NOT state.is_open AND endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
-        )
-    )
-
-
-def _lines_within_splits(text: DataFrame) -> DataFrame:
-    """Each line's state if its split starts outside a quoted cell, ``if_closed``, and inside one, ``if_open``."""
-    in_split = Window.partitionBy("path", "split").orderBy("place")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "IF(is_valid_utf8(value), value, raise_error(_metadata.file_path || ' is not UTF-8')) AS line",
-        r"value IN ('', '\r') AS blank",
-    ).withColumns({"from_closed": leaves_cell_open("line", False), "from_open": leaves_cell_open("line", True)})
-
-    def state(is_open: str, at_start: bool) -> Column:
-        return F.struct(
-            F.col(is_open).alias("is_open"),
-            F.lag(is_open, 1, at_start).over(in_split).alias("was_open"),
-            F.expr(f"count_if(NOT {is_open} AND NOT blank)").over(so_far).alias("records"),
-        )
-
-    states = {"if_closed": state("from_closed", False), "if_open": state("from_open", True)}
-    return _chain_quote_states(lines, so_far).withColumns(states).drop("from_closed", "from_open")
-
-
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split, whether it starts inside a quoted cell and how many records of its file end before it."""
-    in_file = Window.partitionBy("path").orderBy("split")
-    splits = lines.groupBy("path", "split").agg(
-        F.max_by("if_closed.is_open", "place").alias("from_closed"),
-        F.max_by("if_open.is_open", "place").alias("from_open"),
-        F.max("if_closed.records").alias("records_if_closed"),
-        F.max("if_open.records").alias("records_if_open"),
-    )
-    chained = _chain_quote_states(splits, in_file).withColumns(
-        {"starts_open": F.lag("from_closed", 1, False).over(in_file), "next_split": F.lead("split").over(in_file)}
-    )
-    never_closed = F.raise_error(F.concat(F.lit("A quoted cell is never closed in "), "path"))
-    starts_open = F.when(F.expr("from_closed AND next_split IS NULL"), never_closed).otherwise(F.col("starts_open"))
-    records = F.expr("IF(starts_open, records_if_open, records_if_closed)")
-    records_before = F.sum(records).over(in_file) - records
-    return chained.select("path", "split", starts_open.alias("starts_open"), records_before.alias("records_before"))
-
-
-def _chain_quote_states(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Turn ``from_closed`` and ``from_open`` from the effect of one step into that of all steps so far.
-
-    Both tell whether a cell is open afterwards. A step keeps the state, flips it or sets it, so the outcome is the
-    last state set, flipped once for each flip since.
-    """
-    flipped = steps.withColumn("flipped", F.expr("count_if(from_closed AND NOT from_open)").over(so_far) % 2 == 1)
-    last_set = F.last(F.expr("IF(from_closed = from_open, from_closed <> flipped, NULL)"), True).over(so_far)
-    outcomes = {
-        "from_closed": F.expr("coalesce(last_set, false) <> flipped"),
-        "from_open": F.expr("coalesce(last_set, true) <> flipped"),
-    }
-    return flipped.withColumn("last_set", last_set).withColumns(outcomes).drop("flipped", "last_set")
+    if not ranges:
+        return spark.createDataFrame([], StructType.fromDDL(schema))
+    ship_library(spark)
+
+    def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(LONGEST_CELL)
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                yield compute(part)
+            except UnicodeDecodeError as error:
+                raise ValueError(f"{part['name']} is not UTF-8") from error
+            except csv.Error as error:
+                raise ValueError(f"{part['name']} cannot be read: {error}") from error
+
+    sizes = [min(part["stop"], part["size"]) - part["start"] for part in ranges]
+    tasks = min(len(ranges), max(spark.sparkContext.defaultParallelism, sum(sizes) // _TASK_BYTES))
+    task_of = ((np.cumsum(sizes) - sizes) / sum(sizes) * tasks).astype(np.int32)
+    table = spark.createDataFrame(pa.Table.from_pylist(ranges).append_column("task", pa.array(task_of)))
+    return table.repartitionById(tasks, "task").mapInArrow(compute_all, schema)
+
+
+def _settle_starts(spark: SparkSession, ranges: list[dict]) -> None:
+    """Fill in whether each range ``starts_open``, and how many records end before it, from the ranges before it."""
+    followed = [{**part, "number": number} for number, part in enumerate(ranges) if part["stop"] < part["size"]]
+    if not followed:
+        return
+    outcomes = _map_ranges(spark, followed, _both_outcomes, "number BIGINT, records ARRAY<BIGINT>, open ARRAY<BOOLEAN>")
+    for number, records, ends_open in sorted(outcomes.collect()):
+        part, case = ranges[number], ranges[number]["starts_open"]
+        ranges[number + 1].update(starts_open=ends_open[case], records_before=part["records_before"] + records[case])
+
+
+def _both_outcomes(part: dict) -> pa.RecordBatch:
+    """How many records end in a range and whether a cell is open after it, if it starts outside a cell and inside."""
+    own, _ = _lines(part["uri"], part["start"], part["stop"])
+    cases = [list(filter(None, csv.reader([*opening, *own, _PROBE]))) for opening in ([], ['"'])]
+    ended = [len(records) - 1 for records in cases]
+    is_open = [records[-1] != [_PROBE] for records in cases] if own else [False, True]
+    return pa.record_batch({"number": [part["number"]], "records": [ended], "open": [is_open]})
+
+
+def _parse(headings: Mapping[str, str], whole_records: bool, part: dict) -> pa.RecordBatch:
+    records = list(_records(part))
+    first = part["records_before"] + part["starts_open"]
+    if first == 0:
+        header, records, first = next(iter(records), []), records[1:], 1
+    else:
+        header = next(filter(None, csv.reader(chain(*_lines(part["uri"], 0, 1)))))
+    cells = pa.array(records, pa.list_(pa.string()))
+    offsets, places = cells.offsets.to_numpy(), {heading: place for place, heading in enumerate(header)}
+    columns = {"file_id": pa.repeat(part["file_id"], len(cells)), "row_idx": first + np.arange(len(cells))}
+    for name, heading in headings.items():
+        indexes = offsets[:-1] + places.get(heading, 0)
+        columns[name] = cells.values.take(pa.array(indexes, mask=(indexes >= offsets[1:]) | (heading not in places)))
+    columns["file_name"] = pa.repeat(part["name"], len(cells))
+    if whole_records:
+        columns |= {"header": pa.array([header], cells.type).take(np.zeros(len(cells), int)), "cells": cells}
+    return pa.record_batch(columns)
+
+
+def _records(part: dict) -> Iterator[list[str]]:
+    """The records that begin in a range, to their ends."""
+
+    def never_closed() -> None:
+        raise csv.Error("a quoted cell is never closed")
+
+    own, beyond = _lines(part["uri"], part["start"], part["stop"])
+    if part["starts_open"]:
+        earlier_record = csv.reader(['"', *own, _PROBE])
+        next(earlier_record)
+        own = own[earlier_record.line_num - 1 :]
+    reader = csv.reader(chain(own, beyond, iter(never_closed, None)))
+    while reader.line_num < len(own):
+        if record := next(reader):
+            yield record
+
+
+def _lines(uri: str, start: int, stop: int) -> tuple[list[str], Iterator[str]]:
+    """The lines that begin in a byte range, and, read only on demand, those after them."""
+    system, location = arrow_location(uri)
+    file = system.open_input_file(location)
+    file.seek(position := max(0, start - 1))
+    # Latin-1 maps each byte to one character, so lengths are byte counts and a range may begin inside a character.
+    raw_lines = io.TextIOWrapper(file, "latin-1", newline="")
+    position += sum(map(len, islice(raw_lines, start > 0)))
+    own = []
+    while position < stop and (line := raw_lines.readline()):
+        own.append(line.encode("latin-1").decode("utf-8" if position else "utf-8-sig"))
+        position += len(line)
+    return own, (line.encode("latin-1").decode("utf-8") for line in raw_lines)

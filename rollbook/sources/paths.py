@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python tasks reach a URI."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class SharedPath:
     """A path resolved through the session's Hadoop configuration. Meant for small metadata, never for table rows."""
 
@@ -36,6 +42,14 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def matches(self) -> list[SharedPath]:
+        """This path if it exists, or else the paths that it matches as a glob. There must be one."""
+        if self.exists():
+            return [self]
+        if found := self._system.globStatus(self._path):
+            return [SharedPath(self._spark, status.getPath().toString()) for status in found]
+        raise FileNotFoundError(str(self))
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -11,10 +11,11 @@ import json
 import logging
 import uuid
 from collections import ChainMap
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +33,32 @@ class ConcurrentCommit(RuntimeError):
     """Another job committed to the store after this one read it."""
 
 
+class Deletion(NamedTuple):
+    """The ids whose rows go, in a single column named like the table's, and bounds within which all of them lie."""
+
+    values: DataFrame
+    lowest: int | None
+    highest: int | None
+
+    @staticmethod
+    def of(values: DataFrame) -> Deletion:
+        return Deletion(values, *values.agg(F.min(values[0]), F.max(values[0])).first())
+
+
 @dataclass(frozen=True)
 class Change:
     """What one commit does, by table name.
 
-    ``replace`` gives a table's whole next state. ``delete`` gives the values, in a single column named like the
-    table's, whose rows go; ``append`` then adds rows. ``notes`` are small JSON values that record a job's progress.
+    ``replace`` gives a table's whole next state. ``delete`` takes rows out, and ``append`` then adds rows. ``notes``
+    are small JSON values that record a job's progress. ``checks`` run while the tables are written, and stop the commit
+    by raising.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
-    delete: Mapping[str, DataFrame] = field(default_factory=dict)
+    delete: Mapping[str, Deletion] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    checks: Sequence[Callable[[], None]] = ()
 
     def __or__(self, other: Change) -> Change:
         """Both changes as one commit."""
@@ -52,6 +67,7 @@ class Change:
             {**self.delete, **other.delete},
             {**self.append, **other.append},
             {**self.notes, **other.notes},
+            [*self.checks, *other.checks],
         )
 
     @property
@@ -61,7 +77,7 @@ class Change:
     def applied_to(self, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
         """The tables as they would be after this change."""
         after = ChainMap(dict(self.replace), tables)
-        for name, values in self.delete.items():
+        for name, (values, *_) in self.delete.items():
             after[name] = lookup(after[name], values, values.columns, "anti")
         for name, rows in self.append.items():
             after[name] = after[name].union(conform(rows, after[name].schema)) if name in after else rows
@@ -69,7 +85,7 @@ class Change:
 
 
 class TableFiles(NamedTuple):
-    """The Parquet folders that make up a table, and its schema once a job has written it."""
+    """The Parquet folders or single files that make up a table, and its schema once a job has written it."""
 
     folders: list[str]
     schema: str | None = None
@@ -81,39 +97,44 @@ class Snapshot(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, files: Mapping[str, TableFiles]):
         self.spark = spark
         self.files = files
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, list[DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            (first, *appended), schema = self.files[name]
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            # The first folder is read on its own because it may come from elsewhere and be partitioned.
-            rows = reader.parquet(first)
-            self._opened[name] = rows.unionByName(reader.parquet(*appended)) if appended else rows
-        return self._opened[name]
+            self._opened[name] = self._scans(name, self.files[name].folders)
+        return union_all(self._opened[name])
 
     def changed_since(self, earlier: Snapshot, names: Iterable[str]) -> list[str]:
         """Those of the named tables that a commit has written to since the earlier snapshot."""
         return [name for name in names if name in self and self.files[name].folders != earlier.files[name].folders]
 
-    def folders_holding(self, name: str, values: DataFrame) -> dict[str, DataFrame]:
-        """Those of a table's folders in which one of the single column ``values`` occurs, each with all its rows."""
-        (column,) = values.columns
-        lowest, highest = values.agg(F.min(column), F.max(column)).first()
-        if lowest is None:
-            return {}
-        reader = self.spark.read.schema(self[name].schema)
-        parts = {folder: reader.parquet(folder) for folder in self.files[name].folders}
-        located = union_all(rows.select(column, F.lit(folder).alias("_folder")) for folder, rows in parts.items())
-        # The bounds reach the Parquet scans, which skip most of the older folders by their statistics.
-        in_range = located.where(F.col(column).between(lowest, highest))
-        found = lookup(in_range, values, column, "semi").agg(F.collect_set("_folder")).first()[0]
-        return {folder: parts[folder] for folder in sorted(found)}
-
-    def rows_holding(self, name: str, values: DataFrame) -> DataFrame:
-        """A table's rows that hold one of the ``values``. Of the folders without any, only that column is read."""
-        parts = self.folders_holding(name, values)
-        return lookup(union_all(parts.values()), values, values.columns, "semi") if parts else self[name].limit(0)
+    def split_by(self, name: str, deletion: Deletion) -> tuple[list[str], DataFrame | None]:
+        """The folders and files of a table that hold none of the values, and the rows of the others, if any."""
+        values, (column,), folders = deletion.values, deletion.values.columns, self.files[name].folders
+        scans = self._opened.get(name) or self._scans(name, folders)
+        located = union_all(rows.selectExpr(column, "_metadata.file_path AS _file") for rows in scans)
+        # The bounds reach the Parquet scans, which skip most other files by their statistics.
+        in_range = located.where(F.col(column).between(deletion.lowest, deletion.highest))
+        holding = set(map(unquote, lookup(in_range, values, column, "semi").agg(F.collect_set("_file")).first()[0]))
+        untouched, touched = [], []
+        for folder in folders:
+            own = {file for file in holding if f"{file}/".startswith(f"{folder}/")}
+            # The files of a partitioned folder lack a column when they are read on their own.
+            if own and all(file.rpartition("/")[0] == folder for file in own):
+                entries = SharedPath(self.spark, folder).names()
+                untouched += sorted({f"{folder}/{entry}" for entry in entries if entry[0] not in "._"} - own)
+                touched += sorted(own)
+            else:
+                (touched if own else untouched).append(folder)
+        if holding and not touched:
+            raise RuntimeError(f"{min(holding)} lies in none of the folders of {name}")
+        return untouched, union_all(self._scans(name, touched)) if touched else None
+
+    def _scans(self, name: str, folders: Sequence[str]) -> list[DataFrame]:
+        """At most two, however many folders there are. The first may come from elsewhere and be partitioned."""
+        schema, (first, *others) = self.files[name].schema, folders
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return [reader.parquet(first), *([reader.parquet(*others)] if others else [])]
 
     def __contains__(self, name: object) -> bool:
         return name in self.files
@@ -163,8 +184,8 @@ class Store:
     def stage(self, change: Change) -> dict[str, TableFiles]:
         """Write the changed tables side by side, without making anything visible."""
         names = change.table_names
-        written = run_together(self.spark, *[partial(self._stage_table, name, change) for name in names])
-        return dict(zip(names, written, strict=True))
+        writes = [partial(self._stage_table, name, change) for name in names]
+        return dict(zip(names, run_together(self.spark, *writes, *change.checks)))
 
     def publish(self, staged: Mapping[str, TableFiles], notes: Mapping[str, Any]) -> None:
         """Make staged tables visible as the next version."""
@@ -200,12 +221,11 @@ class Store:
             folders.append(self._write(name, conform(change.append[name], schema)))
         return TableFiles(folders, schema.toDDL())
 
-    def _without(self, name: str, values: DataFrame) -> list[str]:
-        """The table's folders after a deletion. Only those that hold one of the values are written again."""
-        affected = self.tables.folders_holding(name, values)
-        folders = [folder for folder in self.tables.files[name].folders if folder not in affected]
-        if affected:
-            folders.append(self._write(name, lookup(union_all(affected.values()), values, values.columns, "anti")))
+    def _without(self, name: str, deletion: Deletion) -> list[str]:
+        """The table's folders after a deletion. Only the files that hold one of the values are written again."""
+        folders, affected = self.tables.split_by(name, deletion)
+        if affected is not None:
+            folders.append(self._write(name, lookup(affected, deletion.values, deletion.values.columns, "anti")))
         return folders
 
     def _write(self, name: str, rows: DataFrame) -> str:
@@ -218,11 +238,12 @@ class Rehearsal:
     """Takes a store's place in a dry run: commits show in ``tables`` as lazy DataFrames, and nothing is written."""
 
     def __init__(self, store: Store):
-        self.spark = store.spark
+        self.spark, self.root = store.spark, store.root
         self.notes = dict(store.notes)
         self.tables: Mapping[str, DataFrame] = store.tables
 
     def commit(self, change: Change) -> None:
+        run_together(self.spark, *change.checks)
         self.tables = change.applied_to(self.tables)
         self.notes.update(change.notes)
 

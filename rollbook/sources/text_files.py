@@ -2,85 +2,117 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv import join_record
-from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup, spread
-from rollbook.scratch import materialize
-from rollbook.sources.paths import SharedPath
-
-# A longer CSV file continues in further parts, so that each fits one task, and a spreadsheet.
-RECORDS_PER_PART = 1_000_000
+from rollbook.operators.joins import spread
+from rollbook.scratch import fresh_folder
+from rollbook.shipping import ship_library
+from rollbook.sources.paths import SharedPath, arrow_location
 
 # Without these, Spark's CSV writer trims cells and escapes quotes with a backslash.
 _SPREADSHEET_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A piece up to this size travels to its file as a row; a larger one waits in the shared folder.
+INLINE_BYTES = 1 << 18
+_PIECE = pa.schema(
+    {"file": pa.string(), "piece": pa.int64(), "head": pa.string(), "text": pa.binary(), "path": pa.string()}
+)
+
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
     """Write a new folder of headed CSV parts. A null is written as nothing, an empty text as two quotes."""
     rows.write.options(**_SPREADSHEET_CSV).csv(folder)
 
 
-def write_named_csv_files(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
-    """Write ``<name>.csv`` for each ``name``: its ``header`` array, then its ``cells`` arrays in ``row_idx`` order."""
-    starts = materialize(records.groupBy("name").agg(F.min("row_idx").alias("first_row_idx")))
-    part = F.expr(f"(row_idx - first_row_idx) DIV {records_per_part}")
-    parted = lookup(records, starts, "name").withColumn("part", part)
-    headers = parted.selectExpr("name", "part", "header AS cells").distinct()
-    # A header has no ``row_idx``, and so sorts before the records of its part.
-    lines = union_all([parted.select(*headers.columns, "row_idx"), headers]).withColumn("line", join_record("cells"))
-    write_named_files(lines, folder, ["row_idx"], ".csv", line_end="\r\n")
+def write_named_csv_files(records: DataFrame, folder: str) -> None:
+    """Write ``<name>.csv`` for each ``name``: its ``header`` array, then its ``cells`` arrays in ``row_idx`` order.
+
+    Records end in CRLF, or in their ``line_end`` if there is such a column.
+    """
+    line_end = F.col("line_end") if "line_end" in records.columns else F.lit("\r\n")
+    lines = records.select(
+        F.concat("name", F.lit(".csv")).alias("file"),
+        F.concat(join_record("header"), line_end).alias("head"),
+        F.col("row_idx").alias("place"),
+        F.concat(join_record("cells"), line_end).alias("text"),
+    )
+    write_named_files(lines, folder)
 
 
-def write_named_files(
-    lines: DataFrame, folder: str, order: Sequence[str], extension: str, line_end: str = "\n"
-) -> None:
-    """Write the ``line`` values of each ``name`` and ``part``, in ``order``, to a file in the new ``folder``.
+def write_named_files(lines: DataFrame, folder: str, places_per_piece: int = 50_000) -> None:
+    """Write one file for each ``file`` in the new ``folder``: its ``head``, then its ``text`` values by ``place``.
 
-    Part 0 is ``<name><extension>``, part 1 ``<name>.part00001<extension>`` and so on. Spark's own writers cannot
-    choose file names, so the tasks write these files themselves.
+    Spark's own writers cannot choose file names. Ranges of places are sorted and rendered by any number of tasks, and
+    one task per file then only joins their bytes.
     """
-    target = SharedPath(lines.sparkSession, folder)
+    spark = lines.sparkSession
+    ship_library(spark)
+    target, waiting = SharedPath(spark, folder), SharedPath(spark, fresh_folder(spark, "pieces"))
     if target.exists():
         raise FileExistsError(str(target))
     target.make_folder()
-    part = F.expr("IF(part > 0, format_string('.part%05d', part), '')")
-    texts = lines.select(
-        F.concat("name", part, F.lit(extension)).alias("file"), *order, F.concat("line", F.lit(line_end)).alias("text")
-    )
-    ordered = spread(texts, "file").sortWithinPartitions("file", *order)
-    ordered.mapInArrow(_file_writer(target.uri), "file STRING").write.format("noop").mode("append").save()
-
-
-def part_number(file_name: str) -> Column:
-    """For reading such files back: which part a file is."""
-    digits = F.regexp_substr(file_name, F.lit(r"(?<=\.part)[0-9]+(?=\.[a-z]+\z)"))
-    return F.coalesce(digits.cast("bigint"), F.lit(0))
-
-
-def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task body, as a closure so that executors need only PyArrow and not this package."""
-    arrow_uri = folder_uri.replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = FileSystem.from_uri(arrow_uri)
-        lines = (line for batch in batches for line in zip(batch["file"].to_pylist(), batch["text"].to_pylist()))
-        for name, own_lines in groupby(lines, key=itemgetter(0)):
-            # A hidden draft is renamed once it is whole, so a lost or repeated task leaves no torn file.
-            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-                for _, text in own_lines:
-                    stream.write(text.encode("utf-8"))
-            system.move(draft, f"{folder}/{name}")
-        yield from ()
-
-    return write
+    waiting.make_folder()
+    pieced = lines.selectExpr("file", f"place DIV {places_per_piece} AS piece", "place", "head", "text")
+    ordered = spread(pieced, "file", "piece").sortWithinPartitions("file", "place")
+    schema = "file STRING, piece BIGINT, head STRING, text BINARY, path STRING"
+    pieces = spread(ordered.mapInArrow(partial(_render_pieces, waiting.uri), schema), "file")
+    files = pieces.sortWithinPartitions("file", "piece").mapInArrow(partial(_join_pieces, target.uri), "file STRING")
+    try:
+        files.write.format("noop").mode("append").save()
+    finally:
+        waiting.delete()
+
+
+def _render_pieces(waiting_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (file, piece, head), runs in groupby((run for batch in batches for run in _runs(batch)), itemgetter(0)):
+        text, path = b"".join(content for _, content in runs), None
+        if len(text) > INLINE_BYTES:
+            path = f"{waiting_uri}/{uuid.uuid4().hex}"
+            system, location = arrow_location(path)
+            with system.open_output_stream(location) as stream:
+                stream.write(text)
+            text = b""
+        yield pa.record_batch([[file], [piece], [head], [text], [path]], _PIECE)
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Buffer]]:
+    """The lines of each piece in a batch, as one slice of the buffer in which they lie side by side."""
+    changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "piece")))
+    texts = batch["text"].cast(pa.large_binary())
+    _, bounds, content = texts.buffers()
+    offsets = np.frombuffer(bounds, np.int64)[texts.offset :]
+    for first, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+        key = tuple(batch[name][first].as_py() for name in ("file", "piece", "head"))
+        yield key, content[offsets[first] : offsets[stop]]
+
+
+def _join_pieces(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = arrow_location(folder_uri)
+    all_pieces = (row for batch in batches for row in batch.to_pylist())
+    for (file, head), pieces in groupby(all_pieces, itemgetter("file", "head")):
+        # A hidden draft is renamed once it is whole, so a lost or repeated task leaves no torn file.
+        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        with system.open_output_stream(draft) as stream:
+            stream.write(head.encode("utf-8"))
+            for piece in pieces:
+                stream.write(piece["text"])
+                if piece["path"]:
+                    source_system, source = arrow_location(piece["path"])
+                    with source_system.open_input_stream(source) as waiting:
+                        shutil.copyfileobj(waiting, stream)
+        if "/" in file:
+            system.create_dir(f"{folder}/{file.rpartition('/')[0]}")
+        system.move(draft, f"{folder}/{file}")
+    yield from ()

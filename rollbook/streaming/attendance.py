@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.parsing import utc_date
 from rollbook.operators.frames import union_all
-from rollbook.plans.attendance.backout import backout_change, manifest_entries
+from rollbook.operators.joins import lookup
+from rollbook.plans.attendance.backout import plan_backout
 from rollbook.plans.attendance.checks import CHECKS, cell_faults, inspect_uploads, lacks_a_value
-from rollbook.plans.attendance.load import MANIFEST, plan_load
+from rollbook.plans.attendance.ledger import RUNS
+from rollbook.plans.attendance.load import plan_load
 from rollbook.plans.attendance.records import CELLS, LISTING_CELLS, as_stored, raw_cells
 from rollbook.schema import CO_LEADER, LEADER, RECORD_KEY
 from rollbook.scratch import materialize
@@ -30,19 +32,31 @@ def import_continuously(uploads: DataFrame, store: Store, interval: str | None =
 
     A file has no end marker, so a late record can spoil a loaded file or complete a rejected one. Each batch takes
     the files it touches out of the tables and loads those that are sound now, all in one commit.
+
+    Only the first batch searches the tables for their highest ids. No other job can commit between two batches without
+    stopping the stream, so the later ones go on from what it reserved.
     """
+    highest: dict[str, int] = {}
 
-    def load(batch: DataFrame, files: DataFrame) -> Change:
+    def load(batch: DataFrame, sources: DataFrame, among_these: Column) -> Change:
         if RECEIVED in store.tables:
-            batch = batch.unionByName(materialize(store.tables.rows_holding(RECEIVED, files)))
-        return plan_load(*inspect_uploads(batch, store.tables).loadable(), store).change()
+            earlier = lookup(store.tables[RECEIVED].where(among_these), sources, "file_id", "semi")
+            batch = batch.unionByName(materialize(earlier))
+        loaded = plan_load(*inspect_uploads(batch, store.tables).loadable(), store, sources, highest=dict(highest))
+        highest.update(loaded.reserved_ids)
+        return loaded.change()
 
-    def unload(files: DataFrame) -> Change:
-        return backout_change(store, manifest_entries(store.tables, files)) if MANIFEST in store.tables else Change()
+    def unload(sources: DataFrame, among_these: Column) -> Change:
+        if RUNS not in store.tables:
+            return Change()
+        return plan_backout(store, store.tables[RUNS].where(among_these).join(sources, "source_path", "semi"))[0]
 
     def plan(batch: DataFrame) -> Change:
-        files = batch.select("file_id").distinct()
-        unloading, loading = run_together(store.spark, lambda: unload(files), lambda: load(batch, files))
+        names = ["file_id || '.csv' AS source_name", "'stream/' || file_id || '.csv' AS source_path"]
+        sources = materialize(batch.selectExpr("file_id", *names).distinct())
+        # These bounds let the scans skip the files of other batches by their statistics.
+        ids = F.col("file_id").between(*sources.agg(F.min("file_id"), F.max("file_id")).first())
+        unloading, loading = run_together(store.spark, lambda: unload(sources, ids), lambda: load(batch, sources, ids))
         return unloading | loading | Change(append={RECEIVED: batch})
 
     return commit_batches(uploads, store, "attendance_import", plan, interval=interval)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.operators.joins import lookup
+from rollbook.plans.references import highest_ids
 from rollbook.plans.users.checks import with_failed_check
 from rollbook.plans.users.upsert import VALUES, assign_ids, latest_values, upserted_users
 from rollbook.schema import Tables
-from rollbook.sources.store import Change, Store
+from rollbook.scratch import materialize
+from rollbook.sources.store import Change, Deletion, Store
 from rollbook.streaming.runner import append_to_folder, commit_batches
 
-# The table with each streamed email's user and number of records, and the folder of invalid records.
+# The table with each streamed email's user and number of records after each batch, and the folder of invalid records.
 UPLOADED_EMAILS, QUARANTINE = "uploaded_emails", "quarantined_user_records"
 
 
@@ -19,17 +23,21 @@ def upsert_continuously(uploads: DataFrame, store: Store, interval: str | None =
     """Upsert each valid record into the users table, and quarantine the others with their reason.
 
     The stream's state remembers which record each value came from, so an older record that arrives late fills
-    gaps but overwrites nothing newer.
+    gaps but overwrites nothing newer. A batch rewrites only the files that hold a user whom it really changes.
     """
+    highest = highest_ids(store, "users")["users"]
     judged = with_failed_check(uploads, store.tables["orgs"])
     valid, invalid = judged.where("failed_check IS NULL"), judged.where("failed_check IS NOT NULL")
 
     def plan(latest: DataFrame) -> Change:
-        accounts = assign_ids(latest, store)
+        nonlocal highest
+        named = materialize(lookup(store.tables["users"], latest, "email", "semi"))
+        accounts = assign_ids(latest, named, highest)
+        highest = max(highest, accounts.agg(F.max("id")).first()[0] or 0)
+        changed = materialize(upserted_users(named, accounts).subtract(named))
         emails = accounts.select("email", "id", "stored_id", "record_count")
-        if UPLOADED_EMAILS in store.tables:
-            emails = _updated_emails(store.tables[UPLOADED_EMAILS], emails)
-        return Change(replace={"users": upserted_users(store.tables["users"], accounts), UPLOADED_EMAILS: emails})
+        replaced = Deletion.of(changed.select("id").join(named, "id", "semi"))
+        return Change(delete={"users": replaced}, append={"users": changed, UPLOADED_EMAILS: emails})
 
     return [
         commit_batches(latest_values(valid), store, "user_import", plan, "update", interval),
@@ -39,16 +47,8 @@ def upsert_continuously(uploads: DataFrame, store: Store, interval: str | None =
 
 def streamed_users(tables: Tables) -> DataFrame:
     """The current user of each streamed email, its id if it was stored before the stream, and its number of records."""
-    current = tables[UPLOADED_EMAILS].join(tables["users"].select("id", *VALUES, "status"), "id")
+    # A user that an earlier batch created is stored by now, so only an email's first row has the true ``stored_id``.
+    figures = F.min_by("stored_id", "record_count").alias("stored_id"), F.max("record_count").alias("record_count")
+    emails = tables[UPLOADED_EMAILS].groupBy("email").agg(F.max_by("id", "record_count").alias("id"), *figures)
+    current = emails.join(tables["users"].select("id", *VALUES, "status"), "id")
     return current.select("email", "stored_id", *VALUES, "status", "record_count")
-
-
-def _updated_emails(known: DataFrame, changed: DataFrame) -> DataFrame:
-    """A user that an earlier batch created is stored by now, so ``stored_id`` keeps the value it first had."""
-    both = known.join(changed.toDF("email", "new_id", "new_stored_id", "new_record_count"), "email", "full")
-    return both.selectExpr(
-        "email",
-        "coalesce(new_id, id) AS id",
-        "IF(id IS NULL, new_stored_id, stored_id) AS stored_id",
-        "coalesce(new_record_count, record_count) AS record_count",
-    )

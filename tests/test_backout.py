@@ -1,12 +1,13 @@
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timezone
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
 
-from rollbook.plans.attendance import backout
-from rollbook.plans.attendance.imports import import_files
-from rollbook.plans.attendance.load import MANIFEST, MANIFEST_COLUMNS
+from rollbook.plans.attendance import backout, imports, ledger, scripts
+from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS
 from rollbook.plans.references import highest_ids
 from rollbook.sources.store import Change, Store
 from tests.builders import CLUB, contents, frame, post, rows, upload
@@ -20,11 +21,11 @@ def imported(make_store):
     store = make_store(
         **CLUB,
         event_instances=[(1, 7, 3, None, True, False, date(2024, 6, 1), None, "Hill Repeats", None, None, 3)],
-        attendance=[(backout.IDS_PER_STATEMENT - 2, 1, 1, False)],
+        attendance=[(scripts.IDS_PER_STATEMENT - 2, 1, 1, False)],
         attendance_type_links=[(77, 2), (77, 2)],
         post_rows=upload(1, *WORKOUT) + upload(2, *WORKOUT[::-1]) + upload(3, *WORKOUT[:2]),
     )
-    import_files(store.tables["post_rows"], store, commit=True)
+    imports.import_files(store.tables["post_rows"], store, commit=True)
     return store
 
 
@@ -39,8 +40,10 @@ def files(spark, *file_ids):
 
 def test_backing_out_restores_the_tables_once_and_frees_no_id(spark, imported, store):
     highest = highest_ids(store, "attendance", "event_instances")
-    assert rows(backout.back_out_files(files(spark, 2, 9), store, commit=True).summary) == [(2, 1, 3, 2)]
-    assert rows(backout.loaded_file_totals(store.tables)) == [(1, 1, 3, 2, 3), (3, 1, 2, 2, 2)]
+    assert rows(backout.back_out_files(files(spark, 2, 9), store, commit=True).summary) == [
+        (1002, 2, "2.csv", 1, 3, 2)
+    ]
+    assert rows(backout.rows_left(store.tables, "file_id")) == [(1, 1, 3, 2, 3), (3, 1, 2, 2, 2)]
 
     backout.back_out_files(files(spark, 1, 2, 3), store, commit=True)
     assert contents(store.tables) == contents(Store(spark, imported.root, version=0).tables)
@@ -61,16 +64,18 @@ def test_a_backout_that_would_orphan_later_rows_is_refused(spark, store):
 def test_of_files_with_the_same_records_only_the_first_stays(store):
     assert rows(
         backout.back_out_resubmissions(store.tables["post_rows"], store, commit=True).summary
-    ) == [(2, 1, 1, 3, 2)]
+    ) == [(1002, 2, 1, "2.csv", 1, 3, 2)]
     assert rows(store.tables["event_instances"], "id") == [(1,), (2,), (8,)]
 
 
 def test_a_script_deletes_what_a_backout_deletes(spark, imported, tmp_path):
-    backout.write_backout_scripts(imported.tables[MANIFEST], str(tmp_path / "scripts"), "staging")
-    script = (tmp_path / "scripts" / "backout_1.sql").read_text()
+    scripts.write_backout_scripts(imported.tables[RUNS], imported.tables[MANIFEST], str(tmp_path / "scripts"))
+    script = (tmp_path / "scripts" / "backout_999.sql").read_text()
+    seconds = imported.tables[RUNS].selectExpr("unix_seconds(imported_at)").first()[0]
     assert script.splitlines() == [
-        "-- Undoes the import of attendance file 1",
-        "-- Target: staging",
+        "-- Undoes import 999 of the attendance file 1.csv",
+        f"-- Imported at: {datetime.fromtimestamp(seconds, timezone.utc):%Y-%m-%d %H:%M:%S} UTC",
+        f"-- Target: {imported.root}",
         "DELETE FROM attendance_type_links WHERE attendance_id IN (999);",
         "DELETE FROM attendance_type_links WHERE attendance_id IN (1000);",
         "DELETE FROM attendance WHERE id IN (999);",
@@ -86,3 +91,59 @@ def test_a_script_deletes_what_a_backout_deletes(spark, imported, tmp_path):
     database.execute(script)
     expected = contents(backout.back_out_files(files(spark, 1), imported).tables)
     assert all(Counter(database.table(name).fetchall()) == expected[name] for name in MANIFEST_COLUMNS)
+
+
+def test_a_script_of_any_length_is_one_file_and_a_file_name_cannot_add_statements(spark, tmp_path):
+    runs = spark.sql("SELECT 1L AS import_id, 'a\nDROP TABLE x;' AS source_name, now() AS imported_at, '' AS target")
+    manifest = spark.range(12_000).selectExpr("1L AS import_id", "'attendance' AS table_name", "1000 * id AS row_id")
+    scripts.write_backout_scripts(runs, manifest, str(tmp_path / "scripts"))
+    (script,) = (tmp_path / "scripts").iterdir()
+    statements = [line for line in script.read_text().splitlines() if not line.startswith("--")]
+    assert statements == [f"DELETE FROM attendance WHERE id IN ({1000 * n});" for n in range(12_000)]
+
+
+def write_upload(path, *user_ids):
+    path.parent.mkdir(exist_ok=True)
+    records = [f"7,3,2024-06-01,{user_id},{'' if place else 'Q'}\n" for place, user_id in enumerate(user_ids)]
+    path.write_text("".join(["org_id,location_id,start_date,user_id,post_type\n", *records]))
+    return str(path)
+
+
+def test_of_two_imports_under_one_name_only_the_chosen_one_is_backed_out(make_store, tmp_path):
+    store = make_store(**CLUB)
+    first = contents(imports.import_folders(write_upload(tmp_path / "a/posts.csv", 1), store, commit=True).tables)
+    imports.import_folders(write_upload(tmp_path / "b/posts.csv", 2, 3), store, commit=True)
+    with pytest.raises(ledger.AmbiguousRun, match="posts.csv fits 2"):
+        ledger.runs_named(store.tables, ["posts.csv"])
+    with pytest.raises(LookupError, match="sts.csv"):
+        ledger.runs_named(store.tables, ["sts.csv"])
+
+    backout.back_out_runs(ledger.runs_named(store.tables, ["b/posts.csv"]), store, commit=True)
+
+    assert contents(store.tables) == first
+    report = rows(backout.run_report(store.tables).drop("import_id", "imported_at"))
+    assert report == [("posts.csv", 1, "live", 0, 1, 1, 1), ("posts.csv", 2, "backed_out", 4, 0, 0, 0)]
+
+
+def test_a_batched_import_skips_a_file_only_if_both_its_path_and_its_content_are_known(spark, make_store, tmp_path):
+    store = make_store(**CLUB)
+    for name, user_id in [("a", 1), ("a", 1), ("b", 1), ("a", 2)]:
+        records, sources = imports.read_files(spark, write_upload(tmp_path / name / "posts.csv", user_id))
+        imports.import_in_batches(records, store, 2, sources)
+    assert rows(store.tables["attendance"], "user_id") == [(1,), (1,), (2,)]
+
+
+def test_a_folder_import_names_every_file_and_writes_the_scripts_of_the_loaded_ones(make_store, tmp_path):
+    for name, user_ids in {"a/june.csv": [1, 2], "a/empty.csv": [], "b/_june.csv": [99]}.items():
+        write_upload(tmp_path / name, *user_ids)
+    store = make_store(**CLUB)
+    outcome = imports.import_folders(str(tmp_path), store, commit=True)
+
+    assert rows(outcome.summary, "source_name", "verdict", "record_count", "event_count", "oldest_date") == [
+        ("a/empty.csv", "loaded", 0, 0, None),
+        ("a/june.csv", "loaded", 2, 1, date(2024, 6, 1)),
+        ("b/_june.csv", "unknown_id", 1, None, None),
+    ]
+    assert rows(outcome.reports["violations"], "source_name", "raw_value") == [("b/_june.csv", "99")]
+    written = Path(urlparse(store.export_folder(imports.SCRIPTS)).path).iterdir()
+    assert sorted(path.read_text().splitlines()[0].split()[-1] for path in written) == ["a/empty.csv", "a/june.csv"]

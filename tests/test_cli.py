@@ -30,8 +30,17 @@ def test_attendance_is_rehearsed_committed_and_backed_out(spark, root, run, tmp_
 
     run("import-attendance", "--input", upload, "--commit")
     assert rows(Store(spark, root).tables["event_instances"], "name", "backblast") == [("Imported Event", "Run,\nrest")]
-    run("back-out", upload, 99, "--commit")
+    run("back-out", "--file", upload, "--commit")
     assert Store(spark, root).tables["event_instances"].isEmpty()
+    run("list-imports")
+    assert "backed_out" in capsys.readouterr().out
+
+
+def test_the_last_of_six_monthly_user_files_wins(spark, root, run, tmp_path):
+    for month in range(1, 7):
+        (tmp_path / f"users_2025-0{month}.csv").write_text(f"email,nickname,home_region_id\n{emails(1)},M{month},1\n")
+    run("import-users", "--input", tmp_path, "--commit")
+    assert rows(Store(spark, root).tables["users"].where("id = 1"), "nickname") == [("M6",)]
 
 
 def test_a_user_file_comes_back_with_its_own_columns_and_the_id_last(root, run, tmp_path):
@@ -83,7 +92,7 @@ def test_a_staging_branch_takes_a_batched_import_and_leaves_its_source_alone(spa
 
     tables = Store(spark, staging).tables
     assert (tables["attendance"].count(), len(tables.files["attendance"].folders)) == (1, 1)
-    assert "DELETE FROM attendance WHERE id IN (1);" in (tmp_path / "scripts/backout_5.sql").read_text()
+    assert "DELETE FROM attendance WHERE id IN (1);" in (tmp_path / "scripts/backout_1.sql").read_text()
     assert files_in(root) == untouched
 
 

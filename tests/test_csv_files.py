@@ -6,8 +6,8 @@ from random import Random
 
 import pytest
 
-from rollbook.sources.csv_files import read_csv_records, read_uploads
-from rollbook.sources.text_files import part_number, write_csv_folder, write_named_csv_files
+from rollbook.sources.csv_files import list_files, read_csv_records, read_uploads
+from rollbook.sources.text_files import INLINE_BYTES, write_csv_folder, write_named_csv_files
 from tests.builders import frame, rows
 
 AWKWARD = ["a", "007", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "\0", "\N{FIRE}", chr(0xFFFF), "#"]
@@ -27,28 +27,30 @@ def parsed(content):
     return [record for record in csv.reader(io.StringIO(content.decode(), newline="")) if record]
 
 
-@pytest.mark.parametrize("split_bytes", ["61", "128m"])
-def test_records_equal_pythons_wherever_a_file_is_split(own_session, tmp_path, split_bytes):
+@pytest.mark.parametrize("range_bytes", [3, 61, 10**6])
+def test_records_equal_pythons_wherever_a_file_is_split(spark, tmp_path, range_bytes):
     draw, header = Random(0), [["a", "b", "c"]]
     files = {
         1: as_csv(header + awkward_records(draw, 80)),
         2: as_csv(header + awkward_records(draw, 80), lineterminator="\n", quoting=csv.QUOTE_ALL),
         3: as_csv(header + [["long", 'line,"\n\n' * 60, "end"]] * 2).rstrip(),
         4: b"a,b,c\n" + b'5" box,"x"y"z,\n\n\r\n1,2" and "3,"two\nlines" after" it\n""\nshort\n1,2,3,4,5\n' * 5,
+        5: b"\r" * 70 + as_csv([["two\nlines", "b"], *awkward_records(draw, 80)], lineterminator="\r"),
     }
     for number, content in files.items():
         (tmp_path / f"{number}.csv").write_bytes(content)
-    session = own_session({"spark.sql.files.maxPartitionBytes": split_bytes})
 
-    found = rows(read_csv_records(session, str(tmp_path), []), "file_id", "row_idx", "cells")
+    records = read_csv_records(spark, list_files(spark, str(tmp_path)), [], whole_records=True, range_bytes=range_bytes)
 
+    assert rows(records.select("file_id", "header").distinct()) == [(n, parsed(files[n])[0]) for n in files]
+    found = rows(records, "file_id", "row_idx", "cells")
     assert found == [(n, *record) for n, content in files.items() for record in enumerate(parsed(content)[1:], 1)]
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes("\N{BYTE ORDER MARK}org_id,name\r\n007, padded \r\n8\r\n".encode())
     (tmp_path / "2.csv").write_bytes(b"extra,name,Org_Id,name,Member\n1,first,2,last,\n")
-    records = read_csv_records(spark, str(tmp_path), ["org_id", "name", "user_id"], {"user_id": "Member"})
+    records = read_uploads(spark, str(tmp_path), ["org_id", "name", "user_id"], {"user_id": "Member"}).records
     assert rows(records, "file_id", "row_idx", "org_id", "name", "user_id") == [
         (1, 1, "007", " padded ", None),
         (1, 2, "8", None, None),
@@ -59,7 +61,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 def test_a_very_long_cell_comes_back_whole(spark, tmp_path):
     notes = 'said "go", ' * 50_000
     (tmp_path / "north + south 100%.csv").write_bytes(as_csv([["notes"], [notes]]))
-    records = read_csv_records(spark, str(tmp_path), ["notes"])
+    records = read_uploads(spark, str(tmp_path), ["notes"]).records
     assert rows(records, "file_name", "notes", "file_id >= 0") == [("north + south 100%.csv", notes, True)]
 
 
@@ -72,35 +74,34 @@ def test_a_file_that_cannot_be_read_faithfully_is_an_error(spark, tmp_path, cont
         read_uploads(spark, str(tmp_path), ["a"])
 
 
-def test_missing_and_empty_uploads(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        read_uploads(spark, str(tmp_path), ["a"])
-    for name, content in {"1.csv": b"a\n1\n", "header only.csv": b"a\n", "nothing.csv": b""}.items():
+def test_missing_uploads_are_an_error(spark, tmp_path):
+    for path in (tmp_path, tmp_path / "typo.csv", tmp_path / "*.csv"):
+        with pytest.raises(FileNotFoundError):
+            read_uploads(spark, str(path), ["a"])
+
+
+def test_every_file_but_the_markers_is_read_and_numbered_in_path_order(spark, tmp_path):
+    contents = {"a/7.csv": b"a\n1\n", "a/header only.csv": b"a\n", "b/7.csv": b"a\r2\r3\r", "b/_june.csv": b"a\n4"}
+    for name, content in (contents | {"b/nothing": b"", "b/_SUCCESS": b"", "b/.7.csv.crc": b"\xff"}).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    assert read_uploads(spark, str(tmp_path), ["a"]).count() == 1
-    with pytest.raises(ValueError, match="2 of the 3 files"):
-        read_uploads(spark, str(tmp_path), ["a"], allow_empty_files=False)
+    records, sources = read_uploads(spark, [str(tmp_path / "b"), str(tmp_path / "a" / "*.csv")], ["a"])
+    assert rows(sources, "file_id", "source_name") == list(enumerate([*contents, "b/nothing"], 1))
+    assert rows(records, "file_id", "row_idx", "a") == [(1, 1, "1"), (3, 1, "2"), (3, 2, "3"), (4, 1, "4")]
 
 
-def test_named_files_read_back_in_order_and_long_ones_continue_in_parts(spark, tmp_path):
-    header, records = ["a", "b,", "c"], awkward_records(Random(1), 25)
-    lines = [
-        ("long", 95 + n, header, record) for n, record in enumerate(records)
-    ] + [("short", 1, ["x", "y"], [None, "1"])]
-    schema = "name STRING, row_idx BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>"
+def test_each_name_gives_one_file_however_long_and_however_far_apart_its_records(spark, tmp_path):
+    header, records = ["a", "b,", "c"], awkward_records(Random(1), 25) + [["x" * (INLINE_BYTES // 3)]] * 8
+    lines = [("long", 1 + n % 11 + n // 11 * 1_000_000, header, record) for n, record in enumerate(records)]
+    lines.append(("sub/short", 1, ["x", "y"], [None, "1"]))
+    schema, folder = "name STRING, row_idx BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>", tmp_path / "out put"
 
-    write_named_csv_files(frame(spark, schema, lines[::-1]), str(tmp_path / "out put"), records_per_part=10)
+    write_named_csv_files(frame(spark, schema, lines[::-1]), str(folder))
 
-    assert {path.name: parsed(path.read_bytes()) for path in (tmp_path / "out put").iterdir()} == {
-        "long.csv": [header, *records[:10]],
-        "long.part00001.csv": [header, *records[10:20]],
-        "long.part00002.csv": [header, *records[20:]],
-        "short.csv": [["x", "y"], ["", "1"]],
-    }
-    read_back = read_csv_records(spark, str(tmp_path / "out put" / "long*"), [])
-    assert [cells for *_, cells in rows(read_back.select(part_number("file_name"), "row_idx", "cells"))] == records
+    written = {str(path.relative_to(folder)): parsed(path.read_bytes()) for path in folder.rglob("*") if path.is_file()}
+    assert written == {"long.csv": [header, *records], "sub/short.csv": [["x", "y"], ["", "1"]]}
     with pytest.raises(FileExistsError):
-        write_named_csv_files(frame(spark, schema, lines), str(tmp_path / "out put"))
+        write_named_csv_files(frame(spark, schema, lines), str(folder))
 
 
 def test_a_csv_folder_keeps_padding_quotes_and_backslashes(spark, tmp_path):

@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from rollbook.scratch import materialize, scratch_scope, shared_folder
-from rollbook.sources.store import Change, ConcurrentCommit, Rehearsal, Store, open_store
+from rollbook.scratch import distill, materialize, release, scratch_scope, shared_folder
+from rollbook.sources.store import Change, ConcurrentCommit, Deletion, Rehearsal, Store, open_store
 from tests.builders import CLUB, files_in, frame, rows
 
 
@@ -19,6 +19,10 @@ def ids(spark, *values):
     return frame(spark, "id BIGINT", [(value,) for value in values])
 
 
+def without_orgs(spark, *values):
+    return {"orgs": Deletion.of(ids(spark, *values))}
+
+
 def test_a_commit_shows_all_its_tables_and_earlier_versions_stay_readable(spark, store):
     store.commit(Change(append={"orgs": ids(spark, 9)}, replace={"users": ids(spark, 1)}, notes={"step": 1}))
     reopened = Store(spark, store.root)
@@ -43,13 +47,23 @@ def test_a_commit_on_top_of_an_outdated_version_is_refused(spark, store):
 def test_a_deletion_rewrites_only_the_folders_it_touches(spark, store):
     store.commit(Change(append={"orgs": ids(spark, 9, 10)}))
     original, appended = store.tables.files["orgs"].folders
-    store.commit(Change(delete={"orgs": ids(spark, 9, 99)}))
+    store.commit(Change(delete=without_orgs(spark, 9, 99)))
     assert rows(store.tables["orgs"], "id") == [(1,), (2,), (7,), (8,), (10,)]
     assert original in store.tables.files["orgs"].folders and appended not in store.tables.files["orgs"].folders
 
 
+def test_a_deletion_leaves_the_other_files_of_a_folder_and_the_plan_does_not_grow(spark, store):
+    store.commit(Change(replace={"orgs": spark.range(40, numPartitions=4)}))
+    original = set(store.tables["orgs"].inputFiles())
+    for number in range(5):
+        store.commit(Change(delete=without_orgs(spark, number), append={"orgs": ids(spark, 100 + number)}))
+    assert len(original & set(store.tables["orgs"].inputFiles())) == 3
+    assert store.tables["orgs"]._jdf.queryExecution().analyzed().collectLeaves().size() == 2
+    assert rows(store.tables["orgs"]) == [(n,) for n in [*range(5, 40), *range(100, 105)]]
+
+
 def test_a_rehearsal_shows_what_a_commit_would_and_writes_nothing(spark, store):
-    change, untouched = Change(delete={"orgs": ids(spark, 7)}, append={"orgs": ids(spark, 9)}), files_in(store.root)
+    change, untouched = Change(delete=without_orgs(spark, 7), append={"orgs": ids(spark, 9)}), files_in(store.root)
     rehearsal = Rehearsal(store)
     rehearsal.commit(change)
     assert files_in(store.root) == untouched
@@ -59,7 +73,7 @@ def test_a_rehearsal_shows_what_a_commit_would_and_writes_nothing(spark, store):
 
 def test_a_branch_leaves_its_source_alone(spark, store, tmp_path):
     untouched = files_in(store.root)
-    store.branch(str(tmp_path / "staging area")).commit(Change(delete={"orgs": ids(spark, 7)}))
+    store.branch(str(tmp_path / "staging area")).commit(Change(delete=without_orgs(spark, 7)))
     assert Store(spark, str(tmp_path / "staging area")).tables["orgs"].count() == 3
     assert files_in(store.root) == untouched
     with pytest.raises(FileExistsError):
@@ -72,13 +86,15 @@ def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     assert all("/copy/" in path for path in copy.tables["orgs"].inputFiles())
 
 
-def test_a_partitioned_table_can_be_appended_to(spark, tmp_path):
-    frame(spark, "id BIGINT, org_type STRING", [(1, "ao")]).write.partitionBy("org_type").parquet(
+def test_a_partitioned_table_can_be_appended_to_and_deleted_from(spark, tmp_path):
+    frame(spark, "id BIGINT, org_type STRING", [(1, "ao"), (3, "ao")]).write.partitionBy("org_type").parquet(
         f"{tmp_path}/orgs.parquet"
     )
     store = Store(spark, str(tmp_path))
     store.commit(Change(append={"orgs": frame(spark, "id BIGINT, org_type STRING", [(2, "region")])}))
-    assert rows(store.tables["orgs"]) == [(1, "ao"), (2, "region")]
+    assert rows(store.tables["orgs"]) == [(1, "ao"), (2, "region"), (3, "ao")]
+    store.commit(Change(delete=without_orgs(spark, 1)))
+    assert rows(store.tables["orgs"]) == [(2, "region"), (3, "ao")]
 
 
 def test_a_folder_without_tables_is_an_error(spark, tmp_path):
@@ -94,7 +110,25 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     assert earlier.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_intermediates_go_once_they_are_used_and_other_files_never_do(spark, store):
+    def exists(written):
+        return [Path(urlparse(path).path).exists() for path in written]
+
+    steps = []
+
+    def build():
+        step = materialize(spark.range(3, numPartitions=1))
+        steps.extend(step.inputFiles())
+        return step
+
+    result = distill(build)
+    written = [*steps, *result.inputFiles(), *store.tables["orgs"].inputFiles()]
+    assert exists(written) == [False, True, True]
+    release(result, store.tables["orgs"])
+    assert exists(written) == [False, False, True]
+
+
+def test_without_a_checkpoint_folder_scratch_lies_in_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert shared_folder(session) == "hdfs:///warehouse/checkpoints"

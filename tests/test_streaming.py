@@ -4,8 +4,8 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollbook.plans.attendance.backout import loaded_file_totals
-from rollbook.sources.store import Store
+from rollbook.plans.attendance.backout import rows_left
+from rollbook.sources.store import Change, Store
 from rollbook.streaming import attendance, org_merges, users
 from rollbook.streaming.runner import await_all, read_arrivals, stream_folder
 from tests.builders import CLUB, NOON, emails, person, post, requests, rows, upload, write_table
@@ -30,13 +30,13 @@ def test_late_records_complete_extend_or_spoil_a_file(deliver):
         4, post(1, "Q")
     )
     tables = deliver(attendance.import_continuously, "post_rows", first).tables
-    assert rows(loaded_file_totals(tables), "file_id") == [(1,), (2,), (4,)]
+    assert rows(rows_left(tables, "file_id"), "file_id") == [(1,), (2,), (4,)]
 
     late = upload(1, post(2, "Co-Q"), first_row_idx=2) + upload(2, post(2, "Q"), first_row_idx=2) + upload(
         3, post(1, "Q")
     )
     tables = deliver(attendance.import_continuously, "post_rows", late).tables
-    assert rows(loaded_file_totals(tables)) == [(1, 1, 2, 2, 2), (3, 1, 2, 1, 2), (4, 1, 1, 1, 1)]
+    assert rows(rows_left(tables, "file_id")) == [(1, 1, 2, 2, 2), (3, 1, 2, 1, 2), (4, 1, 1, 1, 1)]
     assert rows(tables["event_instances"], "id") == [(1,), (2,), (3,), (6,), (7,), (9,)]
     assert rows(tables["attendance"], "id") == [(3,), (4,), (5,), (6,), (7,)]
     assert tables["attendance_type_links"].count() == 4
@@ -88,6 +88,22 @@ def test_an_older_user_record_fills_gaps_but_overwrites_nothing_and_ids_stay(spa
     assert rows(quarantine, "file_id", "failed_check") == [(1, "unknown_region"), (2, "required")]
 
 
+def test_twenty_batches_rewrite_only_the_file_of_the_user_they_change(spark, make_store, tmp_path):
+    store = make_store(**CLUB)
+    store.commit(Change(replace={"users": store.tables["users"].repartitionByRange(3, "id")}))
+    original = set(store.tables["users"].inputFiles())
+    for n in range(20):
+        records = upload(n, person(emails(1), nickname=f"Take {n}"), person(emails(6), nickname="Nick 6"))
+        write_table(tmp_path / f"{n}.parquet", "user_rows", records)
+
+    await_all(users.upsert_continuously(read_arrivals(spark, str(tmp_path), "user_rows", files_per_batch=1), store))
+
+    current = store.tables["users"]
+    assert store.version == 21 and len(original & set(current.inputFiles())) == 2
+    assert current._jdf.queryExecution().analyzed().collectLeaves().size() == 2
+    assert rows(current, "id", "nickname") == [(1, "Take 19"), *[(n, f"Nick {n}") for n in range(2, 7)]]
+
+
 def test_a_later_request_takes_a_move_back(deliver):
     tables = deliver(org_merges.merge_orgs_continuously, "merge_requests", requests("org", (8, 7), (1, 2))).tables
     assert rows(org_merges.current_instances(tables), "id", "org_id") == [(1, 7), (2, 7), (3, 2)]
