@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from rollbook.llm.chunks import CHUNKED_SLICE_BYTES, ChunkMemo, cut_chunks, read_vocabulary, split_pieces
 from rollbook.llm.merging import GONE, PairMerger
 from rollbook.llm.ragged import binary_rows, flat_bytes, flat_values, list_rows, row_ranges, struct_rows
-from rollbook.llm.tasks import SLICE_BYTES, per_worker, ship_library, with_text_results
+from rollbook.llm.tasks import SLICE_BYTES, per_worker, with_text_results
+from rollbook.shipping import ship_library
 
 Tokens = tuple[int, ...]
 

@@ -46,8 +46,8 @@ class ContextTreeModel:
         spark = training.sparkSession
 
         def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = batch["text"]
-            parts = [np.unique(_grams(texts[rows], depth, by_words)[0], return_counts=True) for rows in text_slices(texts)]
+            slices = (batch["text"][rows] for rows in text_slices(batch["text"]))
+            parts = [np.unique(_grams(texts, depth, by_words)[0], return_counts=True) for texts in slices]
             counted = pa.table(list(map(np.concatenate, zip(*parts))), ["gram", "n"])
             summed = counted.group_by("gram", use_threads=False).aggregate([("n", "sum")])
             return pa.record_batch({"gram": summed["gram"].to_numpy(), "n": summed["n_sum"].to_numpy()})
@@ -78,7 +78,8 @@ class ContextTreeModel:
             places = common().index.get_indexer(grams)
             rare, rare_offsets = where(places < 0, offsets)
             bits = row_sums(np.append(common().to_numpy(), 0)[places], offsets)
-            return struct_rows(n_grams=np.diff(offsets), gram_bits=bits, rare_grams=list_rows(grams[rare], rare_offsets))
+            rare_grams = list_rows(grams[rare], rare_offsets)
+            return struct_rows(n_grams=np.diff(offsets), gram_bits=bits, rare_grams=rare_grams)
 
         return with_text_results(docs, score, "n_grams BIGINT, gram_bits DOUBLE, rare_grams ARRAY<BIGINT>")
 

@@ -150,7 +150,9 @@ def _with_hits(docs: DataFrame, windows: DataFrame, tiers: list[_Tier]) -> DataF
         begins, ends = offsets[owners(hit_offsets)], offsets[owners(hit_offsets) + 1]
         firsts, stops = np.maximum(firsts, begins), np.minimum(stops, ends)
         contexts = list_rows(words.take(runs(firsts, stops - firsts)), offsets_of(stops - firsts))
-        hits = struct_rows(fingerprint=fingerprints, position=at - begins, context_start=firsts - begins, context=contexts)
+        hits = struct_rows(
+            fingerprint=fingerprints, position=at - begins, context_start=firsts - begins, context=contexts
+        )
         return struct_rows(n_words=np.diff(offsets), hits=list_rows(hits, hit_offsets))
 
     return with_text_results(docs, scan, f"n_words BIGINT, hits ARRAY<{_HIT}>", bulky=True).drop("text")

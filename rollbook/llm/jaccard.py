@@ -245,7 +245,8 @@ class _PrefixIndex:
             tokens, offsets = shingle_sets(texts, words)
             sketches = np.zeros(len(texts) * _SKETCH_WORDS, np.int64)
             signed = tokens.view(np.int64)
-            np.bitwise_xor.at(sketches, owners(offsets) * _SKETCH_WORDS + (signed >> 6) % _SKETCH_WORDS, 1 << signed % 64)
+            sketch_words = owners(offsets) * _SKETCH_WORDS + (signed >> 6) % _SKETCH_WORDS
+            np.bitwise_xor.at(sketches, sketch_words, 1 << signed % 64)
             sketch_lists = list_rows(sketches, _SKETCH_WORDS * np.arange(len(offsets)))
             return struct_rows(size=np.diff(offsets), tokens=list_rows(signed, offsets), sketch=sketch_lists)
 

@@ -159,8 +159,8 @@ def _draw_examples(labelled: DataFrame, sizes: dict[str, int], training: Trainin
             lengths = ((training.example_words + 1) ** random.random(passages_per_text)).astype(int)
             starts = random.integers(first, np.maximum(first, stop - lengths), endpoint=True)
             for start, end in zip(word_offsets[starts], word_offsets[np.minimum(starts + lengths, stop)]):
-                fits = end - start <= training.example_subwords
-                bags.append(buckets[start:end] if fits else random.choice(buckets[start:end], training.example_subwords))
+                bag, most = buckets[start:end], training.example_subwords
+                bags.append(bag if len(bag) <= most else random.choice(bag, most))
         texts = batch.select(["lang", "draw"]).take(np.repeat(np.arange(len(batch)), passages_per_text))
         return texts.append_column("buckets", pa.array(bags).cast(pa.list_(pa.int32())))
 

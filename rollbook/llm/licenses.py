@@ -103,7 +103,9 @@ class NoticeIndex:
                 first += 1
             best = min(best, (-len(inside), place - shared[first][0], shared[first][0]))
         count, length, start = -best[0], best[1] + self._words, best[2]
-        return (self._names[notice], count / len(wanted), start, start + length) if count >= self._needed[notice] else None
+        if count < self._needed[notice]:
+            return None
+        return self._names[notice], count / len(wanted), start, start + length
 
 
 class Bands:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.projected_index import ProjectedIndex
-from rollbook.llm.tasks import ship_library
 from rollbook.scratch import materialize_all
 from rollbook.session import shuffle_partitions
+from rollbook.shipping import ship_library
 
 # A shard or block holds about this many components, with short vectors counted as 64.
 PART_COMPONENTS = 1 << 21
@@ -54,7 +54,7 @@ def nearest_neighbours(
 
     def in_cells(rows: DataFrame, own_part: str, other_parts: str) -> GroupedData:
         copies = rows.withColumn("other_part", F.explode(F.expr(other_parts)))
-        cells = copies.selectExpr("vec_id", "embedding", f"{own_part} + other_part AS cell", "size(embedding) AS length")
+        cells = copies.selectExpr(*rows.columns, f"{own_part} + other_part AS cell", "size(embedding) AS length")
         placed = cells.withColumn("task", F.expr(f"CAST(cell % {tasks} AS INT)"))
         return placed.repartitionById(tasks, "task").groupBy("task", "cell", "length")
 

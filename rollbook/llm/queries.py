@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table in a folder of tables, reduced to figures and digests that are easy to keep."""
+"""Each operator applied to a whole table in a folder of tables, with its output reduced to figures and digests."""
 
 from __future__ import annotations
 
@@ -94,7 +94,7 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability under a word unigram model and a context tree, both without a held-out fifth."""
+    """Each document's log10 probability under a unigram model and a context tree that have not seen one fifth."""
     docs = read_table(spark, sf_dir, "documents").withColumn("held_out", _in_fold(1, folds=5))
     training = docs.where("NOT held_out")
     models = WordModel(training), ContextTreeModel(training, by_words=True)

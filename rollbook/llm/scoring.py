@@ -8,7 +8,6 @@ and being rare they spread evenly. Where that line is drawn changes the cost, ne
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -34,10 +33,13 @@ def score_documents(docs: DataFrame, *models: Model, keep: Sequence[str] = ("doc
     """For each row, also a repeated one, the columns to ``keep`` and each model's results for its whole ``text``."""
 
     def build() -> DataFrame:
-        texts = docs.select(F.struct(*keep).alias("kept"), "text")
-        begun = reduce(lambda rows, model: model.score_common(rows), models, texts)
-        rows = materialize(begun.drop("text").withColumn("row", F.monotonically_increasing_id()))
-        scored = reduce(lambda left, model: left.join(model.score_rest(rows), "row"), models, rows.select("row", "kept"))
+        rows = docs.select(F.struct(*keep).alias("kept"), "text")
+        for model in models:
+            rows = model.score_common(rows)
+        rows = materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        scored = rows.select("row", "kept")
+        for model in models:
+            scored = scored.join(model.score_rest(rows), "row")
         return scored.select("kept.*", *scored.drop("row", "kept").columns)
 
     return distill(build)

@@ -1,25 +1,19 @@
-"""Running vectorised Python inside Spark tasks: getting code and models there, and feeding it bounded slices."""
+"""Running vectorised Python inside Spark tasks: getting models there, and feeding it bounded slices."""
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
-from importlib import resources
 from typing import Any, TypeVar
-from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.llm.ragged import flat_bytes, row_ranges
-from rollbook.scratch import fresh_folder
-from rollbook.sources.paths import SharedPath
+from rollbook.shipping import ship_library
 
 T = TypeVar("T")
 
@@ -27,28 +21,6 @@ T = TypeVar("T")
 SLICE_BYTES = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on them."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [("rollbook", resources.files("rollbook"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    target = SharedPath(spark, f"{fresh_folder(spark, 'code')}.zip")
-    target.create_bytes(content.getvalue())
-    target.delete_on_exit()
-    context.addPyFile(target.uri)
-    _supplied.add(context)
 
 
 class _Recipe:
@@ -120,7 +92,7 @@ def map_texts(
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends. For steps that write their results and go on from them."""
+    """Have Spark drop an action's shuffle files when it ends. For steps that go on from written results."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -23,10 +23,11 @@ from tokenizers import Tokenizer
 from rollbook.llm.chunks import CHUNKED_SLICE_BYTES, ChunkMemo, cut_chunks, read_vocabulary
 from rollbook.llm.huffman import HuffmanCode, code_lengths
 from rollbook.llm.ragged import binary_rows, flat_bytes, flat_values, list_rows, offsets_of, struct_rows
-from rollbook.llm.tasks import per_worker, ship_library, text_slices, with_text_results
+from rollbook.llm.tasks import per_worker, text_slices, with_text_results
 from rollbook.operators.frames import constant
 from rollbook.scratch import materialize, scratch_scope
 from rollbook.session import shuffle_partitions
+from rollbook.shipping import ship_library
 from rollbook.sources.paths import SharedPath
 
 # Encoding looks ids up in arrays, so they must lie below this.

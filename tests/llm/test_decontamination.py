@@ -1,6 +1,5 @@
 import random
 import re
-from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,8 +30,8 @@ def by_brute_force(texts, items, window):
                 if words[at : at + width] in windows:
                     hit.update(range(at, at + width))
                     found |= windows[words[at : at + width]]
-        stretches = [[at for _, at in run] for _, run in groupby(enumerate(sorted(hit)), lambda pair: pair[1] - pair[0])]
-        yield doc_id, len(words), len(hit), [(run[0], run[-1] + 1) for run in stretches], sorted(found - {None})
+        starts, stops = (at for at in hit if at - 1 not in hit), (at + 1 for at in hit if at + 1 not in hit)
+        yield doc_id, len(words), len(hit), list(zip(sorted(starts), sorted(stops))), sorted(found - {None})
 
 
 @pytest.mark.parametrize("window, vocabulary, overrides", [(10, 5_000, {}), (10, 2, NO_BROADCAST), (3, 9, {})])
@@ -45,7 +44,8 @@ def test_every_occurrence_of_every_window_is_found(own_session, window, vocabula
     for _ in range(150):
         passage, start = draw.choice(passages), draw.choice([0, 0, 1, 7])
         before, after = (random_words(draw, draw.choice([0, 1, 20]), vocabulary) for _ in range(2))
-        texts.append(draw.choice([" ", ",\n"]).join(before + passage[start : start + draw.choice([9, 10, 11, 99])] + after))
+        quoted = passage[start : start + draw.choice([9, 10, 11, 99])]
+        texts.append(draw.choice([" ", ",\n"]).join(before + quoted + after))
     found = find_contamination(documents(spark, texts), frame(spark, ITEMS, items + items[:3]), window)
     assert rows(found) == list(by_brute_force(texts, items, window))
 

@@ -51,7 +51,8 @@ def test_edited_notices_at_any_place_are_found_as_by_brute_force():
         words = draw.choice(notices)[1].split()
         for _ in range(draw.randint(0, 1 + len(words) // 12)):
             words[draw.randrange(len(words))] = "edited"
-        texts.append(" ".join(random_words(draw, draw.randrange(40)) + words + random_words(draw, draw.choice([0, 30]))))
+        before, after = random_words(draw, draw.randrange(40)), random_words(draw, draw.choice([0, 30]))
+        texts.append(" ".join(before + words + after))
     found = NoticeIndex(notices, 0.8, 3, 1e-4).matches(pa.array(texts))
     expected = [list(by_brute_force(text, notices)) for text in texts]
     assert 200 < sum(map(bool, expected)) < 500
@@ -59,11 +60,13 @@ def test_edited_notices_at_any_place_are_found_as_by_brute_force():
 
 
 def test_odd_rows_and_notices_at_the_end_of_long_texts(spark):
-    texts = [*ODD_TEXTS, "word " * 200_000 + "// ALL rights\n// reserved", "Under the MIT license. All rights reserved."]
+    texts = [*ODD_TEXTS, "word " * 200_000 + "// ALL rights\n// reserved"]
+    texts.append("Under the MIT license. All rights reserved.")
     docs = documents(spark, texts).withColumns({"matches": F.lit(0), "licenses": F.lit(0)})
     expected = [(doc_id, [], []) for doc_id in range(len(ODD_TEXTS))]
     expected.append((len(expected), ["all-rights-reserved"], [("all-rights-reserved", 1, 200_000, 200_003)]))
-    expected.append((len(expected), ["MIT", "all-rights-reserved"], [("MIT", 1, 0, 4), ("all-rights-reserved", 1, 4, 7)]))
+    both = [("MIT", 1, 0, 4), ("all-rights-reserved", 1, 4, 7)]
+    expected.append((len(expected), ["MIT", "all-rights-reserved"], both))
     assert rows(scan_licenses(docs.union(docs)), "doc_id", "licenses", "matches") == sorted(2 * expected)
 
 

@@ -71,7 +71,8 @@ def test_code_lengths_follow_the_definition_however_the_model_is_split(own_sessi
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(spark, data_dir):
     model = ContextTreeModel(queries.read_table(spark, str(data_dir / "sf0.001"), "documents"), depth=3)
-    grams = [(int.from_bytes(context + bytes([byte]), "little"),) for context in [b" th", b"q#z"] for byte in range(256)]
+    contexts = [int.from_bytes(context, "little") for context in [b" th", b"q#z"]]
+    grams = [(byte << 24 | context,) for context in contexts for byte in range(256)]
     lengths = model.code_lengths(frame(spark, "gram BIGINT", grams))
     totals = lengths.groupBy(F.col("gram") % 2**24).agg(F.expr("sum(pow(2, -bits)) AS total"))
     assert [row.total for row in totals.collect()] == pytest.approx([1, 1])
