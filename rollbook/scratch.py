@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,9 +20,14 @@ _folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, which every executor reaches too."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    """The folder named by ``spark.checkpoint.dir``, or else one on the default file system, if executors share that."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    folder = str(SharedPath(spark, f"/tmp/checkpoints-{context.sparkUser()}"))
+    if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return folder
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

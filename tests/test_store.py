@@ -128,7 +128,11 @@ def test_intermediates_go_once_they_are_used_and_other_files_never_do(spark, sto
     assert exists(written) == [False, False, True]
 
 
-def test_without_a_checkpoint_folder_scratch_lies_in_the_warehouse():
-    context = SimpleNamespace(getCheckpointDir=lambda: None)
-    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
-    assert shared_folder(session) == "hdfs:///warehouse/checkpoints"
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_file_system_must_name_a_folder(spark, master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, sparkUser=lambda: "admin")
+    session = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    context.master = "local[2]"
+    assert shared_folder(session) == "file:/tmp/checkpoints-admin"
