@@ -29,10 +29,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
 def running_offsets(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> tuple[DataFrame, int]:
     """Add the sum of ``amount`` over all earlier rows as column ``name``. Also returns the sum over all rows."""
-    ranged = _in_ranges(rows, order)
-    before_range, total = _range_offsets(ranged, 0, size=F.sum(amount), origin=F.lit(0))
     within_range = F.sum(amount).over(Window.partitionBy("_range").orderBy("_place")) - F.col(amount)
-    return ranged.withColumn(name, before_range + within_range).drop("_range", "_place"), total
+    ranged = _in_ranges(rows, order, **{name: within_range})
+    before_range, total = _range_offsets(ranged, 0, size=F.sum(amount), origin=F.lit(0))
+    return ranged.withColumn(name, before_range + F.col(name)).drop("_range", "_place"), total
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -65,11 +65,11 @@ def previous_values(
     return numbered.join(carried, block, "left").withColumns(previous).drop("_row", "_block")
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], **added: Column) -> DataFrame:
     """Sort the rows into ranges and write them, because Spark draws other range bounds on every evaluation."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    return materialize(placed)
+    return materialize(placed.withColumns(added))
 
 
 def _range_offsets(ranged: DataFrame, start: int, size: Column, origin: Column) -> tuple[Column, int]:

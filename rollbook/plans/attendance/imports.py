@@ -71,7 +71,7 @@ def commit_files(inspection: Inspection, store: Target, sources: DataFrame | Non
         nothing_loaded = empty_files.select("file_id").withColumns({"verdict": F.lit(LOADED), **zeros})
         summary = names.join(union_all([summary, nothing_loaded]), "file_id")
         violations = lookup(violations, names, "file_id")
-    load = plan_load(*inspection.loadable(), store, sources, empty_files)
+    load = plan_load(inspection.events, inspection.records, store, sources, inspection.faults, empty_files)
     store.commit(load.change() | Change(replace={SUMMARY: summary, VIOLATIONS: violations}))
     reports = {"violations": store.tables[VIOLATIONS], "runs": load.runs, "manifest": load.manifest()}
     return Outcome(store.tables[SUMMARY], store.tables, {**reports, **load.by_table()})
@@ -120,11 +120,11 @@ def pending_loads(uploads: DataFrame, store: Store, batches: int, sources: DataF
         imported = materialize(files.join(live_runs(store.tables), ["source_path", "fingerprint"], "semi"))
         uploads = lookup(uploads, imported, "file_id", "anti")
     inspection = inspect_uploads(uploads, store.tables)
-    events, records = inspection.loadable()
-    starts = _batch_starts(events, batches)
+    events, records = inspection.events, inspection.records
+    starts = _batch_starts(inspection.loadable()[0], batches)
     for first, following in pairwise([*starts, None]):
         in_batch = f"file_id >= {first}" if following is None else f"file_id >= {first} AND file_id < {following}"
-        yield plan_load(events.where(in_batch), records.where(in_batch), store, sources)
+        yield plan_load(events.where(in_batch), records.where(in_batch), store, sources, inspection.faults)
 
 
 def _batch_starts(events: DataFrame, batches: int) -> list[int]:

@@ -26,7 +26,7 @@ def import_new_attendance(
     """
     store = for_run(target, commit)
     inspection = inspect_uploads(uploads, store.tables)
-    offered = plan_load(*inspection.loadable(), store, sources)
+    offered = plan_load(inspection.events, inspection.records, store, sources, inspection.faults)
     matches = materialize(_match_workouts(offered.event_instances, store.tables["event_instances"]))
     added = materialize(_added_attendees(offered.attendance, matches, store.tables["attendance"]))
 

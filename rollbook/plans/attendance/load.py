@@ -53,6 +53,7 @@ def plan_load(
     records: DataFrame,
     store: Target,
     sources: DataFrame | None = None,
+    faults: DataFrame | None = None,
     empty_files: DataFrame | None = None,
     highest: Mapping[str, int] | None = None,
 ) -> Load:
@@ -63,12 +64,13 @@ def plan_load(
     partitioning, yet only one row per file has to be sorted. No range is reserved twice, so the first attendance id of
     a range also serves as the id of its run.
 
-    ``empty_files`` become runs too. A caller that knows the ``highest`` ids taken spares the search for them.
+    Files that have ``faults`` get no range, which leaves their rows out without a join of its own. ``empty_files``
+    become runs too. A caller that knows the ``highest`` ids taken spares the search for them.
     """
     highest, (id_ranges, id_count) = run_together(
         store.spark,
         lambda: highest or highest_ids(store, "event_instances", "attendance"),
-        lambda: _id_ranges(records, empty_files),
+        lambda: _id_ranges(records, faults, empty_files),
     )
     id_ranges = id_ranges.withColumn("import_id", F.col("reserved") + highest["attendance"] + 1)
     runs = with_sources(id_ranges, sources).select(
@@ -82,7 +84,7 @@ def plan_load(
         (F.col("reserved") + highest["event_instances"] + 1).alias("first_instance_id"),
         F.col("span").alias("id_count"),
     )
-    placed = lookup(events, id_ranges, "file_id", row_count="span").withColumn(
+    placed = lookup(events, id_ranges, "file_id", "inner", row_count="span").withColumn(
         "id", F.expr(f"{highest['event_instances']} + (id_shift + first_row_idx)")
     )
     instances = as_stored(placed).selectExpr(
@@ -122,13 +124,15 @@ def plan_load(
     return Load(runs, instances, attendance, links, {entity: top + id_count for entity, top in highest.items()})
 
 
-def _id_ranges(records: DataFrame, empty_files: DataFrame | None) -> tuple[DataFrame, int]:
+def _id_ranges(records: DataFrame, faults: DataFrame | None, empty_files: DataFrame | None) -> tuple[DataFrame, int]:
     """The ``id_shift`` that moves each file's record numbers into its own range, and the length of all ranges."""
     files = records.groupBy("file_id").agg(
         F.expr("min(row_idx) AS lowest"),
         F.expr("max(row_idx) - min(row_idx) + 1 AS span"),
         F.expr("bit_xor(record_hash) AS fingerprint"),
     )
+    if faults is not None:
+        files = files.join(faults.select("file_id").distinct(), "file_id", "anti")
     if empty_files is not None:
         files = files.union(empty_files.selectExpr("file_id", "1L", "1L", "0L"))
     reserved, total = running_offsets(files, ["file_id"], "span", "reserved")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup, materialize_if_large
-from rollbook.operators.rewrite import affected_rows, survivor_rows
+from rollbook.operators.rewrite import Parties, affected_rows, survivor_rows
 from rollbook.plans.leaders import with_leader_flags
 from rollbook.plans.references import referring_rows
 from rollbook.schema import Tables, entity_rows, of_kind, references_to
@@ -30,9 +30,9 @@ def chat_accounts(tables: Tables, pairs: DataFrame) -> DataFrame:
 
 def grants(tables: Tables, pairs: DataFrame) -> DataFrame:
     """The roles, positions and API keys of the old users, next to the roles of their survivors."""
-    stored = tables["user_grants"].select("user_id", "kind", "ref_id", "org_id", "name")
-    old = affected_rows(stored, "user_id", pairs).selectExpr("*", "'old' AS side")
-    new = survivor_rows(of_kind(stored, "role"), "user_id", pairs).selectExpr("*", "new_id AS user_id", "'new' AS side")
+    parties = Parties.of(tables["user_grants"].select("user_id", "kind", "ref_id", "org_id", "name"), "user_id", pairs)
+    old = parties.affected.selectExpr("*", "'old' AS side")
+    new = of_kind(parties.survivors, "role").selectExpr("*", "new_id AS user_id", "'new' AS side")
     names = {
         ("user_id",): tables["users"].selectExpr("id AS user_id", "nickname"),
         ("org_id",): tables["orgs"].selectExpr("id AS org_id", "name AS org_name", "org_type"),

@@ -104,6 +104,12 @@ class Snapshot(Mapping[str, DataFrame]):
             self._opened[name] = self._scans(name, self.files[name].folders)
         return union_all(self._opened[name])
 
+    def updated(self, staged: Mapping[str, TableFiles]) -> Snapshot:
+        """The next snapshot. Tables that it leaves alone need not be listed and opened again."""
+        following = Snapshot(self.spark, {**self.files, **staged})
+        following._opened = {name: scans for name, scans in self._opened.items() if name not in staged}
+        return following
+
     def changed_since(self, earlier: Snapshot, names: Iterable[str]) -> list[str]:
         """Those of the named tables that a commit has written to since the earlier snapshot."""
         return [name for name in names if name in self and self.files[name].folders != earlier.files[name].folders]
@@ -189,17 +195,17 @@ class Store:
 
     def publish(self, staged: Mapping[str, TableFiles], notes: Mapping[str, Any]) -> None:
         """Make staged tables visible as the next version."""
-        version, files, notes = self.version + 1, {**self.tables.files, **staged}, {**self.notes, **notes}
+        version, tables, notes = self.version + 1, self.tables.updated(staged), {**self.notes, **notes}
         listed = {
             name: {"folders": [folder.removeprefix(f"{self.root}/") for folder in folders], "schema": schema}
-            for name, (folders, schema) in files.items()
+            for name, (folders, schema) in tables.files.items()
         }
         record = json.dumps({"notes": notes, "tables": listed}, indent=1)
         try:
             self._commit_file(version).create_text(record)
         except FileExistsError as taken:
             raise ConcurrentCommit(f"{self.root} has changed since version {self.version} was read") from taken
-        self.version, self.notes, self.tables = version, notes, Snapshot(self.spark, files)
+        self.version, self.notes, self.tables = version, notes, tables
         log.info("Committed version %d of %s: %s", version, self.root, ", ".join(staged))
 
     def _commit_file(self, version: int) -> SharedPath:

@@ -42,7 +42,8 @@ def import_continuously(uploads: DataFrame, store: Store, interval: str | None =
         if RECEIVED in store.tables:
             earlier = lookup(store.tables[RECEIVED].where(among_these), sources, "file_id", "semi")
             batch = batch.unionByName(materialize(earlier))
-        loaded = plan_load(*inspect_uploads(batch, store.tables).loadable(), store, sources, highest=dict(highest))
+        checked = inspect_uploads(batch, store.tables)
+        loaded = plan_load(checked.events, checked.records, store, sources, checked.faults, highest=dict(highest))
         highest.update(loaded.reserved_ids)
         return loaded.change()
 
