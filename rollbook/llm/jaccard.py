@@ -16,9 +16,10 @@ all other columns are ignored. No rows give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +41,17 @@ _SKETCH_WORDS = 8
 # The share of the token space that step 2 counts, beyond the share of its tokens that a set may lack.
 _SCREEN_MARGIN = Fraction(1, 10)
 _SIGNED_TOKENS_PER_SLICE = 1 << 16
+# While comparing all unsettled pairs would take more than this many comparisons per posting, new anchors are tried.
+_AFFORDABLE_COMPARISONS = 200
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles``, the lowest id of its copies and the lowest id that its links lead to.
 
     The last two are ``copy_of`` and ``component_id``. Documents link if their similarity is ``threshold`` or more.
-    The sets under a signature are first compared with one anchor among them, and then with all those that are still in
-    another group. So no link that would join two groups is missed, yet a large group of near copies costs linear work.
+    The sets under a signature are compared with one anchor among them, with further ones for as long as that pays, and
+    at last with all those that are still in another group. So no link that would join two groups is missed, yet a large
+    group of near copies costs linear work.
     """
     return _groups(docs, words, threshold).drop("text_hash")
 
@@ -68,8 +72,7 @@ def similar_pairs(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> tu
     """
     with short_lived_shuffles(docs.sparkSession):
         index = _PrefixIndex(docs, words, threshold)
-        alone = index.postings.withColumns({"group": F.col("id"), "in_main": F.lit(False)})
-        links = distill(lambda: index.verified(index.pairs_between_groups(alone)))
+        links = distill(lambda: index.verified(index.pairs_between_groups(_ungrouped(index.postings))))
         release(index.sets, index.postings)
     ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
     return ordered, index.members_with(index.copies).select("doc_id", "n_shingles", "copy_of")
@@ -96,13 +99,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     def build() -> DataFrame:
         index = _PrefixIndex(docs, words, threshold)
-        groups = link_groups(distill(lambda: index.verified(index.anchor_pairs())))
-        unsettled = distill(lambda: index.unsettled_postings(groups))
-        if not unsettled.isEmpty():
-            further = distill(lambda: index.verified(index.pairs_between_groups(unsettled)))
-            if not further.isEmpty():
-                groups = link_groups(further.select("a", "b").union(groups))
-        copies = index.copies.join(groups.withColumnRenamed("id", "copy_of"), "copy_of", "left")
+        copies = index.copies.join(_linked_sets(index).withColumnRenamed("id", "copy_of"), "copy_of", "left")
         return index.members_with(copies).selectExpr(
             "doc_id", "n_shingles", "coalesce(group, copy_of) AS component_id", "copy_of", "text_hash"
         )
@@ -111,6 +108,67 @@ def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
         return distill(build)
 
 
+def _linked_sets(index: _PrefixIndex) -> DataFrame:
+    """The ``id`` and ``group`` of each set that has a link."""
+
+    def regrouped(groups: DataFrame, pairs: Callable[[], DataFrame]) -> DataFrame:
+        links = distill(lambda: index.verified(pairs())).select("a", "b")
+        return groups if links.isEmpty() else link_groups(links.union(groups))
+
+    # The first anchors are the sets with the least before the signature, which are the likeliest to link with many.
+    most_central = F.expr("shiftleft(lacking, 32) + shiftrightunsigned(xxhash64(id), 32)")
+    unsettled, earlier_comparisons = _ungrouped(index.postings), math.inf
+    groups = regrouped(unsettled.select("id", "group").limit(0), lambda: _anchor_pairs(unsettled, most_central))
+    for turn in count():
+        unsettled = distill(lambda: _unsettled(unsettled.select(index.postings.columns), groups))
+        postings, comparisons = unsettled.selectExpr("count(*)", "sum(double(rows)) FILTER (WHERE NOT in_main)").first()
+        if not comparisons:
+            return groups
+        if comparisons <= _AFFORDABLE_COMPARISONS * postings or comparisons > 0.9 * earlier_comparisons:
+            return regrouped(groups, lambda: index.pairs_between_groups(unsettled))
+        # An anchor drawn at random most likely belongs to the largest group that is still in pieces.
+        at_random = F.expr(f"IF(in_main, NULL, xxhash64({turn}, id))")
+        groups, earlier_comparisons = regrouped(groups, lambda: _anchor_pairs(unsettled, at_random)), comparisons
+
+
+def _ungrouped(postings: DataFrame) -> DataFrame:
+    return postings.withColumns({"group": F.col("id"), "in_main": F.lit(False)})
+
+
+def _anchor_pairs(postings: DataFrame, order: Column) -> DataFrame:
+    """Each posting paired with the first of its signature. One ``order`` for all gives a set few different anchors."""
+    sides = ["id", "group", "size", "largest"]
+    anchors = postings.groupBy("signature").agg(
+        *[F.min_by(name, order).alias(f"{name}_b") for name in sides], F.count("*").alias("rows")
+    )
+    others = suffixed(postings.select("signature", *sides), "_a", ["signature"])
+    pairs = lookup(others, anchors.where("rows > 1"), "signature", "inner", row_count="rows")
+    return pairs.where("group_a <> group_b AND size_a <= largest_b AND size_b <= largest_a")
+
+
+def _unsettled(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings under which two groups may still meet, with their ``group`` and if that is the main one there."""
+    labelled = materialize(postings.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")))
+    mixed = (
+        labelled.groupBy("signature", "group")
+        .agg(F.count("*").alias("members"), F.min("size").alias("size"), F.max("largest").alias("largest"))
+        .groupBy("signature")
+        .agg(
+            F.max_by("group", "members").alias("main"),
+            F.min("size").alias("least_size"),
+            F.max("largest").alias("most_size"),
+            F.sum("members").alias("rows"),
+            F.count("*").alias("groups"),
+        )
+        .where("groups > 1")
+    )
+    return (
+        lookup(labelled, materialize(mixed), "signature", "inner", row_count="rows")
+        .where("least_size <= largest AND size <= most_size")
+        .selectExpr(*labelled.columns, "group = main AS in_main", "rows")
+    )
+
+
 def _text_hash(docs: DataFrame) -> Column:
     return F.xxhash64(docs["text"].cast("string"))
 
@@ -153,39 +211,10 @@ class _PrefixIndex:
         filled = lookup(members.where("n_shingles > 0"), copies, "digest", row_count="rows")
         return filled.unionByName(empty, allowMissingColumns=True)
 
-    def anchor_pairs(self) -> DataFrame:
-        """Each posting paired with the anchor of its signature: the set that has the least before it."""
-        anchors = self.postings.groupBy("signature").agg(
-            *[_of_anchor(name).alias(f"{name}_b") for name in ["id", "size", "largest"]], F.count("*").alias("rows")
-        )
-        postings = suffixed(self.postings, "_a", ["signature"])
-        pairs = lookup(postings, anchors.where("rows > 1"), "signature", "inner", row_count="rows")
-        return pairs.where("id_a <> id_b AND size_a <= largest_b AND size_b <= largest_a")
-
-    def unsettled_postings(self, groups: DataFrame) -> DataFrame:
-        """The postings under which two groups may still meet, with their ``group`` and if that is the anchor's."""
-        labelled = materialize(self.postings.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")))
-        mixed = (
-            labelled.groupBy("signature")
-            .agg(
-                _of_anchor("group").alias("main"),
-                F.min("size").alias("least_size"),
-                F.max("largest").alias("most_size"),
-                F.count("*").alias("rows"),
-                (F.min("group") < F.max("group")).alias("is_mixed"),
-            )
-            .where("is_mixed")
-        )
-        return (
-            lookup(labelled, mixed, "signature", "inner", row_count="rows")
-            .where("least_size <= largest AND size <= most_size")
-            .selectExpr(*labelled.columns, "group = main AS in_main")
-        )
-
     def pairs_between_groups(self, postings: DataFrame) -> DataFrame:
         """All pairs under one signature from different groups that the filters let pass. Main never meets main."""
         sketches = self.sets.selectExpr("id", *[f"sketch[{word}] AS sketch{word}" for word in range(_SKETCH_WORDS)])
-        sketched = materialize(postings.drop("lacking").join(sketches, "id"))
+        sketched = materialize(postings.drop("lacking", "rows").join(sketches, "id"))
         strays, everyone = suffixed(sketched.where("NOT in_main"), "_a", ["signature"]), sketched
         differences = " + ".join(f"bit_count(sketch{word}_a ^ sketch{word}_b)" for word in range(_SKETCH_WORDS))
         total, rest = self._denominator + self._numerator, self._denominator - self._numerator
@@ -281,8 +310,3 @@ class _PrefixIndex:
         largest = f"(size - lacking) * {self._denominator + self._numerator} DIV {self._numerator} - size"
         postings = ordered.mapInArrow(sign, "id BIGINT, size BIGINT, signature BIGINT, lacking BIGINT")
         return postings.withColumn("largest", F.expr(largest))
-
-
-def _of_anchor(column: str) -> Column:
-    """Ties go the same way under every signature, so that a set is paired with few different anchors."""
-    return F.min_by(column, F.expr("shiftleft(lacking, 32) + shiftrightunsigned(xxhash64(id), 32)"))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rollbook.llm import queries
+from rollbook.llm import jaccard, queries
 from rollbook.llm.expected import expected_sql
 from rollbook.llm.groups import link_groups
 from rollbook.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -92,11 +92,24 @@ def test_every_link_between_different_sets_is_listed(spark):
     assert rows(links) == links_of([own if sets.index(own) == n else None for n, own in enumerate(sets)], 0.7)
 
 
-def test_a_large_group_of_near_copies_and_one_of_copies_are_found_whole(spark):
-    body = " ".join(random_words(random.Random(0), 80))
-    texts = [f"{body} end{n}" for n in range(3_000)] + ["the very same text"] * 3_000
-    groups = near_duplicate_groups(documents(spark, texts))
-    assert rows(groups.groupBy("component_id").count()) == [(0, 3_000), (3_000, 3_000)]
+def test_large_groups_take_linear_work_even_if_strangers_anchor_all_their_signatures(spark, monkeypatch):
+    draw, verified = random.Random(0), []
+
+    def counting(index, pairs, verify=jaccard._PrefixIndex.verified):
+        verified.append(pairs.select("id_a", "id_b").distinct().count())
+        return verify(index, pairs)
+
+    monkeypatch.setattr(jaccard._PrefixIndex, "verified", counting)
+    body = [f"w{n}" for n in range(80)]
+    near_copies, copies = [" ".join([*body, f"end{n}"]) for n in range(1_500)], ["the very same text"] * 1_500
+    fragments = [" ".join(draw.sample(body, 68)) for _ in range(40)]
+    lowest = lowest_reachable(range(40), links_of([shingles(text, 1) for text in fragments], 0.9))
+
+    groups = near_duplicate_groups(documents(spark, fragments + near_copies + copies), words=1, threshold=0.9)
+
+    expected = [*lowest.values(), *[40] * 1_500, *[1_540] * 1_500]
+    assert rows(groups, "doc_id", "component_id") == list(enumerate(expected))
+    assert verified[0] < 1_499 < sum(verified) < 6_000
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
