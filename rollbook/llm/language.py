@@ -13,7 +13,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollbook.llm.ragged import byte_windows, flat_bytes, flat_values, offsets_of, row_sums, struct_rows
@@ -26,6 +26,7 @@ MOST_LANGUAGES = 1_000
 
 _SUBWORD_BYTES = np.array([2, 3, 4, 5])
 _HELD_BACK_EVERY = 6
+_DRAW_BITS = 62
 # The factors and the powers of the subword count among which calibration chooses.
 _SCALES = list(product(np.geomspace(0.01, 4, 27), np.linspace(0, 1, 9)))
 
@@ -74,13 +75,16 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel | None:
     """Learn the values of ``lang`` from the rows that have one and a ``text`` with a letter; None if there are none."""
     labelled = docs.select(F.col("lang").cast("string"), clean_text()).where("lang IS NOT NULL")
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)))
-    if len(sizes) > MOST_LANGUAGES:
+    draw = F.shiftrightunsigned(F.xxhash64("lang", "text", F.lit(training.seed)), 64 - _DRAW_BITS)
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", draw)
+    figures = ["count(*) AS size", "approx_count_distinct(draw) AS different", "min(draw) AS first_draw"]
+    languages = sorted(labelled.groupBy("lang").agg(*map(F.expr, figures)).take(MOST_LANGUAGES + 1))
+    if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} different values.")
-    if not sizes:
+    if not languages:
         return None
-    examples = _draw_examples(labelled, sizes, training)
+    sizes = {language.lang: language.size for language in languages}
+    examples = _draw_examples(labelled, languages, training)
     buckets, offsets = flat_values(examples["buckets"].combine_chunks())
     bags = np.split(buckets, offsets[1:-1])
     labels = pc.index_in(examples["lang"], pa.array(list(sizes))).to_numpy()
@@ -136,26 +140,24 @@ def _subwords(words: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray
     return grams.view(np.int64), offsets_of(np.maximum(0, lengths[:, None] - _SUBWORD_BYTES + 1).sum(axis=1))
 
 
-def _draw_examples(labelled: DataFrame, sizes: dict[str, int], training: Training) -> pa.Table:
+def _draw_examples(labelled: DataFrame, languages: list[Row], training: Training) -> pa.Table:
     """The subword ``buckets`` of each passage, with its ``lang`` and the ``rank`` of its text within that language."""
-    quota = max(1, training.sample_rows // len(sizes))
-    passages_per_text = math.ceil(training.examples / sum(min(size, quota) for size in sizes.values()))
-    drawn = labelled.withColumn("draw", F.xxhash64("lang", "text", F.lit(training.seed)))
-
-    # The texts with the lowest draws are taken: first per task, then among those, so no language fills one task.
-    lowest = drawn.select("lang", "draw").distinct().withColumn("task", F.spark_partition_id())
-    for group in (["lang", "task"], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        lowest = lowest.withColumn("rank", place).where(F.col("rank") <= quota)
-    last_draws = constant(dict(lowest.groupBy("lang").agg(F.max("draw")).collect()), "MAP<STRING, BIGINT>")
-    sample = drawn.where(F.col("draw") <= last_draws[F.col("lang")]).dropDuplicates(["lang", "draw"])
+    quota = max(1, training.sample_rows // len(languages))
+    passages_per_text = math.ceil(training.examples / sum(min(language.different, quota) for language in languages))
+    # The texts with the lowest draws are taken. Draws are uniform, so a bound lets a few more than the quota pass.
+    bounds = {
+        language.lang: max(language.first_draw, int(min(1, 1.2 * quota / language.different) * 2**_DRAW_BITS))
+        for language in languages
+    }
+    is_drawn = F.col("draw") <= constant(bounds, "MAP<STRING, BIGINT>")[F.col("lang")]
+    sample = labelled.where(is_drawn).dropDuplicates(["lang", "draw"])
 
     def passages(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, offsets = _letter_words(batch["text"])
         buckets, word_offsets = _subwords(words, training.bucket_bits)
         bags = []
         for first, stop, draw in zip(offsets[:-1], offsets[1:], batch["draw"].to_pylist()):
-            random = np.random.default_rng(abs(draw))
+            random = np.random.default_rng(draw)
             lengths = ((training.example_words + 1) ** random.random(passages_per_text)).astype(int)
             starts = random.integers(first, np.maximum(first, stop - lengths), endpoint=True)
             for start, end in zip(word_offsets[starts], word_offsets[np.minimum(starts + lengths, stop)]):
@@ -166,9 +168,9 @@ def _draw_examples(labelled: DataFrame, sizes: dict[str, int], training: Trainin
 
     drawn_passages = map_texts(sample, passages, "lang STRING, draw BIGINT, buckets ARRAY<INT>", ["lang", "draw"])
     examples = drawn_passages.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
-    languages = pc.dictionary_encode(examples["lang"].combine_chunks()).indices.to_numpy()
-    places = np.arange(len(examples)) - np.searchsorted(languages, languages)
-    return examples.append_column("rank", pa.array(places // passages_per_text + 1))
+    labels = pc.dictionary_encode(examples["lang"].combine_chunks()).indices.to_numpy()
+    ranks = (np.arange(len(examples)) - np.searchsorted(labels, labels)) // passages_per_text + 1
+    return examples.append_column("rank", pa.array(ranks)).filter(ranks <= quota)
 
 
 def _descend(
