@@ -42,7 +42,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if how in ("semi", "anti"):
         table = table.select(*keys, *filter(None, [row_count]))
-    table, is_shuffled = _sized(rows, table)
+    table, is_shuffled = _sized(rows, table, read_twice=bool(row_count))
     fan_out = None
     if is_shuffled and rows.isStreaming:
         fan_out = F.lit(min(_STREAM_FAN_OUT, shuffle_partitions(rows.sparkSession)))
@@ -141,11 +141,11 @@ def _has_large_input(rows: DataFrame) -> bool:
     return rows.isStreaming or _input_bytes(rows) > _broadcast_limit(rows.sparkSession)
 
 
-def _sized(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, bool]:
+def _sized(rows: DataFrame, table: DataFrame, read_twice: bool = False) -> tuple[DataFrame, bool]:
     """The table in a form whose size is known, if that matters, and whether joining it to the rows takes a shuffle."""
     if not _has_large_input(rows) or _fits_broadcast(table):
         return table, False
-    if not _is_projection(table):
+    if (read_twice or _broadcast_limit(rows.sparkSession) > 0) and not _is_projection(table):
         table = materialize(table)
     return table, not _fits_broadcast(table)
 

@@ -67,14 +67,12 @@ def remove(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
     return paired.withColumn("action", F.when(F.isnull("new_id"), KEEP).otherwise(DELETE))
 
 
-def repoint_unless_held(
-    rows: DataFrame, column: str, pairs: DataFrame, match_on: Sequence[str], among: Column | None = None
-) -> DataFrame:
+def repoint_unless_held(parties: Parties, match_on: Sequence[str], among: Column | None = None) -> DataFrame:
     """Fates in which a row is deleted if the survivor has a stored row equal in ``match_on``, and otherwise moves.
 
     Only the survivor's rows that meet ``among`` count. Nulls never match, and old ids do not collide with each other.
     """
-    keys, parties = ["new_id", *match_on], Parties.of(rows, column, pairs)
+    keys = ["new_id", *match_on]
     held = (parties.survivors if among is None else parties.survivors.where(among)).select(*keys).distinct()
     changes = lookup(parties.affected, held.withColumn("action", F.lit(DELETE)), keys)
     return parties.fates(changes.fillna({"action": UPDATE}))

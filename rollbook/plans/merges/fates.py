@@ -27,8 +27,12 @@ def attendance_fates(attendance: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def grant_fates(grants: DataFrame, pairs: DataFrame) -> DataFrame:
+    return decide_grants(Parties.of(grants, "user_id", pairs))
+
+
+def decide_grants(parties: Parties) -> DataFrame:
     """A role that the survivor already holds at the same org is deleted. Other roles, positions and API keys move."""
-    return repoint_unless_held(grants, "user_id", pairs, ["kind", "ref_id", "org_id"], among=F.col("kind") == "role")
+    return repoint_unless_held(parties, ["kind", "ref_id", "org_id"], among=F.col("kind") == "role")
 
 
 def type_link_fates(links: DataFrame, pairs: DataFrame) -> DataFrame:

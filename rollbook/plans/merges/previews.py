@@ -23,16 +23,23 @@ def references_to_old_ids(tables: Tables, entity: str, pairs: DataFrame) -> Data
 
 def chat_accounts(tables: Tables, pairs: DataFrame) -> DataFrame:
     """The chat accounts that the user merges would delete, with their workspaces."""
+    return describe_accounts(materialize_if_large(affected_rows(tables["slack_users"], "user_id", pairs)), tables)
+
+
+def describe_accounts(accounts: DataFrame, tables: Tables) -> DataFrame:
     workspaces = entity_rows(tables, "slack_space").selectExpr("team_id AS slack_team_id", "name AS workspace_name")
-    accounts = materialize_if_large(affected_rows(tables["slack_users"], "user_id", pairs))
     return lookup(accounts, workspaces, "slack_team_id").select("request_id", "user_id", "user_name", "workspace_name")
 
 
 def grants(tables: Tables, pairs: DataFrame) -> DataFrame:
     """The roles, positions and API keys of the old users, next to the roles of their survivors."""
-    parties = Parties.of(tables["user_grants"].select("user_id", "kind", "ref_id", "org_id", "name"), "user_id", pairs)
-    old = parties.affected.selectExpr("*", "'old' AS side")
-    new = of_kind(parties.survivors, "role").selectExpr("*", "new_id AS user_id", "'new' AS side")
+    return describe_grants(Parties.of(tables["user_grants"], "user_id", pairs), tables)
+
+
+def describe_grants(parties: Parties, tables: Tables) -> DataFrame:
+    shown = ["new_id", "kind", "ref_id", "org_id", "name"]
+    old = parties.affected.selectExpr(*shown, "user_id", "'old' AS side")
+    new = of_kind(parties.survivors, "role").selectExpr(*shown, "new_id AS user_id", "'new' AS side")
     names = {
         ("user_id",): tables["users"].selectExpr("id AS user_id", "nickname"),
         ("org_id",): tables["orgs"].selectExpr("id AS org_id", "name AS org_name", "org_type"),
