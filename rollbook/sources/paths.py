@@ -54,9 +54,12 @@ class SharedPath:
         self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8")
+
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
