@@ -6,20 +6,23 @@ subwords. That scale is fitted on held-back rows, which makes the score a probab
 
 from __future__ import annotations
 
+import io
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.ragged import byte_windows, flat_bytes, flat_values, offsets_of, row_sums, struct_rows
 from rollbook.llm.tasks import clean_text, map_texts, with_text_results
 from rollbook.llm.words import GOLDEN, LOW_BYTES, NOT_LETTERS, split_words
 from rollbook.operators.frames import constant
+from rollbook.sources.paths import SharedPath
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1_000
@@ -71,6 +74,18 @@ class LanguageModel:
         evidence = np.minimum(counts, self.training.example_subwords)
         return np.exp(_log_softmax(_scaled(sums / counts @ self.weights, evidence, self.scale) + self.log_priors))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, for corpora that have no labels of their own."""
+        content, settings = io.BytesIO(), json.dumps([self.languages, self.scale, asdict(self.training)])
+        np.savez(content, self.embeddings, self.weights, self.log_priors, settings)
+        SharedPath(spark, path).create_bytes(content.getvalue())
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> LanguageModel:
+        *arrays, settings = np.load(io.BytesIO(SharedPath(spark, path).read_bytes())).values()
+        languages, scale, training = json.loads(settings.item())
+        return LanguageModel(languages, *arrays, tuple(scale), Training(**training))
+
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel | None:
     """Learn the values of ``lang`` from the rows that have one and a ``text`` with a letter; None if there are none."""

@@ -79,17 +79,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The licenses that each document declares, with the place and containment of its first notice."""
-    scanned = scan_licenses(read_table(spark, sf_dir, "documents"))
-    first = F.expr("array_min(transform(matches, m -> struct(m.start, m.stop, m.license, m.containment)))")
-    return scanned.withColumn("first", first).selectExpr(
+    """The licenses that each document declares, with the places and containments of their notices as JSON."""
+    return scan_licenses(read_table(spark, sf_dir, "documents")).selectExpr(
         "doc_id",
         "CAST(size(licenses) AS BIGINT) AS n_licenses",
         "array_join(licenses, ',') AS licenses",
-        "first.license AS first_license",
-        "first.containment AS containment",
-        "first.start AS start_word",
-        "first.stop AS stop_word",
+        "array_max(matches.containment) AS best_containment",
+        "to_json(matches) AS matches",
     )
 
 

@@ -30,7 +30,10 @@ class Model(Protocol):
 
 
 def score_documents(docs: DataFrame, *models: Model, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """For each row, also a repeated one, the columns to ``keep`` and each model's results for its whole ``text``."""
+    """For each row, also a repeated one, the columns to ``keep`` and each model's results for its whole ``text``.
+
+    Other columns are ignored, and a result takes the place of a kept column of its name. No rows give no rows.
+    """
 
     def build() -> DataFrame:
         rows = docs.select(F.struct(*keep).alias("kept"), "text")
@@ -40,7 +43,8 @@ def score_documents(docs: DataFrame, *models: Model, keep: Sequence[str] = ("doc
         scored = rows.select("row", "kept")
         for model in models:
             scored = scored.join(model.score_rest(rows), "row")
-        return scored.select("kept.*", *scored.drop("row", "kept").columns)
+        results = scored.drop("row", "kept").columns
+        return scored.select(*[scored["kept"][name].alias(name) for name in keep if name not in results], *results)
 
     return distill(build)
 

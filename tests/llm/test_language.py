@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm import queries
-from rollbook.llm.language import Training, identify_languages, train_language_model
+from rollbook.llm.language import LanguageModel, Training, identify_languages, train_language_model
 from tests.builders import frame, rows
 from tests.llm.corpus import ODD_TEXTS, documents, stored_rows
 
@@ -48,6 +48,13 @@ def test_the_whole_text_decides_and_not_its_beginning(model, data_dir):
     assert model.languages[model.probabilities(pa.array([mixed])).argmax()] == "fr"
 
 
+def test_a_saved_model_answers_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.npz"))
+    loaded, texts = LanguageModel.load(spark, str(tmp_path / "model.npz")), pa.array(["de", "und der", "the"])
+    assert loaded.languages == model.languages
+    assert np.array_equal(loaded.probabilities(texts), model.probabilities(texts))
+
+
 def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     docs = documents(spark, ODD_TEXTS).withColumn("score", F.lit("old"))
     result = identify_languages(docs.union(docs), model).collect()

@@ -81,9 +81,9 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(spark, data_dir):
 def test_odd_and_repeated_rows_are_each_scored(spark):
     training = [*ODD_TEXTS[::2], "A a b"]
     known = documents(spark, training)
-    docs = documents(spark, ODD_TEXTS).withColumns({"row": F.lit("kept"), "n_words": F.lit("unused")})
+    docs = documents(spark, ODD_TEXTS).withColumns({"row": F.lit("kept"), "score": F.lit("replaced")})
     models = WordModel(known, common_words=3), ContextTreeModel(known, by_words=True, common_grams=30)
-    scored = rows(score_documents(docs.union(docs), *models, keep=["doc_id", "row"]))
+    scored = rows(score_documents(docs.union(docs), *models, keep=["doc_id", "row", "score"]))
     expected = [(n, "kept", *row) for n, row in enumerate(unigram_rows(training, ODD_TEXTS))]
     assert [row[:6] for row in scored[::2]] == [row[:6] for row in scored[1::2]] == expected
     assert all(-math.inf < row[6] < 0 for row in scored)
