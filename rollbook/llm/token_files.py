@@ -12,7 +12,8 @@ loaders take them. A written folder holds
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None, by
     """Add the ``ids`` that the tokenizers library gives each whole ``text`` (null: empty), followed by ``end_id``.
 
     ``by_chunk`` hands the library each different word once, which is several times faster. It gives the same ids if
-    the tokenizer always splits where ``cut_chunks`` does, as those with the usual letter and digit patterns do.
+    the tokenizer always splits where ``cut_chunks`` does and never inside a run of letters, as the usual patterns do.
     """
     encoder = per_worker(docs.sparkSession, LibraryEncoder, read_vocabulary(docs.sparkSession, tokenizer_file))
 
@@ -58,7 +59,13 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = ChunkMemo(self.each)
+        self._memo = ChunkMemo(self._encode_chunks)
+        # Most of the library's time goes into normalizing and splitting. For a word of Latin letters that comes down to
+        # respelling each one, so it is asked once how, and such words go straight to its model.
+        letters = self._spellings(filter(str.isalpha, map(chr, range(0x250))), before="a")
+        blanks = self._spellings(" \n", before="")
+        self._respelling = str.maketrans(letters | blanks)
+        self._letters, self._blanks = frozenset(letters), frozenset(blanks)
 
     def each(self, texts: list[str]) -> pa.Array:
         """The library encodes the items of a pre-tokenized list independently, and tells which one gave each id."""
@@ -71,6 +78,30 @@ class LibraryEncoder:
         ids, chunk_offsets = flat_values(self._memo(chunks))
         return ids, chunk_offsets[offsets]
 
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
+        tokenize_piece, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids = [
+            [token.id for token in tokenize_piece(chunk.translate(self._respelling))]
+            if self._letters.issuperset(chunk[chunk[0] in self._blanks :])
+            else encode(chunk, add_special_tokens=False).ids
+            for chunk in chunks
+        ]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def _spellings(self, characters: Iterable[str], before: str) -> dict[str, str]:
+        """What becomes of those characters that stay in one piece between ``before`` and a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(token.content.strip().isalpha() or token.content.isspace() for token in added):
+            return {}
+        spellings = {}
+        for character in characters:
+            probe = f"{before}{character}a"
+            pieces = splitter.pre_tokenize_str(probe if normalizer is None else normalizer.normalize_str(probe))
+            if len(pieces) == 1 and (spelled := re.fullmatch(f"{before}(.*)a", pieces[0][0])):
+                spellings[character] = spelled[1]
+        return spellings
+
 
 def write_token_files(
     tokens: DataFrame, folder: str, max_bits: int = 18, block_ids: int = 256, parts: int | None = None

@@ -2,6 +2,7 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -13,9 +14,9 @@ from tokenizers import Tokenizer
 from rollbook.llm import queries
 from rollbook.llm.huffman import HuffmanCode, code_lengths
 from rollbook.llm.ragged import offsets_of
-from rollbook.llm.token_files import read_token_files, tokenize, write_token_files
+from rollbook.llm.token_files import LibraryEncoder, read_token_files, tokenize, write_token_files
 from tests.builders import rows
-from tests.llm.corpus import ODD_TEXTS, documents, stored_rows, tokenizer_path
+from tests.llm.corpus import FRAGMENTS, ODD_TEXTS, documents, stored_rows, tokenizer_path
 
 FILE = "word_bpe_49k.json"
 
@@ -39,6 +40,11 @@ def library_records():
     return records
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return LibraryEncoder(tokenizer_path(FILE).read_text("utf-8"))
+
+
 @settings(max_examples=60)
 @given(st.lists(st.integers(1, 10**12), min_size=2, max_size=6), st.integers(3, 4))
 def test_no_code_within_the_limit_is_shorter(counts, max_bits):
@@ -78,6 +84,14 @@ def test_damage_to_one_block_leaves_the_others():
     assert (decoded[:50] != ids[:50]).any() and (decoded[50:] == ids[50:]).all()
 
 
+@settings(max_examples=150)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x250)).map("".join), min_size=1))
+def test_any_text_gives_the_same_ids_by_chunk(encoder, library_records, texts):
+    ids, offsets = encoder.by_chunk(pa.array(texts))
+    found = [packed([*own, 2]) for own in np.split(ids, offsets[1:-1])]
+    assert found == [record[3] for record in library_records(enumerate(texts))]
+
+
 @pytest.mark.parametrize("by_chunk", [False, True])
 def test_odd_texts_are_tokenized_as_in_the_library(spark, library_records, by_chunk):
     tokens = tokenize(documents(spark, ODD_TEXTS).withColumn("ids", F.lit(0)), FILE, end_id=2, by_chunk=by_chunk)
