@@ -2,7 +2,7 @@
 
 Encodings form a monoid: joining those of two byte strings gives that of their concatenation. A piece is therefore
 halved until the parts are short, and the parts' encodings are joined on the way up. Short parts recur far more often
-than whole words do, so most are looked up.
+than whole words do, so most are looked up. Decoding climbs such a tree too, with plain concatenation as the join.
 
 Joining rests on this fact. A token sequence is the encoding of its bytes exactly if every two neighbours are the
 encoding of theirs: the first merge across a seam would also happen between those two tokens alone. So if re-encoding a
@@ -21,13 +21,22 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.chunks import CHUNKED_SLICE_BYTES, ChunkMemo, cut_chunks, read_vocabulary, split_pieces
 from rollbook.llm.merging import GONE, PairMerger
-from rollbook.llm.ragged import binary_rows, flat_bytes, flat_values, list_rows, row_ranges, struct_rows
+from rollbook.llm.ragged import (
+    binary_rows,
+    flat_bytes,
+    flat_values,
+    list_rows,
+    offsets_of,
+    row_ranges,
+    row_sums,
+    struct_rows,
+)
 from rollbook.llm.tasks import SLICE_BYTES, per_worker, with_text_results
 from rollbook.shipping import ship_library
 
 Tokens = tuple[int, ...]
 
-LEAF_BYTES = 8
+LEAF_BYTES, LEAF_IDS = 8, 1 << 14
 _REMEMBERED_SPANS = 1 << 17
 
 
@@ -67,6 +76,7 @@ class TreeCodec:
         for token, rank in ranks.items():
             self._spellings[rank] = token
         self._spelling_array = pa.array(self._spellings, pa.binary())
+        self._spelling_lengths = pa.array(map(len, self._spellings), pa.int32())
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         rules = (
             (rank, ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -86,14 +96,16 @@ class TreeCodec:
         return list_rows(ids, chunk_offsets[offsets])
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """Concatenate the tokens' bytes up to each row.
-
-        The leaves are laid side by side in one buffer. Concatenating two neighbours then only drops the bound between
-        them, so all levels of the tree are climbed at once by keeping the bounds of its roots.
-        """
-        offsets = ids.offsets.to_numpy()
-        data, leaf_bounds = flat_bytes(self._spelling_array.take(ids.flatten()))
-        return binary_rows(data, leaf_bounds[offsets - offsets[0]])
+        """The bytes of each list of ids. All lists are decoded as one run, which is then cut where each one ends."""
+        run, offsets = ids.flatten(), ids.offsets.to_numpy()
+        lengths = self._spelling_lengths.take(run).fill_null(0).to_numpy()
+        return binary_rows(self.decode_run(run), offsets_of(row_sums(lengths, offsets - offsets[0], np.int64)))
+
+    def decode_run(self, ids: pa.Array) -> bytes:
+        if len(ids) <= LEAF_IDS:
+            return flat_bytes(self._spelling_array.take(ids))[0].tobytes()
+        half = len(ids) // 2
+        return self.decode_run(ids[:half]) + self.decode_run(ids[half:])
 
     def encode_bytes(self, data: bytes) -> Tokens:
         if len(data) <= self._leaf_bytes:
