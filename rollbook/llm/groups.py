@@ -19,7 +19,7 @@ LINKS_PER_TASK = 1_000_000
 
 
 def link_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each ``id`` in the different, materialized ``a``, ``b`` links, with the lowest id of its ``group``.
+    """Each ``id`` in the ``a``, ``b`` links, which are read twice, with the lowest id of its ``group``.
 
     The links are dealt out evenly, and each task shrinks its share to the lowest ids of its own groups. Only the links
     between those of different tasks are left for the general algorithm, which takes many passes.

@@ -16,7 +16,6 @@ all other columns are ignored. No rows give no rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import count, pairwise
@@ -41,8 +40,9 @@ _SKETCH_WORDS = 8
 # The share of the token space that step 2 counts, beyond the share of its tokens that a set may lack.
 _SCREEN_MARGIN = Fraction(1, 10)
 _SIGNED_TOKENS_PER_SLICE = 1 << 16
-# While comparing all unsettled pairs would take more than this many comparisons per posting, new anchors are tried.
-_AFFORDABLE_COMPARISONS = 200
+# New anchors are tried while comparing all that is unsettled would take more than so many comparisons per posting, and
+# until none of them finds more than a few links.
+_AFFORDABLE_COMPARISONS, _FEW_LINKS = 200, 20
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -59,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each group, that of its lowest ``doc_id``, with all its columns. Rows without a ``doc_id`` stay."""
     kept = _groups(docs, words, threshold).where("doc_id = component_id").selectExpr("doc_id AS id", "text_hash")
-    is_kept = (docs["doc_id"] == kept["id"]) & ((_text_hash(docs).bitwiseXOR(kept["text_hash"])) == 0)
+    is_kept = (docs["doc_id"] == kept["id"]) & (_text_hash(docs).bitwiseXOR(kept["text_hash"]) == 0)
     # With the hashes compared apart from the join key, the rows stay partitioned as ``dropDuplicates`` needs them.
     return docs.join(kept, is_kept, "semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
 
@@ -111,24 +111,28 @@ def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
 def _linked_sets(index: _PrefixIndex) -> DataFrame:
     """The ``id`` and ``group`` of each set that has a link."""
 
-    def regrouped(groups: DataFrame, pairs: Callable[[], DataFrame]) -> DataFrame:
-        links = distill(lambda: index.verified(pairs())).select("a", "b")
-        return groups if links.isEmpty() else link_groups(links.union(groups))
+    def verified(pairs: Callable[[], DataFrame]) -> DataFrame:
+        return distill(lambda: index.verified(pairs())).select("a", "b")
 
     # The first anchors are the sets with the least before the signature, which are the likeliest to link with many.
     most_central = F.expr("shiftleft(lacking, 32) + shiftrightunsigned(xxhash64(id), 32)")
-    unsettled, earlier_comparisons = _ungrouped(index.postings), math.inf
-    groups = regrouped(unsettled.select("id", "group").limit(0), lambda: _anchor_pairs(unsettled, most_central))
+    unsettled = _ungrouped(index.postings)
+    groups = link_groups(verified(lambda: _anchor_pairs(unsettled, most_central)))
     for turn in count():
         unsettled = distill(lambda: _unsettled(unsettled.select(index.postings.columns), groups))
         postings, comparisons = unsettled.selectExpr("count(*)", "sum(double(rows)) FILTER (WHERE NOT in_main)").first()
         if not comparisons:
             return groups
-        if comparisons <= _AFFORDABLE_COMPARISONS * postings or comparisons > 0.9 * earlier_comparisons:
-            return regrouped(groups, lambda: index.pairs_between_groups(unsettled))
+        if comparisons <= _AFFORDABLE_COMPARISONS * postings:
+            break
         # An anchor drawn at random most likely belongs to the largest group that is still in pieces.
-        at_random = F.expr(f"IF(in_main, NULL, xxhash64({turn}, id))")
-        groups, earlier_comparisons = regrouped(groups, lambda: _anchor_pairs(unsettled, at_random)), comparisons
+        links = verified(lambda: _anchor_pairs(unsettled, F.expr(f"IF(in_main, NULL, xxhash64({turn}, id))")))
+        if links.groupBy("b").count().where(F.col("count") > _FEW_LINKS).isEmpty():
+            break
+        groups = link_groups(links.union(groups))
+
+    links = verified(lambda: index.pairs_between_groups(unsettled))
+    return groups if links.isEmpty() else link_groups(links.union(groups))
 
 
 def _ungrouped(postings: DataFrame) -> DataFrame:
@@ -215,11 +219,11 @@ class _PrefixIndex:
         """All pairs under one signature from different groups that the filters let pass. Main never meets main."""
         sketches = self.sets.selectExpr("id", *[f"sketch[{word}] AS sketch{word}" for word in range(_SKETCH_WORDS)])
         sketched = materialize(postings.drop("lacking", "rows").join(sketches, "id"))
-        strays, everyone = suffixed(sketched.where("NOT in_main"), "_a", ["signature"]), sketched
+        strays = suffixed(sketched.where("NOT in_main"), "_a", ["signature"])
         differences = " + ".join(f"bit_count(sketch{word}_a ^ sketch{word}_b)" for word in range(_SKETCH_WORDS))
         total, rest = self._denominator + self._numerator, self._denominator - self._numerator
         return (
-            tiled_join(strays, suffixed(everyone, "_b", ["signature"]), ["signature"], ("id_a", "id_b"))
+            tiled_join(strays, suffixed(sketched, "_b", ["signature"]), ["signature"], ("id_a", "id_b"))
             .where("group_a <> group_b AND (in_main_b OR id_a < id_b)")
             .where("size_a <= largest_b AND size_b <= largest_a")
             .where(f"({differences}) * {total}L <= (size_a + size_b) * {rest}")
