@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import ChainMap
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -121,10 +121,15 @@ class Snapshot(Mapping[str, DataFrame]):
         located = union_all(rows.selectExpr(column, "_metadata.file_path AS _file") for rows in scans)
         # The bounds reach the Parquet scans, which skip most other files by their statistics.
         in_range = located.where(F.col(column).between(deletion.lowest, deletion.highest))
-        holding = set(map(unquote, lookup(in_range, values, column, "semi").agg(F.collect_set("_file")).first()[0]))
+        listed, holding = set(folders), defaultdict(set)
+        for file in map(unquote, lookup(in_range, values, column, "semi").agg(F.collect_set("_file")).first()[0]):
+            folder = file
+            while folder not in listed:
+                folder = folder[: folder.rindex("/")]
+            holding[folder].add(file)
         untouched, touched = [], []
         for folder in folders:
-            own = {file for file in holding if f"{file}/".startswith(f"{folder}/")}
+            own = holding[folder]
             # The files of a partitioned folder lack a column when they are read on their own.
             if own and all(file.rpartition("/")[0] == folder for file in own):
                 entries = SharedPath(self.spark, folder).names()
@@ -132,8 +137,6 @@ class Snapshot(Mapping[str, DataFrame]):
                 touched += sorted(own)
             else:
                 (touched if own else untouched).append(folder)
-        if holding and not touched:
-            raise RuntimeError(f"{min(holding)} lies in none of the folders of {name}")
         return untouched, union_all(self._scans(name, touched)) if touched else None
 
     def _scans(self, name: str, folders: Sequence[str]) -> list[DataFrame]:
