@@ -56,7 +56,7 @@ def undo_user_merges(requests: DataFrame, target: Store, *, commit: bool = False
             Change(
                 replace={name: rows.union(conform(put_back[name], rows.schema)) for name, rows in remaining.items()},
                 append={name: rows for name, rows in put_back.items() if name not in remaining} | {UNDONE: chosen},
-                checks=[lambda: _refuse_overtaken(tables, journals["users"])],
+                checks=[lambda: _refuse_overtaken(tables, journals)],
             )
         )
     return Outcome(_figures(journals), store.tables)
@@ -87,12 +87,17 @@ def _returned_attendance(attendance: DataFrame, moved: DataFrame) -> DataFrame:
     return conform(joined.withColumn("user_id", F.coalesce("_old_user_id", "user_id")), attendance.schema)
 
 
-def _refuse_overtaken(tables: Tables, old_users: DataFrame) -> None:
-    users = tables["users"]
+def _refuse_overtaken(tables: Tables, journals: Tables) -> None:
+    users, grants, old_users = tables["users"], tables["user_grants"], journals["users"]
+    altered = conform(settle(journals["user_grants"], "user_id"), grants.schema).exceptAll(grants)
+    with_altered_grants = lookup(old_users, altered.selectExpr("user_id AS new_id").distinct(), "new_id", "semi")
+    moved = journals["attendance"].where(_WAS_MOVED).selectExpr("request_id", "id", "new_id AS user_id")
     without_survivor = lookup(old_users, users.selectExpr("id AS new_id"), "new_id", "anti")
     obstacles = {
         "its survivor is gone; undo the later merge first": without_survivor,
         "another user has one of its old emails by now": old_users.join(users, "email", "semi"),
+        "some grants that it moved have changed since": with_altered_grants,
+        "some attendance that it moved is gone": moved.join(tables["attendance"], ["id", "user_id"], "anti"),
     }
     found = union_all(rows.select("request_id", F.lit(reason).alias("reason")) for reason, rows in obstacles.items())
     if example := found.agg(F.min(F.struct("request_id", "reason"))).first()[0]:
