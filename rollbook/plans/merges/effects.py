@@ -47,11 +47,12 @@ def user_merge_diff(tables: Tables, pairs: DataFrame) -> DataFrame:
     A moved row is removed under the old id and added under the survivor's. Removed rows have old ids and added rows
     never do, so the two cannot cancel, and only the affected rows need to be looked at.
     """
+    attendance, grants = _attendance_and_grant_fates(tables, pairs)
     rewrites = [
         ("users", "id", remove(tables["users"], "id", pairs)),
         ("slack_users", "user_id", remove(tables["slack_users"], "user_id", pairs)),
-        ("user_grants", "user_id", grant_fates(tables["user_grants"], pairs)),
-        ("attendance", "user_id", attendance_fates(tables["attendance"], pairs)),
+        ("user_grants", "user_id", grants),
+        ("attendance", "user_id", attendance),
     ]
 
     def differences(table: str, column: str, fates: DataFrame) -> DataFrame:
@@ -101,11 +102,17 @@ def unique_key_violations(tables: Tables, pairs: DataFrame) -> DataFrame:
     A merge resolves collisions with the survivor only, so two old users can bring the same key along. A database
     that declares these keys unique would refuse such a merge.
     """
-    attendance, grants = tables["attendance"], tables["user_grants"]
-    after = _unique_keys(
-        settle(attendance_fates(attendance, pairs), "user_id"), settle(grant_fates(grants, pairs), "user_id")
+    before = _unique_keys(tables["attendance"], tables["user_grants"])
+    after = _unique_keys(*[settle(fates, "user_id") for fates in _attendance_and_grant_fates(tables, pairs)])
+    return count_before_and_after(before, after).where("rows_after > 1")
+
+
+def _attendance_and_grant_fates(tables: Tables, pairs: DataFrame) -> list[DataFrame]:
+    return run_together(
+        pairs.sparkSession,
+        lambda: attendance_fates(tables["attendance"], pairs),
+        lambda: grant_fates(tables["user_grants"], pairs),
     )
-    return count_before_and_after(_unique_keys(attendance, grants), after).where("rows_after > 1")
 
 
 def _unique_keys(attendance: DataFrame, grants: DataFrame) -> DataFrame:
