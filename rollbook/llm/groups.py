@@ -25,15 +25,16 @@ def link_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataF
     between those of different tasks are left for the general algorithm, which takes many passes.
     """
     ship_library(links.sparkSession)
+    tasks = max(1, math.ceil(links.count() / links_per_task))
+    shrunk = links.repartition(tasks).mapInArrow(_shrink, "id BIGINT, root BIGINT")
+    if tasks == 1:
+        return materialize(shrunk.toDF("id", "group"))
 
     def build() -> DataFrame:
-        shares = links.repartition(max(1, math.ceil(links.count() / links_per_task)))
-        local = materialize(shares.mapInArrow(_shrink, "id BIGINT, root BIGINT"))
+        local = materialize(shrunk)
         lowest = materialize(local.groupBy("id").agg(F.min("root").alias("node"), F.count("*").alias("tasks")))
-        crossing = lowest.where("tasks > 1")
-        if crossing.isEmpty():
-            return lowest.selectExpr("id", "node AS group")
-        components = connected_components(local.join(crossing, "id").selectExpr("node AS a", "root AS b"))
+        crossing = local.join(lowest.where("tasks > 1"), "id")
+        components = connected_components(crossing.selectExpr("node AS a", "root AS b"))
         return lookup(lowest, components, "node").selectExpr("id", "coalesce(component, node) AS group")
 
     return distill(build)

@@ -72,8 +72,9 @@ def similar_pairs(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> tu
     """
     with short_lived_shuffles(docs.sparkSession):
         index = _PrefixIndex(docs, words, threshold)
-        links = distill(lambda: index.verified(index.pairs_between_groups(_ungrouped(index.postings))))
-        release(index.sets, index.postings)
+        sketched = materialize(index.with_sketches(_ungrouped(index.postings)))
+        links = distill(lambda: index.verified(index.pairs_between_groups(sketched)))
+        release(index.sets, index.postings, sketched)
     ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
     return ordered, index.members_with(index.copies).select("doc_id", "n_shingles", "copy_of")
 
@@ -119,7 +120,7 @@ def _linked_sets(index: _PrefixIndex) -> DataFrame:
     unsettled = _ungrouped(index.postings)
     groups = link_groups(verified(lambda: _anchor_pairs(unsettled, most_central)))
     for turn in count():
-        unsettled = distill(lambda: _unsettled(unsettled.select(index.postings.columns), groups))
+        unsettled = distill(lambda: index.with_sketches(_unsettled(unsettled.select(index.postings.columns), groups)))
         postings, comparisons = unsettled.selectExpr("count(*)", "sum(double(rows)) FILTER (WHERE NOT in_main)").first()
         if not comparisons:
             return groups
@@ -215,10 +216,12 @@ class _PrefixIndex:
         filled = lookup(members.where("n_shingles > 0"), copies, "digest", row_count="rows")
         return filled.unionByName(empty, allowMissingColumns=True)
 
-    def pairs_between_groups(self, postings: DataFrame) -> DataFrame:
+    def with_sketches(self, postings: DataFrame) -> DataFrame:
+        words = [f"sketch[{word}] AS sketch{word}" for word in range(_SKETCH_WORDS)]
+        return postings.join(self.sets.selectExpr("id", *words), "id")
+
+    def pairs_between_groups(self, sketched: DataFrame) -> DataFrame:
         """All pairs under one signature from different groups that the filters let pass. Main never meets main."""
-        sketches = self.sets.selectExpr("id", *[f"sketch[{word}] AS sketch{word}" for word in range(_SKETCH_WORDS)])
-        sketched = materialize(postings.drop("lacking", "rows").join(sketches, "id"))
         strays = suffixed(sketched.where("NOT in_main"), "_a", ["signature"])
         differences = " + ".join(f"bit_count(sketch{word}_a ^ sketch{word}_b)" for word in range(_SKETCH_WORDS))
         total, rest = self._denominator + self._numerator, self._denominator - self._numerator
