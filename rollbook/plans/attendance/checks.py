@@ -169,12 +169,17 @@ class Inspection:
 
 def inspect_uploads(uploads: DataFrame, tables: Tables) -> Inspection:
     """Run all checks on all files at once."""
-    spark, whole = uploads.sparkSession, event_records(uploads)
+    whole = event_records(uploads)
 
-    def check_records() -> tuple[DataFrame, list[DataFrame]]:
-        # The notes are hashed once, here. All later steps read the records without them.
+    def records_and_duplicates() -> tuple[DataFrame, DataFrame]:
+        # A record's notes are hashed once, here. All later steps read the records without them.
         records = materialize(whole.drop("name", *OPTIONAL_TEXTS))
-        return records, run_together(spark, lambda: duplicate_faults(records), lambda: cell_faults(records, tables))
+        return records, duplicate_faults(records)
 
-    events, (records, faults) = run_together(spark, lambda: materialize(group_events(whole)), check_records)
-    return Inspection(records, events, materialize(union_all([leader_faults(events), *faults])))
+    (records, duplicates), events, in_cells = run_together(
+        uploads.sparkSession,
+        records_and_duplicates,
+        lambda: materialize(group_events(whole)),
+        lambda: materialize(cell_faults(raw_cells(uploads), tables)),
+    )
+    return Inspection(records, events, materialize(union_all([leader_faults(events), duplicates, in_cells])))
