@@ -99,8 +99,10 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     if not languages:
         return None
     sizes = {language.lang: language.size for language in languages}
-    examples = _draw_examples(labelled, languages, training)
-    buckets, offsets = flat_values(examples["buckets"].combine_chunks())
+    examples = _draw_examples(labelled, languages, training).combine_chunks()
+    # Arrow would otherwise keep the memory of the examples' unsorted copies for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    buckets, offsets = flat_values(examples["buckets"].chunk(0))
     bags = np.split(buckets, offsets[1:-1])
     labels = pc.index_in(examples["lang"], pa.array(list(sizes))).to_numpy()
     held_back = examples["rank"].to_numpy() % _HELD_BACK_EVERY == 0
