@@ -18,9 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew unless this is set.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # A job is many small queries, which spend much of their time compiling generated code unless these are set.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
