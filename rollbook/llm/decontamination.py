@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.ragged import list_rows, offsets_of, owners, run_starts, runs, struct_rows
@@ -57,44 +57,51 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     sorted. A null text has no words, and an item without an id hits but is not listed. Repeated documents give a row
     each, repeated items count once, and other columns are ignored. An empty benchmark hits nothing.
     """
-    return _contamination(docs.select("doc_id", "text"), benchmark, window)
+
+    def build() -> DataFrame:
+        windows, scanned, occurrences = _search(docs.select("doc_id", "text"), benchmark, window)
+        occurrences = materialize(occurrences)
+        phrase_items = windows.select("phrase", "item_id").distinct()
+        items = (
+            lookup(occurrences.select("row", "phrase").distinct(), phrase_items, "phrase", "inner")
+            .groupBy("row")
+            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        )
+        found = scanned.join(_merge_spans(occurrences), "row", "left").join(items, "row", "left")
+        nothing = {"n_hit": F.lit(0), "spans": F.array(), "item_ids": F.array()}
+        return found.withColumns({name: F.coalesce(name, none) for name, none in nothing.items()}).drop("row", "hits")
+
+    return distill(build)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in whose text no window of the benchmark occurs."""
     row_hash = F.xxhash64(docs["doc_id"], docs["text"])
-    found = _contamination(docs.select("doc_id", "text", row_hash.alias("row_hash")), benchmark, window)
-    hit = materialize(found.where("n_hit > 0").select("doc_id", "row_hash"))
+
+    def contaminated() -> DataFrame:
+        _, scanned, occurrences = _search(docs.select("doc_id", "text", row_hash.alias("row_hash")), benchmark, window)
+        return scanned.join(occurrences.select("row").distinct(), "row").select("doc_id", "row_hash")
+
+    hit = distill(contaminated)
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]) & (row_hash == hit["row_hash"]), "anti")
 
 
-def _contamination(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The benchmark's windows, the documents with a ``row`` number in place of their text, and the occurrences."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
     tiers = [_Tier(window, window)]
     while tiers[-1].shortest > 1:
         tiers.append(_Tier(tiers[-1].shortest // 2, tiers[-1].shortest - 1))
-
-    def build() -> DataFrame:
-        windows = materialize(_item_windows(benchmark, tiers))
-        used = [tiers[index] for (index,) in windows.select("tier").distinct().collect()]
-        scanned = materialize(_with_hits(docs, windows, used).withColumn("row", F.monotonically_increasing_id()))
-        occurrences = materialize(_extend(scanned.select("row", F.inline("hits")), windows))
-        window_items = windows.select("window_id", "item_id").distinct()
-        items = (
-            lookup(occurrences.select("row", "window_id"), window_items, "window_id", "inner")
-            .groupBy("row")
-            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        )
-        found = scanned.join(_merge_spans(occurrences), "row", "left").join(items, "row", "left")
-        nothing = {"n_hit": F.lit(0), "spans": F.array(), "item_ids": F.array()}
-        return found.withColumns({name: F.coalesce(name, none) for name, none in nothing.items()}).drop("row", "hits")
-
-    return distill(build)
+    windows = materialize(_item_windows(benchmark, tiers))
+    used = [tiers[index] for (index,) in windows.select("tier").distinct().collect()]
+    scanned = materialize(_with_hits(docs, windows, used).withColumn("row", F.monotonically_increasing_id()))
+    extended = _extend(scanned.select("row", F.inline("hits")), windows)
+    return windows, scanned, lookup(extended, windows.select("phrase").distinct(), "phrase", "semi")
 
 
 def _item_windows(benchmark: DataFrame, tiers: list[_Tier]) -> DataFrame:
-    """Each window's ``words``, its ``fingerprint`` and the ``lead`` of words before that k-gram."""
+    """Each window's ``phrase`` and ``length``, its ``fingerprint`` and the ``lead`` of words before that k-gram."""
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, offsets = split_words(batch["text"], NOT_ALPHANUMERIC)
@@ -117,8 +124,13 @@ def _item_windows(benchmark: DataFrame, tiers: list[_Tier]) -> DataFrame:
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"item_id {id_type}, tier INT, fingerprint BIGINT, lead INT, words ARRAY<BINARY>"
-    window_id = F.expr("unhex(sha2(to_json(words), 256))")
-    return map_texts(benchmark, windows, schema, ["item_id"]).withColumn("window_id", window_id)
+    found = map_texts(benchmark, windows, schema, ["item_id"])
+    return found.withColumns({"length": F.size("words"), "phrase": _phrase(F.col("words"))}).drop("words")
+
+
+def _phrase(words: Column) -> Column:
+    """No word holds a space, so phrases are equal exactly if all their words are."""
+    return F.array_join(words.cast("array<string>"), " ")
 
 
 def _bit_table(indexes: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -159,13 +171,19 @@ def _with_hits(docs: DataFrame, windows: DataFrame, tiers: list[_Tier]) -> DataF
 
 
 def _extend(hits: DataFrame, windows: DataFrame) -> DataFrame:
-    """The occurrences: each hit aligned with the windows that have its fingerprint, where all their words agree."""
-    different = windows.select("fingerprint", "lead", "words", "window_id").distinct()
+    """Each hit grown to the ``phrase`` from ``start`` to ``stop`` that a window with its fingerprint would cover.
+
+    Any number of windows may share a fingerprint, as when items follow a template, but they lie around it in only a few
+    ways. A hit meets those ways rather than the windows, so its cost does not grow with the benchmark.
+    """
+    shapes = windows.select("fingerprint", "lead", "length").distinct()
+    fits = F.expr("start >= context_start AND start + length <= context_start + size(context)")
+    words = F.when(fits, F.expr("slice(context, start - context_start + 1, length)"))
     return (
-        lookup(hits, different, "fingerprint", "inner")
+        lookup(hits, shapes, "fingerprint", "inner")
         .withColumn("start", F.expr("position - lead"))
-        .where("IF(start >= context_start, slice(context, start - context_start + 1, size(words)) = words, false)")
-        .selectExpr("row", "start", "start + size(words) AS stop", "window_id")
+        .where(fits)
+        .select("row", "start", F.expr("start + length AS stop"), _phrase(words).alias("phrase"))
     )
 
 

@@ -50,6 +50,15 @@ def test_every_occurrence_of_every_window_is_found(own_session, window, vocabula
     assert rows(found) == list(by_brute_force(texts, items, window))
 
 
+def test_items_that_follow_one_template_are_told_apart(spark):
+    template = "which of the following statements about the"
+    items = [(n, f"a{n} b{n} {template} c{n} d{n}") for n in range(3_000)]
+    texts = [f"x y {template} z w " * 50] * 200 + [items[7][1], f"a8 b8 {template} c9 d9", f"b9 {template} c9"]
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, items)
+    assert rows(find_contamination(docs, benchmark)) == list(by_brute_force(texts, items, 10))
+    assert rows(drop_contaminated(docs, benchmark), "doc_id") == [(n,) for n in range(203) if n != 200]
+
+
 def test_a_window_does_not_reach_from_one_document_into_the_next(spark):
     docs = documents(spark, ["a b c d e", "f g h i j"], partitions=1)
     assert rows(find_contamination(docs, frame(spark, ITEMS, [(1, "a b c d e f g h i j")])), "n_hit") == [(0,), (0,)]
