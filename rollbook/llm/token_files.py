@@ -34,6 +34,9 @@ from rollbook.sources.paths import SharedPath
 # Encoding looks ids up in arrays, so they must lie below this.
 ID_LIMIT = 1 << 24
 
+# The bounds between files are read off a sample of about this many rows per file.
+_SAMPLED_PER_PART = 50
+
 _CODED = "doc_id BIGINT, n_tokens BIGINT, checkpoints ARRAY<BIGINT>, bits BINARY"
 
 
@@ -109,25 +112,26 @@ def write_token_files(
     """Write each row's ``doc_id`` and ``ids`` to a new folder, coded by the counts of the ids in all rows.
 
     There are at most ``parts`` files, by default one per shuffle partition. Null ``ids`` are none, and a null
-    ``doc_id`` comes first. Rows with one ``doc_id`` are all written, in the order of their bits. Other columns are
-    ignored, and no rows give a folder that reads as none.
+    ``doc_id`` comes first. Rows with one ``doc_id`` are all written, in the order of a hash of their ids, and over
+    several files if they are many. Other columns are ignored, and no rows give a folder that reads as none.
     """
     spark = tokens.sparkSession
     ship_library(spark)
     with scratch_scope():
         rows = tokens.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(ids, X'') AS ids")
-        staged = materialize(rows.withColumn("n_tokens", F.expr("octet_length(ids) DIV 4")), compression="zstd")
+        added = ["octet_length(ids) DIV 4 AS n_tokens", "xxhash64(ids) AS tie", "monotonically_increasing_id() AS row"]
+        staged = materialize(rows.selectExpr("*", *added), compression="zstd")
         ids, counts = _id_counts(staged)
         code = {"ids": ids.tolist(), "lengths": code_lengths(counts, max_bits).tolist(), "block_ids": block_ids}
         parted, part_starts = _in_parts(staged, parts or shuffle_partitions(spark))
-        in_order = Window.partitionBy("part").orderBy("doc_id", "bits", "n_tokens")
+        in_order = Window.partitionBy("part").orderBy("position")
         before = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")
         records = (
             _encoded(parted, code)
             .repartitionById(len(part_starts), "part")
             .withColumn("start", F.get(constant(part_starts, "ARRAY<BIGINT>"), "part") + before)
         )
-        records.drop("part").write.parquet(f"{folder}/parts", compression="none")
+        records.drop("part", "position").write.parquet(f"{folder}/parts", compression="none")
     (SharedPath(spark, folder) / "code.json").create_text(json.dumps(code))
 
 
@@ -174,15 +178,22 @@ def _id_counts(staged: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_parts(staged: DataFrame, parts: int) -> tuple[DataFrame, list[int]]:
-    """Add each row's ``part``, a range of ``doc_id``. Also gives the number of ids before each part."""
-    shares = constant([index / parts for index in range(1, parts + 1)], "ARRAY<DOUBLE>")
-    bounds = np.array(staged.select(F.percentile_approx("doc_id", shares, 20 * parts)).first()[0] or [0], np.int64)
+    """Add each row's ``position`` and ``part``, a range of positions. Also gives the number of ids before each part.
+
+    A position is a text that sorts as the files do. No two rows have the same, so even copies of one row are spread.
+    """
+    keys = ["coalesce(doc_id, 0) ^ shiftleft(1L, 63)", "tie", "row"]
+    digits = [F.expr("IF(doc_id IS NULL, '0', '1')"), *(F.lpad(F.hex(F.expr(key)), 16, "0") for key in keys)]
+    placed = staged.withColumn("position", F.concat(*digits))
+    share = min(1.0, _SAMPLED_PER_PART * parts / max(1, staged.count()))
+    sample = sorted(position for (position,) in placed.select("position").sample(share, seed=0).collect())
+    bounds = np.array([sample[len(sample) * part // parts] for part in range(1, parts) if sample], str)
 
     @F.arrow_udf("INT")
-    def part_of(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds[:-1], doc_ids.fill_null(-(2**63)).to_numpy()), pa.int32())
+    def part_of(positions: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, np.array(positions.to_pylist(), str), "right"), pa.int32())
 
-    parted = staged.withColumn("part", part_of("doc_id"))
+    parted = placed.withColumn("part", part_of("position"))
     sizes = dict(parted.groupBy("part").agg(F.sum("n_tokens")).collect())
     return parted, offsets_of(np.array([sizes.get(part, 0) for part in range(parts)]))[:-1].tolist()
 
@@ -200,4 +211,4 @@ def _encoded(parted: DataFrame, code: dict) -> DataFrame:
     def encode(packed: pa.Array) -> pa.Array:
         return pa.concat_arrays([encode_slice(packed[rows]) for rows in text_slices(packed)])
 
-    return parted.withColumn("coded", encode("ids")).select("part", "doc_id", "n_tokens", "coded.*")
+    return parted.withColumn("coded", encode("ids")).select("part", "position", "doc_id", "n_tokens", "coded.*")

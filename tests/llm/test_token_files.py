@@ -118,6 +118,20 @@ def test_null_and_repeated_rows_are_all_written(spark, tmp_path):
     assert rows(read_token_files(spark, str(tmp_path))) == expected
 
 
+@pytest.mark.parametrize("hot_id", [None, 2**62 + 1])
+def test_rows_with_one_id_are_spread_over_the_files_in_a_fixed_order(spark, tmp_path, hot_id):
+    stored = [(hot_id, packed([n % 2, 9])) for n in range(160)] + [(n * 2**58, packed([3])) for n in range(-20, 20)]
+    tokens = spark.createDataFrame(stored, "doc_id BIGINT, ids BINARY")
+    write_token_files(tokens, str(tmp_path / "many"), parts=8)
+    write_token_files(tokens.repartition(3), str(tmp_path / "one"), parts=1)
+    files = [pq.read_table(path) for path in sorted((tmp_path / "many" / "parts").glob("part-*"))]
+    assert list(map(len, files)) == [25] * 8
+    records = [record for file in files for record in file.to_pylist()]
+    assert records == pq.read_table(tmp_path / "one" / "parts").to_pylist()
+    in_order = sorted((doc_id for doc_id, _ in stored), key=lambda doc_id: (doc_id is not None, doc_id))
+    assert [record["doc_id"] for record in records] == in_order
+
+
 def test_no_rows_read_back_as_none_and_nothing_is_overwritten(spark, tmp_path):
     nothing = tokenize(documents(spark, []), FILE)
     write_token_files(nothing, str(tmp_path))
