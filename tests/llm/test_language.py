@@ -42,6 +42,13 @@ def test_scores_of_single_unseen_words_tell_how_often_they_are_right(model, data
     assert right[scores < 0.6].mean() < 0.7 < 0.9 < right[scores >= 0.6].mean()
 
 
+@pytest.mark.parametrize("first_letter", ["а", "α", "ا", "一"])
+def test_texts_in_a_script_that_was_never_learned_are_rejected(model, first_letter):
+    draw, letters = random.Random(0), [chr(ord(first_letter) + step) for step in range(17)]
+    texts = [" ".join("".join(draw.choices(letters, k=5)) for _ in range(words)) for words in [3, 30, 300, 3_000]]
+    assert model.probabilities(pa.array(texts)).max() < 0.6
+
+
 def test_the_whole_text_decides_and_not_its_beginning(model, data_dir):
     longest = {row["lang"]: row["text"] for row in sorted(stored_rows(data_dir / "sf0.01"), key=lambda r: r["n_chars"])}
     mixed = f"{longest['de']} " + f"{longest['fr']} " * 20
