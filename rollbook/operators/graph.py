@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup, materialize_if_large
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, release, scratch_scope
 
 
 def follow_pointers(pointers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -47,13 +47,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node hooks onto its lowest neighbour, the trees so formed shrink to their roots, and only the
     edges between different trees go on. The number of nodes at least halves every two passes.
     """
+    with scratch_scope() as results:
+        results.append(_components(edges))
+    return results[0]
+
+
+def _components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     links = _distinct_links(edges)
     while not links.isEmpty():
         hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
         roots = follow_pointers(hooks).select("node", "root")
         passes.append(roots)
-        links = _distinct_links(_relabel(materialize_if_large(_relabel(links, "a", roots)), "b", roots))
+        earlier, half_moved = links, materialize_if_large(_relabel(links, "a", roots))
+        links = _distinct_links(_relabel(half_moved, "b", roots))
+        release(earlier, half_moved)
 
     # Going back from the last pass, each root takes the label that the later passes gave it.
     labels = passes.pop() if passes else links.toDF("node", "root")

@@ -20,7 +20,7 @@ from rollbook.plans.attendance.ledger import (
     with_sources,
 )
 from rollbook.plans.attendance.records import CELLS, fingerprints, raw_cells
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import Reference, Tables, references_to
 from rollbook.scratch import materialize
 from rollbook.sources.store import Change, Deletion, Store, Target, for_run
@@ -30,6 +30,7 @@ class StillReferenced(RuntimeError):
     """Rows that would stay refer to rows that a backout would delete."""
 
 
+@frees_scratch
 def back_out_runs(runs: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Delete what the runs with the given ``import_id`` values added, and nothing else.
 
@@ -48,6 +49,7 @@ def back_out_files(files: DataFrame, target: Store, *, commit: bool = False) ->
     return back_out_runs(runs_of_files(target.tables, files), target, commit=commit)
 
 
+@frees_scratch
 def back_out_resubmissions(
     uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
 ) -> Outcome:

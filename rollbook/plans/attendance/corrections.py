@@ -13,7 +13,7 @@ from rollbook.plans.attendance.checks import inspect_uploads, repeated_listings
 from rollbook.plans.attendance.imports import commit_files
 from rollbook.plans.attendance.records import raw_cells
 from rollbook.plans.merges.requests import accept, check_requests
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.plans.users.imports import commit_user_files
 from rollbook.schema import RECORD_KEY
 from rollbook.scratch import materialize
@@ -22,6 +22,7 @@ from rollbook.sources.store import Change, Store, for_run
 REMAPPED = "remapped_post_rows"
 
 
+@frees_scratch
 def onboard(
     user_uploads: DataFrame,
     attendance_uploads: DataFrame,
@@ -57,6 +58,7 @@ def onboard(
     return Outcome(summary, store.tables, {**imported.reports, "user_violations": user_import.reports["violations"]})
 
 
+@frees_scratch
 def remap_after_merges(uploads: DataFrame, requests: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Make uploads name the survivors of the accepted user and org merges, and keep all their records in a table.
 

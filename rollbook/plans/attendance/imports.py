@@ -19,7 +19,7 @@ from rollbook.plans.attendance.ledger import RUNS, live_runs, with_sources
 from rollbook.plans.attendance.load import Load, plan_load
 from rollbook.plans.attendance.records import CELLS, fingerprints
 from rollbook.plans.attendance.scripts import write_backout_scripts
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import RECORD_KEY
 from rollbook.scratch import materialize
 from rollbook.sources.csv_files import Upload, read_uploads
@@ -44,6 +44,7 @@ def import_folders(paths: str | Sequence[str], target: Store, *, commit: bool =
     return import_files(records, target, commit=commit, sources=sources)
 
 
+@frees_scratch
 def import_files(
     uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
 ) -> Outcome:
@@ -77,6 +78,7 @@ def commit_files(inspection: Inspection, store: Target, sources: DataFrame | Non
     return Outcome(store.tables[SUMMARY], store.tables, {**reports, **load.by_table()})
 
 
+@frees_scratch
 def import_sound_events(
     uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
 ) -> Outcome:

@@ -10,12 +10,13 @@ from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.plans.attendance.checks import inspect_uploads
 from rollbook.plans.attendance.load import Load, plan_load
 from rollbook.plans.attendance.records import EVENT_CELLS
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import CO_LEADER_TYPE, LEADER_TYPE
 from rollbook.scratch import materialize
 from rollbook.sources.store import Store, for_run
 
 
+@frees_scratch
 def import_new_attendance(
     uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
 ) -> Outcome:

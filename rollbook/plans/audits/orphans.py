@@ -14,7 +14,7 @@ from rollbook.operators.frames import union_all
 from rollbook.operators.joins import reusable_lookup
 from rollbook.plans.audits.integrity import AUDITED_REFERENCES, orphan_references
 from rollbook.plans.audits.totals import table_sizes
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import Tables
 from rollbook.scratch import materialize
 from rollbook.session import run_together
@@ -32,6 +32,7 @@ class StillBroken(RuntimeError):
     """The repaired tables would still hold a reference that names nothing."""
 
 
+@frees_scratch
 def repair_orphan_references(target: Store, *, commit: bool = False) -> Outcome:
     """Clear each reference that names nothing, or delete its row if that is a link, a grant or an attendance.
 

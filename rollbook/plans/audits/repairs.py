@@ -11,11 +11,12 @@ from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.operators.rewrite import id_after
 from rollbook.plans.merges.fates import attendance_fates
 from rollbook.plans.merges.requests import accepted_pairs
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.scratch import materialize
 from rollbook.sources.store import Change, Store, for_run
 
 
+@frees_scratch
 def recount_attendees(requests: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Set each workout's head count to the number of people who attended it once the user merges are applied.
 
@@ -43,6 +44,7 @@ def recount_attendees(requests: DataFrame, target: Store, *, commit: bool = Fals
     return Outcome(stale, store.tables)
 
 
+@frees_scratch
 def backfill_nicknames(target: Store, *, commit: bool = False) -> Outcome:
     """Give each user without a nickname the name on most of their chat accounts; ties go to the smallest text."""
     store = for_run(target, commit)
@@ -62,6 +64,7 @@ def backfill_nicknames(target: Store, *, commit: bool = False) -> Outcome:
     return Outcome(chosen, store.tables)
 
 
+@frees_scratch
 def link_chat_accounts(target: Store, *, commit: bool = False) -> Outcome:
     """Attach each chat account without a user to the one user with its email. Bots are left alone.
 

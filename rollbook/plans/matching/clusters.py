@@ -14,7 +14,7 @@ from rollbook.plans.matching.proposals import elect_survivors
 from rollbook.plans.merges import rules
 from rollbook.plans.merges.jobs import finish_interrupted, merge_pairs
 from rollbook.plans.merges.requests import Judgement
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.scratch import materialize
 from rollbook.sources.store import Store, for_run
 
@@ -37,6 +37,7 @@ def user_clusters(users: DataFrame, slack_users: DataFrame) -> DataFrame:
     return lookup(members.withColumnRenamed("id", "user_id"), sizes, "cluster_id")
 
 
+@frees_scratch
 def merge_user_clusters(target: Store, *, commit: bool = False) -> Outcome:
     """Merge each cluster into its account with most attendance. The summary has one row per survivor."""
     store = for_run(target, commit)

@@ -15,7 +15,7 @@ from rollbook.operators.joins import lookup, spread
 from rollbook.operators.ordering import number_rows
 from rollbook.plans.merges import rules
 from rollbook.plans.merges.requests import ENTITIES, check_requests, members
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.plans.references import referring_rows
 from rollbook.schema import Tables, references_to
 from rollbook.scratch import materialize
@@ -40,6 +40,7 @@ def resolve_chains(requests: DataFrame, tables: Tables, *kinds: str) -> DataFram
     )
 
 
+@frees_scratch
 def merge_orgs_through_chains(requests: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Move workouts and series to the org at the end of their chain. The summary has one row per such org."""
     store = for_run(target, commit)

@@ -12,12 +12,13 @@ from rollbook.operators.rewrite import gather_links, replace_ids
 from rollbook.plans.attendance.records import EVENT_CELLS
 from rollbook.plans.leaders import with_leader_flags
 from rollbook.plans.merges.requests import accepted_pairs
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import Tables
 from rollbook.scratch import materialize
 from rollbook.sources.store import Change, Store, for_run
 
 
+@frees_scratch
 def merge_attendance_losslessly(requests: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Give each survivor one row per workout and flag that any of its accounts has, preferring its own row.
 
@@ -43,6 +44,7 @@ def merge_attendance_losslessly(requests: DataFrame, target: Store, *, commit: b
     return Outcome(summary, store.tables)
 
 
+@frees_scratch
 def merge_duplicate_instances(requests: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Fold workouts that are stored several times into the one with the lowest id, and recount its attendees.
 

@@ -10,7 +10,7 @@ from rollbook.operators.frames import conform, union_all
 from rollbook.operators.joins import lookup
 from rollbook.operators.rewrite import UPDATE, settle
 from rollbook.plans.merges.rules import USERS
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import Tables
 from rollbook.scratch import materialize, materialize_all
 from rollbook.sources.store import Change, Store, for_run
@@ -34,6 +34,7 @@ class CannotUndo(RuntimeError):
     """Later changes have built on a merge, so putting its rows back would double or misplace them."""
 
 
+@frees_scratch
 def undo_user_merges(requests: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Restore what the requests with the given ``request_id`` values deleted, and give back what they moved.
 

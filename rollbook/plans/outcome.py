@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame
 
 from rollbook.operators.compare import row_changes
 from rollbook.schema import PRIMARY_KEYS, STORED_TABLES, Tables
+from rollbook.scratch import scratch_scope
+from rollbook.sources.store import Snapshot
+
+P = ParamSpec("P")
 
 
 @dataclass(frozen=True)
@@ -25,3 +32,21 @@ class Outcome:
             for name in STORED_TABLES
             if name in before and not before[name].sameSemantics(self.tables[name])
         }
+
+
+def frees_scratch(job: Callable[P, Outcome]) -> Callable[P, Outcome]:
+    """Have a job that is told to ``commit`` end by removing the intermediate results its outcome does not read."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> Outcome:
+        if not options.get("commit"):
+            return job(*arguments, **options)
+        with scratch_scope() as results:
+            outcome = job(*arguments, **options)
+            results += [outcome.summary, *outcome.reports.values()]
+            # As a step of a larger dry run, it has committed to a rehearsal, whose tables are not written yet.
+            if not isinstance(outcome.tables, Snapshot):
+                results += outcome.tables.values()
+        return outcome
+
+    return run

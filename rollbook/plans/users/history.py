@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
 from rollbook.operators.ordering import number_within, previous_values
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.plans.users.checks import inspect_uploads
 from rollbook.plans.users.upsert import VALUES, latest_values, offered_values, stored_by_email
 from rollbook.schema import RECORD_KEY, Tables
@@ -32,6 +32,7 @@ def pending_changes(uploads: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+@frees_scratch
 def record_history(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Keep every version of a user that the loadable records produce, so that overwritten values can be traced.
 

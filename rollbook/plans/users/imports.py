@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import with_text_columns
 from rollbook.operators.joins import lookup
-from rollbook.plans.outcome import Outcome
+from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.plans.references import highest_ids, with_new_ids
 from rollbook.plans.users.checks import CELLS, LOADED, inspect_uploads
 from rollbook.plans.users.exports import write_files_with_ids
@@ -36,6 +36,7 @@ def read_user_files(
     return upload
 
 
+@frees_scratch
 def import_user_files(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """Upsert every file that passes all checks, in ``file_id`` order. The summary has each record's verdict and id.
 
@@ -74,6 +75,7 @@ def commit_user_files(uploads: DataFrame, store: Target) -> Outcome:
     return Outcome(applied.unionByName(refused, allowMissingColumns=True), store.tables, reports)
 
 
+@frees_scratch
 def create_accounts(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
     """For records with an email, a chat id and a workspace, create the user and a chat account that carries its id.
 

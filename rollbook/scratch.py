@@ -46,11 +46,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, compression:
     folder = fresh_folder(spark, "work")
     rows.write.parquet(folder, compression=compression)
     made = SharedPath(spark, folder)
-    scope = _open_scope.get()
-    if scope is None:
-        made.delete_on_exit()
-    else:
-        scope.append(made)
+    _remove_later(made)
     written = spark.read.schema(rows.schema).parquet(folder)
     _folders[written] = made
     return written
@@ -76,13 +72,29 @@ def distill(build: Callable[[], DataFrame]) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove what ``materialize`` wrote inside the block when it ends, so that long-running jobs do not pile it up."""
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Remove what ``materialize`` wrote inside the block when it ends, so that long-running jobs do not pile it up.
+
+    Frames that are added to the list it gives stay readable: the files they need pass to the enclosing scope.
+    """
     made: list[SharedPath] = []
+    results: list[DataFrame] = []
     token = _open_scope.set(made)
     try:
-        yield
+        yield results
     finally:
         _open_scope.reset(token)
+        needed = {file.split("/")[-2] for frame in results for file in frame.inputFiles()} if made else set()
         for folder in made:
-            folder.delete()
+            if str(folder).split("/")[-1] in needed:
+                _remove_later(folder)
+            else:
+                folder.delete()
+
+
+def _remove_later(folder: SharedPath) -> None:
+    scope = _open_scope.get()
+    if scope is None:
+        folder.delete_on_exit()
+    else:
+        scope.append(folder)
