@@ -53,15 +53,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     at last with all those that are still in another group. So no link that would join two groups is missed, yet a large
     group of near copies costs linear work.
     """
-    return _groups(docs, words, threshold).drop("text_hash")
+    return _groups(docs, words, threshold).drop("text_hash", "is_repeated")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each group, that of its lowest ``doc_id``, with all its columns. Rows without a ``doc_id`` stay."""
-    kept = _groups(docs, words, threshold).where("doc_id = component_id").selectExpr("doc_id AS id", "text_hash")
-    is_kept = (docs["doc_id"] == kept["id"]) & (_text_hash(docs).bitwiseXOR(kept["text_hash"]) == 0)
-    # With the hashes compared apart from the join key, the rows stay partitioned as ``dropDuplicates`` needs them.
-    return docs.join(kept, is_kept, "semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    """One row of each group, that of its lowest ``doc_id``, with all its columns. Rows without a ``doc_id`` stay.
+
+    The rows are joined with the ids that go. While those are few enough to broadcast, this join shuffles no text.
+    """
+    exceptional = "doc_id <> component_id OR is_repeated"
+    exceptions = distill(lambda: _groups(docs, words, threshold).where(exceptional))
+    key = [docs["doc_id"].cast("bigint").alias("doc_id"), _text_hash(docs).alias("text_hash")]
+    rows = docs.select(*key, F.struct("*").alias("document"))
+    kept = lookup(rows, exceptions, "doc_id", "anti")
+    repeated = exceptions.where("doc_id = component_id")
+    if not repeated.isEmpty():
+        kept = kept.union(lookup(rows, repeated, ["doc_id", "text_hash"], "semi").dropDuplicates(["doc_id"]))
+    return kept.select("document.*")
 
 
 def similar_pairs(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -102,7 +110,7 @@ def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
         index = _PrefixIndex(docs, words, threshold)
         copies = index.copies.join(_linked_sets(index).withColumnRenamed("id", "copy_of"), "copy_of", "left")
         return index.members_with(copies).selectExpr(
-            "doc_id", "n_shingles", "coalesce(group, copy_of) AS component_id", "copy_of", "text_hash"
+            "doc_id", "n_shingles", "coalesce(group, copy_of) AS component_id", "copy_of", "text_hash", "is_repeated"
         )
 
     with short_lived_shuffles(docs.sparkSession):
@@ -181,7 +189,7 @@ def _text_hash(docs: DataFrame) -> Column:
 class _PrefixIndex:
     """The written tables that the join works from.
 
-    - ``members``: each ``doc_id`` with ``n_shingles`` and the ``digest`` of its set;
+    - ``members``: each ``doc_id`` with ``n_shingles``, the ``digest`` of its set and whether it ``is_repeated``;
     - ``copies``: each digest of a set that is not empty, with its lowest id ``copy_of`` and its number of ``rows``;
     - ``sets``: the ``id``, ``size``, ``tokens`` and ``sketch`` of those that may have a partner;
     - ``postings``: their ``signature`` rows, with the tokens ``lacking`` before each and the ``largest`` partner size
@@ -272,7 +280,9 @@ class _PrefixIndex:
         chosen = F.min(F.struct("text_hash", "n_shingles", "digest")).alias("chosen")
         documents = summaries.groupBy("doc_id").agg(chosen, F.count("*").alias("rows"))
         may_link = f"rows > 1 OR {self._within_slack('coalesce(own, 0)', 'chosen.n_shingles')}"
-        return documents.join(own_tokens, "doc_id", "left").selectExpr("doc_id", "chosen.*", f"{may_link} AS may_link")
+        return documents.join(own_tokens, "doc_id", "left").selectExpr(
+            "doc_id", "chosen.*", "rows > 1 AS is_repeated", f"{may_link} AS may_link"
+        )
 
     def _sets(self) -> DataFrame:
         words = self._words

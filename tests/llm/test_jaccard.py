@@ -112,9 +112,11 @@ def test_large_groups_take_linear_work_even_if_strangers_anchor_all_their_signat
     assert verified[0] < 1_499 < sum(verified) < 6_000
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("overrides", [{}, NO_BROADCAST])
+def test_one_row_of_each_group_stays_with_all_its_columns(own_session, overrides):
+    spark = own_session(overrides)
     stored = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, None), (4, None), (None, "a b"), (5, "c"), (5, "d")]
-    clashing = {name: F.lit(name) for name in ["id", "text_hash", "component_id", "size"]}
+    clashing = {name: F.lit(name) for name in ["id", "text_hash", "component_id", "size", "document", "_salt"]}
     kept = rows(drop_near_duplicates(frame(spark, "doc_id BIGINT, text STRING", stored).withColumns(clashing)))
     assert [row[0] for row in kept] == [None, 1, 3, 4, 5]
     assert {row[2:] for row in kept} == {tuple(clashing)}
