@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,18 +46,27 @@ def lookup(
     fan_out = None
     if is_shuffled and rows.isStreaming:
         fan_out = F.lit(min(_STREAM_FAN_OUT, shuffle_partitions(rows.sparkSession)))
+    elif is_shuffled and row_count:
+        fan_out = _fan_out(keys, _fan_outs(table.select(_key_hash(keys), row_count)))
     elif is_shuffled:
-        fan_out = _fan_out(keys, _fan_outs(table.select(*keys, row_count)) if row_count else _sample(rows, keys))
-    if fan_out is None:
-        joined = rows.join(table, keys, how)
-    else:
-        # The salt is the input partition: it also spreads rows that are exact copies, and a retry repeats it.
-        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), fan_out))
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
-        joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-    if rows.columns[: len(keys)] == keys:
-        return joined
-    return joined.selectExpr(*[f"`{name}`" for name in dict.fromkeys(rows.columns + joined.columns)])
+        fan_out = _fan_out(keys, _sample(rows, keys))
+    return _salted_join(rows, table, keys, how, fan_out, F.spark_partition_id())
+
+
+def lookup_all(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """A left ``lookup`` in each of several tables, by the key columns that it is listed under. Not for streams.
+
+    The rows must hold all the keys from the start. One sample of them then finds the hot keys of every join, and
+    nothing has to be written in between.
+    """
+    sized = {keys: _sized(rows, table) for keys, table in tables.items()}
+    shuffled = [keys for keys, (_, is_shuffled) in sized.items() if is_shuffled]
+    fan_outs = _sample(rows, *shuffled) if shuffled else {}
+    joined = rows.withColumn("_origin", F.spark_partition_id()) if fan_outs else rows
+    for keys, (table, is_shuffled) in sized.items():
+        fan_out = _fan_out(keys, fan_outs) if is_shuffled else None
+        joined = _salted_join(joined, table, list(keys), "left", fan_out, F.col("_origin"))
+    return joined.drop("_origin")
 
 
 def reusable_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -122,6 +131,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_task_count(rows), *keys)
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, fan_out: Column | None, origin: Column
+) -> DataFrame:
+    """The salt is a row's partition of ``origin``: that also spreads exact copies, and a retry repeats it."""
+    if fan_out is None:
+        joined = rows.join(table, keys, how)
+    else:
+        salted = rows.withColumn("_salt", F.pmod(origin, fan_out))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
+        joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if rows.columns[: len(keys)] == keys:
+        return joined
+    return joined.selectExpr(*[f"`{name}`" for name in dict.fromkeys(rows.columns + joined.columns)])
+
+
 def _task_count(rows: DataFrame) -> int:
     """One task per core or per megabyte of input, whichever is more, within the session's shuffle partitions."""
     spark = rows.sparkSession
@@ -164,14 +188,16 @@ def _input_bytes(rows: DataFrame) -> int:
     return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
-def _sample(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    counted = rows.select(*keys, F.lit(1))
-    origin = counted._jdf.queryExecution().optimizedPlan().semanticHash(), shuffle_partitions(rows.sparkSession)
+def _sample(rows: DataFrame, *key_sets: Sequence[str]) -> dict[int, int]:
+    """The fan-outs for joins on any of the sets of key columns. Equal values in two of the sets count together."""
+    counted = F.explode(F.array(*map(_key_hash, key_sets))), F.lit(1)
+    plan = rows.select(*counted)._jdf.queryExecution().optimizedPlan()
+    origin = plan.semanticHash(), shuffle_partitions(rows.sparkSession)
     if (fan_outs := _sampled_fan_outs.get(origin)) is None:
         if len(_sampled_fan_outs) >= _SAMPLES_KEPT:
             _sampled_fan_outs.clear()
         fraction = min(1.0, max(_SMALLEST_SAMPLE, _SAMPLE_BYTES / max(1, _input_bytes(rows))))
-        fan_outs = _sampled_fan_outs[origin] = _fan_outs(counted.sample(fraction, seed=0))
+        fan_outs = _sampled_fan_outs[origin] = _fan_outs(rows.sample(fraction, seed=0).select(*counted), len(key_sets))
     return fan_outs
 
 
@@ -180,12 +206,11 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def _fan_outs(counted_keys: DataFrame) -> dict[int, int]:
+def _fan_outs(counted_hashes: DataFrame, keys_per_row: int = 1) -> dict[int, int]:
     """For the hash of each key whose count fills over half a partition, the number of partitions to spread it over."""
-    *keys, _ = counted_keys.columns
-    totals = counted_keys.toDF(*keys, "_rows").rollup(_key_hash(keys)).agg(F.sum("_rows").alias("_rows"))
+    totals = counted_hashes.toDF("_hash", "_rows").rollup("_hash").agg(F.sum("_rows").alias("_rows"))
     commonest = dict(totals.orderBy(F.desc("_rows")).take(_MOST_SALTED_KEYS + 1))
-    rows_per_partition = commonest.pop(None, 0) / shuffle_partitions(totals.sparkSession)
+    rows_per_partition = commonest.pop(None, 0) / keys_per_row / shuffle_partitions(totals.sparkSession)
     piece = max(1.0, rows_per_partition / 2)
     return {key: math.ceil(count / piece) for key, count in commonest.items() if count > piece}
 

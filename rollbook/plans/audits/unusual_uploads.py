@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup, materialize_if_large
+from rollbook.operators.joins import lookup, lookup_all
 from rollbook.plans.attendance.checks import inspect_uploads
 from rollbook.plans.attendance.records import as_stored
 from rollbook.schema import Tables
@@ -54,8 +54,7 @@ def rate_files(uploads: DataFrame, tables: Tables) -> DataFrame:
         ("org_id",): habits.join(_count_by(regulars, "org_attendees", "org_id"), "org_id", "left"),
         ("file_id", "org_id"): familiarity,
     }
-    for keys, facts in history.items():
-        events = lookup(materialize_if_large(events), facts, keys)
+    events = lookup_all(events, history)
 
     is_unusual = " OR ".join(f"({holds})" for holds in SIGNS.values())
     shown = ", ".join(f"IF(bool_or({holds}), '{sign}', NULL)" for sign, holds in SIGNS.items())

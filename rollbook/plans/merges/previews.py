@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup, materialize_if_large
+from rollbook.operators.joins import lookup, lookup_all, materialize_if_large
 from rollbook.operators.rewrite import Parties, affected_rows, survivor_rows
 from rollbook.plans.leaders import with_leader_flags
 from rollbook.plans.references import referring_rows
@@ -45,9 +45,7 @@ def describe_grants(parties: Parties, tables: Tables) -> DataFrame:
         ("org_id",): tables["orgs"].selectExpr("id AS org_id", "name AS org_name", "org_type"),
         ("kind", "ref_id"): tables["lookups"].selectExpr("kind", "id AS ref_id", "name AS title"),
     }
-    described = union_all([old, new])
-    for keys, table in names.items():
-        described = lookup(materialize_if_large(described), table, keys)
+    described = lookup_all(union_all([old, new]), names)
     grant_name = "IF(kind = 'api_key', name, title) AS grant_name"
     return described.selectExpr("new_id", "side", "user_id", "nickname", "kind", grant_name, "org_name", "org_type")
 

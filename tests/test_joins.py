@@ -3,7 +3,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup, pairs_within
+from rollbook.operators.joins import lookup, lookup_all, pairs_within
 from tests.builders import NO_BROADCAST, frame, largest_partition_share, rows
 
 
@@ -32,6 +32,17 @@ def test_hot_keys_are_spread_even_when_their_rows_are_exact_copies(shuffling):
     assert largest_partition_share(lookup(copies, table, "key")) < 0.3
 
 
+def test_several_lookups_each_spread_their_own_hot_keys(shuffling):
+    facts = skewed_rows(shuffling).withColumn("team", F.expr("IF(id % 3 = 0, id, 77)"))
+    labels = frame(shuffling, "key INT, label STRING", [(1, "hot"), (3, "cold"), (3, "again"), (None, "no key")])
+    teams = shuffling.range(100).selectExpr("id AS team", "-id AS rating")
+    joined = lookup_all(facts, {("key",): labels, ("team",): teams})
+    plain = facts.join(labels, "key", "left").join(teams, "team", "left")
+    assert joined.columns == ["id", "key", "team", "label", "rating"]
+    assert rows(joined) == rows(plain, *joined.columns)
+    assert largest_partition_share(joined) < 0.35 < 0.6 < largest_partition_share(plain)
+
+
 def test_a_small_table_is_broadcast(spark):
     joined = lookup(skewed_rows(spark), spark.range(5).selectExpr("id AS key"), "key")
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
