@@ -60,8 +60,14 @@ def judge(requests: DataFrame, tables: Tables, kind: str) -> Judgement:
     """Judge all requests of one kind against the stored tables."""
     checked = materialize(check_requests(requests, tables, kind))
     pairs = materialize(accept(checked).drop("kind"))
-    decided = with_verdicts(checked, pairs).select("request_id", "verdict")
-    return Judgement(decided.join(of_kind(requests, kind).select("request_id", *REFS), "request_id"), pairs)
+    facts = [
+        of_kind(requests, kind).select("request_id", *REFS),
+        checked.select("request_id", "problem"),
+        pairs.selectExpr("request_id", f"'{ACCEPTED}' AS verdict"),
+    ]
+    verdict = F.coalesce(F.max("problem"), F.max("verdict"), F.lit(CONFLICT)).alias("verdict")
+    refs = [F.max(name).alias(name) for name in REFS]
+    return Judgement(union_all(facts).groupBy("request_id").agg(verdict, *refs), pairs)
 
 
 def accepted_pairs(requests: DataFrame, tables: Tables, kind: str) -> DataFrame:
