@@ -40,7 +40,7 @@ class ProjectedIndex:
         kept = order[_places_in_runs(kinds[order]) <= k]
         self._ids, self._components, self._k = ids[kept], np.ascontiguousarray(vectors[kept].T), k
 
-        self._longest = np.linalg.norm(self._components, axis=0).max()
+        self._longest = _lengths(self._components.T).max()
         scaled = self._components.T / self._longest
         on_sphere = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", scaled, scaled)))])
         self._projection = np.random.default_rng(seed).standard_normal((on_sphere.shape[1], projections))
@@ -53,7 +53,7 @@ class ProjectedIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, skip_own: bool) -> tuple[np.ndarray, ...]:
         """The query id, vector id and inner product of each query's best ``k``."""
-        lengths = np.linalg.norm(queries, axis=1)
+        lengths = _lengths(queries)
         directions, components = queries / lengths[:, None], np.ascontiguousarray(queries.T)
         points = directions @ self._projection[:-1]
         gaps = np.array([np.square(points - points.clip(low, high)).sum(axis=1) for low, high in self._boxes])
@@ -93,6 +93,12 @@ class ProjectedIndex:
         return tuple(map(np.concatenate, zip(*pairs)))
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Each vector is scaled first, because the squares of very large or small components do not fit a double."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
 def _kd_leaves(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
     """Split at the median of the most varied coordinate until the parts fit a leaf."""
     if len(members) <= LEAF_VECTORS:

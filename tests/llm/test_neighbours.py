@@ -42,6 +42,15 @@ def test_the_search_stops_early_among_clustered_vectors():
     assert index.verified < 0.1 * len(vectors) * 200
 
 
+@pytest.mark.parametrize("scale", [2.0**600, 2.0**-600])
+def test_components_whose_squares_overflow_or_vanish_change_nothing(scale):
+    vectors, ids = np.random.default_rng(2).standard_normal((400, 6)), np.arange(400)
+    index = ProjectedIndex(ids, vectors * scale, k=5, projections=8, confidence=0.99, seed=0)
+    found = zip(*index.search(ids[:10], vectors[:10] / scale, skip_own=True))
+    expected = by_brute_force(dict(enumerate(vectors)), range(10), k=5)
+    assert list(found) == [(query, other, score) for query, _, other, score in expected]
+
+
 def test_vectors_of_any_length_and_many_ties_over_several_shards(spark):
     random = np.random.default_rng(1)
     matrix = random.standard_normal((900, 12)) * random.lognormal(size=(900, 1))
