@@ -30,7 +30,7 @@ from rollbook.plans.attendance.records import (
     group_events,
     raw_cells,
 )
-from rollbook.schema import LEADER, RECORD_KEY, Tables, entity_rows
+from rollbook.schema import LEADER, RECORD_KEY, Tables, entity_rows, entity_table
 from rollbook.scratch import materialize
 from rollbook.session import run_together
 
@@ -170,6 +170,8 @@ class Inspection:
 def inspect_uploads(uploads: DataFrame, tables: Tables) -> Inspection:
     """Run all checks on all files at once."""
     whole = event_records(uploads)
+    # Opening a table can take a Spark job of its own, which would otherwise queue up behind the long ones below.
+    named_tables = {name: tables[name] for name in map(entity_table, ID_CELLS.values())}
 
     def records_and_duplicates() -> tuple[DataFrame, DataFrame]:
         # A record's notes are hashed once, here. All later steps read the records without them.
@@ -180,6 +182,6 @@ def inspect_uploads(uploads: DataFrame, tables: Tables) -> Inspection:
         uploads.sparkSession,
         records_and_duplicates,
         lambda: materialize(group_events(whole)),
-        lambda: materialize(cell_faults(raw_cells(uploads), tables)),
+        lambda: materialize(cell_faults(raw_cells(uploads), named_tables)),
     )
     return Inspection(records, events, materialize(union_all([leader_faults(events), duplicates, in_cells])))

@@ -1,6 +1,7 @@
 """Attendance import jobs. Each is a dry run unless ``commit`` is set.
 
-They take the uploaded records and, for the ledger, the ``sources`` that ``read_files`` gives along with them.
+They take the uploaded records and, for the ledger, the ``sources`` that ``read_files`` gives along with them. With
+``sources``, each commit is followed by a backout script per loaded file, in that version's export folder ``SCRIPTS``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from rollbook.plans.attendance.records import CELLS, fingerprints
 from rollbook.plans.attendance.scripts import write_backout_scripts
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import RECORD_KEY
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, release, scratch_scope
+from rollbook.session import run_together
 from rollbook.sources.csv_files import Upload, read_uploads
 from rollbook.sources.store import Change, Store, Target, for_run
 
@@ -53,13 +55,9 @@ def import_files(
     The rows, the ledger entries for backing them out and the reports form one commit. Nothing is compared with stored
     workouts, so importing a file again adds it again. The summary has one row per file.
 
-    With ``sources``, the reports name each file, those without records included, and after the commit each loaded
-    file's backout script is written to ``target.export_folder(SCRIPTS)``.
+    With ``sources``, the reports name each file, those without records included.
     """
-    outcome = commit_files(inspect_uploads(uploads, target.tables), for_run(target, commit), sources)
-    if commit and sources is not None:
-        write_backout_scripts(outcome.reports["runs"], outcome.reports["manifest"], target.export_folder(SCRIPTS))
-    return outcome
+    return commit_files(inspect_uploads(uploads, target.tables), for_run(target, commit), sources)
 
 
 def commit_files(inspection: Inspection, store: Target, sources: DataFrame | None = None) -> Outcome:
@@ -72,12 +70,24 @@ def commit_files(inspection: Inspection, store: Target, sources: DataFrame | Non
         nothing_loaded = empty_files.select("file_id").withColumns({"verdict": F.lit(LOADED), **zeros})
         summary = names.join(union_all([summary, nothing_loaded]), "file_id")
         violations = lookup(violations, names, "file_id")
-    load = plan_load(inspection.events, inspection.records, store, sources, inspection.faults, empty_files)
-    store.commit(load.change() | Change(replace={SUMMARY: summary, VIOLATIONS: violations}))
+    load, staged_reports = run_together(
+        store.spark,
+        lambda: plan_load(inspection.events, inspection.records, store, sources, inspection.faults, empty_files),
+        lambda: store.stage(Change(replace={SUMMARY: summary, VIOLATIONS: violations})),
+    )
+    change = load.change()
+    store.publish(store.stage(change) | staged_reports, change.notes)
+    export_scripts(load, store, sources)
     reports = {"violations": store.tables[VIOLATIONS], "runs": load.runs, "manifest": load.manifest()}
     return Outcome(store.tables[SUMMARY], store.tables, {**reports, **load.by_table()})
 
 
+def export_scripts(load: Load, store: Target, sources: DataFrame | None) -> None:
+    """Write the backout scripts of a load of named files that was just committed. A dry run writes none."""
+    if sources is not None and isinstance(store, Store):
+        write_backout_scripts(load.runs, load.manifest(), store.export_folder(SCRIPTS))
+
+
 @frees_scratch
 def import_sound_events(
     uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
@@ -98,6 +108,7 @@ def import_sound_events(
     sound_records = inspection.records.join(set_aside, list(RECORD_KEY), "anti")
     load = plan_load(events.where(F.col("verdict") == LOADED), sound_records, store, sources)
     store.commit(load.change() | Change(append={QUARANTINE: quarantined}))
+    export_scripts(load, store, sources)
     summary = events.select("file_id", "first_row_idx", "record_count", "verdict")
     return Outcome(summary, store.tables, {"quarantine": quarantined, "runs": load.runs, "manifest": load.manifest()})
 
@@ -108,8 +119,11 @@ def import_in_batches(uploads: DataFrame, target: Store, batches: int, sources:
     A file is skipped if a live run has both its path and its content. Starting the job again therefore finishes it,
     starting a finished job changes nothing, and a new file under a known name is loaded.
     """
-    for load in pending_loads(uploads, target, batches, sources):
-        target.commit(load.change())
+    with scratch_scope():
+        for load in pending_loads(uploads, target, batches, sources):
+            target.commit(load.change())
+            export_scripts(load, target, sources)
+            release(load.attendance)
 
 
 def pending_loads(uploads: DataFrame, store: Store, batches: int, sources: DataFrame | None = None) -> Iterator[Load]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.keys import digest
 from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.plans.attendance.checks import inspect_uploads
+from rollbook.plans.attendance.imports import export_scripts
 from rollbook.plans.attendance.load import Load, plan_load
 from rollbook.plans.attendance.records import EVENT_CELLS
 from rollbook.plans.outcome import Outcome, frees_scratch
@@ -39,6 +40,7 @@ def import_new_attendance(
         offered.reserved_ids,
     )
     store.commit(load.change())
+    export_scripts(load, store, sources)
     summary = matches.join(added.groupBy("event").count(), "event", "left").selectExpr(
         "file_id",
         "first_row_idx",

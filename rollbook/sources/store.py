@@ -252,9 +252,16 @@ class Rehearsal:
         self.tables: Mapping[str, DataFrame] = store.tables
 
     def commit(self, change: Change) -> None:
+        self.publish(self.stage(change), change.notes)
+
+    def stage(self, change: Change) -> dict[str, DataFrame]:
         run_together(self.spark, *change.checks)
-        self.tables = change.applied_to(self.tables)
-        self.notes.update(change.notes)
+        after = change.applied_to(self.tables)
+        return {name: after[name] for name in change.table_names}
+
+    def publish(self, staged: Mapping[str, DataFrame], notes: Mapping[str, Any]) -> None:
+        self.tables = ChainMap(dict(staged), self.tables)
+        self.notes.update(notes)
 
 
 Target = Store | Rehearsal

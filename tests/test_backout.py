@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import duckdb
 import pytest
 
-from rollbook.plans.attendance import backout, imports, ledger, scripts
+from rollbook.plans.attendance import backout, imports, incremental, ledger, scripts
 from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS
 from rollbook.plans.references import highest_ids
 from rollbook.sources.store import Change, Store
@@ -131,6 +131,22 @@ def test_a_batched_import_skips_a_file_only_if_both_its_path_and_its_content_are
         records, sources = imports.read_files(spark, write_upload(tmp_path / name / "posts.csv", user_id))
         imports.import_in_batches(records, store, 2, sources)
     assert rows(store.tables["attendance"], "user_id") == [(1,), (1,), (2,)]
+    assert len(exported_scripts(store)) == 3
+
+
+def exported_scripts(store):
+    return [path.read_text() for path in Path(urlparse(store.root).path).glob(f"exports/*/{imports.SCRIPTS}/*.sql")]
+
+
+@pytest.mark.parametrize("job", [imports.import_sound_events, incremental.import_new_attendance])
+def test_partial_imports_write_a_script_once_they_commit(spark, make_store, tmp_path, job):
+    store = make_store(**CLUB)
+    records, sources = imports.read_files(spark, write_upload(tmp_path / "posts.csv", 1, 2))
+    job(records, store, sources=sources)
+    assert not exported_scripts(store)
+    job(records, store, commit=True, sources=sources)
+    (script,) = exported_scripts(store)
+    assert "posts.csv" in script and "DELETE FROM attendance WHERE id IN (1,2);" in script
 
 
 def test_a_folder_import_names_every_file_and_writes_the_scripts_of_the_loaded_ones(make_store, tmp_path):

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 import pytest
 
 from rollbook.operators.graph import connected_components
-from rollbook.plans.attendance.imports import import_files
+from rollbook.plans.attendance.imports import import_files, import_in_batches
 from rollbook.plans.merges.jobs import merge_users
 from rollbook.plans.outcome import frees_scratch
 from rollbook.scratch import materialize, scratch_scope, shared_folder
@@ -44,6 +44,13 @@ def test_an_import_keeps_only_what_its_reports_read(make_store, left_behind):
     assert sizes == {"violations": 0, "runs": 1, "manifest": 4, **added}
 
 
+def test_an_import_in_batches_keeps_nothing(make_store, left_behind):
+    store = make_store(**CLUB, post_rows=upload(1, post(1, "Q"), post(2)) + upload(2, post(2, "Q")))
+    import_in_batches(store.tables["post_rows"], store, batches=3)
+    assert not left_behind()
+    assert store.version == 2 and rows(store.tables["attendance"], "user_id") == [(1,), (2,), (2,)]
+
+
 def test_a_merge_keeps_nothing_unless_it_is_rehearsed(make_store, left_behind):
     asked = requests("user", (emails(1), emails(2)))
     store = make_store(**CLUB, attendance=[(10, 5, 1, False)], merge_requests=asked)
