@@ -2,6 +2,9 @@
 
 An average says nothing about how much evidence went into it, so the logits are scaled by a power of the number of
 subwords. That scale is fitted on held-back rows, which makes the score a probability that a threshold can act on.
+
+The languages' shares of the corpus help to choose among them, but stay out of the score: a text that fits none would
+otherwise score the largest share. A softmax cannot say "none" at all, so letters never met in training lower the score.
 """
 
 from __future__ import annotations
@@ -61,9 +64,31 @@ class LanguageModel:
     log_priors: np.ndarray
     scale: tuple[float, float]
     training: Training
+    letters: str | None = None
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """One row per text and one column per language. All words count, but each different one is embedded once."""
+        """One row per text and one column per language, given the languages' shares of the corpus."""
+        return np.exp(_log_softmax(self._logits(texts) + self.log_priors))
+
+    def choose(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each text's likeliest language, and a score for it that rests on the text alone."""
+        logits = self._logits(texts)
+        choice = (logits + self.log_priors).argmax(axis=1)
+        return choice, np.exp(_log_softmax(logits))[np.arange(len(texts)), choice] * self._learned_share(texts)
+
+    def _learned_share(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's letters that are among ``letters``; 1 if the model was saved without those."""
+        shares = np.ones(len(texts))
+        if self.letters is not None:
+            lowered = pc.utf8_lower(texts)
+            has_others = pc.match_substring_regex(lowered, rf"[^\PL{self.letters}]")
+            own = pc.replace_substring_regex(lowered.filter(has_others), r"\PL+", "")
+            learned = pc.replace_substring_regex(own, rf"[^\PL{self.letters}]+", "")
+            shares[np.asarray(has_others, bool)] = pc.utf8_length(learned).to_numpy() / pc.utf8_length(own).to_numpy()
+        return shares
+
+    def _logits(self, texts: pa.Array) -> np.ndarray:
+        """Calibrated, and without the priors. All words count, but each different one is embedded once."""
         words, offsets = _letter_words(texts)
         coded = pc.dictionary_encode(words)
         word_numbers = coded.indices.to_numpy().astype(np.int64)
@@ -72,19 +97,19 @@ class LanguageModel:
         word_vectors = (row_sums(dimension[buckets], word_offsets) for dimension in self.embeddings)
         sums = np.column_stack([row_sums(dimension[word_numbers], offsets, np.float64) for dimension in word_vectors])
         evidence = np.minimum(counts, self.training.example_subwords)
-        return np.exp(_log_softmax(_scaled(sums / counts @ self.weights, evidence, self.scale) + self.log_priors))
+        return _scaled(sums / counts @ self.weights, evidence, self.scale)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new file, for corpora that have no labels of their own."""
-        content, settings = io.BytesIO(), json.dumps([self.languages, self.scale, asdict(self.training)])
+        content, settings = io.BytesIO(), json.dumps([self.languages, self.scale, asdict(self.training), self.letters])
         np.savez(content, self.embeddings, self.weights, self.log_priors, settings)
         SharedPath(spark, path).create_bytes(content.getvalue())
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> LanguageModel:
         *arrays, settings = np.load(io.BytesIO(SharedPath(spark, path).read_bytes())).values()
-        languages, scale, training = json.loads(settings.item())
-        return LanguageModel(languages, *arrays, tuple(scale), Training(**training))
+        languages, scale, training, *letters = json.loads(settings.item())
+        return LanguageModel(languages, *arrays, tuple(scale), Training(**training), *letters)
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel | None:
@@ -117,12 +142,14 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         embeddings, weights = embeddings @ weights, np.eye(len(sizes))
     # The sample evens the languages out; the priors put their true shares back.
     log_priors = np.log(np.array(list(sizes.values())) / np.bincount(labels, minlength=len(sizes)))
-    return LanguageModel(list(sizes), np.ascontiguousarray(embeddings.T), weights, log_priors, scale, training)
+    letters = "".join(sorted(set().union(*examples["letters"].drop_null().to_pylist())))
+    return LanguageModel(list(sizes), np.ascontiguousarray(embeddings.T), weights, log_priors, scale, training, letters)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.6) -> DataFrame:
-    """Add the likeliest language of each whole ``text`` as ``lang_pred``, its probability ``score``, and ``rejected``.
+    """Add the likeliest language of each whole ``text`` as ``lang_pred``, its ``score``, and ``rejected``.
 
+    The score is that language's probability before the priors, times the share of the text's letters met in training.
     A text is rejected if its score is below ``min_score``; of equally likely languages the first by name wins. A text
     that is null or has no letter is ``und`` with score 0, and rejected. Without a model the other texts are ``und``
     too, but not rejected. Every row stays with its other columns; those of the new names are replaced.
@@ -134,8 +161,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, min_score:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         choice, score, accepted = np.zeros(len(texts), int), np.zeros(len(texts)), has_letter
         if shared.value:
-            probabilities = shared.value.probabilities(texts)
-            choice, score = has_letter * (1 + probabilities.argmax(axis=1)), has_letter * probabilities.max(axis=1)
+            choice, score = shared.value.choose(texts)
+            choice, score = has_letter * (1 + choice), has_letter * score
             accepted = has_letter & (score >= min_score)
         return struct_rows(lang_pred=names.take(choice), score=score, rejected=~accepted)
 
@@ -158,7 +185,10 @@ def _subwords(words: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _draw_examples(labelled: DataFrame, languages: list[Row], training: Training) -> pa.Table:
-    """The subword ``buckets`` of each passage, with its ``lang`` and the ``rank`` of its text within that language."""
+    """The subword ``buckets`` of each passage, with its ``lang`` and the ``rank`` of its text within that language.
+
+    The first passage of each text also has the different ``letters`` of the whole text.
+    """
     quota = max(1, training.sample_rows // len(languages))
     passages_per_text = math.ceil(training.examples / sum(min(language.different, quota) for language in languages))
     # The texts with the lowest draws are taken. Draws are uniform, so a bound lets a few more than the quota pass.
@@ -181,9 +211,13 @@ def _draw_examples(labelled: DataFrame, languages: list[Row], training: Training
                 bag, most = buckets[start:end], training.example_subwords
                 bags.append(bag if len(bag) <= most else random.choice(bag, most))
         texts = batch.select(["lang", "draw"]).take(np.repeat(np.arange(len(batch)), passages_per_text))
+        lowered, letters = pc.utf8_lower(batch["text"]).to_pylist(), [None] * len(bags)
+        letters[::passages_per_text] = ["".join(filter(str.isalpha, set(text))) for text in lowered]
+        texts = texts.append_column("letters", pa.array(letters, pa.string()))
         return texts.append_column("buckets", pa.array(bags).cast(pa.list_(pa.int32())))
 
-    drawn_passages = map_texts(sample, passages, "lang STRING, draw BIGINT, buckets ARRAY<INT>", ["lang", "draw"])
+    schema = "lang STRING, draw BIGINT, letters STRING, buckets ARRAY<INT>"
+    drawn_passages = map_texts(sample, passages, schema, ["lang", "draw"])
     examples = drawn_passages.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
     labels = pc.dictionary_encode(examples["lang"].combine_chunks()).indices.to_numpy()
     ranks = (np.arange(len(examples)) - np.searchsorted(labels, labels)) // passages_per_text + 1

@@ -1,5 +1,6 @@
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,31 @@ def test_texts_in_a_script_that_was_never_learned_are_rejected(model, first_lett
     assert model.probabilities(pa.array(texts)).max() < 0.6
 
 
+@pytest.mark.parametrize("sizes", [[80, 7, 7, 6], [24_000, 2_000, 2_000, 2_000], [16_000, 4_000], [7_000]])
+def test_unlearned_scripts_are_rejected_at_any_corpus_size_and_mix(spark, sizes):
+    draw = random.Random(0)
+
+    # The languages are made up for the test: random words over six neighbouring letters each.
+    def text(first_letter, words):
+        letters = [chr(ord(first_letter) + step) for step in range(6)]
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(words))
+
+    learned = dict(zip("agms", sizes))
+    stored = [(first, text(first, 12)) for first, size in learned.items() for _ in range(size)]
+    skewed = train_language_model(frame(spark, LABELLED, stored))
+    unseen = [(first, text(first, words)) for first in [*learned, *"аαا一"] for words in 10 * [3, 10, 30, 100, 300]]
+    judged = identify_languages(frame(spark, LABELLED, unseen), skewed).collect()
+    assert sum(not row.rejected for row in judged if row.lang not in learned) == 0
+    assert all(row.lang_pred == row.lang and not row.rejected for row in judged if row.lang in learned)
+
+
+def test_the_shares_choose_the_language_but_do_not_raise_its_score(spark, model):
+    log_priors = np.log([0.05, 0.05, 0.8, 0.1])
+    undecided = replace(model, embeddings=np.zeros_like(model.embeddings), log_priors=log_priors)
+    row = identify_languages(documents(spark, ["the"]), undecided).first()
+    assert (row.lang_pred, row.score, row.rejected) == (model.languages[2], pytest.approx(0.25), True)
+
+
 def test_the_whole_text_decides_and_not_its_beginning(model, data_dir):
     longest = {row["lang"]: row["text"] for row in sorted(stored_rows(data_dir / "sf0.01"), key=lambda r: r["n_chars"])}
     mixed = f"{longest['de']} " + f"{longest['fr']} " * 20
@@ -58,7 +84,7 @@ def test_the_whole_text_decides_and_not_its_beginning(model, data_dir):
 def test_a_saved_model_answers_alike(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model.npz"))
     loaded, texts = LanguageModel.load(spark, str(tmp_path / "model.npz")), pa.array(["de", "und der", "the"])
-    assert loaded.languages == model.languages
+    assert loaded.languages == model.languages and loaded.letters == model.letters
     assert np.array_equal(loaded.probabilities(texts), model.probabilities(texts))
 
 
