@@ -11,6 +11,7 @@ Words are runs of letters and digits, so case, punctuation, comment marks and li
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -32,6 +33,7 @@ _MATCH_TYPE = pa.struct({"license": pa.string(), "containment": pa.float64(), "s
 # The shingles per segment for notices of at least so many shingles.
 _SEGMENT_SIZES = {34: 17, 5: 5, 1: 1}
 _FILTER_BITS = 22
+_REQUIRED_PHRASE = re.compile(r"\[\[(.+?)\]\]", re.DOTALL)
 
 
 def scan_licenses(
@@ -45,6 +47,7 @@ def scan_licenses(
 
     A match is a stretch at most twice as long as a notice that has ``min_containment`` of its different shingles of
     ``words`` words. It gives the ``license``, that ``containment``, and its ``start`` and ``stop`` in words from 0.
+    It must have all shingles of the notice's ``[[marked phrases]]``, which tell nearly equal notices apart.
     Each notice gives its best stretch, the shortest and then the first of equals. A null or empty text has no matches.
     Every row stays, also a repeated one, with its other columns; those of the new names are replaced.
     """
@@ -71,6 +74,7 @@ class NoticeIndex:
         self._hashes = [texts.hashes_of(notice) for notice in range(len(notices))]
         self._shingles = [set(texts.spelled(notice, range(len(own)))) for notice, own in enumerate(self._hashes)]
         self._needed = [math.ceil(round(min_containment * len(shingles), 9)) for shingles in self._shingles]
+        self._required = [_required_shingles(text, words) for _, text in notices]
         by_size: dict[int, dict[int, np.ndarray]] = {}
         for notice, own in enumerate(self._hashes):
             size = next(size for least, size in _SEGMENT_SIZES.items() if len(own) >= least)
@@ -101,13 +105,22 @@ class NoticeIndex:
                 if not inside[shared[first][1]]:
                     del inside[shared[first][1]]
                 first += 1
-            best = min(best, (-len(inside), place - shared[first][0], shared[first][0]))
+            if self._required[notice] <= inside.keys():
+                best = min(best, (-len(inside), place - shared[first][0], shared[first][0]))
         count, length, start = -best[0], best[1] + self._words, best[2]
         if count < self._needed[notice]:
             return None
         return self._names[notice], count / len(wanted), start, start + length
 
 
+def _required_shingles(notice: str, words: int) -> set[tuple[bytes, ...]]:
+    if not (marked := _REQUIRED_PHRASE.findall(notice)):
+        return set()
+    phrases = _Shingled(pa.array(marked, pa.string()), words)
+    counts = np.diff(phrases.offsets)
+    return {shingle for phrase, count in enumerate(counts) for shingle in phrases.spelled(phrase, range(count))}
+
+
 class Bands:
     """The MinHash bands, of two rows each, of notices that are cut into segments of ``size`` shingles."""
 

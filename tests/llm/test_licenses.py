@@ -42,6 +42,35 @@ def test_each_notice_is_taken_for_its_own_license_only(index):
     assert [{match[0] for match in matches} for matches in found] == [{name} for name, _ in NOTICES]
 
 
+@pytest.mark.parametrize(
+    "name, text",
+    [
+        ("MPL-2.0", "Mozilla Public License Version 2.0"),
+        ("GPL-3.0", "GNU General Public License v3.0"),
+        ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
+        ("LGPL", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+        ("CC-BY-SA-3.0", "Creative Commons Attribution-ShareAlike 3.0"),
+        ("CC-BY-NC-ND-3.0", "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported"),
+    ],
+)
+def test_common_wordings_are_found(index, name, text):
+    assert {match[0] for match in index.matches(pa.array([text]))[0]} == {name}
+
+
+def test_an_edited_header_is_found_but_not_that_of_another_version(index):
+    # The edits are made up for the test.
+    edited = (
+        "This Source Code Form is subject to the terms of the Mozilla Public Licence, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    )
+    older = (
+        "GNU General Public License as published by the Free Software Foundation; either version 1 of the License, or "
+        "(at your option) any later version."
+    )
+    ((name, containment, *_),), none = index.matches(pa.array([edited, older]))
+    assert name == "MPL-2.0" and 0.8 <= containment < 1 and none == []
+
+
 def test_edited_notices_at_any_place_are_found_as_by_brute_force():
     draw = random.Random(0)
     # Invented notices of all lengths around those at which the segments change.
