@@ -25,10 +25,8 @@ def link_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataF
     between those of different tasks are left for the general algorithm, which takes many passes.
     """
     ship_library(links.sparkSession)
-    tasks = max(1, math.ceil(links.count() / links_per_task))
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / links_per_task))
     shrunk = links.repartition(tasks).mapInArrow(_shrink, "id BIGINT, root BIGINT")
-    if tasks == 1:
-        return materialize(shrunk.toDF("id", "group"))
 
     def build() -> DataFrame:
         local = materialize(shrunk)

@@ -12,6 +12,7 @@ from rollbook.llm.expected import expected_sql
 from rollbook.llm.groups import link_groups
 from rollbook.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from rollbook.llm.prefixes import HASH_BITS, prefix_signatures
+from rollbook.operators.graph import connected_components
 from tests.builders import NO_BROADCAST, assert_same_result, frame, rows
 from tests.llm.corpus import ODD_TEXTS, blank_split, documents, duckdb_over_corpus, random_words
 
@@ -137,3 +138,16 @@ def test_the_query_matches_its_sql(spark, data_dir):
     result = queries.jaccard_components(spark, str(data_dir / "sf0.01"))
     expected = duckdb_over_corpus(data_dir / "sf0.01").sql(expected_sql("jaccard_components"))
     assert_same_result(result.columns, result.collect(), expected)
+
+
+def test_few_links_are_shrunk_in_several_tasks_and_then_joined(spark, monkeypatch):
+    crossing = []
+
+    def counted(edges):
+        crossing.append(edges.where("a <> b").count())
+        return connected_components(edges)
+
+    monkeypatch.setattr("rollbook.llm.groups.connected_components", counted)
+    chain = spark.range(40, numPartitions=1).selectExpr("id AS a", "id + 1 AS b")
+    assert rows(link_groups(chain)) == [(node, 0) for node in range(41)]
+    assert len(crossing) == 1 and crossing[0] > 0
