@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.byte_bpe import encode_texts
 from rollbook.llm.context_tree import ContextTreeModel
 from rollbook.llm.decontamination import find_contamination
+from rollbook.llm.exact_copies import find_copies, normalised_text
 from rollbook.llm.jaccard import near_duplicate_groups
 from rollbook.llm.language import identify_languages, train_language_model
 from rollbook.llm.licenses import scan_licenses
@@ -116,6 +117,13 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
 
 
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the one of them that stays."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("text_sha256", F.sha2(normalised_text(), 256))
+    found = find_copies(docs, keep=["doc_id", "text_sha256"])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """A null ``doc_id`` is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
