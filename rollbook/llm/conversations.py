@@ -51,7 +51,7 @@ class Repairs:
     cut: DataFrame
 
     def report(self) -> DataFrame:
-        """One row per ``conv_id``: what was wrong, the ``cost`` and ``audit`` of its repair, and a digest of the result.
+        """One row per ``conv_id``: what was wrong, the ``cost`` and ``audit`` of its repair, and its digest.
 
         ``gaps`` counts the numbers missing between its lowest and highest turn (null beyond 64 bits), and ``illegal``
         the neighbours whose roles may not follow each other. ``repaired_sha256`` is that of the lines ``role:text``.
@@ -74,7 +74,7 @@ class Repairs:
         return short.union(long).selectExpr("conversation.conv_id", gaps, *sums, "audit", "repaired_sha256")
 
     def turns(self) -> DataFrame:
-        """The repaired ``conv_id``, ``turn`` from 0, ``role`` and ``text``, with the ``edit`` and the ``source_turn``."""
+        """The repaired ``conv_id``, ``turn`` from 0, ``role`` and ``text``, with ``edit`` and ``source_turn``."""
         placed = self.whole.select("conversation", "repaired", F.lit(0).cast("bigint").alias("start"))
         if not self.cut.isEmpty():
             sizes = self.cut.select(*_SEGMENT, F.size("repaired").alias("size"))
@@ -121,7 +121,8 @@ def _repair_whole(rows: DataFrame) -> DataFrame:
 
 def _repair_in_segments(rows: DataFrame, size: int) -> DataFrame:
     """What the windows of ``_repair_whole`` give comes from a sort into ranges, an aggregate and two joins here."""
-    placed = materialize(number_within(rows, ["conversation"], _ORDER, "position").withColumn("said", digest(*_ORDER[1:])))
+    numbered = number_within(rows, ["conversation"], _ORDER, "position")
+    placed = materialize(numbered.withColumn("said", digest("role", "text")))
     said = ["conversation", "said"]
     firsts = placed.groupBy(*said).agg(F.min("position").alias("first_said"), F.count("*").alias("copies"))
     previous = placed.selectExpr("conversation", "position + 1 AS position", "struct(turn, role) AS previous")
@@ -158,8 +159,8 @@ def _gather(rows: DataFrame) -> DataFrame:
 def _borders(steps: DataFrame, size: int) -> DataFrame:
     """The ``entry`` and ``exit`` state of each step on its conversation's best path. Too many steps are cut again."""
     cuts = F.expr(f"segment DIV {size} AS block"), F.expr(f"(segments - 1) DIV {size} + 1 AS blocks")
-    gathered = steps.groupBy("conversation", *cuts).agg(F.expr("sort_array(collect_list(struct(segment, moves))).moves"))
-    blocks = materialize(gathered.toDF(*_SEGMENT, "segments", "steps"))
+    in_order = F.expr("sort_array(collect_list(struct(segment, moves))).moves")
+    blocks = materialize(steps.groupBy("conversation", *cuts).agg(in_order).toDF(*_SEGMENT, "segments", "steps"))
     several, blocks = blocks.where("segments > 1"), spread(blocks, *_SEGMENT)
     if several.isEmpty():
         bordered = blocks.withColumns(dict.fromkeys(["entry", "exit"], F.lit(lattice.START)))
@@ -185,8 +186,8 @@ def _repaired(segments: DataFrame) -> DataFrame:
         )
 
     planned = segments.withColumn("repair", _per_row(lattice.plan_repair, _REPAIR)("codes", "entry", "exit"))
-    repaired = planned.select("*", "repair.cost", "repair.audit", F.transform("repair.turns", turn_of).alias("repaired"))
-    return repaired.drop("rows", "codes", "repair")
+    repaired = F.transform("repair.turns", turn_of).alias("repaired")
+    return planned.select("*", "repair.cost", "repair.audit", repaired).drop("rows", "codes", "repair")
 
 
 def _per_row(compute: Callable, result: str) -> Callable[..., Column]:

@@ -77,8 +77,8 @@ class Manifest:
         place = F.min(F.struct(*_LABEL, "digest"))
         same_content = self._leaves().groupBy(F.col("digest").alias("presented")).agg(place.alias("same_content"))
         same_id = self._leaves().groupBy(F.struct("doc_id").alias("key")).agg(place.alias("same_id"))
-        presented = materialize(docs.select(F.struct("doc_id").alias("key"), leaf_digest(self.fields).alias("presented")))
-        located = lookup_all(presented, {("presented",): same_content, ("key",): same_id})
+        presented = docs.select(F.struct("doc_id").alias("key"), leaf_digest(self.fields).alias("presented"))
+        located = lookup_all(materialize(presented), {("presented",): same_content, ("key",): same_id})
         located = located.withColumn("place", F.coalesce("same_content", "same_id"))
         folded = self._proven(located.select("key.doc_id", "presented", "place.*")).select(
             "doc_id", "leaf", "subroot", "root", "proof", fold_proof("presented", "proof").alias("folded_root")
@@ -124,7 +124,8 @@ class Manifest:
         above: list[DataFrame] = []
         for level in range(max(heights), -1, -1):
             parents = union_all(above + [childless.where(f"height = {level}")] * (level in heights))
-            above = [_attach(nodes.where(f"level = {level}") if level else leaves, parents, self.fan_out ** (level + 1))]
+            own = nodes.where(f"level = {level}") if level else leaves
+            above = [_attach(own, parents, self.fan_out ** (level + 1))]
         return above[0]
 
 
