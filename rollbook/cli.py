@@ -15,20 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.operators.frames import conform, constant_rows
-from rollbook.plans.attendance import backout, corrections, imports, incremental, ledger, scripts
+from rollbook.plans.attendance import backout, corrections, imports, incremental, ledger, scripts, spreadsheets
 from rollbook.plans.audits import orphans, repairs
 from rollbook.plans.catalog import QUERIES
 from rollbook.plans.matching import clusters
 from rollbook.plans.merges import chains, folding, jobs, undo
 from rollbook.plans.merges.requests import read_requests
 from rollbook.plans.outcome import Outcome
+from rollbook.plans.uploads import recovery, screening
 from rollbook.plans.users import history
 from rollbook.plans.users import imports as user_imports
 from rollbook.schema import INPUT_TABLES, Tables
 from rollbook.session import build_session
+from rollbook.sources.changes import Change
 from rollbook.sources.csv_files import Upload
 from rollbook.sources.database import Database, extract_snapshot, publish_store
-from rollbook.sources.store import Change, Store, open_store
+from rollbook.sources.store import Store, open_store
 from rollbook.streaming import attendance as attendance_streams
 from rollbook.streaming.org_merges import merge_orgs_continuously
 from rollbook.streaming.runner import await_all, read_arrivals
@@ -82,13 +84,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rollbook", description=__doc__)
+    parser.set_defaults(reports=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, handler: Callable, *option_groups: Callable, description: str = "") -> ArgumentParser:
         description = description or handler.__doc__
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(handler=handler)
-        command.add_argument("--target", required=True, metavar="FOLDER", help="the store")
+        if handler is not _screen_uploads:
+            command.add_argument("--target", required=True, metavar="FOLDER", help="the store")
         for add_options in option_groups:
             add_options(command)
         return command
@@ -111,8 +115,10 @@ def _parser() -> ArgumentParser:
     add("list-imports", _list_imports, _report_options)
     command = add("undo-user-merges", _undo_user_merges, _job_options)
     command.add_argument("requests", nargs="+", type=int, metavar="REQUEST_ID")
-    command = add("backout-scripts", _write_backout_scripts)
-    command.add_argument("--output", required=True, metavar="FOLDER")
+    add("backout-scripts", _write_backout_scripts, _output_options)
+    add("recover-exports", _recover_exports, _report_options)
+    add("export-attendance", _export_attendance, _output_options)
+    add("screen-uploads", _screen_uploads, _csv_options, _output_options, _report_options)
     command = add("merge", _merge_one, _job_options)
     command.add_argument("kind", choices=jobs.JOB_BY_KIND)
     command.add_argument("--old", required=True, help="the old id, or for users a comma-separated list of emails")
@@ -135,12 +141,20 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _input_options(command: ArgumentParser) -> None:
+def _csv_options(command: ArgumentParser) -> None:
     command.add_argument("--input", required=True, action="append", help="a file, folder or glob; may be repeated")
-    command.add_argument("--format", choices=["csv", "parquet"], default="csv")
     command.add_argument("--header", action="append", default=[], metavar="COLUMN=TEXT", help="a column's CSV header")
 
 
+def _input_options(command: ArgumentParser) -> None:
+    _csv_options(command)
+    command.add_argument("--format", choices=["csv", "parquet"], default="csv")
+
+
+def _output_options(command: ArgumentParser) -> None:
+    command.add_argument("--output", required=True, metavar="FOLDER", help="a new folder")
+
+
 def _report_options(command: ArgumentParser) -> None:
     command.add_argument("--reports", metavar="FOLDER", help="write the whole result and all reports to this folder")
 
@@ -164,7 +178,8 @@ def _run_listed_job(job: Callable[..., Outcome], table: str | None, spark: Spark
     records, sources = _read_input(spark, table, options.input, options)
     if "sources" in inspect.signature(job).parameters:
         job = partial(job, sources=sources)
-    _run_job(job, [records], spark, options, {} if sources is None else {"files": sources})
+    files = {} if sources is None else {"files": sources.select("file_id", "source_name", "source_path")}
+    _run_job(job, [records], spark, options, files)
 
 
 def _import_in_batches(spark: SparkSession, options: Namespace) -> None:
@@ -207,6 +222,23 @@ def _write_backout_scripts(spark: SparkSession, options: Namespace) -> None:
     scripts.write_backout_scripts(ledger.live_runs(tables), tables[ledger.MANIFEST], options.output)
 
 
+def _recover_exports(spark: SparkSession, options: Namespace) -> None:
+    """Write the backout scripts and user id files that are missing or cut short. No table changes."""
+    found = recovery.recover_exports(open_store(spark, options.target))
+    _present({"totals": found.groupBy("source", "found").count()}, {"exports": found}, options)
+
+
+def _export_attendance(spark: SparkSession, options: Namespace) -> None:
+    """Write the stored workouts and their attendees as one upload spreadsheet per org."""
+    spreadsheets.write_attendance_files(open_store(spark, options.target).tables, options.output)
+
+
+def _screen_uploads(spark: SparkSession, options: Namespace) -> None:
+    """Sort raw uploads into attendance records, user records and rejected files. Import those with --format parquet."""
+    verdicts = screening.screen_files(spark, options.input, options.output, _header_names(options))
+    _present({"verdicts": verdicts}, {}, options)
+
+
 def _merge_one(spark: SparkSession, options: Namespace) -> None:
     """Merge one list of users, one org or one event type into its survivor, without a file of requests."""
     request = {"request_id": time.time_ns(), "kind": options.kind, "old_ref": options.old, "new_ref": options.new}
@@ -238,9 +270,8 @@ def _branch(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Write tables that many commits have appended to as one folder again."""
-    store = open_store(spark, options.target)
-    store.commit(Change(replace={name: store.tables[name] for name in options.tables}))
+    """Write tables anew in even ranges of their ids, such as after an extract or after many small commits."""
+    open_store(spark, options.target).compact(options.tables)
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
@@ -259,8 +290,15 @@ def _database(spark: SparkSession, options: Namespace) -> Database:
 
 def _read_input(spark: SparkSession, table: str, paths: Sequence[str], options: Namespace) -> Upload:
     if options.format == "parquet":
-        return Upload(spark.read.parquet(*paths), None)
-    return _CSV_READERS[table](spark, paths, dict(renaming.split("=", 1) for renaming in options.header))
+        return screening.read_screened(spark, *paths)
+    upload = _CSV_READERS[table](spark, paths, _header_names(options))
+    if upload.sources is not None and not (unreadable := upload.sources.where("problem IS NOT NULL")).isEmpty():
+        _present({f"unreadable_{table}": unreadable.select("source_name", "problem", "cause")}, {}, options)
+    return upload
+
+
+def _header_names(options: Namespace) -> dict[str, str]:
+    return dict(renaming.split("=", 1) for renaming in options.header)
 
 
 def _run_job(
@@ -271,12 +309,12 @@ def _run_job(
     also_shown: Tables | None = None,
 ) -> None:
     store = open_store(spark, options.target)
-    before = store.tables
+    feed = store.follow() if options.diff else None
     outcome = job(*inputs, store, commit=options.commit)
     shown = {**(also_shown or {}), "summary": outcome.summary}
     shown |= {name: rows for name, rows in outcome.reports.items() if name.endswith(("violations", "verdicts"))}
-    if options.diff:
-        shown |= {f"changes_to_{name}": rows for name, rows in outcome.differences(before).items()}
+    if feed:
+        shown |= {f"changes_to_{name}": rows for name, rows in feed.differences().items()}
     _present(shown, outcome.reports, options)
     if not options.commit:
         print("Dry run: nothing was changed. Add --commit to keep the changes.")

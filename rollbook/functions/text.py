@@ -52,6 +52,16 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[ \t\r\n]+"), "")
 
 
+def natural_order(text: Column | str) -> Column:
+    """A key that sorts texts by code point, but runs of digits by their value: ``week 9`` before ``week 10``."""
+
+    def comparable(run: Column) -> Column:
+        digits = F.ltrim(run, F.lit("0"))
+        return F.when(run.rlike(r"\A[0-9]"), F.format_string("%010d%s", F.length(digits), digits)).otherwise(run)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("[0-9]+|[^0-9]+"), 0), comparable), "")
+
+
 def edit_similarity(left: Column | str, right: Column | str) -> Column:
     """One minus the edit distance per code point of the longer text; null if a text is null or both are empty."""
     return 1 - F.try_divide(F.levenshtein(left, right), F.greatest(F.length(left), F.length(right)))

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.bloom import might_be_in
 from rollbook.operators.frames import constant
 from rollbook.scratch import materialize
 from rollbook.session import shuffle_partitions
@@ -76,6 +77,23 @@ def reusable_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str],
     return materialize(joined) if is_shuffled else joined
 
 
+def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A table without nearly all rows that match none of the ``wanted`` keys, whose columns are named like its own.
+
+    The others are dropped at the scan, so an aggregate or an exact join that follows shuffles in proportion to the keys
+    rather than to the table. Keys within the broadcast limit are broadcast, and more become a Bloom filter. That filter
+    reads an intermediate result, so the table must be used before the enclosing ``scratch_scope`` ends.
+    """
+    keys = wanted.select([F.col(name).try_cast(table.schema[name].dataType).alias(name) for name in wanted.columns])
+    if not _fits_broadcast(keys):
+        if not has_large_input(table):
+            return table
+        keys = materialize(keys.distinct())
+    if _fits_broadcast(keys):
+        return table.join(keys, keys.columns, "semi").select([f"`{name}`" for name in table.columns])
+    return table.where(might_be_in(keys))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], ids: tuple[str, str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -118,7 +136,12 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], row_id: str, tile_rows: i
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """For a join's result that is read again, as by the sampling in ``lookup``. Small ones are cheaper to redo."""
-    return materialize(rows) if _has_large_input(rows) else rows
+    return materialize(rows) if has_large_input(rows) else rows
+
+
+def has_large_input(rows: DataFrame) -> bool:
+    """Whether the rows are computed from a stream or from something beyond the broadcast limit."""
+    return rows.isStreaming or _input_bytes(rows) > _broadcast_limit(rows.sparkSession)
 
 
 def suffixed(rows: DataFrame, suffix: str, except_for: Sequence[str] = ()) -> DataFrame:
@@ -161,13 +184,9 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= _broadcast_limit(table.sparkSession)
 
 
-def _has_large_input(rows: DataFrame) -> bool:
-    return rows.isStreaming or _input_bytes(rows) > _broadcast_limit(rows.sparkSession)
-
-
 def _sized(rows: DataFrame, table: DataFrame, read_twice: bool = False) -> tuple[DataFrame, bool]:
     """The table in a form whose size is known, if that matters, and whether joining it to the rows takes a shuffle."""
-    if not _has_large_input(rows) or _fits_broadcast(table):
+    if not has_large_input(rows) or _fits_broadcast(table):
         return table, False
     if (read_twice or _broadcast_limit(rows.sparkSession) > 0) and not _is_projection(table):
         table = materialize(table)

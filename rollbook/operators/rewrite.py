@@ -99,12 +99,12 @@ def replace_ids(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
     return settle(repoint(rows, column, pairs.select("old_id", "new_id")), column)
 
 
-def gather_links(links: DataFrame, owner: str, keepers: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Move the links of each ``id`` in ``keepers`` to its ``kept_id``, leaving one per ``identity`` there.
+def gathered_links(links: DataFrame, owner: str, keepers: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The links of each ``id`` in ``keepers`` as they are at its ``kept_id``, one per ``identity`` there.
 
-    Any further column of ``keepers`` must match the link's too. The links of other owners stay as they are.
+    Any further column of ``keepers`` must match the link's too.
     """
     moves = keepers.withColumnRenamed("id", owner)
     keys = [name for name in moves.columns if name != "kept_id"]
     gathered = lookup(links, moves, keys, "inner").withColumn(owner, F.col("kept_id")).drop("kept_id")
-    return lookup(links, moves, keys, "anti").unionByName(gathered.dropDuplicates([*keys, *identity]))
+    return gathered.dropDuplicates([*keys, *identity])

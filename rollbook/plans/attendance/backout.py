@@ -1,4 +1,8 @@
-"""Undoing attendance imports in the store, from the ids that they recorded."""
+"""Undoing attendance imports in the store, from the ids that they recorded.
+
+A run's ids are consecutive and the three tables are partitioned by ranges of ids, so a backout is an anti-join over the
+few partitions that hold the run. It neither reads nor writes the rows of any other.
+"""
 
 from __future__ import annotations
 
@@ -23,7 +27,8 @@ from rollbook.plans.attendance.records import CELLS, fingerprints, raw_cells
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import Reference, Tables, references_to
 from rollbook.scratch import materialize
-from rollbook.sources.store import Change, Deletion, Store, Target, for_run
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store, Target, for_run
 
 
 class StillReferenced(RuntimeError):
@@ -88,17 +93,15 @@ def plan_backout(store: Target, runs: DataFrame) -> tuple[Change, DataFrame]:
     if attendance_ids[0] is None:
         return Change(), summary
 
+    bounds = {"attendance": attendance_ids, "event_instances": instance_ids}
     deletions = {
-        table: Deletion(
-            entries.where(F.col("table_name") == table).selectExpr(f"row_id AS {column}"),
-            *(instance_ids if table == "event_instances" else attendance_ids),
-        )
+        table: entries.where(F.col("table_name") == table).selectExpr(f"row_id AS {column}")
         for table, column in MANIFEST_COLUMNS.items()
     }
 
     def refuse_orphans() -> None:
         references = [reference for table in deletions for reference in references_to(table, tables)]
-        orphaned = union_all(_orphaned_ids(tables, reference, deletions) for reference in references)
+        orphaned = union_all(_orphaned_ids(tables, ref, deletions, bounds[ref.target]) for ref in references)
         if example := orphaned.agg(F.min(F.struct("reference", "id"))).first()[0]:
             raise StillReferenced(f"{example.reference} still holds the id {example.id}; nothing was deleted")
 
@@ -135,11 +138,10 @@ def run_report(tables: Tables) -> DataFrame:
     return runs.selectExpr("import_id", "source_name", "run_no", "imported_at", "status", "rows_deleted", *left)
 
 
-def _orphaned_ids(tables: Tables, reference: Reference, deletions: dict[str, Deletion]) -> DataFrame:
-    """The deleted ids that remaining rows refer to."""
-    gone = deletions[reference.target]
-    rows = tables[reference.table].where(F.col(reference.column).between(gone.lowest, gone.highest))
+def _orphaned_ids(tables: Tables, reference: Reference, deletions: Tables, bounds: tuple[int, int]) -> DataFrame:
+    """The deleted ids, which lie within the bounds, that remaining rows refer to."""
+    rows = tables[reference.table].where(F.col(reference.column).between(*bounds))
     if reference.table in deletions:
-        rows = rows.join(deletions[reference.table].values, MANIFEST_COLUMNS[reference.table], "anti")
-    orphaned = reference.ids({reference.table: rows}).distinct().join(gone.values, "id", "semi")
+        rows = rows.join(deletions[reference.table], MANIFEST_COLUMNS[reference.table], "anti")
+    orphaned = reference.ids({reference.table: rows}).distinct().join(deletions[reference.target], "id", "semi")
     return orphaned.withColumn("reference", F.lit(reference.name))

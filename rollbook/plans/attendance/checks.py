@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.parsing import parse_date, parse_integer
 from rollbook.functions.text import stripped
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import has_large_input, lookup, narrowed
 from rollbook.operators.validation import (
     earliest,
     faulty_cells,
@@ -89,8 +89,11 @@ def leader_faults(events: DataFrame) -> DataFrame:
 
 
 def cell_faults(cells: DataFrame, tables: Tables) -> DataFrame:
-    """The faults that show in one cell: no value, an id that names nothing, or an id or date of the wrong form."""
-    known = union_all(
+    """The faults that show in one cell: no value, an id that names nothing, or an id or date of the wrong form.
+
+    Stored tables that are too large to broadcast are first narrowed, at their scans, to the ids that the cells name.
+    """
+    stored = union_all(
         entity_rows(tables, entity).selectExpr(f"'{name}' AS column_name", "id AS key", "true AS is_known")
         for name, entity in ID_CELLS.items()
     )
@@ -106,6 +109,10 @@ def cell_faults(cells: DataFrame, tables: Tables) -> DataFrame:
         parsed = texts.withColumn("id", F.when(~is_date, parse_integer("raw_value")))
         # Texts that are no id would all meet in one task as null keys, so they join under their hash instead.
         keyed = parsed.withColumn("key", F.coalesce("id", F.xxhash64("raw_value")))
+        known = stored
+        if has_large_input(stored):
+            keyed = materialize(keyed)
+            known = narrowed(stored, keyed.where("id IS NOT NULL").select("column_name", "key"))
         judged = keyed.join(known, ["column_name", "key"], "left").withColumn("failed_check", failed_check)
         return judged.where("failed_check IS NOT NULL").select("column_name", "raw_value", "failed_check")
 
@@ -128,6 +135,10 @@ class Inspection:
         """The ``verdict`` of each file that fails a check."""
         return self.faults.groupBy("file_id").agg(earliest("failed_check", CHECKS).alias("verdict"))
 
+    def fingerprints(self) -> DataFrame:
+        """Each ``file_id`` with the ``fingerprint`` of its records."""
+        return self.records.groupBy("file_id").agg(F.bit_xor("record_hash").alias("fingerprint"))
+
     def loadable(self) -> tuple[DataFrame, DataFrame]:
         """The events and the records of the files that pass every check."""
         rejected = self.faults.select("file_id").distinct()
@@ -167,15 +178,15 @@ class Inspection:
         )
 
 
-def inspect_uploads(uploads: DataFrame, tables: Tables) -> Inspection:
-    """Run all checks on all files at once."""
+def inspect_uploads(uploads: DataFrame, tables: Tables, to_load: bool = True) -> Inspection:
+    """Run all checks on all files at once. Unless they are ``to_load``, their records are not fingerprinted."""
     whole = event_records(uploads)
     # Opening a table can take a Spark job of its own, which would otherwise queue up behind the long ones below.
     named_tables = {name: tables[name] for name in map(entity_table, ID_CELLS.values())}
 
     def records_and_duplicates() -> tuple[DataFrame, DataFrame]:
         # A record's notes are hashed once, here. All later steps read the records without them.
-        records = materialize(whole.drop("name", *OPTIONAL_TEXTS))
+        records = materialize(whole.drop("name", *OPTIONAL_TEXTS, *([] if to_load else ["record_hash"])))
         return records, duplicate_faults(records)
 
     (records, duplicates), events, in_cells = run_together(

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import parse_integer
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, narrowed
 from rollbook.plans.attendance.checks import inspect_uploads, repeated_listings
 from rollbook.plans.attendance.imports import commit_files
 from rollbook.plans.attendance.records import raw_cells
+from rollbook.plans.exports import check_export_folder
 from rollbook.plans.merges.requests import accept, check_requests
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.plans.users.imports import commit_user_files
 from rollbook.schema import RECORD_KEY
 from rollbook.scratch import materialize
-from rollbook.sources.store import Change, Store, for_run
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store, for_run
 
 REMAPPED = "remapped_post_rows"
 
@@ -37,12 +39,15 @@ def onboard(
     The summary has one row per attendance file.
     """
     store = for_run(target, commit)
+    if commit and sources is not None:
+        check_export_folder(target)
     before = store.tables
     user_import = commit_user_files(user_uploads, store)
 
     new_ids = user_import.reports["accounts"].where("stored_id IS NULL").selectExpr("id", "id AS new_user_id")
-    owners = store.tables["users"].groupBy(F.col("email").alias("user_id")).agg(F.min("id").alias("id"))
     by_email = raw_cells(attendance_uploads).where("contains(user_id, '@')").select(*RECORD_KEY, "user_id")
+    named = narrowed(store.tables["users"], by_email.selectExpr("user_id AS email"))
+    owners = named.groupBy(F.col("email").alias("user_id")).agg(F.min("id").alias("id"))
     replacements = materialize(lookup(by_email, owners.join(new_ids, "id", "left"), "user_id", "inner"))
     filled_in = _overwrite(attendance_uploads, replacements.selectExpr(*RECORD_KEY, "CAST(id AS STRING) AS user_id"))
 

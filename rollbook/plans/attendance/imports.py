@@ -2,6 +2,7 @@
 
 They take the uploaded records and, for the ledger, the ``sources`` that ``read_files`` gives along with them. With
 ``sources``, each commit is followed by a backout script per loaded file, in that version's export folder ``SCRIPTS``.
+If a job stops in between, starting it again writes the scripts that it owes and loads none of those files twice.
 """
 
 from __future__ import annotations
@@ -19,24 +20,52 @@ from rollbook.plans.attendance.checks import CHECKS, LOADED, Inspection, inspect
 from rollbook.plans.attendance.ledger import RUNS, live_runs, with_sources
 from rollbook.plans.attendance.load import Load, plan_load
 from rollbook.plans.attendance.records import CELLS, fingerprints
-from rollbook.plans.attendance.scripts import write_backout_scripts
+from rollbook.plans.attendance.scripts import BACKOUT_SCRIPTS, script_lines, with_script_names
+from rollbook.plans.exports import ExportSink
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import RECORD_KEY
 from rollbook.scratch import materialize, release, scratch_scope
 from rollbook.session import run_together
-from rollbook.sources.csv_files import Upload, read_uploads
-from rollbook.sources.store import Change, Store, Target, for_run
+from rollbook.sources.changes import Change
+from rollbook.sources.csv_files import Upload, read_faults, read_uploads
+from rollbook.sources.store import Store, Target, for_run
 
 # The reports of the latest import, and the records set aside so far, as tables of the store.
 SUMMARY, VIOLATIONS, QUARANTINE = "attendance_import_summary", "attendance_import_violations", "attendance_quarantine"
 # The export folder for the scripts that undo a commit's runs.
-SCRIPTS = "backout_scripts"
+SCRIPTS = BACKOUT_SCRIPTS.name
+
+
+class ScriptSink(ExportSink):
+    """Commits the loads of one import, and writes a backout script for each run if its files have ``sources``."""
+
+    def __init__(self, store: Target, files: DataFrame, sources: DataFrame | None):
+        """``files`` gives the ``fingerprint`` of each ``file_id`` that has records."""
+        uploaded = None
+        if sources is not None:
+            uploaded = sources.select("file_id", "source_path").join(files, "file_id", "left").fillna(0)
+        super().__init__(BACKOUT_SCRIPTS, store, uploaded)
+
+    def standing(self) -> DataFrame | None:
+        """The ``file_id`` values that an unfinished import has loaded, and that nobody has backed out since."""
+        if self.loaded_before is None:
+            return None
+        return self.loaded_before.join(live_runs(self.store.tables), "import_id", "semi").select("file_id")
+
+    def left_out(self, faults: DataFrame) -> DataFrame:
+        """The ``file_id`` values that are not to be loaded, because they have faults or are ``standing``."""
+        return union_all(files.select("file_id") for files in (faults, self.standing()) if files is not None)
+
+    def commit_load(self, load: Load, further: Change = Change(), staged: Mapping | None = None) -> None:
+        runs = with_script_names(load.runs)
+        files = runs.select("file_id", "import_id", "file")
+        self.commit(load.change() | further, files, lambda: script_lines(runs, load.manifest()), staged)
 
 
 def read_files(
     spark: SparkSession, paths: str | Sequence[str], header_names: Mapping[str, str] | None = None
 ) -> Upload:
-    """Headed CSV files as uploads for these jobs. A file without records adds nothing and is no error."""
+    """Headed CSV files as uploads for these jobs. An unreadable file, or one without records, adds nothing."""
     return read_uploads(spark, paths, CELLS, header_names)
 
 
@@ -55,7 +84,8 @@ def import_files(
     The rows, the ledger entries for backing them out and the reports form one commit. Nothing is compared with stored
     workouts, so importing a file again adds it again. The summary has one row per file.
 
-    With ``sources``, the reports name each file, those without records included.
+    With ``sources``, the reports name each file, those without records included. An unreadable file's verdict is
+    its problem, such as ``bad_encoding``, and its one violation gives the cause.
     """
     return commit_files(inspect_uploads(uploads, target.tables), for_run(target, commit), sources)
 
@@ -64,30 +94,26 @@ def commit_files(inspection: Inspection, store: Target, sources: DataFrame | Non
     """The commit of ``import_files``, for jobs that inspect the uploads in their own way."""
     summary, violations, empty_files = inspection.summary(), inspection.violations(), None
     if sources is not None:
-        names = sources.select("file_id", "source_name")
-        empty_files = materialize(names.join(inspection.events.select("file_id").distinct(), "file_id", "anti"))
+        names, unreadable = sources.select("file_id", "source_name"), read_faults(sources)
+        judged = inspection.events.select("file_id").union(unreadable.select("file_id")).distinct()
+        empty_files = materialize(names.join(judged, "file_id", "anti"))
         zeros = {name: F.lit(0).cast("bigint") for name in summary.columns if name.endswith("_count")}
         nothing_loaded = empty_files.select("file_id").withColumns({"verdict": F.lit(LOADED), **zeros})
-        summary = names.join(union_all([summary, nothing_loaded]), "file_id")
-        violations = lookup(violations, names, "file_id")
-    load, staged_reports = run_together(
-        store.spark,
-        lambda: plan_load(inspection.events, inspection.records, store, sources, inspection.faults, empty_files),
-        lambda: store.stage(Change(replace={SUMMARY: summary, VIOLATIONS: violations})),
-    )
-    change = load.change()
-    store.publish(store.stage(change) | staged_reports, change.notes)
-    export_scripts(load, store, sources)
+        not_read = unreadable.selectExpr("file_id", "failed_check AS verdict")
+        summary = names.join(union_all([summary, nothing_loaded, not_read]), "file_id")
+        violations = union_all([lookup(violations, names, "file_id"), unreadable.join(names, "file_id")])
+    with ScriptSink(store, inspection.fingerprints(), sources) as sink:
+        left_out = sink.left_out(inspection.faults)
+        load, staged_reports = run_together(
+            store.spark,
+            lambda: plan_load(inspection.events, inspection.records, store, sources, left_out, empty_files),
+            lambda: store.stage(Change(replace={SUMMARY: summary, VIOLATIONS: violations})),
+        )
+        sink.commit_load(load, staged=staged_reports)
     reports = {"violations": store.tables[VIOLATIONS], "runs": load.runs, "manifest": load.manifest()}
     return Outcome(store.tables[SUMMARY], store.tables, {**reports, **load.by_table()})
 
 
-def export_scripts(load: Load, store: Target, sources: DataFrame | None) -> None:
-    """Write the backout scripts of a load of named files that was just committed. A dry run writes none."""
-    if sources is not None and isinstance(store, Store):
-        write_backout_scripts(load.runs, load.manifest(), store.export_folder(SCRIPTS))
-
-
 @frees_scratch
 def import_sound_events(
     uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
@@ -106,9 +132,11 @@ def import_sound_events(
     set_aside = materialize(lookup(event_keys, faulty_events, "event_key", "inner").drop("event_key"))
     quarantined = uploads.drop("verdict").join(set_aside, list(RECORD_KEY))
     sound_records = inspection.records.join(set_aside, list(RECORD_KEY), "anti")
-    load = plan_load(events.where(F.col("verdict") == LOADED), sound_records, store, sources)
-    store.commit(load.change() | Change(append={QUARANTINE: quarantined}))
-    export_scripts(load, store, sources)
+    with ScriptSink(store, inspection.fingerprints(), sources) as sink:
+        if (standing := sink.standing()) is not None:
+            quarantined = lookup(quarantined, standing, "file_id", "anti")
+        load = plan_load(events.where(F.col("verdict") == LOADED), sound_records, store, sources, standing)
+        sink.commit_load(load, Change(append={QUARANTINE: quarantined}))
     summary = events.select("file_id", "first_row_idx", "record_count", "verdict")
     return Outcome(summary, store.tables, {"quarantine": quarantined, "runs": load.runs, "manifest": load.manifest()})
 
@@ -120,10 +148,11 @@ def import_in_batches(uploads: DataFrame, target: Store, batches: int, sources:
     starting a finished job changes nothing, and a new file under a known name is loaded.
     """
     with scratch_scope():
-        for load in pending_loads(uploads, target, batches, sources):
-            target.commit(load.change())
-            export_scripts(load, target, sources)
-            release(load.attendance)
+        files = fingerprints(uploads) if sources is None else materialize(fingerprints(uploads))
+        with ScriptSink(target, files, sources) as sink:
+            for load in pending_loads(uploads, target, batches, sources):
+                sink.commit_load(load)
+                release(load.attendance)
 
 
 def pending_loads(uploads: DataFrame, store: Store, batches: int, sources: DataFrame | None = None) -> Iterator[Load]:

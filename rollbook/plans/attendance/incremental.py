@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.keys import digest
 from rollbook.operators.joins import lookup, materialize_if_large
 from rollbook.plans.attendance.checks import inspect_uploads
-from rollbook.plans.attendance.imports import export_scripts
-from rollbook.plans.attendance.load import Load, plan_load
+from rollbook.plans.attendance.imports import ScriptSink
+from rollbook.plans.attendance.load import plan_load
 from rollbook.plans.attendance.records import EVENT_CELLS
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import CO_LEADER_TYPE, LEADER_TYPE
@@ -28,19 +30,14 @@ def import_new_attendance(
     """
     store = for_run(target, commit)
     inspection = inspect_uploads(uploads, store.tables)
-    offered = plan_load(inspection.events, inspection.records, store, sources, inspection.faults)
-    matches = materialize(_match_workouts(offered.event_instances, store.tables["event_instances"]))
-    added = materialize(_added_attendees(offered.attendance, matches, store.tables["attendance"]))
-
-    load = Load(
-        offered.runs,
-        offered.event_instances.join(matches.where("action = 'new'").selectExpr("event AS id"), "id", "semi"),
-        added,
-        added.selectExpr("import_id", "file_id", "id AS attendance_id", "explode(types) AS attendance_type_id"),
-        offered.reserved_ids,
-    )
-    store.commit(load.change())
-    export_scripts(load, store, sources)
+    with ScriptSink(store, inspection.fingerprints(), sources) as sink:
+        offered = plan_load(inspection.events, inspection.records, store, sources, sink.left_out(inspection.faults))
+        matches = materialize(_match_workouts(offered.event_instances, store.tables["event_instances"]))
+        added = materialize(_added_attendees(offered.attendance, matches, store.tables["attendance"]))
+        new = offered.event_instances.join(matches.where("action = 'new'").selectExpr("event AS id"), "id", "semi")
+        links = added.selectExpr("import_id", "file_id", "id AS attendance_id", "explode(types) AS attendance_type_id")
+        load = replace(offered, event_instances=new, attendance=added, attendance_type_links=links)
+        sink.commit_load(load)
     summary = matches.join(added.groupBy("event").count(), "event", "left").selectExpr(
         "file_id",
         "first_row_idx",

@@ -29,10 +29,15 @@ class AmbiguousRun(LookupError):
 def with_sources(files: DataFrame, sources: DataFrame | None) -> DataFrame:
     """Add each ``file_id``'s ``source_name`` and ``source_path``. Uploads from a table are named after that id."""
     if sources is not None:
-        return files.join(sources, "file_id", "left")
+        return files.join(sources.select("file_id", "source_name", "source_path"), "file_id", "left")
     return files.withColumns(dict.fromkeys(["source_name", "source_path"], F.expr("file_id || '.csv'")))
 
 
+def named_after_ids(uploads: DataFrame) -> DataFrame:
+    """Sources for uploads from a table, for an import that should write their scripts as if they were files."""
+    return materialize(with_sources(uploads.select("file_id").distinct(), None))
+
+
 def ledger(tables: Tables) -> DataFrame:
     """Every run with its ``status``, and the time and the ``rows_deleted`` of its backout."""
     if RUNS not in tables:

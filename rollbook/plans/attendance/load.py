@@ -19,18 +19,23 @@ from rollbook.plans.references import highest_ids, used_id_notes
 from rollbook.schema import CO_LEADER, CO_LEADER_TYPE, LEADER, LEADER_TYPE
 from rollbook.scratch import materialize
 from rollbook.session import run_together
-from rollbook.sources.store import Change, Target
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Target
 
 
 @dataclass(frozen=True)
 class Load:
-    """New rows for the three tables, each with its run, those runs' ledger rows, and the highest ids set aside."""
+    """New rows for the three tables, each with its run, and those runs' ledger rows.
+
+    Of each entity, the ``id_count`` ids up to its ``reserved_ids`` are set aside for them.
+    """
 
     runs: DataFrame
     event_instances: DataFrame
     attendance: DataFrame
     attendance_type_links: DataFrame
     reserved_ids: Mapping[str, int]
+    id_count: int
 
     def by_table(self) -> Mapping[str, DataFrame]:
         return {table: getattr(self, table) for table in MANIFEST_COLUMNS}
@@ -45,7 +50,9 @@ class Load:
     def change(self) -> Change:
         """The rows and their ledger entries as one commit. Nothing that is stored already is written again."""
         rows = {**self.by_table(), RUNS: self.runs, MANIFEST: self.manifest()}
-        return Change(append=rows, notes=used_id_notes(self.reserved_ids))
+        new_ids = {entity: range(top - self.id_count + 1, top + 1) for entity, top in self.reserved_ids.items()}
+        new_ids["attendance_type_links"] = new_ids["attendance"]
+        return Change(append=rows, new_ids=new_ids, notes=used_id_notes(self.reserved_ids))
 
 
 def plan_load(
@@ -121,7 +128,8 @@ def plan_load(
         )
     )
     links = attendance.where("attendance_type_id IS NOT NULL").withColumnRenamed("id", "attendance_id")
-    return Load(runs, instances, attendance, links, {entity: top + id_count for entity, top in highest.items()})
+    reserved_ids = {entity: top + id_count for entity, top in highest.items()}
+    return Load(runs, instances, attendance, links, reserved_ids, id_count)
 
 
 def _id_ranges(records: DataFrame, faults: DataFrame | None, empty_files: DataFrame | None) -> tuple[DataFrame, int]:
@@ -131,9 +139,9 @@ def _id_ranges(records: DataFrame, faults: DataFrame | None, empty_files: DataFr
         F.expr("max(row_idx) - min(row_idx) + 1 AS span"),
         F.expr("bit_xor(record_hash) AS fingerprint"),
     )
-    if faults is not None:
-        files = files.join(faults.select("file_id").distinct(), "file_id", "anti")
     if empty_files is not None:
         files = files.union(empty_files.selectExpr("file_id", "1L", "1L", "0L"))
+    if faults is not None:
+        files = files.join(faults.select("file_id").distinct(), "file_id", "anti")
     reserved, total = running_offsets(files, ["file_id"], "span", "reserved")
     return reserved.withColumn("id_shift", F.expr("reserved + 1 - lowest")), total

@@ -7,12 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.attendance import backout, corrections, imports, incremental, reports, scripts
+from rollbook.plans.attendance import backout, corrections, imports, incremental, reports, scripts, spreadsheets
 from rollbook.plans.attendance.checks import inspect_uploads
-from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS
+from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS, named_after_ids
+from rollbook.plans.attendance.records import CELLS
 from rollbook.plans.audits.totals import org_totals, table_sizes
+from rollbook.plans.exports import exports_root
 from rollbook.schema import RECORD_KEY
-from rollbook.sources.store import Change, Store, open_tables, working_copy
+from rollbook.scratch import fresh_folder
+from rollbook.sources.changes import Change
+from rollbook.sources.csv_files import read_csv_records
+from rollbook.sources.listing import list_files
+from rollbook.sources.store import Store, open_tables, working_copy
 
 _RESUMABLE_BATCHES = 3
 
@@ -67,7 +73,7 @@ def import_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def attendance_violations(spark: SparkSession, folder: str) -> DataFrame:
     """What has to be corrected first in each rejected attendance file, record by record."""
     tables = open_tables(spark, folder)
-    return inspect_uploads(tables["post_rows"], tables).violations()
+    return inspect_uploads(tables["post_rows"], tables, to_load=False).violations()
 
 
 def import_attendance_dry_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,8 +183,14 @@ def backout_resubmitted_files(spark: SparkSession, folder: str) -> DataFrame:
 def export_backout_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """Import the sound attendance files and write an SQL backout script for each; gives what the scripts delete."""
     store = working_copy(spark, folder)
-    imports.import_files(store.tables["post_rows"], store, commit=True)
-    runs, written = store.tables[RUNS], store.export_folder(imports.SCRIPTS)
-    scripts.write_backout_scripts(runs, store.tables[MANIFEST], written)
-    listed = scripts.read_backout_scripts(spark, written)
-    return runs.select("import_id", "file_id").join(listed, "import_id").drop("import_id")
+    uploads = store.tables["post_rows"]
+    imports.import_files(uploads, store, commit=True, sources=named_after_ids(uploads))
+    listed = scripts.read_backout_scripts(spark, exports_root(store))
+    return store.tables[RUNS].select("import_id", "file_id").join(listed, "import_id").drop("import_id")
+
+
+def export_attendance_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored workouts and their attendees as one upload spreadsheet per org; gives what those hold."""
+    written = fresh_folder(spark, "attendance_files")
+    spreadsheets.write_attendance_files(open_tables(spark, folder), written)
+    return read_csv_records(list_files(spark, written), CELLS).selectExpr("org_id", "row_idx AS record_no", *CELLS[1:])

@@ -126,14 +126,14 @@ def column_profile(uploads: DataFrame) -> DataFrame:
 
 def event_preview(uploads: DataFrame, tables: Tables) -> DataFrame:
     """The events that an import would create, with head counts and shortened texts."""
-    events, _ = inspect_uploads(uploads, tables).loadable()
+    events, _ = inspect_uploads(uploads, tables, to_load=False).loadable()
     shortened = {name: null_if_empty(abbreviated(name, PREVIEW_TEXT_LENGTH)) for name in ("description", "backblast")}
     return _for_display(events).withColumns(shortened)
 
 
 def import_coverage(uploads: DataFrame, tables: Tables) -> DataFrame:
     """What the loadable files hold for each org and month, next to the number of instances stored for it."""
-    events, records = inspect_uploads(uploads, tables).loadable()
+    events, records = inspect_uploads(uploads, tables, to_load=False).loadable()
     key = ["org_id", "month"]
     month = F.trunc("start_date", "month").alias("month")
     workouts = (

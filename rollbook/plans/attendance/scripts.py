@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import constant, union_all
 from rollbook.operators.joins import lookup, materialize_if_large
-from rollbook.plans.attendance.ledger import MANIFEST_COLUMNS
+from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS
+from rollbook.plans.exports import ExportKind
+from rollbook.schema import Tables
+from rollbook.scratch import materialize
 from rollbook.sources.text_files import write_named_files
 
 IDS_PER_STATEMENT = 1_000
-_STATEMENTS_PER_PIECE = 1_000
-# A line's place is its step above the number of its range of ids.
-_STEP_SHIFT = 58
+# A line's place is its step above the number of its range of ids. Statements are long, so each takes up many places.
+_STEP_SHIFT, _PLACES_PER_STATEMENT = 60, 50
 _STATEMENT = r"\ADELETE FROM (\w+) WHERE (\w+) IN \(([0-9,]+)\);\z"
 _COUNT_LABELS = {
     "attendance_type_links": "Type links",
@@ -32,11 +34,22 @@ def with_step(rows: DataFrame) -> DataFrame:
     return rows.withColumn("step", F.array_position(F.lit(list(MANIFEST_COLUMNS)), F.col("table_name")))
 
 
+def with_script_names(runs: DataFrame) -> DataFrame:
+    """Add the ``file`` of each run's script."""
+    return runs.withColumn("file", F.expr("'backout_' || import_id || '.sql'"))
+
+
 def write_backout_scripts(runs: DataFrame, manifest: DataFrame, folder: str) -> None:
-    """Write one ``backout_<import_id>.sql`` for each of the runs, of any length, from its entries in the manifest."""
+    """Write one ``backout_<import_id>.sql`` for each of the runs, of any length, to a new folder."""
+    write_named_files(script_lines(with_script_names(runs), manifest), folder)
+
+
+def script_lines(runs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The lines of each run's ``file``, from its entries in the manifest. They are the same whenever they are made."""
     key_column = F.element_at(constant(MANIFEST_COLUMNS, "MAP<STRING, STRING>"), F.col("table_name"))
     statement = F.format_string("DELETE FROM %s WHERE %s IN (%s);\n", "table_name", key_column, "ids")
-    place = F.expr(f"shiftleft(step, {_STEP_SHIFT}) + row_id DIV {IDS_PER_STATEMENT} AS place")
+    within_step = f"(row_id DIV {IDS_PER_STATEMENT}) * {_PLACES_PER_STATEMENT}"
+    place = F.expr(f"shiftleft(step, {_STEP_SHIFT}) + {within_step} AS place")
     statements = (
         with_step(manifest)
         .groupBy("import_id", "table_name", place)
@@ -57,16 +70,23 @@ def write_backout_scripts(runs: DataFrame, manifest: DataFrame, folder: str) ->
         F.expr("CAST(TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(imported_at)) AS STRING)"),
         _on_one_line("target"),
     )
-    files = runs.select("import_id", F.expr("'backout_' || import_id || '.sql' AS file"), opening.alias("head"))
-    lines = lookup(materialize_if_large(union_all([statements, closings])), files, "import_id", "inner")
-    write_named_files(lines, folder, _STATEMENTS_PER_PIECE)
+    files = runs.select("import_id", "file", opening.alias("head"))
+    return lookup(materialize_if_large(union_all([statements, closings])), files, "import_id", "inner")
+
+
+def _owed_lines(tables: Tables, owed: DataFrame) -> DataFrame:
+    runs = materialize(tables[RUNS].join(owed.select("import_id", "file"), "import_id"))
+    return script_lines(runs, materialize(lookup(tables[MANIFEST], runs, "import_id", "semi", row_count="id_count")))
+
+
+BACKOUT_SCRIPTS = ExportKind("backout_scripts", "post_rows", _owed_lines)
 
 
 def read_backout_scripts(spark: SparkSession, folder: str) -> DataFrame:
-    """What the scripts in a folder would delete: the number and range of the ids listed per run and step."""
+    """What the scripts below a folder would delete: the number and range of the ids listed per run and step."""
     ids = F.split(F.regexp_extract("value", _STATEMENT, 3), ",").cast("array<bigint>")
     statements = (
-        spark.read.text(folder)
+        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="backout_*.sql")
         .where("startswith(value, 'DELETE')")
         .select(
             F.regexp_extract("_metadata.file_name", r"\Abackout_([0-9]+)", 1).cast("bigint").alias("import_id"),

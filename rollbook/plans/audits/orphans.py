@@ -18,7 +18,8 @@ from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import Tables
 from rollbook.scratch import materialize
 from rollbook.session import run_together
-from rollbook.sources.store import Change, Store, for_run
+from rollbook.sources.changes import Change, Edit
+from rollbook.sources.store import Store, for_run
 
 # The table with each repaired row as it was, in JSON, and the ``reason``: the columns that named nothing.
 QUARANTINE = "orphan_quarantine"
@@ -54,7 +55,9 @@ def repair_orphan_references(target: Store, *, commit: bool = False) -> Outcome:
         if example := orphan_references(ChainMap(repaired, before)).first():
             raise StillBroken(f"{example.reference} would still hold the id {example.missing_id}")
 
-    store.commit(Change(replace=repaired, append={QUARANTINE: quarantined}, checks=[verify]))
+    broken = {table: rows.where("size(_broken) > 0") for table, rows in marked.items()}
+    edits = {table: Edit(rows, _repaired(table, rows)) for table, rows in broken.items()}
+    store.commit(Change(replace=repaired, edits=edits, append={QUARANTINE: quarantined}, checks=[verify]))
     cleared = quarantined.where("action = 'cleared'").groupBy("table_name").count()
     sizes = table_sizes(_TABLES, rows_before=before, rows_after=store.tables)
     summary = sizes.join(cleared, "table_name", "left").selectExpr(

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import folded, is_empty, stripped
 from rollbook.operators.frames import conform, union_all
-from rollbook.operators.joins import lookup, materialize_if_large
+from rollbook.operators.joins import lookup, materialize_if_large, narrowed
 from rollbook.operators.rewrite import id_after
 from rollbook.plans.merges.fates import attendance_fates
 from rollbook.plans.merges.requests import accepted_pairs
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.scratch import materialize
-from rollbook.sources.store import Change, Store, for_run
+from rollbook.sources.changes import Change, Edit
+from rollbook.sources.store import Store, for_run
 
 
 @frees_scratch
@@ -40,7 +41,7 @@ def recount_attendees(requests: DataFrame, target: Store, *, commit: bool = Fals
         .where("stored_count IS DISTINCT FROM new_count")
     )
     recounted = _set_by_id(instances, "pax_count", stale.select("event_instance_id", "new_count"))
-    store.commit(Change(replace={"event_instances": recounted}))
+    store.commit(Change(update={"event_instances": recounted}))
     return Outcome(stale, store.tables)
 
 
@@ -60,7 +61,7 @@ def backfill_nicknames(target: Store, *, commit: bool = False) -> Outcome:
     )
     nameless = users.where(is_empty("nickname")).selectExpr("id AS user_id")
     chosen = materialize(candidates.join(nameless, "user_id", "semi"))
-    store.commit(Change(replace={"users": _set_by_id(users, "nickname", chosen.select("user_id", "nickname"))}))
+    store.commit(Change(update={"users": _set_by_id(users, "nickname", chosen.select("user_id", "nickname"))}))
     return Outcome(chosen, store.tables)
 
 
@@ -88,11 +89,12 @@ def link_chat_accounts(target: Store, *, commit: bool = False) -> Outcome:
     )
     relinked = linked.withColumn("user_id", F.coalesce("user_id", "_stored_user_id"))
     parts = [conform(rows, accounts.schema) for rows in (marked.where(~needs_user), relinked)]
-    store.commit(Change(replace={"slack_users": union_all(parts)}))
+    edits = {"slack_users": Edit(linked.withColumn("user_id", F.col("_stored_user_id")), relinked)}
+    store.commit(Change(replace={"slack_users": union_all(parts)}, edits=edits))
     return Outcome(linked.select("slack_id", "slack_team_id", "email", "match_count", "user_id"), store.tables)
 
 
 def _set_by_id(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """The rows with ``column`` overwritten wherever ``values``, an id and a value, has their id."""
-    joined = rows.join(values.toDF("id", "_value"), "id", "left")
-    return conform(joined.withColumn(column, F.coalesce("_value", column)), rows.schema)
+    """The rows whose id is in ``values``, an id and a value, with that value as their ``column``."""
+    values = values.toDF("id", column)
+    return materialize(narrowed(rows.drop(column), values.select("id")).join(values, "id"))

@@ -19,7 +19,8 @@ from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.plans.references import referring_rows
 from rollbook.schema import Tables, references_to
 from rollbook.scratch import materialize
-from rollbook.sources.store import Change, Store, for_run
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store, for_run
 
 HELD_BY_CYCLES = "orgs_held_by_cycles"
 TURNS_IN_SEQUENCE = 100_000
@@ -49,7 +50,7 @@ def merge_orgs_through_chains(requests: DataFrame, target: Store, *, commit: boo
     pairs = chains.where("NOT in_cycle").selectExpr("final_id AS request_id", "old_id", "final_id AS new_id")
     rewrites = rules.ORGS.rewrites(store.tables, pairs)
     held = chains.where("in_cycle").selectExpr("old_id AS org_id", "next_id")
-    store.commit(Change(replace={**rules.next_tables(rewrites), HELD_BY_CYCLES: held}))
+    store.commit(rules.as_change(rewrites) | Change(replace={HELD_BY_CYCLES: held}))
 
     absorbed = (
         chains.where("NOT in_cycle")

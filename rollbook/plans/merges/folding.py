@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.keys import digest
-from rollbook.operators.frames import conform
-from rollbook.operators.joins import lookup, materialize_if_large
-from rollbook.operators.rewrite import gather_links, replace_ids
+from rollbook.operators.joins import lookup, materialize_if_large, narrowed
+from rollbook.operators.rewrite import gathered_links, replace_ids
 from rollbook.plans.attendance.records import EVENT_CELLS
 from rollbook.plans.leaders import with_leader_flags
 from rollbook.plans.merges.requests import accepted_pairs
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import Tables
 from rollbook.scratch import materialize
-from rollbook.sources.store import Change, Store, for_run
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store, for_run
 
 
 @frees_scratch
@@ -32,7 +32,7 @@ def merge_attendance_losslessly(requests: DataFrame, target: Store, *, commit: b
         {"is_preferred": F.expr("user_id = new_id"), "user_id": F.col("new_id")}
     )
     folded = _choose_keepers(gathered)
-    store.commit(Change(replace=_folded_attendance_tables(tables, folded)))
+    store.commit(_fold_attendance(tables, folded))
 
     summary = (
         with_leader_flags(folded, tables["attendance_type_links"])
@@ -67,21 +67,18 @@ def merge_duplicate_instances(requests: DataFrame, target: Store, *, commit: boo
     groups = copies.groupBy(F.col("kept_id").alias("survivor_id")).agg(F.expr("count(*) - 1 AS instances_deleted"))
     summary = materialize(groups.join(head_counts, "survivor_id", "left").fillna(0))
 
-    recounts = summary.selectExpr("survivor_id AS id", "pax_count AS recount")
-    remaining = (
-        instances.join(copies.where("id <> kept_id"), "id", "anti")
-        .join(recounts, "id", "left")
-        .withColumn("pax_count", F.coalesce("recount", "pax_count"))
+    recounts = summary.selectExpr("survivor_id AS id", "pax_count")
+    survivors = narrowed(instances.drop("pax_count"), recounts.select("id")).join(recounts, "id")
+    owners = copies.withColumn("kind", F.lit("instance"))
+    change = Change(
+        delete={
+            "event_instances": copies.where("id <> kept_id").select("id"),
+            "event_type_links": owners.selectExpr("id AS owner_id", "kind"),
+        },
+        update={"event_instances": materialize(survivors)},
+        append={"event_type_links": gathered_links(tables["event_type_links"], "owner_id", owners, ["event_type_id"])},
     )
-    type_links = gather_links(
-        tables["event_type_links"], "owner_id", copies.withColumn("kind", F.lit("instance")), ["event_type_id"]
-    )
-    rewritten = {
-        "event_instances": conform(remaining, instances.schema),
-        "event_type_links": type_links,
-        **_folded_attendance_tables(tables, folded),
-    }
-    store.commit(Change(replace=rewritten))
+    store.commit(change | _fold_attendance(tables, folded))
     return Outcome(summary, store.tables)
 
 
@@ -100,9 +97,14 @@ def _choose_keepers(attendance: DataFrame) -> DataFrame:
     return materialize(lookup(rows, keepers, equal_in).drop("_flag", "is_preferred"))
 
 
-def _folded_attendance_tables(tables: Tables, folded: DataFrame) -> dict[str, DataFrame]:
-    attendance, keepers = tables["attendance"], folded.select("id", "kept_id")
-    others = attendance.join(keepers, "id", "anti")
-    links = gather_links(tables["attendance_type_links"], "attendance_id", keepers, ["attendance_type_id"])
-    kept = conform(folded.where("id = kept_id"), attendance.schema)
-    return {"attendance": kept.unionByName(others), "attendance_type_links": links}
+def _fold_attendance(tables: Tables, folded: DataFrame) -> Change:
+    keepers = folded.select("id", "kept_id")
+    links = gathered_links(tables["attendance_type_links"], "attendance_id", keepers, ["attendance_type_id"])
+    return Change(
+        delete={
+            "attendance": keepers.where("id <> kept_id").select("id"),
+            "attendance_type_links": keepers.selectExpr("id AS attendance_id"),
+        },
+        update={"attendance": folded.where("id = kept_id")},
+        append={"attendance_type_links": materialize(links)},
+    )

@@ -19,7 +19,8 @@ from rollbook.plans.outcome import Outcome
 from rollbook.schema import Tables
 from rollbook.scratch import fresh_folder
 from rollbook.session import run_together
-from rollbook.sources.store import Change, Store, open_store, open_tables, working_copy
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store, open_store, open_tables, working_copy
 
 
 def users_by_email_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from rollbook.functions.parsing import parse_digits, parse_integer
 from rollbook.functions.text import is_empty
 from rollbook.operators.frames import conform, union_all, with_text_columns
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, narrowed
 from rollbook.schema import INPUT_TABLES, Tables, entity_rows, of_kind
 from rollbook.scratch import materialize
 from rollbook.sources.csv_files import read_uploads
@@ -48,9 +48,15 @@ class Judgement:
 def read_requests(
     spark: SparkSession, paths: str | Sequence[str], header_names: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Merge requests from headed CSV files. Each must have a ``request_id`` of its own."""
+    """Merge requests from headed CSV files. Each must have a ``request_id`` of its own.
+
+    Requests are judged against each other, so here an unreadable file is an error.
+    """
     declared = StructType.fromDDL(INPUT_TABLES["merge_requests"])
-    requests = conform(read_uploads(spark, paths, declared.names, header_names).records.replace("", None), declared)
+    records, sources = read_uploads(spark, paths, declared.names, header_names)
+    if unreadable := sources.where("problem IS NOT NULL").first():
+        raise ValueError(f"{unreadable.source_name} cannot be read: {unreadable.cause}")
+    requests = conform(records.replace("", None), declared)
     if not requests.selectExpr("count(DISTINCT request_id) = count(*)").first()[0]:
         raise ValueError(f"Some requests at {paths} lack a request_id or share one")
     return requests
@@ -129,7 +135,8 @@ def listed_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     listed = of_kind(requests, "user").select(
         "request_id", F.explode(F.array_distinct(_listed_emails())).alias("email")
     )
-    return lookup(listed.where("email <> ''"), users.selectExpr("email", "id AS user_id", "nickname"), "email", "inner")
+    named = narrowed(users.selectExpr("email", "id AS user_id", "nickname"), listed.select("email"))
+    return lookup(listed.where("email <> ''"), named, "email", "inner")
 
 
 def _listed_emails() -> Column:
@@ -138,7 +145,10 @@ def _listed_emails() -> Column:
 
 
 def _check_emails(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """The survivor's email is looked up along with the old ones, at place 0, so that one join serves both."""
+    """The survivor's email is looked up along with the old ones, at place 0, so that one join serves both.
+
+    Only the users whom a request names are grouped by email.
+    """
     facts = {
         "incomplete": is_empty("old_ref") | is_empty("new_ref"),
         "listed_count": F.size("listed").cast("bigint"),
@@ -149,7 +159,8 @@ def _check_emails(requests: DataFrame, users: DataFrame) -> DataFrame:
         .withColumns(facts)
         .selectExpr(*_REQUEST, *facts, "posexplode(array_prepend(array_distinct(listed), new_ref)) AS (place, email)")
     )
-    owners = users.where("email <> ''").groupBy("email").agg(F.count("*").alias("owners"), F.min("id").alias("id"))
+    named = narrowed(users.where("email <> ''").select("email", "id"), emails.select("email"))
+    owners = named.groupBy("email").agg(F.count("*").alias("owners"), F.min("id").alias("id"))
     figures = [
         "coalesce(sum(owners) FILTER (WHERE place > 0), 0) AS matched_count",
         "coalesce(sum(owners) FILTER (WHERE place = 0), 0) AS survivor_matches",

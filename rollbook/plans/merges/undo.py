@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.compare import without_copies
 from rollbook.operators.frames import conform, union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, narrowed
 from rollbook.operators.rewrite import UPDATE, settle
 from rollbook.plans.merges.rules import USERS
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.schema import Tables
 from rollbook.scratch import materialize, materialize_all
-from rollbook.sources.store import Change, Store, for_run
+from rollbook.sources.changes import Change, Edit
+from rollbook.sources.store import Store, for_run
 
 # The table of the requests that have been undone.
 UNDONE = "user_merge_undone"
@@ -47,16 +48,16 @@ def undo_user_merges(requests: DataFrame, target: Store, *, commit: bool = False
     entries = [lookup(tables[USERS.journal(table)], chosen, "request_id", "semi") for table in _LABELS]
     journals = dict(zip(_LABELS, materialize_all(*entries), strict=True))
     if not chosen.isEmpty():
-        grants = tables["user_grants"]
-        remaining = {
-            "user_grants": without_copies(grants, conform(settle(journals["user_grants"], "user_id"), grants.schema)),
-            "attendance": _returned_attendance(tables["attendance"], journals["attendance"].where(_WAS_MOVED)),
-        }
+        grants, old_grants = tables["user_grants"], conform(journals["user_grants"], tables["user_grants"].schema)
+        moved_grants = conform(settle(journals["user_grants"], "user_id"), grants.schema)
         put_back = journals | {"attendance": journals["attendance"].where(f"NOT {_WAS_MOVED}")}
+        returned = _returned_attendance(tables["attendance"], journals["attendance"].where(_WAS_MOVED))
         store.commit(
             Change(
-                replace={name: rows.union(conform(put_back[name], rows.schema)) for name, rows in remaining.items()},
-                append={name: rows for name, rows in put_back.items() if name not in remaining} | {UNDONE: chosen},
+                update={"attendance": returned},
+                append={name: rows for name, rows in put_back.items() if name != "user_grants"} | {UNDONE: chosen},
+                replace={"user_grants": without_copies(grants, moved_grants).union(old_grants)},
+                edits={"user_grants": Edit(moved_grants, old_grants)},
                 checks=[lambda: _refuse_overtaken(tables, journals)],
             )
         )
@@ -84,8 +85,8 @@ def requests_that_lost_attendance(tables: Tables) -> DataFrame:
 def _returned_attendance(attendance: DataFrame, moved: DataFrame) -> DataFrame:
     """Moved rows go back by their id, so whatever else has changed in them since stays."""
     owners = moved.selectExpr("id", "new_id AS user_id", "user_id AS _old_user_id")
-    joined = attendance.join(owners, ["id", "user_id"], "left")
-    return conform(joined.withColumn("user_id", F.coalesce("_old_user_id", "user_id")), attendance.schema)
+    joined = narrowed(attendance, owners.select("id")).join(owners, ["id", "user_id"])
+    return materialize(joined.withColumn("user_id", F.col("_old_user_id")))
 
 
 def _refuse_overtaken(tables: Tables, journals: Tables) -> None:

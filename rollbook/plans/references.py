@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
 from rollbook.operators.ordering import number_rows
-from rollbook.schema import Reference, Tables, entity_rows, references_to
+from rollbook.schema import RANGE_COLUMNS, Reference, Tables, entity_rows, references_to
 from rollbook.session import run_together
-from rollbook.sources.store import Target
+from rollbook.sources.footers import footer_maxima
+from rollbook.sources.store import Snapshot, Target
+
+log = logging.getLogger(__name__)
 
 
 def referring_rows(tables: Tables, references: Iterable[Reference]) -> DataFrame:
@@ -31,15 +37,30 @@ def highest_ids(store: Target, *entities: str) -> dict[str, int]:
     """For each entity, the id above which new rows are safe.
 
     Ids that stored rows only refer to count as taken: a new row must not inherit what points at nothing today.
+
+    The footers of the large tables give a floor. A search above it, which skips every row group whose statistics end
+    below, then covers the columns for which footers cannot answer: those that hold several kinds of id, or only nulls.
     """
-    tables = store.tables
-    taken = union_all(
-        ids.selectExpr(f"'{entity}' AS entity", "id")
+    tables, highest = store.tables, {entity: highest_noted_id(store, entity) for entity in entities}
+    if isinstance(tables, Snapshot):
+        try:
+            for entity, top in highest_in_footers(tables, *entities).collect():
+                highest[entity] = max(highest[entity], top or 0)
+        except (Py4JJavaError, PySparkException):
+            log.warning("Some Parquet files have no statistics for their ids, so the id columns are read instead.")
+    above = union_all(
+        ids.where(F.col("id") > highest[entity]).selectExpr(f"'{entity}' AS entity", "id")
         for entity in entities
         for ids in (entity_rows(tables, entity), *(ref.ids(tables) for ref in references_to(entity, tables)))
     )
-    stored = dict(taken.groupBy("entity").max("id").collect())
-    return {entity: max(stored.get(entity, 0), highest_noted_id(store, entity)) for entity in entities}
+    return highest | dict(above.groupBy("entity").max("id").collect())
+
+
+def highest_in_footers(tables: Snapshot, *entities: str) -> DataFrame:
+    """Each entity as a ``label``, with the ``highest`` ids in its own table and the large ones that refer to it."""
+    references = [reference for entity in entities for reference in references_to(entity, tables)]
+    referring = [(ref.target, ref.table, ref.column) for ref in references if ref.table in RANGE_COLUMNS]
+    return footer_maxima(tables, [(entity, entity, "id") for entity in entities] + referring)
 
 
 def with_new_ids(rows: DataFrame, order: Sequence[Column | str], store: Target, entity: str) -> DataFrame:

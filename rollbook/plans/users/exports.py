@@ -5,44 +5,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
 from rollbook.operators.joins import lookup
+from rollbook.plans.exports import ExportKind
 from rollbook.schema import RECORD_KEY, Tables, entity_rows
 from rollbook.session import run_together
-from rollbook.sources.csv_files import list_files, read_csv_records
-from rollbook.sources.text_files import write_csv_folder, write_named_csv_files
+from rollbook.sources.csv_files import read_csv_records
+from rollbook.sources.listing import list_files
+from rollbook.sources.text_files import csv_lines, write_csv_folder
 
+USER_ID_FILES = ExportKind("user_ids", "user_rows")
 OUTPUT_SUFFIX = "_output"
-_NOT_EXPORTED = (*RECORD_KEY, "uploaded_at", "id")
+_NOT_EXPORTED = (*RECORD_KEY, "uploaded_at", "file_name", "id")
 
 
-def write_files_with_ids(records: DataFrame, folder: str) -> None:
-    """Write each file's records to ``<file>_output.csv``, cells and order unchanged, with ``id`` as the last column.
+def upload_name(records: DataFrame) -> Column:
+    """The name of each record's file. Uploads from a table are named after their ``file_id``."""
+    return F.col("file_name") if "file_name" in records.columns else F.expr("file_id || '.csv'")
 
-    Records read from CSV keep their file's name and all of its own columns. An ``id`` column in the input is dropped.
+
+def export_name(upload: Column | str) -> Column:
+    """An upload's name with the suffix before its extension. No two uploads get the same."""
+    return F.regexp_replace(upload, r"(?s)\A(.*?)(\.[^./]*|)\z", f"$1{OUTPUT_SUFFIX}$2")
+
+
+def lines_with_ids(records: DataFrame) -> DataFrame:
+    """The lines of each file's export: its records, cells and order unchanged, with ``id`` as the last column.
+
+    Records read from CSV keep all of their file's own columns. An ``id`` column in the input is dropped.
     """
     if "cells" in records.columns:
         kept = "filter(sequence(0, size(header) - 1), place -> header[place] <> 'id')"
-        name = F.regexp_replace("file_name", r"(?i)\.csv\z", "")
         header, cells = (F.expr(f"transform({kept}, place -> get({source}, place))") for source in ("header", "cells"))
     else:
         columns = [column for column in records.columns if column not in _NOT_EXPORTED]
-        name, header, cells = F.col("file_id").cast("string"), F.lit(columns), F.array(*columns)
+        header, cells = F.lit(columns), F.array(*columns)
     files = records.select(
-        F.concat(name, F.lit(OUTPUT_SUFFIX)).alias("name"),
+        export_name(upload_name(records)).alias("file"),
         "row_idx",
         F.array_append(header, "id").alias("header"),
         F.array_append(cells, F.col("id").cast("string")).alias("cells"),
     )
-    write_named_csv_files(files, folder)
+    return csv_lines(files)
 
 
 def read_files_with_ids(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """Read such files back: the ``upload`` each is named after, ``record_no``, the given columns and ``id``."""
-    return read_csv_records(spark, list_files(spark, folder), [*columns, "id"]).select(
+    return read_csv_records(list_files(spark, folder), [*columns, "id"]).select(
         F.regexp_extract("file_name", rf"\A(.*){OUTPUT_SUFFIX}", 1).alias("upload"),
         F.col("row_idx").alias("record_no"),
         *columns,

@@ -9,19 +9,21 @@ from rollbook.operators.frames import union_all
 from rollbook.operators.ordering import number_within, previous_values
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.plans.users.checks import inspect_uploads
-from rollbook.plans.users.upsert import VALUES, latest_values, offered_values, stored_by_email
+from rollbook.plans.users.upsert import VALUES, latest_values, offered_values, stored_by_email, users_named
 from rollbook.schema import RECORD_KEY, Tables
-from rollbook.sources.store import Change, Store, for_run
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store, for_run
 
 HISTORY = "user_history"
 
 
 def pending_changes(uploads: DataFrame, tables: Tables) -> DataFrame:
     """Each value that an import would set, next to the stored one. A value changed and changed back gives no row."""
-    latest = latest_values(inspect_uploads(uploads, tables["orgs"]).loadable())
+    inspection = inspect_uploads(uploads, tables["orgs"])
+    latest, named = latest_values(inspection.loadable()), users_named(tables["users"], inspection.records)
     comparisons = ", ".join(f"'{name}', CAST(stored_{name} AS STRING), CAST({name} AS STRING)" for name in VALUES)
     return (
-        latest.join(stored_by_email(tables["users"], "id", *VALUES), "email", "left")
+        latest.join(stored_by_email(named, "id", *VALUES), "email", "left")
         .selectExpr(
             "email",
             "IF(stored_id IS NULL, 'insert', 'update') AS change",
@@ -42,7 +44,7 @@ def record_history(uploads: DataFrame, target: Store, *, commit: bool = False) -
     records = offered_values(inspect_uploads(uploads, store.tables["orgs"]).loadable())
     # The stored user joins the records as one without a position, which sorts before them all.
     starting_points = (
-        stored_by_email(store.tables["users"], *VALUES)
+        stored_by_email(users_named(store.tables["users"], records), *VALUES)
         .join(records.select("email").distinct(), "email", "semi")
         .toDF("email", *VALUES)
     )

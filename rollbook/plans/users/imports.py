@@ -7,58 +7,88 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import with_text_columns
-from rollbook.operators.joins import lookup
+from rollbook.operators.frames import union_all, with_text_columns
+from rollbook.operators.joins import lookup, narrowed
+from rollbook.plans.exports import ExportSink
 from rollbook.plans.outcome import Outcome, frees_scratch
 from rollbook.plans.references import highest_ids, with_new_ids
 from rollbook.plans.users.checks import CELLS, LOADED, inspect_uploads
-from rollbook.plans.users.exports import write_files_with_ids
-from rollbook.plans.users.upsert import assign_ids, latest_values, upserted_users
+from rollbook.plans.users.exports import USER_ID_FILES, export_name, lines_with_ids, upload_name
+from rollbook.plans.users.upsert import assign_ids, latest_values, upsert, users_named
 from rollbook.schema import RECORD_KEY
 from rollbook.session import run_together
-from rollbook.sources.csv_files import Upload, read_uploads
-from rollbook.sources.store import Change, Store, Target, for_run
+from rollbook.sources.changes import Change
+from rollbook.sources.csv_files import Upload, read_faults, read_uploads
+from rollbook.sources.store import Store, Target, for_run
 
 # The report of the latest import as a table of the store, and the export folder for files with their new ids.
-VIOLATIONS, FILES_WITH_IDS = "user_import_violations", "user_ids"
+VIOLATIONS, FILES_WITH_IDS = "user_import_violations", USER_ID_FILES.name
+# The verdict of the records that an import had committed before it stopped, when it is started again.
+LOADED_BEFORE = "loaded_before"
 
 ACCOUNT_CELLS = ("email", "slack_id", "slack_team_id")
+UPLOAD_CELLS = tuple(dict.fromkeys(CELLS + ACCOUNT_CELLS))
 _ACCOUNT_FLAGS = ("is_admin", "is_owner", "is_bot")
 
 
 def read_user_files(
     spark: SparkSession, paths: str | Sequence[str], header_names: Mapping[str, str] | None = None
 ) -> Upload:
-    """Headed CSV files as uploads for these jobs. A missing file, or one without records, is an error."""
-    upload = read_uploads(spark, paths, list(dict.fromkeys(CELLS + ACCOUNT_CELLS)), header_names, whole_records=True)
-    if empty := upload.sources.join(upload.records.where("row_idx = 1"), "file_id", "anti").first():
+    """Headed CSV files as uploads for these jobs. A missing file, or a readable one without records, is an error."""
+    upload = read_uploads(spark, paths, UPLOAD_CELLS, header_names, whole_records=True)
+    if empty := upload.sources.where("record_count = 0").first():
         raise ValueError(f"{empty.source_name} holds no records")
     return upload
 
 
 @frees_scratch
-def import_user_files(uploads: DataFrame, target: Store, *, commit: bool = False) -> Outcome:
+def import_user_files(
+    uploads: DataFrame, target: Store, *, commit: bool = False, sources: DataFrame | None = None
+) -> Outcome:
     """Upsert every file that passes all checks, in ``file_id`` order. The summary has each record's verdict and id.
 
-    After the commit, each loaded file is written back with its ids to ``target.export_folder(FILES_WITH_IDS)``.
+    With ``sources``, each unreadable file gets one row there too, and a violation that gives the cause.
+
+    After the commit, each loaded file is written back with its ids to ``target.export_folder(FILES_WITH_IDS)``. If the
+    job stops in between, starting it again writes the files that it owes and applies none of them twice.
     """
-    outcome = commit_user_files(uploads, for_run(target, commit))
-    if commit:
-        write_files_with_ids(outcome.reports["loaded_records"], target.export_folder(FILES_WITH_IDS))
-    return outcome
+    cells = [F.coalesce(name, F.lit("")) for name in CELLS]
+    files = with_text_columns(uploads, CELLS).groupBy("file_id", upload_name(uploads).alias("source_path"))
+    uploaded = files.agg(F.bit_xor(F.xxhash64("row_idx", *cells)).alias("fingerprint"))
+    with ExportSink(USER_ID_FILES, for_run(target, commit), uploaded) as sink:
+        return _upsert_files(uploads, sink, sources)
 
 
 def commit_user_files(uploads: DataFrame, store: Target) -> Outcome:
     """``import_user_files`` without the exported files."""
-    inspection, highest = run_together(
-        store.spark, lambda: inspect_uploads(uploads, store.tables["orgs"]), lambda: highest_ids(store, "users")
+    return _upsert_files(uploads, ExportSink(USER_ID_FILES, store, None), None)
+
+
+def _upsert_files(uploads: DataFrame, sink: ExportSink, sources: DataFrame | None) -> Outcome:
+    store, not_applied = sink.store, []
+    if sink.loaded_before is not None:
+        repeated = lookup(uploads.select(*RECORD_KEY), sink.loaded_before, "file_id", "semi")
+        not_applied.append(repeated.withColumn("verdict", F.lit(LOADED_BEFORE)))
+        uploads = lookup(uploads, sink.loaded_before, "file_id", "anti")
+    inspection, named, highest = run_together(
+        store.spark,
+        lambda: inspect_uploads(uploads, store.tables["orgs"]),
+        lambda: users_named(store.tables["users"], with_text_columns(uploads, CELLS)),
+        lambda: highest_ids(store, "users"),
     )
-    loadable = inspection.loadable()
-    accounts = assign_ids(latest_values(loadable), store.tables["users"], highest["users"])
-    users = upserted_users(store.tables["users"], accounts)
-    store.commit(Change(replace={"users": users, VIOLATIONS: inspection.violations()}))
+    loadable, violations = inspection.loadable(), inspection.violations()
+    not_applied.append(lookup(inspection.records.select(*RECORD_KEY), inspection.rejections(), "file_id", "inner"))
+    if sources is not None:
+        not_applied.append(read_faults(sources).selectExpr("file_id", "failed_check AS verdict"))
+        violations = union_all([violations, read_faults(sources)]).join(sources["file_id", "source_name"], "file_id")
 
+    accounts = assign_ids(latest_values(loadable), named, highest["users"])
     loaded = lookup(loadable.drop("id"), accounts.select("email", "first_record", "stored_id", "id"), "email")
+    files = uploads.select("file_id", upload_name(uploads).alias("file")).distinct()
+    change = upsert(named, accounts) | Change(replace={VIOLATIONS: violations})
+    exported = loaded.drop("first_record", "stored_id")
+    sink.commit(change, files.withColumn("file", export_name("file")), lambda: lines_with_ids(exported))
+
     applied = loaded.selectExpr(
         *RECORD_KEY,
         f"'{LOADED}' AS verdict",
@@ -66,13 +96,12 @@ def commit_user_files(uploads: DataFrame, store: Target) -> Outcome:
         "stored_id",
         "id AS user_id",
     )
-    refused = lookup(inspection.records.select(*RECORD_KEY), inspection.rejections(), "file_id", "inner")
     reports = {
         "violations": store.tables[VIOLATIONS],
         "accounts": accounts.select("email", "stored_id", "id"),
-        "loaded_records": loaded.drop("first_record", "stored_id"),
+        "loaded_records": exported,
     }
-    return Outcome(applied.unionByName(refused, allowMissingColumns=True), store.tables, reports)
+    return Outcome(union_all([applied, *not_applied]), store.tables, reports)
 
 
 @frees_scratch
@@ -86,7 +115,8 @@ def create_accounts(uploads: DataFrame, target: Store, *, commit: bool = False)
     complete = " AND ".join(f"{name} <> ''" for name in ACCOUNT_CELLS)
     asking = with_text_columns(uploads, ["nickname", *ACCOUNT_CELLS]).where(complete)
     people = asking.groupBy("email").agg(F.expr("min(struct(file_id, row_idx, nickname)) AS first_record"))
-    unknown = people.join(store.tables["users"].select("email").distinct(), "email", "anti")
+    known = narrowed(store.tables["users"].select("email"), asking.select("email"))
+    unknown = people.join(known.distinct(), "email", "anti")
     numbered = with_new_ids(unknown, ["first_record"], store, "users")
     new_users = numbered.selectExpr("id", "nullif(first_record.nickname, '') AS nickname", "email")
 

@@ -2,6 +2,9 @@
 
 Applying records one by one, each overwriting with its non-empty cells, leaves the last non-empty cell of every column.
 That is an aggregate, so an email that comes a million times is reduced before it is shuffled.
+
+The stored users are scanned once, for those whom the records name. Only these are grouped and joined, and only the id
+ranges in which one of them really changes are written again.
 """
 
 from __future__ import annotations
@@ -10,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import parse_integer
-from rollbook.operators.frames import conform
+from rollbook.operators.joins import narrowed
 from rollbook.operators.ordering import number_rows
 from rollbook.schema import RECORD_KEY
+from rollbook.scratch import materialize
+from rollbook.sources.changes import Change
 
 # The columns that an upload may overwrite; ``id`` and ``status`` of a stored user never change.
 VALUES = ("nickname", "first_name", "last_name", "home_region_id")
@@ -32,6 +37,11 @@ def latest_values(records: DataFrame) -> DataFrame:
     return offered_values(records).groupBy("email").agg(*map(F.expr, latest + figures))
 
 
+def users_named(users: DataFrame, records: DataFrame) -> DataFrame:
+    """All users who have the ``email`` of one of the records, and hardly any others."""
+    return materialize(narrowed(users, records.select("email")))
+
+
 def stored_by_email(users: DataFrame, *columns: str) -> DataFrame:
     """For each email, the given columns of its user with the lowest id, as ``stored_<column>``."""
     lowest = [F.min_by(name, "id").alias(f"stored_{name}") for name in columns]
@@ -45,10 +55,11 @@ def assign_ids(latest: DataFrame, users: DataFrame, highest_id: int) -> DataFram
     return number_rows(matched, new_ones_first, "id", highest_id + 1).withColumn("id", F.coalesce("stored_id", "id"))
 
 
-def upserted_users(users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The users table after applying ``accounts``, the result of ``assign_ids``."""
-    updates = accounts.where("stored_id IS NOT NULL").select("id", F.struct(*VALUES).alias("_offered"))
+def upsert(users: DataFrame, accounts: DataFrame) -> Change:
+    """What applying ``accounts``, the result of ``assign_ids``, does to these users. Unchanged ones are left out."""
+    offers = accounts.where("stored_id IS NOT NULL").select("id", F.struct(*VALUES).alias("_offered"))
+    differs = " OR ".join(f"NOT coalesce(_offered.{name}, {name}) <=> {name}" for name in VALUES)
     overwritten = {name: F.coalesce(f"_offered.{name}", name) for name in VALUES}
-    updated = users.join(updates, "id", "left").withColumns(overwritten)
+    updated = materialize(users.join(offers, "id").where(differs).withColumns(overwritten).drop("_offered"))
     inserted = accounts.where("stored_id IS NULL").selectExpr("id", "email", *VALUES, f"'{NEW_USER_STATUS}' AS status")
-    return conform(updated, users.schema).union(conform(inserted, users.schema))
+    return Change(update={"users": updated}, append={"users": inserted})

@@ -57,6 +57,16 @@ PRIMARY_KEYS = {
     "attendance": ("id",),
 }
 
+# The id by whose ranges a table is partitioned, for the tables from which jobs delete by that id.
+RANGE_COLUMNS = {
+    "orgs": "id",
+    "users": "id",
+    "event_instances": "id",
+    "attendance": "id",
+    "attendance_type_links": "attendance_id",
+    "moved_instances": "request_id",
+}
+
 # How uploads spell the leader and co-leader of a workout, and the attendance types that store them.
 LEADER, CO_LEADER = "Q", "Co-Q"
 LEADER_TYPE, CO_LEADER_TYPE = 2, 3

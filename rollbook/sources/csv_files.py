@@ -1,52 +1,36 @@
 """Reading headed UTF-8 CSV files, each bound by its own header, into numbered text records.
 
-Spark's CSV source applies one header to every file, hides files whose names begin with an underscore, and gives a whole
-file to one task as soon as cells may hold line breaks. Here files are cut into byte ranges, and a task parses the
-records that begin in its ranges with Python's ``csv`` module; no text is shuffled. A range cannot know whether it
-begins inside a quoted cell, so those of long files first count their records for both cases.
+Spark's CSV source applies one header to every file, and gives a whole file to one task as soon as cells may hold line
+breaks. Here each file's row is exploded into byte ranges, and a task parses the records that begin in its ranges; no
+text is shuffled. What keeps a file from being read comes back as a row, so a damaged file fails alone.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import posixpath
-import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import logging
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import chain, islice
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.operators.frames import with_text_columns
+from rollbook.operators.joins import lookup
 from rollbook.scratch import materialize
-from rollbook.shipping import ship_library
-from rollbook.sources.paths import SharedPath, arrow_location
+from rollbook.sources.csv_ranges import PROBLEMS, ByteRange, Unreadable
+from rollbook.sources.listing import Listing, list_files
+
+log = logging.getLogger(__name__)
 
 RANGE_BYTES = 4 << 20
 _TASK_BYTES = 128 << 20
-# A longer cell is an error. It is nearly always a stray quote, which would swallow the rest of its file.
-LONGEST_CELL = 1 << 26
-
-# What writers and file managers leave next to the real files.
-_MARKERS = re.compile(r"_SUCCESS|\.DS_Store|\..*\.(crc|tmp)")
-_NUMBERED = re.compile(r"(0|-?[1-9][0-9]{0,18})\.csv")
-# Read after a range's last line, this comes back as a record of its own unless a quoted cell is still open.
-_PROBE = "probe"
-
-
-class CsvFile(NamedTuple):
-    """``name`` is the path below the folder that holds all that was asked for, and ``uri`` the full one."""
-
-    file_id: int
-    name: str
-    uri: str
-    size: int
+_RANGE = ("uri", "size", "start", "stop")
+_REPORT = "report STRUCT<header: ARRAY<STRING>, records: BIGINT, problem: STRING, cause: STRING, start: BIGINT>"
 
 
 class Upload(NamedTuple):
@@ -56,51 +40,23 @@ class Upload(NamedTuple):
     sources: DataFrame | None
 
 
-def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[CsvFile]:
-    """All files at or below the given files, folders or globs.
-
-    If all have different names such as ``42.csv``, that number is the ``file_id``. Otherwise ids follow path order.
-    """
-    found, folders = {}, []
-    for path in [paths] if isinstance(paths, str) else paths:
-        for root in SharedPath(spark, path).matches():
-            system, location = arrow_location(root.uri)
-            entry = system.get_file_info(location)
-            folders.append(posixpath.dirname(location) if entry.is_file else location)
-            for file in [entry] if entry.is_file else system.get_file_info(FileSelector(location, recursive=True)):
-                if file.is_file and not _MARKERS.fullmatch(file.base_name):
-                    found[file.path] = root.uri + quote(file.path.removeprefix(location)), file.size
-    base = posixpath.commonpath(folders)
-    files = [CsvFile(n, path.removeprefix(base).lstrip("/"), *found[path]) for n, path in enumerate(sorted(found), 1)]
-    numbered = [file._replace(file_id=int(match[1])) for file in files if (match := _NUMBERED.fullmatch(file.name))]
-    return numbered if len(numbered) == len(files) and all(abs(file.file_id) < 2**63 for file in numbered) else files
-
-
 def read_csv_records(
-    spark: SparkSession,
-    files: Sequence[CsvFile],
+    listing: Listing,
     columns: Sequence[str],
     header_names: Mapping[str, str] | None = None,
     whole_records: bool = False,
     range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """One row per record of the files, with its ``file_id`` and ``file_name``.
+    """One row per record of the files, with its ``file_id`` and ``file_name``. An unreadable file is an error.
 
     ``row_idx`` counts a file's records from 1, skipping blank lines. Each of ``columns`` is the unchanged cell under
     that case-sensitive header, or under the one that ``header_names`` gives for it; it is null if the file or the
     record lacks it. With ``whole_records``, ``header`` and ``cells`` hold all of the file's own columns. Records end
     in LF, CRLF or CR.
     """
-    ranges = [
-        {**file._asdict(), "start": start, "stop": start + range_bytes, "starts_open": False, "records_before": 0}
-        for file in files
-        for start in range(0, file.size, range_bytes)
-    ]
-    _settle_starts(spark, ranges)
-    fields = ["file_id BIGINT", "row_idx BIGINT", *[f"`{name}` STRING" for name in columns], "file_name STRING"]
-    fields += ["header ARRAY<STRING>", "cells ARRAY<STRING>"] if whole_records else []
-    headings = {name: (header_names or {}).get(name, name) for name in columns}
-    return _map_ranges(spark, ranges, partial(_parse, headings, whole_records), ", ".join(fields))
+    scanned = _scan(listing, columns, header_names or {}, whole_records, range_bytes)
+    failure = "raise_error(file_name || ' cannot be read: ' || report.cause)"
+    return scanned.where(f"IF(report.problem IS NULL, report IS NULL, {failure})").drop("report")
 
 
 def read_uploads(
@@ -109,106 +65,123 @@ def read_uploads(
     columns: Sequence[str],
     header_names: Mapping[str, str] | None = None,
     whole_records: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> Upload:
-    """CSV files ready for an import, parsed once. ``sources`` lists every file, also one without records."""
-    files = list_files(spark, paths)
-    if not files:
+    """The records of the readable files, as in ``read_csv_records`` but parsed once, and none of any other file.
+
+    ``sources`` lists every file, with its ``size``, and either its ``header`` and ``record_count`` or the ``problem``
+    that keeps it from being read and its ``cause``.
+    """
+    listing = list_files(spark, paths)
+    if not listing.count:
         raise FileNotFoundError(f"There is no file to import at {paths}")
-    file_ids, names, uris, _ = zip(*files)
-    sources = spark.createDataFrame(pa.table({"file_id": file_ids, "source_name": names, "source_path": uris}))
-    return Upload(materialize(read_csv_records(spark, files, columns, header_names, whole_records)), sources)
+    scanned = materialize(_scan(listing, columns, header_names or {}, whole_records, range_bytes))
+    gravest = f"min(IF(problem IS NULL, NULL, struct(array_position(array{PROBLEMS}, problem), start, problem, cause)))"
+    reports = scanned.where("row_idx IS NULL").select("file_id", "report.*").groupBy("file_id")
+    facts = reports.agg(*map(F.expr, ["max(header) AS header", "sum(records) AS records", f"{gravest} AS fault"]))
+    sources = materialize(
+        listing.files.join(facts, "file_id", "left").selectExpr(
+            "file_id",
+            "name AS source_name",
+            "uri AS source_path",
+            "size",
+            "IF(fault IS NULL, coalesce(header, array()), NULL) AS header",
+            "IF(fault IS NULL, coalesce(records, 0), NULL) AS record_count",
+            "fault.problem",
+            "fault.cause",
+        )
+    )
+    records, unreadable = scanned.where("row_idx IS NOT NULL").drop("report"), sources.where("problem IS NOT NULL")
+    if example := unreadable.first():
+        log.warning("Some files are left out, such as %s: %s", example.source_name, example.cause)
+        records = materialize(lookup(records, unreadable, "file_id", "anti"))
+    return Upload(records, sources)
+
+
+def read_faults(sources: DataFrame) -> DataFrame:
+    """A violation for each unreadable file: its problem is the ``failed_check``, and the cause the ``raw_value``."""
+    unreadable = with_text_columns(sources, ["problem", "cause"]).where("problem IS NOT NULL")
+    return unreadable.selectExpr("file_id", "problem AS failed_check", "cause AS raw_value")
+
+
+def _scan(
+    listing: Listing, columns: Sequence[str], header_names: Mapping[str, str], whole_records: bool, range_bytes: int
+) -> DataFrame:
+    """The records of all ranges, and for each range one more row that holds its ``report``."""
+    tasks = max(listing.files.sparkSession.sparkContext.defaultParallelism, listing.total_bytes // _TASK_BYTES)
+    tasks = max(1, min(tasks, listing.count + listing.total_bytes // range_bytes))
+    starts = F.explode(F.expr(f"sequence(0L, size - 1, {range_bytes}L)"))
+    ranges = listing.files.where("size > 0").withColumn("start", starts)
+    ranges = ranges.withColumn("stop", F.expr(f"least(start + {range_bytes}, size)"))
+    settled = ranges.where(f"size <= {range_bytes}").selectExpr("*", "false AS starts_open", "0L AS records_before")
+    if listing.largest > range_bytes:
+        settled = settled.unionByName(_with_start_states(ranges.where(f"size > {range_bytes}").repartition(tasks)))
+    fields = ["file_id BIGINT", "row_idx BIGINT", *[f"`{name}` STRING" for name in columns], "file_name STRING"]
+    fields += ["header ARRAY<STRING>", "cells ARRAY<STRING>"] if whole_records else []
+    schema = StructType.fromDDL(", ".join([*fields, _REPORT]))
+    headings = {name: header_names.get(name, name) for name in columns}
+    return settled.repartition(tasks).mapInArrow(partial(_parse_all, headings, to_arrow_schema(schema)), schema)
 
 
-def _map_ranges(
-    spark: SparkSession, ranges: Sequence[dict], compute: Callable[[dict], pa.RecordBatch], schema: str
-) -> DataFrame:
-    if not ranges:
-        return spark.createDataFrame([], StructType.fromDDL(schema))
-    ship_library(spark)
+def _with_start_states(ranges: DataFrame) -> DataFrame:
+    """Add whether each range ``starts_open``, inside a quoted cell, and the number of ``records_before`` it.
 
-    def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(LONGEST_CELL)
-        for part in (row for batch in batches for row in batch.to_pylist()):
+    Each range works out how it would end from either state. It then keeps the state, flips it or ends the same way from
+    both, so a range starts as the last one of the third kind ended, flipped once for each of the second kind since.
+    That is a prefix scan by running aggregates, over one small row per range.
+    """
+    outcomes = F.arrow_udf(_outcomes, "ARRAY<STRUCT<records: BIGINT, open: BOOLEAN>>")(*_RANGE)
+    earlier = Window.partitionBy("file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.expr("count_if(ends[0].open AND NOT ends[1].open)").over(earlier)
+    unflipped = F.last(F.expr("IF(ends[0].open = ends[1].open, ends[0].open <> flipped, NULL)"), True).over(earlier)
+    records = F.sum(F.expr("ends[int(starts_open)].records")).over(earlier)
+    return (
+        ranges.withColumn("ends", outcomes)
+        .withColumn("flipped", flips % 2 == 1)
+        .withColumn("starts_open", F.coalesce(unflipped, F.lit(False)) != F.col("flipped"))
+        .withColumn("records_before", F.coalesce(records, F.lit(0)))
+        .drop("ends", "flipped")
+    )
+
+
+def _outcomes(*columns: pa.Array) -> pa.Array:
+    def of_range(*place: str | int) -> list[tuple[int, bool]] | None:
+        try:
+            return list(ByteRange(*place).outcomes())
+        except Unreadable:
+            # Parsing the range meets the same fault, and reports it.
+            return None
+
+    ends = list(map(of_range, *[column.to_pylist() for column in columns]))
+    return pa.array(ends, pa.list_(pa.struct({"records": pa.int64(), "open": pa.bool_()})))
+
+
+def _parse_all(headings: Mapping, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        reports = []
+        for part in batch.to_pylist():
             try:
-                yield compute(part)
-            except UnicodeDecodeError as error:
-                raise ValueError(f"{part['name']} is not UTF-8") from error
-            except csv.Error as error:
-                raise ValueError(f"{part['name']} cannot be read: {error}") from error
-
-    sizes = [min(part["stop"], part["size"]) - part["start"] for part in ranges]
-    tasks = min(len(ranges), max(spark.sparkContext.defaultParallelism, sum(sizes) // _TASK_BYTES))
-    task_of = ((np.cumsum(sizes) - sizes) / sum(sizes) * tasks).astype(np.int32)
-    table = spark.createDataFrame(pa.Table.from_pylist(ranges).append_column("task", pa.array(task_of)))
-    return table.repartitionById(tasks, "task").mapInArrow(compute_all, schema)
-
-
-def _settle_starts(spark: SparkSession, ranges: list[dict]) -> None:
-    """Fill in whether each range ``starts_open``, and how many records end before it, from the ranges before it."""
-    followed = [{**part, "number": number} for number, part in enumerate(ranges) if part["stop"] < part["size"]]
-    if not followed:
-        return
-    outcomes = _map_ranges(spark, followed, _both_outcomes, "number BIGINT, records ARRAY<BIGINT>, open ARRAY<BOOLEAN>")
-    for number, records, ends_open in sorted(outcomes.collect()):
-        part, case = ranges[number], ranges[number]["starts_open"]
-        ranges[number + 1].update(starts_open=ends_open[case], records_before=part["records_before"] + records[case])
-
-
-def _both_outcomes(part: dict) -> pa.RecordBatch:
-    """How many records end in a range and whether a cell is open after it, if it starts outside a cell and inside."""
-    own, _ = _lines(part["uri"], part["start"], part["stop"])
-    cases = [list(filter(None, csv.reader([*opening, *own, _PROBE]))) for opening in ([], ['"'])]
-    ended = [len(records) - 1 for records in cases]
-    is_open = [records[-1] != [_PROBE] for records in cases] if own else [False, True]
-    return pa.record_batch({"number": [part["number"]], "records": [ended], "open": [is_open]})
-
-
-def _parse(headings: Mapping[str, str], whole_records: bool, part: dict) -> pa.RecordBatch:
-    records = list(_records(part))
-    first = part["records_before"] + part["starts_open"]
-    if first == 0:
-        header, records, first = next(iter(records), []), records[1:], 1
-    else:
-        header = next(filter(None, csv.reader(chain(*_lines(part["uri"], 0, 1)))))
+                header, records = _parse(headings, schema, part)
+            except Unreadable as fault:
+                report = {"problem": fault.args[0], "cause": fault.args[1], "start": part["start"]}
+            else:
+                report = {"header": header or None, "records": len(records)}
+                yield records
+            reports.append({"file_id": part["file_id"], "file_name": part["name"], "report": report})
+        yield pa.RecordBatch.from_pylist(reports, schema)
+
+
+def _parse(headings: Mapping[str, str], schema: pa.Schema, part: dict) -> tuple[list[str], pa.RecordBatch]:
+    own = ByteRange(*[part[name] for name in _RANGE])
+    records, first = list(own.records(part["starts_open"])), part["records_before"] + part["starts_open"]
+    header, records = (own.header(), records) if first else (next(iter(records), []), records[1:])
     cells = pa.array(records, pa.list_(pa.string()))
     offsets, places = cells.offsets.to_numpy(), {heading: place for place, heading in enumerate(header)}
-    columns = {"file_id": pa.repeat(part["file_id"], len(cells)), "row_idx": first + np.arange(len(cells))}
-    for name, heading in headings.items():
+    columns = [pa.repeat(part["file_id"], len(cells)), max(1, first) + np.arange(len(cells))]
+    for heading in headings.values():
         indexes = offsets[:-1] + places.get(heading, 0)
-        columns[name] = cells.values.take(pa.array(indexes, mask=(indexes >= offsets[1:]) | (heading not in places)))
-    columns["file_name"] = pa.repeat(part["name"], len(cells))
-    if whole_records:
-        columns |= {"header": pa.array([header], cells.type).take(np.zeros(len(cells), int)), "cells": cells}
-    return pa.record_batch(columns)
-
-
-def _records(part: dict) -> Iterator[list[str]]:
-    """The records that begin in a range, to their ends."""
-
-    def never_closed() -> None:
-        raise csv.Error("a quoted cell is never closed")
-
-    own, beyond = _lines(part["uri"], part["start"], part["stop"])
-    if part["starts_open"]:
-        earlier_record = csv.reader(['"', *own, _PROBE])
-        next(earlier_record)
-        own = own[earlier_record.line_num - 1 :]
-    reader = csv.reader(chain(own, beyond, iter(never_closed, None)))
-    while reader.line_num < len(own):
-        if record := next(reader):
-            yield record
-
-
-def _lines(uri: str, start: int, stop: int) -> tuple[list[str], Iterator[str]]:
-    """The lines that begin in a byte range, and, read only on demand, those after them."""
-    system, location = arrow_location(uri)
-    file = system.open_input_file(location)
-    file.seek(position := max(0, start - 1))
-    # Latin-1 maps each byte to one character, so lengths are byte counts and a range may begin inside a character.
-    raw_lines = io.TextIOWrapper(file, "latin-1", newline="")
-    position += sum(map(len, islice(raw_lines, start > 0)))
-    own = []
-    while position < stop and (line := raw_lines.readline()):
-        own.append(line.encode("latin-1").decode("utf-8" if position else "utf-8-sig"))
-        position += len(line)
-    return own, (line.encode("latin-1").decode("utf-8") for line in raw_lines)
+        columns.append(cells.values.take(pa.array(indexes, mask=(indexes >= offsets[1:]) | (heading not in places))))
+    columns.append(pa.repeat(part["name"], len(cells)))
+    if "cells" in schema.names:
+        columns += [pa.array([header], cells.type).take(np.zeros(len(cells), int)), cells]
+    return header, pa.record_batch([*columns, pa.nulls(len(cells), schema.field("report").type)], schema)

@@ -10,20 +10,19 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import ChainMap, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import ChainMap
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.operators.frames import conform, union_all
-from rollbook.operators.joins import lookup
+from rollbook.schema import RANGE_COLUMNS
 from rollbook.scratch import fresh_folder
 from rollbook.session import run_together
+from rollbook.sources.changes import Change, ChangeFeed
+from rollbook.sources.id_ranges import even_ranges, folders_holding, quantile_ranges, range_of, write_in_ranges
 from rollbook.sources.paths import SharedPath
 
 log = logging.getLogger(__name__)
@@ -33,63 +32,18 @@ class ConcurrentCommit(RuntimeError):
     """Another job committed to the store after this one read it."""
 
 
-class Deletion(NamedTuple):
-    """The ids whose rows go, in a single column named like the table's, and bounds within which all of them lie."""
-
-    values: DataFrame
-    lowest: int | None
-    highest: int | None
-
-    @staticmethod
-    def of(values: DataFrame) -> Deletion:
-        return Deletion(values, *values.agg(F.min(values[0]), F.max(values[0])).first())
-
-
-@dataclass(frozen=True)
-class Change:
-    """What one commit does, by table name.
-
-    ``replace`` gives a table's whole next state. ``delete`` takes rows out, and ``append`` then adds rows. ``notes``
-    are small JSON values that record a job's progress. ``checks`` run while the tables are written, and stop the commit
-    by raising.
-    """
-
-    replace: Mapping[str, DataFrame] = field(default_factory=dict)
-    delete: Mapping[str, Deletion] = field(default_factory=dict)
-    append: Mapping[str, DataFrame] = field(default_factory=dict)
-    notes: Mapping[str, Any] = field(default_factory=dict)
-    checks: Sequence[Callable[[], None]] = ()
-
-    def __or__(self, other: Change) -> Change:
-        """Both changes as one commit."""
-        return Change(
-            {**self.replace, **other.replace},
-            {**self.delete, **other.delete},
-            {**self.append, **other.append},
-            {**self.notes, **other.notes},
-            [*self.checks, *other.checks],
-        )
-
-    @property
-    def table_names(self) -> list[str]:
-        return list({**self.replace, **self.delete, **self.append})
-
-    def applied_to(self, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
-        """The tables as they would be after this change."""
-        after = ChainMap(dict(self.replace), tables)
-        for name, (values, *_) in self.delete.items():
-            after[name] = lookup(after[name], values, values.columns, "anti")
-        for name, rows in self.append.items():
-            after[name] = after[name].union(conform(rows, after[name].schema)) if name in after else rows
-        return after
-
-
 class TableFiles(NamedTuple):
-    """The Parquet folders or single files that make up a table, and its schema once a job has written it."""
+    """The Parquet folders that make up a table, and its schema once a job has written it."""
 
     folders: list[str]
     schema: str | None = None
 
+    def scans(self, spark: SparkSession) -> list[DataFrame]:
+        """At most two, however many folders there are. The first may come from elsewhere and be partitioned."""
+        reader = spark.read.schema(self.schema) if self.schema else spark.read
+        first, others = self.folders[:1], self.folders[1:]
+        return [reader.parquet(*first), *([reader.parquet(*others)] if others else [])]
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables as of one commit. Later commits do not affect it."""
@@ -97,54 +51,27 @@ class Snapshot(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, files: Mapping[str, TableFiles]):
         self.spark = spark
         self.files = files
-        self._opened: dict[str, list[DataFrame]] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._scans(name, self.files[name].folders)
-        return union_all(self._opened[name])
+            self._opened[name] = union_all(self.files[name].scans(self.spark))
+        return self._opened[name]
+
+    def part(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        return union_all(TableFiles(folders, self[name].schema.toDDL()).scans(self.spark))
 
     def updated(self, staged: Mapping[str, TableFiles]) -> Snapshot:
         """The next snapshot. Tables that it leaves alone need not be listed and opened again."""
         following = Snapshot(self.spark, {**self.files, **staged})
-        following._opened = {name: scans for name, scans in self._opened.items() if name not in staged}
+        following._opened = {name: rows for name, rows in self._opened.items() if name not in staged}
         return following
 
     def changed_since(self, earlier: Snapshot, names: Iterable[str]) -> list[str]:
         """Those of the named tables that a commit has written to since the earlier snapshot."""
         return [name for name in names if name in self and self.files[name].folders != earlier.files[name].folders]
 
-    def split_by(self, name: str, deletion: Deletion) -> tuple[list[str], DataFrame | None]:
-        """The folders and files of a table that hold none of the values, and the rows of the others, if any."""
-        values, (column,), folders = deletion.values, deletion.values.columns, self.files[name].folders
-        scans = self._opened.get(name) or self._scans(name, folders)
-        located = union_all(rows.selectExpr(column, "_metadata.file_path AS _file") for rows in scans)
-        # The bounds reach the Parquet scans, which skip most other files by their statistics.
-        in_range = located.where(F.col(column).between(deletion.lowest, deletion.highest))
-        listed, holding = set(folders), defaultdict(set)
-        for file in map(unquote, lookup(in_range, values, column, "semi").agg(F.collect_set("_file")).first()[0]):
-            folder = file
-            while folder not in listed:
-                folder = folder[: folder.rindex("/")]
-            holding[folder].add(file)
-        untouched, touched = [], []
-        for folder in folders:
-            own = holding[folder]
-            # The files of a partitioned folder lack a column when they are read on their own.
-            if own and all(file.rpartition("/")[0] == folder for file in own):
-                entries = SharedPath(self.spark, folder).names()
-                untouched += sorted({f"{folder}/{entry}" for entry in entries if entry[0] not in "._"} - own)
-                touched += sorted(own)
-            else:
-                (touched if own else untouched).append(folder)
-        return untouched, union_all(self._scans(name, touched)) if touched else None
-
-    def _scans(self, name: str, folders: Sequence[str]) -> list[DataFrame]:
-        """At most two, however many folders there are. The first may come from elsewhere and be partitioned."""
-        schema, (first, *others) = self.files[name].schema, folders
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return [reader.parquet(first), *([reader.parquet(*others)] if others else [])]
-
     def __contains__(self, name: object) -> bool:
         return name in self.files
 
@@ -173,18 +100,25 @@ class Store:
         self.version = version
         self.notes: dict[str, Any] = record["notes"]
         self.tables = Snapshot(spark, {name: self._locate(entry) for name, entry in record["tables"].items()})
+        self.feed: ChangeFeed | None = None
 
     def branch(self, root: str) -> Store:
-        """Start a new store from these tables. No rows are copied, and this store is never written to."""
+        """Start a new store from these tables and this version. No rows are copied, and this store stays as it is."""
         copy = Store(self.spark, root)
         if copy.tables:
             raise FileExistsError(f"{root} already holds tables")
+        copy.version = max(0, self.version - 1)
         copy.publish(self.tables.files, self.notes)
         return copy
 
+    def follow(self) -> ChangeFeed:
+        """A feed of all that jobs do to this store from now on, or would do in a dry run."""
+        self.feed = ChangeFeed()
+        return self.feed
+
     def export_folder(self, name: str) -> str:
-        """Where files for people, such as scripts and spreadsheets, go for the current version."""
-        return f"{self.root}/exports/v{self.version}/{name}"
+        """Where the latest files for people of this name, such as scripts or spreadsheets, have gone."""
+        return f"{self.root}/exports/v{self.notes.get(f'exported:{name}', self.version)}/{name}"
 
     def commit(self, change: Change) -> None:
         """Write a change and make all of it visible at once."""
@@ -194,7 +128,10 @@ class Store:
         """Write the changed tables side by side, without making anything visible."""
         names = change.table_names
         writes = [partial(self._stage_table, name, change) for name in names]
-        return dict(zip(names, run_together(self.spark, *writes, *change.checks)))
+        staged = dict(zip(names, run_together(self.spark, *writes, *change.checks)))
+        if self.feed:
+            self.feed.record(change, self.tables)
+        return staged
 
     def publish(self, staged: Mapping[str, TableFiles], notes: Mapping[str, Any]) -> None:
         """Make staged tables visible as the next version."""
@@ -211,6 +148,12 @@ class Store:
         self.version, self.notes, self.tables = version, notes, tables
         log.info("Committed version %d of %s: %s", version, self.root, ", ".join(staged))
 
+    def compact(self, names: Iterable[str]) -> None:
+        """Write tables anew: in even ranges of their id where they have one, and otherwise as one folder."""
+        tables = {name: self.tables[name] for name in names}
+        staged = {name: TableFiles(self._write(name, rows), rows.schema.toDDL()) for name, rows in tables.items()}
+        self.publish(staged, {})
+
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
 
@@ -220,34 +163,53 @@ class Store:
         return TableFiles(folders, entry.get("schema"))
 
     def _stage_table(self, name: str, change: Change) -> TableFiles:
-        if name in change.replace or name not in self.tables:
-            rows = change.replace[name] if name in change.replace else change.append[name]
-            return TableFiles([self._write(name, rows)], rows.schema.toNullable().toDDL())
-        folders, schema = list(self.tables.files[name].folders), self.tables[name].schema
-        if name in change.delete:
-            folders = self._without(name, change.delete[name])
-        if name in change.append:
-            folders.append(self._write(name, conform(change.append[name], schema)))
-        return TableFiles(folders, schema.toDDL())
-
-    def _without(self, name: str, deletion: Deletion) -> list[str]:
-        """The table's folders after a deletion. Only the files that hold one of the values are written again."""
-        folders, affected = self.tables.split_by(name, deletion)
-        if affected is not None:
-            folders.append(self._write(name, lookup(affected, deletion.values, deletion.values.columns, "anti")))
-        return folders
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{self.root}/data/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
+        if name in change.replace:
+            # Ranges would cost a shuffle of the whole table. They can wait for the first deletion that needs them.
+            rows = change.replace[name]
+            return TableFiles(self._write(name, rows, ranges=[]), rows.schema.toNullable().toDDL())
+        schema = (self.tables[name] if name in self.tables else change.append[name]).schema.toNullable()
+
+        def append() -> list[str]:
+            ids = change.new_ids.get(name)
+            if name not in change.append or ids == range(0):
+                return []
+            return self._write(name, conform(change.append[name], schema), ids and even_ranges(self.spark, ids))
+
+        revised, appended = run_together(self.spark, lambda: self._revise(name, change), append)
+        return TableFiles(revised + appended, schema.toDDL())
+
+    def _revise(self, name: str, change: Change) -> list[str]:
+        """A table's folders after its deletions and updates, which are an anti-join over the partitions they touch."""
+        folders = self.tables.files[name].folders if name in self.tables else []
+        keys, column = change.outgoing_keys(name), RANGE_COLUMNS.get(name)
+        if keys is not None and column in keys.columns:
+            touched = folders_holding(folders, keys.select(column), partial(self.tables.part, name))
+        else:
+            touched = [] if keys is None or keys.isEmpty() else folders
+        if not touched:
+            return folders
+        stored, ranges = self.tables.part(name, touched), {folder: range_of(folder) for folder in touched}
+        cut = quantile_ranges(stored, column) if column and None in ranges.values() else list(ranges.values())
+        written = self._write(name, change.revised(name, stored), cut)
+        return [folder for folder in folders if folder not in ranges] + written
+
+    def _write(self, name: str, rows: DataFrame, ranges: Sequence[range] | None = None) -> list[str]:
+        folder, column = f"{self.root}/data/{name}/v{self.version + 1}-{uuid.uuid4().hex}", RANGE_COLUMNS.get(name)
+        if column and ranges is None:
+            ranges = quantile_ranges(rows, column)
+            if not ranges and rows.isEmpty():
+                return []
+        if column and ranges:
+            return write_in_ranges(rows, column, ranges, folder)
         rows.write.parquet(folder)
-        return folder
+        return [folder]
 
 
 class Rehearsal:
     """Takes a store's place in a dry run: commits show in ``tables`` as lazy DataFrames, and nothing is written."""
 
     def __init__(self, store: Store):
-        self.spark, self.root = store.spark, store.root
+        self.spark, self.root, self.feed = store.spark, store.root, store.feed
         self.notes = dict(store.notes)
         self.tables: Mapping[str, DataFrame] = store.tables
 
@@ -256,6 +218,8 @@ class Rehearsal:
 
     def stage(self, change: Change) -> dict[str, DataFrame]:
         run_together(self.spark, *change.checks)
+        if self.feed:
+            self.feed.record(change, self.tables)
         after = change.applied_to(self.tables)
         return {name: after[name] for name in change.table_names}
 

@@ -12,18 +12,20 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv import join_record
 from rollbook.operators.joins import spread
-from rollbook.scratch import fresh_folder
+from rollbook.scratch import fresh_folder, shared_folder
 from rollbook.shipping import ship_library
 from rollbook.sources.paths import SharedPath, arrow_location
 
 # Without these, Spark's CSV writer trims cells and escapes quotes with a backslash.
 _SPREADSHEET_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A task renders this many consecutive places of a file at once.
+PLACES_PER_PIECE = 50_000
 # A piece up to this size travels to its file as a row; a larger one waits in the shared folder.
 INLINE_BYTES = 1 << 18
 _PIECE = pa.schema(
@@ -31,40 +33,63 @@ _PIECE = pa.schema(
 )
 
 
+class UnusableFolder(OSError):
+    """Named files cannot be written to a folder."""
+
+
+def check_writable(spark: SparkSession, folder: str) -> None:
+    """Create the folder and try a file there, and in the shared folder, the way that ``write_named_files`` would."""
+    for place in (folder, shared_folder(spark)):
+        try:
+            system, location = arrow_location(SharedPath(spark, place).uri)
+            system.create_dir(location)
+            probe = f"{location}/.{uuid.uuid4().hex}.tmp"
+            system.open_output_stream(probe).close()
+            system.delete_file(probe)
+        except (OSError, pa.ArrowException) as error:
+            raise UnusableFolder(f"Exports cannot be written through {place}: {error}") from error
+
+
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
     """Write a new folder of headed CSV parts. A null is written as nothing, an empty text as two quotes."""
     rows.write.options(**_SPREADSHEET_CSV).csv(folder)
 
 
 def write_named_csv_files(records: DataFrame, folder: str) -> None:
-    """Write ``<name>.csv`` for each ``name``: its ``header`` array, then its ``cells`` arrays in ``row_idx`` order.
+    """Write the ``csv_lines`` of each ``name`` to ``<name>.csv``."""
+    write_named_files(csv_lines(records.withColumn("file", F.concat("name", F.lit(".csv")))), folder)
+
+
+def csv_lines(records: DataFrame) -> DataFrame:
+    """The lines of each ``file``: its ``header`` array, then its ``cells`` arrays in ``row_idx`` order.
 
     Records end in CRLF, or in their ``line_end`` if there is such a column.
     """
     line_end = F.col("line_end") if "line_end" in records.columns else F.lit("\r\n")
-    lines = records.select(
-        F.concat("name", F.lit(".csv")).alias("file"),
+    return records.select(
+        "file",
         F.concat(join_record("header"), line_end).alias("head"),
         F.col("row_idx").alias("place"),
         F.concat(join_record("cells"), line_end).alias("text"),
     )
-    write_named_files(lines, folder)
 
 
-def write_named_files(lines: DataFrame, folder: str, places_per_piece: int = 50_000) -> None:
+def write_named_files(lines: DataFrame, folder: str, exist_ok: bool = False) -> None:
     """Write one file for each ``file`` in the new ``folder``: its ``head``, then its ``text`` values by ``place``.
 
+    With ``exist_ok`` the folder may be there already, and each file takes the place of any of its name.
+
     Spark's own writers cannot choose file names. Ranges of places are sorted and rendered by any number of tasks, and
     one task per file then only joins their bytes.
     """
     spark = lines.sparkSession
     ship_library(spark)
     target, waiting = SharedPath(spark, folder), SharedPath(spark, fresh_folder(spark, "pieces"))
-    if target.exists():
+    if target.exists() and not exist_ok:
         raise FileExistsError(str(target))
     target.make_folder()
     waiting.make_folder()
-    pieced = lines.selectExpr("file", f"place DIV {places_per_piece} AS piece", "place", "head", "text")
+    pieced = lines.selectExpr("file", f"place DIV {PLACES_PER_PIECE} AS piece", "place", "head", "text")
     ordered = spread(pieced, "file", "piece").sortWithinPartitions("file", "place")
     schema = "file STRING, piece BIGINT, head STRING, text BINARY, path STRING"
     pieces = spread(ordered.mapInArrow(partial(_render_pieces, waiting.uri), schema), "file")

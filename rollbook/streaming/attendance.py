@@ -17,7 +17,8 @@ from rollbook.plans.attendance.records import CELLS, LISTING_CELLS, as_stored, r
 from rollbook.schema import CO_LEADER, LEADER, RECORD_KEY
 from rollbook.scratch import materialize
 from rollbook.session import run_together
-from rollbook.sources.store import Change, Store
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store
 from rollbook.streaming.runner import append_to_folder, commit_batches
 
 # The tables and the folder that these streams keep.

@@ -11,7 +11,8 @@ from rollbook.operators.rewrite import affected_rows
 from rollbook.plans.merges.requests import ACCEPTED, accept, check_requests, with_verdicts
 from rollbook.schema import Tables
 from rollbook.scratch import materialize
-from rollbook.sources.store import Change, Deletion, Store
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store
 from rollbook.streaming.runner import commit_batches
 
 VERDICTS, MOVES = "org_request_verdicts", "moved_instances"
@@ -36,7 +37,7 @@ def merge_orgs_continuously(requests: DataFrame, store: Store, interval: str | N
         if earlier is None:
             return change
         revoked = earlier.where(F.col("verdict") == ACCEPTED).join(pairs, "request_id", "anti")
-        return change | Change(delete={MOVES: Deletion.of(revoked.select("request_id"))})
+        return change | Change(delete={MOVES: materialize(revoked.select("request_id"))})
 
     return commit_batches(requests, store, "org_merges", plan, interval=interval)
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollbook.schema import INPUT_TABLES
 from rollbook.scratch import materialize, scratch_scope
-from rollbook.sources.store import Change, Store
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.joins import lookup
 from rollbook.plans.references import highest_ids
 from rollbook.plans.users.checks import with_failed_check
-from rollbook.plans.users.upsert import VALUES, assign_ids, latest_values, upserted_users
+from rollbook.plans.users.upsert import VALUES, assign_ids, latest_values, upsert, users_named
 from rollbook.schema import Tables
-from rollbook.scratch import materialize
-from rollbook.sources.store import Change, Deletion, Store
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store
 from rollbook.streaming.runner import append_to_folder, commit_batches
 
 # The table with each streamed email's user and number of records after each batch, and the folder of invalid records.
@@ -23,7 +22,7 @@ def upsert_continuously(uploads: DataFrame, store: Store, interval: str | None =
     """Upsert each valid record into the users table, and quarantine the others with their reason.
 
     The stream's state remembers which record each value came from, so an older record that arrives late fills
-    gaps but overwrites nothing newer. A batch rewrites only the files that hold a user whom it really changes.
+    gaps but overwrites nothing newer. A batch rewrites only the id ranges that hold a user whom it really changes.
     """
     highest = highest_ids(store, "users")["users"]
     judged = with_failed_check(uploads, store.tables["orgs"])
@@ -31,13 +30,11 @@ def upsert_continuously(uploads: DataFrame, store: Store, interval: str | None =
 
     def plan(latest: DataFrame) -> Change:
         nonlocal highest
-        named = materialize(lookup(store.tables["users"], latest, "email", "semi"))
+        named = users_named(store.tables["users"], latest)
         accounts = assign_ids(latest, named, highest)
         highest = max(highest, accounts.agg(F.max("id")).first()[0] or 0)
-        changed = materialize(upserted_users(named, accounts).subtract(named))
         emails = accounts.select("email", "id", "stored_id", "record_count")
-        replaced = Deletion.of(changed.select("id").join(named, "id", "semi"))
-        return Change(delete={"users": replaced}, append={"users": changed, UPLOADED_EMAILS: emails})
+        return upsert(named, accounts) | Change(append={UPLOADED_EMAILS: emails})
 
     return [
         commit_batches(latest_values(valid), store, "user_import", plan, "update", interval),

@@ -5,7 +5,8 @@ import pytest
 from rollbook.plans.attendance import corrections, imports
 from rollbook.plans.attendance.incremental import import_new_attendance
 from rollbook.plans.attendance.load import MANIFEST
-from rollbook.sources.store import Change, Store
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store
 from tests.builders import CLUB, contents, emails, files_in, person, post, requests, rows, upload
 
 JUNE_1 = date(2024, 6, 1)

@@ -9,7 +9,9 @@ import pytest
 from rollbook.plans.attendance import backout, imports, incremental, ledger, scripts
 from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS
 from rollbook.plans.references import highest_ids
-from rollbook.sources.store import Change, Store
+from rollbook.sources.changes import Change
+from rollbook.sources.id_ranges import ROWS_PER_RANGE, range_of
+from rollbook.sources.store import Store
 from tests.builders import CLUB, contents, frame, post, rows, upload
 
 WORKOUT = [post(1, "Q"), post(2, "Co-Q"), post(3)]
@@ -54,6 +56,18 @@ def test_backing_out_restores_the_tables_once_and_frees_no_id(spark, imported, s
     assert store.version == version
 
 
+def test_a_backout_rewrites_only_the_partitions_that_hold_its_run(own_session, make_store):
+    uploads = [record for file_id in range(1, 5) for record in upload(file_id, *WORKOUT)]
+    root = make_store(**CLUB, event_instances=[(1,)], attendance=[(1, 1, 1)], post_rows=uploads).root
+    store = Store(own_session({ROWS_PER_RANGE: "3"}), root)
+    before = imports.import_files(store.tables["post_rows"], store, commit=True).tables
+    after = backout.back_out_files(files(store.spark, 2), store, commit=True).tables
+    for table in MANIFEST_COLUMNS:
+        (rewritten,) = set(before.files[table].folders) - set(after.files[table].folders)
+        assert len(before.files[table].folders) == 5 and range_of(rewritten) == range(5, 8)
+    assert rows(after["attendance"], "id") == [(n,) for n in (1, 2, 3, 4, *range(8, 14))]
+
+
 def test_a_backout_that_would_orphan_later_rows_is_refused(spark, store):
     late_row = frame(spark, "id BIGINT, event_instance_id BIGINT, user_id BIGINT", [(5_000, 2, 6)])
     store.commit(Change(append={"attendance": late_row}))

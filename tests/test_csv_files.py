@@ -2,11 +2,15 @@
 
 import csv
 import io
+from functools import partial
 from random import Random
 
 import pytest
 
-from rollbook.sources.csv_files import list_files, read_csv_records, read_uploads
+from rollbook.sources import csv_ranges
+from rollbook.sources.csv_files import read_csv_records, read_uploads
+from rollbook.sources.csv_ranges import ByteRange
+from rollbook.sources.listing import list_files
 from rollbook.sources.text_files import INLINE_BYTES, write_csv_folder, write_named_csv_files
 from tests.builders import frame, rows
 
@@ -40,7 +44,7 @@ def test_records_equal_pythons_wherever_a_file_is_split(spark, tmp_path, range_b
     for number, content in files.items():
         (tmp_path / f"{number}.csv").write_bytes(content)
 
-    records = read_csv_records(spark, list_files(spark, str(tmp_path)), [], whole_records=True, range_bytes=range_bytes)
+    records = read_csv_records(list_files(spark, str(tmp_path)), [], whole_records=True, range_bytes=range_bytes)
 
     assert rows(records.select("file_id", "header").distinct()) == [(n, parsed(files[n])[0]) for n in files]
     found = rows(records, "file_id", "row_idx", "cells")
@@ -70,8 +74,54 @@ def test_a_very_long_cell_comes_back_whole(spark, tmp_path):
 )
 def test_a_file_that_cannot_be_read_faithfully_is_an_error(spark, tmp_path, content, complaint):
     (tmp_path / "1.csv").write_bytes(content)
-    with pytest.raises(Exception, match=complaint):
-        read_uploads(spark, str(tmp_path), ["a"])
+    with pytest.raises(Exception, match=f"1.csv cannot be read: .*{complaint}"):
+        read_csv_records(list_files(spark, str(tmp_path)), ["a"]).collect()
+
+
+@pytest.mark.parametrize("range_bytes", [7, 10**6])
+def test_an_unreadable_upload_fails_alone_and_passes_no_record_on(spark, tmp_path, range_bytes):
+    sound = b"a\n" + b"record\n" * 9
+    files = [sound, sound + b'"open\n' + sound, sound + b"M\xf6bius\n" + sound, b'a\n"open\n' + sound + b"\xe9", b""]
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    records, sources = read_uploads(spark, str(tmp_path), ["a"], range_bytes=range_bytes)
+    assert rows(records, "file_id", "row_idx") == [(0, row_idx) for row_idx in range(1, 10)]
+    assert rows(sources, "file_id", "header", "record_count", "problem", "cause") == [
+        (0, ["a"], 9, None, None),
+        (1, None, None, "bad_quotes", "a quoted cell is never closed"),
+        (2, None, None, "bad_encoding", "byte 0xF6 at offset 66 is not UTF-8"),
+        (3, None, None, "bad_encoding", "byte 0xE9 at offset 73 is not UTF-8"),
+        (4, [], 0, None, None),
+    ]
+
+
+def test_the_quote_states_of_a_range_equal_pythons(tmp_path):
+    draw, path = Random(0), tmp_path / "range.csv"
+    for _ in range(1_000):
+        text = "".join(draw.choices(['"', '"', ",", "\n", "\r", "_"], k=draw.randint(1, 12)))
+        path.write_bytes(text.encode())
+        cases = [parsed(f"{opening}{text}\nprobe".encode()) for opening in ("", '"')]
+        outcomes = ByteRange(path.as_uri(), len(text), 0, len(text)).outcomes()
+        assert list(outcomes) == [(len(records) - 1, records[-1] != ["probe"]) for records in cases], text
+
+
+@pytest.mark.parametrize("content", [b"x" * 200_000, b'"' + b"x\n" * 1_000 + b'"', None], ids=["line", "cell", "gone"])
+def test_a_task_reports_what_it_cannot_hold_or_open(tmp_path, monkeypatch, request, content):
+    request.addfinalizer(partial(csv.field_size_limit, csv.field_size_limit()))
+    monkeypatch.setattr(csv_ranges, "LONGEST_CELL", 1_000)
+    if content:
+        (tmp_path / "1.csv").write_bytes(content)
+    with pytest.raises(csv_ranges.Unreadable, match="oversized" if content else "inaccessible"):
+        list(ByteRange((tmp_path / "1.csv").as_uri(), len(content or b""), 0, 10).records(starts_open=False))
+
+
+def test_digits_in_names_count_as_numbers_and_no_file_is_listed_twice(spark, tmp_path):
+    names = ["09.csv", "9.csv", "10.csv", f"{10**30}.csv", "extra.csv", "week 2/deep/b.csv", "week 11/a.csv"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("a\n")
+    listing = list_files(spark, [str(tmp_path / "week 2"), str(tmp_path), str(tmp_path / "*9.csv")])
+    assert rows(listing.files, "file_id", "name") == list(enumerate(names, 1))
 
 
 def test_missing_uploads_are_an_error(spark, tmp_path):

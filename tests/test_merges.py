@@ -6,7 +6,8 @@ from rollbook.plans.merges import folding, jobs, rules
 from rollbook.plans.merges.requests import judge, verdicts
 from rollbook.plans.references import highest_ids
 from rollbook.schema import INPUT_TABLES
-from rollbook.sources.store import Change, Store
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store
 from tests.builders import CLUB, contents, emails, files_in, frame, requests, rows
 
 # Users 2 and 3 go into 1. The request to merge 1 into 4 conflicts with that, and would pass once it has been applied.

@@ -9,7 +9,8 @@ from rollbook.plans.attendance import load
 from rollbook.plans.attendance.checks import inspect_uploads
 from rollbook.plans.catalog import QUERIES
 from rollbook.plans.expected import expected_sql
-from rollbook.sources.store import Change, Store
+from rollbook.sources.changes import Change
+from rollbook.sources.store import Store
 from tests.builders import (
     CLUB,
     NO_BROADCAST,

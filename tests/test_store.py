@@ -6,7 +6,9 @@ from urllib.parse import urlparse
 import pytest
 
 from rollbook.scratch import distill, materialize, release, scratch_scope, shared_folder
-from rollbook.sources.store import Change, ConcurrentCommit, Deletion, Rehearsal, Store, open_store
+from rollbook.sources.changes import Change
+from rollbook.sources.id_ranges import ROWS_PER_RANGE, range_of
+from rollbook.sources.store import ConcurrentCommit, Rehearsal, Store, open_store
 from tests.builders import CLUB, files_in, frame, rows
 
 
@@ -20,7 +22,7 @@ def ids(spark, *values):
 
 
 def without_orgs(spark, *values):
-    return {"orgs": Deletion.of(ids(spark, *values))}
+    return {"orgs": ids(spark, *values)}
 
 
 def test_a_commit_shows_all_its_tables_and_earlier_versions_stay_readable(spark, store):
@@ -52,8 +54,15 @@ def test_a_deletion_rewrites_only_the_folders_it_touches(spark, store):
     assert original in store.tables.files["orgs"].folders and appended not in store.tables.files["orgs"].folders
 
 
-def test_a_deletion_leaves_the_other_files_of_a_folder_and_the_plan_does_not_grow(spark, store):
-    store.commit(Change(replace={"orgs": spark.range(40, numPartitions=4)}))
+def in_ranges_of_ten(own_session, store, orgs):
+    store.commit(Change(replace={"orgs": orgs}))
+    arranged = Store(own_session({ROWS_PER_RANGE: "10"}), store.root)
+    arranged.compact(["orgs"])
+    return arranged
+
+
+def test_a_deletion_leaves_the_other_id_ranges_and_the_plan_does_not_grow(spark, own_session, store):
+    store = in_ranges_of_ten(own_session, store, spark.range(40))
     original = set(store.tables["orgs"].inputFiles())
     for number in range(5):
         store.commit(Change(delete=without_orgs(spark, number), append={"orgs": ids(spark, 100 + number)}))
@@ -62,6 +71,29 @@ def test_a_deletion_leaves_the_other_files_of_a_folder_and_the_plan_does_not_gro
     assert rows(store.tables["orgs"]) == [(n,) for n in [*range(5, 40), *range(100, 105)]]
 
 
+def test_ranges_follow_the_rows_however_far_apart_their_ids_lie(spark, own_session, store):
+    scattered = [-(2**63), 1, 2, *range(5 * 10**9, 5 * 10**9 + 30), *[3**power for power in range(33, 39)], 2**63 - 1]
+    store = in_ranges_of_ten(own_session, store, ids(spark, *scattered).selectExpr("id", "'old' AS name"))
+    before = store.tables.files["orgs"].folders
+    renamed = ids(spark, 2**63 - 1).selectExpr("id", "'new' AS name")
+    store.commit(Change(delete=without_orgs(spark, -(2**63), None), update={"orgs": renamed}))
+
+    after = store.tables.files["orgs"].folders
+    assert len(before) == len(after) == 4 and len(set(before) & set(after)) == 2
+    for folder in after:
+        held = [row.id for row in spark.read.parquet(folder).collect()]
+        assert 8 <= len(held) <= 12 and all(value in range_of(folder) for value in held)
+    assert rows(store.tables["orgs"]) == [*[(value, "old") for value in scattered[1:-1]], (2**63 - 1, "new")]
+
+
+def test_a_table_can_lose_all_its_partitions_and_be_filled_again(spark, own_session, store):
+    store = in_ranges_of_ten(own_session, store, spark.range(20))
+    store.commit(Change(delete={"orgs": spark.range(20)}, append={"orgs": spark.range(0)}))
+    assert store.tables.files["orgs"].folders == [] and rows(Store(spark, store.root).tables["orgs"]) == []
+    store.commit(Change(delete=without_orgs(spark, 3), append={"orgs": ids(spark, 3)}))
+    assert rows(store.tables["orgs"]) == [(3,)]
+
+
 def test_a_rehearsal_shows_what_a_commit_would_and_writes_nothing(spark, store):
     change, untouched = Change(delete=without_orgs(spark, 7), append={"orgs": ids(spark, 9)}), files_in(store.root)
     rehearsal = Rehearsal(store)

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.plans.attendance.backout import rows_left
-from rollbook.sources.store import Change, Store
+from rollbook.sources.id_ranges import ROWS_PER_RANGE
+from rollbook.sources.store import Store
 from rollbook.streaming import attendance, org_merges, users
 from rollbook.streaming.runner import await_all, read_arrivals, stream_folder
 from tests.builders import CLUB, NOON, emails, person, post, requests, rows, upload, write_table
@@ -88,9 +89,10 @@ def test_an_older_user_record_fills_gaps_but_overwrites_nothing_and_ids_stay(spa
     assert rows(quarantine, "file_id", "failed_check") == [(1, "unknown_region"), (2, "required")]
 
 
-def test_twenty_batches_rewrite_only_the_file_of_the_user_they_change(spark, make_store, tmp_path):
-    store = make_store(**CLUB)
-    store.commit(Change(replace={"users": store.tables["users"].repartitionByRange(3, "id")}))
+def test_twenty_batches_rewrite_only_the_range_of_the_user_they_change(own_session, make_store, tmp_path):
+    spark = own_session({ROWS_PER_RANGE: "2"})
+    store = Store(spark, make_store(**CLUB).root)
+    store.compact(["users"])
     original = set(store.tables["users"].inputFiles())
     for n in range(20):
         records = upload(n, person(emails(1), nickname=f"Take {n}"), person(emails(6), nickname="Nick 6"))

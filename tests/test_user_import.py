@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.plans.users import exports, imports
 from rollbook.plans.users.upsert import latest_values
 from rollbook.schema import INPUT_TABLES
-from rollbook.sources.store import Change
+from rollbook.sources.changes import Change
 from tests.builders import CLUB, contents, emails, frame, person, rows, upload
 
 STORED = [(1, "Old", "Ada", "Lind", emails(1), 2, "inactive"), (2, "Twin", None, None, emails(1), 2, "active")]
