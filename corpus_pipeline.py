@@ -24,7 +24,7 @@ from rollbook.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop texts that are null, have no letter or fit none well.
 
-    A row needs no label to stay. If no row has one, all texts with a letter stay.
+    A row needs no label to stay. If no row has one, all texts with a letter stay. Repeated rows fare alike.
     """
     judged = identify_languages(docs.select("text", F.struct("*").alias("document")), train_language_model(docs))
     return judged.where("NOT rejected").select("document.*")
@@ -39,12 +39,18 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold ten consecutive words of a benchmark item, or a whole shorter one. Null texts stay."""
+    """Drop the rows that hold ten consecutive words of a benchmark item, or a whole shorter one.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, its ``ids``, ``n_tokens`` and whether they decode to its text. A null text has no ids."""
+    """Each row's ``doc_id``, its ``ids``, ``n_tokens`` and whether they decode to its text.
+
+    A null or empty text has no ids, and a repeated row is encoded each time.
+    """
     encoded = encode_texts(docs.select("doc_id", "text"), "byte_bpe_multi_50k.tiktoken", round_trip=True)
     decodes = F.col("decoded") == clean_text().cast("binary")
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), decodes.alias("decodes"))

@@ -4,7 +4,8 @@ An average says nothing about how much evidence went into it, so the logits are
 subwords. That scale is fitted on held-back rows, which makes the score a probability that a threshold can act on.
 
 The languages' shares of the corpus help to choose among them, but stay out of the score: a text that fits none would
-otherwise score the largest share. A softmax cannot say "none" at all, so letters never met in training lower the score.
+otherwise score the largest share. A softmax cannot say "none" at all, so the score also asks how much of a text is
+made of the chosen language's common subwords and of known letters. Held-back texts say how little is too little.
 """
 
 from __future__ import annotations
@@ -12,8 +13,12 @@ from __future__ import annotations
 import io
 import json
 import math
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
-from itertools import product
+from functools import partial
+from itertools import compress, groupby, product
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.ragged import byte_windows, flat_bytes, flat_values, offsets_of, row_sums, struct_rows
+from rollbook.llm.ragged import byte_windows, flat_bytes, flat_values, list_rows, offsets_of, row_sums, struct_rows
 from rollbook.llm.tasks import clean_text, map_texts, with_text_results
 from rollbook.llm.words import GOLDEN, LOW_BYTES, NOT_LETTERS, split_words
 from rollbook.operators.frames import constant
@@ -33,6 +38,10 @@ MOST_LANGUAGES = 1_000
 _SUBWORD_BYTES = np.array([2, 3, 4, 5])
 _HELD_BACK_EVERY = 6
 _DRAW_BITS = 62
+# A language's common subwords are the most frequent ones that make up this share of its texts.
+_COMMON_SHARE = 0.95
+# Chance may make a text fall short of the usual share by this multiple of what this part of the held-back ones do.
+_MARGIN, _WITHIN = 4.0, 0.9
 # The factors and the powers of the subword count among which calibration chooses.
 _SCALES = list(product(np.geomspace(0.01, 4, 27), np.linspace(0, 1, 9)))
 
@@ -41,15 +50,17 @@ _SCALES = list(product(np.geomspace(0.01, 4, 27), np.linspace(0, 1, 9)))
 class Training:
     """The bounds of the sample that a model is fitted on, and the settings of the fit.
 
-    Up to ``sample_rows`` different labelled texts are drawn, an equal share for each language. Together they give about
-    ``examples`` passages of 1 to ``example_words`` words from anywhere in them, each of at most ``example_subwords``
-    subwords. Only those passages are gathered for the gradient descent.
+    Up to ``sample_rows`` different labelled texts are drawn, an equal share for each language. Each is an example,
+    whole, and is gathered as the counts of its subwords' buckets. So that short texts are judged well too, they give
+    about ``examples`` further ones: passages of 1 to ``example_words`` words from anywhere in them.
+
+    A text still fits its language while about ``foreign_share`` of it is something else, such as quotations or code.
     """
 
-    sample_rows: int = 6_000
+    sample_rows: int = 2_400
     examples: int = 24_000
     example_words: int = 32
-    example_subwords: int = 512
+    foreign_share: float = 0.33
     bucket_bits: int = 17
     dimensions: int = 16
     learning_rate: float = 1.0
@@ -58,58 +69,76 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``common`` marks each language's common buckets. ``norms`` has the share of them that is usual in its texts, and
+    the two terms of the squared shortfall that is tolerated: a constant one, and one that falls with the text's length.
+    """
+
     languages: list[str]
     embeddings: np.ndarray
     weights: np.ndarray
     log_priors: np.ndarray
+    common: np.ndarray
+    norms: np.ndarray
     scale: tuple[float, float]
     training: Training
-    letters: str | None = None
+    letters: str
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """One row per text and one column per language, given the languages' shares of the corpus."""
-        return np.exp(_log_softmax(self._logits(texts) + self.log_priors))
+        """One row per text and one column per language, given the languages' shares of the corpus.
+
+        As far as a text fits no language, it speaks for none of them.
+        """
+        logits, _, fit = self._read(texts)
+        return fit[:, None] * np.exp(_log_softmax(logits + self.log_priors)) + (1 - fit[:, None]) / len(self.languages)
 
     def choose(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of each text's likeliest language, and a score for it that rests on the text alone."""
-        logits = self._logits(texts)
-        choice = (logits + self.log_priors).argmax(axis=1)
-        return choice, np.exp(_log_softmax(logits))[np.arange(len(texts)), choice] * self._learned_share(texts)
+        logits, choice, fit = self._read(texts)
+        return choice, np.exp(_log_softmax(logits))[np.arange(len(texts)), choice] * fit * self._learned_share(texts)
 
     def _learned_share(self, texts: pa.Array) -> np.ndarray:
-        """The share of each text's letters that are among ``letters``; 1 if the model was saved without those."""
-        shares = np.ones(len(texts))
-        if self.letters is not None:
-            lowered = pc.utf8_lower(texts)
-            has_others = pc.match_substring_regex(lowered, rf"[^\PL{self.letters}]")
-            own = pc.replace_substring_regex(lowered.filter(has_others), r"\PL+", "")
-            learned = pc.replace_substring_regex(own, rf"[^\PL{self.letters}]+", "")
-            shares[np.asarray(has_others, bool)] = pc.utf8_length(learned).to_numpy() / pc.utf8_length(own).to_numpy()
+        """The share of each text's letters that are among ``letters``."""
+        shares, lowered = np.ones(len(texts)), pc.utf8_lower(texts)
+        has_others = pc.match_substring_regex(lowered, rf"[^\PL{self.letters}]")
+        own = pc.replace_substring_regex(lowered.filter(has_others), r"\PL+", "")
+        learned = pc.replace_substring_regex(own, rf"[^\PL{self.letters}]+", "")
+        shares[np.asarray(has_others, bool)] = pc.utf8_length(learned).to_numpy() / pc.utf8_length(own).to_numpy()
         return shares
 
-    def _logits(self, texts: pa.Array) -> np.ndarray:
-        """Calibrated, and without the priors. All words count, but each different one is embedded once."""
+    def _read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The calibrated logits without the priors, the likeliest language, and how well the text fits that one.
+
+        The fit is 1 for a usual share of common subwords, and a half at the tolerated shortfall. All words count, but
+        each different one is embedded once.
+        """
         words, offsets = _letter_words(texts)
         coded = pc.dictionary_encode(words)
         word_numbers = coded.indices.to_numpy().astype(np.int64)
         buckets, word_offsets = _subwords(coded.dictionary, self.training.bucket_bits)
-        counts = np.maximum(1, row_sums(np.diff(word_offsets)[word_numbers], offsets))[:, None]
-        word_vectors = (row_sums(dimension[buckets], word_offsets) for dimension in self.embeddings)
-        sums = np.column_stack([row_sums(dimension[word_numbers], offsets, np.float64) for dimension in word_vectors])
-        evidence = np.minimum(counts, self.training.example_subwords)
-        return _scaled(sums / counts @ self.weights, evidence, self.scale)
+        counts = np.maximum(1, row_sums(np.diff(word_offsets)[word_numbers], offsets))
+
+        def average(by_bucket: np.ndarray) -> np.ndarray:
+            by_word = row_sums(by_bucket[buckets], word_offsets, np.float32)
+            return row_sums(by_word[word_numbers], offsets, np.float64) / counts
+
+        averages = np.column_stack([average(dimension) for dimension in self.embeddings])
+        logits = _scaled(averages @ self.weights, counts[:, None], self.scale)
+        choice, shares = (logits + self.log_priors).argmax(axis=1), np.zeros(len(texts))
+        for language in np.unique(choice):
+            np.copyto(shares, average(self.common[language]), where=choice == language)
+        return logits, choice, np.clip(2 - 1.5 * _shortfall(shares, counts, self.norms[choice].T), 0, 1)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new file, for corpora that have no labels of their own."""
         content, settings = io.BytesIO(), json.dumps([self.languages, self.scale, asdict(self.training), self.letters])
-        np.savez(content, self.embeddings, self.weights, self.log_priors, settings)
+        np.savez(content, self.embeddings, self.weights, self.log_priors, self.common, self.norms, settings)
         SharedPath(spark, path).create_bytes(content.getvalue())
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> LanguageModel:
         *arrays, settings = np.load(io.BytesIO(SharedPath(spark, path).read_bytes())).values()
-        languages, scale, training, *letters = json.loads(settings.item())
-        return LanguageModel(languages, *arrays, tuple(scale), Training(**training), *letters)
+        languages, scale, training, letters = json.loads(settings.item())
+        return LanguageModel(languages, *arrays, tuple(scale), Training(**training), letters)
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel | None:
@@ -123,36 +152,21 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} different values.")
     if not languages:
         return None
-    sizes = {language.lang: language.size for language in languages}
-    examples = _draw_examples(labelled, languages, training).combine_chunks()
-    # Arrow would otherwise keep the memory of the examples' unsorted copies for as long as the application runs.
+    model = _fit(_draw_examples(labelled, languages, training), {own.lang: own.size for own in languages}, training)
+    # Arrow would otherwise keep the memory of the examples for as long as the application runs.
     pa.default_memory_pool().release_unused()
-    buckets, offsets = flat_values(examples["buckets"].chunk(0))
-    bags = np.split(buckets, offsets[1:-1])
-    labels = pc.index_in(examples["lang"], pa.array(list(sizes))).to_numpy()
-    held_back = examples["rank"].to_numpy() % _HELD_BACK_EVERY == 0
-    embeddings, weights = _descend(bags, labels, np.flatnonzero(~held_back), len(sizes), training)
-
-    scale = (1.0, 0.0)
-    if held_back.any():
-        logits = np.array([embeddings[bags[index]].mean(axis=0) for index in np.flatnonzero(held_back)]) @ weights
-        scale = _calibrate(logits, np.diff(offsets)[held_back, None], labels[held_back])
-    if len(sizes) <= training.dimensions:
-        # Both layers are linear, so they can be multiplied out where that leaves fewer numbers to sum per subword.
-        embeddings, weights = embeddings @ weights, np.eye(len(sizes))
-    # The sample evens the languages out; the priors put their true shares back.
-    log_priors = np.log(np.array(list(sizes.values())) / np.bincount(labels, minlength=len(sizes)))
-    letters = "".join(sorted(set().union(*examples["letters"].drop_null().to_pylist())))
-    return LanguageModel(list(sizes), np.ascontiguousarray(embeddings.T), weights, log_priors, scale, training, letters)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.6) -> DataFrame:
     """Add the likeliest language of each whole ``text`` as ``lang_pred``, its ``score``, and ``rejected``.
 
-    The score is that language's probability before the priors, times the share of the text's letters met in training.
-    A text is rejected if its score is below ``min_score``; of equally likely languages the first by name wins. A text
-    that is null or has no letter is ``und`` with score 0, and rejected. Without a model the other texts are ``und``
-    too, but not rejected. Every row stays with its other columns; those of the new names are replaced.
+    The score is that language's probability before the priors, lowered if the text has too few of its common subwords
+    or has letters never met in training. A text is rejected if its score is below ``min_score``; of equally likely
+    languages the first by name wins. A text that is null or has no letter is ``und`` with score 0, and rejected.
+    Without a model the other texts are ``und`` too, but not rejected. Every row stays, also a repeated one, with its
+    other columns; those of the new names are replaced. No rows give no rows. A very long text takes some tens of times
+    its size in one task's memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = pa.array([UNDETERMINED, *(model.languages if model else [])])
@@ -184,11 +198,21 @@ def _subwords(words: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray
     return grams.view(np.int64), offsets_of(np.maximum(0, lengths[:, None] - _SUBWORD_BYTES + 1).sum(axis=1))
 
 
-def _draw_examples(labelled: DataFrame, languages: list[Row], training: Training) -> pa.Table:
-    """The subword ``buckets`` of each passage, with its ``lang`` and the ``rank`` of its text within that language.
+class _Example(NamedTuple):
+    """The different ``buckets`` of a text or passage with their ``counts``, and the text's ``rank`` in its language."""
 
-    The first passage of each text also has the different ``letters`` of the whole text.
-    """
+    lang: str
+    rank: int
+    letters: str
+    buckets: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def shares(self) -> np.ndarray:
+        return (self.counts / self.counts.sum()).astype(np.float32)
+
+
+def _draw_examples(labelled: DataFrame, languages: list[Row], training: Training) -> list[_Example]:
     quota = max(1, training.sample_rows // len(languages))
     passages_per_text = math.ceil(training.examples / sum(min(language.different, quota) for language in languages))
     # The texts with the lowest draws are taken. Draws are uniform, so a bound lets a few more than the quota pass.
@@ -199,33 +223,96 @@ def _draw_examples(labelled: DataFrame, languages: list[Row], training: Training
     is_drawn = F.col("draw") <= constant(bounds, "MAP<STRING, BIGINT>")[F.col("lang")]
     sample = labelled.where(is_drawn).dropDuplicates(["lang", "draw"])
 
-    def passages(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, offsets = _letter_words(batch["text"])
-        buckets, word_offsets = _subwords(words, training.bucket_bits)
-        bags = []
-        for first, stop, draw in zip(offsets[:-1], offsets[1:], batch["draw"].to_pylist()):
-            random = np.random.default_rng(draw)
-            lengths = ((training.example_words + 1) ** random.random(passages_per_text)).astype(int)
-            starts = random.integers(first, np.maximum(first, stop - lengths), endpoint=True)
-            for start, end in zip(word_offsets[starts], word_offsets[np.minimum(starts + lengths, stop)]):
-                bag, most = buckets[start:end], training.example_subwords
-                bags.append(bag if len(bag) <= most else random.choice(bag, most))
-        texts = batch.select(["lang", "draw"]).take(np.repeat(np.arange(len(batch)), passages_per_text))
-        lowered, letters = pc.utf8_lower(batch["text"]).to_pylist(), [None] * len(bags)
-        letters[::passages_per_text] = ["".join(filter(str.isalpha, set(text))) for text in lowered]
-        texts = texts.append_column("letters", pa.array(letters, pa.string()))
-        return texts.append_column("buckets", pa.array(bags).cast(pa.list_(pa.int32())))
-
-    schema = "lang STRING, draw BIGINT, letters STRING, buckets ARRAY<INT>"
-    drawn_passages = map_texts(sample, passages, schema, ["lang", "draw"])
-    examples = drawn_passages.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
-    labels = pc.dictionary_encode(examples["lang"].combine_chunks()).indices.to_numpy()
-    ranks = (np.arange(len(examples)) - np.searchsorted(labels, labels)) // passages_per_text + 1
-    return examples.append_column("rank", pa.array(ranks)).filter(ranks <= quota)
+    schema = "lang STRING, draw BIGINT, letters STRING, buckets ARRAY<INT>, counts ARRAY<INT>"
+    bags = map_texts(sample, partial(_bags, training, passages_per_text), schema, ["lang", "draw"], slice_bytes=1 << 18)
+    return _lowest_draws(bags.toArrow(), quota)
+
+
+def _bags(training: Training, passages: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """For each text, the counted buckets of all its subwords with its ``letters``, and then those of its passages."""
+    words, offsets = _letter_words(batch["text"])
+    buckets, word_offsets = _subwords(words, training.bucket_bits)
+    bags = []
+    for first, stop, draw in zip(offsets[:-1], offsets[1:], batch["draw"].to_pylist()):
+        random = np.random.default_rng(draw)
+        lengths = ((training.example_words + 1) ** random.random(passages)).astype(int)
+        starts = random.integers(first, np.maximum(first, stop - lengths), endpoint=True)
+        for start, end in [(first, stop), *zip(starts, np.minimum(starts + lengths, stop))]:
+            bags.append(np.unique(buckets[word_offsets[start] : word_offsets[end]], return_counts=True))
+    letters, bounds = [""] * len(bags), offsets_of([len(own) for own, _ in bags])
+    letters[:: 1 + passages] = ["".join(filter(str.isalpha, set(own))) for own in pc.utf8_lower(batch["text"]).tolist()]
+    texts = batch.select(["lang", "draw"]).take(np.repeat(np.arange(len(batch)), 1 + passages))
+    different, counts = (list_rows(np.concatenate(part).astype(np.int32), bounds) for part in zip(*bags))
+    origins = {"lang": texts["lang"], "draw": texts["draw"]}
+    return pa.record_batch({**origins, "letters": letters, "buckets": different, "counts": counts})
+
+
+def _lowest_draws(bags: pa.Table, quota: int) -> list[_Example]:
+    """The examples of each language's first ``quota`` texts by their draw. They are views of the table, not copies."""
+    rows = []
+    for batch in bags.to_batches():
+        lists = [np.split(values, offsets[1:-1]) for values, offsets in map(flat_values, batch.columns[3:])]
+        rows += zip(*[column.to_pylist() for column in batch.columns[:3]], *lists)
+    return [
+        _Example(lang, rank, *row[2:])
+        for lang, own in groupby(sorted(rows, key=itemgetter(0, 1)), itemgetter(0))
+        for rank, (_, text) in zip(range(1, quota + 1), groupby(own, itemgetter(1)))
+        for row in text
+    ]
+
+
+def _fit(examples: list[_Example], sizes: dict[str, int], training: Training) -> LanguageModel:
+    labels = pc.index_in(pa.array([example.lang for example in examples]), pa.array(list(sizes))).to_numpy()
+    held_back = np.array([example.rank % _HELD_BACK_EVERY == 0 for example in examples])
+    evidence = np.array([example.counts.sum() for example in examples])
+    embeddings, weights = _descend(examples, labels, np.flatnonzero(~held_back), len(sizes), training)
+    if len(sizes) <= training.dimensions:
+        # Both layers are linear, so they can be multiplied out where that leaves fewer numbers to sum per subword.
+        embeddings, weights = embeddings @ weights, np.eye(len(sizes))
+
+    scale = (1.0, 0.0)
+    if held_back.any():
+        averages = np.array([example.shares @ embeddings[example.buckets] for example in compress(examples, held_back)])
+        scale = _calibrate(averages @ weights, evidence[held_back, None], labels[held_back])
+    common, norms = [], []
+    for own in (labels == language for language in range(len(sizes))):
+        common.append(_common_buckets(compress(examples, own & ~held_back), training.bucket_bits))
+        shares = [example.shares @ common[-1][example.buckets] for example in compress(examples, own & held_back)]
+        norms.append(_norms(np.array(shares), evidence[own & held_back], training.foreign_share))
+    # The sample evens the languages out; the priors put their true shares back.
+    log_priors = np.log(np.array(list(sizes.values())) / np.bincount(labels, minlength=len(sizes)))
+    letters = "".join(sorted(set().union(*[example.letters for example in examples])))
+    arrays = np.ascontiguousarray(embeddings.T), weights, log_priors, np.array(common), np.array(norms)
+    return LanguageModel(list(sizes), *arrays, scale, training, letters)
+
+
+def _common_buckets(examples: Iterable[_Example], bucket_bits: int) -> np.ndarray:
+    """Every whole text has the same weight, so that one long list of codes cannot become typical."""
+    mass = np.zeros(1 << bucket_bits)
+    for example in examples:
+        if example.letters:
+            mass[example.buckets] += example.shares
+    descending = np.sort(mass)[::-1]
+    return mass >= descending[np.searchsorted(descending.cumsum(), _COMMON_SHARE * mass.sum())]
+
+
+def _norms(shares: np.ndarray, evidence: np.ndarray, foreign_share: float) -> np.ndarray:
+    """One language's row of ``LanguageModel.norms``. Without held-back texts no share is too low."""
+    if not len(shares):
+        return np.array([0.0, 1.0, 1.0])
+    usual = np.median(shares[evidence >= np.quantile(evidence, 0.9)])
+    spread = _MARGIN * np.quantile(_shortfall(shares, evidence, np.array([usual, 0, 1])), _WITHIN)
+    return np.array([usual, (foreign_share * usual) ** 2, max(1.0, spread**2)])
+
+
+def _shortfall(shares: np.ndarray, evidence: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """How far each share lies below the usual one, in units of what is tolerated for so many subwords."""
+    usual, constant_term, falling_term = norms
+    return np.maximum(0, usual - shares) / np.sqrt(constant_term + falling_term / evidence)
 
 
 def _descend(
-    bags: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray, classes: int, training: Training
+    examples: list[_Example], labels: np.ndarray, chosen: np.ndarray, classes: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """One pass of stochastic gradient descent on the cross-entropy, with a rate that falls to zero."""
     random = np.random.default_rng(training.seed)
@@ -233,8 +320,8 @@ def _descend(
     weights = random.standard_normal((training.dimensions, classes), np.float32)
     rates = np.linspace(training.learning_rate, 0, len(chosen), endpoint=False, dtype=np.float32)
     for index, rate in zip(random.permutation(chosen), rates):
-        buckets, repeats = np.unique(bags[index], return_counts=True)
-        shares, rows = (repeats / len(bags[index])).astype(np.float32), embeddings[buckets]
+        buckets, shares = examples[index].buckets, examples[index].shares
+        rows = embeddings[buckets]
         average = shares @ rows
         step = rate * np.exp(_log_softmax(average @ weights))
         step[labels[index]] -= rate

@@ -61,5 +61,11 @@ def test_the_clean_documents_come_out_as_tokens(spark, corpus):
     assert rows(decoded, "doc_id", "decoded", "decodes AND n_tokens = size(ids)") == expected
 
 
+def test_null_empty_and_repeated_rows_are_all_encoded(spark, corpus):
+    docs = read_table(spark, corpus[0], "documents").where("doc_id IN (0, 40, 41)")
+    encoded = rows(corpus_pipeline.encode(spark, docs, corpus[0]), "doc_id", "n_tokens > 0", "decodes")
+    assert encoded == [(0, True, True), (0, True, True), (40, False, True), (41, False, True)]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path, [], ["an item"]))) == []

@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 from dataclasses import replace
 
@@ -68,6 +69,26 @@ def test_unlearned_scripts_are_rejected_at_any_corpus_size_and_mix(spark, sizes)
     assert all(row.lang_pred == row.lang and not row.rejected for row in judged if row.lang in learned)
 
 
+@pytest.mark.parametrize("learned", ["en", "de es fr", "en es fr", "de en fr", "de en es"])
+def test_unlearned_languages_and_random_letters_are_rejected_in_a_learned_script(spark, data_dir, learned):
+    docs = queries.read_table(spark, str(data_dir / "sf0.1"), "documents")
+    training = docs.where(F.col("lang").isin(learned.split()) & (F.col("doc_id") % 4 == 0))
+    partial = train_language_model(training, Training(examples=6_000))
+    draw, unseen = random.Random(0), [row for row in stored_rows(data_dir / "sf0.1") if row["doc_id"] % 4 == 1]
+    noise = ["".join(draw.choices(string.ascii_lowercase + 5 * " ", k=300)) for _ in range(50)]
+    for lang in ["de", "en", "es", "fr", None]:
+        texts = [row["text"] for row in unseen if row["lang"] == lang] or noise
+        kept = np.mean(partial.choose(pa.array(texts))[1] >= 0.6)
+        assert kept >= 0.98 if lang in learned.split() else kept <= 0.1, lang
+
+
+def test_every_word_of_a_sampled_text_is_learned(spark):
+    stored = [("a", "aaa " * 20_000 + "qrst"), ("b", "bbb " * 20_000 + "wxyz")]
+    small = train_language_model(frame(spark, LABELLED, stored), Training(examples=2))
+    assert (small.probabilities(pa.array(["qrst", "wxyz"])) != 0.5).all()
+    assert (small.probabilities(pa.array(["klmn"])) == 0.5).all()
+
+
 def test_the_shares_choose_the_language_but_do_not_raise_its_score(spark, model):
     log_priors = np.log([0.05, 0.05, 0.8, 0.1])
     undecided = replace(model, embeddings=np.zeros_like(model.embeddings), log_priors=log_priors)
