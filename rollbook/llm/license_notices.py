@@ -36,6 +36,7 @@ _DECLARATIONS = [
     *[("EPL-2.0", f"Eclipse Public License {prefix}2.0") for prefix in ["", "v", "v. ", "Version "]],
     ("GFDL", "GNU Free Documentation License"),
     ("GPL", "terms of the GNU General Public License as published"),
+    ("GPL", "GNU General Public License, version 1"),
     ("GPL-2.0", "GNU General Public License, version 2"),
     ("GPL-3.0", "GNU General Public License, version 3"),
     *[(f"GPL-{n}.0", f"GNU {name} v{n}") for n in [2, 3] for name in ["General Public License", "GPL"]],
@@ -45,6 +46,7 @@ _DECLARATIONS = [
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     ("LGPL", "GNU Lesser General Public License"),
+    ("LGPL", "GNU Library General Public License"),
     ("MIT", "under the MIT License"),
     (
         "MIT",
@@ -60,7 +62,7 @@ _DECLARATIONS = [
     *[(f"CC-{code}-{version}", f"Commons {name} {version}") for code, version, name, _ in _CREATIVE_COMMONS_VERSIONS],
 ]
 
-# A family's name, such as LGPL, begins the tags of all its members. Where some have their own names, these are the rest.
+# A family's name, such as LGPL, begins the tags of all its members. Where some have own names, these are the rest.
 _OTHER_MEMBERS = {"BSD": ["BSD-1-Clause", "BSD-4-Clause"], "GPL": ["GPL-1.0"]}
 _TAGS = [
     (name, f"SPDX-License-Identifier: [[{tag}]]")
@@ -187,3 +189,19 @@ _HEADERS_AND_TEXTS = [
 ]
 
 NOTICES: list[tuple[str, str]] = [*_DECLARATIONS, *_TAGS, *_HEADERS_AND_TEXTS]
+
+# The terms and appendices of some licenses name others. These are the words that open such a passage, and those that
+# may close it, lower-cased and without punctuation.
+OWN_TERMS = {
+    "everyone is permitted to copy and distribute verbatim copies of this license document": [
+        "end of terms and conditions",
+        "choose that version for the library",
+        "to permit their use in free software",
+    ],
+    "how to apply these terms to your new": [
+        "public license instead of this license",
+        "that s all there is to it",
+        "how to apply and follow the gnu agpl",
+    ],
+    "mozilla public license version 2 0 1 definitions": ["as defined by the mozilla public license v 2 0"],
+}

@@ -5,7 +5,7 @@ to hold a segment wherever it lies. A copy of a notice with no more shingles cha
 segment with at most its share of the changes. That bounds the similarity of this segment and its window from below,
 and the number of bands is derived from that bound and the tolerated chance of a miss.
 
-Words are runs of letters and digits, so case, punctuation, comment marks and line breaks do not matter.
+Words are runs of Unicode letters and digits, so case, punctuation, comment marks and line breaks do not matter.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from rollbook.llm.license_context import spdx_identifiers, without_mentions
 from rollbook.llm.license_notices import NOTICES
-from rollbook.llm.ragged import offsets_of, owners, runs, struct_rows
+from rollbook.llm.ragged import list_rows, offsets_of, owners, runs, struct_rows
 from rollbook.llm.tasks import per_worker, with_text_results
 from rollbook.llm.words import GOLDEN, NOT_ALPHANUMERIC, gram_starts, hash_grams, hash_words, mix, split_words
 
@@ -43,28 +45,28 @@ def scan_licenses(
     words: int = 3,
     miss_chance: float = 1e-4,
 ) -> DataFrame:
-    """Add the ``matches`` of the ``(license, text)`` notices in each whole ``text``, and their sorted ``licenses``.
+    """Add the ``matches`` of the ``(license, text)`` notices in each whole ``text``, and the licenses that it names.
+
+    ``licenses`` has those that the text declares, and ``mentioned`` the others: those that it names only inside another
+    license's own terms, or to set itself apart from them. Every license in an SPDX expression is a match, and declared.
 
     A match is a stretch at most twice as long as a notice that has ``min_containment`` of its different shingles of
     ``words`` words. It gives the ``license``, that ``containment``, and its ``start`` and ``stop`` in words from 0.
     It must have all shingles of the notice's ``[[marked phrases]]``, which tell nearly equal notices apart.
     Each notice gives its best stretch, the shortest and then the first of equals. A null or empty text has no matches.
-    Every row stays, also a repeated one, with its other columns; those of the new names are replaced.
+    Every row stays, also a repeated one, with its other columns; those of the new names are replaced. No rows give no
+    rows. A very long text takes some tens of times its size in one task's memory.
     """
     if sum(len(text) for _, text in notices) > MOST_NOTICE_CHARACTERS:
         raise ValueError(f"The notices have more than {MOST_NOTICE_CHARACTERS} characters; scan for them in turns.")
     if not 0 < min_containment <= 1 or not 0 < miss_chance < 1:
         raise ValueError("min_containment and miss_chance must lie between 0 and 1.")
-    _, offsets = split_words(pa.array([text for _, text in notices], pa.string()), NOT_ALPHANUMERIC)
+    _, offsets = _split(pa.array([text for _, text in notices], pa.string()))
     if (np.diff(offsets) < words).any():
         raise ValueError(f"Every notice needs at least {words} words.")
     index = per_worker(docs.sparkSession, NoticeIndex, notices, min_containment, words, miss_chance)
-
-    def scan(texts: pa.Array) -> pa.StructArray:
-        return struct_rows(matches=pa.array(index().matches(texts), pa.list_(_MATCH_TYPE)))
-
-    scanned = with_text_results(docs, scan, f"matches ARRAY<{_MATCH}>", slice_bytes=1 << 18)
-    return scanned.withColumn("licenses", F.array_sort(F.array_distinct("matches.license")))
+    fields = f"matches ARRAY<{_MATCH}>, licenses ARRAY<STRING>, mentioned ARRAY<STRING>"
+    return with_text_results(docs, lambda texts: index().scan(texts), fields, slice_bytes=1 << 18)
 
 
 class NoticeIndex:
@@ -81,6 +83,32 @@ class NoticeIndex:
             by_size.setdefault(size, {})[notice] = own
         self.bands = [Bands(size, members, min_containment, miss_chance) for size, members in by_size.items()]
 
+    def scan(self, texts: pa.Array) -> pa.StructArray:
+        """The few texts with a match are scanned again without their mentions; what is left there is declared."""
+        matches, declared = self.matches(texts), [set() for _ in range(len(texts))]
+        if hits := [text for text, own in enumerate(matches) if own]:
+            joined = pc.binary_join(list_rows(*_split(texts.take(hits))), b" ").cast(pa.string())
+            for text, own in zip(hits, self.matches(pa.array(map(without_mentions, joined.to_pylist())))):
+                declared[text] = _most_specific(own)
+        for text in np.flatnonzero(pc.match_substring(texts, "spdx-license-identifier", ignore_case=True)):
+            tagged = self._tagged(texts[text].as_py())
+            declared[text] |= {match[0] for match in tagged}
+            matched = {match[0] for match in matches[text]}
+            matches[text] += [match for match in tagged if match[0] not in matched]
+        mentioned = [_most_specific(own) - names for own, names in zip(matches, declared)]
+        return struct_rows(
+            matches=pa.array(matches, pa.list_(_MATCH_TYPE)),
+            licenses=pa.array(map(sorted, declared), pa.list_(pa.string())),
+            mentioned=pa.array(map(sorted, mentioned), pa.list_(pa.string())),
+        )
+
+    def _tagged(self, text: str) -> list[tuple[str, float, int, int]]:
+        """A match for the first place at which an SPDX expression names each license."""
+        spans = spdx_identifiers(text, self._names)
+        cuts = [0, *(end for span in spans.values() for end in span)]
+        _, places = _split(pa.array([text[start:stop] for start, stop in pairwise([*cuts, len(text)])]))
+        return [(name, 1.0, start, stop) for name, start, stop in zip(spans, places[1::2], places[2::2])]
+
     def matches(self, texts: pa.Array) -> list[list[tuple[str, float, int, int]]]:
         shingled = _Shingled(texts, self._words)
         found: list[list] = [[] for _ in range(len(texts))]
@@ -113,6 +141,20 @@ class NoticeIndex:
         return self._names[notice], count / len(wanted), start, start + length
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]+", " ")
+    return split_words(spaced, NOT_ALPHANUMERIC)
+
+
+def _most_specific(matches: Sequence[tuple[str, float, int, int]]) -> set[str]:
+    """The licenses of the matches. A family, such as GPL, gives way to a member whose match overlaps its own."""
+    return {
+        name
+        for name, _, start, stop in matches
+        if not any(other.startswith(f"{name}-") and first < stop and start < last for other, _, first, last in matches)
+    }
+
+
 def _required_shingles(notice: str, words: int) -> set[tuple[bytes, ...]]:
     if not (marked := _REQUIRED_PHRASE.findall(notice)):
         return set()
@@ -172,7 +214,7 @@ class _Shingled:
     """The shingle ``hashes`` of several texts in order, and the ``offsets`` at which each text's begin."""
 
     def __init__(self, texts: pa.Array, words: int):
-        self._words, self._word_offsets = split_words(texts, NOT_ALPHANUMERIC)
+        self._words, self._word_offsets = _split(texts)
         starts, self.offsets = gram_starts(self._word_offsets, words)
         self.hashes, self._width = hash_grams(hash_words(self._words), words)[starts], words
 

@@ -80,11 +80,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The licenses that each document declares, with the places and containments of their notices as JSON."""
+    """The licenses that each document declares and those it only mentions, with their notices' places as JSON."""
     return scan_licenses(read_table(spark, sf_dir, "documents")).selectExpr(
         "doc_id",
         "CAST(size(licenses) AS BIGINT) AS n_licenses",
         "array_join(licenses, ',') AS licenses",
+        "array_join(mentioned, ',') AS mentioned",
         "array_max(matches.containment) AS best_containment",
         "to_json(matches) AS matches",
     )

@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, random_words, stored_rows
 
 
 def shingles(text):
-    words = re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+    words = "".join(character if character.isalnum() else " " for character in text.lower()).split()
     return list(zip(words, words[1:], words[2:]))
 
 
@@ -22,7 +23,9 @@ def by_brute_force(text, notices):
     for name, notice in notices:
         wanted, reach = set(shingles(notice)), 2 * len(shingles(notice))
         starts = [at for at, shingle in enumerate(own) if shingle in wanted]
-        most = max((len(wanted.intersection(own[at : at + reach])) for at in starts), default=0)
+        marked = {shingle for phrase in re.findall(r"\[\[(.*?)\]\]", notice) for shingle in shingles(phrase)}
+        stretches = [wanted.intersection(own[at : at + reach]) for at in starts]
+        most = max((len(shared) for shared in stretches if marked <= shared), default=0)
         if 5 * most >= 4 * len(wanted):
             yield name, most / len(wanted)
 
@@ -57,6 +60,39 @@ def test_common_wordings_are_found(index, name, text):
     assert {match[0] for match in index.matches(pa.array([text]))[0]} == {name}
 
 
+@pytest.mark.parametrize(
+    "text, declared, mentioned",
+    [
+        ("Released under the “MIT License”.", ["MIT"], []),
+        ("© 2020 Foo—All rights reserved.", ["all-rights-reserved"], []),
+        ("CC BY\N{NON-BREAKING HYPHEN}NC 4.0", ["CC-BY-NC-4.0"], []),
+        ("CC\xa0BY-SA\xa04.0", ["CC-BY-SA-4.0"], []),
+        ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["GPL-3.0", "MIT"], []),
+        ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR Zlib */ ISC", ["GPL-2.0", "Zlib"], []),
+        ("SPDX-License-Identifier:\nnothing", [], []),
+        ("Unlike the GNU Affero General Public License, this is under the MIT License.", ["MIT"], ["AGPL-3.0"]),
+        ("This is not licensed under the MIT License.", [], ["MIT"]),
+        ("Compatible with the Apache License 2.0. Parts are under the Apache License 2.0.", ["Apache-2.0"], []),
+    ],
+)
+def test_declarations_are_told_from_mentions_in_any_typography(index, text, declared, mentioned):
+    (scanned,) = index.scan(pa.array([text])).to_pylist()
+    assert (scanned["licenses"], scanned["mentioned"]) == (declared, mentioned)
+    assert {match["license"] for match in scanned["matches"]} == {*declared, *mentioned}
+
+
+def test_whole_license_texts_declare_only_themselves(index):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("This system keeps no license texts.")
+    names = {"GPL-1": "GPL", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "GFDL-1.3": "GFDL", "MPL-2.0": "MPL-2.0"}
+    names |= {"Apache-2.0": "Apache-2.0", **dict.fromkeys(["LGPL-2", "LGPL-2.1", "LGPL-3"], "LGPL")}
+    texts = {file: (folder / file).read_text() for file in names}
+    bundle = f"{texts['GPL-3']} {texts['MPL-2.0']} The library is under the GNU Lesser General Public License."
+    found = index.scan(pa.array([*texts.values(), bundle])).field("licenses").to_pylist()
+    assert found == [*[[name] for name in names.values()], ["GPL-3.0", "LGPL", "MPL-2.0"]]
+
+
 def test_an_edited_header_is_found_but_not_that_of_another_version(index):
     # The edits are made up for the test.
     edited = (
