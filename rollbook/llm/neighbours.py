@@ -1,25 +1,37 @@
 """Approximate nearest neighbours by inner product, for any number of vectors and queries.
 
-The vectors are hashed into shards and the queries into blocks, both of a bounded size. Each task indexes one shard
-(see ``projected_index``) and searches it for one block; the best of all shards are then ranked together.
+The top of a kd-tree (see ``projected_index``) is fitted on a bounded sample and puts every vector in one cell. A query
+first searches its own cell. What it finds there bounds the distance of anything better, and it goes on only to the
+cells within that reach. Where vectors cluster those are few; where they fill all dimensions evenly they are all.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.projected_index import ProjectedIndex
-from rollbook.scratch import materialize_all
+from rollbook.llm.projected_index import ProjectedIndex, Projection, Router
+from rollbook.llm.ragged import list_rows
+from rollbook.operators.joins import lookup
+from rollbook.scratch import materialize, materialize_all
 from rollbook.session import shuffle_partitions
 from rollbook.shipping import ship_library
 
-# A shard or block holds about this many components, with short vectors counted as 64.
+# A task holds about this many components of vectors, and as many of queries, with short vectors counted as 64.
 PART_COMPONENTS = 1 << 21
+# The top of the tree is fitted on at most about this many components, and within that on so many vectors per cell.
+SAMPLE_COMPONENTS = 1 << 23
+_SAMPLED_PER_CELL, _FEWEST_PER_CELL = 256, 8
 _QUERIES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1 << 19
+_CELL = ["length", "cell"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -32,6 +44,7 @@ def nearest_neighbours(
     skip_own: bool = True,
     seed: int = 0,
     part_components: int = PART_COMPONENTS,
+    sample_components: int = SAMPLE_COMPONENTS,
 ) -> DataFrame:
     """For each query, the ``k`` vectors found with the largest inner product, or all if there are fewer.
 
@@ -40,34 +53,52 @@ def nearest_neighbours(
     with a chance of at least ``confidence``. With ``skip_own``, a query does not find the vector that has its id.
 
     Rows without an id take no part, nor do vectors that are null, zero, or have a null or non-finite component. Rows
-    with one id count once, by their lowest vector. A query meets only vectors of its own length.
+    with one id count once, by their lowest vector. A query meets only vectors of its own length. If either table is
+    empty, so is the result.
     """
     if k < 1 or projections < 2 or projections % 2 or not 0 < confidence < 1:
         raise ValueError("k must be positive, projections even and positive, and confidence between 0 and 1.")
     spark = vectors.sparkSession
     ship_library(spark)
-    vectors, queries = materialize_all(_usable(vectors), _usable(queries))
-    shards, blocks = (_part_count(rows, part_components) for rows in (vectors, queries))
-    # Unlike the shards, the blocks have no effect on the result, so their number may follow the cluster.
-    blocks = max(blocks, spark.sparkContext.defaultParallelism // shards)
-    tasks = min(shards * blocks, shuffle_partitions(spark))
-
-    def in_cells(rows: DataFrame, own_part: str, other_parts: str) -> GroupedData:
-        copies = rows.withColumn("other_part", F.explode(F.expr(other_parts)))
-        cells = copies.selectExpr(*rows.columns, f"{own_part} + other_part AS cell", "size(embedding) AS length")
-        placed = cells.withColumn("task", F.expr(f"CAST(cell % {tasks} AS INT)"))
-        return placed.repartitionById(tasks, "task").groupBy("task", "cell", "length")
+    # Of equal vectors only the k lowest ids can be results, and one more in place of a query's own. Spark applies
+    # such a limit before the shuffle too, so a vector with very many copies never meets them in one task.
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    candidates = _usable(vectors).withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy")
+    vectors, queries = materialize_all(candidates, _usable(queries))
+    settings = {"projections": projections, "confidence": confidence, "seed": seed}
+    fitted = _fit_routers(vectors, partial(Projection, **settings), part_components, sample_components)
+    routers = spark.sparkContext.broadcast(fitted)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _FOUND.empty_table()
-        index = ProjectedIndex(*_matrix(shard), k, projections, confidence, seed)
+        router = routers.value.get(shard["length"][0].as_py())
+        index = ProjectedIndex(*_matrix(shard), k, **settings, longest=router and router.projection.longest)
         turns = (block.slice(first, _QUERIES_AT_ONCE) for first in range(0, len(block), _QUERIES_AT_ONCE))
-        return pa.concat_tables(pa.table(list(index.search(*_matrix(turn), skip_own)), schema=_FOUND) for turn in turns)
-
-    sharded = in_cells(vectors, f"pmod(xxhash64(vec_id), {shards})", f"sequence(0, {shards * blocks - 1}, {shards})")
-    blocked = in_cells(queries, f"pmod(xxhash64(vec_id), {blocks}) * {shards}", f"sequence(0, {shards - 1})")
-    found = sharded.cogroup(blocked).applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+        best = (index.search(*_matrix(turn), skip_own, turn["floor"].to_numpy()) for turn in turns)
+        return pa.concat_tables(pa.table(list(columns), schema=_FOUND) for columns in best)
+
+    def routed(rows: DataFrame, route: Callable) -> DataFrame:
+        if not fitted:
+            return rows.withColumn("cell", F.lit(0))
+
+        @F.arrow_udf("ARRAY<BIGINT>")
+        def cells(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+            return _cells(routers.value, route, embeddings, floors.to_numpy())
+
+        return materialize(rows.withColumn("cell", F.explode_outer(cells("embedding", "floor"))).dropna(subset="cell"))
+
+    vectors, queries = (rows.withColumn("floor", F.lit(-math.inf)) for rows in (vectors, queries))
+    placed, cells = routed(vectors, _own_cell), max([1, *(router.cells for router in fitted.values())])
+    meet = partial(_search_cells, placed, search=search, part_components=part_components, cells=cells)
+    at_home = routed(queries, _home_cell)
+    found = meet(at_home)
+    if fitted:
+        found = materialize(found)
+        last = F.expr(f"IF(count(*) < {k}, NULL, min(score)) AS last")
+        bounded = at_home.join(found.groupBy(F.col("query_id").alias("vec_id")).agg(last), "vec_id", "left")
+        onward = bounded.withColumn("floor", F.coalesce("last", "floor")).withColumnRenamed("cell", "home")
+        found = found.union(meet(routed(onward, Router.within_reach).where("cell <> home")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -76,11 +107,73 @@ def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     named = rows.select(F.col("vec_id").cast("bigint"), "embedding").where("vec_id IS NOT NULL")
     usable = named.where(f"{finite} AND exists(embedding, x -> x <> 0)")
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-
-
-def _part_count(rows: DataFrame, part_components: int) -> int:
-    return math.ceil((rows.selectExpr("sum(greatest(size(embedding), 64))").first()[0] or 1) / part_components)
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("length", F.size("embedding"))
+
+
+def _fit_routers(
+    vectors: DataFrame, projection: Callable[[int, float], Projection], part_components: int, sample_components: int
+) -> dict[int, Router]:
+    """A router for each length whose vectors are too many for one task. The others have a single cell."""
+    longest = F.expr("max(aggregate(embedding, 0D, (norm, x) -> hypot(norm, x)))")
+    sizes = vectors.groupBy("length").agg(F.expr("sum(greatest(length, 64)) AS components"), longest)
+    crowded = sizes.where(f"components > {part_components}").collect()
+    affordable, routers = sample_components / max(1, sum(row.components for row in crowded)), {}
+    for length, components, longest in crowded:
+        share = min(affordable, _SAMPLED_PER_CELL * max(length, 64) / part_components)
+        drawn = vectors.where(f"length = {length} AND pmod(xxhash64(vec_id, 1), {2**40}) < {int(share * 2**40)}")
+        sample = drawn.toArrow().sort_by("vec_id")
+        cells = min(math.ceil(components / part_components), len(sample) // _FEWEST_PER_CELL)
+        if cells > 1:
+            routers[length] = Router(_matrix(sample)[1], projection(length, longest), (cells - 1).bit_length())
+    return routers
+
+
+def _own_cell(router: Router, vectors: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(vectors)), router.cell_of(router.projection.of_vectors(vectors))
+
+
+def _home_cell(router: Router, queries: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(queries)), router.cell_of(router.projection.of_queries(queries))
+
+
+def _cells(routers: Mapping[int, Router], route: Callable, embeddings: pa.Array, floors: np.ndarray) -> pa.Array:
+    """For each row, the cells to which ``route`` sends it."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    unrouted = np.flatnonzero(~np.isin(lengths, list(routers)))
+    pairs = [(unrouted, np.zeros_like(unrouted))]
+    for length, router in routers.items():
+        own, step = np.flatnonzero(lengths == length), max(1, _PAIRS_AT_ONCE // router.cells)
+        for rows in (own[first : first + step] for first in range(0, len(own), step)):
+            components = embeddings.take(rows).flatten().cast(pa.float64()).to_numpy()
+            asking, cells = route(router, components.reshape(len(rows), -1), floors[rows])
+            pairs.append((rows[asking], cells))
+    rows, cells = map(np.concatenate, zip(*pairs))
+    order = np.argsort(rows, kind="stable")
+    return list_rows(cells[order], np.searchsorted(rows[order], np.arange(len(lengths) + 1)))
+
+
+def _search_cells(
+    vectors: DataFrame, queries: DataFrame, search: Callable, part_components: int, cells: int
+) -> DataFrame:
+    """Search each cell for its queries. A cell with too many vectors or queries for one task is cut into tiles."""
+    spark, tasks = vectors.sparkSession, shuffle_partitions(vectors.sparkSession)
+    sides = vectors.select(*_CELL, F.lit(True).alias("stored")).union(queries.select(*_CELL, F.lit(False)))
+    parts = [f"ceil(count_if({side}) * greatest(length, 64) / {part_components})" for side in ("stored", "NOT stored")]
+    tiles = sides.groupBy(*_CELL).agg(*map(F.expr, parts)).toDF(*_CELL, "shards", "blocks").where("shards * blocks > 0")
+    # Unlike the shards, the blocks have no effect on the result, so their number may follow the cluster.
+    idle = F.expr(f"{spark.sparkContext.defaultParallelism // cells} DIV shards")
+    tiles = materialize(tiles.withColumn("blocks", F.greatest("blocks", idle)))
+
+    def in_tiles(rows: DataFrame, own_part: str, other_parts: str) -> GroupedData:
+        copies = lookup(rows, tiles, _CELL, "inner").withColumn("other_part", F.explode(F.expr(other_parts)))
+        tiled = copies.withColumn("tile", F.expr(f"{own_part} + other_part"))
+        task = f"CAST((cell * shards * blocks + tile) % {tasks} AS INT) AS task"
+        placed = tiled.selectExpr("vec_id", "embedding", "floor", *_CELL, "tile", task)
+        return placed.repartitionById(tasks, "task").groupBy("task", *_CELL, "tile")
+
+    sharded = in_tiles(vectors, "pmod(xxhash64(vec_id), shards)", "sequence(0, shards * blocks - 1, shards)")
+    blocked = in_tiles(queries, "pmod(xxhash64(vec_id), blocks) * shards", "sequence(0, shards - 1)")
+    return sharded.cogroup(blocked).applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
 
 
 def _matrix(rows: pa.Table) -> tuple:

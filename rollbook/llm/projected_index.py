@@ -1,9 +1,11 @@
-"""Inner-product search in one shard of vectors, by stable projections (Sun et al., 2014).
+"""Inner-product search by stable projections (Sun et al., 2014).
 
 One more coordinate puts all vectors on a sphere, where the largest inner product is the shortest distance. Gaussian
 projections to a few dimensions then multiply each squared distance by a chi-square variable. A kd-tree over the
 projections hands out its leaves from the nearest on, and their vectors are verified. The search stops once the next
 leaf lies so far that a vector better than the k-th found would project beyond it only with the tolerated chance.
+
+The ``Router`` is the top of that tree, which all tasks share. Below each of its cells lies one ``ProjectedIndex``.
 """
 
 from __future__ import annotations
@@ -32,40 +34,106 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return bisect_left(range(1_000_000), probability, key=cumulative) / 1000
 
 
+class Projection:
+    """Maps vectors no longer than ``longest``, and queries, to points of few dimensions."""
+
+    def __init__(self, length: int, longest: float, projections: int, confidence: float, seed: int):
+        self.longest = longest
+        self._matrix = np.random.default_rng(seed).standard_normal((length + 1, projections))
+        self._stretch = chi_square_quantile(confidence, projections)
+
+    def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / self.longest
+        lift = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", scaled, scaled)))
+        return np.column_stack([scaled, lift]) @ self._matrix
+
+    def of_queries(self, queries: np.ndarray) -> np.ndarray:
+        return queries / _lengths(queries)[:, None] @ self._matrix[:-1]
+
+    def bar(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The cosine on the sphere that a vector must reach to give each query such a score."""
+        return np.minimum(1, scores / _lengths(queries) / self.longest) - _TOLERANCE
+
+    def reach(self, bar: np.ndarray) -> np.ndarray:
+        """The chi-square test: the squared distance beyond which a vector at the bar is unlikely to project."""
+        return self._stretch * (2 - 2 * bar)
+
+
+class Router:
+    """A kd-tree of ``depth`` levels, fitted on a sample. Node ``n`` has the children ``2n`` and ``2n + 1``."""
+
+    def __init__(self, sample: np.ndarray, projection: Projection, depth: int):
+        self.projection, self.cells, self._depth = projection, 1 << depth, depth
+        self._axes, self._cuts = np.zeros(self.cells, int), np.zeros(self.cells)
+        parts = {1: projection.of_vectors(sample)}
+        for node in range(1, self.cells):
+            points = parts.pop(node)
+            self._axes[node] = axis = points.var(axis=0).argmax()
+            parts[2 * node], parts[2 * node + 1] = np.array_split(points[np.argsort(points[:, axis])], 2)
+            self._cuts[node] = parts[2 * node + 1][0, axis]
+
+    def cell_of(self, points: np.ndarray) -> np.ndarray:
+        nodes = np.ones(len(points), int)
+        for _ in range(self._depth):
+            nodes = 2 * nodes + (points[np.arange(len(points)), self._axes[nodes]] >= self._cuts[nodes])
+        return nodes - self.cells
+
+    def within_reach(self, queries: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the queries, in order, each with every cell that may hold a vector of its score or more."""
+        points, reach = self.projection.of_queries(queries), self.projection.reach(self.projection.bar(queries, scores))
+        asking, nodes, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros_like(points)
+        for _ in range(self._depth):
+            beyond = points[asking, self._axes[nodes]] - self._cuts[nodes]
+            across, near = gaps.copy(), 2 * nodes + (beyond >= 0)
+            across[np.arange(len(nodes)), self._axes[nodes]] = beyond**2
+            crosses = across.sum(axis=1) <= reach[asking]
+            sides = (asking, asking[crosses]), (near, near[crosses] ^ 1), (gaps, across[crosses])
+            asking, nodes, gaps = map(np.concatenate, sides)
+        order = np.argsort(asking, kind="stable")
+        return asking[order], nodes[order] - self.cells
+
+
 class ProjectedIndex:
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, projections: int, confidence: float, seed: int):
+    def __init__(
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
+        projections: int,
+        confidence: float,
+        seed: int,
+        longest: float | None = None,
+    ):
+        """With a router's ``longest``, both see the same points, so a vector's chance of a miss is counted once."""
         # Of equal vectors only the k lowest ids can be results, and one more in place of a query's own.
         _, kinds = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
         order = np.lexsort((ids, kinds))
         kept = order[_places_in_runs(kinds[order]) <= k]
         self._ids, self._components, self._k = ids[kept], np.ascontiguousarray(vectors[kept].T), k
 
-        self._longest = _lengths(self._components.T).max()
-        scaled = self._components.T / self._longest
-        on_sphere = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", scaled, scaled)))])
-        self._projection = np.random.default_rng(seed).standard_normal((on_sphere.shape[1], projections))
-        self._stretch = chi_square_quantile(confidence, projections)
-        points = on_sphere @ self._projection
+        longest = longest or _lengths(self._components.T).max()
+        self._projection = Projection(len(self._components), longest, projections, confidence, seed)
+        scaled, points = self._components.T / longest, self._projection.of_vectors(self._components.T)
         self._leaves = _kd_leaves(points, np.arange(len(points)))
         self._boxes = [(points[leaf].min(axis=0), points[leaf].max(axis=0)) for leaf in self._leaves]
         self._leaf_vectors = [scaled[leaf] for leaf in self._leaves]
         self.verified = 0
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, skip_own: bool) -> tuple[np.ndarray, ...]:
-        """The query id, vector id and inner product of each query's best ``k``."""
-        lengths = _lengths(queries)
-        directions, components = queries / lengths[:, None], np.ascontiguousarray(queries.T)
-        points = directions @ self._projection[:-1]
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, skip_own: bool, floors: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, ...]:
+        """The query id, vector id and inner product of each query's best ``k``, as far as they reach its floor."""
+        directions, components = queries / _lengths(queries)[:, None], np.ascontiguousarray(queries.T)
+        points = self._projection.of_queries(queries)
         gaps = np.array([np.square(points - points.clip(low, high)).sum(axis=1) for low, high in self._boxes])
         turns = gaps.argsort(axis=0, kind="stable").argsort(axis=0)
 
-        # The cosine on the sphere that a vector must reach to enter a query's best k.
-        bar = np.full(len(queries), -np.inf)
+        bar = self._projection.bar(queries, floors)
         best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         first = 0
         while first < len(self._leaves):
             stop = first + min(first + 1, _LONGEST_STEP)
-            due = (first <= turns) & (turns < stop) & (gaps <= self._stretch * (2 - 2 * bar))
+            due = (first <= turns) & (turns < stop) & (gaps <= self._projection.reach(bar))
             if not due.any():
                 break
             asking, found = self._reaching(due, directions, bar)
@@ -78,7 +146,7 @@ class ProjectedIndex:
             order = np.lexsort((found, -scores, asking))
             ranks = _places_in_runs(asking[order])
             last = order[ranks == self._k - 1]
-            bar[asking[last]] = scores[last] / lengths[asking[last]] / self._longest - _TOLERANCE
+            bar[asking[last]] = self._projection.bar(queries[asking[last]], scores[last])
             best, first = [values[order[ranks < self._k]] for values in (asking, found, scores)], stop
         return query_ids[best[0]], best[1], best[2]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import queries
 from rollbook.llm.neighbours import nearest_neighbours
-from rollbook.llm.projected_index import ProjectedIndex, chi_square_quantile
+from rollbook.llm.projected_index import ProjectedIndex, Projection, Router, chi_square_quantile
 from tests.builders import rows
 from tests.llm.corpus import stored_rows
 
@@ -61,6 +61,35 @@ def test_vectors_of_any_length_and_many_ties_over_several_shards(spark):
     assert found == list(by_brute_force(vectors, range(0, 900, 20), k=7))
 
 
+def clustered(clusters):
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((clusters, 32)).repeat(40, axis=0)
+    vectors += 0.02 * random.standard_normal(vectors.shape)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_among_twice_the_clustered_vectors_a_query_visits_hardly_more_cells():
+    visits = []
+    for depth in (5, 6):
+        vectors = clustered(10 << depth)
+        router, asking = Router(vectors[::7], Projection(32, 1.0, 8, 0.99, 0), depth), vectors[::20]
+        tenth_best = np.partition(asking @ vectors.T, -10)[:, -10]
+        visits.append(len(router.within_reach(asking, tenth_best)[0]))
+        assert visits[-1] < 0.1 * router.cells * len(asking)
+        assert len(router.within_reach(asking[:1], np.array([-np.inf]))[1]) == router.cells
+    assert visits[1] <= 2.5 * visits[0]
+
+
+@pytest.mark.parametrize("sample_components", [10**6, 64 * 40])
+def test_routed_queries_find_their_neighbours_even_if_the_sample_leaves_cells_crowded(spark, sample_components):
+    vectors = dict(enumerate(clustered(50).tolist()))
+    table = spark.createDataFrame([*vectors.items(), (-100, [1.0]), (-1, [2.0])], VECTORS)
+    limits = {"part_components": 64 * 150, "sample_components": sample_components}
+    short, *found = rows(nearest_neighbours(table, table.where("vec_id % 100 = 0"), k=10, **limits))
+    assert short == (-100, 1, -1, 2) and len(found) == 200
+    assert recall(found, list(by_brute_force(vectors, range(0, 2_000, 100), k=10))) >= 0.99
+
+
 def test_unusable_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     stored = [(0, [1.0, 0.0]), (1, [-2.0, 1.0]), (1, [-2.0, 1.0]), (2, [3.0, 1.0]), (3, [1.0] * 3), (None, [9.0, 9.0])]
