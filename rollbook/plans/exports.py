@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.operators.frames import conform
+from rollbook.operators.frames import conform, constant_rows
 from rollbook.operators.joins import lookup
 from rollbook.schema import Tables
 from rollbook.scratch import materialize
@@ -68,7 +68,7 @@ class ExportSink:
         if self._writes:
             check_export_folder(self.store)
         if self._not_restarted and self.uploaded is not None:
-            owed = self.store.tables[OWED].where(F.col("version").isin(self._not_restarted))
+            owed = owed_exports(self.store).where(F.col("version").isin(self._not_restarted))
             met = materialize(owed.drop("file_id").join(self.uploaded, ["source_path", "fingerprint"], "left"))
             self.loaded_before = met.where("file_id IS NOT NULL").select("file_id", "import_id")
             self._not_restarted = sorted(met.where("file_id IS NULL").agg(F.collect_set("version")).first()[0])
@@ -112,6 +112,11 @@ class ExportSink:
         return conform(owed, StructType.fromDDL(_OWED_COLUMNS))
 
 
+def owed_exports(store: Target) -> DataFrame:
+    """Every export that an import has ever owed, if any has."""
+    return store.tables[OWED] if OWED in store.tables else constant_rows(store.spark, [], _OWED_COLUMNS)
+
+
 def exports_root(store: Target) -> str:
     """The folder in which each owed ``file`` lies."""
     return f"{store.root}/exports"

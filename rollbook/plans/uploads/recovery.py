@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.frames import union_all
 from rollbook.operators.ordering import number_rows
 from rollbook.plans.attendance.scripts import BACKOUT_SCRIPTS, read_backout_scripts
-from rollbook.plans.exports import OWED, exports_root, restore_exports
+from rollbook.plans.exports import exports_root, owed_exports, restore_exports
 from rollbook.plans.users.exports import USER_ID_FILES
 from rollbook.sources.csv_files import read_csv_records
 from rollbook.sources.listing import find_files
@@ -21,15 +21,13 @@ def recover_exports(store: Store) -> DataFrame:
     Gives one row per owed export, with what was ``found``: ``missing``, ``partial`` or ``whole``. A file counts as
     whole if it has the size that its import recorded.
     """
-    if OWED not in store.tables:
-        raise LookupError("No import that owes an export has been committed to this store.")
-    found = restore_exports(store, [BACKOUT_SCRIPTS, USER_ID_FILES], store.tables[OWED])
+    found = restore_exports(store, [BACKOUT_SCRIPTS, USER_ID_FILES], owed_exports(store))
     return found.select("source", "file_id", "source_path", "file", "found")
 
 
 def exported_row_counts(store: Store) -> DataFrame:
     """For each owed ``file``, the ``row_count`` of different table rows that it names as it lies on disk."""
-    owed, root = store.tables[OWED], exports_root(store)
+    owed, root = owed_exports(store), exports_root(store)
     deleted = read_backout_scripts(store.spark, root).selectExpr("import_id", "id_count AS row_count")
     listing = find_files(store.spark, root)
     spreadsheets = owed.where(F.col("kind") == USER_ID_FILES.name).selectExpr("file AS name")

@@ -70,6 +70,8 @@ def read_screened(spark: SparkSession, *folders: str) -> Upload:
     records = spark.read.parquet(*folders)
     if "source_path" not in records.columns:
         return Upload(records, None)
+    if len(folders) > 1:
+        raise ValueError("Each screening numbers its files anew, so import their folders one at a time.")
     sources = records.selectExpr("file_id", "file_name AS source_name", "source_path").distinct()
     return Upload(records.drop("source_path"), materialize(sources))
 

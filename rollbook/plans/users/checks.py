@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.parsing import parse_integer
 from rollbook.functions.text import is_empty
 from rollbook.operators.frames import union_all, with_text_columns
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import has_large_input, lookup, narrowed
 from rollbook.operators.validation import earliest, first_failing_cell
 from rollbook.schema import RECORD_KEY
 from rollbook.scratch import materialize
@@ -90,7 +90,8 @@ class Inspection:
 
 def inspect_uploads(uploads: DataFrame, orgs: DataFrame) -> Inspection:
     """Run all checks on all files at once."""
-    faults = with_failed_check(uploads, orgs).where("failed_check IS NOT NULL")
-    return Inspection(
-        with_text_columns(uploads, CELLS), materialize(faults.select(*RECORD_KEY, *REQUIRED_CELLS, "failed_check"))
-    )
+    records = with_text_columns(uploads, CELLS)
+    if has_large_input(orgs):
+        orgs = narrowed(orgs, records.select(parse_integer("home_region_id").alias("id")))
+    faults = with_failed_check(records, orgs).where("failed_check IS NOT NULL")
+    return Inspection(records, materialize(faults.select(*RECORD_KEY, *REQUIRED_CELLS, "failed_check")))

@@ -171,9 +171,10 @@ class Store:
 
         def append() -> list[str]:
             ids = change.new_ids.get(name)
-            if name not in change.append or ids == range(0):
+            if name not in change.append or (ids is not None and not ids):
                 return []
-            return self._write(name, conform(change.append[name], schema), ids and even_ranges(self.spark, ids))
+            ranges = even_ranges(self.spark, ids) if ids else None
+            return self._write(name, conform(change.append[name], schema), ranges)
 
         revised, appended = run_together(self.spark, lambda: self._revise(name, change), append)
         return TableFiles(revised + appended, schema.toDDL())
@@ -194,6 +195,7 @@ class Store:
         return [folder for folder in folders if folder not in ranges] + written
 
     def _write(self, name: str, rows: DataFrame, ranges: Sequence[range] | None = None) -> list[str]:
+        """New folders with the rows: by the given id ranges, by ranges found in them, or with no ranges just one."""
         folder, column = f"{self.root}/data/{name}/v{self.version + 1}-{uuid.uuid4().hex}", RANGE_COLUMNS.get(name)
         if column and ranges is None:
             ranges = quantile_ranges(rows, column)

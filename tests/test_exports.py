@@ -103,6 +103,10 @@ def test_recovery_restores_lost_and_cut_exports_to_the_byte_and_touches_nothing_
     assert [path.stat().st_mtime_ns for path in original] == times and Store(spark, store.root).version == store.version
 
 
+def test_a_store_without_imports_has_nothing_to_recover(make_store):
+    assert rows(recover_exports(make_store(**CLUB))) == []
+
+
 @pytest.mark.parametrize("job", [users, in_batches])
 def test_an_unusable_export_folder_is_refused_before_the_commit(spark, make_store, job):
     store = make_store(**CLUB, **UPLOADS)

@@ -2,13 +2,14 @@ from datetime import date
 
 import pytest
 
+from rollbook.plans.catalog import QUERIES
 from rollbook.plans.merges import folding, jobs, rules
 from rollbook.plans.merges.requests import judge, verdicts
 from rollbook.plans.references import highest_ids
 from rollbook.schema import INPUT_TABLES
 from rollbook.sources.changes import Change
 from rollbook.sources.store import Store
-from tests.builders import CLUB, contents, emails, files_in, frame, requests, rows
+from tests.builders import CLUB, contents, emails, files_in, frame, requests, rows, write_tables
 
 # Users 2 and 3 go into 1. The request to merge 1 into 4 conflicts with that, and would pass once it has been applied.
 USER_MERGE = {
@@ -194,3 +195,15 @@ def test_duplicate_workouts_hand_their_attendance_and_links_to_the_first(make_st
     assert rows(tables["attendance"], "id", "event_instance_id") == [(1, 1), (3, 1), (4, 1), (5, 3)]
     assert rows(tables["attendance_type_links"]) == [(1, 2), (1, 3), (5, 2), (5, 2)]
     assert rows(tables["event_type_links"]) == [(1, "instance", 5), (1, "instance", 6), (2, "series", 5)]
+
+
+def test_both_event_types_of_each_accepted_merge_are_shown(spark, tmp_path):
+    types = [(1, "event_type", "Run", "Miles"), (2, "event_type", "run", None), (10, "event_type", None, "Trail")]
+    asked = requests("event_type", (1, 2), (10, "02"), (3, 2))
+    write_tables(tmp_path, lookups=[*types, (1, "role", "Admin"), (3, "location")], merge_requests=asked)
+    assert rows(QUERIES["merge_pair_details"](spark, str(tmp_path))) == [
+        (1, "from", 1, 1, "Run", "Miles"),
+        (1, "into", 2, 2, "run", None),
+        (2, "from", 2, 10, None, "Trail"),
+        (2, "into", 1, 2, "run", None),
+    ]
