@@ -1,5 +1,5 @@
 """Operators that turn a table of documents into training data for language models.
 
 They read a ``text`` column, and ``doc_id`` where documents must be told apart. A task holds a few megabytes of text
-at a time, or one text if that is longer.
+at a time, or one text if that is longer; its working memory is then some tens of times the size of that text.
 """

@@ -44,7 +44,8 @@ def encode_texts(docs: DataFrame, ranks_file: str, round_trip: bool = False) ->
     """Add the ``ids`` of each whole ``text`` by a tiktoken rank file, and for a ``round_trip`` their ``decoded`` bytes.
 
     No string is special. A null or empty text has no ids. Every row stays, also a repeated one, with its other
-    columns; those of the new names are replaced.
+    columns; those of the new names are replaced. No rows give no rows. A very long text takes some tens of times its
+    size in one task's memory.
     """
     codec = per_worker(docs.sparkSession, TreeCodec, read_vocabulary(docs.sparkSession, ranks_file))
 

@@ -55,7 +55,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     The columns are ``doc_id``; ``n_words``; ``n_hit``, the words inside any occurrence; ``spans``, their ascending
     ``start`` to ``stop`` ranges, counted in words from 0; and ``item_ids``, the different ids of the items that occur,
     sorted. A null text has no words, and an item without an id hits but is not listed. Repeated documents give a row
-    each, repeated items count once, and other columns are ignored. An empty benchmark hits nothing.
+    each, repeated items count once, and other columns are ignored. An empty benchmark hits nothing, and no documents
+    give no rows. A very long text takes some tens of times its size in one task's memory.
     """
 
     def build() -> DataFrame:

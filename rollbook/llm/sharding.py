@@ -57,6 +57,7 @@ def write_shards(
     that fills a shard is spread. The rows are read twice and must be the same both times.
 
     Repeated rows get a slot each, and no rows give an empty folder. Columns named ``shard`` or ``slot`` are replaced.
+    Null, empty and very long texts are written as they are.
     """
     spark = rows.sparkSession
     cells_per_shard = -(-shuffle_partitions(spark) // shards)

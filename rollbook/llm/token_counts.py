@@ -20,6 +20,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Nothing is added to a text, and the string of a special token inside it counts as one token. A null or empty text
     has no tokens. Every row stays, also a repeated one, with its other columns; those of the new names are replaced.
+    No rows give no rows. A very long text takes some tens of times its size in one task's memory.
     """
     config = json.loads(read_vocabulary(docs.sparkSession, tokenizer_file))
     _require_plain_byte_level(config)

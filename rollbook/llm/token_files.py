@@ -45,6 +45,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None, by
 
     ``by_chunk`` hands the library each different word once, which is several times faster. It gives the same ids if
     the tokenizer always splits where ``cut_chunks`` does and never inside a run of letters, as the usual patterns do.
+
+    Every row stays, also a repeated one, with its other columns; one named ``ids`` is replaced. No rows give no rows.
+    A very long text takes some tens of times its size in one task's memory.
     """
     encoder = per_worker(docs.sparkSession, LibraryEncoder, read_vocabulary(docs.sparkSession, tokenizer_file))
 

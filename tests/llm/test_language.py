@@ -1,4 +1,5 @@
 import random
+import re
 import string
 import zlib
 from dataclasses import replace
@@ -82,6 +83,21 @@ def test_unlearned_languages_and_random_letters_are_rejected_in_a_learned_script
         assert kept >= 0.98 if lang in learned.split() else kept <= 0.1, lang
 
 
+def test_the_choice_equals_that_of_embedding_every_subword_in_turn(model, data_dir):
+    def buckets(text):
+        for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()):
+            marked = b"<" + word + b">"
+            for gram in (marked[at : at + size] for size in range(2, 6) for at in range(len(marked) - size + 1)):
+                yield int.from_bytes(gram, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 64 - model.training.bucket_bits
+
+    draw, words = random.Random(0), [row["text"].split()[-1] for row in stored_rows(data_dir / "sf0.01")]
+    mixtures = [" ".join(draw.choices(words, k=6)) for _ in range(300)]
+    factor, power = model.scale
+    bags = [list(buckets(text)) for text in mixtures]
+    logits = [model.embeddings[:, bag].mean(axis=1) @ model.weights * factor * len(bag) ** power for bag in bags]
+    assert model.choose(pa.array(mixtures))[0].tolist() == np.argmax(logits + model.log_priors, axis=1).tolist()
+
+
 def test_every_word_of_a_sampled_text_is_learned(spark):
     stored = [("a", "aaa " * 20_000 + "qrst"), ("b", "bbb " * 20_000 + "wxyz")]
     small = train_language_model(frame(spark, LABELLED, stored), Training(examples=2))

@@ -69,6 +69,14 @@ def test_code_lengths_follow_the_definition_however_the_model_is_split(own_sessi
     assert rates == pytest.approx(bits / [len((text or "").encode()) + 1 for text in texts], rel=1e-8)
 
 
+def test_scores_by_words_follow_the_definition_over_the_joined_words(spark):
+    texts = ["The  cat\tSAT", "the cat sat on\nthe mat ", "Él  é", " ", None, "a CAT on the hat"]
+    joined = [b" ".join(blank_split(text)).decode() for text in texts]
+    model = ContextTreeModel(documents(spark, texts[:4]), by_words=True)
+    scores = [row[1] for row in rows(score_documents(documents(spark, texts), model))]
+    assert scores == pytest.approx(-np.array(bits_by_definition(joined[:4], joined, 4)) * math.log10(2), rel=1e-8)
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(spark, data_dir):
     model = ContextTreeModel(queries.read_table(spark, str(data_dir / "sf0.001"), "documents"), depth=3)
     contexts = [int.from_bytes(context, "little") for context in [b" th", b"q#z"]]

@@ -26,6 +26,18 @@ def test_known_keys_land_where_other_implementations_put_them(key, shards, shard
     assert jump_hash(np.array([key], np.uint64), shards).tolist() == [shard]
 
 
+@pytest.mark.parametrize("shards", [1, 16, 17, 1_000])
+def test_all_keys_land_where_jumping_one_at_a_time_puts_them(shards):
+    def one_by_one(key):
+        landed = target = 0
+        while target < shards:
+            landed, key = target, (key * 2862933555777941757 + 1) % 2**64
+            target = int((landed + 1) * (2**31 / ((key >> 33) + 1)))
+        return landed
+
+    assert jump_hash(KEYS[:5_000], shards).tolist() == list(map(one_by_one, KEYS[:5_000].tolist()))
+
+
 @pytest.mark.parametrize("shards", [1, 2, 16, 40])
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(shards):
     before, after = jump_hash(KEYS, shards), jump_hash(KEYS, shards + 1)
