@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import json
 import math
+import zlib
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -26,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.ragged import byte_windows, flat_bytes, flat_values, list_rows, offsets_of, row_sums, struct_rows
+from rollbook.llm.ragged import byte_windows, flat_bytes, offsets_of, row_sums, struct_rows
 from rollbook.llm.tasks import clean_text, map_texts, with_text_results
 from rollbook.llm.words import GOLDEN, LOW_BYTES, NOT_LETTERS, split_words
 from rollbook.operators.frames import constant
@@ -199,17 +200,28 @@ def _subwords(words: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray
 
 
 class _Example(NamedTuple):
-    """The different ``buckets`` of a text or passage with their ``counts``, and the text's ``rank`` in its language."""
+    """A text or a passage as a ``bag`` of ``size`` subwords, and the text's ``rank`` in its language's sample."""
 
     lang: str
     rank: int
     letters: str
-    buckets: np.ndarray
-    counts: np.ndarray
+    size: int
+    bag: bytes
 
-    @property
-    def shares(self) -> np.ndarray:
-        return (self.counts / self.counts.sum()).astype(np.float32)
+    def unpacked(self) -> tuple[np.ndarray, np.ndarray]:
+        """Its different buckets, and the share of its subwords in each."""
+        gaps, counts = np.frombuffer(zlib.decompress(self.bag), np.uint32).reshape(2, -1)
+        return gaps.cumsum(dtype=np.int64), (counts / self.size).astype(np.float32)
+
+    def average(self, by_bucket: np.ndarray) -> np.ndarray:
+        buckets, shares = self.unpacked()
+        return shares @ by_bucket[buckets]
+
+
+def _packed(buckets: np.ndarray) -> bytes:
+    """The gaps between the different buckets, and their counts. Both are small numbers, which compress well."""
+    different, counts = np.unique(buckets, return_counts=True)
+    return zlib.compress(np.array([np.diff(different, prepend=0), counts], np.uint32), 1)
 
 
 def _draw_examples(labelled: DataFrame, languages: list[Row], training: Training) -> list[_Example]:
@@ -223,13 +235,13 @@ def _draw_examples(labelled: DataFrame, languages: list[Row], training: Training
     is_drawn = F.col("draw") <= constant(bounds, "MAP<STRING, BIGINT>")[F.col("lang")]
     sample = labelled.where(is_drawn).dropDuplicates(["lang", "draw"])
 
-    schema = "lang STRING, draw BIGINT, letters STRING, buckets ARRAY<INT>, counts ARRAY<INT>"
+    schema = "lang STRING, draw BIGINT, letters STRING, size BIGINT, bag BINARY"
     bags = map_texts(sample, partial(_bags, training, passages_per_text), schema, ["lang", "draw"], slice_bytes=1 << 18)
     return _lowest_draws(bags.toArrow(), quota)
 
 
 def _bags(training: Training, passages: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """For each text, the counted buckets of all its subwords with its ``letters``, and then those of its passages."""
+    """For each text, the bag of all its subwords with its ``letters``, and then those of its passages."""
     words, offsets = _letter_words(batch["text"])
     buckets, word_offsets = _subwords(words, training.bucket_bits)
     bags = []
@@ -238,21 +250,17 @@ def _bags(training: Training, passages: int, batch: pa.RecordBatch) -> pa.Record
         lengths = ((training.example_words + 1) ** random.random(passages)).astype(int)
         starts = random.integers(first, np.maximum(first, stop - lengths), endpoint=True)
         for start, end in [(first, stop), *zip(starts, np.minimum(starts + lengths, stop))]:
-            bags.append(np.unique(buckets[word_offsets[start] : word_offsets[end]], return_counts=True))
-    letters, bounds = [""] * len(bags), offsets_of([len(own) for own, _ in bags])
+            bags.append(buckets[word_offsets[start] : word_offsets[end]])
+    letters = [""] * len(bags)
     letters[:: 1 + passages] = ["".join(filter(str.isalpha, set(own))) for own in pc.utf8_lower(batch["text"]).tolist()]
     texts = batch.select(["lang", "draw"]).take(np.repeat(np.arange(len(batch)), 1 + passages))
-    different, counts = (list_rows(np.concatenate(part).astype(np.int32), bounds) for part in zip(*bags))
-    origins = {"lang": texts["lang"], "draw": texts["draw"]}
-    return pa.record_batch({**origins, "letters": letters, "buckets": different, "counts": counts})
+    origins = {"lang": texts["lang"], "draw": texts["draw"], "letters": letters}
+    return pa.record_batch({**origins, "size": list(map(len, bags)), "bag": list(map(_packed, bags))})
 
 
 def _lowest_draws(bags: pa.Table, quota: int) -> list[_Example]:
-    """The examples of each language's first ``quota`` texts by their draw. They are views of the table, not copies."""
-    rows = []
-    for batch in bags.to_batches():
-        lists = [np.split(values, offsets[1:-1]) for values, offsets in map(flat_values, batch.columns[3:])]
-        rows += zip(*[column.to_pylist() for column in batch.columns[:3]], *lists)
+    """The examples of each language's first ``quota`` texts by their draw."""
+    rows = zip(*bags.to_pydict().values())
     return [
         _Example(lang, rank, *row[2:])
         for lang, own in groupby(sorted(rows, key=itemgetter(0, 1)), itemgetter(0))
@@ -264,7 +272,7 @@ def _lowest_draws(bags: pa.Table, quota: int) -> list[_Example]:
 def _fit(examples: list[_Example], sizes: dict[str, int], training: Training) -> LanguageModel:
     labels = pc.index_in(pa.array([example.lang for example in examples]), pa.array(list(sizes))).to_numpy()
     held_back = np.array([example.rank % _HELD_BACK_EVERY == 0 for example in examples])
-    evidence = np.array([example.counts.sum() for example in examples])
+    evidence = np.array([example.size for example in examples])
     embeddings, weights = _descend(examples, labels, np.flatnonzero(~held_back), len(sizes), training)
     if len(sizes) <= training.dimensions:
         # Both layers are linear, so they can be multiplied out where that leaves fewer numbers to sum per subword.
@@ -272,12 +280,12 @@ def _fit(examples: list[_Example], sizes: dict[str, int], training: Training) ->
 
     scale = (1.0, 0.0)
     if held_back.any():
-        averages = np.array([example.shares @ embeddings[example.buckets] for example in compress(examples, held_back)])
+        averages = np.array([example.average(embeddings) for example in compress(examples, held_back)])
         scale = _calibrate(averages @ weights, evidence[held_back, None], labels[held_back])
     common, norms = [], []
     for own in (labels == language for language in range(len(sizes))):
         common.append(_common_buckets(compress(examples, own & ~held_back), training.bucket_bits))
-        shares = [example.shares @ common[-1][example.buckets] for example in compress(examples, own & held_back)]
+        shares = [example.average(common[-1]) for example in compress(examples, own & held_back)]
         norms.append(_norms(np.array(shares), evidence[own & held_back], training.foreign_share))
     # The sample evens the languages out; the priors put their true shares back.
     log_priors = np.log(np.array(list(sizes.values())) / np.bincount(labels, minlength=len(sizes)))
@@ -291,7 +299,8 @@ def _common_buckets(examples: Iterable[_Example], bucket_bits: int) -> np.ndarra
     mass = np.zeros(1 << bucket_bits)
     for example in examples:
         if example.letters:
-            mass[example.buckets] += example.shares
+            buckets, shares = example.unpacked()
+            mass[buckets] += shares
     descending = np.sort(mass)[::-1]
     return mass >= descending[np.searchsorted(descending.cumsum(), _COMMON_SHARE * mass.sum())]
 
@@ -320,7 +329,7 @@ def _descend(
     weights = random.standard_normal((training.dimensions, classes), np.float32)
     rates = np.linspace(training.learning_rate, 0, len(chosen), endpoint=False, dtype=np.float32)
     for index, rate in zip(random.permutation(chosen), rates):
-        buckets, shares = examples[index].buckets, examples[index].shares
+        buckets, shares = examples[index].unpacked()
         rows = embeddings[buckets]
         average = shares @ rows
         step = rate * np.exp(_log_softmax(average @ weights))
