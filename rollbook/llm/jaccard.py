@@ -305,13 +305,13 @@ class _PrefixIndex:
     def _postings(self) -> DataFrame:
         threshold = self._threshold
         tokens = self.sets.select("id", "size", F.explode("tokens").alias("token"))
-        frequencies = tokens.groupBy("token").agg(F.count("*").alias("rows")).where("rows > 1")
-        level = f"least(floor(log2(rows)), {TOP_LEVEL})"
-        ranked = F.expr(f"shiftleft({level}, {HASH_BITS}) | token & {(1 << HASH_BITS) - 1}")
+        level = f"least(floor(log2(count(*))), {TOP_LEVEL})"
+        ranked = F.expr(f"shiftleft({level}, {HASH_BITS}) | bit_xor(xxhash64(id)) & {(1 << HASH_BITS) - 1} AS ranked")
+        frequencies = tokens.groupBy("token").agg(F.count("*").alias("rows"), ranked).where("rows > 1")
         ordered = (
             lookup(tokens, frequencies, "token", "inner", row_count="rows")
             .groupBy("id", "size")
-            .agg(F.sort_array(F.collect_list(ranked)).alias("shared"))
+            .agg(F.sort_array(F.collect_list("ranked")).alias("shared"))
             .where(self._within_slack("size - size(shared)", "size"))
         )
 

@@ -4,21 +4,26 @@ All sets order their tokens alike, rarest first, and each token belongs to a cla
 by every k-combination of its tokens within each class: single tokens where they are rare, pairs or triples where they
 are frequent and would bring too many sets together (Wang et al., 2016). A partner that shares no signature has at most
 k - 1 tokens of each class, so it lacks all the others. The prefix is extended until that is more than it may lack.
+
+Tokens that lie in exactly the same sets, like the shingles of one passage or those around one slot of a template, form
+a *block*. A combination within a block is no rarer than one of its tokens. So a block's tokens go by one name, and are
+dealt to different classes, where they combine with those of other blocks.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
-# A ranked token has its level, the binary logarithm of the number of sets that hold it, above this many bits of hash.
+# A ranked token has its level, the binary logarithm of the number of sets that hold it, above this many bits of a hash
+# of those sets.
 HASH_BITS = 58
 TOP_LEVEL = 31
 
-# The arity at each level: pairs for tokens in 32 sets or more, triples from 1,024 on.
-_ARITIES = [1] * 5 + [2] * 5 + [3] * (TOP_LEVEL - 9)
+# The arity at each level: pairs for tokens in 32 sets or more, triples from 256 on.
+_ARITIES = [1] * 5 + [2] * 3 + [3] * (TOP_LEVEL - 7)
 _SIGNATURE_MASK = (1 << 63) - 1
 
 
@@ -30,7 +35,8 @@ def slack(size: int, threshold: Fraction) -> int:
 def prefix_signatures(shared: Sequence[int], size: int, threshold: Fraction) -> dict[int, int]:
     """A set's signatures, each with the number of tokens that a partner lacks if it shares no earlier one.
 
-    ``shared`` are the set's ranked tokens in ascending order, without those that no other set holds.
+    ``shared`` are the set's ranked tokens in ascending order, without those that no other set holds. The tokens of
+    a block are equal, and every set that holds the block has as many of them.
     """
     allowed = slack(size, threshold)
     signatures: dict[int, int] = {}
@@ -39,15 +45,15 @@ def prefix_signatures(shared: Sequence[int], size: int, threshold: Fraction) ->
         classes = _classes_per_arity(1 << band - 1, threshold)
         members: dict[tuple[int, int], list[int]] = defaultdict(list)
         lacking = size - len(shared)
-        for token in shared:
+        for token, seat in _seated(shared):
             if lacking > allowed:
                 break
             arity = _ARITIES[token >> HASH_BITS] if classes else 1
             if arity == 1:
-                signatures[token] = lacking
+                signatures.setdefault(token, lacking)
                 lacking += 1
                 continue
-            earlier = members[arity, token % classes]
+            earlier = members[arity, seat % classes]
             for others in combinations(earlier, arity - 1):
                 signature = sum(others, token) & _SIGNATURE_MASK
                 signatures[signature] = min(lacking, signatures.get(signature, lacking))
@@ -56,6 +62,17 @@ def prefix_signatures(shared: Sequence[int], size: int, threshold: Fraction) ->
     return signatures
 
 
+def _seated(shared: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """Each token with the number that picks its class. Those of a block are consecutive.
+
+    They start at a multiple of the block's length, so that blocks of one length tend to meet in all their classes or in
+    none, and post the same combination in each.
+    """
+    for token, block in groupby(shared):
+        length = len(list(block))
+        yield from ((token, seat) for seat in range(token * length, (token + 1) * length))
+
+
 def _classes_per_arity(smallest_size: int, threshold: Fraction) -> int:
     """Enough classes that each gets only a few tokens of a prefix, which keeps the combinations linear in its length.
 

@@ -2,6 +2,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +54,13 @@ def families(seed):
     return [" ".join(words) for words in texts]
 
 
+def templated_pages(count):
+    """Pages of 300 words that differ only in 12 slots of ten values each, and the values in each page's slots."""
+    slots = np.random.default_rng(0).integers(10, size=(count, 12))
+    pages = [[f"w{at}v{values[at // 24]}" if at % 24 == 12 else f"w{at}" for at in range(300)] for values in slots]
+    return [" ".join(page) for page in pages], slots
+
+
 @settings(max_examples=400)
 @given(st.integers(1, 300), st.sampled_from(["0.3", "0.5", "0.8", "0.9", "1"]), st.integers(0, 10**6))
 def test_sets_at_the_threshold_share_a_signature_within_their_bounds(overlap, threshold, seed):
@@ -68,6 +76,48 @@ def test_sets_at_the_threshold_share_a_signature_within_their_bounds(overlap, th
     assert any(len(sets[0]) - one[key] >= overlap <= len(sets[1]) - other[key] for key in one.keys() & other.keys())
 
 
+@settings(max_examples=600)
+@given(st.integers(1, 60), st.sampled_from(["0.3", "0.5", "0.8", "0.9", "1"]), st.integers(0, 10**6))
+def test_sets_of_whole_blocks_share_a_signature_within_their_bounds(blocks, threshold, seed):
+    draw, threshold = random.Random(seed), Fraction(threshold)
+    levels = draw.sample([1, 4, 5, 7, 8, 20], draw.randrange(1, 4))
+    lengths = draw.sample([1, 3, 5, 40], draw.randrange(1, 4))
+
+    def block(longest, among):
+        return [draw.choice(among) << HASH_BITS | draw.getrandbits(HASH_BITS)] * min(longest, draw.choice(lengths))
+
+    common = [token for _ in range(blocks) for token in block(40, levels)]
+    sets, spare = (list(common), list(common)), int(len(common) / threshold) - len(common)
+    while spare:
+        own = block(spare, [min(levels)])
+        draw.choice(sets).extend(own)
+        spare -= len(own)
+    one, other = (prefix_signatures(sorted(own), len(own), threshold) for own in sets)
+    assert any(min(len(sets[0]) - one[key], len(sets[1]) - other[key]) >= len(common) for key in one.keys() & other)
+
+
+def test_a_rare_block_is_posted_once():
+    passage = 1 << HASH_BITS | 12_345
+    assert prefix_signatures([passage] * 990, 1_000, Fraction(9, 10)) == {passage: 10}
+
+
+def test_templated_pages_meet_in_few_pairs_and_lose_no_link(spark, monkeypatch):
+    (pages, slots), met = templated_pages(4_000), []
+
+    def counting(index, sketched, pair=jaccard._PrefixIndex.pairs_between_groups):
+        sizes = sketched.groupBy("signature").agg(F.expr("count_if(NOT in_main) * count(*) AS pairs"))
+        met.append(sizes.agg(F.sum("pairs")).first()[0])
+        return pair(index, sketched)
+
+    monkeypatch.setattr(jaccard._PrefixIndex, "pairs_between_groups", counting)
+    groups = near_duplicate_groups(documents(spark, pages), words=3, threshold=0.9)
+
+    # Each differing slot costs 3 of a page's 298 shingles, so five give 283 / 313 and six 280 / 316.
+    links = [(a, int(b)) for a, own in enumerate(slots) for b in np.flatnonzero((slots[:a] != own).sum(axis=1) <= 5)]
+    assert rows(groups, "doc_id", "component_id") == sorted(lowest_reachable(range(len(pages)), links).items())
+    assert len(links) > 200 and 0 < sum(met) < 1_000_000
+
+
 def test_frequent_tokens_are_posted_only_in_combinations_of_linear_number():
     draw = random.Random(0)
     tokens = sorted(12 << HASH_BITS | draw.getrandbits(HASH_BITS) for _ in range(20_000))
