@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from rollbook.operators.compare import DELETED, INSERTED, row_changes
 from rollbook.operators.frames import conform, union_all
 from rollbook.operators.joins import lookup, narrowed
-from rollbook.schema import PRIMARY_KEYS, STORED_TABLES, Tables
+from rollbook.schema import PRIMARY_KEYS, RANGE_COLUMNS, STORED_TABLES, Tables
 from rollbook.scratch import materialize
 
 
 class Edit(NamedTuple):
-    """The rows that leave a table and those that enter it. A row that is in both, unchanged, counts as neither."""
+    """The rows that leave a table and those that enter it. A row that is in both, unchanged, counts as neither.
+
+    ``by_id`` promises that no row stays which shares its id, that of the table's ranges, with a removed one, and that
+    the added rows have no other ids. A store then writes only the ranges that hold those.
+    """
 
     removed: DataFrame
     added: DataFrame
+    by_id: bool = False
 
 
 @dataclass(frozen=True)
@@ -55,17 +60,24 @@ class Change:
     def table_names(self) -> list[str]:
         return list({**self.replace, **self.delete, **self.update, **self.append})
 
+    def edits_by_id(self, name: str) -> bool:
+        """Whether a table's replacement can also be made by exchanging the rows of some ids."""
+        return name in self.edits and self.edits[name].by_id
+
     def outgoing_keys(self, name: str) -> DataFrame | None:
-        """The keys of a table's rows that are deleted or updated, if any are."""
+        """The keys of a table's rows that are deleted, updated or edited by id, if any are."""
+        if self.edits_by_id(name):
+            return self.edits[name].removed.select(RANGE_COLUMNS[name]).distinct()
         keys = [self.delete[name]] if name in self.delete else []
         keys += [self.update[name].select(*PRIMARY_KEYS[name])] if name in self.update else []
         return union_all(keys) if keys else None
 
     def revised(self, name: str, stored: DataFrame) -> DataFrame:
-        """Stored rows of a table after the deletions and updates."""
+        """Stored rows of a table after the deletions, updates and edits by id."""
         keys = self.outgoing_keys(name)
         kept = stored if keys is None else lookup(stored, keys, keys.columns, "anti")
-        return kept.union(conform(self.update[name], stored.schema)) if name in self.update else kept
+        incoming = self.edits[name].added if self.edits_by_id(name) else self.update.get(name)
+        return kept if incoming is None else kept.union(conform(incoming, stored.schema))
 
     def applied_to(self, tables: Tables) -> Tables:
         """The tables as they would be after this change."""

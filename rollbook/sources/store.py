@@ -38,6 +38,11 @@ class TableFiles(NamedTuple):
     folders: list[str]
     schema: str | None = None
 
+    @property
+    def is_ranged(self) -> bool:
+        """Whether all of the table is laid out in id ranges."""
+        return all(range_of(folder) is not None for folder in self.folders)
+
     def scans(self, spark: SparkSession) -> list[DataFrame]:
         """At most two, however many folders there are. The first may come from elsewhere and be partitioned."""
         reader = spark.read.schema(self.schema) if self.schema else spark.read
@@ -72,6 +77,12 @@ class Snapshot(Mapping[str, DataFrame]):
         """Those of the named tables that a commit has written to since the earlier snapshot."""
         return [name for name in names if name in self and self.files[name].folders != earlier.files[name].folders]
 
+    def unshared_with(self, other: Snapshot, name: str) -> DataFrame:
+        """A table's rows outside the folders that another snapshot lists too. Only these can differ between the two."""
+        shared = set(other.files[name].folders)
+        own = [folder for folder in self.files[name].folders if folder not in shared]
+        return self.part(name, own) if own else self[name].limit(0)
+
     def __contains__(self, name: object) -> bool:
         return name in self.files
 
@@ -163,7 +174,7 @@ class Store:
         return TableFiles(folders, entry.get("schema"))
 
     def _stage_table(self, name: str, change: Change) -> TableFiles:
-        if name in change.replace:
+        if name in change.replace and not (change.edits_by_id(name) and self.tables.files[name].is_ranged):
             # Ranges would cost a shuffle of the whole table. They can wait for the first deletion that needs them.
             rows = change.replace[name]
             return TableFiles(self._write(name, rows, ranges=[]), rows.schema.toNullable().toDDL())
