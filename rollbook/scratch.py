@@ -35,6 +35,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/rollbook/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one that is removed, with all that it then holds, when the application ends."""
+    folder = fresh_folder(spark, label)
+    made = SharedPath(spark, folder)
+    made.make_folder()
+    made.delete_on_exit()
+    return folder
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written result, in their own session unless ``spark`` is given.
 
