@@ -1,4 +1,7 @@
-"""Each operator applied to a whole table in a folder of tables, with its output reduced to figures and digests."""
+"""Each operator applied to a whole table in a folder of tables, with its output reduced to figures and digests.
+
+Files that a query writes only to read them back are removed when the application ends.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,7 @@ from rollbook.llm.sharding import assign_shards, write_shards
 from rollbook.llm.token_counts import count_tokens
 from rollbook.llm.token_files import read_token_files, tokenize, write_token_files
 from rollbook.llm.word_model import WordModel
-from rollbook.scratch import fresh_folder
+from rollbook.scratch import temporary_folder
 
 CONTEXT_TOKENS = 512
 END_OF_DOCUMENT = 2
@@ -37,7 +40,7 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as Huffman-coded token files, and give each one's place and checksum as read from them."""
-    docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "tokens")
+    docs, folder = read_table(spark, sf_dir, "documents"), f"{temporary_folder(spark, 'tokens')}/files"
     write_token_files(tokenize(docs, "word_bpe_49k.json", END_OF_DOCUMENT, by_chunk=True), folder)
     return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
@@ -60,7 +63,8 @@ def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to shards, and give each one's place there and its shard if one were added."""
-    written = write_shards(read_table(spark, sf_dir, "documents"), fresh_folder(spark, "shards"), SHARDS)
+    docs, folder = read_table(spark, sf_dir, "documents"), f"{temporary_folder(spark, 'shards')}/files"
+    written = write_shards(docs, folder, SHARDS)
     return assign_shards(written, SHARDS + 1, name="grown_shard").selectExpr(
         "doc_id",
         "octet_length(coalesce(text, '')) + 1L AS size",
