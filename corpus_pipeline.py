@@ -16,7 +16,7 @@ from rollbook.llm.decontamination import drop_contaminated
 from rollbook.llm.jaccard import drop_near_duplicates
 from rollbook.llm.language import identify_languages, train_language_model
 from rollbook.llm.queries import read_table
-from rollbook.llm.tasks import clean_text
+from rollbook.llm.tasks import clean_text, use_small_batches
 from rollbook.scratch import distill, release
 from rollbook.session import build_session
 
@@ -26,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row needs no label to stay. If no row has one, all texts with a letter stay. Repeated rows fare alike.
     """
+    use_small_batches(spark)
     judged = identify_languages(docs.select("text", F.struct("*").alias("document")), train_language_model(docs))
     return judged.where("NOT rejected").select("document.*")
 
@@ -35,6 +36,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A repeated row stays once. Rows without words or without a ``doc_id`` are in no group, and stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
@@ -43,6 +45,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts stay, and repeated rows fare alike.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
@@ -51,6 +54,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids, and a repeated row is encoded each time.
     """
+    use_small_batches(spark)
     encoded = encode_texts(docs.select("doc_id", "text"), "byte_bpe_multi_50k.tiktoken", round_trip=True)
     decodes = F.col("decoded") == clean_text().cast("binary")
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), decodes.alias("decodes"))

@@ -19,7 +19,9 @@ T = TypeVar("T")
 
 # Working arrays are some tens of times larger than the text that they are made from.
 SLICE_BYTES = 1 << 20
+SMALL_BATCH_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -38,6 +40,16 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: Any) ->
     return lambda: recipe.value.result
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send rows to Python in small batches, unless it has been given a size of its own.
+
+    A batch lies outside the executor's heap several times over: in the JVM's buffers, in the worker and as its results.
+    No result depends on the size, and a text that is longer than a batch is still sent whole.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SMALL_BATCH_BYTES))
+
+
 def clean_text() -> Column:
     """The ``text`` column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
@@ -63,7 +75,7 @@ def with_text_results(
     schema = StructType.fromDDL(fields)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _freeing_memory(batches):
             yield from (compute(texts[rows]) for rows in text_slices(texts, slice_bytes))
 
     def by_batch(texts: pa.Array) -> pa.Array:
@@ -84,7 +96,7 @@ def map_texts(
     ship_library(docs.sparkSession)
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _freeing_memory(batches):
             yield from (compute(batch[rows]) for rows in text_slices(batch["text"], slice_bytes))
 
     return docs.select(clean_text(), *others).mapInArrow(by_slice, schema)
@@ -99,3 +111,15 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _freeing_memory(batches: Iterator[T]) -> Iterator[T]:
+    """After each batch, give back to the system what Arrow and numpy have freed.
+
+    Their two allocators cannot reuse each other's memory, and a worker outlives its tasks. It would otherwise stay as
+    large as its hungriest step made it.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
