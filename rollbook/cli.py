@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.frames import conform, constant_rows
 from rollbook.plans.attendance import backout, corrections, imports, incremental, ledger, scripts, spreadsheets
+from rollbook.plans.attendance.versions import import_corrections
 from rollbook.plans.audits import orphans, repairs
 from rollbook.plans.catalog import QUERIES
 from rollbook.plans.matching import clusters
@@ -41,6 +42,7 @@ JOBS = {
     "import-attendance": (imports.import_files, "post_rows"),
     "import-sound-events": (imports.import_sound_events, "post_rows"),
     "import-new-attendance": (incremental.import_new_attendance, "post_rows"),
+    "import-corrections": (import_corrections, "post_rows"),
     "back-out-resubmissions": (backout.back_out_resubmissions, "post_rows"),
     "import-users": (user_imports.import_user_files, "user_rows"),
     "record-user-history": (history.record_history, "user_rows"),
@@ -69,6 +71,7 @@ STREAMS = {
 }
 _CSV_READERS = {
     "post_rows": imports.read_files,
+    "helpdesk_rows": imports.read_files,
     "user_rows": user_imports.read_user_files,
     "merge_requests": lambda *arguments: Upload(read_requests(*arguments), None),
 }

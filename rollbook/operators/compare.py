@@ -57,16 +57,19 @@ def without_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
     return others.union(matching.exceptAll(copies))
 
 
-def copied_groups(rows: DataFrame, group: str, content: Sequence[str]) -> DataFrame:
-    """Each ``group`` that holds the same rows, equally often, as a lower one; ``original`` is the lowest such.
+def digest_sum(name: str) -> Column:
+    """A group's fingerprint: its number of rows and the sum of their digests in that column, 192 bits of each.
 
-    A group's fingerprint is the sum of its rows' digests, 192 bits of each. Sums ignore order and combine before the
-    shuffle, so no group is ever gathered or sorted.
+    Sums ignore order and combine before the shuffle, so no group is ever gathered or sorted.
     """
-    sums = [F.expr(f"sum(shiftright(xxhash64({lane}, _digest), {64 - _LANE_BITS}))") for lane in range(_LANES)]
-    fingerprint = F.concat_ws(":", F.count("*"), *sums)
+    sums = [F.expr(f"sum(shiftright(xxhash64({lane}, {name}), {64 - _LANE_BITS}))") for lane in range(_LANES)]
+    return F.concat_ws(":", F.count("*"), *sums)
+
+
+def copied_groups(rows: DataFrame, group: str, content: Sequence[str]) -> DataFrame:
+    """Each ``group`` that holds the same rows, equally often, as a lower one; ``original`` is the lowest such."""
     digests = rows.select(group, digest(*content).alias("_digest"))
-    groups = materialize(digests.groupBy(group).agg(fingerprint.alias("_fingerprint")))
+    groups = materialize(digests.groupBy(group).agg(digest_sum("_digest").alias("_fingerprint")))
     originals = groups.groupBy("_fingerprint").agg(F.min(group).alias("original"))
     return lookup(groups, originals, "_fingerprint").where(f"{group} <> original").drop("_fingerprint")
 

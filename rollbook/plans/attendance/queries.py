@@ -11,6 +11,7 @@ from rollbook.plans.attendance import backout, corrections, imports, incremental
 from rollbook.plans.attendance.checks import inspect_uploads
 from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS, named_after_ids
 from rollbook.plans.attendance.records import CELLS
+from rollbook.plans.attendance.versions import id_corrections, import_corrections
 from rollbook.plans.audits.totals import org_totals, table_sizes
 from rollbook.plans.exports import exports_root
 from rollbook.schema import RECORD_KEY
@@ -122,6 +123,18 @@ def import_attendance_incremental(spark: SparkSession, folder: str) -> DataFrame
     return incremental.import_new_attendance(store.tables["post_rows"], store, commit=True).summary
 
 
+def import_corrected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the files in ``helpdesk_rows``, of each only its latest sound version; gives what became of every file."""
+    store = working_copy(spark, folder)
+    return import_corrections(store.tables["helpdesk_rows"], store, commit=True).summary
+
+
+def corrected_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid but wrong org, location and series ids in ``helpdesk_rows``, and what their senders changed them to."""
+    tables = open_tables(spark, folder)
+    return id_corrections(tables["helpdesk_rows"], tables)
+
+
 def import_attendance_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Recovery drill: abandon an import inside its second commit, restart it from disk and total the tables by org."""
     store = working_copy(spark, folder)

@@ -86,6 +86,19 @@ loaded_posts AS (
         CASE post_type WHEN 'Q' THEN 2 WHEN 'Co-Q' THEN 3 END::BIGINT AS attendance_type_id
     FROM posts JOIN loaded_files USING (file_id)
 ),
+file_versions AS (
+    SELECT file_id, max(file_id) OVER alike AS latest_file_id,
+        places = arg_max(places, file_id) OVER alike AS is_current
+    FROM (
+        SELECT file_id,
+            list([row_idx::VARCHAR, start_date, start_time, name, description, backblast, user_id, post_type]
+                ORDER BY row_idx) AS content,
+            list([org_no, location_no, series_no] ORDER BY row_idx)::VARCHAR AS places
+        FROM loaded_posts
+        GROUP BY file_id
+    )
+    WINDOW alike AS (PARTITION BY content)
+),
 
 -- User uploads
 user_records AS (

@@ -2,11 +2,13 @@
 
 The statements follow the rules step by step and share nothing with the Spark plans, which makes them both a
 specification and the yardstick of the tests. Each lies in the ``sql`` folder of its query's package and may use the
-common table expressions in ``definitions.sql``.
+common table expressions in ``definitions.sql``. Those read attendance files from ``post_rows``, unless the statement
+names another table in a first line such as ``-- uploads: helpdesk_rows``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from rollbook.functions.text import WHITE_SPACE
@@ -27,5 +29,7 @@ def expected_sql(query_name: str) -> str:
 def with_definitions(statement: str) -> str:
     """A statement completed with the shared definitions and the ``:white_space`` characters."""
     definitions = (_FOLDER / "definitions.sql").read_text(encoding="utf-8")
+    if uploads := re.match(r"-- uploads: (\w+)", statement):
+        definitions = definitions.replace("post_rows", uploads[1])
     white_space = " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE)
     return f"{definitions}SELECT * FROM (\n{statement}\n)".replace(":white_space", white_space)

@@ -32,13 +32,17 @@ STORED_TABLES = {
     "user_grants": "user_id BIGINT, kind STRING, ref_id BIGINT, org_id BIGINT, name STRING",
 }
 
+_ATTENDANCE_RECORDS = (
+    "file_id BIGINT, row_idx BIGINT, uploaded_at TIMESTAMP, org_id STRING, location_id STRING, series_id STRING, "
+    "start_date STRING, start_time STRING, name STRING, description STRING, backblast STRING, user_id STRING, "
+    "post_type STRING"
+)
+
 # What admins receive. An upload has one row per record, identified by ``file_id`` and ``row_idx``.
 INPUT_TABLES = {
-    "post_rows": (
-        "file_id BIGINT, row_idx BIGINT, uploaded_at TIMESTAMP, org_id STRING, location_id STRING, series_id STRING, "
-        "start_date STRING, start_time STRING, name STRING, description STRING, backblast STRING, user_id STRING, "
-        "post_type STRING"
-    ),
+    "post_rows": _ATTENDANCE_RECORDS,
+    # Attendance files whose senders asked for help, with the corrections that they sent later.
+    "helpdesk_rows": _ATTENDANCE_RECORDS,
     "user_rows": (
         "file_id BIGINT, row_idx BIGINT, uploaded_at TIMESTAMP, nickname STRING, first_name STRING, "
         "last_name STRING, email STRING, home_region_id STRING, id STRING, slack_id STRING, slack_team_id STRING"

@@ -19,10 +19,11 @@ _BAD_IDS = ["", None, " ", "#N/A", " #N/A\t", "#n/a", "1.0", "1_0", "9" * 19, "9
 
 
 def odd_tables(seed: int) -> dict[str, list]:
-    """Rows for all twelve tables."""
+    """Rows for all thirteen tables."""
     draw = Random(seed)
     stored = _stored_tables(draw)
-    return {**stored, "post_rows": _posts(draw), "user_rows": _user_rows(draw), "merge_requests": _requests(draw)}
+    inputs = {"post_rows": _posts(draw), "user_rows": _user_rows(draw), "merge_requests": _requests(draw)}
+    return {**stored, **inputs, "helpdesk_rows": _with_corrections(draw, inputs["post_rows"])}
 
 
 def _email(number: int) -> str:
@@ -126,6 +127,17 @@ def _posts(draw: Random) -> list[dict]:
     return _as_uploads(draw, files)
 
 
+def _with_corrections(draw: Random, records: list[dict]) -> list[dict]:
+    """Files come up to twice more: unchanged, or with one id respelled, replaced, unknown or left out."""
+    resent = []
+    for file_id in sorted({record["file_id"] for record in records}):
+        for version in range(1, draw.randint(1, 3)):
+            changes = [{}, {"org_id": _spelled(draw, draw.choice([1, 2, 4444]))}, {"series_id": draw.choice(["", "2"])}]
+            change = {"file_id": file_id + 1_000 * version, **draw.choice(changes)}
+            resent += [record | change for record in records if record["file_id"] == file_id]
+    return records + resent
+
+
 def _spoil(draw: Random, records: list[dict]) -> None:
     record, pick = draw.choice(records), draw.choice
     changes = [
