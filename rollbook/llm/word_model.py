@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.ragged import list_rows, row_sums, struct_rows, where
 from rollbook.llm.scoring import COMMON_UNITS, COUNTING_SLICE_BYTES, commonest
-from rollbook.llm.tasks import map_texts, with_text_results
+from rollbook.llm.tasks import map_texts, text_slices, with_text_results
 from rollbook.llm.words import BLANKS, split_words
 from rollbook.operators.joins import lookup
 from rollbook.scratch import materialize
@@ -71,6 +71,9 @@ class WordModel:
 
 
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
-    counted = pc.value_counts(split_words(batch["text"], BLANKS)[0])
-    words = pa.concat_arrays([counted.field("values"), pa.array([_END])])
-    return pa.record_batch({"word": words, "n": np.append(counted.field("counts"), len(batch))})
+    """Texts are split a small slice at a time, since that takes many times their size. Only counts are gathered."""
+    parts = [pc.value_counts(split_words(batch["text"][rows], BLANKS)[0]) for rows in text_slices(batch["text"])]
+    counted = pa.Table.from_batches(map(pa.RecordBatch.from_struct_array, parts))
+    summed = counted.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+    words = pa.concat_arrays([*summed["values"].chunks, pa.array([_END])])
+    return pa.record_batch({"word": words, "n": np.append(summed["counts_sum"].to_numpy(), len(batch))})
