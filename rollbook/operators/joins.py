@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.bloom import might_be_in
-from rollbook.operators.frames import constant
+from rollbook.operators.frames import constant, union_all
 from rollbook.scratch import materialize
 from rollbook.session import shuffle_partitions
 
@@ -54,6 +54,26 @@ def lookup(
     return _salted_join(rows, table, keys, how, fan_out, F.spark_partition_id())
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", row_count: str | None = None
+) -> DataFrame:
+    """``lookup`` for a table that only a small share of the rows match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys picks the rows that go through the join. The
+    others cannot match, so they are never shuffled. The rows may be read twice and should be cheap to compute.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if how in ("semi", "anti"):
+        table = table.select(*keys, *filter(None, [row_count]))
+    table, is_shuffled = _sized(rows, table, read_twice=True)
+    # Equal values of different types hash differently.
+    if not is_shuffled or rows.isStreaming or rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        return lookup(rows, table, keys, how, row_count)
+    might_match = might_be_in(table.select(*keys))
+    joined = lookup(rows.where(might_match), table, keys, how, row_count)
+    return joined if how in ("inner", "semi") else union_all([joined, rows.where(~might_match)])
+
+
 def lookup_all(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
     """A left ``lookup`` in each of several tables, by the key columns that it is listed under. Not for streams.
 

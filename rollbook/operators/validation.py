@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import is_integer_text, parse_date
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, sparse_lookup
 from rollbook.scratch import materialize
 
 
@@ -42,7 +42,7 @@ def faulty_cells(
     """
     cell = ["column_name", "raw_value"]
     cells = rows.unpivot(list(keep), list(names), *cell)
-    return lookup(cells, materialize(find_faults(cells.select(*cell).distinct())), cell, "inner")
+    return sparse_lookup(cells, materialize(find_faults(cells.select(*cell).distinct())), cell, "inner")
 
 
 def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
@@ -58,7 +58,7 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
     repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"))
-    return materialize(lookup(hashed, repeated, "_hash", "inner", row_count="count").drop("_hash", "count"))
+    return materialize(sparse_lookup(hashed, repeated, "_hash", "inner", row_count="count").drop("_hash", "count"))
 
 
 def earliest(name: str, ranking: Sequence[str]) -> Column:

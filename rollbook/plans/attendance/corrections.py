@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import parse_integer
-from rollbook.operators.joins import lookup, narrowed
+from rollbook.operators.joins import lookup, narrowed, sparse_lookup
 from rollbook.plans.attendance.checks import inspect_uploads, repeated_listings
 from rollbook.plans.attendance.imports import commit_files
 from rollbook.plans.attendance.records import raw_cells
@@ -100,8 +100,8 @@ def remap_after_merges(uploads: DataFrame, requests: DataFrame, target: Store, *
 
 
 def _overwrite(uploads: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The uploads with the non-null cells of ``corrections`` in place of their own."""
+    """The uploads with the non-null cells of ``corrections`` in place of their own. Other records are not shuffled."""
     corrected = {name: f"_corrected_{name}" for name in corrections.columns if name not in RECORD_KEY}
-    joined = uploads.join(corrections.withColumnsRenamed(corrected), list(RECORD_KEY), "left")
+    joined = sparse_lookup(uploads, corrections.withColumnsRenamed(corrected), RECORD_KEY)
     cells = {name: F.coalesce(correction, name) for name, correction in corrected.items()}
     return joined.withColumns(cells).drop(*corrected.values())

@@ -66,3 +66,21 @@ def make_store(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
         return Store(spark, str(write_tables(tmp_path_factory.mktemp("store"), **tables)))
 
     return make
+
+
+@pytest.fixture
+def rows_joined(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[..., list[int]]:
+    """Gives a list that takes the number of rows on the left of each join from now on, if they have some columns."""
+
+    def watch(*columns: str) -> list[int]:
+        counts, frame_type = [], type(spark.range(0))
+
+        def counted(left, *given, join=frame_type.join, **options):
+            if set(columns) <= set(left.columns):
+                counts.append(left.count())
+            return join(left, *given, **options)
+
+        monkeypatch.setattr(frame_type, "join", counted)
+        return counts
+
+    return watch
