@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import parse_integer
 from rollbook.operators.joins import lookup, narrowed, sparse_lookup
+from rollbook.operators.validation import faulty_cells
 from rollbook.plans.attendance.checks import inspect_uploads, repeated_listings
 from rollbook.plans.attendance.imports import commit_files
 from rollbook.plans.attendance.records import raw_cells
@@ -74,9 +75,13 @@ def remap_after_merges(uploads: DataFrame, requests: DataFrame, target: Store, *
     pairs = materialize(accept(check_requests(requests, store.tables, "user", "org"))).selectExpr(
         "IF(kind = 'user', 'user_id', 'org_id') AS column_name", "old_id", "new_id"
     )
-    cells = raw_cells(uploads).unpivot(list(RECORD_KEY), ["org_id", "user_id"], "column_name", "text")
+
+    def find_outdated(texts: DataFrame) -> DataFrame:
+        parsed = texts.withColumn("old_id", parse_integer("raw_value"))
+        return parsed.join(pairs, ["column_name", "old_id"]).drop("old_id")
+
     corrections = materialize(
-        lookup(cells.withColumn("old_id", parse_integer("text")), pairs, ["column_name", "old_id"], "inner")
+        faulty_cells(raw_cells(uploads), RECORD_KEY, ["org_id", "user_id"], find_outdated)
         .groupBy(*RECORD_KEY)
         .agg(
             F.expr("CAST(max(new_id) FILTER (WHERE column_name = 'org_id') AS STRING) AS org_id"),
@@ -90,9 +95,7 @@ def remap_after_merges(uploads: DataFrame, requests: DataFrame, target: Store, *
         *RECORD_KEY, "isnotnull(org_id) AS org_changed", "isnotnull(user_id) AS user_changed"
     )
     summary = (
-        raw_cells(remapped)
-        .select(*RECORD_KEY, "org_id", "user_id")
-        .join(flags, list(RECORD_KEY))
+        sparse_lookup(raw_cells(remapped).select(*RECORD_KEY, "org_id", "user_id"), flags, RECORD_KEY, "inner")
         .join(repeated_listings(remapped).selectExpr(*RECORD_KEY, "true AS now_duplicate"), list(RECORD_KEY), "left")
         .fillna(False)
     )

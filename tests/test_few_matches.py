@@ -3,9 +3,9 @@
 import pytest
 
 from rollbook.operators.joins import sparse_lookup
-from rollbook.plans.attendance.corrections import onboard
+from rollbook.plans.attendance.corrections import onboard, remap_after_merges
 from rollbook.sources.store import Store
-from tests.builders import CLUB, emails, frame, person, post, rows, upload
+from tests.builders import CLUB, emails, frame, person, post, requests, rows, upload
 
 SOUND = upload(1, *[post(1, "Q", name=f"Solo {n}") for n in range(400)])
 FEW = 20
@@ -40,3 +40,16 @@ def test_onboarding_joins_only_the_records_that_name_an_email(club, rows_joined)
 
     assert rows(summary) == [(1, "loaded", 400, 0, 0), (2, "loaded", 3, 2, 1)]
     assert max(records) < FEW and max(cells) < FEW
+
+
+def test_remapping_joins_only_the_records_that_name_a_merged_id(club, rows_joined):
+    outdated = upload(2, post(" 02", "Q", org_id="8"), post(3))
+    merges = requests("user", (emails(2), emails(3))) + requests("org", (8, 7), first_id=2)
+    store = club(post_rows=SOUND + outdated, merge_requests=merges)
+    records = rows_joined("row_idx")
+
+    outcome = remap_after_merges(store.tables["post_rows"], store.tables["merge_requests"], store, commit=True)
+
+    assert rows(outcome.summary) == [(2, 1, "7", "3", True, True, True)]
+    assert outcome.reports["remapped_records"].count() == 402
+    assert max(records) < FEW
