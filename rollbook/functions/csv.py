@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,15 @@ def join_record(cells: Column | str) -> Column:
 
     This is a plain column expression because Spark's own CSV routines rewrite quoted line breaks.
     """
+    return F.array_join(F.transform(cells, _quoted_if_needed), ",", "")
+
 
-    def needs_quotes(text: Column) -> Column:
-        return text.contains('"') | text.contains(",") | text.contains("\n") | text.contains("\r")
+def join_cells(cells: Iterable[Column]) -> Column:
+    """One record from cells in columns of their own, less those that are null. Unlike a lambda, this is compiled."""
+    return F.concat_ws(",", *map(_quoted_if_needed, cells))
 
-    def quoted_if_needed(cell: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(needs_quotes(cell), quoted).otherwise(cell)
 
-    return F.array_join(F.transform(cells, quoted_if_needed), ",", "")
+def _quoted_if_needed(cell: Column) -> Column:
+    needs_quotes = cell.contains('"') | cell.contains(",") | cell.contains("\n") | cell.contains("\r")
+    quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs_quotes, quoted).otherwise(cell)

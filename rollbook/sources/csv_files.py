@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from rollbook.operators.frames import with_text_columns
 from rollbook.operators.joins import lookup
 from rollbook.scratch import materialize
+from rollbook.sources.batches import gathered
 from rollbook.sources.csv_ranges import PROBLEMS, ByteRange, Unreadable
 from rollbook.sources.listing import Listing, list_files
 
@@ -40,6 +42,16 @@ class Upload(NamedTuple):
     sources: DataFrame | None
 
 
+class _Parsed(NamedTuple):
+    """The records that begin in one range of a file."""
+
+    file_id: int
+    file_name: str
+    header: list[str]
+    first_row_idx: int
+    records: list[list[str]]
+
+
 def read_csv_records(
     listing: Listing,
     columns: Sequence[str],
@@ -104,15 +116,20 @@ def read_faults(sources: DataFrame) -> DataFrame:
     return unreadable.selectExpr("file_id", "problem AS failed_check", "cause AS raw_value")
 
 
-def _scan(
-    listing: Listing, columns: Sequence[str], header_names: Mapping[str, str], whole_records: bool, range_bytes: int
-) -> DataFrame:
-    """The records of all ranges, and for each range one more row that holds its ``report``."""
+def byte_ranges(listing: Listing, range_bytes: int) -> tuple[DataFrame, int]:
+    """Each file's row once per range from ``start`` to ``stop``, and the number of tasks that should read them."""
     tasks = max(listing.files.sparkSession.sparkContext.defaultParallelism, listing.total_bytes // _TASK_BYTES)
     tasks = max(1, min(tasks, listing.count + listing.total_bytes // range_bytes))
     starts = F.explode(F.expr(f"sequence(0L, size - 1, {range_bytes}L)"))
     ranges = listing.files.where("size > 0").withColumn("start", starts)
-    ranges = ranges.withColumn("stop", F.expr(f"least(start + {range_bytes}, size)"))
+    return ranges.withColumn("stop", F.expr(f"least(start + {range_bytes}, size)")), tasks
+
+
+def _scan(
+    listing: Listing, columns: Sequence[str], header_names: Mapping[str, str], whole_records: bool, range_bytes: int
+) -> DataFrame:
+    """The records of all ranges, and for each range one more row that holds its ``report``."""
+    ranges, tasks = byte_ranges(listing, range_bytes)
     settled = ranges.where(f"size <= {range_bytes}").selectExpr("*", "false AS starts_open", "0L AS records_before")
     if listing.largest > range_bytes:
         settled = settled.unionByName(_with_start_states(ranges.where(f"size > {range_bytes}").repartition(tasks)))
@@ -157,31 +174,42 @@ def _outcomes(*columns: pa.Array) -> pa.Array:
 
 
 def _parse_all(headings: Mapping, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        reports = []
-        for part in batch.to_pylist():
+    ranges = (part for batch in batches for part in batch.to_pylist())
+    for parts in gathered(ranges, lambda part: part["stop"] - part["start"]):
+        parsed, reports = [], []
+        for part in parts:
             try:
-                header, records = _parse(headings, schema, part)
+                parsed.append(own := _parse(part))
             except Unreadable as fault:
                 report = {"problem": fault.args[0], "cause": fault.args[1], "start": part["start"]}
             else:
-                report = {"header": header or None, "records": len(records)}
-                yield records
+                report = {"header": own.header or None, "records": len(own.records)}
             reports.append({"file_id": part["file_id"], "file_name": part["name"], "report": report})
+        if parsed:
+            yield _as_batch(headings, schema, parsed)
         yield pa.RecordBatch.from_pylist(reports, schema)
 
 
-def _parse(headings: Mapping[str, str], schema: pa.Schema, part: dict) -> tuple[list[str], pa.RecordBatch]:
+def _parse(part: dict) -> _Parsed:
     own = ByteRange(*[part[name] for name in _RANGE])
     records, first = list(own.records(part["starts_open"])), part["records_before"] + part["starts_open"]
     header, records = (own.header(), records) if first else (next(iter(records), []), records[1:])
-    cells = pa.array(records, pa.list_(pa.string()))
-    offsets, places = cells.offsets.to_numpy(), {heading: place for place, heading in enumerate(header)}
-    columns = [pa.repeat(part["file_id"], len(cells)), max(1, first) + np.arange(len(cells))]
+    return _Parsed(part["file_id"], part["name"], header, max(1, first), records)
+
+
+def _as_batch(headings: Mapping[str, str], schema: pa.Schema, parsed: Sequence[_Parsed]) -> pa.RecordBatch:
+    """The records of several ranges, each bound by the header of its own file."""
+    file_ids, file_names, headers, firsts, records = zip(*parsed)
+    cells = pa.array(list(chain.from_iterable(records)), pa.list_(pa.string()))
+    counts, offsets = np.array(list(map(len, records))), cells.offsets.to_numpy()
+    owners, shifts = np.repeat(np.arange(len(parsed)), counts), np.array(firsts) - (counts.cumsum() - counts)
+    columns = [pa.array(file_ids, pa.int64()).take(owners), shifts[owners] + np.arange(len(cells))]
+    layouts = [{heading: place for place, heading in enumerate(header)} for header in headers]
     for heading in headings.values():
-        indexes = offsets[:-1] + places.get(heading, 0)
-        columns.append(cells.values.take(pa.array(indexes, mask=(indexes >= offsets[1:]) | (heading not in places))))
-    columns.append(pa.repeat(part["name"], len(cells)))
+        places = np.array([layout.get(heading, -1) for layout in layouts])[owners]
+        indexes = offsets[:-1] + places
+        columns.append(cells.values.take(pa.array(indexes, mask=(indexes >= offsets[1:]) | (places < 0))))
+    columns.append(pa.array(file_names, pa.string()).take(owners))
     if "cells" in schema.names:
-        columns += [pa.array([header], cells.type).take(np.zeros(len(cells), int)), cells]
-    return header, pa.record_batch([*columns, pa.nulls(len(cells), schema.field("report").type)], schema)
+        columns += [pa.array(headers, cells.type).take(owners), cells]
+    return pa.record_batch([*columns, pa.nulls(len(cells), schema.field("report").type)], schema)

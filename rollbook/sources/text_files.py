@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -12,13 +12,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.csv import join_record
+from rollbook.functions.csv import join_cells, join_record
 from rollbook.operators.joins import spread
 from rollbook.scratch import fresh_folder, shared_folder
 from rollbook.shipping import ship_library
+from rollbook.sources.batches import gathered
 from rollbook.sources.paths import SharedPath, arrow_location
 
 # Without these, Spark's CSV writer trims cells and escapes quotes with a backslash.
@@ -65,13 +66,20 @@ def csv_lines(records: DataFrame) -> DataFrame:
 
     Records end in CRLF, or in their ``line_end`` if there is such a column.
     """
-    line_end = F.col("line_end") if "line_end" in records.columns else F.lit("\r\n")
-    return records.select(
-        "file",
-        F.concat(join_record("header"), line_end).alias("head"),
-        F.col("row_idx").alias("place"),
-        F.concat(join_record("cells"), line_end).alias("text"),
-    )
+    return _lines(records, join_record("header"), join_record("cells"))
+
+
+def column_lines(records: DataFrame, columns: Sequence[str], only_if: Mapping[str, Column] | None = None) -> DataFrame:
+    """``csv_lines`` for text cells in ``columns`` of their own, under those names, which is much cheaper than arrays.
+
+    A column in ``only_if`` is written where its condition holds. That must be the same for all records of a file.
+    """
+
+    def record(cells: Mapping[str, Column]) -> Column:
+        return join_cells(F.when((only_if or {}).get(name, F.lit(True)), cell) for name, cell in cells.items())
+
+    header = record({name: F.lit(name) for name in columns})
+    return _lines(records, header, record({name: F.coalesce(name, F.lit("")) for name in columns}))
 
 
 def write_named_files(lines: DataFrame, folder: str, exist_ok: bool = False) -> None:
@@ -100,7 +108,22 @@ def write_named_files(lines: DataFrame, folder: str, exist_ok: bool = False) ->
         waiting.delete()
 
 
+def _lines(records: DataFrame, header: Column, record: Column) -> DataFrame:
+    line_end = F.col("line_end") if "line_end" in records.columns else F.lit("\r\n")
+    return records.select(
+        "file",
+        F.concat(header, line_end).alias("head"),
+        F.col("row_idx").alias("place"),
+        F.concat(record, line_end).alias("text"),
+    )
+
+
 def _render_pieces(waiting_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pieces in gathered(_pieces(waiting_uri, batches), lambda piece: len(piece["head"]) + len(piece["text"])):
+        yield pa.RecordBatch.from_pylist(pieces, _PIECE)
+
+
+def _pieces(waiting_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for (file, piece, head), runs in groupby((run for batch in batches for run in _runs(batch)), itemgetter(0)):
         text, path = b"".join(content for _, content in runs), None
         if len(text) > INLINE_BYTES:
@@ -109,7 +132,7 @@ def _render_pieces(waiting_uri: str, batches: Iterator[pa.RecordBatch]) -> Itera
             with system.open_output_stream(location) as stream:
                 stream.write(text)
             text = b""
-        yield pa.record_batch([[file], [piece], [head], [text], [path]], _PIECE)
+        yield {"file": file, "piece": piece, "head": head, "text": text, "path": path}
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Buffer]]:
@@ -118,8 +141,9 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Buffer]]:
     texts = batch["text"].cast(pa.large_binary())
     _, bounds, content = texts.buffers()
     offsets = np.frombuffer(bounds, np.int64)[texts.offset :]
-    for first, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
-        key = tuple(batch[name][first].as_py() for name in ("file", "piece", "head"))
+    firsts = np.append(0, np.flatnonzero(changes) + 1)
+    keys = zip(*(batch[name].take(firsts).to_pylist() for name in ("file", "piece", "head")))
+    for key, (first, stop) in zip(keys, pairwise([*firsts, len(batch)])):
         yield key, content[offsets[first] : offsets[stop]]
 
 
