@@ -11,7 +11,9 @@ from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS
 from rollbook.plans.exports import ExportKind
 from rollbook.schema import Tables
 from rollbook.scratch import materialize
+from rollbook.sources.listing import Listing, find_files
 from rollbook.sources.text_files import write_named_files
+from rollbook.sources.text_lines import read_lines
 
 IDS_PER_STATEMENT = 1_000
 # A line's place is its step above the number of its range of ids. Statements are long, so each takes up many places.
@@ -84,14 +86,21 @@ BACKOUT_SCRIPTS = ExportKind("backout_scripts", "post_rows", _owed_lines)
 
 def read_backout_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """What the scripts below a folder would delete: the number and range of the ids listed per run and step."""
-    ids = F.split(F.regexp_extract("value", _STATEMENT, 3), ",").cast("array<bigint>")
+    return listed_deletions(find_files(spark, folder))
+
+
+def listed_deletions(listing: Listing) -> DataFrame:
+    """``read_backout_scripts`` for the scripts among some files that are listed already."""
+    files = listing.files.withColumn("name", F.substring_index("name", "/", -1))
+    scripts = files.where("startswith(name, 'backout_') AND endswith(name, '.sql')")
+    ids = F.split(F.regexp_extract("line", _STATEMENT, 3), ",").cast("array<bigint>")
     statements = (
-        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="backout_*.sql")
-        .where("startswith(value, 'DELETE')")
+        read_lines(listing._replace(files=scripts))
+        .where("startswith(line, 'DELETE')")
         .select(
-            F.regexp_extract("_metadata.file_name", r"\Abackout_([0-9]+)", 1).cast("bigint").alias("import_id"),
-            F.regexp_extract("value", _STATEMENT, 1).alias("table_name"),
-            F.regexp_extract("value", _STATEMENT, 2).alias("key_column"),
+            F.regexp_extract("name", r"\Abackout_([0-9]+)", 1).cast("bigint").alias("import_id"),
+            F.regexp_extract("line", _STATEMENT, 1).alias("table_name"),
+            F.regexp_extract("line", _STATEMENT, 2).alias("key_column"),
             ids.alias("ids"),
         )
     )

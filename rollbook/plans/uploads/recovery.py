@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
 from rollbook.operators.ordering import number_rows
-from rollbook.plans.attendance.scripts import BACKOUT_SCRIPTS, read_backout_scripts
+from rollbook.plans.attendance.scripts import BACKOUT_SCRIPTS, listed_deletions
 from rollbook.plans.exports import exports_root, owed_exports, restore_exports
 from rollbook.plans.users.exports import USER_ID_FILES
 from rollbook.sources.csv_files import read_csv_records
@@ -27,9 +27,8 @@ def recover_exports(store: Store) -> DataFrame:
 
 def exported_row_counts(store: Store) -> DataFrame:
     """For each owed ``file``, the ``row_count`` of different table rows that it names as it lies on disk."""
-    owed, root = owed_exports(store), exports_root(store)
-    deleted = read_backout_scripts(store.spark, root).selectExpr("import_id", "id_count AS row_count")
-    listing = find_files(store.spark, root)
+    owed, listing = owed_exports(store), find_files(store.spark, exports_root(store))
+    deleted = listed_deletions(listing).selectExpr("import_id", "id_count AS row_count")
     spreadsheets = owed.where(F.col("kind") == USER_ID_FILES.name).selectExpr("file AS name")
     files = number_rows(listing.files.join(spreadsheets, "name", "semi"), ["name"], "file_id")
     users = read_csv_records(listing._replace(files=files), ["id"]).selectExpr("file_name AS file", "id").distinct()

@@ -58,6 +58,10 @@ class ByteRange:
             if record := next(records):
                 yield record
 
+    def raw_lines(self) -> list[bytes]:
+        """The lines that begin in the range and are not empty, without their ends and regardless of quotes."""
+        return list(filter(None, self._bytes(self.start, self.stop)[1].splitlines()))
+
     def _lines_from(self, start: int) -> Iterator[str]:
         for position in range(start, self.size, _READ_AHEAD):
             yield from self._lines(position, min(position + _READ_AHEAD, self.size))

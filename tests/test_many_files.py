@@ -2,8 +2,10 @@
 
 import pyarrow as pa
 
+from rollbook.plans.attendance import scripts
 from rollbook.sources import csv_files, text_files
 from rollbook.sources.listing import list_files
+from rollbook.sources.text_lines import read_lines
 from tests.builders import rows
 
 
@@ -20,3 +22,18 @@ def test_files_that_share_a_batch_keep_their_own_headers_and_numbers(spark, tmp_
     expected += [(n, 1, None, str(n)) for n in range(1, 60, 3)]
     records = csv_files.read_csv_records(list_files(spark, str(tmp_path)), ["a", "b"])
     assert rows(records, "file_id", "row_idx", "a", "b") == sorted(expected)
+
+
+def test_scripts_are_read_without_an_entry_for_each_on_the_driver(spark, tmp_path):
+    (tmp_path / "notes.sql").write_text("DELETE FROM attendance WHERE id IN (1);\n")
+    for n in range(200):
+        (tmp_path / f"backout_{n}.sql").write_text(f"-- Undoes {n}\nDELETE FROM attendance WHERE id IN ({n},900);\n")
+    listed = scripts.read_backout_scripts(spark, str(tmp_path))
+    assert rows(listed) == [(n, 2, "attendance", "id", 2, n, 900) for n in range(200)]
+    assert len(listed.inputFiles()) < 10
+
+
+def test_each_line_is_read_once_wherever_the_ranges_end(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes('one\r\n"twö\n\nthree and more\rfour'.encode())
+    lines = read_lines(list_files(spark, str(tmp_path)), range_bytes=2)
+    assert rows(lines, "line") == [('"twö',), ("four",), ("one",), ("three and more",)]
