@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import parse_integer
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import has_large_input, lookup, narrowed
 from rollbook.operators.ordering import running_offsets
 from rollbook.plans.attendance.ledger import MANIFEST, MANIFEST_COLUMNS, RUNS, with_sources
 from rollbook.plans.attendance.records import as_stored
@@ -71,7 +71,7 @@ def plan_load(
     partitioning, yet only one row per file has to be sorted. No range is reserved twice, so the first attendance id of
     a range also serves as the id of its run.
 
-    Files that have ``faults`` get no range, which leaves their rows out without a join of its own. ``empty_files``
+    Files that have ``faults`` get no range, which leaves their rows out before they are shuffled. ``empty_files``
     become runs too. A caller that knows the ``highest`` ids taken spares the search for them.
     """
     highest, (id_ranges, id_count) = run_together(
@@ -112,6 +112,8 @@ def plan_load(
         "record_count AS pax_count",
     )
     event_ids = placed.select("event_key", "import_id", "first_row_idx", "id", "id_shift", "record_count")
+    if faults is not None and has_large_input(event_ids):
+        records = narrowed(records, id_ranges.select("file_id"))
     attendees = lookup(records, event_ids, "event_key", "inner", row_count="record_count")
     attendance = materialize(
         attendees.withColumn("user_id", parse_integer("user_id")).selectExpr(

@@ -11,7 +11,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import constant
@@ -22,7 +22,7 @@ ROWS_PER_RANGE = "spark.rollbook.rowsPerRange"
 _DEFAULT_ROWS = 25_000
 MOST_RANGES = 1_024
 
-_PARTITION = "rollbook_ids"
+_PARTITION, _PLACE = "rollbook_ids", "_range_place"
 _NAME = re.compile(rf".*/{_PARTITION}=(-?\d+)\.\.(-?\d+)")
 
 
@@ -57,8 +57,8 @@ def write_in_ranges(rows: DataFrame, column: str, ranges: Sequence[range], folde
         return [only]
     starts = _starts(ranges)
     names = constant([f"{start}..{stop - 1}" for start, stop in pairwise([*starts, 2**63])], "ARRAY<STRING>")
-    placed = rows.withColumn(_PARTITION, F.get(names, _place_among(starts, column)))
-    placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder)
+    placed = _with_place_among(starts, rows, column).hint("rebalance", _PLACE)
+    placed.withColumn(_PARTITION, F.get(names, _PLACE)).drop(_PLACE).write.partitionBy(_PARTITION).parquet(folder)
     return [f"{folder}/{name}" for name in SharedPath(rows.sparkSession, folder).names() if "=" in name]
 
 
@@ -71,7 +71,8 @@ def folders_holding(folders: Sequence[str], ids: DataFrame, scan: Callable[[list
     unranged = [folder for folder, own in ranges.items() if own is None]
     ranges = {folder: own for folder, own in ranges.items() if own is not None}
     starts = _starts(list(ranges.values()))
-    lowest, highest, places = ids.agg(F.min(column), F.max(column), F.collect_set(_place_among(starts, column))).first()
+    placed = _with_place_among(starts, ids, column)
+    lowest, highest, places = placed.agg(F.min(column), F.max(column), F.collect_set(_PLACE)).first()
     if lowest is None:
         return []
     if unranged and scan(unranged).where(F.col(column).between(lowest, highest)).isEmpty():
@@ -91,11 +92,14 @@ def _starts(ranges: Sequence[range]) -> list[int]:
     return sorted({-(2**63), *(end for own in ranges for end in (own.start, own.stop) if end < 2**63)})
 
 
-def _place_among(starts: Sequence[int], column: str) -> Column:
-    """The place of the last start at or below the id, by binary search. A null id has the first."""
-    listed, steps = constant(starts, "ARRAY<BIGINT>"), [1 << bit for bit in reversed(range(len(starts).bit_length()))]
+def _with_place_among(starts: Sequence[int], rows: DataFrame, column: str) -> DataFrame:
+    """Add the place of the last start at or below the id, by binary search. A null id has the first.
 
-    def advance(place: Column, step: Column) -> Column:
-        return F.when(F.get(listed, place + step) <= F.col(column), place + step).otherwise(place)
-
-    return F.aggregate(constant(steps, "ARRAY<INT>"), F.lit(0), advance)
+    Each step is a projection of its own, since Spark compiles those but interprets a loop over an array.
+    """
+    listed, place = constant(starts, "ARRAY<BIGINT>"), F.col(_PLACE)
+    rows = rows.withColumn(_PLACE, F.lit(0))
+    for bit in reversed(range((len(starts) - 1).bit_length())):
+        further = place + (1 << bit)
+        rows = rows.withColumn(_PLACE, F.when(F.get(listed, further) <= F.col(column), further).otherwise(place))
+    return rows

@@ -4,6 +4,7 @@ import pytest
 
 from rollbook.operators.joins import sparse_lookup
 from rollbook.plans.attendance.corrections import onboard, remap_after_merges
+from rollbook.plans.attendance.imports import import_files
 from rollbook.sources.store import Store
 from tests.builders import CLUB, emails, frame, person, post, requests, rows, upload
 
@@ -53,3 +54,13 @@ def test_remapping_joins_only_the_records_that_name_a_merged_id(club, rows_joine
     assert rows(outcome.summary) == [(2, 1, "7", "3", True, True, True)]
     assert outcome.reports["remapped_records"].count() == 402
     assert max(records) < FEW
+
+
+def test_the_records_of_a_rejected_file_are_not_joined_to_their_events(club, rows_joined):
+    store = club(post_rows=SOUND + upload(1, post(99), first_row_idx=401) + upload(2, post(2, "Q")))
+    records = rows_joined("event_key", "post_type")
+
+    tables = import_files(store.tables["post_rows"], store).tables
+
+    assert rows(tables["attendance"], "user_id") == [(2,)]
+    assert max(records) < FEW
