@@ -39,7 +39,7 @@ class Change:
 
     ``replace`` gives a table's whole next state instead, and ``edits`` the rows in which that differs. ``notes`` are
     small JSON values that record a job's progress. ``checks`` run while the tables are written, and stop the commit by
-    raising.
+    raising. ``staged`` holds further tables that ``Store.stage`` has written for this commit already.
     """
 
     delete: Tables = field(default_factory=dict)
@@ -50,6 +50,7 @@ class Change:
     edits: Mapping[str, Edit] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     checks: Sequence[Callable[[], None]] = ()
+    staged: Mapping[str, Any] = field(default_factory=dict)
 
     def __or__(self, other: Change) -> Change:
         """Both changes as one commit."""

@@ -142,7 +142,7 @@ class Store:
         staged = dict(zip(names, run_together(self.spark, *writes, *change.checks)))
         if self.feed:
             self.feed.record(change, self.tables)
-        return staged
+        return {**change.staged, **staged}
 
     def publish(self, staged: Mapping[str, TableFiles], notes: Mapping[str, Any]) -> None:
         """Make staged tables visible as the next version."""

@@ -59,9 +59,9 @@ def import_continuously(uploads: DataFrame, store: Store, interval: str | None =
         # These bounds let the scans skip the files of other batches by their statistics.
         ids = F.col("file_id").between(*sources.agg(F.min("file_id"), F.max("file_id")).first())
         unloading, loading = run_together(store.spark, lambda: unload(sources, ids), lambda: load(batch, sources, ids))
-        return unloading | loading | Change(append={RECEIVED: batch})
+        return unloading | loading
 
-    return commit_batches(uploads, store, "attendance_import", plan, interval=interval)
+    return commit_batches(uploads, store, "attendance_import", plan, interval=interval, keep_in=RECEIVED)
 
 
 def route_records(uploads: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

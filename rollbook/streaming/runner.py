@@ -44,20 +44,28 @@ def commit_batches(
     plan: Callable[[DataFrame], Change],
     output_mode: str = "append",
     interval: str | None = None,
+    keep_in: str | None = None,
 ) -> StreamingQuery:
     """Commit ``plan(batch)`` for each batch of a stream.
 
     The batch's number is noted in the same commit. If the stream stops before it has saved its own progress, the
     batch that it then repeats is recognized and skipped.
+
+    With ``keep_in``, the commit also appends the batch to that table, and ``plan`` reads this one written copy.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         note = f"stream:{name}:{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        with scratch_scope():
+        if batch_id <= store.notes.get(note, -1):
             # Even a repeated batch must be read to its end, or the stream's state would miss it.
-            arrived = materialize(batch, store.spark)
-            if batch_id > store.notes.get(note, -1):
-                store.commit(plan(arrived) | Change(notes={note: batch_id}))
+            return batch.write.format("noop").mode("append").save()
+        with scratch_scope():
+            if keep_in:
+                staged = store.stage(Change(append={keep_in: batch}))
+                arrived = store.spark.read.schema(batch.schema).parquet(staged[keep_in].folders[-1])
+            else:
+                staged, arrived = {}, materialize(batch, store.spark)
+            store.commit(plan(arrived) | Change(notes={note: batch_id}, staged=staged))
 
     return _start(rows.writeStream.outputMode(output_mode).foreachBatch(commit), store, name, interval)
 

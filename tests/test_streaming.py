@@ -3,6 +3,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from rollbook.plans.attendance.backout import rows_left
 from rollbook.sources.id_ranges import ROWS_PER_RANGE
@@ -43,6 +44,21 @@ def test_late_records_complete_extend_or_spoil_a_file(deliver):
     assert tables["attendance_type_links"].count() == 4
 
 
+def test_arriving_records_are_written_once(deliver, monkeypatch):
+    folders = []
+
+    def noted(writer, folder, write=DataFrameWriter.parquet, **options):
+        write(writer, folder, **options)
+        if "uploaded_at" in writer._df.columns:
+            folders.append(folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    tables = deliver(attendance.import_continuously, "post_rows", upload(1, post(1, "Q"), post(2))).tables
+
+    assert folders == tables.files[attendance.RECEIVED].folders
+    assert rows(tables[attendance.RECEIVED], "row_idx", "user_id") == [(1, "1"), (2, "2")]
+
+
 def test_a_batch_that_was_committed_just_before_a_crash_is_not_applied_twice(deliver, monkeypatch):
     def commit_then_crash(store, change, commit=Store.commit):
         commit(store, change)
