@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.compare import copied_groups
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, narrowed
 from rollbook.plans.attendance.ledger import (
     BACKOUTS,
     MANIFEST,
@@ -142,6 +142,7 @@ def _orphaned_ids(tables: Tables, reference: Reference, deletions: Tables, bound
     """The deleted ids, which lie within the bounds, that remaining rows refer to."""
     rows = tables[reference.table].where(F.col(reference.column).between(*bounds))
     if reference.table in deletions:
+        rows = narrowed(rows, deletions[reference.target].toDF(reference.column))
         rows = rows.join(deletions[reference.table], MANIFEST_COLUMNS[reference.table], "anti")
     orphaned = reference.ids({reference.table: rows}).distinct().join(deletions[reference.target], "id", "semi")
     return orphaned.withColumn("reference", F.lit(reference.name))

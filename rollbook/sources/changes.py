@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.compare import DELETED, INSERTED, row_changes
 from rollbook.operators.frames import conform, union_all
-from rollbook.operators.joins import lookup, narrowed
+from rollbook.operators.joins import lookup, narrowed, sparse_lookup
 from rollbook.schema import PRIMARY_KEYS, RANGE_COLUMNS, STORED_TABLES, Tables
 from rollbook.scratch import materialize
 
@@ -76,7 +76,7 @@ class Change:
     def revised(self, name: str, stored: DataFrame) -> DataFrame:
         """Stored rows of a table after the deletions, updates and edits by id."""
         keys = self.outgoing_keys(name)
-        kept = stored if keys is None else lookup(stored, keys, keys.columns, "anti")
+        kept = stored if keys is None else sparse_lookup(stored, keys, keys.columns, "anti")
         incoming = self.edits[name].added if self.edits_by_id(name) else self.update.get(name)
         return kept if incoming is None else kept.union(conform(incoming, stored.schema))
 

@@ -3,6 +3,7 @@
 import pytest
 
 from rollbook.operators.joins import sparse_lookup
+from rollbook.plans.attendance.backout import back_out_files
 from rollbook.plans.attendance.corrections import onboard, remap_after_merges
 from rollbook.plans.attendance.imports import import_files
 from rollbook.sources.store import Store
@@ -64,3 +65,14 @@ def test_the_records_of_a_rejected_file_are_not_joined_to_their_events(club, row
 
     assert rows(tables["attendance"], "user_id") == [(2,)]
     assert max(records) < FEW
+
+
+def test_a_backout_joins_only_the_rows_that_it_deletes(session, make_store, rows_joined):
+    store = make_store(**CLUB, post_rows=SOUND + upload(2, post(2, "Q"), post(3)))
+    import_files(store.tables["post_rows"], store, commit=True)
+    attendance = rows_joined("event_instance_id", "user_id")
+
+    tables = back_out_files(frame(session, "file_id BIGINT", [(2,)]), Store(session, store.root), commit=True).tables
+
+    assert rows(tables["attendance"], "user_id") == [(1,)] * 400
+    assert max(attendance) < FEW
