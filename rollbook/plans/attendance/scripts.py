@@ -52,15 +52,15 @@ def script_lines(runs: DataFrame, manifest: DataFrame) -> DataFrame:
     statement = F.format_string("DELETE FROM %s WHERE %s IN (%s);\n", "table_name", key_column, "ids")
     within_step = f"(row_id DIV {IDS_PER_STATEMENT}) * {_PLACES_PER_STATEMENT}"
     place = F.expr(f"shiftleft(step, {_STEP_SHIFT}) + {within_step} AS place")
-    statements = (
+    statements = materialize_if_large(
         with_step(manifest)
         .groupBy("import_id", "table_name", place)
-        .agg(F.array_join(F.sort_array(F.collect_set("row_id")), ",").alias("ids"))
-        .select("import_id", "place", statement.alias("text"))
+        .agg(F.array_join(F.sort_array(F.collect_set("row_id")), ",").alias("ids"), F.count("*").alias("entries"))
+        .select("import_id", "table_name", "entries", "place", statement.alias("text"))
     )
-    counts = [F.count_if(F.col("table_name") == table) for table in _COUNT_LABELS]
+    counts = [F.expr(f"sum(IF(table_name = '{table}', entries, 0))") for table in _COUNT_LABELS]
     closings = (
-        union_all([manifest, runs.select("import_id")])
+        union_all([statements, runs.select("import_id")])
         .groupBy("import_id")
         .agg(F.format_string("".join(f"-- {label}: %d\n" for label in _COUNT_LABELS.values()), *counts).alias("text"))
         .withColumn("place", F.lit(len(MANIFEST_COLUMNS) + 1 << _STEP_SHIFT))
@@ -73,7 +73,7 @@ def script_lines(runs: DataFrame, manifest: DataFrame) -> DataFrame:
         _on_one_line("target"),
     )
     files = runs.select("import_id", "file", opening.alias("head"))
-    return lookup(materialize_if_large(union_all([statements, closings])), files, "import_id", "inner")
+    return lookup(union_all([statements.drop("table_name", "entries"), closings]), files, "import_id", "inner")
 
 
 def _owed_lines(tables: Tables, owed: DataFrame) -> DataFrame:

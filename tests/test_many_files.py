@@ -6,7 +6,7 @@ from rollbook.plans.attendance import scripts
 from rollbook.sources import csv_files, text_files
 from rollbook.sources.listing import list_files
 from rollbook.sources.text_lines import read_lines
-from tests.builders import rows
+from tests.builders import NOON, frame, rows
 
 
 def test_small_files_are_rendered_in_one_batch(tmp_path):
@@ -37,3 +37,27 @@ def test_each_line_is_read_once_wherever_the_ranges_end(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes('one\r\n"twö\n\nthree and more\rfour'.encode())
     lines = read_lines(list_files(spark, str(tmp_path)), range_bytes=2)
     assert rows(lines, "line") == [('"twö',), ("four",), ("one",), ("three and more",)]
+
+
+def test_a_large_manifest_is_read_once_for_the_statements_and_their_counts(own_session):
+    session = own_session({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = [(1, "attendance", n) for n in (1_000, 999, 998, 999)]
+    manifest = frame(session, "import_id BIGINT, table_name STRING, row_id BIGINT", entries)
+    columns = "import_id BIGINT, file STRING, source_name STRING, imported_at TIMESTAMP, target STRING"
+    runs = frame(session, columns, [(n, f"backout_{n}.sql", f"{n}.csv", NOON, "club") for n in (1, 2)])
+    entries_read = session.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            entries_read.add(len(batch))
+            yield batch
+
+    lines = scripts.script_lines(runs, manifest.mapInArrow(counted, manifest.schema))
+
+    assert [text for *_, text in rows(lines, "file", "place", "text")] == [
+        "DELETE FROM attendance WHERE id IN (998,999);\n",
+        "DELETE FROM attendance WHERE id IN (1000);\n",
+        "-- Type links: 0\n-- Attendance rows: 4\n-- Event instances: 0\n",
+        "-- Type links: 0\n-- Attendance rows: 0\n-- Event instances: 0\n",
+    ]
+    assert entries_read.value == len(entries)
