@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, narrowed, sparse_lookup
 from rollbook.operators.validation import earliest
 from rollbook.plans.attendance.checks import CHECKS, LOADED, Inspection, inspect_uploads
 from rollbook.plans.attendance.ledger import RUNS, live_runs, with_sources
@@ -125,13 +125,14 @@ def import_sound_events(
     store = for_run(target, commit)
     inspection = inspect_uploads(uploads, store.tables)
     event_keys = inspection.records.select(*RECORD_KEY, "event_key")
-    faults = inspection.faults.join(event_keys, list(RECORD_KEY))
+    faults = inspection.faults.join(narrowed(event_keys, inspection.faults.select(*RECORD_KEY)), list(RECORD_KEY))
     faulty_events = materialize(faults.groupBy("event_key").agg(earliest("failed_check", CHECKS).alias("verdict")))
-    events = inspection.events.join(faulty_events, "event_key", "left").fillna({"verdict": LOADED})
+    events = sparse_lookup(inspection.events, faulty_events, "event_key").fillna({"verdict": LOADED})
 
-    set_aside = materialize(lookup(event_keys, faulty_events, "event_key", "inner").drop("event_key"))
-    quarantined = uploads.drop("verdict").join(set_aside, list(RECORD_KEY))
-    sound_records = inspection.records.join(set_aside, list(RECORD_KEY), "anti")
+    set_aside = materialize(sparse_lookup(event_keys, faulty_events, "event_key", "inner").drop("event_key"))
+    cells = [f"`{name}`" for name in uploads.drop("verdict", *RECORD_KEY).columns]
+    quarantined = sparse_lookup(uploads.select(*RECORD_KEY, *cells), set_aside, RECORD_KEY, "inner")
+    sound_records = sparse_lookup(inspection.records, set_aside, RECORD_KEY, "anti")
     with ScriptSink(store, inspection.fingerprints(), sources) as sink:
         if (standing := sink.standing()) is not None:
             quarantined = lookup(quarantined, standing, "file_id", "anti")

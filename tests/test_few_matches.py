@@ -5,7 +5,7 @@ import pytest
 from rollbook.operators.joins import sparse_lookup
 from rollbook.plans.attendance.backout import back_out_files
 from rollbook.plans.attendance.corrections import onboard, remap_after_merges
-from rollbook.plans.attendance.imports import import_files
+from rollbook.plans.attendance.imports import import_files, import_sound_events
 from rollbook.sources.store import Store
 from tests.builders import CLUB, emails, frame, person, post, requests, rows, upload
 
@@ -76,3 +76,15 @@ def test_a_backout_joins_only_the_rows_that_it_deletes(session, make_store, rows
 
     assert rows(tables["attendance"], "user_id") == [(1,)] * 400
     assert max(attendance) < FEW
+
+
+def test_only_quarantined_records_are_joined_with_their_notes(club, rows_joined):
+    store = club(post_rows=SOUND + upload(1, post(99, "Q", backblast="Rain"), post(2), first_row_idx=401))
+    records = rows_joined("row_idx", "backblast")
+
+    outcome = import_sound_events(store.tables["post_rows"], store, commit=True)
+
+    quarantined = rows(outcome.reports["quarantine"], "row_idx", "backblast", "verdict")
+    assert quarantined == [(401, "Rain", "unknown_id"), (402, None, "leader")]
+    assert outcome.tables["attendance"].count() == outcome.summary.where("verdict = 'loaded'").count() == 400
+    assert max(records) < FEW
