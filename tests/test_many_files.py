@@ -1,6 +1,7 @@
 """That many small files are written and read together, rather than each at a cost of its own."""
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from rollbook.plans.attendance import scripts
 from rollbook.sources import csv_files, text_files
@@ -61,3 +62,16 @@ def test_a_large_manifest_is_read_once_for_the_statements_and_their_counts(own_s
         "-- Type links: 0\n-- Attendance rows: 0\n-- Event instances: 0\n",
     ]
     assert entries_read.value == len(entries)
+
+
+def test_columns_are_written_under_each_files_own_header_without_lambdas(spark, capsys):
+    given = [("1.csv", 1, 'say "hi"', None, True), ("1.csv", 2, None, "x,\r", True), ("2.csv", 1, " 07", None, False)]
+    records = frame(spark, "file STRING, row_idx BIGINT, a STRING, b STRING, has_b BOOLEAN", given)
+    lines = text_files.column_lines(records, ["a", "b"], {"b": F.col("has_b")})
+    assert rows(lines) == [
+        ("1.csv", "a,b\r\n", 1, '"say ""hi""",\r\n'),
+        ("1.csv", "a,b\r\n", 2, ',"x,\r"\r\n'),
+        ("2.csv", "a\r\n", 1, " 07\r\n"),
+    ]
+    lines.explain("extended")
+    assert "lambdafunction" not in capsys.readouterr().out
