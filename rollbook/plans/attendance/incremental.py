@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.keys import digest
-from rollbook.operators.joins import lookup, materialize_if_large
+from rollbook.operators.joins import lookup, materialize_if_large, narrowed, sparse_lookup
 from rollbook.plans.attendance.checks import inspect_uploads
 from rollbook.plans.attendance.imports import ScriptSink
 from rollbook.plans.attendance.load import plan_load
@@ -34,7 +34,8 @@ def import_new_attendance(
         offered = plan_load(inspection.events, inspection.records, store, sources, sink.left_out(inspection.faults))
         matches = materialize(_match_workouts(offered.event_instances, store.tables["event_instances"]))
         added = materialize(_added_attendees(offered.attendance, matches, store.tables["attendance"]))
-        new = offered.event_instances.join(matches.where("action = 'new'").selectExpr("event AS id"), "id", "semi")
+        known = matches.where("action <> 'new'").selectExpr("event AS id")
+        new = sparse_lookup(offered.event_instances, known, "id", "anti")
         links = added.selectExpr("import_id", "file_id", "id AS attendance_id", "explode(types) AS attendance_type_id")
         load = replace(offered, event_instances=new, attendance=added, attendance_type_links=links)
         sink.commit_load(load)
@@ -71,15 +72,16 @@ def _match_workouts(offered: DataFrame, stored: DataFrame) -> DataFrame:
 def _added_attendees(offered: DataFrame, matches: DataFrame, stored: DataFrame) -> DataFrame:
     """Each person's first offered row at an instance they have not attended, with their ``types`` in that event."""
     person = ["event_instance_id", "user_id"]
-    rows = lookup(
-        offered.withColumnRenamed("event_instance_id", "event"), matches.select("event", "event_instance_id"), "event"
-    )
+    known = matches.where("action <> 'new'").select("event", "event_instance_id")
+    rows = sparse_lookup(offered.withColumnRenamed("event_instance_id", "event"), known, "event")
+    rows = rows.withColumn("event_instance_id", F.coalesce("event_instance_id", "event"))
     in_first_event = [
         f"IF(min(event) FILTER (WHERE attendance_type_id = {code}) = min(event), {code}L, NULL)"
         for code in (LEADER_TYPE, CO_LEADER_TYPE)
     ]
-    firsts = rows.groupBy(*person, "is_planned").agg(
+    firsts = rows.groupBy(*person).agg(
         F.expr(f"array_compact(array({', '.join(in_first_event)})) AS types"),
-        *[F.min(name).alias(name) for name in ("id", "event", "import_id", "file_id")],
+        *[F.min(name).alias(name) for name in ("id", "event", "import_id", "file_id", "is_planned")],
     )
-    return firsts.join(stored.where("NOT is_planned").select(*person).distinct(), person, "anti")
+    met = matches.where("action = 'stored'").select("event_instance_id")
+    return firsts.join(narrowed(stored.where("NOT is_planned").select(*person), met).distinct(), person, "anti")

@@ -6,6 +6,7 @@ from rollbook.operators.joins import sparse_lookup
 from rollbook.plans.attendance.backout import back_out_files
 from rollbook.plans.attendance.corrections import onboard, remap_after_merges
 from rollbook.plans.attendance.imports import import_files, import_sound_events
+from rollbook.plans.attendance.incremental import import_new_attendance
 from rollbook.sources.store import Store
 from tests.builders import CLUB, emails, frame, person, post, requests, rows, upload
 
@@ -88,3 +89,15 @@ def test_only_quarantined_records_are_joined_with_their_notes(club, rows_joined)
     assert quarantined == [(401, "Rain", "unknown_id"), (402, None, "leader")]
     assert outcome.tables["attendance"].count() == outcome.summary.where("verdict = 'loaded'").count() == 400
     assert max(records) < FEW
+
+
+def test_only_the_attendees_of_known_workouts_are_joined_to_another_instance(club, rows_joined):
+    store = club(post_rows=SOUND + upload(2, post(1, "Q", name="Solo 5"), post(2, name="Solo 5")))
+    attendees, instances = rows_joined("event", "row_idx"), rows_joined("pax_count", "backblast")
+
+    outcome = import_new_attendance(store.tables["post_rows"], store, commit=True)
+
+    assert rows(outcome.summary, "action", "attendees_added") == [("new", 1)] * 400 + [("repeat", 1)]
+    assert (outcome.tables["event_instances"].count(), outcome.tables["attendance"].count()) == (400, 401)
+    assert outcome.reports["manifest"].count() == 400 + 401 + 400
+    assert max(attendees) < FEW and max(instances) < FEW
