@@ -16,9 +16,13 @@ def join_record(cells: Column | str) -> Column:
     return F.array_join(F.transform(cells, _quoted_if_needed), ",", "")
 
 
-def join_cells(cells: Iterable[Column]) -> Column:
-    """One record from cells in columns of their own, less those that are null. Unlike a lambda, this is compiled."""
-    return F.concat_ws(",", *map(_quoted_if_needed, cells))
+def join_cells(cells: Iterable[tuple[Column, Column]]) -> Column:
+    """``join_record`` for pairs of a cell and whether it is written at all. Unlike a lambda, this is compiled.
+
+    The quoting names each cell several times, so conditions and defaults stay outside it. That keeps the method which
+    Spark generates small: the JVM only interprets one of over 8,000 bytes, several times slower.
+    """
+    return F.concat_ws(",", *[F.when(kept, F.coalesce(_quoted_if_needed(cell), F.lit(""))) for cell, kept in cells])
 
 
 def _quoted_if_needed(cell: Column) -> Column:

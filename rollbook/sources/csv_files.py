@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +23,7 @@ from rollbook.operators.frames import with_text_columns
 from rollbook.operators.joins import lookup
 from rollbook.scratch import materialize
 from rollbook.sources.batches import gathered
+from rollbook.sources.csv_blocks import parse_blocks
 from rollbook.sources.csv_ranges import PROBLEMS, ByteRange, Unreadable
 from rollbook.sources.listing import Listing, list_files
 
@@ -49,7 +49,7 @@ class _Parsed(NamedTuple):
     file_name: str
     header: list[str]
     first_row_idx: int
-    records: list[list[str]]
+    records: pa.ListArray
 
 
 def read_csv_records(
@@ -118,7 +118,9 @@ def read_faults(sources: DataFrame) -> DataFrame:
 
 def byte_ranges(listing: Listing, range_bytes: int) -> tuple[DataFrame, int]:
     """Each file's row once per range from ``start`` to ``stop``, and the number of tasks that should read them."""
-    tasks = max(listing.files.sparkSession.sparkContext.defaultParallelism, listing.total_bytes // _TASK_BYTES)
+    cores = listing.files.sparkSession.sparkContext.defaultParallelism
+    # The tasks are equally long, so a multiple of the cores leaves none idle at the end.
+    tasks = cores * (1 + listing.total_bytes // (cores * _TASK_BYTES))
     tasks = max(1, min(tasks, listing.count + listing.total_bytes // range_bytes))
     starts = F.explode(F.expr(f"sequence(0L, size - 1, {range_bytes}L)"))
     ranges = listing.files.where("size > 0").withColumn("start", starts)
@@ -130,7 +132,8 @@ def _scan(
 ) -> DataFrame:
     """The records of all ranges, and for each range one more row that holds its ``report``."""
     ranges, tasks = byte_ranges(listing, range_bytes)
-    settled = ranges.where(f"size <= {range_bytes}").selectExpr("*", "false AS starts_open", "0L AS records_before")
+    whole_files = ranges.where(f"size <= {range_bytes}")
+    settled = whole_files.selectExpr("*", "false AS starts_open", "false AS ends_open", "0L AS records_before")
     if listing.largest > range_bytes:
         settled = settled.unionByName(_with_start_states(ranges.where(f"size > {range_bytes}").repartition(tasks)))
     fields = ["file_id BIGINT", "row_idx BIGINT", *[f"`{name}` STRING" for name in columns], "file_name STRING"]
@@ -141,7 +144,7 @@ def _scan(
 
 
 def _with_start_states(ranges: DataFrame) -> DataFrame:
-    """Add whether each range ``starts_open``, inside a quoted cell, and the number of ``records_before`` it.
+    """Add whether each range ``starts_open`` and ``ends_open``, inside a quoted cell, and the ``records_before`` it.
 
     Each range works out how it would end from either state. It then keeps the state, flips it or ends the same way from
     both, so a range starts as the last one of the third kind ended, flipped once for each of the second kind since.
@@ -156,6 +159,7 @@ def _with_start_states(ranges: DataFrame) -> DataFrame:
         ranges.withColumn("ends", outcomes)
         .withColumn("flipped", flips % 2 == 1)
         .withColumn("starts_open", F.coalesce(unflipped, F.lit(False)) != F.col("flipped"))
+        .withColumn("ends_open", F.expr("ends[int(starts_open)].open"))
         .withColumn("records_before", F.coalesce(records, F.lit(0)))
         .drop("ends", "flipped")
     )
@@ -177,9 +181,9 @@ def _parse_all(headings: Mapping, schema: pa.Schema, batches: Iterator[pa.Record
     ranges = (part for batch in batches for part in batch.to_pylist())
     for parts in gathered(ranges, lambda part: part["stop"] - part["start"]):
         parsed, reports = [], []
-        for part in parts:
+        for part, records in zip(parts, parse_blocks(list(map(_block, parts)))):
             try:
-                parsed.append(own := _parse(part))
+                parsed.append(own := _parse(part, records))
             except Unreadable as fault:
                 report = {"problem": fault.args[0], "cause": fault.args[1], "start": part["start"]}
             else:
@@ -190,17 +194,33 @@ def _parse_all(headings: Mapping, schema: pa.Schema, batches: Iterator[pa.Record
         yield pa.RecordBatch.from_pylist(reports, schema)
 
 
-def _parse(part: dict) -> _Parsed:
-    own = ByteRange(*[part[name] for name in _RANGE])
-    records, first = list(own.records(part["starts_open"])), part["records_before"] + part["starts_open"]
-    header, records = (own.header(), records) if first else (next(iter(records), []), records[1:])
+def _opened(part: dict) -> ByteRange:
+    return ByteRange(*[part[name] for name in _RANGE])
+
+
+def _block(part: dict) -> bytes | None:
+    try:
+        return _opened(part).raw_records(part["starts_open"], part["ends_open"])
+    except Unreadable:
+        # Reading the range line by line meets the same fault, and reports it.
+        return None
+
+
+def _parse(part: dict, records: pa.ListArray | None) -> _Parsed:
+    """Give a range's records their header and numbers. If they did not parse as a block, they are read line by line."""
+    if records is None:
+        records = pa.array(list(_opened(part).records(part["starts_open"])), pa.list_(pa.string()))
+    if first := part["records_before"] + part["starts_open"]:
+        header = _opened(part).header()
+    else:
+        header, records = (records[0].as_py(), records[1:]) if len(records) else ([], records)
     return _Parsed(part["file_id"], part["name"], header, max(1, first), records)
 
 
 def _as_batch(headings: Mapping[str, str], schema: pa.Schema, parsed: Sequence[_Parsed]) -> pa.RecordBatch:
     """The records of several ranges, each bound by the header of its own file."""
     file_ids, file_names, headers, firsts, records = zip(*parsed)
-    cells = pa.array(list(chain.from_iterable(records)), pa.list_(pa.string()))
+    cells = pa.concat_arrays(records)
     counts, offsets = np.array(list(map(len, records))), cells.offsets.to_numpy()
     owners, shifts = np.repeat(np.arange(len(parsed)), counts), np.array(firsts) - (counts.cumsum() - counts)
     columns = [pa.array(file_ids, pa.int64()).take(owners), shifts[owners] + np.arange(len(cells))]

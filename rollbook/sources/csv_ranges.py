@@ -20,6 +20,8 @@ _READ_AHEAD = 1 << 16
 _LINE_END = re.compile(rb"[\r\n]")
 # A quote opens a cell only at the cell's start.
 _QUOTED_CELL = re.compile(rb'"(?<![^,\r\n]")[^"]*(?:""[^"]*)*(?:"|\Z)')
+_CELL = rb'(?:"[^"]*(?:""[^"]*)*(?:"|\Z))?[^,\r\n]*'
+_RECORD = re.compile(rb"[\r\n]*%b(?:,%b)*" % (_CELL, _CELL))
 
 
 class Unreadable(Exception):
@@ -58,6 +60,20 @@ class ByteRange:
             if record := next(records):
                 yield record
 
+    def raw_records(self, starts_open: bool, ends_open: bool) -> bytes | None:
+        """The bytes of ``records``, or None if one of those is so long that it should be read line by line."""
+        _, data = self._bytes(self.start, self.stop)
+        if starts_open:
+            data = data[_end_of_open_record(data) :]
+            if not data:
+                return None
+        if ends_open:
+            _, more = self._bytes(self.stop, min(self.stop + _READ_AHEAD, self.size))
+            if (end := _end_of_open_record(more)) == len(more):
+                return None
+            data += more[:end]
+        return data if len(data) <= LONGEST_CELL else None
+
     def raw_lines(self) -> list[bytes]:
         """The lines that begin in the range and are not empty, without their ends and regardless of quotes."""
         return list(filter(None, self._bytes(self.start, self.stop)[1].splitlines()))
@@ -91,6 +107,16 @@ class ByteRange:
         return end, b"".join(pieces).removeprefix(b"" if start else codecs.BOM_UTF8)
 
 
+def first_width(records: bytes) -> int:
+    """The number of cells in the first of some records."""
+    return _QUOTED_CELL.sub(b"", _RECORD.match(records)[0]).count(b",") + 1
+
+
+def _end_of_open_record(lines: bytes) -> int:
+    """Where the record ends in whose quoted cell the lines begin; their length if it goes on."""
+    return _RECORD.match(b'"' + lines).end() - 1
+
+
 def _parsed(reader: Iterator[list[str]]) -> Iterator[list[str]]:
     csv.field_size_limit(LONGEST_CELL)
     try:

@@ -19,10 +19,13 @@ from rollbook.operators.joins import spread
 from rollbook.operators.ordering import number_rows
 from rollbook.scratch import materialize
 from rollbook.shipping import ship_library
+from rollbook.sources.batches import gathered
 from rollbook.sources.paths import SharedPath, arrow_location
 
 # What writers and file managers leave next to the real files.
 _MARKERS = re.compile(r"_SUCCESS|\.DS_Store|\..*\.(crc|tmp)")
+# The folder in which ``write_named_files`` keeps its drafts. It may go at any moment.
+_DRAFTS = re.compile(r"\.drafts-[0-9a-f]{32}")
 _NUMBER = r"try_cast(regexp_extract(name, r'\A(0|[1-9][0-9]*)\.csv\z') AS BIGINT)"
 # An entry without a size is a folder.
 _ENTRY = "name STRING, uri STRING, size BIGINT"
@@ -84,18 +87,21 @@ def _roots(spark: SparkSession, paths: str | Sequence[str]) -> list[dict]:
 
 
 def _open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entry in (row for batch in batches for row in batch.to_pylist()):
-        yield pa.RecordBatch.from_pylist(_contents(entry) if entry["size"] is None else [entry], _ARROW_ENTRY)
+    given = (row for batch in batches for row in batch.to_pylist())
+    found = (entry for row in given for entry in (_contents(row) if row["size"] is None else [row]))
+    for entries in gathered(found, lambda entry: len(entry["uri"])):
+        yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRY)
 
 
-def _contents(folder: dict) -> list[dict]:
+def _contents(folder: dict) -> Iterator[dict]:
     system, location = arrow_location(folder["uri"])
-    return [
+    return (
         {
             "name": posixpath.join(folder["name"], entry.base_name),
             "uri": f"{folder['uri']}/{quote(entry.base_name)}",
             "size": entry.size if entry.is_file else None,
         }
         for entry in system.get_file_info(FileSelector(location))
-        if entry.type == FileType.Directory or (entry.is_file and not _MARKERS.fullmatch(entry.base_name))
-    ]
+        if (entry.is_file and not _MARKERS.fullmatch(entry.base_name))
+        or (entry.type == FileType.Directory and not _DRAFTS.fullmatch(entry.base_name))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -27,8 +27,12 @@ _SPREADSHEET_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": Fa
 
 # A task renders this many consecutive places of a file at once.
 PLACES_PER_PIECE = 50_000
-# A piece up to this size travels to its file as a row; a larger one waits in the shared folder.
+# A piece up to this compressed size travels to its file as a row; a larger one waits in the shared folder.
 INLINE_BYTES = 1 << 18
+# Between tasks, text travels in compressed frames, which can be joined without unpacking them.
+_CODEC = "lz4"
+# Lines of one piece in one row. ``places`` and ``sizes`` hold a 64-bit integer for each line of the ``text``.
+_BUNDLE = "file STRING, piece BIGINT, place BIGINT, head STRING, text BINARY, places BINARY, sizes BINARY"
 _PIECE = pa.schema(
     {"file": pa.string(), "piece": pa.int64(), "head": pa.string(), "text": pa.binary(), "path": pa.string()}
 )
@@ -75,11 +79,10 @@ def column_lines(records: DataFrame, columns: Sequence[str], only_if: Mapping[st
     A column in ``only_if`` is written where its condition holds. That must be the same for all records of a file.
     """
 
-    def record(cells: Mapping[str, Column]) -> Column:
-        return join_cells(F.when((only_if or {}).get(name, F.lit(True)), cell) for name, cell in cells.items())
+    def record(cell: Callable[[str], Column]) -> Column:
+        return join_cells((cell(name), (only_if or {}).get(name, F.lit(True))) for name in columns)
 
-    header = record({name: F.lit(name) for name in columns})
-    return _lines(records, header, record({name: F.coalesce(name, F.lit("")) for name in columns}))
+    return _lines(records, record(F.lit), record(F.col))
 
 
 def write_named_files(lines: DataFrame, folder: str, exist_ok: bool = False) -> None:
@@ -88,24 +91,30 @@ def write_named_files(lines: DataFrame, folder: str, exist_ok: bool = False) ->
     With ``exist_ok`` the folder may be there already, and each file takes the place of any of its name.
 
     Spark's own writers cannot choose file names. Ranges of places are sorted and rendered by any number of tasks, and
-    one task per file then only joins their bytes.
+    one task per file then only joins their bytes. The lines may come in any order; neighbours that belong to the same
+    range cross the shuffle as one row.
     """
     spark = lines.sparkSession
     ship_library(spark)
     target, waiting = SharedPath(spark, folder), SharedPath(spark, fresh_folder(spark, "pieces"))
     if target.exists() and not exist_ok:
         raise FileExistsError(str(target))
+    drafts = target / f".drafts-{uuid.uuid4().hex}"
     target.make_folder()
     waiting.make_folder()
-    pieced = lines.selectExpr("file", f"place DIV {PLACES_PER_PIECE} AS piece", "place", "head", "text")
-    ordered = spread(pieced, "file", "piece").sortWithinPartitions("file", "place")
+    place = f"coalesce(BIGINT(place), {-(1 << 63)}L)"
+    pieced = lines.selectExpr("file", f"{place} DIV {PLACES_PER_PIECE} AS piece", f"{place} AS place", "head", "text")
+    ordered = spread(pieced.mapInArrow(_bundle_lines, _BUNDLE), "file", "piece").sortWithinPartitions("file", "place")
     schema = "file STRING, piece BIGINT, head STRING, text BINARY, path STRING"
     pieces = spread(ordered.mapInArrow(partial(_render_pieces, waiting.uri), schema), "file")
-    files = pieces.sortWithinPartitions("file", "piece").mapInArrow(partial(_join_pieces, target.uri), "file STRING")
+    join = partial(_join_pieces, target.uri, drafts.uri)
+    files = pieces.sortWithinPartitions("file", "piece").mapInArrow(join, "file STRING")
     try:
+        drafts.make_folder()
         files.write.format("noop").mode("append").save()
     finally:
         waiting.delete()
+        drafts.delete()
 
 
 def _lines(records: DataFrame, header: Column, record: Column) -> DataFrame:
@@ -118,6 +127,19 @@ def _lines(records: DataFrame, header: Column, record: Column) -> DataFrame:
     )
 
 
+def _bundle_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec(_CODEC)
+    for batch in filter(len, batches):
+        bounds = _run_bounds(batch)
+        offsets, content = _side_by_side(batch["text"])
+        columns = {name: batch[name].take(bounds[:-1]) for name in ("file", "piece", "place", "head")}
+        texts = (content[start:stop] for start, stop in pairwise(offsets[bounds].tolist()))
+        columns["text"] = pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())
+        for name, numbers in ("places", batch["place"].to_numpy()), ("sizes", np.diff(offsets)):
+            columns[name] = _cut(numbers, bounds * numbers.itemsize).cast(pa.binary())
+        yield pa.record_batch(columns)
+
+
 def _render_pieces(waiting_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pieces in gathered(_pieces(waiting_uri, batches), lambda piece: len(piece["head"]) + len(piece["text"])):
         yield pa.RecordBatch.from_pylist(pieces, _PIECE)
@@ -125,7 +147,7 @@ def _render_pieces(waiting_uri: str, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _pieces(waiting_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for (file, piece, head), runs in groupby((run for batch in batches for run in _runs(batch)), itemgetter(0)):
-        text, path = b"".join(content for _, content in runs), None
+        text, path = _in_order(*map(b"".join, zip(*(contents for _, contents in runs)))), None
         if len(text) > INLINE_BYTES:
             path = f"{waiting_uri}/{uuid.uuid4().hex}"
             system, location = arrow_location(path)
@@ -135,32 +157,69 @@ def _pieces(waiting_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dic
         yield {"file": file, "piece": piece, "head": head, "text": text, "path": path}
 
 
-def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Buffer]]:
-    """The lines of each piece in a batch, as one slice of the buffer in which they lie side by side."""
+def _in_order(text: bytes, places: bytes = b"", sizes: bytes = b"") -> bytes:
+    """A compressed text with its lines sorted by their places."""
+    numbers = np.frombuffer(places, np.int64)
+    if (numbers[:-1] <= numbers[1:]).all():
+        return text
+    lines = _cut(_unpacked(text), np.append(0, np.frombuffer(sizes, np.int64).cumsum()))
+    offsets, content = _side_by_side(lines.take(numbers.argsort(kind="stable")))
+    return pa.compress(content[: offsets[-1]], _CODEC, asbytes=True)
+
+
+def _unpacked(text: bytes) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(text), _CODEC).read()
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple[memoryview, ...]]]:
+    """The bundles of each piece in a batch, as one slice of each buffer in which they lie side by side."""
+    bounds = _run_bounds(batch)
+
+    def slices(name: str) -> list[memoryview]:
+        offsets, content = _side_by_side(batch[name])
+        return [content[start:stop] for start, stop in pairwise(offsets[bounds].tolist())]
+
+    keys = zip(*(batch[name].take(bounds[:-1]).to_pylist() for name in ("file", "piece", "head")))
+    return zip(keys, zip(*(slices(name) for name in ("text", "places", "sizes") if name in batch.schema.names)))
+
+
+def _run_bounds(batch: pa.RecordBatch) -> np.ndarray:
+    """The rows at which another piece begins, and the end of the batch."""
     changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "piece")))
-    texts = batch["text"].cast(pa.large_binary())
-    _, bounds, content = texts.buffers()
-    offsets = np.frombuffer(bounds, np.int64)[texts.offset :]
-    firsts = np.append(0, np.flatnonzero(changes) + 1)
-    keys = zip(*(batch[name].take(firsts).to_pylist() for name in ("file", "piece", "head")))
-    for key, (first, stop) in zip(keys, pairwise([*firsts, len(batch)])):
-        yield key, content[offsets[first] : offsets[stop]]
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(batch)]])
+
+
+def _side_by_side(values: pa.Array) -> tuple[np.ndarray, memoryview]:
+    """The offsets between which texts or binaries lie in their buffer, and that buffer."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    return np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8), memoryview(content)
+
+
+def _cut(content: bytes | memoryview | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes from each offset to the next, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def _join_pieces(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_pieces(folder_uri: str, drafts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = arrow_location(folder_uri)
+    # A hidden draft is renamed once it is whole, so a lost or repeated task leaves no torn file. Each task drafts in a
+    # folder of its own, since tasks that create files in the same one wait for each other.
+    _, drafts = arrow_location(f"{drafts_uri}/{uuid.uuid4().hex}")
+    system.create_dir(drafts)
     all_pieces = (row for batch in batches for row in batch.to_pylist())
-    for (file, head), pieces in groupby(all_pieces, itemgetter("file", "head")):
-        # A hidden draft is renamed once it is whole, so a lost or repeated task leaves no torn file.
-        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    for number, ((file, head), pieces) in enumerate(groupby(all_pieces, itemgetter("file", "head"))):
+        draft = f"{drafts}/.{number}.tmp"
         with system.open_output_stream(draft) as stream:
             stream.write(head.encode("utf-8"))
             for piece in pieces:
-                stream.write(piece["text"])
                 if piece["path"]:
                     source_system, source = arrow_location(piece["path"])
-                    with source_system.open_input_stream(source) as waiting:
+                    with source_system.open_input_stream(source, _CODEC) as waiting:
                         shutil.copyfileobj(waiting, stream)
+                else:
+                    stream.write(_unpacked(piece["text"]))
         if "/" in file:
             system.create_dir(f"{folder}/{file.rpartition('/')[0]}")
         system.move(draft, f"{folder}/{file}")
